@@ -1,0 +1,58 @@
+"""Run the SQL specifications, and compare rows regardless of order and floating-point noise."""
+
+import math
+from collections.abc import Iterable
+from datetime import UTC, datetime
+from decimal import Decimal
+from pathlib import Path
+
+import duckdb
+from pyspark.sql import DataFrame
+
+from floorstream.sources.tables import SCHEMAS
+
+
+def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB with a view for each recorded table."""
+    database = duckdb.connect()
+    database.execute("SET TimeZone = 'UTC'")
+    for name in SCHEMAS:
+        path = Path(data_dir, f"{name}.parquet")
+        files = path / "*.parquet" if path.is_dir() else path
+        database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+    return database
+
+
+def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
+    """Fail unless both sides hold the same rows, equally often."""
+    actual, expected = _in_order(actual), _in_order(expected)
+    for got, wanted in zip(actual, expected, strict=False):
+        assert _close(got, wanted), f"{len(actual)} and {len(expected)} rows:\n{got}\n{wanted}"
+    assert len(actual) == len(expected)
+
+
+def _in_order(rows: DataFrame | Iterable) -> list[tuple]:
+    rows = rows.collect() if isinstance(rows, DataFrame) else rows
+    return sorted(map(_plain, rows), key=_sort_key)
+
+
+def _plain(value):
+    if isinstance(value, tuple | list):
+        return tuple(map(_plain, value))
+    if isinstance(value, datetime):
+        return value.astimezone(UTC)
+    return float(value) if isinstance(value, Decimal) else value
+
+
+def _sort_key(row: tuple) -> tuple:
+    """Exact values decide first, so that noise in a double can't reorder rows with other keys."""
+    exact = [str(value) for value in row if not isinstance(value, float)]
+    return exact, [f"{value + 0:.6g}" for value in row if isinstance(value, float)]
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_close, a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-9) or (math.isnan(a) and math.isnan(b))
+    return a == b
