@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,21 +42,19 @@ def _components(edges: DataFrame, depth: int = 0) -> DataFrame:
         )
     )
     # A node has one row per block here, however many edges it has.
+    of_node = Window.partitionBy("node").orderBy("root")
     roots = materialize(
-        in_blocks.selectExpr(
-            "*",
-            "first(root) OVER (PARTITION BY node ORDER BY root) AS component",
-            "row_number() OVER (PARTITION BY node ORDER BY root) = 1 AS is_first",
+        in_blocks.withColumns(
+            {"component": F.first("root").over(of_node), "place": F.row_number().over(of_node)}
         )
     )
-    labels = roots.where("is_first").select("node", "component")
+    labels = roots.where("place = 1").select("node", "component")
     ties = roots.where("root != component").selectExpr("root AS a", "component AS b")
     if ties.isEmpty():
         return labels
     merged = _components(ties.distinct(), depth + 1).toDF("component", "merged")
-    return labels.join(merged, "component", "left").selectExpr(
-        "node", "coalesce(merged, component) AS component"
-    )
+    relabelled = labels.join(merged, "component", "left")
+    return relabelled.select("node", F.coalesce("merged", "component").alias("component"))
 
 
 def _collapse_blocks(

@@ -1,14 +1,15 @@
 """Merge time intervals that lie within a given pause of each other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from floorstream.functions import exprs
-from floorstream.functions.times import floor_div, micros_between
+from floorstream.functions import is_true
+from floorstream.functions.times import micros_between, period_number
 
 
-def slot_of(time: str, max_pause: int) -> str:
-    """SQL: the ``slot`` of an instant. Instants in one slot are never too far apart."""
-    return f"{floor_div(f'unix_micros({time})', max_pause)} AS slot"
+def slot_of(time: str, max_pause: int) -> Column:
+    """The ``slot`` of an instant. Instants in one slot are never more than the pause apart."""
+    return period_number(time, max_pause).alias("slot")
 
 
 def merge_intervals(intervals: DataFrame, key: str, max_pause: int) -> DataFrame:
@@ -17,14 +18,14 @@ def merge_intervals(intervals: DataFrame, key: str, max_pause: int) -> DataFrame
     Intervals run from ``started_at`` to ``ended_at``. They are first reduced to one per slot, so a
     key's window grows with the time covered and not with the number of rows.
     """
-    in_order = f"PARTITION BY {key} ORDER BY slot"
-    earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    opening = f"if({micros_between('reached', 'earliest')} <= {max_pause}, NULL, earliest)"
+    in_order = Window.partitionBy(key).orderBy("slot")
+    reached = F.max("latest").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = is_true(micros_between(reached, "earliest") <= max_pause)
     return (
-        intervals.groupBy(*exprs(key, slot_of("started_at", max_pause)))
-        .agg(*exprs("min(started_at) AS earliest", "max(ended_at) AS latest"))
-        .selectExpr("*", f"max(latest) OVER ({earlier}) AS reached")
-        .selectExpr("*", f"max({opening}) OVER ({in_order}) AS started_at")
-        .selectExpr("*", f"max(latest) OVER (PARTITION BY {key}, started_at) AS ended_at")
-        .selectExpr(key, "slot", "started_at", "ended_at")
+        intervals.groupBy(key, slot_of("started_at", max_pause))
+        .agg(F.min("started_at").alias("earliest"), F.max("ended_at").alias("latest"))
+        .withColumn("opening", F.when(~continues, F.col("earliest")))
+        .withColumn("started_at", F.max("opening").over(in_order))
+        .withColumn("ended_at", F.max("latest").over(Window.partitionBy(key, "started_at")))
+        .select(key, "slot", "started_at", "ended_at")
     )

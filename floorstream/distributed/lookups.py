@@ -2,16 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from floorstream.functions import exprs
+from floorstream.functions import ColumnOrName
 from floorstream.storage.scratch import materialize
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
-# With this many keys set apart, no other key holds more than a thousandth of the rows.
-HOT_KEYS = 1_000
+# A key with fewer rows than this never slows a task down.
+MIN_HOT_ROWS = 10_000
+MAX_HOT_KEYS = 1_000
 
 
 def attach(
@@ -20,47 +20,42 @@ def attach(
     """Join (``inner`` or ``left``) rows to a lookup table that has one row per key.
 
     The lookup is measured first, and broadcast if it is small. Otherwise only its entries for the
-    most frequent keys are broadcast, and the evenly spread rest meets in a shuffle join.
+    hot keys are broadcast, and the evenly spread rest meets in a shuffle join.
     """
     keys = list(keys)
     lookup = materialize(lookup)
-    row_bytes = " + ".join(_bytes(field.name, field.dataType) for field in lookup.schema)
-    if (lookup.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= MAX_BROADCAST_BYTES:
+    if _total(lookup, F.octet_length(F.to_json(F.struct("*")))) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), keys, how)
 
-    frequencies = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
-    hot = materialize(frequencies.orderBy(F.desc("_rows")).limit(HOT_KEYS))
-    hot_entries = lookup.join(F.broadcast(hot), keys, "left_semi")
-    hot_rows = rows.join(F.broadcast(hot), keys, "left_semi")
-    other_rows = rows.join(F.broadcast(hot), keys, "left_anti")
-    return hot_rows.join(F.broadcast(hot_entries), keys, how).unionByName(
-        other_rows.join(lookup, keys, how)
-    )
+    counted = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    frequent = materialize(counted.where(F.col("_rows") >= MIN_HOT_ROWS))
+    frequent_rows = _total(frequent, "_rows")
+    if not frequent_rows:
+        return rows.join(lookup, keys, how)
+    # No more than MAX_HOT_KEYS keys can each hold this share of the rows.
+    hot = F.broadcast(frequent.where(F.col("_rows") >= frequent_rows / MAX_HOT_KEYS))
+    hot_entries = F.broadcast(lookup.join(hot, keys, "left_semi"))
+    hot_rows = rows.join(hot, keys, "left_semi").join(hot_entries, keys, how)
+    return hot_rows.unionByName(rows.join(hot, keys, "left_anti").join(lookup, keys, how))
 
 
-def with_totals(rows: DataFrame, keys: Sequence[str], *totals: str) -> DataFrame:
+def with_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates of each row's group, as a window would, without gathering the group."""
     rows = materialize(rows)
-    return attach(rows, rows.groupBy(*keys).agg(*exprs(*totals)), keys)
+    return attach(rows, rows.groupBy(*keys).agg(*totals), keys)
 
 
-def top_rows(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
-    """The first ``count`` rows of each key in an SQL sort order, with their ``place`` from 1.
+def top_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int
+) -> DataFrame:
+    """The first ``count`` rows of each key in the given order, with their ``place`` from 1.
 
     For counts below 1,000 Spark applies the limit before the shuffle as well, so a key receives
     at most ``count`` rows from each task.
     """
-    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
-    return rows.withColumn("place", F.expr(place)).where(f"place <= {count}")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def _bytes(value: str, data_type: DataType) -> str:
-    """About how much memory a value takes in a row."""
-    if isinstance(data_type, StructType):
-        fields = (_bytes(f"{value}.{field.name}", field.dataType) for field in data_type)
-        return " + ".join(["16", *fields])
-    if isinstance(data_type, ArrayType):
-        return _bytes(f"to_json({value})", StringType())
-    if isinstance(data_type, StringType):
-        return f"8 + coalesce(octet_length({value}), 0)"
-    return "8"
+def _total(rows: DataFrame, value: ColumnOrName) -> int:
+    return rows.agg(F.sum(value)).first()[0] or 0

@@ -1,10 +1,11 @@
 """Pair rows that lie close together in space or time, by an equi-join on grid buckets."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from floorstream.functions import struct
+Comparison = Callable[[Column, Column], Column]
 
 # A bucket is this many times the reach wide, so a row probes 1.5 buckets per axis on average.
 _BUCKET_WIDTH = 4
@@ -17,36 +18,41 @@ def near_pairs(
     right: DataFrame,
     keys: Sequence[str],
     reach: Mapping[str, float],
-    across: tuple[str, str] | None = None,
+    across: tuple[str, Comparison] | None = None,
 ) -> DataFrame:
     """Every pair of rows with equal keys that differ by at most ``reach`` in each named column.
 
-    Returns the keys, and the other columns of the two rows as structs ``a`` and ``b``.
+    Returns the keys, and the other columns of the two rows as structs ``a`` and ``b``. Both sides
+    of each join come straight from a shuffle, so adaptive execution can split a crowded bucket.
 
     ``across`` is a column and a comparison that must hold between its left and right value, such
-    as ``("camera_id", "!=")``. A row then first learns which such values occur in a bucket, and
-    meets only their rows. A camera with a frozen clock can thus pile any number of rows into one
-    bucket without those rows ever being compared with each other.
+    as ``("camera_id", operator.ne)``. A row then first learns which such values occur in a bucket,
+    and meets only their rows. A camera with a frozen clock can thus pile any number of rows into
+    one bucket without those rows ever being compared with each other.
     """
-    probes = left.selectExpr(*keys, f"{_other_columns(left, keys)} AS a")
-    targets = right.selectExpr(*keys, f"{_other_columns(right, keys)} AS b")
-    on = list(keys)
-    for axis, limit in reach.items():
-        width, margin = limit * _BUCKET_WIDTH, limit * _SLACK
-        low, high = (f"floor((a.{axis} {sign} {margin}D) / {width}D)" for sign in "-+")
-        on.append(f"_bucket_{axis}")
-        probes = probes.selectExpr("*", f"explode(sequence({low}, {high})) AS {on[-1]}")
-        targets = targets.selectExpr("*", f"floor(b.{axis} / {width}D) AS {on[-1]}")
-
+    probes, targets = _packed(left, keys, "a"), _packed(right, keys, "b")
+    buckets = {axis: f"_bucket_{axis}" for axis in reach}
+    for axis, bucket in buckets.items():
+        width, margin = reach[axis] * _BUCKET_WIDTH, reach[axis] * _SLACK
+        centre = F.col(f"a.{axis}")
+        reachable = F.sequence(*(F.floor((centre + side) / width) for side in (-margin, margin)))
+        probes = probes.withColumn(bucket, F.explode(reachable))
+        targets = targets.withColumn(bucket, F.floor(F.col(f"b.{axis}") / width))
+
+    # Sorting is fastest when the first column tells most rows apart.
+    on = [*buckets.values(), *keys]
     if across is not None:
         column, comparison = across
-        targets = targets.selectExpr("*", f"b.{column} AS _side")
-        present = targets.selectExpr(*on, "_side").distinct()
-        probes = probes.join(present, on).where(f"a.{column} {comparison} _side")
+        targets = targets.withColumn("_side", F.col(f"b.{column}"))
+        sides = targets.select(*on, "_side").distinct()
+        probes = probes.join(sides, on).where(comparison(F.col(f"a.{column}"), F.col("_side")))
         on.append("_side")
-    within = " AND ".join(f"abs(a.{axis} - b.{axis}) <= {limit}D" for axis, limit in reach.items())
-    return probes.join(targets, on).where(within).selectExpr(*keys, "a", "b")
+    pairs = probes.join(targets, on)
+    for axis, limit in reach.items():
+        pairs = pairs.where(F.abs(F.col(f"a.{axis}") - F.col(f"b.{axis}")) <= limit)
+    return pairs.select(*keys, "a", "b")
 
 
-def _other_columns(rows: DataFrame, keys: Sequence[str]) -> str:
-    return struct(*(name for name in rows.columns if name not in keys))
+def _packed(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    others = (column for column in rows.columns if column not in keys)
+    return rows.select(*keys, F.struct(*others).alias(name))

@@ -9,72 +9,73 @@ most one row per shuffle partition and therefore safe to broadcast.
 Keys must not be null, and the order must be unique within a key. Nulls sort first.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from floorstream.distributed.lookups import attach
-from floorstream.functions import exprs, struct
+from floorstream.functions import ColumnOrName, as_column, is_true, struct_of
 from floorstream.functions.times import floor_div
 from floorstream.storage.scratch import materialize
 
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+Order = Sequence[ColumnOrName]
 
 
 @dataclass(frozen=True)
 class Fold:
     """A summary of ``value`` over all earlier rows of a sequence.
 
-    ``aggregate`` is the SQL template that summarises values. ``merge`` is the one that combines
-    the summaries of an earlier and a later stretch, either of which may be null.
+    ``aggregate`` summarises values. ``merge`` combines the summaries of an earlier and a later
+    stretch, either of which may be null.
     """
 
-    value: str
-    aggregate: str
-    merge: str
+    value: Column
+    aggregate: Callable[[Column], Column]
+    merge: Callable[[Column, Column], Column]
 
 
-def last_before(value: str) -> Fold:
+def last_before(value: Column) -> Fold:
     """The most recent value that is not null."""
-    return Fold(value, "last({}, true)", "coalesce({later}, {earlier})")
+    last = partial(F.last, ignorenulls=True)
+    return Fold(value, last, lambda earlier, later: F.coalesce(later, earlier))
 
 
 def previous_row(*columns: str) -> Fold:
     """These columns of the row just before, as a struct; null for the first row."""
-    return last_before(struct(*columns))
+    return last_before(F.struct(*columns))
 
 
-def max_before(value: str) -> Fold:
+def max_before(value: ColumnOrName) -> Fold:
     """The greatest earlier value."""
-    return Fold(value, "max({})", "greatest({earlier}, {later})")
+    return Fold(as_column(value), F.max, F.greatest)
 
 
-def sum_before(value: str) -> Fold:
+def sum_before(value: ColumnOrName) -> Fold:
     """The sum of the earlier values, 0 if there are none."""
-    return Fold(value, "sum({})", "(coalesce({earlier}, 0) + coalesce({later}, 0))")
+    return Fold(as_column(value), F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
 
 
 def rows_before() -> Fold:
     """The row's place in its sequence, from 0."""
-    return sum_before("1")
+    return sum_before(F.lit(1))
 
 
-def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **folds: Fold) -> DataFrame:
+def scan(rows: DataFrame, keys: Sequence[str], order: Order, **folds: Fold) -> DataFrame:
     """Add one column per fold, computed along each key's rows in the given order."""
-    slices = materialize(_scan_slices(rows, keys, order, folds))
-    return _apply_carry(slices, _scan_edges(slices, keys, order, folds), keys, folds)
+    slices = materialize(_fold_within_slices(rows, keys, order, folds))
+    return _apply_carry(slices, _fold_across_slices(slices, keys, order, folds), keys, folds)
 
 
 def label_runs(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    order: Order,
     compared: Sequence[str],
-    continues: str,
-    name: str,
+    continues: Column,
+    name: Column,
     **folds: Fold,
 ) -> DataFrame:
     """Cut each key's rows into runs, and add the columns ``run`` and ``previous``.
@@ -85,95 +86,97 @@ def label_runs(
     folds work as in :func:`scan` and share its pass over the data.
     """
     folds = {"previous": previous_row(*compared), **folds}
-    start = f"if(previous IS NOT NULL AND ({continues}), NULL, {name})"
-    in_slice, across = _window([*keys, "_slice"], order), _window(keys, order)
+    in_slice, across = _along([*keys, "_slice"], order), _along(keys, order)
+    run, start = F.col("run"), F.when(F.isnull("previous") | ~is_true(continues), name)
     slices = materialize(
-        _scan_slices(rows, keys, order, folds).selectExpr(
-            "*", f"last({start}, true) OVER ({in_slice} {_SO_FAR}) AS run"
-        )
+        _fold_within_slices(rows, keys, order, folds).withColumn("run", _latest(start, in_slice))
     )
-    # Every slice has assumed that its first row starts a run; the edge rows settle whether it does.
-    later_start = f"nullif(run, lag(run) OVER ({across}))"
+    # Each slice has assumed that its first row starts a run; the edge rows settle whether it does.
+    later_start = F.nullif(run, F.lag(run).over(across))
     edges = (
-        _scan_edges(slices, keys, order, folds)
-        .withColumn("previous", F.expr("_carry.previous"))
-        .selectExpr("*", f"if(_first, {start}, {later_start}) AS _start", "run AS _assumed")
-        .selectExpr("*", f"last(_start, true) OVER ({across} {_SO_FAR}) AS _actual")
+        _fold_across_slices(slices, keys, order, folds)
+        .withColumn("previous", F.col("_carry.previous"))
+        .withColumn("_start", F.when(F.col("_first"), start).otherwise(later_start))
+        .withColumns({"_assumed": run, "_actual": _latest("_start", across)})
     )
     return (
         _apply_carry(slices, edges, keys, folds, "_assumed", "_actual")
-        .withColumn("run", F.expr("if(run = _assumed, _actual, run)"))
+        .withColumn("run", F.when(run == F.col("_assumed"), F.col("_actual")).otherwise(run))
         .drop("_assumed", "_actual")
     )
 
 
-def lower_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def lower_median(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
     """Per key, the exact ``median`` of a value (the lower one of two) and the ``count`` of rows."""
-    tally = rows.groupBy(*exprs(*keys, f"{value} AS median")).agg(F.expr("count(*) AS weight"))
+    tally = rows.groupBy(*keys, value.alias("median")).agg(F.count("*").alias("weight"))
     ranked = scan(tally, keys, ["median"], smaller=sum_before("weight"))
-    ranked = attach(ranked, ranked.groupBy(*keys).agg(F.expr("sum(weight) AS count")), keys)
-    holds_middle = "2 * smaller < count AND count <= 2 * (smaller + weight)"
-    return ranked.where(holds_middle).select(*keys, "median", "count")
+    return (
+        attach(ranked, ranked.groupBy(*keys).agg(F.sum("weight").alias("count")), keys)
+        .where("2 * smaller < count AND count <= 2 * (smaller + weight)")
+        .select(*keys, "median", "count")
+    )
 
 
 def in_chunks(
-    rows: DataFrame, place: str, size: int, look_back: int = 0, look_ahead: int = 0
+    rows: DataFrame, place: Column, size: int, look_back: int = 0, look_ahead: int = 0
 ) -> DataFrame:
     """Assign rows to chunks of ``size`` places, for windows that reach only so far.
 
     A row is copied into every chunk whose own rows can reach it. Partition the window by
     ``chunk`` as well, and afterwards keep the rows that are ``at_home``.
     """
-    first, last = (floor_div(f"{place} + {reach}", size) for reach in (-look_ahead, look_back))
-    copies = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS chunk")
-    return copies.selectExpr("*", f"chunk = {floor_div(place, size)} AS at_home")
+    reaching = F.sequence(floor_div(place - look_ahead, size), floor_div(place + look_back, size))
+    copies = rows.withColumn("chunk", F.explode(reaching))
+    return copies.withColumn("at_home", F.col("chunk") == floor_div(place, size))
 
 
-def _scan_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]
+def _fold_within_slices(
+    rows: DataFrame, keys: Sequence[str], order: Order, folds: Mapping[str, Fold]
 ) -> DataFrame:
     """Fold within each slice, and mark each key's first and last row there."""
-    window = _window([*keys, "_slice"], order)
-    ranged = rows.repartitionByRange(*exprs(*keys, *order))
-    return ranged.withColumn("_slice", F.spark_partition_id()).selectExpr(
-        "*",
-        *(
-            f"{fold.aggregate.format(fold.value)} OVER ({window} {_BEFORE}) AS {name}"
-            for name, fold in folds.items()
-        ),
-        f"lag(_slice) OVER ({window}) IS NULL AS _first",
-        f"lead(_slice) OVER ({window}) IS NULL AS _last",
+    in_slice = _along([*keys, "_slice"], order)
+    earlier = in_slice.rowsBetween(Window.unboundedPreceding, -1)
+    sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    return sliced.withColumns(
+        {
+            **{name: fold.aggregate(fold.value).over(earlier) for name, fold in folds.items()},
+            "_first": F.lag("_slice").over(in_slice).isNull(),
+            "_last": F.lead("_slice").over(in_slice).isNull(),
+        }
     )
 
 
-def _scan_edges(
-    slices: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]
+def _fold_across_slices(
+    slices: DataFrame, keys: Sequence[str], order: Order, folds: Mapping[str, Fold]
 ) -> DataFrame:
-    """Fold over whole earlier slices. A key has at most two rows per slice here."""
-    window = _window(keys, order)
-    carry = []
+    """Give the edge rows a ``_carry`` from all earlier slices. A key has two at most per slice."""
+    across = _along(keys, order)
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    carry = {}
     for name, fold in folds.items():
-        whole_slice = f"if(_last, {fold.merge.format(earlier=name, later=fold.value)}, NULL)"
-        carry.append(f"{fold.aggregate.format(whole_slice)} OVER ({window} {_BEFORE}) AS {name}")
-    return slices.where("_first OR _last").selectExpr(
-        "*",
-        f"{struct(*carry)} AS _carry",
-        f"_first AND lag(_slice) OVER ({window}) IS NOT NULL AS _resumes",
-    )
+        whole_slice = F.when(F.col("_last"), fold.merge(F.col(name), fold.value))
+        carry[name] = fold.aggregate(whole_slice).over(earlier)
+    resumes = F.col("_first") & F.lag("_slice").over(across).isNotNull()
+    edges = slices.where("_first OR _last")
+    return edges.withColumns({"_carry": struct_of(**carry), "_resumes": resumes})
 
 
 def _apply_carry(
     slices: DataFrame, edges: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold], *more: str
 ) -> DataFrame:
     """Only a slice's first key can have begun earlier, so there is one carry per slice at most."""
-    carries = edges.where("_resumes").selectExpr("_slice", *keys, "_carry", *more)
+    carries = edges.where("_resumes").select("_slice", *keys, "_carry", *more)
     merged = {
-        name: F.expr(fold.merge.format(earlier=f"_carry.{name}", later=name))
-        for name, fold in folds.items()
+        name: fold.merge(F.col(f"_carry.{name}"), F.col(name)) for name, fold in folds.items()
     }
     joined = slices.join(F.broadcast(carries), ["_slice", *keys], "left")
     return joined.withColumns(merged).drop("_slice", "_first", "_last", "_carry")
 
 
-def _window(keys: Sequence[str], order: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+def _along(keys: Sequence[str], order: Order) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order)
+
+
+def _latest(value: ColumnOrName, window: WindowSpec) -> Column:
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.last(value, ignorenulls=True).over(so_far)

@@ -1,19 +1,30 @@
-"""Column expressions, built from Spark's own functions and evaluated in the JVM.
-
-The functions of this package take and return Spark SQL text, ready for ``selectExpr``, ``where``
-or :func:`exprs`. A formula then reads as a formula, and reaches the JVM in one call instead of a
-dozen per operator. Arguments must be column names or self-contained expressions, never data.
-"""
+"""Column expressions that the operators share. All are built from Spark's own functions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ColumnOrName = Column | str
+
+
+def as_column(value: ColumnOrName) -> Column:
+    """The column itself, or the column of that name."""
+    return F.col(value) if isinstance(value, str) else value
+
+
+def struct_of(**fields: ColumnOrName) -> Column:
+    """A struct with the given field names. Structs compare field by field, with nulls first."""
+    return F.struct(*(as_column(value).alias(name) for name, value in fields.items()))
+
+
+def is_true(condition: Column) -> Column:
+    """The condition with null turned into false."""
+    return condition.eqNullSafe(True)
 
-def exprs(*texts: str) -> list[Column]:
-    """SQL expressions as columns, for the methods that don't accept text, such as ``agg``."""
-    return [F.expr(text) for text in texts]
 
+def evaluated_once(value: Column) -> Column:
+    """A costly value as a one-row generator, for use as a whole column.
 
-def struct(*fields: str) -> str:
-    """A struct of the given fields. Structs compare field by field, with nulls first."""
-    return f"struct({', '.join(fields)})"
+    Spark copies an ordinary column's expression into every later filter on it. It can't do that
+    with a generator's output.
+    """
+    return F.explode(F.array(value))

@@ -1,95 +1,110 @@
 """The compact detection format: one string of ``|``-separated tokens, without escaping."""
 
-from floorstream.functions import struct
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from floorstream.functions import ColumnOrName, is_true, struct_of
 from floorstream.functions.geometry import CORNERS, in_range
 
 # The tokens of the two layouts, which are told apart by their number. A position is ``x,y``.
 SHORT_LAYOUT = "id|tlx|tly|brx|bry|type|#|local|world|confidence".split("|")
 FULL_LAYOUT = (
-    "event|id|confidence|tlx|tly|brx|bry|direction|orientation|type|#|local|world".split("|")
-)
+    "event|id|confidence|tlx|tly|brx|bry|direction|orientation|type|#|local|world"
+).split("|")
 
+_TEXTS = ("id", "type", "event")
 _ANGLES = ("direction", "orientation")
 _POSITIONS = ("local", "world")
+_COORDINATES = ("local_x", "local_y", "world_x", "world_y")
 _NUMBER = r"(?:[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)?"
+_INT_LIMIT = 2**31
 
 
-def encode_detection(detection: str) -> str:
+def encode_detection(detection: Column) -> Column:
     """A detection in the full layout. Missing and implausible values become empty tokens."""
     tokens = {
-        "event": f"{detection}.event_type.type",
-        "id": f"{detection}.id",
-        "confidence": "''",
-        "type": f"{detection}.type",
-        "#": "'#'",
-        **{name: f"string({detection}.bbox.{name})" for name in CORNERS},
-        **{name: _six_decimals(f"{detection}.{name}") for name in _ANGLES},
-        **{name: _position_token(f"{detection}.{name}_coordinates") for name in _POSITIONS},
+        "event": detection["event_type"]["type"],
+        "id": detection["id"],
+        "confidence": F.lit(""),
+        "type": detection["type"],
+        "#": F.lit("#"),
+        **{name: detection["bbox"][name].cast("string") for name in CORNERS},
+        **{name: _six_decimals(detection[name]) for name in _ANGLES},
+        **{name: _position_token(detection[f"{name}_coordinates"]) for name in _POSITIONS},
     }
-    in_order = ", ".join(tokens[name] for name in FULL_LAYOUT)
-    return f"if({detection} IS NULL, NULL, array_join(array({in_order}), '|', ''))"
+    in_order = F.array(*(tokens[name] for name in FULL_LAYOUT))
+    return F.when(detection.isNotNull(), F.array_join(in_order, "|", null_replacement=""))
 
 
-def token_count(encoded: str) -> str:
+def token_count(encoded: ColumnOrName) -> Column:
     """The number of tokens in a compact string."""
-    return f"(length({encoded}) - length(replace({encoded}, '|')) + 1)"
+    return F.octet_length(encoded) - F.octet_length(F.replace(encoded, F.lit("|"))) + 1
 
 
-def decode_detections(encoded: str) -> str:
+def decode_detections(encoded: ColumnOrName) -> Column:
     """A list of compact strings as typed detections, with null in place of each broken string.
 
     A string is broken unless it has one of the layouts, with finite decimal numbers and corners
     that fit 32 bits once truncated. Empty tokens and fields that its layout lacks become null.
     """
-    well_formed = rf"\A(?:{_pattern(SHORT_LAYOUT)}|{_pattern(FULL_LAYOUT)})\z"
-    split = rf"transform({encoded}, s -> if(s RLIKE r'{well_formed}', split(s, r'\|'), NULL))"
-    return f"""transform(transform({split}, tokens -> {_named_values("tokens")}), v -> CASE
-        WHEN v IS NULL
-            OR greatest(v.tlx, v.tly, v.brx, v.bry) >= {2**31}
-            OR least(v.tlx, v.tly, v.brx, v.bry) <= {-(2**31) - 1}
-            OR greatest(abs(v.direction), abs(v.orientation), abs(v.local_x), abs(v.local_y),
-                        abs(v.world_x), abs(v.world_y)) = double('infinity')
-        THEN NULL
-        ELSE struct(
-            v.id AS id, v.direction AS direction, v.orientation AS orientation, v.type AS type,
-            struct(v.local_x AS x, v.local_y AS y) AS local_coordinates,
-            struct(v.world_x AS x, v.world_y AS y) AS world_coordinates,
-            if(v.event IS NULL, NULL, struct(string(NULL) AS id, v.event AS type)) AS event_type,
-            {struct(*(f"int(v.{name}) AS {name}" for name in CORNERS))} AS bbox)
-    END)"""
+    # One pass per step, so that no string is split, and no number parsed, more than once.
+    return F.transform(F.transform(F.transform(encoded, _full_tokens), _values), _detection)
 
 
-def _six_decimals(number: str) -> str:
-    return f"if({in_range(number)}, string(CAST({number} AS decimal(18, 6))), '')"
+def _six_decimals(number: Column) -> Column:
+    return F.when(in_range(number), number.cast("decimal(18, 6)").cast("string")).otherwise("")
 
 
-def _position_token(position: str) -> str:
-    return f"concat({_six_decimals(f'{position}.x')}, ',', {_six_decimals(f'{position}.y')})"
+def _position_token(position: Column) -> Column:
+    return F.concat_ws(",", _six_decimals(position["x"]), _six_decimals(position["y"]))
 
 
 def _pattern(layout: list[str]) -> str:
-    """A regular expression for the well-formed strings of a layout."""
+    """A regular expression for the well-formed strings of a layout, with a group per token."""
     patterns = {
         **dict.fromkeys(CORNERS + _ANGLES, _NUMBER),
         **dict.fromkeys(_POSITIONS, f"{_NUMBER},{_NUMBER}"),
     }
-    return r"\|".join(patterns.get(name, r"[^|]*") for name in layout)
+    groups = r"\|".join(f"({patterns.get(name, '[^|]*')})" for name in layout)
+    return rf"\A{groups}\z"
 
 
-def _named_values(tokens: str) -> str:
-    """The tokens of either layout as one struct of texts and doubles."""
+def _full_tokens(text: Column) -> Column:
+    """The tokens of a well-formed string in the order of the full layout; else null."""
+    short, full = _pattern(SHORT_LAYOUT), _pattern(FULL_LAYOUT)
+    groups = {name: f"${number}" for number, name in enumerate(SHORT_LAYOUT, start=1)}
+    widened = F.regexp_replace(text, short, "|".join(groups.get(name, "") for name in FULL_LAYOUT))
+    return F.split(F.when(text.rlike(full), text).when(text.rlike(short), widened), r"\|")
 
-    def token(name: str) -> str:
-        in_short = f"{tokens}[{SHORT_LAYOUT.index(name)}]" if name in SHORT_LAYOUT else "NULL"
-        in_full = f"{tokens}[{FULL_LAYOUT.index(name)}]"
-        return f"if(size({tokens}) = {len(FULL_LAYOUT)}, {in_full}, {in_short})"
 
-    numbers = {name: token(name) for name in CORNERS + _ANGLES}
+def _values(tokens: Column) -> Column:
+    """The tokens as a flat struct of texts and doubles."""
+    token = {name: tokens[place] for place, name in enumerate(FULL_LAYOUT)}
+    numbers = {name: token[name] for name in CORNERS + _ANGLES}
     for name in _POSITIONS:
-        numbers[f"{name}_x"] = f"substring_index({token(name)}, ',', 1)"
-        numbers[f"{name}_y"] = f"substring_index({token(name)}, ',', -1)"
-    values = struct(
-        *(f"nullif({token(name)}, '') AS {name}" for name in ("id", "type", "event")),
-        *(f"try_cast({text} AS double) AS {name}" for name, text in numbers.items()),
+        numbers[f"{name}_x"] = F.substring_index(token[name], ",", 1)
+        numbers[f"{name}_y"] = F.substring_index(token[name], ",", -1)
+    values = struct_of(
+        **{name: F.when(token[name] != "", token[name]) for name in _TEXTS},
+        **{name: F.when(text != "", text.try_cast("double")) for name, text in numbers.items()},
+    )
+    return F.when(tokens.isNotNull(), values)
+
+
+def _detection(values: Column) -> Column:
+    corners = {name: values[name] for name in CORNERS}
+    largest_measure = F.greatest(*(F.abs(values[name]) for name in _ANGLES + _COORDINATES))
+    overflows = (
+        (F.greatest(*corners.values()) >= _INT_LIMIT)
+        | (F.least(*corners.values()) <= -_INT_LIMIT - 1)
+        | (largest_measure == float("inf"))
+    )
+    event = struct_of(id=F.lit(None).cast("string"), type=values["event"])
+    detection = struct_of(
+        **{name: values[name] for name in ("id", *_ANGLES, "type")},
+        local_coordinates=struct_of(x=values["local_x"], y=values["local_y"]),
+        world_coordinates=struct_of(x=values["world_x"], y=values["world_y"]),
+        event_type=F.when(values["event"].isNotNull(), event),
+        bbox=struct_of(**{name: corner.cast("int") for name, corner in corners.items()}),
     )
-    return f"if({tokens} IS NULL, NULL, {values})"
+    return F.when(values.isNotNull() & ~is_true(overflows), detection)

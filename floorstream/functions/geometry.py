@@ -1,65 +1,92 @@
 """Floor positions (structs of ``x`` and ``y``, in metres) and image boxes (in pixels)."""
 
-# The position of a row that has its own ``x`` and ``y`` columns.
-HERE = "struct(x, y)"
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from floorstream.functions import ColumnOrName, as_column, is_true
+
 CORNERS = ("tlx", "tly", "brx", "bry")
+MAX_MEASUREMENT = 1e9
+
 
+def here() -> Column:
+    """The position of a row that has its own ``x`` and ``y`` columns."""
+    return F.struct("x", "y")
 
-def in_range(number: str) -> str:
+
+def in_range(number: ColumnOrName) -> Column:
     """Whether a number is plausible as a measurement. Spark orders NaN above every number."""
-    return f"(abs({number}) <= 1e9)"
+    return F.abs(number) <= MAX_MEASUREMENT
 
 
-def is_usable(position: str) -> str:
+def is_usable(position: ColumnOrName) -> Column:
     """Whether both coordinates are plausible; never null."""
-    return f"(({in_range(f'{position}.x')} AND {in_range(f'{position}.y')}) IS TRUE)"
+    x, y = _fields(position, "x", "y")
+    return is_true(in_range(x) & in_range(y))
 
 
-def squared_distance(a: str, b: str) -> str:
+def squared_distance(a: ColumnOrName, b: ColumnOrName) -> Column:
     """The squared Euclidean distance between two positions."""
-    return f"(({a}.x - {b}.x) * ({a}.x - {b}.x) + ({a}.y - {b}.y) * ({a}.y - {b}.y))"
+    (ax, ay), (bx, by) = _fields(a, "x", "y"), _fields(b, "x", "y")
+    dx, dy = ax - bx, ay - by
+    return dx * dx + dy * dy
 
 
-def distance(a: str, b: str) -> str:
+def distance(a: ColumnOrName, b: ColumnOrName) -> Column:
     """The Euclidean distance between two positions."""
-    return f"sqrt({squared_distance(a, b)})"
+    return F.sqrt(squared_distance(a, b))
+
 
+def cell(size: float, position: ColumnOrName | None = None, name: str = "cell") -> list[Column]:
+    """The columns ``<name>_x`` and ``<name>_y`` of the grid square that holds a position.
 
-def cell(size: float, position: str = HERE, name: str = "cell") -> list[str]:
-    """The columns ``<name>_x`` and ``<name>_y`` of the grid square that holds a position."""
-    return [f"floor({position}.{axis} / {size}D) AS {name}_{axis}" for axis in "xy"]
+    Without a position, the row's own ``x`` and ``y`` are used.
+    """
+    x, y = _fields(here() if position is None else position, "x", "y")
+    return [F.floor(x / size).alias(f"{name}_x"), F.floor(y / size).alias(f"{name}_y")]
 
 
-def has_corners(box: str) -> str:
+def has_corners(box: ColumnOrName) -> Column:
     """Whether none of a box's four corners is missing."""
-    return "(" + " AND ".join(f"{box}.{corner} IS NOT NULL" for corner in CORNERS) + ")"
+    return reduce(and_, (corner.isNotNull() for corner in _fields(box, *CORNERS)))
 
 
-def is_proper(box: str) -> str:
+def is_proper(box: ColumnOrName) -> Column:
     """Whether a box has all its corners and a positive width and height; never null."""
-    return f"(({box}.tlx < {box}.brx AND {box}.tly < {box}.bry) IS TRUE)"
+    left, top, right, bottom = _fields(box, *CORNERS)
+    return is_true((left < right) & (top < bottom))
 
 
-def box_width(box: str) -> str:
-    """The width as a bigint, because the difference of two ints can overflow."""
-    return f"(bigint({box}.brx) - {box}.tlx)"
+def box_width(box: ColumnOrName) -> Column:
+    """The width as a double, because the difference of two ints can overflow."""
+    left, right = _fields(box, "tlx", "brx")
+    return right.cast("double") - left
 
 
-def box_height(box: str) -> str:
-    """The height as a bigint, because the difference of two ints can overflow."""
-    return f"(bigint({box}.bry) - {box}.tly)"
+def box_height(box: ColumnOrName) -> Column:
+    """The height as a double, because the difference of two ints can overflow."""
+    top, bottom = _fields(box, "tly", "bry")
+    return bottom.cast("double") - top
 
 
-def box_centre_x(box: str) -> str:
+def box_centre_x(box: ColumnOrName) -> Column:
     """The image column through the middle of a box."""
-    return f"((bigint({box}.tlx) + {box}.brx) / 2)"
+    left, right = _fields(box, "tlx", "brx")
+    return (left.cast("double") + right) / 2
 
 
-def box_overlap(a: str, b: str) -> str:
+def box_overlap(a: Column, b: Column) -> Column:
     """The intersection over union of two proper boxes, from 0 to 1."""
-    shared = f"""(
-        greatest(0D, double(least({a}.brx, {b}.brx)) - greatest({a}.tlx, {b}.tlx))
-        * greatest(0D, double(least({a}.bry, {b}.bry)) - greatest({a}.tly, {b}.tly)))"""
-    area_a, area_b = (f"double({box_width(box)}) * {box_height(box)}" for box in (a, b))
-    side_by_side = f"{a}.brx <= {b}.tlx OR {b}.brx <= {a}.tlx"
-    return f"if({side_by_side}, 0D, {shared} / ({area_a} + {area_b} - {shared}))"
+    width = F.least(a["brx"], b["brx"]).cast("double") - F.greatest(a["tlx"], b["tlx"])
+    height = F.least(a["bry"], b["bry"]).cast("double") - F.greatest(a["tly"], b["tly"])
+    shared = width * height
+    union = box_width(a) * box_height(a) + box_width(b) * box_height(b) - shared
+    return F.when((width > 0) & (height > 0), shared / union).otherwise(0.0)
+
+
+def _fields(struct: ColumnOrName, *names: str) -> list[Column]:
+    struct = as_column(struct)
+    return [struct[name] for name in names]

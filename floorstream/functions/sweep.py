@@ -4,6 +4,12 @@ A frame is one row, so its points can be compared without a shuffle. They are so
 and each point meets only the vertical strip around it, found by binary search.
 """
 
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from floorstream.functions import ColumnOrName, struct_of
 from floorstream.functions.geometry import distance, is_usable
 
 # Up to this many points, looking at each is cheaper than searching.
@@ -12,39 +18,49 @@ _SHORT_LIST = 16
 _SLACK = 1.001
 
 
-def sorted_points(objects: str, keep: str = "true") -> str:
+def sorted_points(objects: ColumnOrName, keep: Callable[[Column], Column] | None = None) -> Column:
     """The usable world positions in a frame as ``(x, y, object_index)``, sorted by ``x``.
 
-    ``keep`` is a further condition on each ``detection``.
+    ``keep`` is a further condition on each detection.
     """
-    position = "detection.world_coordinates"
-    return f"""sort_array(array_compact(transform({objects}, (detection, object_index) ->
-        if({is_usable(position)} AND {keep},
-           struct({position}.x AS x, {position}.y AS y, object_index), NULL))))"""
+
+    def as_point(detection: Column, index: Column) -> Column:
+        position = detection["world_coordinates"]
+        is_wanted = is_usable(position) & keep(detection) if keep else is_usable(position)
+        return F.when(is_wanted, struct_of(x=position["x"], y=position["y"], object_index=index))
+
+    return F.sort_array(F.array_compact(F.transform(objects, as_point)))
 
 
-def strip_around(points: str, centre: str, radius: str | float) -> str:
+def strip_around(points: Column, centre: Column, radius: Column | float) -> Column:
     """A stretch of the sorted points that holds all within ``radius`` of ``centre``."""
-    start = _count_up_to(points, f"{centre}.x - {radius} * {_SLACK}D")
-    end = _count_up_to(points, f"{centre}.x + {radius} * {_SLACK}D")
-    strip = f"slice({points}, {start} + 1, {end} - {start})"
-    return f"if(size({points}) <= {_SHORT_LIST}, {points}, {strip})"
+    margin = radius * _SLACK
+    start = _count_up_to(points, centre["x"] - margin)
+    end = _count_up_to(points, centre["x"] + margin)
+    strip = F.slice(points, start + 1, end - start)
+    return F.when(F.size(points) > _SHORT_LIST, strip).otherwise(points)
 
 
-def nearest_point(points: str, centre: str, radius: float) -> str:
+def nearest_point(points: Column, centre: Column, radius: float) -> Column:
     """``(distance, object_index, x, y)`` of the nearest point within ``radius``, else null.
 
     Ties go to the smaller ``object_index``.
     """
-    return f"""array_min(filter(
-        transform({strip_around(points, centre, radius)}, other -> struct(
-            {distance(centre, "other")} AS distance,
-            other.object_index AS object_index, other.x AS x, other.y AS y)),
-        other -> other.distance <= {radius}D))"""
 
+    def if_near(other: Column) -> Column:
+        gap = distance(centre, other)
+        fields = {name: other[name] for name in ("object_index", "x", "y")}
+        return F.when(gap <= radius, struct_of(distance=gap, **fields))
 
-def _count_up_to(points: str, x: str) -> str:
+    return F.array_min(F.transform(strip_around(points, centre, radius), if_near))
+
+
+def _count_up_to(points: Column, x: Column) -> Column:
     """How many of the sorted points lie at or left of ``x``, built up from the highest bit."""
-    return f"""aggregate(sequence(int(log2(size({points}))), 0, -1), 0, (found, bit) ->
-        if(try_element_at({points}, found + shiftleft(1, bit)).x <= {x},
-           found + shiftleft(1, bit), found))"""
+
+    def try_bit(found: Column, bit: Column) -> Column:
+        further = found + F.pow(2, bit).cast("int")
+        return F.when(F.try_element_at(points, further)["x"] <= x, further).otherwise(found)
+
+    bits = F.sequence(F.log2(F.size(points)).cast("int"), F.lit(0))
+    return F.aggregate(bits, F.lit(0), try_bit)

@@ -2,37 +2,43 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from floorstream.functions import ColumnOrName, as_column
+
 _HYPHENATED_UUID = r"\A\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}\z"
 _UUID_DIGITS = r"\A\p{XDigit}{32}\z"
 _UUID_GROUPS = "(.{8})(.{4})(.{4})(.{4})(.{12})"
+_URL_WITH_LOGIN = r"(?s)\A(?>.*?://)[^/]*@"
+_PLAIN_FOLDER_NAME = r"\A[A-Za-z0-9_-]{1,200}\z"
 
 
-def canonical_id(text: str) -> str:
+def canonical_id(text: ColumnOrName) -> Column:
     """A UUID in lower case with 8-4-4-4-12 hyphens, or null if the text is no UUID.
 
     Case, hyphens, outer braces, ``urn:`` and ``uuid:`` don't matter; white space does. Most ids
     arrive with their hyphens in place, and those cost a single pattern match.
     """
-    bare = f"btrim(replace(replace({text}, 'urn:'), 'uuid:'), '{{}}')"
-    digits = f"replace({bare}, '-')"
-    return f"""CASE
-        WHEN {text} RLIKE r'{_HYPHENATED_UUID}' THEN lower({text})
-        WHEN {digits} RLIKE r'{_UUID_DIGITS}'
-            THEN lower(regexp_replace({digits}, '{_UUID_GROUPS}', '$1-$2-$3-$4-$5'))
-    END"""
+    text = as_column(text)
+    bare = F.btrim(F.replace(F.replace(text, F.lit("urn:")), F.lit("uuid:")), F.lit("{}"))
+    digits = F.replace(bare, F.lit("-"))
+    regrouped = F.regexp_replace(digits, _UUID_GROUPS, "$1-$2-$3-$4-$5")
+    uuid = F.when(text.rlike(_HYPHENATED_UUID), text).when(digits.rlike(_UUID_DIGITS), regrouped)
+    return F.lower(uuid)
 
 
-def class_label(text: str) -> str:
+def class_label(text: ColumnOrName) -> Column:
     """A class name without outer spaces and with A to Z in lower case; null if nothing is left."""
-    return f"nullif(translate(trim({text}), '{ascii_uppercase}', '{ascii_lowercase}'), '')"
+    return F.nullif(F.translate(F.trim(text), ascii_uppercase, ascii_lowercase), F.lit(""))
 
 
-def has_login(address: str) -> str:
+def has_login(address: Column) -> Column:
     """Whether a URL has an ``@`` between its first ``://`` and the next ``/``."""
-    return rf"({address} RLIKE r'(?s)\A(?>.*?://)[^/]*@')"
+    return address.rlike(_URL_WITH_LOGIN)
 
 
-def topic_folder(topic: str) -> str:
+def topic_folder(topic: Column) -> Column:
     """A folder name for a topic: the topic if every file system takes it, else its digest."""
-    is_plain = rf"{topic} RLIKE r'\A[A-Za-z0-9_-]{{1,200}}\z'"
-    return f"if({is_plain}, {topic}, concat('~', sha2({topic}, 256)))"
+    digest = F.concat(F.lit("~"), F.sha2(topic, 256))
+    return F.when(topic.rlike(_PLAIN_FOLDER_NAME), topic).otherwise(digest)

@@ -3,7 +3,12 @@
 Durations are whole microseconds, so comparisons at a boundary are exact.
 """
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from floorstream.functions import ColumnOrName
 
 MILLISECOND = 1_000
 SECOND = 1_000 * MILLISECOND
@@ -16,49 +21,55 @@ _TIME = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
-def instant(moment: datetime) -> str:
+def instant(moment: datetime) -> Column:
     """A timestamp literal. A naive ``moment`` is taken as UTC."""
-    since_epoch = moment.replace(tzinfo=moment.tzinfo or UTC) - datetime(1970, 1, 1, tzinfo=UTC)
-    return f"timestamp_micros({since_epoch // timedelta(microseconds=1)})"
+    return F.lit(moment.replace(tzinfo=moment.tzinfo or UTC))
 
 
-def parse_instant(text: str) -> str:
+def parse_instant(text: Column) -> Column:
     """The instant that ISO-8601 text names, read as UTC without a zone; else null.
 
     Spark's own cast is too forgiving for unchecked input: it reads ``12:30`` as that time today.
     """
-    return rf"""try_cast(CASE
-        WHEN {text} RLIKE r'\A{_DATE}{_TIME}{_ZONE}\z' THEN {text}
-        WHEN {text} RLIKE r'\A{_DATE}{_TIME}\z' THEN concat({text}, 'Z')
-        WHEN {text} RLIKE r'\A{_DATE}\z' THEN concat({text}, 'T00:00:00Z')
-    END AS timestamp)"""
+    zoned = (
+        F.when(text.rlike(rf"\A{_DATE}{_TIME}{_ZONE}\z"), text)
+        .when(text.rlike(rf"\A{_DATE}{_TIME}\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(rf"\A{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
+    )
+    return zoned.try_cast("timestamp")
 
 
-def floor_div(value: str, divisor: int) -> str:
+def floor_div(value: Column, divisor: int) -> Column:
     """Exact integer division towards minus infinity."""
-    return f"((({value}) - pmod({value}, {divisor})) div {divisor})"
+    return F.call_function("div", value - F.pmod(value, divisor), F.lit(divisor))
 
 
-def micros_between(earlier: str, later: str) -> str:
+def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """The microseconds from one instant to another; negative if ``later`` comes first."""
-    return f"(unix_micros({later}) - unix_micros({earlier}))"
+    return F.unix_micros(later) - F.unix_micros(earlier)
 
 
-def shifted(time: str, micros: str | int) -> str:
+def shifted(time: ColumnOrName, micros: int) -> Column:
     """The instant so many microseconds later."""
-    return f"timestamp_micros(unix_micros({time}) + ({micros}))"
+    return F.timestamp_micros(F.unix_micros(time) + micros)
+
+
+def period_number(time: ColumnOrName, period: int) -> Column:
+    """How many whole periods lie between 1970 and the instant."""
+    return floor_div(F.unix_micros(time), period)
 
 
-def period_start(time: str, period: int) -> str:
+def period_start(time: ColumnOrName, period: int) -> Column:
     """The last multiple of ``period`` since 1970 that is not after the instant."""
-    return f"timestamp_micros(unix_micros({time}) - pmod(unix_micros({time}), {period}))"
+    micros = F.unix_micros(time)
+    return F.timestamp_micros(micros - F.pmod(micros, period))
 
 
-def utc_date(time: str) -> str:
+def utc_date(time: ColumnOrName) -> Column:
     """The UTC calendar day of an instant."""
-    return f"date_from_unix_date(int({floor_div(f'unix_micros({time})', DAY)}))"
+    return F.date_from_unix_date(period_number(time, DAY).cast("int"))
 
 
-def utc_hour(time: str) -> str:
+def utc_hour(time: ColumnOrName) -> Column:
     """The UTC hour of the day, 0 to 23."""
-    return f"int(pmod(unix_micros({time}), {DAY}) div {HOUR})"
+    return F.pmod(period_number(time, HOUR), 24).cast("int")

@@ -5,126 +5,129 @@ camera's hours are its normal, which a minority of bad hours can't shift. An hou
 largest deviation from that normal, and the deviating feature suggests the cause.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorstream.distributed.lookups import attach, with_totals
-from floorstream.functions import exprs
+from floorstream.functions import struct_of
 from floorstream.functions.geometry import box_height, box_width, is_proper, is_usable
 from floorstream.functions.times import HOUR, period_start, utc_hour
 from floorstream.operators.detection_checks import with_geometry_faults
-from floorstream.operators.frames import distinct_frames, list_items
+from floorstream.operators.frames import VIEW, distinct_frames, list_items
 
 MIN_HOURS = 5
 # In robust standard deviations, as recommended by Iglewicz and Hoaglin.
 THRESHOLD = 3.5
+# A normal distribution's quartiles are this many standard deviations apart.
+_QUARTILE_SPAN = 1.349
+# Counted on top of an hour's detections, so that one fault in a quiet hour is no high rate.
+_PRESUMED_SOUND = 5
+
+_HOUR = [*VIEW, "hour_start", "frames", "detections"]
 
 
 @dataclass(frozen=True)
 class Feature:
-    """An aggregate over an hour's detections, and what too little or too much of it suggests.
+    """What too little or too much of a feature suggests.
 
     ``min_spread`` keeps a camera with a very steady history from raising alarms over trifles.
     """
 
-    aggregate: str
     min_spread: float
     if_low: str
     if_high: str
 
 
-def _median(value: str, condition: str) -> str:
-    return f"percentile_approx(if({condition}, {value}, NULL), 0.5, 1000)"
-
-
-_PROPER, _LOCATED = is_proper("bbox"), is_usable("local_coordinates")
-_FAULTY = "box_fault IN ('missing', 'inverted') OR position_fault IS NOT NULL"
-_SHAPE = f"ln({box_width('bbox')} / {box_height('bbox')})"
 FEATURES = {
-    "activity": Feature("ln(0.25 + detections / frames)", 0.5, "blocked", "crowded"),
-    "box_size": Feature(_median(f"ln({box_height('bbox')})", _PROPER), 0.3, "turned", "turned"),
-    "box_shape": Feature(_median(_SHAPE, _PROPER), 0.4, "failing", "failing"),
-    "position_x": Feature(_median("local_coordinates.x", _LOCATED), 2.5, "turned", "turned"),
-    "position_y": Feature(_median("local_coordinates.y", _LOCATED), 2.5, "turned", "turned"),
-    # The added detections keep a single fault in a quiet hour from counting as a high rate.
-    "faults": Feature(
-        f"count_if(item IS NOT NULL AND ({_FAULTY})) / (detections + 5)", 0.05, "normal", "failing"
-    ),
+    "activity": Feature(0.5, if_low="blocked", if_high="crowded"),
+    "box_size": Feature(0.3, if_low="turned", if_high="turned"),
+    "box_shape": Feature(0.4, if_low="failing", if_high="failing"),
+    "position_x": Feature(2.5, if_low="turned", if_high="turned"),
+    "position_y": Feature(2.5, if_low="turned", if_high="turned"),
+    "faults": Feature(0.05, if_low="normal", if_high="failing"),
 }
 
-_VIEW = ("camera_id", "floor_id")
-_HOUR = (*_VIEW, "hour_start", "frames", "detections")
-
 
 def hourly_features(frames: DataFrame) -> DataFrame:
-    """One row per camera, floor, UTC hour and ``feature`` that has a ``value`` in that hour.
+    """One row per view, UTC hour and ``feature`` that has a ``value`` in that hour.
 
     Activity is relative to that of all cameras at the same time of day, so nights are not odd.
     """
+
+    def median(value: Column, applies: Column) -> Column:
+        return F.percentile_approx(F.when(applies, value), 0.5, accuracy=1000)
+
+    is_boxed, is_located = is_proper("bbox"), is_usable("local_coordinates")
+    is_faulty = F.col("box_fault").isin("missing", "inverted") | F.isnotnull("position_fault")
+    frame_count, detections = F.count_if(F.col("object_index") <= 0), F.count("item")
+    faults = F.count_if(F.isnotnull("item") & is_faulty)
     distinct = distinct_frames(frames, "bbox", "local_coordinates", "world_coordinates")
     hours = (
-        with_geometry_faults(list_items(distinct, "objects").selectExpr("*", "item.*"))
-        .groupBy(*exprs(*_VIEW, f"{period_start('frame_time', HOUR)} AS hour_start"))
+        with_geometry_faults(list_items(distinct, "objects").select("*", "item.*"))
+        .groupBy(*VIEW, period_start("frame_time", HOUR).alias("hour_start"))
         .agg(
-            *exprs(
-                "count_if(object_index <= 0) AS frames",
-                "count(item) AS detections",
-                *(f"double({feature.aggregate}) AS {name}" for name, feature in FEATURES.items()),
-            )
+            frame_count.alias("frames"),
+            detections.alias("detections"),
+            F.ln(0.25 + detections / frame_count).alias("activity"),
+            median(F.ln(box_height("bbox")), is_boxed).alias("box_size"),
+            median(F.ln(box_width("bbox") / box_height("bbox")), is_boxed).alias("box_shape"),
+            median(F.col("local_coordinates.x"), is_located).alias("position_x"),
+            median(F.col("local_coordinates.y"), is_located).alias("position_y"),
+            (faults / (detections + _PRESUMED_SOUND)).alias("faults"),
         )
-        .selectExpr("*", f"{utc_hour('hour_start')} AS hour")
+        .withColumn("hour", utc_hour("hour_start"))
     )
     return (
-        with_totals(hours, ["hour"], "percentile_approx(activity, 0.5) AS usual_activity")
-        .withColumn("activity", F.expr("activity - usual_activity"))
-        .unpivot(list(_HOUR), list(FEATURES), "feature", "value")
+        with_totals(hours, ["hour"], F.percentile_approx("activity", 0.5).alias("usual_activity"))
+        .withColumn("activity", F.col("activity") - F.col("usual_activity"))
+        .unpivot(_HOUR, list(FEATURES), "feature", "value")
         .where("value IS NOT NULL")
     )
 
 
 def fit_normals(features: DataFrame) -> DataFrame:
-    """The ``usual`` value and ``spread`` of each feature that a camera showed in enough hours."""
+    """The ``usual`` value and ``spread`` of each feature that a view showed in enough hours."""
+    lower, middle, upper = (F.get("quartiles", place) for place in range(3))
+    spread = F.greatest((upper - lower) / _QUARTILE_SPAN, _settings()["min_spread"])
+    quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75])
     return (
-        features.groupBy(*_VIEW, "feature")
-        .agg(*exprs("count(*) AS hours", "percentile_approx(value, array(0.25, 0.5, 0.75)) AS q"))
-        .where(f"hours >= {MIN_HOURS}")
-        .selectExpr(
-            *_VIEW,
-            "feature",
-            "q[1] AS usual",
-            # A normal distribution's quartiles are 1.349 standard deviations apart.
-            f"greatest((q[2] - q[0]) / 1.349D, {_by_feature('min_spread')}) AS spread",
-        )
+        features.groupBy(*VIEW, "feature")
+        .agg(F.count("*").alias("hours"), quartiles.alias("quartiles"))
+        .where(F.col("hours") >= MIN_HOURS)
+        .select(*VIEW, "feature", middle.alias("usual"), spread.alias("spread"))
     )
 
 
 def score_hours(features: DataFrame, normals: DataFrame) -> DataFrame:
-    """One row per camera, floor and hour: its ``score``, the ``feature`` behind it and a finding.
+    """One row per view and hour: its ``score``, the ``feature`` behind it and a ``finding``.
 
     The finding is ``normal``, ``blocked``, ``crowded``, ``turned`` or ``failing``; or ``unknown``,
     with a null score, while the camera has too little history.
     """
-    deviation = "(value - usual) / spread"
-    worst = f"struct(abs({deviation}) AS score, {deviation} < 0 AS is_low, feature, value, usual)"
+    score = F.abs(F.col("value") - F.col("usual")) / F.col("spread")
+    scored = F.struct(score.alias("score"), "feature", "value", "usual")
+    settings = _settings()
+    finding = (
+        F.when(F.isnull("score"), "unknown")
+        .when(F.col("score") < THRESHOLD, "normal")
+        .when(F.col("value") < F.col("usual"), settings["if_low"])
+        .otherwise(settings["if_high"])
+    )
     return (
-        attach(features, normals, [*_VIEW, "feature"], "left")
+        attach(features, normals, [*VIEW, "feature"], "left")
         .groupBy(*_HOUR)
-        .agg(F.expr(f"max(if(usual IS NULL, NULL, {worst})) AS worst"))
-        .selectExpr(*_HOUR, "worst.*")
-        .selectExpr(
-            "* EXCEPT (is_low)",
-            f"""CASE
-                WHEN score IS NULL THEN 'unknown'
-                WHEN score < {THRESHOLD} THEN 'normal'
-                WHEN is_low THEN {_by_feature("if_low")}
-                ELSE {_by_feature("if_high")}
-            END AS finding""",
-        )
+        .agg(F.max(F.when(F.isnotnull("usual"), scored)).alias("worst"))
+        .select(*_HOUR, "worst.*")
+        .withColumn("finding", finding)
     )
 
 
-def _by_feature(attribute: str) -> str:
-    cases = (f"WHEN '{name}' THEN {getattr(spec, attribute)!r}" for name, spec in FEATURES.items())
-    return f"CASE feature {' '.join(cases)} END"
+def _settings() -> Column:
+    """The :class:`Feature` that the row's ``feature`` names, as a struct."""
+    entries = []
+    for name, feature in FEATURES.items():
+        settings = {field: F.lit(value) for field, value in asdict(feature).items()}
+        entries += [F.lit(name), struct_of(**settings)]
+    return F.create_map(*entries)[F.col("feature")]

@@ -13,78 +13,92 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorstream.distributed.lookups import attach, with_totals
-from floorstream.functions.geometry import HERE, box_centre_x, distance, is_proper
-from floorstream.operators.frames import distinct_frames, points
+from floorstream.distributed.lookups import attach
+from floorstream.functions import struct_of
+from floorstream.functions.geometry import box_centre_x, distance, here, is_proper
+from floorstream.operators.frames import POINT_NAME, VIEW, distinct_frames, points
 from floorstream.schema import IMAGE_HEIGHT, IMAGE_WIDTH
 from floorstream.storage.scratch import materialize
 
 MIN_EXAMPLES = 30
 # A position this many metres from a camera's typical one is a fault and not something it saw.
 MAX_VIEW_RADIUS = 500
+# The image spans -1 to 1. A foot point that is further out than this is a fault too.
+MAX_FOOT_OFFSET = 2
 # Keeps the system solvable for a camera that only ever saw one spot.
 _RIDGE = 1e-4
 # Draws a camera with little evidence towards the perspective that is typical of all cameras.
 _PERSPECTIVE_PULL = 0.1
 # Positions near or above the horizon, where ``w`` reaches 0, are cut off at this value.
 _MIN_DEPTH_FACTOR = 0.02
-
-_VIEW = ("floor_id", "camera_id")
-_FOOT = (
-    f"2 * {box_centre_x('bbox')} / {IMAGE_WIDTH} - 1 AS u",
-    f"2D * bbox.bry / {IMAGE_HEIGHT} - 1 AS v",
-)
-_TERMS = ("1D", "u", "v", "dx", "u * dx", "v * dx", "dy", "u * dy", "v * dy")
+_TERM_COUNT = 9
 
 
 def calibration_examples(frames: DataFrame) -> DataFrame:
     """The detections of distinct frames that have a proper ``bbox`` and a local ``x`` and ``y``."""
     located = points(distinct_frames(frames, "bbox", "local_coordinates"), "local_coordinates")
-    return located.where(is_proper("bbox")).selectExpr(
-        "record_id", "object_index", *_VIEW, "frame_time", "bbox", "x", "y"
-    )
+    boxed = located.where(is_proper("bbox"))
+    return materialize(boxed.select(*POINT_NAME, *VIEW, "frame_time", "bbox", "x", "y"))
 
 
 def fit_calibrations(examples: DataFrame) -> DataFrame:
-    """One row per floor and camera with enough examples: a ``centre`` and the homography ``h``."""
-    centre = "struct(percentile_approx(x, 0.5) AS x, percentile_approx(y, 0.5) AS y) AS centre"
-    is_sound = f"{distance(HERE, 'centre')} <= {MAX_VIEW_RADIUS} AND greatest(abs(u), abs(v)) <= 2"
-    products = (
-        f"sum(if(is_sound, {a} * {b}, 0D))" for a, b in combinations_with_replacement(_TERMS, 2)
-    )
-    moments = materialize(
-        with_totals(examples, _VIEW, centre, "count(*) AS examples")
-        .where(f"examples >= {MIN_EXAMPLES}")
-        .selectExpr("*", *_FOOT, "x - centre.x AS dx", "y - centre.y AS dy")
-        .selectExpr("*", f"{is_sound} AS is_sound")
-        .groupBy(*_VIEW, "centre")
-        .agg(F.expr(f"array({', '.join(products)}) AS moments"))
-    )
+    """One row per view with enough examples: a ``centre``, and the homography ``h`` around it."""
+    moments = materialize(_sums_of_products(examples))
     unguided = _solve(moments, perspective=(0.0, 0.0), pull=_RIDGE)
-    typical = unguided.selectExpr(*(f"coalesce(percentile_approx(h[{i}], 0.5), 0)" for i in (6, 7)))
-    return _solve(moments, tuple(typical.first()), _PERSPECTIVE_PULL)
+    typical = (F.zeroifnull(F.percentile_approx(F.get("h", place), 0.5)) for place in (6, 7))
+    return _solve(moments, tuple(unguided.agg(*typical).first()), _PERSPECTIVE_PULL)
 
 
 def predict_positions(boxes: DataFrame, calibrations: DataFrame) -> DataFrame:
-    """Add ``predicted_x`` and ``predicted_y`` to the rows whose floor and camera are calibrated."""
-    w = f"greatest(1 + h[6] * u + h[7] * v, {_MIN_DEPTH_FACTOR}D)"
+    """Add ``predicted_x`` and ``predicted_y`` to the rows whose view is calibrated."""
+    u, v = _foot_point()
+    h = [F.get("h", place) for place in range(8)]
+    w = F.greatest(1 + h[6] * u + h[7] * v, F.lit(_MIN_DEPTH_FACTOR))
+    predictions = {
+        "predicted_x": F.col("centre.x") + (h[0] + h[1] * u + h[2] * v) / w,
+        "predicted_y": F.col("centre.y") + (h[3] + h[4] * u + h[5] * v) / w,
+    }
+    return attach(boxes, calibrations, VIEW).withColumns(predictions).drop("centre", "h")
+
+
+def _foot_point() -> tuple[Column, Column]:
+    return (
+        box_centre_x("bbox") / (IMAGE_WIDTH / 2) - 1,
+        F.col("bbox.bry") / (IMAGE_HEIGHT / 2) - 1,
+    )
+
+
+def _sums_of_products(examples: DataFrame) -> DataFrame:
+    """Per view, the ``moments`` of nine terms: 1, u and v, alone and times x and y."""
+    centre = struct_of(x=F.percentile_approx("x", 0.5), y=F.percentile_approx("y", 0.5))
+    centres = (
+        examples.groupBy(*VIEW)
+        .agg(centre.alias("centre"), F.count("*").alias("examples"))
+        .where(F.col("examples") >= MIN_EXAMPLES)
+    )
+    u, v = _foot_point()
+    is_in_view = distance(here(), "centre") <= MAX_VIEW_RADIUS
+    is_in_image = F.greatest(F.abs(u), F.abs(v)) <= MAX_FOOT_OFFSET
+    one = F.col("weight")
+    scales = (one, one * (F.col("x") - F.col("centre.x")), one * (F.col("y") - F.col("centre.y")))
+    values = (scale * factor for scale in scales for factor in (1, u, v))
+    terms = {f"term_{number}": value for number, value in enumerate(values)}
+    products = combinations_with_replacement(map(F.col, terms), 2)
     return (
-        attach(boxes, calibrations, _VIEW)
-        .selectExpr("*", *_FOOT)
-        .selectExpr(
-            "* EXCEPT (u, v, h, centre)",
-            f"centre.x + (h[0] + h[1] * u + h[2] * v) / {w} AS predicted_x",
-            f"centre.y + (h[3] + h[4] * u + h[5] * v) / {w} AS predicted_y",
-        )
+        attach(examples, centres, VIEW)
+        .withColumn("weight", (is_in_view & is_in_image).cast("double"))
+        .withColumns(terms)
+        .groupBy(*VIEW, "centre")
+        .agg(F.array(*(F.sum(a * b) for a, b in products)).alias("moments"))
     )
 
 
 def _solve(moments: DataFrame, perspective: tuple[float, float], pull: float) -> DataFrame:
-    """Solve every camera's normal equations, with ``h6`` and ``h7`` drawn towards a prior."""
-    term = np.eye(len(_TERMS))
+    """Solve every view's normal equations, with ``h6`` and ``h7`` drawn towards a prior."""
+    term = np.eye(_TERM_COUNT)
     # Per axis, the factors of h and the target, as combinations of the terms.
     equations = (
         (np.r_[term[0:3], 0 * term[0:3], -term[4:6]], term[3]),
@@ -101,4 +115,4 @@ def _solve(moments: DataFrame, perspective: tuple[float, float], pull: float) ->
         right = penalty * prior + sum(factors @ gram @ target for factors, target in equations)
         return pd.Series(list(np.linalg.solve(left, right[..., None])[..., 0]))
 
-    return moments.select(*_VIEW, "centre", homographies("moments").alias("h"))
+    return moments.select(*VIEW, "centre", homographies("moments").alias("h"))

@@ -1,50 +1,78 @@
 """How busy a floor will be in a coming hour.
 
 The logarithm of the load is a sum of effects: of the hour and the weekday, which all floors share,
-and of the floor itself. Each effect is the mean of what the others leave unexplained, shrunk
-towards zero where it rests on few hours. Working in logarithms makes the forecast a typical load
-instead of a mean that a few crowds would inflate.
+and of the floor itself, overall and in each part of the day. Each effect is the mean of what the
+earlier ones leave unexplained, shrunk towards zero where it rests on few hours. Working in
+logarithms makes the forecast a typical load instead of a mean that a few crowds would inflate.
 """
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorstream.distributed.lookups import with_totals
-from floorstream.functions import exprs
+from floorstream.distributed.lookups import attach
 from floorstream.functions.times import HOUR, period_start, utc_date, utc_hour
 from floorstream.operators.frames import distinct_frames
 
-# The keys of each effect, in the order of fitting, and the hours of evidence that halve it.
-EFFECTS = (
-    (("hour",), 2),
-    (("weekday",), 20),
-    (("floor_id",), 4),
-    (("floor_id", "part_of_day"), 8),
-)
+# The hours of evidence at which an effect is given half its weight.
+HOUR_SHRINKAGE = 2
+WEEKDAY_SHRINKAGE = 20
+FLOOR_SHRINKAGE = 4
+PART_OF_DAY_SHRINKAGE = 8
+PARTS_OF_DAY = 6
 
 
 def hourly_loads(frames: DataFrame) -> DataFrame:
     """Each floor's ``load``, its detections per distinct frame, in every UTC hour with frames."""
-    hour = f"{period_start('frame_time', HOUR)} AS hour_start"
-    hours = distinct_frames(frames).groupBy(*exprs("floor_id", hour))
-    return hours.agg(F.expr("avg(object_count) AS load"))
+    hour = period_start("frame_time", HOUR).alias("hour_start")
+    hours = distinct_frames(frames).groupBy("floor_id", hour)
+    return hours.agg(F.avg("object_count").alias("load"))
 
 
 def forecast_loads(history: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add a ``forecast`` to rows of ``floor_id`` and ``hour_start``, learned from past loads."""
-    known = history.selectExpr("floor_id", "hour_start", "ln(1 + load) AS observed")
-    overall = known.selectExpr("coalesce(avg(observed), 0D)").first()[0]
-    hours = known.unionByName(wanted, allowMissingColumns=True).selectExpr(
-        "*",
-        f"{utc_hour('hour_start')} AS hour",
-        "hour div 4 AS part_of_day",
-        f"weekday({utc_date('hour_start')}) AS weekday",
-        f"{overall}D AS fitted",
+    shared = F.get(F.lit(_weekly_pattern(history)), _hour_of_week())
+    own = F.zeroifnull(F.get("effects", _part_of_day()))
+    return (
+        attach(wanted, _floor_effects(history, shared), ["floor_id"], "left")
+        .withColumn("forecast", F.greatest(F.expm1(shared + own), F.lit(0)))
+        .drop("effects")
+    )
+
+
+def _hour_of_week() -> Column:
+    return F.weekday(utc_date("hour_start")) * 24 + utc_hour("hour_start")
+
+
+def _part_of_day() -> Column:
+    return (utc_hour("hour_start") * PARTS_OF_DAY / 24).cast("int")
+
+
+def _weekly_pattern(history: DataFrame) -> np.ndarray:
+    """The level that all floors share in each of the week's 168 hours."""
+    totals, hours = np.zeros((2, 7, 24))
+    slots = history.groupBy(_hour_of_week()).agg(F.sum(F.log1p("load")), F.count("*"))
+    for slot, total, count in slots.collect():
+        totals.flat[slot], hours.flat[slot] = total, count
+    pattern = np.full((7, 24), totals.sum() / max(hours.sum(), 1))
+    for axis, shrinkage in ((0, HOUR_SHRINKAGE), (1, WEEKDAY_SHRINKAGE)):
+        unexplained = (totals - hours * pattern).sum(axis, keepdims=True)
+        pattern += unexplained / (hours.sum(axis, keepdims=True) + shrinkage)
+    return pattern.ravel()
+
+
+def _floor_effects(history: DataFrame, shared: Column) -> DataFrame:
+    """Per floor, its ``effects``: how far it lies above the shared level in each part of a day."""
+    rest = F.col("unexplained")
+    overall = F.sum(rest) / (F.count(rest) + FLOOR_SHRINKAGE)
+
+    def effect_in(part: int) -> Column:
+        in_part = F.when(F.col("part") == part, rest)
+        beyond_overall = F.zeroifnull(F.sum(in_part)) - F.count(in_part) * overall
+        return overall + beyond_overall / (F.count(in_part) + PART_OF_DAY_SHRINKAGE)
+
+    return (
+        history.withColumns({"unexplained": F.log1p("load") - shared, "part": _part_of_day()})
+        .groupBy("floor_id")
+        .agg(F.array(*map(effect_in, range(PARTS_OF_DAY))).alias("effects"))
     )
-    for keys, shrinkage in EFFECTS:
-        effect = f"coalesce(sum(observed - fitted), 0D) / (count(observed) + {shrinkage}) AS effect"
-        hours = with_totals(hours, keys, effect).selectExpr(
-            "* EXCEPT (fitted, effect)", "fitted + effect AS fitted"
-        )
-    future = hours.where("observed IS NULL")
-    return future.selectExpr(*wanted.columns, "greatest(exp(fitted) - 1, 0D) AS forecast")

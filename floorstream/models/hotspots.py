@@ -9,12 +9,12 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorstream.distributed.lookups import attach
-from floorstream.functions import exprs
-from floorstream.functions.geometry import HERE, distance, squared_distance
+from floorstream.functions import struct_of
+from floorstream.functions.geometry import distance, here, squared_distance
 from floorstream.operators.frames import points, valid_frames
 from floorstream.storage.scratch import materialize
 
@@ -37,7 +37,7 @@ def floor_hotspots(frames: DataFrame) -> DataFrame:
     positions = materialize(
         points(valid_frames(frames, "local_coordinates"), "local_coordinates")
         .groupBy("floor_id", "x", "y")
-        .agg(F.expr("count(*) AS weight"))
+        .agg(F.count("*").alias("weight"))
     )
     moving, finished = _first_centres(positions), []
     while not finished or not moving.isEmpty():
@@ -51,24 +51,30 @@ def floor_hotspots(frames: DataFrame) -> DataFrame:
 
 def _first_centres(positions: DataFrame) -> DataFrame:
     """Per floor with enough positions, sorted ``centres`` from its grid summary."""
-    spreads = (f"percentile_approx({axis}, array(0.05, 0.5, 0.95)) AS q{axis}" for axis in "xy")
+    x, y = (F.percentile_approx(axis, [0.05, 0.5, 0.95]) for axis in "xy")
     floors = (
         positions.groupBy("floor_id")
-        .agg(*exprs("count(*) AS positions", *spreads))
-        .where(f"positions >= {MIN_POSITIONS}")
-        .selectExpr("*", "greatest(qx[2] - qx[0], qy[2] - qy[0], 1e-9) / 2 AS scale")
+        .agg(
+            F.count("*").alias("positions"),
+            struct_of(x=x[1], y=y[1]).alias("middle"),
+            (F.greatest(x[2] - x[0], y[2] - y[0], F.lit(1e-9)) / 2).alias("scale"),
+        )
+        .where(F.col("positions") >= MIN_POSITIONS)
     )
-    grid = (f"width_bucket(asinh(({a} - q{a}[1]) / scale), -3, 3, {GRID_SIDE - 2})" for a in "xy")
-    means = (f"sum({axis} * weight) / sum(weight) AS mean_{axis}" for axis in "xy")
+
+    def grid_line(axis: str) -> Column:
+        squeezed = F.asinh((F.col(axis) - F.col(f"middle.{axis}")) / F.col("scale"))
+        return F.width_bucket(squeezed, F.lit(-3), F.lit(3), GRID_SIDE - 2)
+
     return (
         attach(positions, floors, ["floor_id"])
-        .groupBy(*exprs("floor_id", *grid))
-        .agg(*exprs(*means, "sum(weight) AS weight"))
-        .select("floor_id", "mean_x", "mean_y", "weight")
+        .groupBy("floor_id", grid_line("x"), grid_line("y"))
+        .agg(_mean_position().alias("mean"), F.sum("weight").alias("weight"))
+        .select("floor_id", "mean.*", "weight")
         .groupBy("floor_id")
         .applyInPandas(_cluster_summary, "floor_id string, x double, y double")
         .groupBy("floor_id")
-        .agg(F.expr(f"sort_array(collect_list({HERE})) AS centres"))
+        .agg(F.sort_array(F.collect_list(here())).alias("centres"))
     )
 
 
@@ -78,40 +84,41 @@ def _lloyd_step(positions: DataFrame, centres: DataFrame) -> DataFrame:
     A centre without members moves to the position that is served worst.
     """
     options = (
-        f"struct({squared_distance(HERE, f'centres[{number}]')} AS error, {number} AS hotspot)"
+        struct_of(error=squared_distance(here(), F.get("centres", number)), hotspot=F.lit(number))
         for number in range(HOTSPOTS)
     )
-    mean = "struct(sum(x * weight) / sum(weight) AS x, sum(y * weight) / sum(weight) AS y)"
     clusters = (
         attach(positions, centres, ["floor_id"])
-        .selectExpr("*", f"least({', '.join(options)}) AS nearest")
-        .groupBy(*exprs("floor_id", "nearest.hotspot", "centres[nearest.hotspot] AS centre"))
+        .withColumn("nearest", F.least(*options))
+        .groupBy("floor_id", "nearest.hotspot", F.get("centres", "nearest.hotspot").alias("centre"))
         .agg(
-            *exprs(
-                "sum(weight) AS members",
-                "sum(nearest.error * weight) AS squared_error",
-                f"{mean} AS mean",
-                f"max(struct(nearest.error, {HERE} AS position)) AS worst",
-            )
+            F.sum("weight").alias("members"),
+            F.sum(F.col("nearest.error") * F.col("weight")).alias("squared_error"),
+            _mean_position().alias("mean"),
+            F.max(struct_of(error="nearest.error", position=here())).alias("worst"),
         )
+        .withColumns({"centre_x": F.col("centre.x"), "centre_y": F.col("centre.y")})
     )
-    cluster = "struct(hotspot, centre.x AS centre_x, centre.y AS centre_y, members, squared_error)"
-    spare = f"array_repeat(max(worst).position, {HOTSPOTS} - int(count(*)))"
-    shift = distance("centre", "mean")
+    cluster = F.struct("hotspot", "centre_x", "centre_y", "members", "squared_error")
+    idle = (HOTSPOTS - F.count("*")).cast("int")
+    relocated = F.array_repeat(F.max("worst")["position"], idle)
     return clusters.groupBy("floor_id").agg(
-        *exprs(
-            f"collect_list({cluster}) AS clusters",
-            "sum(members) AS floor_positions",
-            f"count(*) = {HOTSPOTS} AND max({shift}) <= {TOLERANCE}D AS is_settled",
-            f"sort_array(concat(collect_list(mean), {spare})) AS next_centres",
-        )
+        F.collect_list(cluster).alias("clusters"),
+        F.sum("members").alias("floor_positions"),
+        ((idle == 0) & (F.max(distance("centre", "mean")) <= TOLERANCE)).alias("is_settled"),
+        F.sort_array(F.concat(F.collect_list("mean"), relocated)).alias("next_centres"),
     )
 
 
+def _mean_position() -> Column:
+    weight = F.col("weight")
+    return struct_of(**{axis: F.sum(F.col(axis) * weight) / F.sum(weight) for axis in "xy"})
+
+
 def _cluster_summary(summary: pd.DataFrame) -> pd.DataFrame:
     """The best of a few weighted k-means++ runs on one floor's summary."""
-    summary = summary.sort_values(["mean_x", "mean_y"])
-    spots = summary["mean_x"].to_numpy() + 1j * summary["mean_y"].to_numpy()
+    summary = summary.sort_values(["x", "y"])
+    spots = summary["x"].to_numpy() + 1j * summary["y"].to_numpy()
     weights = summary["weight"].to_numpy()
     runs = (_k_means(spots, weights, np.random.default_rng(seed)) for seed in range(_RESTARTS))
     _, centres = min(runs, key=lambda run: run[0])

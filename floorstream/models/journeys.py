@@ -11,28 +11,29 @@ people who vanish and reappear together may be swapped, which changes neither th
 nor their total length, and one who stays unseen for too long counts twice.
 """
 
+import operator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorstream.distributed.components import with_components
 from floorstream.distributed.lookups import attach
 from floorstream.distributed.proximity import near_pairs
-from floorstream.functions import exprs, struct
-from floorstream.functions.geometry import CORNERS, distance, is_usable
-from floorstream.functions.text import class_label
+from floorstream.functions.geometry import distance
 from floorstream.functions.times import MINUTE, SECOND
-from floorstream.operators.detection_checks import static_boxes_in, with_duplicate_boxes
-from floorstream.operators.frames import FRAME_ORDER, distinct_frames
+from floorstream.operators.cleaning import people_frames
+from floorstream.operators.frames import FRAME_ORDER, VIEW
 from floorstream.operators.identity import chain_untracked, group_simultaneous_tracks
 from floorstream.operators.tracks import tracks_in
 from floorstream.storage.scratch import materialize
 
 MAX_BLIND_TIME = 2 * MINUTE
-MAX_BLIND_DISTANCE = 60
 MIN_FLOOR_CHANGE = 10 * SECOND
-# In metres a second, and in metres.
-BRISK_WALK = 2.0
+# In metres.
+MAX_BLIND_DISTANCE = 60
 POSITION_ERROR = 1.0
+# In metres a second.
+BRISK_WALK = 2.0
 
 
 def visitor_journeys(frames: DataFrame) -> DataFrame:
@@ -40,101 +41,74 @@ def visitor_journeys(frames: DataFrame) -> DataFrame:
 
     ``unseen_seconds`` is the part of ``duration_seconds`` that no camera covered.
     """
-    people = _people(frames)
-    point = ("track", "floor_id", "camera_id", "frame_time", "x", "y")
-    spot = struct("micros", "floor_id", "x", "y")
-    tracks = materialize(
-        group_simultaneous_tracks(
-            tracks_in(people).select(*point).unionByName(chain_untracked(people).select(*point)),
-            "count(*) AS points",
-            f"min({spot}) AS entry",
-            f"max({spot}) AS exit",
-        ).withColumnRenamed("component", "node")
-    )
-    site = F.expr(f"max_by(location_id, {struct(*FRAME_ORDER)}) AS location_id")
-    spans = tracks.groupBy("node", "floor_id").agg(
-        *exprs("min(entry) AS entry", "max(exit) AS exit")
-    )
-    sightings = materialize(attach(spans, people.groupBy("floor_id").agg(site), ["floor_id"]))
+    people = people_frames(frames)
+    tracks = materialize(_tracks(people))
+    sightings = materialize(_sightings(tracks, people))
     visits = with_components(sightings, _handovers(sightings)).selectExpr(
         "node", "component", "location_id", "exit.micros - entry.micros AS seen"
     )
     # Each sighting is counted through the one track whose name it bears.
-    leads = "node.record_id = track.record_id AND node.object_index = track.object_index"
-    duration = "max(exit).micros - min(entry).micros"
+    leads = F.expr("node.record_id = track.record_id AND node.object_index = track.object_index")
+    entry, exit_ = F.min("entry"), F.max("exit")
+    duration = exit_["micros"] - entry["micros"]
+    head = F.min(F.struct("track.started_at", "track.record_id", "track.object_index"))
     return (
         tracks.join(visits, "node")
         .groupBy("component", "location_id")
         .agg(
-            *exprs(
-                "min(struct(track.started_at, track.record_id, track.object_index)) AS head",
-                "timestamp_micros(min(entry).micros) AS started_at",
-                "timestamp_micros(max(exit).micros) AS ended_at",
-                f"({duration}) / {SECOND} AS duration_seconds",
-                f"({duration} - sum(if({leads}, seen, 0))) / {SECOND} AS unseen_seconds",
-                "min(entry).floor_id AS first_floor_id",
-                "max(exit).floor_id AS last_floor_id",
-                "count(DISTINCT floor_id) AS floors",
-                "count(DISTINCT camera_id) AS cameras",
-                f"count_if({leads}) AS sightings",
-                "count(*) AS tracks",
-                "sum(points) AS points",
-            )
+            head["record_id"].alias("record_id"),
+            head["object_index"].alias("object_index"),
+            F.timestamp_micros(entry["micros"]).alias("started_at"),
+            F.timestamp_micros(exit_["micros"]).alias("ended_at"),
+            (duration / SECOND).alias("duration_seconds"),
+            ((duration - F.sum(F.when(leads, F.col("seen")))) / SECOND).alias("unseen_seconds"),
+            entry["floor_id"].alias("first_floor_id"),
+            exit_["floor_id"].alias("last_floor_id"),
+            F.count_distinct("floor_id").alias("floors"),
+            F.count_distinct("camera_id").alias("cameras"),
+            F.count_if(leads).alias("sightings"),
+            F.count("*").alias("tracks"),
+            F.sum("points").alias("points"),
         )
-        .selectExpr("head.record_id", "head.object_index", "* EXCEPT (component, head)")
+        .drop("component")
     )
 
 
-def _people(frames: DataFrame) -> DataFrame:
-    """The distinct frames, in which only the detections of real people keep a position.
-
-    That position is origin plus local position where possible, as world positions go wrong more.
-    """
-    view = ["floor_id", "camera_id"]
-    fields = ("id", "type", "bbox", "local_coordinates", "world_coordinates")
-    distinct = materialize(
-        distinct_frames(frames, *fields).selectExpr(
-            "location_id", "floor_id", *FRAME_ORDER, "location.world_coordinates AS origin", "objects"
-        )
-    )
-    # A camera has at most four static boxes for each detection of its fullest frame.
-    dummies = (
-        static_boxes_in(distinct)
-        .groupBy(*view)
-        .agg(F.expr(f"collect_list({struct(*CORNERS)}) AS dummies"))
-    )
-    placed = struct(*(f"origin.{axis} + o.local_coordinates.{axis} AS {axis}" for axis in "xy"))
-    objects = f"""transform(objects, (o, place) -> struct(o.id AS id, CASE
-        WHEN {class_label("o.type")} != 'person'
-            OR array_contains(dummies, o.bbox)
-            OR array_contains(duplicates.object_index, place) THEN NULL
-        WHEN {is_usable(placed)} THEN {placed}
-        ELSE o.world_coordinates
-    END AS world_coordinates))"""
-    judged = with_duplicate_boxes(attach(distinct, dummies, view, "left"))
-    return materialize(
-        judged.selectExpr("location_id", "floor_id", *FRAME_ORDER, f"{objects} AS objects")
+def _tracks(people: DataFrame) -> DataFrame:
+    """Each track with its ``entry`` and ``exit``, and its sighting's name as ``node``."""
+    point = ("track", *VIEW, "frame_time", "x", "y")
+    spot = F.struct("micros", "floor_id", "x", "y")
+    tracks = group_simultaneous_tracks(
+        tracks_in(people).select(*point).unionByName(chain_untracked(people).select(*point)),
+        F.count("*").alias("points"),
+        F.min(spot).alias("entry"),
+        F.max(spot).alias("exit"),
     )
+    return tracks.withColumnRenamed("component", "node")
+
+
+def _sightings(tracks: DataFrame, people: DataFrame) -> DataFrame:
+    """Each sighting with its ``entry`` and ``exit``, and the site that its floor last reported."""
+    site = F.max_by("location_id", F.struct(*FRAME_ORDER)).alias("location_id")
+    ends = (F.min("entry").alias("entry"), F.max("exit").alias("exit"))
+    spans = tracks.groupBy("node", "floor_id").agg(*ends)
+    return attach(spans, people.groupBy("floor_id").agg(site), ["floor_id"])
 
 
 def _handovers(sightings: DataFrame) -> DataFrame:
     """Edges from the sightings that end to the ones that most plausibly continue them."""
-    exits, entries = (
-        sightings.selectExpr("location_id", "node", f"{side}.*") for side in ("exit", "entry")
-    )
+    exits = sightings.select("location_id", "node", "exit.*")
+    entries = sightings.select("location_id", "node", "entry.*")
     reach = {"micros": MAX_BLIND_TIME, "x": MAX_BLIND_DISTANCE, "y": MAX_BLIND_DISTANCE}
+    blind = F.col("b.micros") - F.col("a.micros")
+    climbing = F.when(F.col("a.floor_id") != F.col("b.floor_id"), MIN_FLOOR_CHANGE).otherwise(0)
+    needed = climbing + distance("a", "b") / BRISK_WALK * SECOND
     options = materialize(
-        near_pairs(exits, entries, ["location_id"], reach, across=("micros", "<"))
-        .selectExpr(
-            "a.node AS earlier",
-            "b.node AS later",
-            f"(b.micros - a.micros) / {SECOND} AS blind",
-            f"if(a.floor_id = b.floor_id, 0, {MIN_FLOOR_CHANGE}) / {SECOND} AS climbing",
-            f"{distance('a', 'b')} / {BRISK_WALK}D AS walking",
-        )
-        .where(f"climbing + walking - {POSITION_ERROR / BRISK_WALK}D <= blind")
-        .selectExpr("earlier AS a", "later AS b", "blind + climbing + walking AS cost")
+        near_pairs(exits, entries, ["location_id"], reach, across=("micros", operator.lt))
+        .where(needed - POSITION_ERROR / BRISK_WALK * SECOND <= blind)
+        .select("a.node", "b.node", blind + needed)
+        .toDF("a", "b", "cost")
     )
-    forward = options.groupBy("a").agg(F.expr("min_by(b, struct(cost, b)) AS b"))
-    backward = options.groupBy("b").agg(F.expr("min_by(a, struct(cost, a)) AS a"))
+    forward = options.groupBy("a").agg(F.min_by("b", F.struct("cost", "b")).alias("b"))
+    backward = options.groupBy("b").agg(F.min_by("a", F.struct("cost", "a")).alias("a"))
     return forward.join(backward, ["a", "b"])

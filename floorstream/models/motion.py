@@ -5,19 +5,22 @@ depends on the speed and on how long it was measured, because a slow or briefly
 is mostly position noise.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorstream.distributed.lookups import attach
 from floorstream.distributed.sequences import in_chunks
-from floorstream.functions import exprs
+from floorstream.functions import struct_of
+from floorstream.functions.geometry import distance, here
 from floorstream.functions.times import HOUR, SECOND
+from floorstream.operators.frames import POINT_NAME
 
 MIN_HORIZON = SECOND
 MAX_HORIZON = 2 * SECOND
 MEMORY = SECOND
 # In metres a second. Anything faster is a faulty position and no movement.
 MAX_SPEED = 5
+MAX_GAIN = 1.5
 
 _REGIME = ["speed_bin", "span_bin"]
 
@@ -28,42 +31,21 @@ def motion_samples(tracks: DataFrame) -> DataFrame:
     ``actual_dx`` and ``actual_dy`` lead to the target. ``straight_dx`` and ``straight_dy`` keep up
     the velocity of the last second, and use nothing after the point but the ``target_time``.
     """
-    timed = tracks.selectExpr("*", "unix_micros(frame_time) AS micros")
-    # One row per instant keeps the windows short even when a camera's clock stands still.
-    instants = timed.groupBy("track", "micros").agg(
-        F.expr("min_by(struct(micros, x, y), struct(frame_id, record_id)) AS spot")
-    )
-    first_within = "first(spot) OVER (PARTITION BY track, chunk ORDER BY micros RANGE BETWEEN {})"
-    ahead = first_within.format(f"{MIN_HORIZON} FOLLOWING AND {MAX_HORIZON} FOLLOWING")
-    behind = first_within.format(f"{MEMORY} PRECEDING AND 1 PRECEDING")
-    outlooks = (
-        in_chunks(instants, "micros", HOUR, look_back=MEMORY, look_ahead=MAX_HORIZON)
-        .selectExpr("track", "micros", "at_home", f"{ahead} AS target", f"{behind} AS recent")
-        .where("at_home AND target IS NOT NULL")
-    )
-    last_point = "struct(unix_micros(previous.frame_time) AS micros, previous.x, previous.y)"
-    return (
-        attach(timed.where("previous.record_id != track.record_id"), outlooks, ["track", "micros"])
-        .selectExpr("*", f"coalesce(recent, {last_point}) AS anchor")
-        .selectExpr(
-            "*",
-            f"(micros - anchor.micros) / {SECOND} AS span",
-            f"coalesce(try_divide((target.micros - micros) / {SECOND}, span), 0D) AS stretch",
-            "coalesce(try_divide(hypot(x - anchor.x, y - anchor.y), span), 0D) AS speed",
-        )
-        .selectExpr(
-            "record_id",
-            "object_index",
-            "track",
-            "timestamp_micros(target.micros) AS target_time",
-            *(f"target.{axis} - {axis} AS actual_d{axis}" for axis in "xy"),
-            *(
-                f"if(speed < {MAX_SPEED}, ({axis} - anchor.{axis}) * stretch, 0D) AS straight_d{axis}"
-                for axis in "xy"
-            ),
-            "width_bucket(speed, 0, 3, 12) AS speed_bin",
-            "width_bucket(span, 0, 1, 3) AS span_bin",
-        )
+    timed = tracks.withColumn("micros", F.unix_micros("frame_time"))
+    from_third_on = timed.where("previous.record_id != track.record_id")
+    before = struct_of(micros=F.unix_micros("previous.frame_time"), x="previous.x", y="previous.y")
+    anchor, target, now = F.coalesce("recent", before), F.col("target"), F.col("micros")
+    span, ahead = (now - anchor["micros"]) / SECOND, (target["micros"] - now) / SECOND
+    speed = F.zeroifnull(F.try_divide(distance(here(), anchor), span))
+    stretch = F.when((span > 0) & (speed < MAX_SPEED), ahead / span).otherwise(0)
+    return attach(from_third_on, _outlooks(timed), ["micros", "track"]).select(
+        *POINT_NAME,
+        "track",
+        F.timestamp_micros(target["micros"]).alias("target_time"),
+        *((target[axis] - F.col(axis)).alias(f"actual_d{axis}") for axis in "xy"),
+        *(((F.col(axis) - anchor[axis]) * stretch).alias(f"straight_d{axis}") for axis in "xy"),
+        F.width_bucket(speed, F.lit(0), F.lit(3), 12).alias("speed_bin"),
+        F.width_bucket(span, F.lit(0), F.lit(1), 3).alias("span_bin"),
     )
 
 
@@ -72,15 +54,32 @@ def fit_motion(samples: DataFrame) -> DataFrame:
 
     The bins are clipped, so the model has at most 70 rows.
     """
-    achieved = """try_divide(actual_dx * straight_dx + actual_dy * straight_dy,
-        straight_dx * straight_dx + straight_dy * straight_dy)"""
-    gain = f"least(greatest(percentile_approx({achieved}, 0.5), 0D), 1.5D) AS gain"
-    return samples.groupBy(*_REGIME).agg(*exprs(gain))
+    dx, dy = F.col("straight_dx"), F.col("straight_dy")
+    achieved = F.try_divide(F.col("actual_dx") * dx + F.col("actual_dy") * dy, dx * dx + dy * dy)
+    gain = F.least(F.greatest(F.percentile_approx(achieved, 0.5), F.lit(0)), F.lit(MAX_GAIN))
+    return samples.groupBy(*_REGIME).agg(gain.alias("gain"))
 
 
 def predict_moves(samples: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_dx`` and ``predicted_dy``. An unseen regime keeps its straight move."""
-    return samples.join(F.broadcast(model), _REGIME, "left").selectExpr(
-        "* EXCEPT (gain)",
-        *(f"coalesce(gain, 1D) * straight_d{axis} AS predicted_d{axis}" for axis in "xy"),
+    gain = F.coalesce("gain", F.lit(1))
+    predictions = {f"predicted_d{axis}": gain * F.col(f"straight_d{axis}") for axis in "xy"}
+    return samples.join(F.broadcast(model), _REGIME, "left").withColumns(predictions).drop("gain")
+
+
+def _outlooks(timed: DataFrame) -> DataFrame:
+    """Per instant of a track, its ``target`` and the oldest ``recent`` point before it."""
+    # One row per instant keeps the windows short even when a camera's clock stands still.
+    first_point = F.min_by(F.struct("micros", "x", "y"), F.struct("frame_id", "record_id"))
+    instants = timed.groupBy("micros", "track").agg(first_point.alias("spot"))
+    along = Window.partitionBy("track", "chunk").orderBy("micros")
+    outlook = {
+        "target": F.first("spot").over(along.rangeBetween(MIN_HORIZON, MAX_HORIZON)),
+        "recent": F.first("spot").over(along.rangeBetween(-MEMORY, -1)),
+    }
+    return (
+        in_chunks(instants, F.col("micros"), HOUR, look_back=MEMORY, look_ahead=MAX_HORIZON)
+        .withColumns(outlook)
+        .where("at_home AND target IS NOT NULL")
+        .select("micros", "track", "target", "recent")
     )

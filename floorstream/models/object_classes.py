@@ -2,64 +2,65 @@
 
 Shape tells most classes apart, and size settles the rest once the image row, a proxy for distance,
 is known. The model is the commonest label in each bin of those features. A bin with too few
-examples gives way to a coarser one. The bins are clipped, so the model's size has a fixed bound
+examples gives way to a coarser one. The bins are clipped, so the model has at most 11,064 rows
 however many examples or labels there are.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorstream.functions import exprs
 from floorstream.functions.geometry import box_height, box_width, is_proper
 from floorstream.functions.text import class_label
-from floorstream.operators.frames import detections, distinct_frames
+from floorstream.operators.frames import POINT_NAME, detections, distinct_frames
 from floorstream.schema import IMAGE_HEIGHT
 
 MIN_BIN_EXAMPLES = 5
 
-_SHAPE = f"width_bucket(ln({box_width('bbox')} / {box_height('bbox')}), -2, 2, 48)"
-_SIZE = f"width_bucket(ln({box_height('bbox')}), 2, 7, 20)"
-_ROW = f"width_bucket(bbox.bry, 0, {IMAGE_HEIGHT}, 8)"
-# From the finest binning to the one that holds everything: at most 50 * 22 * 10 + 65 bins.
-_BINS = (
-    f"concat_ws(':', 'box', {_SHAPE}, {_SIZE}, {_ROW})",
-    f"concat('shape:', {_SHAPE})",
-    f"concat('outline:', {_SHAPE} div 4)",
-    "'any'",
-)
+_ANY_BOX = "any"
 
 
 def labelled_boxes(frames: DataFrame) -> DataFrame:
     """The proper boxes of distinct frames, each with its class as ``label`` if it has one."""
     boxed = detections(distinct_frames(frames, "bbox", "type")).where(is_proper("bbox"))
-    return boxed.selectExpr(
-        "record_id", "object_index", "frame_time", "bbox", f"{class_label('type')} AS label"
-    )
+    return boxed.select(*POINT_NAME, "frame_time", "bbox", class_label("type").alias("label"))
 
 
 def fit_classifier(boxes: DataFrame) -> DataFrame:
     """The commonest ``label`` per ``bin``, from the boxes that have a label."""
+    commonest = F.min_by("label", F.struct(-F.col("votes"), "label"))
     return (
         boxes.where("label IS NOT NULL")
-        .selectExpr("label", f"explode(array({', '.join(_BINS)})) AS bin")
+        .withColumn("bin", F.explode(F.array(F.lit(_ANY_BOX), *_bins())))
         .groupBy("bin", "label")
-        .agg(F.expr("count(*) AS votes"))
+        .agg(F.count("*").alias("votes"))
         .groupBy("bin")
-        .agg(*exprs("min_by(label, struct(-votes, label)) AS label", "sum(votes) AS examples"))
-        .where(f"examples >= {MIN_BIN_EXAMPLES} OR bin = {_BINS[-1]}")
+        .agg(commonest.alias("label"), F.sum("votes").alias("examples"))
+        .where((F.col("examples") >= MIN_BIN_EXAMPLES) | (F.col("bin") == _ANY_BOX))
     )
 
 
 def predict_classes(boxes: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_type`` to rows with a proper ``bbox``; null only for an empty model."""
-    commonest = model.where(f"bin = {_BINS[-1]}").selectExpr("max(label)").first()[0]
+    commonest = model.where(F.col("bin") == _ANY_BOX).agg(F.max("label")).first()[0]
     votes = F.broadcast(model.selectExpr("bin", "label AS vote"))
     predicted = boxes.withColumn("predicted_type", F.lit(commonest).cast("string"))
-    for finer_bin in reversed(_BINS[:-1]):
+    for finer_bin in _bins():
         predicted = (
-            predicted.selectExpr("*", f"{finer_bin} AS bin")
+            predicted.withColumn("bin", finer_bin)
             .join(votes, "bin", "left")
-            .withColumn("predicted_type", F.expr("coalesce(vote, predicted_type)"))
+            .withColumn("predicted_type", F.coalesce("vote", "predicted_type"))
             .drop("bin", "vote")
         )
     return predicted
+
+
+def _bins() -> list[Column]:
+    """The names of a box's bins, from the coarsest to the finest."""
+    shape = F.width_bucket(F.ln(box_width("bbox") / box_height("bbox")), F.lit(-2), F.lit(2), 48)
+    size = F.width_bucket(F.ln(box_height("bbox")), F.lit(2), F.lit(7), 20)
+    row = F.width_bucket("bbox.bry", F.lit(0), F.lit(IMAGE_HEIGHT), 8)
+    return [
+        F.concat_ws(":", F.lit("outline"), F.floor(shape / 4)),
+        F.concat_ws(":", F.lit("shape"), shape),
+        F.concat_ws(":", F.lit("box"), shape, size, row),
+    ]

@@ -2,9 +2,10 @@
 
 from itertools import count
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorstream.operators.occupancy import hourly_detections
@@ -20,40 +21,37 @@ def floor_rhythms(frames: DataFrame, clusters: int = 3) -> DataFrame:
     There are as many clusters as asked for, unless there are fewer distinct rhythms. They are
     numbered in order of their smallest floor, and ``distance`` is from a floor to its centre.
     """
+    peak_hour = (F.array_position("by_hour", F.array_max("by_hour")) - 1).cast("int")
+    rhythm = F.transform("by_hour", lambda seen: seen / F.col("detections"))
     floors = materialize(
         hourly_detections(frames, "floor_id")
-        .where(f"detections >= {MIN_DETECTIONS}")
-        .selectExpr(
-            "floor_id",
-            "detections",
-            "int(array_position(by_hour, array_max(by_hour)) - 1) AS peak_hour",
-            "transform(by_hour, seen -> seen / detections) AS rhythm",
-        )
+        .where(F.col("detections") >= MIN_DETECTIONS)
+        .select("floor_id", "detections", peak_hour.alias("peak_hour"), rhythm.alias("rhythm"))
     )
-    gaps = ", ".join(
-        "sqrt(" + " + ".join(f"power(rhythm[{h}] - {share}D, 2)" for h, share in enumerate(c)) + ")"
-        for c in _centres(floors, clusters)
+    gaps = F.array(*map(_distance_to, _centres(floors, clusters))).cast("array<double>")
+    assigned = floors.withColumn("gaps", gaps).withColumns(
+        {"distance": F.array_min("gaps"), "centre": F.array_position("gaps", F.array_min("gaps"))}
     )
-    assigned = floors.selectExpr(
-        "* EXCEPT (rhythm)",
-        f"array_min(CAST(array({gaps}) AS array<double>)) AS distance",
-        f"array_position(CAST(array({gaps}) AS array<double>), distance) AS centre",
-    )
-    firsts = assigned.groupBy("centre").agg(F.min("floor_id")).collect()
-    in_order = ", ".join(str(centre) for centre, _ in sorted(firsts, key=lambda row: row[1]))
-    number = f"int(array_position(CAST(array({in_order}) AS array<bigint>), centre) - 1)"
-    return assigned.selectExpr(
-        "floor_id", "detections", "peak_hour", f"{number} AS cluster_id", "distance"
+    # One row per cluster.
+    firsts = assigned.groupBy("centre").agg(F.min("floor_id").alias("floor_id")).collect()
+    in_order = [row.centre for row in sorted(firsts, key=lambda row: row.floor_id)]
+    number = F.array_position(F.lit(in_order).cast("array<bigint>"), F.col("centre")) - 1
+    return assigned.select(
+        "floor_id", "detections", "peak_hour", number.cast("int").alias("cluster_id"), "distance"
     )
 
 
-def _centres(floors: DataFrame, clusters: int) -> list[list[float]]:
+def _distance_to(centre: np.ndarray) -> Column:
+    squares = F.zip_with("rhythm", F.lit(centre), lambda own, other: F.pow(own - other, 2))
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+
+
+def _centres(floors: DataFrame, clusters: int) -> list[np.ndarray]:
     """The centres of a k-means run that has converged and left no cluster empty."""
-    few = [row.rhythm for row in floors.select("rhythm").distinct().take(clusters + 1)]
+    few = [np.array(row.rhythm) for row in floors.select("rhythm").distinct().take(clusters + 1)]
     if len(few) <= clusters:
         return few
     vectors = floors.select(array_to_vector("rhythm").alias("features"))
     runs = (KMeans(k=clusters, seed=seed, tol=0, maxIter=_MAX_ITERATIONS) for seed in count())
     models = (run.fit(vectors) for run in runs)
-    model = next(model for model in models if all(model.summary.clusterSizes))
-    return [centre.tolist() for centre in model.clusterCenters()]
+    return next(model for model in models if all(model.summary.clusterSizes)).clusterCenters()

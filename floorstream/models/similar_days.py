@@ -6,14 +6,15 @@ compared in blocks of bounded size, so a popular pattern makes more tasks and no
 """
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorstream.distributed.lookups import top_rows, with_totals
-from floorstream.functions.times import utc_date
+from floorstream.functions import ColumnOrName
 from floorstream.operators.occupancy import hourly_detections
 from floorstream.storage.scratch import materialize
 
@@ -23,12 +24,13 @@ PROBES = 12
 BLOCK_ROWS = 2_048
 
 _DAY = ("floor_id", "frame_day")
+_OTHER_DAY = ("other_floor_id", "other_day")
 _PAIRS = "floor_id string, frame_day date, other_floor_id string, other_day date, similarity double"
 
 
 def similar_floor_days(frames: DataFrame) -> DataFrame:
     """The nearest days by cosine similarity of hourly detections; see :func:`nearest_days`."""
-    days = hourly_detections(frames, "floor_id", f"{utc_date('frame_time')} AS frame_day")
+    days = hourly_detections(frames, "floor_id", "frame_day")
     return nearest_days(days.where("detections > 0"))
 
 
@@ -38,22 +40,27 @@ def nearest_days(days: DataFrame) -> DataFrame:
     The search may miss a true neighbour, but every ``similarity`` is exact, and a day gets fewer
     than five rows only if it has no more candidates.
     """
-    length = "sqrt(aggregate(by_hour, 0D, (total, seen) -> total + power(seen, 2))) AS length"
-    unit = "transform(by_hour, seen -> seen / length) AS unit"
-    vectors = materialize(days.selectExpr("*", length).selectExpr(*_DAY, unit))
+    vectors = materialize(
+        days.withColumn("length", F.sqrt(_dot("by_hour", "by_hour")))
+        .withColumn("unit", F.transform("by_hour", lambda seen: seen / F.col("length")))
+        .select(*_DAY, "unit")
+    )
     candidates = (
         _search_lists(vectors)
         .unionByName(_search_specialists(vectors))
-        .groupBy(*_DAY, "other_floor_id", "other_day")
-        .agg(F.expr("least(max(similarity), 1D) AS similarity"))
-    )
-    best = top_rows(candidates, _DAY, "similarity DESC, other_floor_id, other_day", NEIGHBOURS)
-    return best.selectExpr(
-        *_DAY, "other_floor_id", "other_day", "place AS neighbour_rank", "similarity"
+        .groupBy(*_DAY, *_OTHER_DAY)
+        .agg(F.least(F.max("similarity"), F.lit(1)).alias("similarity"))
     )
+    best = top_rows(candidates, _DAY, [F.desc("similarity"), *_OTHER_DAY], NEIGHBOURS)
+    return best.selectExpr(*_DAY, *_OTHER_DAY, "place AS neighbour_rank", "similarity")
+
 
+def _dot(a: str, b: str) -> Column:
+    products = F.zip_with(a, b, lambda left, right: left.cast("double") * right)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
-def _enough_for_any_floor(rows: DataFrame, key: str, order: str) -> DataFrame:
+
+def _enough_for_any_floor(rows: DataFrame, key: str, order: Sequence[ColumnOrName]) -> DataFrame:
     """Per key, so many first rows that each floor finds among them the first five of the others."""
     per_floor = top_rows(rows, [key, "floor_id"], order, NEIGHBOURS).drop("place")
     return top_rows(per_floor, [key], order, 2 * NEIGHBOURS).drop("place")
@@ -64,15 +71,14 @@ def _search_specialists(vectors: DataFrame) -> DataFrame:
 
     Whatever shares an hour with a vector is a candidate, so this guarantees enough of them.
     """
-    hours = vectors.selectExpr("*", "posexplode(unit) AS (hour, weight)").where("weight > 0")
-    specialists = _enough_for_any_floor(hours, "hour", "weight DESC, floor_id, frame_day").selectExpr(
+    hours = vectors.select("*", F.posexplode("unit").alias("hour", "weight")).where("weight > 0")
+    specialists = _enough_for_any_floor(hours, "hour", [F.desc("weight"), *_DAY]).selectExpr(
         "hour", "floor_id AS other_floor_id", "frame_day AS other_day", "unit AS other"
     )
-    cosine = " + ".join(f"unit[{hour}] * other[{hour}]" for hour in range(24))
     return (
         hours.join(F.broadcast(specialists), "hour")
         .where("floor_id != other_floor_id")
-        .selectExpr(*_DAY, "other_floor_id", "other_day", f"{cosine} AS similarity")
+        .select(*_DAY, *_OTHER_DAY, _dot("unit", "other").alias("similarity"))
     )
 
 
@@ -87,22 +93,21 @@ def _search_lists(vectors: DataFrame) -> DataFrame:
 
     routed = materialize(vectors.withColumn("pivots", nearest_pivots("unit")))
     # Equal vectors are interchangeable as neighbours, so only a few of each need filing.
-    filed = _enough_for_any_floor(routed, "unit", "floor_id, frame_day")
-    entries = filed.selectExpr(*_DAY, "unit", "pivots[0] AS list", "false AS asks").unionByName(
-        routed.selectExpr(*_DAY, "unit", "explode(pivots) AS list", "true AS asks")
-    )
-    blocks = with_totals(
-        entries,
-        ["list"],
-        f"count_if(asks) div {BLOCK_ROWS} + 1 AS asking_blocks",
-        f"count_if(NOT asks) div {BLOCK_ROWS} + 1 AS filed_blocks",
+    filed = _enough_for_any_floor(routed, "unit", _DAY).withColumn("list", F.get("pivots", 0))
+    asking = routed.withColumn("list", F.explode("pivots"))
+    entries = filed.withColumn("asks", F.lit(False)).union(asking.withColumn("asks", F.lit(True)))
+    sides = {"asking_block": F.col("asks"), "filed_block": ~F.col("asks")}
+    last_blocks = (
+        F.floor(F.count_if(is_own) / BLOCK_ROWS).alias(f"last_{block}")
+        for block, is_own in sides.items()
     )
+    blocks = with_totals(entries.drop("pivots"), ["list"], *last_blocks)
     # A row lies in one block of its own side, and meets every block of the other side.
-    for side, is_own in (("asking", "asks"), ("filed", "NOT asks")):
-        one = f"array(pmod(xxhash64(floor_id, frame_day), {side}_blocks))"
-        every = f"sequence(0, {side}_blocks - 1)"
-        blocks = blocks.selectExpr("*", f"explode(if({is_own}, {one}, {every})) AS {side}_block")
-    return blocks.groupBy("list", "asking_block", "filed_block").applyInPandas(_best_pairs, _PAIRS)
+    for block, is_own in sides.items():
+        last = F.col(f"last_{block}")
+        one, every = F.array(F.pmod(F.xxhash64(*_DAY), last + 1)), F.sequence(F.lit(0), last)
+        blocks = blocks.withColumn(block, F.explode(F.when(is_own, one).otherwise(every)))
+    return blocks.groupBy("list", *sides).applyInPandas(_best_pairs, _PAIRS)
 
 
 def _best_pairs(block: pd.DataFrame) -> pd.DataFrame:

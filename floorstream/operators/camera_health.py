@@ -1,6 +1,6 @@
 """How cameras behave over time: changes, losses, freezes, clocks and delays."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorstream.distributed.lookups import attach
@@ -12,7 +12,7 @@ from floorstream.distributed.sequences import (
     rows_before,
     scan,
 )
-from floorstream.functions import exprs, struct
+from floorstream.functions import is_true, struct_of
 from floorstream.functions.times import SECOND, micros_between, utc_date
 from floorstream.operators.frames import (
     ORDER_IN_CAMERA,
@@ -25,51 +25,39 @@ from floorstream.storage.scratch import materialize
 # A longer pause between two frames is idle time, in which the counter may run on.
 MAX_FRAME_PAUSE = 5 * SECOND
 MAX_CLOCK_OFFSET = SECOND
-DELAY_PERCENTILES = (50, 90, 95, 99)
+DELAY_PERCENTILES = [50, 90, 95, 99]
 # A KLL sketch of this size misses a rank by less than 0.1% of the rows, 99 times out of 100.
 DELAY_SKETCH_SIZE = 4096
 
-_DELAY = micros_between("frame_time", "received_at")
-_FRAME_DAY = f"{utc_date('frame_time')} AS frame_day"
-_TRACKED_ATTRIBUTES = struct(
-    "floor_id",
-    "sensor.description",
-    "sensor.local_coordinates.x AS camera_x",
-    "sensor.local_coordinates.y AS camera_y",
-    "analytics_module.version AS module_version",
-)
-# A SHA-256 digest of a frame's detections. Adding zero spells -0 and 0 alike.
-_PICTURE = """unhex(sha2(to_json(transform(objects, o -> struct(
-    o.id, o.type, o.event_type, o.bbox, o.local_coordinates IS NULL,
-    array(o.direction + 0D, o.orientation + 0D,
-          o.local_coordinates.x + 0D, o.local_coordinates.y + 0D,
-          o.world_coordinates.x + 0D, o.world_coordinates.y + 0D)))), 256))"""
-
 
 def attribute_versions(frames: DataFrame) -> DataFrame:
     """Each camera's floor, label, position and detector version as a history of versions.
 
     A version lasts from its first frame to the next version's; values that return start a new one.
     """
+    attributes = struct_of(
+        floor_id="floor_id",
+        description="sensor.description",
+        camera_x="sensor.local_coordinates.x",
+        camera_y="sensor.local_coordinates.y",
+        module_version="analytics_module.version",
+    )
+    described = timed_frames(frames).withColumn("attributes", attributes)
     stretches = label_runs(
-        distinct_frames(frames).selectExpr(
-            "camera_id", *ORDER_IN_CAMERA, f"{_TRACKED_ATTRIBUTES} AS attributes"
-        ),
+        first_copies(described).select("camera_id", *ORDER_IN_CAMERA, "attributes"),
         ["camera_id"],
         ORDER_IN_CAMERA,
         compared=["attributes"],
-        continues="attributes = previous.attributes",
-        name=struct(*ORDER_IN_CAMERA),
+        continues=F.col("attributes") == F.col("previous.attributes"),
+        name=F.struct(*ORDER_IN_CAMERA),
     )
-    moved = "bool_or((attributes.floor_id != previous.attributes.floor_id) IS TRUE) AS moved"
-    versions = scan(
-        stretches.groupBy("camera_id", "run", "attributes").agg(*exprs("count(*) AS frames", moved)),
-        ["camera_id"],
-        ["run"],
-        place=rows_before(),
+    moved = is_true(F.col("attributes.floor_id") != F.col("previous.attributes.floor_id"))
+    versions = stretches.groupBy("camera_id", "run", "attributes").agg(
+        F.count("*").alias("frames"), F.bool_or(moved).alias("moved")
     )
-    ends = versions.selectExpr("camera_id", "place - 1 AS place", "run.frame_time AS valid_to")
-    return versions.join(ends, ["camera_id", "place"], "left").selectExpr(
+    numbered = scan(versions, ["camera_id"], ["run"], place=rows_before())
+    ends = numbered.selectExpr("camera_id", "place - 1 AS place", "run.frame_time AS valid_to")
+    return numbered.join(ends, ["camera_id", "place"], "left").selectExpr(
         "camera_id",
         "place + 1 AS version_number",
         "attributes.*",
@@ -87,53 +75,46 @@ def stale_overwrites(frames: DataFrame) -> DataFrame:
     *setback*. ``ends_stale`` tells whether it would have stayed there.
     """
     day, arrival = ("camera_id", "frame_day"), ("received_at", "record_id")
-    arrived = timed_frames(frames).selectExpr(
-        "camera_id", _FRAME_DAY, "received_at", *ORDER_IN_CAMERA
+    arrived = timed_frames(frames).select(
+        "camera_id", utc_date("frame_time").alias("frame_day"), "received_at", *ORDER_IN_CAMERA
     )
+    is_overtaken = F.col("setback") > 0
     return (
         scan(arrived, day, arrival, newest=max_before("frame_time"))
-        .selectExpr("*", f"greatest({micros_between('frame_time', 'newest')}, 0) AS setback")
+        .withColumn("setback", F.greatest(micros_between("frame_time", "newest"), F.lit(0)))
         .groupBy(*day)
         .agg(
-            *exprs(
-                "count(*) AS frames",
-                "count_if(setback > 0) AS overtaken_frames",
-                "max(setback) AS max_setback_us",
-                f"max_by(record_id, {struct(*arrival)}) AS last_arrived_id",
-                f"max_by(record_id, {struct(*ORDER_IN_CAMERA)}) AS newest_id",
-                f"max_by(setback > 0, {struct(*arrival)}) AS ends_stale",
-            )
+            F.count("*").alias("frames"),
+            F.count_if(is_overtaken).alias("overtaken_frames"),
+            F.max("setback").alias("max_setback_us"),
+            F.max_by("record_id", F.struct(*arrival)).alias("last_arrived_id"),
+            F.max_by("record_id", F.struct(*ORDER_IN_CAMERA)).alias("newest_id"),
+            F.max_by(is_overtaken, F.struct(*arrival)).alias("ends_stale"),
         )
     )
 
 
 def frame_losses(frames: DataFrame) -> DataFrame:
     """Per camera and day, the reboots, lost frames and resends that its frame counter reveals."""
-    counted = distinct_frames(frames).where("frame_id IS NOT NULL")
-    pause = micros_between("previous.frame_time", "frame_time")
+    counted = (
+        distinct_frames(frames)
+        .where("frame_id IS NOT NULL")
+        .select("camera_id", *ORDER_IN_CAMERA, "copies")
+    )
+    previous = previous_row("frame_id", "frame_time")
+    step = F.col("frame_id").cast("bigint") - F.col("previous.frame_id")
+    is_gap = (step > 1) & (micros_between("previous.frame_time", "frame_time") <= MAX_FRAME_PAUSE)
     return (
-        scan(
-            counted.selectExpr("camera_id", *ORDER_IN_CAMERA, "copies"),
-            ["camera_id"],
-            ORDER_IN_CAMERA,
-            previous=previous_row("frame_id", "frame_time"),
-        )
-        .selectExpr(
-            "*",
-            "bigint(frame_id) - previous.frame_id AS step",
-            f"if(step > 1 AND {pause} <= {MAX_FRAME_PAUSE}, step - 1, 0) AS lost",
-        )
-        .groupBy(*exprs("camera_id", _FRAME_DAY))
+        scan(counted, ["camera_id"], ORDER_IN_CAMERA, previous=previous)
+        .groupBy("camera_id", utc_date("frame_time").alias("frame_day"))
         .agg(
-            *exprs(
-                "count(*) AS frames",
-                "sum(copies - 1) AS resent_frames",
-                "count_if(step < 0) AS restarts",
-                "count_if(lost > 0) AS gaps",
-                "sum(lost) AS lost_frames",
-                "sum(lost) / (count(*) + sum(lost)) AS loss_rate",
-            )
+            F.count("*").alias("frames"),
+            F.sum(F.col("copies") - 1).alias("resent_frames"),
+            F.count_if(step < 0).alias("restarts"),
+            F.count_if(is_gap).alias("gaps"),
+            F.sum(F.when(is_gap, step - 1).otherwise(0)).alias("lost_frames"),
         )
+        .withColumn("loss_rate", F.col("lost_frames") / (F.col("frames") + F.col("lost_frames")))
     )
 
 
@@ -142,34 +123,29 @@ def frozen_feeds(frames: DataFrame, min_frames: int = 3) -> DataFrame:
 
     Frames are compared by a digest taken at the scan, so the detections are never shuffled.
     """
-    pictures = timed_frames(frames).selectExpr(
-        "camera_id",
-        *ORDER_IN_CAMERA,
-        "object_count",
-        f"if(object_count > 0, {_PICTURE}, NULL) AS picture",
-    )
+    picture = F.when(F.col("object_count") > 0, _digest("objects")).alias("picture")
+    pictures = timed_frames(frames).select("camera_id", *ORDER_IN_CAMERA, "object_count", picture)
     stretches = label_runs(
         first_copies(pictures),
         ["camera_id"],
         ORDER_IN_CAMERA,
         compared=["picture"],
-        continues="picture = previous.picture",
-        name="record_id",
+        continues=F.col("picture") == F.col("previous.picture"),
+        name=F.col("record_id"),
     )
     return (
-        stretches.groupBy(F.expr("run AS first_record_id"))
+        stretches.where("picture IS NOT NULL")
+        .groupBy(F.col("run").alias("first_record_id"))
         .agg(
-            *exprs(
-                f"max_by(record_id, {struct(*ORDER_IN_CAMERA)}) AS last_record_id",
-                "min(camera_id) AS camera_id",
-                "min(frame_time) AS started_at",
-                "max(frame_time) AS ended_at",
-                "count(*) AS frames",
-                "min(object_count) AS object_count",
-                "min(frame_time) = max(frame_time) AS clock_frozen",
-            )
+            F.max_by("record_id", F.struct(*ORDER_IN_CAMERA)).alias("last_record_id"),
+            F.min("camera_id").alias("camera_id"),
+            F.min("frame_time").alias("started_at"),
+            F.max("frame_time").alias("ended_at"),
+            F.count("*").alias("frames"),
+            F.min("object_count").alias("object_count"),
         )
-        .where(f"frames >= {min_frames}")
+        .where(F.col("frames") >= min_frames)
+        .withColumn("clock_frozen", F.col("started_at") == F.col("ended_at"))
     )
 
 
@@ -179,16 +155,15 @@ def clock_offsets(frames: DataFrame) -> DataFrame:
     Cameras of one server share their transport delay, so a camera's median delay is compared with
     the median of those medians. Both are exact.
     """
-    cameras = lower_median(distinct_frames(frames), ["topic", "camera_id"], _DELAY)
+    medians = lower_median(distinct_frames(frames), ["topic", "camera_id"], _delay())
     cameras = materialize(
-        cameras.selectExpr("topic", "camera_id", "count AS frames", "median AS median_delay_us")
+        medians.selectExpr("topic", "camera_id", "count AS frames", "median AS median_delay_us")
     )
-    servers = lower_median(cameras, ["topic"], "median_delay_us")
-    servers = servers.selectExpr("topic", "median AS topic_delay_us")
-    return attach(cameras, servers, ["topic"]).selectExpr(
-        "*",
-        "topic_delay_us - median_delay_us AS offset_us",
-        f"abs(offset_us) > {MAX_CLOCK_OFFSET} AS out_of_sync",
+    servers = lower_median(cameras, ["topic"], F.col("median_delay_us"))
+    return (
+        attach(cameras, servers.selectExpr("topic", "median AS topic_delay_us"), ["topic"])
+        .withColumn("offset_us", F.col("topic_delay_us") - F.col("median_delay_us"))
+        .withColumn("out_of_sync", F.abs("offset_us") > MAX_CLOCK_OFFSET)
     )
 
 
@@ -197,15 +172,18 @@ def delay_quantiles(frames: DataFrame) -> DataFrame:
 
     The sketch keeps whole microseconds, so each estimate is a delay that occurred, however large.
     """
-    ranks = ", ".join(f"{pct / 100}D" for pct in DELAY_PERCENTILES)
-    sketch = f"kll_sketch_agg_bigint({_DELAY}, {DELAY_SKETCH_SIZE})"
-    delays = f"kll_sketch_get_quantile_bigint({sketch}, array({ranks})) AS delays"
+    sketch = F.kll_sketch_agg_bigint(_delay(), DELAY_SKETCH_SIZE)
+    ranks = F.lit([pct / 100 for pct in DELAY_PERCENTILES])
+    percentiles = F.arrays_zip(F.lit(DELAY_PERCENTILES), "delays")
     return (
         frames.where("frame_time IS NOT NULL")
-        .groupBy(*exprs("topic", f"{utc_date('received_at')} AS received_day"))
-        .agg(*exprs("count(*) AS frames", delays))
-        .selectExpr("*", f"inline(arrays_zip(array{DELAY_PERCENTILES}, delays)) AS (pct, delay_us)")
-        .selectExpr("topic", "received_day", "pct", "frames", "delay_us")
+        .groupBy("topic", utc_date("received_at").alias("received_day"))
+        .agg(
+            F.count("*").alias("frames"),
+            F.kll_sketch_get_quantile_bigint(sketch, ranks).alias("delays"),
+        )
+        .select("*", F.inline(percentiles).alias("pct", "delay_us"))
+        .select("topic", "received_day", "pct", "frames", "delay_us")
     )
 
 
@@ -214,22 +192,39 @@ def detector_versions(frames: DataFrame) -> DataFrame:
 
     Versions follow each other by first arrival, not by their numbers.
     """
-    before = "OVER (PARTITION BY camera_id ORDER BY first_received_at, module_version)"
+    in_order = Window.partitionBy("camera_id").orderBy("first_received_at", "module_version")
+    versioned = timed_frames(frames).withColumn("module_version", F.col("analytics_module.version"))
     return (
-        distinct_frames(frames)
-        .groupBy(*exprs("camera_id", "analytics_module.version AS module_version"))
-        .agg(
-            *exprs(
-                "count(*) AS frames",
-                "min(received_at) AS first_received_at",
-                "avg(object_count) AS mean_count",
-                "stddev_samp(object_count) AS stddev_count",
-            )
-        )
+        first_copies(versioned)
         .where("module_version IS NOT NULL")
-        .selectExpr(
-            "*",
-            f"lag(module_version) {before} AS previous_version",
-            f"try_divide(mean_count, lag(mean_count) {before}) AS count_ratio",
+        .groupBy("camera_id", "module_version")
+        .agg(
+            F.count("*").alias("frames"),
+            F.min("received_at").alias("first_received_at"),
+            F.avg("object_count").alias("mean_count"),
+            F.stddev_samp("object_count").alias("stddev_count"),
         )
+        .withColumn("previous_version", F.lag("module_version").over(in_order))
+        .withColumn("count_ratio", F.try_divide("mean_count", F.lag("mean_count").over(in_order)))
     )
+
+
+def _delay() -> Column:
+    return micros_between("frame_time", "received_at")
+
+
+def _digest(objects: str) -> Column:
+    """A SHA-256 digest that is the same for equal lists of detections."""
+
+    def spelled_alike(detection: Column) -> Column:
+        local, world = detection["local_coordinates"], detection["world_coordinates"]
+        angles = (detection["direction"], detection["orientation"])
+        numbers = (*angles, local["x"], local["y"], world["x"], world["y"])
+        return struct_of(
+            **{name: detection[name] for name in ("id", "type", "event_type", "bbox")},
+            has_local=local.isNotNull(),
+            # Adding zero turns -0 into 0.
+            numbers=F.array(*(number + 0.0 for number in numbers)),
+        )
+
+    return F.unhex(F.sha2(F.to_json(F.transform(objects, spelled_alike)), 256))

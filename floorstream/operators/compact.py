@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorstream import schema
+from floorstream.functions import evaluated_once
 from floorstream.functions.compact import (
     SHORT_LAYOUT,
     decode_detections,
@@ -17,8 +18,7 @@ from floorstream.operators.parsing import CORRUPT, read_frames, reject
 
 def encode_frames(frames: DataFrame) -> DataFrame:
     """Replace every detection by its compact string; everything else stays."""
-    encoded = f"transform(objects, detection -> {encode_detection('detection')})"
-    return frames.withColumn("objects", F.expr(encoded))
+    return frames.withColumn("objects", F.transform("objects", encode_detection))
 
 
 def read_compact_frames(messages: DataFrame) -> DataFrame:
@@ -27,19 +27,18 @@ def read_compact_frames(messages: DataFrame) -> DataFrame:
     One broken string makes its whole message ``corrupt``. ``layouts`` lists the token count of
     each detection, since the short layout is less precise.
     """
-    parsed = read_frames(messages.dropDuplicates(["message_id"]), schema.JSON_COMPACT_FRAME)
-    # The generator keeps later filters from repeating the decoding.
-    decoded = parsed.selectExpr(
-        "* EXCEPT (objects)",
-        f"transform(objects, text -> {token_count('text')}) AS layouts",
-        f"explode(array({decode_detections('objects')})) AS decoded",
-    ).withColumnRenamed("decoded", "objects")
-    return reject(decoded, "exists(objects, detection -> detection IS NULL)", CORRUPT)
+    decoded = (
+        read_frames(messages.dropDuplicates(["message_id"]), schema.JSON_COMPACT_FRAME)
+        .withColumn("layouts", F.transform("objects", token_count))
+        .withColumn("objects", evaluated_once(decode_detections("objects")))
+    )
+    return reject(decoded, F.exists("objects", lambda detection: detection.isNull()), CORRUPT)
 
 
 def detections_with_layout(decoded: DataFrame) -> DataFrame:
     """The detections of decoded frames, each with the ``layout`` in which it was sent."""
-    return detections(decoded).selectExpr("* EXCEPT (layouts)", "layouts[object_index] AS layout")
+    layout = F.get("layouts", "object_index")
+    return detections(decoded).withColumn("layout", layout).drop("layouts")
 
 
 def repair_positions(decoded: DataFrame) -> DataFrame:
@@ -48,18 +47,18 @@ def repair_positions(decoded: DataFrame) -> DataFrame:
     That layout keeps six significant digits, which moves a world position by metres but a local
     one by less than a millimetre. ``shift_x`` and ``shift_y`` are the corrections.
     """
+    origin, local = F.col("location.world_coordinates"), F.col("local_coordinates")
+    world_x, world_y = origin["x"] + local["x"], origin["y"] + local["y"]
     return (
         detections_with_layout(valid_frames(decoded))
-        .selectExpr("*", "location.world_coordinates AS origin")
-        .where(f"layout = {len(SHORT_LAYOUT)}")
-        .where(f"{is_usable('origin')} AND {is_usable('local_coordinates')}")
-        .selectExpr(
-            "record_id AS message_id",
+        .where((F.col("layout") == len(SHORT_LAYOUT)) & is_usable(origin) & is_usable(local))
+        .select(
+            F.col("record_id").alias("message_id"),
             "object_index",
             "floor_id",
-            "origin.x + local_coordinates.x AS world_x",
-            "origin.y + local_coordinates.y AS world_y",
-            "world_x - world_coordinates.x AS shift_x",
-            "world_y - world_coordinates.y AS shift_y",
+            world_x.alias("world_x"),
+            world_y.alias("world_y"),
+            (world_x - F.col("world_coordinates.x")).alias("shift_x"),
+            (world_y - F.col("world_coordinates.y")).alias("shift_y"),
         )
     )

@@ -4,34 +4,34 @@ This is the grid method of Gunawan (2013) and Gan and Tao (2015). Cells are so s
 in one are neighbours. A full cell therefore holds only core points, without any comparison, and
 clusters are connected components of cells instead of points. A crowd, or a frozen clock, adds
 points but hardly any pairs.
+
+A *scene* is one floor in one minute, and a *spot* is a distinct position in it, whose ``weight`` is
+its number of points.
 """
 
 import math
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorstream.distributed.components import with_components
 from floorstream.distributed.lookups import attach, with_totals
 from floorstream.distributed.proximity import near_pairs
-from floorstream.functions import exprs, struct
-from floorstream.functions.geometry import HERE, cell, distance
+from floorstream.functions import struct_of
+from floorstream.functions.geometry import cell, distance, here
 from floorstream.functions.times import MINUTE, period_start
 from floorstream.operators.frames import POINT_NAME, distinct_frames, points
+from floorstream.operators.heatmaps import at_offsets
 from floorstream.storage.scratch import materialize
 
 _SCENE = ("minute_start", "floor_id")
-_CELL = (*_SCENE, "cell_x", "cell_y")
-# A cell's outermost core points, which also give its bounding box.
-_OUTERMOST = {
-    "west": "min(struct(x, y))",
-    "east": "max(struct(x, y))",
-    "south": "min(struct(y, x))",
-    "north": "max(struct(y, x))",
-}
+_CELL = [*_SCENE, "cell_x", "cell_y"]
+_EXTENT = ("min_x", "max_x", "min_y", "max_y")
 # Neighbours are at most two cells apart; of two opposite offsets one is enough.
 _OFFSETS = [offset for offset in product(range(-2, 3), repeat=2) if offset > (0, 0)]
+# The corners of a cell, and of a cell at one of those offsets, that can face each other.
+_FACING = (("ne", "nw"), ("ne", "sw"), ("ne", "se"), ("se", "nw"))
 
 
 def density_clusters(frames: DataFrame, radius: float = 0.5, min_neighbours: int = 10) -> DataFrame:
@@ -40,104 +40,120 @@ def density_clusters(frames: DataFrame, radius: float = 0.5, min_neighbours: int
     A core point has ``min_neighbours`` within ``radius``, itself included. Any other point joins
     the smallest-named cluster that has a core point within reach of it, if there is one.
     """
-    spots = _judge_spots(frames, radius, min_neighbours)
+    spots = _marked_spots(frames, radius, min_neighbours)
     cores = spots.where("is_core")
-    outermost = (f"{aggregate} AS {side}" for side, aggregate in _OUTERMOST.items())
-    cells = materialize(
-        cores.groupBy(*_CELL)
-        .agg(*exprs("sum(weight) AS weight", "min(name) AS name", *outermost))
-        .selectExpr("*", f"{struct(*_CELL)} AS node")
-    )
-    cells = with_components(cells, _touching_cells(cells, cores, radius))
-    cells = with_totals(cells, ["component"], "min(name) AS cluster")
-
-    inner = cells.selectExpr(
-        "cluster", *_SCENE, "weight AS cores", "weight", "west.x", "east.x", "south.y", "north.y"
-    )
+    cells = materialize(_core_cells(cores))
+    connected = with_components(cells.drop("outline"), _touching_cells(cells, cores, radius))
+    cells = with_totals(connected, ["component"], F.min("name").alias("cluster"))
     border = (
         _neighbours(spots.where("NOT is_core"), cores, radius)
-        .selectExpr(*_SCENE, "a", "b.cell_x", "b.cell_y")
+        .select(*_SCENE, "a", "b.cell_x", "b.cell_y")
         .distinct()
-        .join(cells.selectExpr(*_CELL, "cluster"), list(_CELL))
+        .join(cells.select(*_CELL, "cluster"), _CELL)
         .groupBy(*_SCENE, "a")
-        .agg(F.expr("min(cluster) AS cluster"))
-        .selectExpr("cluster", *_SCENE, "0L", "a.weight", "a.x", "a.x", "a.y", "a.y")
+        .agg(F.min("cluster").alias("cluster"))
+        .select("cluster", *_SCENE, "a.weight", _extent_of(F.col("a")).alias("extent"))
     )
-    extent = ("min_x", "max_x", "min_y", "max_y")
     return (
-        inner.union(border)
-        .toDF("cluster", *_SCENE, "cores", "weight", *extent)
+        cells.select("cluster", *_SCENE, "weight", "extent", F.col("weight").alias("cores"))
+        .unionByName(border, allowMissingColumns=True)
         .groupBy("cluster.record_id", "cluster.object_index", "floor_id", "minute_start")
         .agg(
-            *exprs(
-                "sum(cores) AS core_points",
-                "sum(weight) AS points",
-                "min(min_x) AS min_x",
-                "max(max_x) AS max_x",
-                "min(min_y) AS min_y",
-                "max(max_y) AS max_y",
-            )
+            F.sum("cores").alias("core_points"),
+            F.sum("weight").alias("points"),
+            *_joint_extent(F.col("extent")),
         )
     )
 
 
-def _judge_spots(frames: DataFrame, radius: float, min_neighbours: int) -> DataFrame:
-    """The distinct positions of each scene with their ``weight``, their cell and ``is_core``."""
-    minute = f"{period_start('frame_time', MINUTE)} AS minute_start"
+def _marked_spots(frames: DataFrame, radius: float, min_neighbours: int) -> DataFrame:
+    """The spots of each scene with their ``weight``, their cell and ``is_core``."""
     spots = materialize(
         points(distinct_frames(frames, "world_coordinates"))
-        .groupBy(*exprs(minute, "floor_id", "x", "y"))
-        .agg(*exprs("count(*) AS weight", f"min({POINT_NAME}) AS name"))
-        .selectExpr("*", *cell(0.99 * radius / math.sqrt(2)))
+        .groupBy(period_start("frame_time", MINUTE).alias("minute_start"), "floor_id", "x", "y")
+        .agg(F.count("*").alias("weight"), F.min(F.struct(*POINT_NAME)).alias("name"))
+        .select("*", *cell(0.99 * radius / math.sqrt(2)))
     )
-    is_full = F.expr(f"sum(weight) >= {min_neighbours} AS is_core")
-    full_cells = spots.groupBy(*_CELL).agg(is_full).where("is_core")
-    marked = attach(spots, full_cells, _CELL, "left")
+    cells = spots.groupBy(*_CELL).agg((F.sum("weight") >= min_neighbours).alias("is_core"))
+    marked = attach(spots, cells.where("is_core"), _CELL, "left")
     counted = (
         _neighbours(marked.where("is_core IS NULL").drop("is_core"), spots, radius)
         .groupBy(*_SCENE, "a")
-        .agg(F.expr(f"sum(b.weight) >= {min_neighbours} AS is_core"))
-        .selectExpr(*_SCENE, "a.*", "is_core")
+        .agg((F.sum("b.weight") >= min_neighbours).alias("is_core"))
+        .select(*_SCENE, "a.*", "is_core")
     )
     return materialize(marked.where("is_core").unionByName(counted))
 
 
 def _neighbours(sparse: DataFrame, others: DataFrame, radius: float) -> DataFrame:
-    """Spots of cells that are not full, with their neighbours. Few such spots fit near any point."""
-    pairs = near_pairs(sparse, others, _SCENE, {"x": radius, "y": radius})
-    return pairs.where(f"{distance('a', 'b')} <= {radius}D")
+    """Spots of cells that aren't full, with their neighbours. Few such spots fit near any point."""
+    pairs = near_pairs(sparse, others.drop("name"), _SCENE, {"x": radius, "y": radius})
+    return pairs.where(distance("a", "b") <= radius)
+
+
+def _core_cells(cores: DataFrame) -> DataFrame:
+    """The cells with core points. ``outline`` holds the point nearest to each of their corners."""
+    spot, rising, falling = here(), F.col("x") + F.col("y"), F.col("x") - F.col("y")
+    outline = struct_of(
+        ne=F.max_by(spot, rising),
+        sw=F.min_by(spot, rising),
+        se=F.max_by(spot, falling),
+        nw=F.min_by(spot, falling),
+    )
+    cells = cores.groupBy(*_CELL).agg(
+        F.sum("weight").alias("weight"),
+        F.min("name").alias("name"),
+        F.struct(*_joint_extent(_extent_of(spot))).alias("extent"),
+        outline.alias("outline"),
+    )
+    return cells.withColumn("node", F.struct(*_CELL))
 
 
 def _touching_cells(cells: DataFrame, cores: DataFrame, radius: float) -> DataFrame:
     """The pairs of cells between which some two core points are neighbours.
 
-    The cells' outermost points settle most pairs. For the rest, only the points that are within
-    reach of the other cell's bounding box are compared.
+    Extents rule most pairs out, and outlines rule most of the others in. For the rest, only the
+    points that are within reach of the other cell's extent are compared.
     """
-    summary = struct("node", *_OUTERMOST)
-    offsets = f"inline(array({', '.join(map(str, _OFFSETS))})) AS (dx, dy)"
-    closest = ", ".join(distance(f"a.{p}", f"b.{q}") for p, q in product(_OUTERMOST, repeat=2))
+    summary = F.struct("node", "extent", "outline")
+    closest = F.least(*(distance(f"a.outline.{p}", f"b.outline.{q}") for p, q in _FACING))
     pairs = materialize(
-        cells.selectExpr("*", offsets)
-        .selectExpr(*_SCENE, "cell_x + dx AS cell_x", "cell_y + dy AS cell_y", f"{summary} AS a")
-        .join(cells.selectExpr(*_CELL, f"{summary} AS b"), list(_CELL))
-        .where(f"{_gap('a.west.x', 'a.east.x', 'a.south.y', 'a.north.y', 'b')} <= {radius}D")
-        .selectExpr("a", "b", f"least({closest}) <= {radius}D AS is_certain")
-    )
-    near_a, near_b = (
-        cores.selectExpr(f"{struct(*_CELL)} AS node", "x", "y")
-        .join(pairs.where("NOT is_certain"), F.expr(f"node = {own}.node"))
-        .where(f"{_gap('x', 'x', 'y', 'y', other)} <= {radius}D")
-        .selectExpr("a.node AS a", "b.node AS b", f"{HERE} AS in_{own}")
-        for own, other in ("ab", "ba")
+        at_offsets(cells.select(*_CELL, summary.alias("a")), _OFFSETS)
+        .join(cells.select(*_CELL, summary.alias("b")), _CELL)
+        .where(_gap(F.col("a.extent"), F.col("b.extent")) <= radius)
+        .select(
+            F.col("a.node").alias("a"),
+            F.col("b.node").alias("b"),
+            F.when(closest > radius, struct_of(a="a.extent", b="b.extent")).alias("doubt"),
+        )
     )
-    verified = near_a.join(near_b, ["a", "b"]).where(f"{distance('in_a', 'in_b')} <= {radius}D")
-    certain = pairs.where("is_certain").selectExpr("a.node AS a", "b.node AS b")
-    return certain.unionByName(verified.select("a", "b").distinct())
+
+    def points_within_reach(own: str, other: str) -> DataFrame:
+        return (
+            cores.select(F.struct(*_CELL).alias(own), here().alias(f"in_{own}"))
+            .join(pairs.where("doubt IS NOT NULL"), own)
+            .where(_gap(_extent_of(F.col(f"in_{own}")), F.col(f"doubt.{other}")) <= radius)
+            .drop("doubt")
+        )
+
+    compared = points_within_reach("a", "b").join(points_within_reach("b", "a"), ["a", "b"])
+    verified = compared.where(distance("in_a", "in_b") <= radius).select("a", "b").distinct()
+    return pairs.where("doubt IS NULL").select("a", "b").unionByName(verified)
+
+
+def _extent_of(position: Column) -> Column:
+    x, y = position["x"], position["y"]
+    return struct_of(min_x=x, max_x=x, min_y=y, max_y=y)
+
+
+def _joint_extent(extent: Column) -> list[Column]:
+    """The aggregates that give the extent of several extents."""
+    bounds = zip(_EXTENT, (F.min, F.max, F.min, F.max), strict=True)
+    return [outermost(extent[name]).alias(name) for name, outermost in bounds]
 
 
-def _gap(min_x: str, max_x: str, min_y: str, max_y: str, other: str) -> str:
-    """The distance from a rectangle to the bounding box of another cell's core points."""
-    dx = f"greatest({other}.west.x - {max_x}, {min_x} - {other}.east.x, 0D)"
-    dy = f"greatest({other}.south.y - {max_y}, {min_y} - {other}.north.y, 0D)"
-    return f"sqrt({dx} * {dx} + {dy} * {dy})"
+def _gap(a: Column, b: Column) -> Column:
+    """The distance between two extents."""
+    dx = F.greatest(b["min_x"] - a["max_x"], a["min_x"] - b["max_x"], F.lit(0))
+    dy = F.greatest(b["min_y"] - a["max_y"], a["min_y"] - b["max_y"], F.lit(0))
+    return F.sqrt(dx * dx + dy * dy)

@@ -1,10 +1,10 @@
 """Detections that would distort a count: crowded, doubled, motionless or malformed ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorstream.distributed.lookups import attach
-from floorstream.functions import exprs
+from floorstream.functions import evaluated_once, struct_of
 from floorstream.functions.geometry import (
     CORNERS,
     box_overlap,
@@ -14,10 +14,18 @@ from floorstream.functions.geometry import (
     is_usable,
 )
 from floorstream.functions.sweep import sorted_points, strip_around
-from floorstream.functions.times import HOUR, period_start, utc_date
-from floorstream.operators.frames import detections, distinct_frames, timed_frames, valid_frames
+from floorstream.functions.times import HOUR, period_number, period_start, utc_date
+from floorstream.operators.frames import (
+    VIEW,
+    detections,
+    distinct_frames,
+    timed_frames,
+    valid_frames,
+)
 from floorstream.schema import IMAGE_HEIGHT, IMAGE_WIDTH
 
+_DUPLICATES = "array<struct<object_index: int, kept_index: int, overlap: double>>"
+
 
 def close_pairs(frames: DataFrame, limit: float = 1.5) -> DataFrame:
     """Per floor, camera and hour, how many pairs of points in one frame are within ``limit``.
@@ -25,32 +33,34 @@ def close_pairs(frames: DataFrame, limit: float = 1.5) -> DataFrame:
     No pair is ever listed. Each point counts its neighbours within a reach that also covers the
     frame's closest pair: that pair is no farther apart than any two points adjacent in ``x``.
     """
-    steps = f"""zip_with(slice(points, 1, size(points) - 1), slice(points, 2, size(points)),
-        (a, b) -> {distance("a", "b")})"""
-    to_neighbours = f"""transform(
-        filter({strip_around("points", "point", "reach")},
-               other -> other.object_index != point.object_index),
-        other -> {distance("point", "other")})"""
-    per_point = f"""transform(points, point -> aggregate({to_neighbours},
-        struct(0L AS near, double(NULL) AS nearest),
-        (seen, gap) -> struct(
-            seen.near + if(gap <= {limit}D, 1, 0) AS near, least(seen.nearest, gap) AS nearest)))"""
-    per_frame = (
+    points, count = F.col("points"), F.size("points").cast("bigint")
+
+    def look_around(point: Column) -> Column:
+        def count_in(seen: Column, other: Column) -> Column:
+            gap = distance(point, other)
+            near = seen["near"] + (gap <= limit).cast("int")
+            counted = struct_of(near=near, nearest=F.least(seen["nearest"], gap))
+            return F.when(other["object_index"] == point["object_index"], seen).otherwise(counted)
+
+        alone = struct_of(near=F.lit(0), nearest=F.lit(None).cast("double"))
+        return F.aggregate(strip_around(points, point, F.col("reach")), alone, count_in)
+
+    steps = F.transform(points, lambda point, place: distance(point, F.get(points, place + 1)))
+    neighbours = F.aggregate("around.near", F.lit(0).cast("bigint"), lambda a, b: a + b)
+    return (
         distinct_frames(frames, "world_coordinates")
         .where("object_count > 1")
-        .selectExpr("*", f"explode(array({sorted_points('objects')})) AS points")
-        .where("size(points) > 1")
-        .selectExpr("*", f"greatest({limit}D, array_min({steps})) AS reach")
-        .selectExpr("*", f"{per_point} AS around")
-    )
-    hour = f"{period_start('frame_time', HOUR)} AS hour_start"
-    return per_frame.groupBy(*exprs("floor_id", "camera_id", hour)).agg(
-        *exprs(
-            "sum(bigint(size(around)) * (size(around) - 1)) div 2 AS pairs",
-            "sum(aggregate(around.near, 0L, (total, near) -> total + near)) div 2 AS close_pairs",
-            "sum(size(array_remove(around.near, 0L))) AS close_points",
-            "count_if(array_max(around.near) > 0) AS close_frames",
-            "min(array_min(around.nearest)) AS min_distance",
+        .withColumn("points", evaluated_once(sorted_points("objects")))
+        .where(count > 1)
+        .withColumn("reach", evaluated_once(F.greatest(F.lit(limit), F.array_min(steps))))
+        .withColumn("around", evaluated_once(F.transform(points, look_around)))
+        .groupBy(*VIEW, period_start("frame_time", HOUR).alias("hour_start"))
+        .agg(
+            (F.sum(count * (count - 1)) / 2).cast("bigint").alias("pairs"),
+            (F.sum(neighbours) / 2).cast("bigint").alias("close_pairs"),
+            F.sum(F.size(F.array_remove("around.near", 0))).alias("close_points"),
+            F.count_if(F.array_max("around.near") > 0).alias("close_frames"),
+            F.min(F.array_min("around.nearest")).alias("min_distance"),
         )
     )
 
@@ -58,7 +68,7 @@ def close_pairs(frames: DataFrame, limit: float = 1.5) -> DataFrame:
 def duplicate_boxes(frames: DataFrame) -> DataFrame:
     """The detections of valid frames that box an object a second time."""
     several = valid_frames(frames, "bbox").where("object_count > 1")
-    return with_duplicate_boxes(several).selectExpr("record_id", "inline(duplicates)")
+    return with_duplicate_boxes(several).select("record_id", F.inline("duplicates"))
 
 
 def with_duplicate_boxes(frames: DataFrame, min_overlap: float = 0.5) -> DataFrame:
@@ -68,23 +78,26 @@ def with_duplicate_boxes(frames: DataFrame, min_overlap: float = 0.5) -> DataFra
     one reaches ``min_overlap``; ``kept_index`` names the first such box. Each decision depends on
     the earlier ones, so this is a fold within the frame's row, with no shuffle.
     """
-    boxes = f"""filter(transform(objects.bbox, (bbox, place) -> struct(place, bbox)),
-        box -> {is_proper("box.bbox")})"""
-    clashes = f"""filter(
-        transform(state.kept, kept -> struct(
-            box.place AS object_index,
-            kept.place AS kept_index,
-            {box_overlap("kept.bbox", "box.bbox")} AS overlap)),
-        clash -> clash.overlap >= {min_overlap}D)"""
-    nothing_yet = """struct(slice(boxes, 1, 0) AS kept, CAST(array() AS
-        array<struct<object_index: int, kept_index: int, overlap: double>>) AS dropped)"""
-    dropped = f"""aggregate(boxes, {nothing_yet}, (state, box) -> if(
-        size({clashes}) = 0,
-        struct(array_append(state.kept, box) AS kept, state.dropped AS dropped),
-        struct(state.kept AS kept, concat(state.dropped, slice({clashes}, 1, 1)) AS dropped)
-    )).dropped"""
-    return frames.selectExpr("*", f"{boxes} AS boxes").selectExpr(
-        "* EXCEPT (boxes)", f"{dropped} AS duplicates"
+
+    def decide(state: Column, box: Column) -> Column:
+        def clash(kept: Column) -> Column:
+            overlap = box_overlap(kept["bbox"], box["bbox"])
+            found = struct_of(object_index=box["place"], kept_index=kept["place"], overlap=overlap)
+            return F.when(overlap >= min_overlap, found)
+
+        kept, dropped = state["kept"], state["dropped"]
+        first_clash = F.array_min(F.transform(kept, clash))
+        keep = struct_of(kept=F.concat(kept, F.array(box)), dropped=dropped)
+        drop = struct_of(kept=kept, dropped=F.concat(dropped, F.array(first_clash)))
+        return F.when(first_clash.isNull(), keep).otherwise(drop)
+
+    numbered = F.transform("objects.bbox", lambda bbox, place: struct_of(place=place, bbox=bbox))
+    nothing_yet = struct_of(kept=F.slice("boxes", 1, 0), dropped=F.array().cast(_DUPLICATES))
+    return (
+        frames.withColumn("boxes", F.filter(numbered, lambda box: is_proper(box["bbox"])))
+        .withColumn("outcome", evaluated_once(F.aggregate("boxes", nothing_yet, decide)))
+        .withColumn("duplicates", F.col("outcome.dropped"))
+        .drop("boxes", "outcome")
     )
 
 
@@ -94,34 +107,24 @@ def static_boxes(frames: DataFrame) -> DataFrame:
 
 
 def static_boxes_in(distinct: DataFrame, min_share: float = 0.25, min_hours: int = 2) -> DataFrame:
-    """The boxes in ``min_share`` of a camera's distinct frames on a floor, over several hours."""
-    view = ["floor_id", "camera_id"]
+    """The boxes in ``min_share`` of a view's distinct frames, and in several different hours."""
     recurring = (
-        distinct.selectExpr(*view, "frame_time", "explode(array_distinct(objects.bbox)) AS box")
+        distinct.withColumn("box", F.explode(F.array_distinct("objects.bbox")))
         .where(has_corners("box"))
-        .groupBy(*view, *(f"box.{corner}" for corner in CORNERS))
+        .groupBy(*VIEW, *(f"box.{corner}" for corner in CORNERS))
         .agg(
-            *exprs(
-                "count(*) AS frames",
-                f"count(DISTINCT {period_start('frame_time', HOUR)}) AS hours_seen",
-                "min(frame_time) AS first_seen",
-                "max(frame_time) AS last_seen",
-            )
+            F.count("*").alias("frames"),
+            F.count_distinct(period_number("frame_time", HOUR)).alias("hours_seen"),
+            F.min("frame_time").alias("first_seen"),
+            F.max("frame_time").alias("last_seen"),
         )
-        .where(f"hours_seen >= {min_hours}")
+        .where(F.col("hours_seen") >= min_hours)
     )
     return (
-        attach(recurring, distinct.groupBy(*view).agg(F.expr("count(*) AS total")), view)
-        .selectExpr(
-            *view,
-            *CORNERS,
-            "frames",
-            "frames / total AS frame_share",
-            "hours_seen",
-            "first_seen",
-            "last_seen",
-        )
-        .where(f"frame_share >= {min_share}D")
+        attach(recurring, distinct.groupBy(*VIEW).agg(F.count("*").alias("total")), VIEW)
+        .withColumn("frame_share", F.col("frames") / F.col("total"))
+        .where(F.col("frame_share") >= min_share)
+        .select(*VIEW, *CORNERS, "frames", "frame_share", "hours_seen", "first_seen", "last_seen")
     )
 
 
@@ -130,39 +133,39 @@ def with_geometry_faults(listed: DataFrame, tolerance: float = 0.01) -> DataFram
 
     A world position should be the floor's origin plus the local position, within ``tolerance``.
     """
-    origin, local, world = "location.world_coordinates", "local_coordinates", "world_coordinates"
-    errors = ", ".join(f"abs({world}.{a} - ({origin}.{a} + {local}.{a}))" for a in "xy")
-    return listed.selectExpr(
-        "*",
-        f"""CASE
-            WHEN NOT {has_corners("bbox")} THEN 'missing'
-            WHEN NOT {is_proper("bbox")} THEN 'inverted'
-            WHEN least(bbox.tlx, bbox.tly) < 0
-                OR bbox.brx > {IMAGE_WIDTH} OR bbox.bry > {IMAGE_HEIGHT} THEN 'outside'
-        END AS box_fault""",
-        f"""CASE
-            WHEN NOT ({is_usable(origin)} AND {is_usable(local)} AND {is_usable(world)})
-                THEN 'unchecked'
-            WHEN greatest({errors}) > {tolerance}D THEN 'shifted'
-        END AS position_fault""",
+    is_outside = (
+        (F.least("bbox.tlx", "bbox.tly") < 0)
+        | (F.col("bbox.brx") > IMAGE_WIDTH)
+        | (F.col("bbox.bry") > IMAGE_HEIGHT)
+    )
+    box_fault = (
+        F.when(~has_corners("bbox"), "missing")
+        .when(~is_proper("bbox"), "inverted")
+        .when(is_outside, "outside")
     )
+    origin = F.col("location.world_coordinates")
+    local, world = F.col("local_coordinates"), F.col("world_coordinates")
+    is_checkable = is_usable(origin) & is_usable(local) & is_usable(world)
+    error = F.greatest(*(F.abs(world[axis] - (origin[axis] + local[axis])) for axis in "xy"))
+    position_fault = F.when(~is_checkable, "unchecked").when(error > tolerance, "shifted")
+    return listed.withColumns({"box_fault": box_fault, "position_fault": position_fault})
 
 
 def geometry_audit(frames: DataFrame) -> DataFrame:
     """Per camera and UTC day, the detections with a faulty box or an inconsistent position."""
     listed = detections(timed_frames(frames, "bbox", "local_coordinates", "world_coordinates"))
+    box_fault, position_fault = F.col("box_fault"), F.col("position_fault")
+    shifted_at = F.when(position_fault == "shifted", F.col("frame_time"))
     return (
         with_geometry_faults(listed)
-        .groupBy(*exprs("camera_id", f"{utc_date('frame_time')} AS frame_day"))
+        .groupBy("camera_id", utc_date("frame_time").alias("frame_day"))
         .agg(
-            *exprs(
-                "count(*) AS detections",
-                "count_if(box_fault = 'missing') AS missing_boxes",
-                "count_if(box_fault = 'inverted') AS inverted_boxes",
-                "count_if(box_fault = 'outside') AS outside_boxes",
-                "count_if(position_fault = 'unchecked') AS unchecked_positions",
-                "count_if(position_fault = 'shifted') AS shifted_positions",
-                "min(if(position_fault = 'shifted', frame_time, NULL)) AS first_shifted_at",
-            )
+            F.count("*").alias("detections"),
+            F.count_if(box_fault == "missing").alias("missing_boxes"),
+            F.count_if(box_fault == "inverted").alias("inverted_boxes"),
+            F.count_if(box_fault == "outside").alias("outside_boxes"),
+            F.count_if(position_fault == "unchecked").alias("unchecked_positions"),
+            F.count(shifted_at).alias("shifted_positions"),
+            F.min(shifted_at).alias("first_shifted_at"),
         )
     )

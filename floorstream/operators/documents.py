@@ -7,39 +7,31 @@ of bounded size, because a busy floor's history would outgrow any single row.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorstream.distributed.sequences import rows_before, scan
-from floorstream.functions import exprs, struct
+from floorstream.functions import struct_of
 from floorstream.functions.times import utc_date, utc_hour
 from floorstream.operators.frames import FRAME_ORDER
 
 EVENTS_PER_PAGE = 500
 ENTRIES_PER_PART = 100_000
 
-# Entries imported from an older store keep their order and precede those made from frames.
-HISTORY_ORDER = ("stored_index IS NULL", "stored_index", *FRAME_ORDER)
-
-_FLOOR_ATTRIBUTES = ("location_id", "location.level", "location.world_coordinates")
-_CAMERA_ATTRIBUTES = ("sensor.description", "sensor.local_coordinates", "analytics_module")
-
 
 def heatmap_points(frames: DataFrame) -> DataFrame:
     """Add ``coordinates``: the world position of every detection, in order and of any class."""
-    return frames.selectExpr("*", "objects.world_coordinates AS coordinates")
+    return frames.withColumn("coordinates", F.col("objects.world_coordinates"))
 
 
 def floor_entries(valid: DataFrame) -> DataFrame:
     """One heatmap history entry per valid frame, even if it has no detections."""
-    return heatmap_points(valid).selectExpr(
-        "floor_id", "int(NULL) AS stored_index", *FRAME_ORDER, "coordinates"
-    )
+    return heatmap_points(valid).select("floor_id", _not_imported(), *FRAME_ORDER, "coordinates")
 
 
 def camera_events(valid: DataFrame) -> DataFrame:
     """One camera history event per valid frame, with its full detections."""
-    return valid.selectExpr("int(NULL) AS stored_index", *FRAME_ORDER, "version", "objects")
+    return valid.select(_not_imported(), *FRAME_ORDER, "version", "objects")
 
 
 def floor_latest(valid: DataFrame) -> DataFrame:
@@ -47,28 +39,36 @@ def floor_latest(valid: DataFrame) -> DataFrame:
 
     A null in that frame overwrites an earlier value; a frame that arrives late overwrites nothing.
     """
-    floors = valid.groupBy("floor_id").agg(*exprs(_latest(_FLOOR_ATTRIBUTES), "count(*) AS frames"))
-    return floors.selectExpr("floor_id", "latest.*", "frames")
+    latest = _of_last_frame("location_id", "location.level", "location.world_coordinates")
+    floors = valid.groupBy("floor_id").agg(latest.alias("latest"), F.count("*").alias("frames"))
+    return floors.select("floor_id", "latest.*", "frames")
 
 
 def camera_latest(valid: DataFrame) -> DataFrame:
     """Each camera's attributes and floor from its ``last_frame``, its ``frames`` and ``floors``."""
-    per_floor = valid.groupBy("camera_id", "floor_id").agg(
-        *exprs(_latest((*_CAMERA_ATTRIBUTES, "floor_id")), "count(*) AS frames")
+    latest = _of_last_frame(
+        "sensor.description", "sensor.local_coordinates", "analytics_module", "floor_id"
     )
-    cameras = per_floor.groupBy("camera_id").agg(
-        *exprs(
-            "max_by(latest, latest.last_frame) AS latest",
-            "sum(frames) AS frames",
-            "count(*) AS floors",
+    return (
+        valid.groupBy("camera_id", "floor_id")
+        .agg(latest.alias("latest"), F.count("*").alias("frames"))
+        .groupBy("camera_id")
+        .agg(
+            F.max_by("latest", "latest.last_frame").alias("latest"),
+            F.sum("frames").alias("frames"),
+            F.count("*").alias("floors"),
         )
+        .select("camera_id", "latest.*", "frames", "floors")
     )
-    return cameras.selectExpr("camera_id", "latest.*", "frames", "floors")
 
 
 def number_history(history: DataFrame, *keys: str) -> DataFrame:
-    """Add each entry's ``position`` among the entries with the same keys, from 0."""
-    return scan(history, keys, HISTORY_ORDER, position=rows_before())
+    """Add each entry's ``position`` among the entries with the same keys, from 0.
+
+    Entries imported from an older store keep their order and precede those made from frames.
+    """
+    order = (F.isnull("stored_index"), "stored_index", *FRAME_ORDER)
+    return scan(history, keys, order, position=rows_before())
 
 
 def floor_heatmap_history(entries: DataFrame, part_size: int = ENTRIES_PER_PART) -> DataFrame:
@@ -78,28 +78,34 @@ def floor_heatmap_history(entries: DataFrame, part_size: int = ENTRIES_PER_PART)
     can put any number of frames in one bucket, so a document that outgrows ``part_size`` entries
     goes on in further rows, numbered by ``part``.
     """
-    hour = f"concat({utc_date('frame_time')}, 'T', lpad({utc_hour('frame_time')}, 2, '0'))"
-    bucketed = entries.selectExpr("*", f"coalesce({hour}, 'untimed') AS bucket")
-    entry = struct("coordinates", "frame_time AS timestamp")
-    nested = _nest(bucketed, ["floor_id", "bucket"], entry, part_size)
-    return nested.toDF("floor_id", "bucket", "part", "heatmap_datapoints")
+    day, hour = utc_date("frame_time").cast("string"), utc_hour("frame_time").cast("string")
+    bucket = F.coalesce(F.concat(day, F.lit("T"), F.lpad(hour, 2, "0")), F.lit("untimed"))
+    entry = struct_of(coordinates="coordinates", timestamp="frame_time")
+    nested = _nest(entries.withColumn("bucket", bucket), ["floor_id", "bucket"], entry, part_size)
+    return nested.withColumnsRenamed({"piece": "part", "entries": "heatmap_datapoints"})
 
 
 def camera_event_history(events: DataFrame, page_size: int = EVENTS_PER_PAGE) -> DataFrame:
     """Nest camera events as ``events``, one document per camera and ``page``, across its floors."""
-    event = struct("frame_id", "version", "frame_time AS timestamp", "objects")
-    return _nest(events, ["camera_id"], event, page_size).toDF("camera_id", "page", "events")
+    event = F.struct("frame_id", "version", F.col("frame_time").alias("timestamp"), "objects")
+    nested = _nest(events, ["camera_id"], event, page_size)
+    return nested.withColumnsRenamed({"piece": "page", "entries": "events"})
+
+
+def _not_imported() -> Column:
+    return F.lit(None).cast("int").alias("stored_index")
 
 
-def _latest(attributes: Sequence[str]) -> str:
-    order = struct(*FRAME_ORDER)
-    return f"max_by({struct(*attributes, f'{order} AS last_frame')}, {order}) AS latest"
+def _of_last_frame(*attributes: str) -> Column:
+    order = F.struct(*FRAME_ORDER)
+    return F.max_by(F.struct(*attributes, order.alias("last_frame")), order)
 
 
-def _nest(history: DataFrame, keys: Sequence[str], entry: str, size: int) -> DataFrame:
-    """The keys, a piece number, and that piece's entries (at most ``size``) as an ordered list."""
+def _nest(history: DataFrame, keys: Sequence[str], entry: Column, size: int) -> DataFrame:
+    """The keys, a ``piece`` number, and that piece's ``entries`` (at most ``size``) in order."""
+    in_order = F.sort_array(F.collect_list(struct_of(position="position", entry=entry)))
     return (
         number_history(history, *keys)
-        .groupBy(*exprs(*keys, f"int(position div {size})"))
-        .agg(F.expr(f"sort_array(collect_list(struct(position, {entry} AS entry))).entry"))
+        .groupBy(*keys, F.floor(F.col("position") / size).cast("int").alias("piece"))
+        .agg(in_order["entry"].alias("entries"))
     )

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from floorstream.distributed.components import with_components
 from floorstream.distributed.lookups import attach, with_totals
-from floorstream.functions import exprs, struct
+from floorstream.functions import is_true, struct_of
 from floorstream.functions.times import floor_div
-from floorstream.operators.heatmaps import CELL
+from floorstream.operators.heatmaps import CELL, at_offsets
 from floorstream.operators.tracks import MOVE
 from floorstream.storage.scratch import materialize, materialize_iteration
 
@@ -22,10 +22,9 @@ TILE_SIDE = 512
 # A floor with more distinct moves than this is ranked by joins instead of within one task.
 MOVES_PER_TASK = 1_000_000
 
-_STEPS = [(dx, dy, math.hypot(dx, dy)) for dx, dy in product((-1, 0, 1), repeat=2) if dx or dy]
+_STEP_COSTS = {step: math.hypot(*step) for step in product((-1, 0, 1), repeat=2) if any(step)}
 _TILE = ["floor_id", "tile_x", "tile_y"]
-_RANKED = """
-    floor_id string, cell_x bigint, cell_y bigint, moves_in bigint, moves_out bigint, score double"""
+_RANKED = "floor_id string, cell_x long, cell_y long, moves_in long, moves_out long, score double"
 
 
 def hot_regions(cells: DataFrame, factor: int = 2) -> DataFrame:
@@ -34,21 +33,21 @@ def hot_regions(cells: DataFrame, factor: int = 2) -> DataFrame:
     Hot cells that share a side or corner belong together. A region is named by its smallest cell.
     """
     hot = (
-        with_totals(cells, ["floor_id"], "count(*) AS occupied", "sum(points) AS total")
-        .where(f"CAST(points AS decimal(19)) * occupied >= {factor} * total")
-        .selectExpr(*CELL, "points", f"{struct(*CELL)} AS node")
+        with_totals(cells, ["floor_id"], F.avg("points").alias("mean"))
+        .where(F.col("points") >= factor * F.col("mean"))
+        .select(*CELL, "points", F.struct(*CELL).alias("node"))
     )
-    one_way = [step for step in _STEPS if step[:2] > (0, 0)]
-    edges = _stepped(hot, one_way, "node AS a").join(hot.selectExpr(*CELL, "node AS b"), list(CELL))
-    totals = ("min(node) AS head", "count(*) AS region_cells", "sum(points) AS region_points")
-    return with_totals(with_components(hot, edges), ["component"], *totals).selectExpr(
-        *CELL,
-        "points",
-        "head.cell_x AS region_x",
-        "head.cell_y AS region_y",
-        "region_cells",
-        "region_points",
+    one_way = [step for step in _STEP_COSTS if step > (0, 0)]
+    beside = at_offsets(hot.withColumnRenamed("node", "a"), one_way)
+    edges = beside.join(hot.withColumnRenamed("node", "b"), list(CELL))
+    regions = with_totals(
+        with_components(hot, edges),
+        ["component"],
+        F.min(struct_of(region_x="cell_x", region_y="cell_y")).alias("name"),
+        F.count("*").alias("region_cells"),
+        F.sum("points").alias("region_points"),
     )
+    return regions.select(*CELL, "points", "name.*", "region_cells", "region_points")
 
 
 def walking_distances(cells: DataFrame) -> DataFrame:
@@ -57,37 +56,23 @@ def walking_distances(cells: DataFrame) -> DataFrame:
     Dijkstra's algorithm runs within tiles of bounded size, and tiles hand improved distances to
     each other until none is left. A floor that has no more cells than a tile is a single tile.
     """
-    hub = "min_by(struct(cell_x AS hub_x, cell_y AS hub_y), struct(-points, cell_x, cell_y)) AS hub"
-    tile = (f"if(is_tiled, {floor_div(f'cell_{a}', TILE_SIDE)}, 0) AS tile_{a}" for a in "xy")
+    busiest_first = F.struct(-F.col("points"), "cell_x", "cell_y")
+    hub = F.min_by(struct_of(hub_x="cell_x", hub_y="cell_y"), busiest_first).alias("hub")
+    tile = {
+        f"tile_{axis}": F.when(F.col("is_tiled"), floor_div(F.col(f"cell_{axis}"), TILE_SIDE))
+        for axis in "xy"
+    }
+    is_hub = (F.col("cell_x") == F.col("hub_x")) & (F.col("cell_y") == F.col("hub_y"))
     state = (
-        with_totals(cells, ["floor_id"], hub, f"count(*) > {TILE_SIDE**2} AS is_tiled")
-        .selectExpr(*CELL, "hub.*", "is_tiled", *tile)
-        .selectExpr(
-            "*",
-            "cell_x = hub_x AND cell_y = hub_y AS is_improved",
-            "if(is_improved, 0D, NULL) AS distance",
-        )
+        with_totals(cells, ["floor_id"], hub, (F.count("*") > TILE_SIDE**2).alias("is_tiled"))
+        .select(*CELL, "hub.*", "is_tiled")
+        .withColumns({**tile, "is_improved": is_hub, "distance": F.when(is_hub, 0.0)})
+        .fillna(0, list(tile))
     )
     while True:
-        stirred = state.where("is_improved").select(*_TILE).distinct()
-        searched = state.join(stirred, _TILE, "left_semi").groupBy(*_TILE)
-        state = materialize_iteration(
-            searched.applyInPandas(_search_tile, state.schema.toNullable()).unionByName(
-                state.join(stirred, _TILE, "left_anti")
-            )
-        )
-        offers = (
-            _stepped(state.where("is_tiled AND is_improved"), _STEPS, "distance + cost AS offer")
-            .groupBy(*CELL)
-            .agg(F.expr("min(offer) AS offer"))
-        )
-        state = state.join(offers, list(CELL), "left").selectExpr(
-            "* EXCEPT (is_improved, distance, offer)",
-            "(offer < coalesce(distance, double('infinity'))) IS TRUE AS is_improved",
-            "least(distance, offer) AS distance",
-        )
+        state = _cross_tile_borders(materialize_iteration(_search_tiles(state)))
         if state.where("is_improved").isEmpty():
-            return state.selectExpr(*CELL, "hub_x", "hub_y", "distance")
+            return state.select(*CELL, "hub_x", "hub_y", "distance")
 
 
 def flow_rank(moves: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
@@ -96,22 +81,35 @@ def flow_rank(moves: DataFrame, damping: float = 0.85, iterations: int = 20) ->
     A cell that nothing leaves spreads its score over the whole floor. Floors are measured first:
     a small graph is ranked within one task, which saves a shuffle per iteration.
     """
-    sized = with_totals(
-        moves.selectExpr(*MOVE, "moves"), ["floor_id"], f"count(*) > {MOVES_PER_TASK} AS is_large"
-    )
-    small = sized.where("NOT is_large").groupBy("floor_id")
+    is_large = (F.count("*") > MOVES_PER_TASK).alias("is_large")
+    sized = with_totals(moves.select(*MOVE, "moves"), ["floor_id"], is_large)
+    small, large = sized.where("NOT is_large").groupBy("floor_id"), sized.where("is_large")
     ranked = small.applyInPandas(lambda floor: _rank_in_task(floor, damping, iterations), _RANKED)
-    large = sized.where("is_large")
     if large.isEmpty():
         return ranked
     return ranked.unionByName(_rank_by_joins(large, damping, iterations))
 
 
-def _stepped(cells: DataFrame, steps: list[tuple[int, int, float]], column: str) -> DataFrame:
-    """The cells that the steps lead to, each with a column computed from its origin and ``cost``."""
-    listed = ", ".join(f"({dx}, {dy}, {cost}D)" for dx, dy, cost in steps)
-    return cells.selectExpr("*", f"inline(array({listed})) AS (dx, dy, cost)").selectExpr(
-        "floor_id", "cell_x + dx AS cell_x", "cell_y + dy AS cell_y", column
+def _search_tiles(state: DataFrame) -> DataFrame:
+    """Search the tiles in which a distance has improved, and leave the others as they are."""
+    stirred = state.where("is_improved").select(*_TILE).distinct()
+    tiles = state.join(stirred, _TILE, "left_semi").groupBy(*_TILE)
+    searched = tiles.applyInPandas(_search_tile, state.schema.toNullable())
+    return searched.unionByName(state.join(stirred, _TILE, "left_anti"))
+
+
+def _cross_tile_borders(state: DataFrame) -> DataFrame:
+    """Take one more step from every improved cell; only a step into another tile can pay."""
+    offers = (
+        at_offsets(state.where("is_tiled AND is_improved"), list(_STEP_COSTS))
+        .groupBy(*CELL)
+        .agg(F.min(F.col("distance") + F.hypot("dx", "dy")).alias("offer"))
+    )
+    is_improved = is_true(F.col("offer") < F.coalesce("distance", F.lit(math.inf)))
+    return (
+        state.join(offers, list(CELL), "left")
+        .withColumns({"is_improved": is_improved, "distance": F.least("distance", "offer")})
+        .drop("offer")
     )
 
 
@@ -123,7 +121,7 @@ def _search_tile(tile: pd.DataFrame) -> pd.DataFrame:
     queue = sorted((before[row], cells[row]) for row in np.flatnonzero(tile["is_improved"]))
     while queue:
         walked, (x, y) = heapq.heappop(queue)
-        for dx, dy, cost in _STEPS:
+        for (dx, dy), cost in _STEP_COSTS.items():
             if walked + cost < best.get((x + dx, y + dy), 0):
                 best[x + dx, y + dy] = walked + cost
                 heapq.heappush(queue, (walked + cost, (x + dx, y + dy)))
@@ -135,7 +133,7 @@ def _search_tile(tile: pd.DataFrame) -> pd.DataFrame:
 
 
 def _rank_in_task(floor: pd.DataFrame, damping: float, iterations: int) -> pd.DataFrame:
-    ends = np.r_[floor[["from_x", "from_y"]], floor[["to_x", "to_y"]]]
+    ends = np.concatenate([floor[["from_x", "from_y"]], floor[["to_x", "to_y"]]])
     cells, numbers = np.unique(ends, axis=0, return_inverse=True)
     source, target = np.split(numbers, 2)
     count, moves = len(cells), floor["moves"].to_numpy()
@@ -158,27 +156,34 @@ def _rank_in_task(floor: pd.DataFrame, damping: float, iterations: int) -> pd.Da
 
 
 def _rank_by_joins(moves: DataFrame, damping: float, iterations: int) -> DataFrame:
-    ends = "stack(2, from_x, from_y, 0L, moves, to_x, to_y, moves, 0L) AS (cell_x, cell_y, i, o)"
+    ends = F.array(
+        struct_of(cell_x="from_x", cell_y="from_y", entering=F.lit(0), leaving="moves"),
+        struct_of(cell_x="to_x", cell_y="to_y", entering="moves", leaving=F.lit(0)),
+    )
     cells = (
-        moves.selectExpr("floor_id", ends)
+        moves.select("floor_id", F.inline(ends))
         .groupBy(*CELL)
-        .agg(*exprs("sum(i) AS moves_in", "sum(o) AS moves_out"))
+        .agg(F.sum("entering").alias("moves_in"), F.sum("leaving").alias("moves_out"))
     )
     exits = materialize(moves.withColumnsRenamed({"from_x": "cell_x", "from_y": "cell_y"}))
-    state = with_totals(cells, ["floor_id"], "count(*) AS n").selectExpr("*", "1 / n AS score")
-    score = f"(1 - {damping}D) / n + {damping}D * (coalesce(received, 0D) + stranded / n) AS score"
+    score, count = F.col("score"), F.col("cells")
+    passed_on = F.sum(score * F.col("moves") / F.col("moves_out"))
+    left_over = F.sum(F.when(F.col("moves_out") == 0, score).otherwise(0))
+    income = F.zeroifnull("received") + F.col("stranded") / count
+    next_score = (1 - damping) / count + damping * income
+
+    sized = with_totals(cells, ["floor_id"], F.count("*").alias("cells"))
+    state = sized.withColumn("score", 1 / count)
     for _ in range(iterations):
         received = (
             exits.join(state, list(CELL))
-            .groupBy(*exprs("floor_id", "to_x AS cell_x", "to_y AS cell_y"))
-            .agg(F.expr("sum(score * moves / moves_out) AS received"))
-        )
-        stranded = state.groupBy("floor_id").agg(
-            F.expr("sum(if(moves_out = 0, score, 0D)) AS stranded")
+            .groupBy("floor_id", F.col("to_x").alias("cell_x"), F.col("to_y").alias("cell_y"))
+            .agg(passed_on.alias("received"))
         )
+        stranded = state.groupBy("floor_id").agg(left_over.alias("stranded"))
         state = materialize_iteration(
             attach(state, stranded, ["floor_id"])
             .join(received, list(CELL), "left")
-            .selectExpr(*CELL, "moves_in", "moves_out", "n", score)
+            .select(*CELL, "moves_in", "moves_out", "cells", next_score.alias("score"))
         )
-    return state.drop("n")
+    return state.drop("cells")

@@ -6,96 +6,89 @@
 * Valid frames equal in camera, frame id and time are **copies**. The **distinct frames** are the
   timed ones, each represented by its copy with the smallest ``record_id``.
 * A **point** is the usable world position of a detection.
+* A **view** is one camera on one floor.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorstream.functions import exprs, struct
+from floorstream.functions import ColumnOrName, struct_of
 from floorstream.functions.geometry import is_usable
 from floorstream.functions.text import canonical_id
-from floorstream.operators.parsing import CORRUPT, EMPTY, accepted, read_frames, reject, rejected
+from floorstream.operators.parsing import CORRUPT, EMPTY, read_frames, reject, rejected
 
 NO_FLOOR = "no_floor"
 
 FRAME_ORDER = ("frame_time", "frame_id", "camera_id", "record_id")
 ORDER_IN_CAMERA = ("frame_time", "frame_id", "record_id")
 COPY_KEY = ("frame_time", "camera_id", "frame_id")
-POINT_NAME = struct("record_id", "object_index")
-
-# The columns of ``schema.QUARANTINE``. ``stage`` is the job that turns such a message away.
-QUARANTINE_FIELDS = (
-    "record_id AS message_id",
-    "topic",
-    "received_at",
-    "reason",
-    f"if(reason IN ('{EMPTY}', '{CORRUPT}', '{NO_FLOOR}'), 'router', 'analytics') AS stage",
-    "payload_bytes",
-)
-
-# Why a readable frame is not valid; the first that applies is reported. Looking at the
-# detections' positions instead of whole detections leaves their other fields unread.
-_INVALID = f"""CASE
-    WHEN location.floor IS NULL THEN '{NO_FLOOR}'
-    WHEN floor_id IS NULL THEN 'bad_floor_id'
-    WHEN location_id IS NULL THEN 'bad_location_id'
-    WHEN camera_id IS NULL THEN 'bad_camera_id'
-    WHEN location.world_coordinates IS NULL OR sensor.local_coordinates IS NULL
-        OR analytics_module IS NULL OR objects.world_coordinates IS NULL THEN 'incomplete_frame'
-    WHEN exists(objects.world_coordinates, xy -> xy IS NULL) THEN 'incomplete_detection'
-END"""
+POINT_NAME = ("record_id", "object_index")
+VIEW = ("floor_id", "camera_id")
+
+# Looking at the positions instead of whole detections leaves their other fields unread.
+_POSITIONS = "objects.world_coordinates"
 
 
 def entity_keys(frames: DataFrame) -> DataFrame:
-    """Add the canonical ``floor_id``, ``location_id`` and ``camera_id``, and judge each frame.
+    """Add the canonical ``floor_id``, ``location_id`` and ``camera_id``, and check each frame.
 
     ``reason`` is null for a valid frame; a reason that parsing has already given stays.
     ``object_count`` is the number of detections.
     """
-    keyed = frames.withColumns(
-        {
-            "floor_id": F.expr(canonical_id("location.floor")),
-            "location_id": F.expr(canonical_id("location.id")),
-            "camera_id": F.expr(canonical_id("sensor.id")),
-            "object_count": F.expr("array_size(objects.world_coordinates)"),
-        }
-    )
-    reason = f"coalesce(reason, {_INVALID})" if "reason" in frames.columns else _INVALID
-    return keyed.withColumn("reason", F.expr(reason))
+    earlier = ["reason"] if "reason" in frames.columns else []
+    found = (F.when(applies, reason) for reason, applies in _faults().items())
+    return _with_keys(frames).withColumn("reason", F.coalesce(*earlier, *found))
 
 
-def judge_messages(messages: DataFrame) -> DataFrame:
+def check_messages(messages: DataFrame) -> DataFrame:
     """Each broker message as a frame with its keys and its ``reason``, if it is no valid one."""
     return entity_keys(read_frames(messages))
 
 
-def require_identity(judged: DataFrame) -> DataFrame:
+def require_identity(checked: DataFrame) -> DataFrame:
     """Also reject the frames whose copies can't be recognised."""
-    return reject(judged, "frame_id IS NULL OR frame_time IS NULL", "no_frame_id_or_time")
+    return reject(checked, F.isnull("frame_id") | F.isnull("frame_time"), "no_frame_id_or_time")
+
+
+def quarantine_notice() -> Column:
+    """A rejected message as in ``schema.QUARANTINE``; ``stage`` is the job that turns it away."""
+    is_unroutable = F.col("reason").isin(EMPTY, CORRUPT, NO_FLOOR)
+    return struct_of(
+        message_id="record_id",
+        topic="topic",
+        received_at="received_at",
+        reason="reason",
+        stage=F.when(is_unroutable, "router").otherwise("analytics"),
+        payload_bytes="payload_bytes",
+    )
 
 
-def quarantine(judged: DataFrame, keep_payloads: bool = False) -> DataFrame:
+def quarantine(checked: DataFrame, keep_payloads: bool = False) -> DataFrame:
     """The rejected messages with their reasons.
 
     Payloads may hold camera logins, so they are left out unless asked for.
     """
-    payload = ["binary(value) AS payload"] if keep_payloads else []
-    return rejected(judged).selectExpr(*QUARANTINE_FIELDS, *payload)
+    payload = [F.col("value").cast("binary").alias("payload")] if keep_payloads else []
+    return rejected(checked).withColumn("notice", quarantine_notice()).select("notice.*", *payload)
 
 
 def valid_frames(frames: DataFrame, *fields: str) -> DataFrame:
-    """The valid frames, with the columns of :func:`entity_keys`.
+    """The valid frames, with their keys and ``object_count`` as in :func:`entity_keys`.
 
     Name the detection ``fields`` that are needed, and the others are neither read nor shuffled.
     """
-    valid = accepted(entity_keys(frames))
+    valid = _with_keys(frames)
+    if "reason" in frames.columns:
+        valid = valid.where("reason IS NULL").drop("reason")
+    for applies in _faults().values():
+        valid = valid.where(~applies)
     return keep_detection_fields(valid, *fields) if fields else valid
 
 
 def keep_detection_fields(frames: DataFrame, *fields: str) -> DataFrame:
     """Narrow every detection to the given fields."""
-    lists = ", ".join(f"objects.{name}" for name in dict.fromkeys(fields))
-    return frames.withColumn("objects", F.expr(f"arrays_zip({lists})"))
+    lists = (F.col(f"objects.{name}").alias(name) for name in dict.fromkeys(fields))
+    return frames.withColumn("objects", F.arrays_zip(*lists))
 
 
 def timed_frames(frames: DataFrame, *fields: str) -> DataFrame:
@@ -115,25 +108,59 @@ def first_copies(timed: DataFrame) -> DataFrame:
     Each column is its own aggregate, which lets Spark drop those that nobody reads.
     """
     # Without a frame id, a frame is a copy of no other.
-    groups = timed.groupBy(*exprs(*COPY_KEY, "if(frame_id IS NULL, record_id, NULL) AS _alone"))
+    alone = F.when(F.isnull("frame_id"), F.col("record_id")).alias("_alone")
     others = (name for name in timed.columns if name not in COPY_KEY)
-    firsts = (f"min_by(`{name}`, record_id) AS `{name}`" for name in others)
-    return groups.agg(*exprs(*firsts, "count(*) AS copies")).drop("_alone")
+    firsts = (F.min_by(name, "record_id").alias(name) for name in others)
+    return timed.groupBy(*COPY_KEY, alone).agg(*firsts, F.count("*").alias("copies")).drop("_alone")
 
 
 def detections(frames: DataFrame) -> DataFrame:
     """One row per detection: the frame's columns, ``object_index`` and the detection's fields."""
-    listed = frames.selectExpr("*", "posexplode(objects) AS (object_index, detection)")
-    return listed.selectExpr("* EXCEPT (objects, detection)", "detection.*")
+    listed = frames.select("*", F.posexplode("objects").alias("object_index", "detection"))
+    return listed.select("*", "detection.*").drop("objects", "detection")
 
 
 def points(frames: DataFrame, position: str = "world_coordinates") -> DataFrame:
     """The detections whose ``position`` is usable, with that position as ``x`` and ``y``."""
-    usable = detections(frames).where(is_usable(position))
-    return usable.selectExpr(f"* EXCEPT ({position})", f"{position}.*")
+    return detections(frames).where(is_usable(position)).select("*", f"{position}.*").drop(position)
 
 
-def list_items(rows: DataFrame, items: str) -> DataFrame:
+def list_items(rows: DataFrame, items: ColumnOrName) -> DataFrame:
     """One row per ``item`` of a list, with its ``object_index``; -1 and null for an empty list."""
-    listed = rows.selectExpr("*", f"posexplode_outer({items}) AS (object_index, item)")
-    return listed.withColumn("object_index", F.expr("coalesce(object_index, -1)"))
+    listed = rows.select("*", F.posexplode_outer(items).alias("object_index", "item"))
+    return listed.withColumn("object_index", F.coalesce("object_index", F.lit(-1)))
+
+
+def _with_keys(frames: DataFrame) -> DataFrame:
+    return frames.withColumns(
+        {
+            "floor_id": canonical_id("location.floor"),
+            "location_id": canonical_id("location.id"),
+            "camera_id": canonical_id("sensor.id"),
+            "object_count": F.array_size(_POSITIONS),
+        }
+    )
+
+
+def _faults() -> dict[str, Column]:
+    """Why a readable frame is not valid; the first that applies is reported."""
+    return {
+        NO_FLOOR: F.isnull("location.floor"),
+        "bad_floor_id": F.isnull("floor_id"),
+        "bad_location_id": F.isnull("location_id"),
+        "bad_camera_id": F.isnull("camera_id"),
+        "incomplete_frame": F.isnull("location.world_coordinates")
+        | F.isnull("sensor.local_coordinates")
+        | F.isnull("analytics_module")
+        | F.isnull(_POSITIONS),
+        "incomplete_detection": _holds_null(_POSITIONS),
+    }
+
+
+def _holds_null(positions: str) -> Column:
+    """Searching a list for an absent value gives null just if the list holds a null.
+
+    Unlike ``exists``, this keeps the scan's filter inside generated code.
+    """
+    absent = struct_of(x=F.lit(0.0), y=F.lit(0.0))
+    return F.array_contains(F.array_remove(positions, absent), absent).isNull()

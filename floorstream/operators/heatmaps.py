@@ -1,17 +1,26 @@
 """Where on each floor objects are seen, counted on square grids.
 
-Points are reduced to cell counts before any shuffle, and those are keyed by cell, so a busy floor
-spreads over the whole cluster.
+Points are reduced to cell counts before they are shuffled, and those are keyed by cell, so a busy
+floor spreads over the whole cluster.
 """
 
+from collections.abc import Sequence
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorstream.distributed.lookups import top_rows, with_totals
-from floorstream.functions import exprs
-from floorstream.functions.geometry import HERE, cell, in_range, is_usable
+from floorstream.functions import struct_of
+from floorstream.functions.geometry import cell, here, in_range, is_usable
 from floorstream.functions.times import utc_date, utc_hour
-from floorstream.operators.frames import distinct_frames, points, timed_frames, valid_frames
+from floorstream.operators.frames import (
+    POINT_NAME,
+    distinct_frames,
+    points,
+    timed_frames,
+    valid_frames,
+)
 
 CELL = ("floor_id", "cell_x", "cell_y")
 
@@ -19,7 +28,7 @@ FINEST_ZOOM = 5
 FINEST_CELL_SIZE = 0.25
 TILE_CELLS = 16
 # A binomial approximation of a Gaussian, for the offsets -2 to 2.
-BLUR_WEIGHTS = (1, 4, 6, 4, 1)
+BLUR_WEIGHTS = [1, 4, 6, 4, 1]
 SECTORS = 8
 # 2^14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -28,7 +37,15 @@ SKETCH_BITS = 14
 def cell_counts(frames: DataFrame, size: float = 1) -> DataFrame:
     """The number of ``points`` in each occupied cell, over all valid frames."""
     located = points(valid_frames(frames, "world_coordinates"))
-    return located.groupBy(*exprs("floor_id", *cell(size))).agg(F.expr("count(*) AS points"))
+    return located.groupBy("floor_id", *cell(size)).agg(F.count("*").alias("points"))
+
+
+def at_offsets(cells: DataFrame, offsets: Sequence[tuple[int, int]]) -> DataFrame:
+    """A copy of each row for every offset, with its cell moved by that ``dx`` and ``dy``."""
+    dx, dy = (F.lit(list(values)) for values in zip(*offsets, strict=True))
+    return cells.select("*", F.inline(F.arrays_zip(dx, dy)).alias("dx", "dy")).withColumns(
+        {"cell_x": F.col("cell_x") + F.col("dx"), "cell_y": F.col("cell_y") + F.col("dy")}
+    )
 
 
 def full_heatmap(frames: DataFrame, floors: DataFrame, size: float = 1) -> DataFrame:
@@ -36,19 +53,18 @@ def full_heatmap(frames: DataFrame, floors: DataFrame, size: float = 1) -> DataF
 
     ``share`` relates a cell to its floor's total, ``intensity`` to its floor's fullest cell.
     """
-    archived = points(valid_frames(frames, "world_coordinates"))
+    archived = points(valid_frames(frames, "world_coordinates")).select("floor_id", "x", "y")
     stored = (
-        floors.selectExpr("floor_id", "explode(heatmap_datapoints.coordinates) AS entry")
-        .selectExpr("floor_id", "inline(entry)")
-        .where(is_usable(HERE))
+        floors.select("floor_id", F.explode("heatmap_datapoints.coordinates").alias("entry"))
+        .select("floor_id", F.inline("entry"), F.lit(True).alias("is_stored"))
+        .where(is_usable(here()))
     )
     cells = (
-        archived.selectExpr("floor_id", *cell(size), "false AS is_stored")
-        .unionByName(stored.selectExpr("floor_id", *cell(size), "true AS is_stored"))
-        .groupBy(*CELL)
-        .agg(*exprs("count(*) AS points", "count_if(is_stored) AS stored_points"))
+        archived.unionByName(stored, allowMissingColumns=True)
+        .groupBy("floor_id", *cell(size))
+        .agg(F.count("*").alias("points"), F.count("is_stored").alias("stored_points"))
     )
-    totals = ("sum(points) AS total", "max(points) AS fullest")
+    totals = (F.sum("points").alias("total"), F.max("points").alias("fullest"))
     return with_totals(cells, ["floor_id"], *totals).selectExpr(
         *CELL, "points", "stored_points", "points / total AS share", "points / fullest AS intensity"
     )
@@ -59,50 +75,45 @@ def zoom_levels(frames: DataFrame) -> DataFrame:
 
     The points are counted once, at the finest zoom; each coarser zoom halves those cell numbers.
     """
-    finest = (
-        points(valid_frames(frames, "world_coordinates"))
-        .groupBy(*exprs("floor_id", "camera_id", *cell(FINEST_CELL_SIZE)))
-        .agg(F.expr("count(*) AS points"))
-    )
-    coarser = (f"shiftright(cell_{axis}, {FINEST_ZOOM} - zoom) AS cell_{axis}" for axis in "xy")
-    tile = (f"floor(cell_{axis} / {TILE_CELLS}) AS tile_{axis}" for axis in "xy")
+    scale = F.pow(2, FINEST_ZOOM - F.col("zoom"))
+    coarser = (F.floor(F.col(f"cell_{axis}") / scale).alias(f"cell_{axis}") for axis in "xy")
+    tile = (F.floor(F.col(f"cell_{axis}") / TILE_CELLS).alias(f"tile_{axis}") for axis in "xy")
     return (
-        finest.selectExpr("*", f"explode(sequence(0, {FINEST_ZOOM})) AS zoom")
-        .groupBy(*exprs("floor_id", "zoom", *coarser))
-        .agg(*exprs("sum(points) AS points", "count(DISTINCT camera_id) AS cameras"))
-        .selectExpr("floor_id", "zoom", "cell_x", "cell_y", *tile, "points", "cameras")
+        points(valid_frames(frames, "world_coordinates"))
+        .groupBy("floor_id", "camera_id", *cell(FINEST_CELL_SIZE))
+        .agg(F.count("*").alias("points"))
+        .withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(FINEST_ZOOM))))
+        .groupBy("floor_id", "zoom", *coarser)
+        .agg(F.sum("points").alias("points"), F.count_distinct("camera_id").alias("cameras"))
+        .select("floor_id", "zoom", "cell_x", "cell_y", *tile, "points", "cameras")
     )
 
 
 def blur(cells: DataFrame) -> DataFrame:
     """Spread each cell's ``points`` over the 5 by 5 cells around it, giving a ``density``."""
-    taps = list(enumerate(BLUR_WEIGHTS, start=-(len(BLUR_WEIGHTS) // 2)))
-    kernel = ", ".join(f"({dx}, {dy}, {wx * wy})" for dx, wx in taps for dy, wy in taps)
-    return (
-        cells.selectExpr("*", f"inline(array({kernel})) AS (dx, dy, weight)")
-        .groupBy(*exprs("floor_id", "cell_x + dx AS cell_x", "cell_y + dy AS cell_y"))
-        .agg(
-            *exprs(
-                "sum(if(dx = 0 AND dy = 0, points, 0)) AS points",
-                f"sum(points * weight) / {sum(BLUR_WEIGHTS) ** 2} AS density",
-            )
-        )
-    )
+    reach = len(BLUR_WEIGHTS) // 2
+    dx, dy, weights = F.col("dx"), F.col("dy"), F.lit(BLUR_WEIGHTS)
+    own = F.when((dx == 0) & (dy == 0), F.col("points")).otherwise(0)
+    received = F.col("points") * F.get(weights, dx + reach) * F.get(weights, dy + reach)
+    density = F.sum(received) / sum(BLUR_WEIGHTS) ** 2
+    spread = at_offsets(cells, list(product(range(-reach, reach + 1), repeat=2)))
+    return spread.groupBy(*CELL).agg(F.sum(own).alias("points"), density.alias("density"))
 
 
 def daily_top_cells(frames: DataFrame, size: float = 2, count: int = 5) -> DataFrame:
     """Each floor's busiest cells per UTC day, with their share of the day and their peak hour."""
     day = ("floor_id", "frame_day")
-    when = (f"{utc_date('frame_time')} AS frame_day", f"{utc_hour('frame_time')} AS hour")
+    peak_hour = F.min_by("hour", F.struct(-F.col("in_hour"), "hour"))
     daily = (
         points(distinct_frames(frames, "world_coordinates"))
-        .groupBy(*exprs("floor_id", *cell(size), *when))
-        .agg(F.expr("count(*) AS in_hour"))
+        .withColumns({"frame_day": utc_date("frame_time"), "hour": utc_hour("frame_time")})
+        .groupBy(*day, *cell(size), "hour")
+        .agg(F.count("*").alias("in_hour"))
         .groupBy(*CELL, "frame_day")
-        .agg(*exprs("sum(in_hour) AS points", "min_by(hour, struct(-in_hour, hour)) AS peak_hour"))
+        .agg(F.sum("in_hour").alias("points"), peak_hour.alias("peak_hour"))
     )
-    shared = with_totals(daily, day, "sum(points) AS total")
-    return top_rows(shared, day, "points DESC, cell_x, cell_y", count).selectExpr(
+    shared = with_totals(daily, day, F.sum("points").alias("total"))
+    return top_rows(shared, day, [F.desc("points"), "cell_x", "cell_y"], count).selectExpr(
         *day,
         "place AS cell_rank",
         "cell_x",
@@ -118,51 +129,51 @@ def weekly_change(frames: DataFrame, size: float = 2) -> DataFrame:
 
     Weeks start on Monday. A floor is compared only where it has points in both weeks.
     """
-    monday = f"trunc({utc_date('frame_time')}, 'week') AS monday"
+    # A week's count takes part in two comparisons, so no outer self-join is needed.
+    roles = F.array(
+        struct_of(week_start="monday", now="seen", before=F.lit(0)),
+        struct_of(week_start=F.date_add("monday", 7), now=F.lit(0), before="seen"),
+    )
     side_by_side = (
         points(distinct_frames(frames, "world_coordinates"))
-        .groupBy(*exprs("floor_id", *cell(size), monday))
-        .agg(F.expr("count(*) AS seen"))
-        .selectExpr(
-            *CELL, "stack(2, monday, seen, 0L, monday + 7, 0L, seen) AS (week_start, now, before)"
-        )
-        .groupBy(*CELL, "week_start")
-        .agg(*exprs("sum(now) AS points", "sum(before) AS previous_points"))
+        .groupBy("floor_id", *cell(size), F.trunc(utc_date("frame_time"), "week").alias("monday"))
+        .agg(F.count("*").alias("seen"))
+        .select(*CELL, F.inline(roles))
+        .groupBy("floor_id", "week_start", "cell_x", "cell_y")
+        .agg(F.sum("now").alias("points"), F.sum("before").alias("previous_points"))
+    )
+    totals = (F.sum("points").alias("total"), F.sum("previous_points").alias("previous_total"))
+    share = F.col("points") / F.col("total")
+    previous_share = F.col("previous_points") / F.col("previous_total")
+    trend = (
+        F.when(share > previous_share, "up").when(share < previous_share, "down").otherwise("same")
     )
-    totals = ("sum(points) AS total", "sum(previous_points) AS previous_total")
     return (
         with_totals(side_by_side, ["floor_id", "week_start"], *totals)
         .where("total > 0 AND previous_total > 0")
-        .selectExpr(
-            "* EXCEPT (total, previous_total)",
-            "points / total AS share",
-            "previous_points / previous_total AS previous_share",
-            """CASE
-                WHEN share > previous_share THEN 'up'
-                WHEN share < previous_share THEN 'down'
-                ELSE 'same'
-            END AS trend""",
-        )
+        .withColumns({"share": share, "previous_share": previous_share, "trend": trend})
+        .drop("total", "previous_total")
     )
 
 
 def direction_field(frames: DataFrame, size: float = 2) -> DataFrame:
     """Per cell, the 45-degree sector in which most objects head, its share and its opposite's."""
     width = 360 / SECTORS
-    sector = f"pmod(floor((direction + {width / 2}D) / {width}D), {SECTORS}) AS sector"
-    tally = ", ".join(f"count_if(sector = {number})" for number in range(SECTORS))
+    tally = F.array(*(F.count_if(F.col("sector") == number) for number in range(SECTORS)))
+    main = (F.array_position("tally", F.array_max("tally")) - 1).cast("int")
+    opposite = (main + SECTORS // 2) % SECTORS
     return (
         points(valid_frames(frames, "world_coordinates", "direction"))
         .where(in_range("direction"))
-        .selectExpr("floor_id", *cell(size), sector)
-        .groupBy(*CELL)
-        .agg(*exprs("count(*) AS points", f"array({tally}) AS tally"))
-        .selectExpr(
+        .withColumn("sector", F.pmod(F.floor((F.col("direction") + width / 2) / width), SECTORS))
+        .groupBy("floor_id", *cell(size))
+        .agg(F.count("*").alias("points"), tally.alias("tally"))
+        .select(
             *CELL,
             "points",
-            "int(array_position(tally, array_max(tally)) - 1) AS main_sector",
-            "tally[main_sector] / points AS main_share",
-            f"tally[(main_sector + {SECTORS // 2}) % {SECTORS}] / points AS counter_share",
+            main.alias("main_sector"),
+            (F.get("tally", main) / F.col("points")).alias("main_share"),
+            (F.get("tally", opposite) / F.col("points")).alias("counter_share"),
         )
     )
 
@@ -173,32 +184,29 @@ def sample_points(frames: DataFrame, per_floor: int = 500) -> DataFrame:
     The points with the least hash of their name are drawn, so the sample is repeatable.
     """
     located = points(valid_frames(frames, "world_coordinates"))
-    draw = "xxhash64(record_id, object_index), record_id, object_index"
-    totals = located.groupBy("floor_id").agg(F.expr("count(*) AS floor_points"))
-    return (
-        top_rows(located, ["floor_id"], draw, per_floor)
-        .join(totals, "floor_id")
-        .selectExpr("record_id", "object_index", "floor_id", "x", "y", "floor_points")
-    )
+    totals = located.groupBy("floor_id").agg(F.count("*").alias("floor_points"))
+    drawn = top_rows(located, ["floor_id"], [F.xxhash64(*POINT_NAME), *POINT_NAME], per_floor)
+    return drawn.join(totals, "floor_id").select(*POINT_NAME, "floor_id", "x", "y", "floor_points")
 
 
 def daily_coverage_sketches(frames: DataFrame, size: float = 0.25) -> DataFrame:
     """Per floor and UTC day, the number of points and a HyperLogLog ``sketch`` of their cells."""
-    sketch = f"hll_sketch_agg(xxhash64(cell_x, cell_y), {SKETCH_BITS}) AS sketch"
+    sketch = F.hll_sketch_agg(F.xxhash64(*cell(size)), SKETCH_BITS)
     return (
         points(timed_frames(frames, "world_coordinates"))
-        .selectExpr("floor_id", f"{utc_date('frame_time')} AS frame_day", *cell(size))
-        .groupBy("floor_id", "frame_day")
-        .agg(*exprs("count(*) AS points", sketch))
+        .groupBy("floor_id", utc_date("frame_time").alias("frame_day"))
+        .agg(F.count("*").alias("points"), sketch.alias("sketch"))
     )
 
 
 def estimate_coverage(sketches: DataFrame) -> DataFrame:
-    """The estimated distinct cells per floor and day, and for ``ALL`` days from the same sketches."""
-    daily = sketches.selectExpr("floor_id", "string(frame_day) AS period", "points", "sketch")
+    """The estimated distinct cells per floor and day, and for ``ALL`` days from those sketches."""
     overall = sketches.groupBy("floor_id").agg(
-        *exprs("'ALL' AS period", "sum(points) AS points", "hll_union_agg(sketch) AS sketch")
+        F.sum("points").alias("points"), F.hll_union_agg("sketch").alias("sketch")
     )
-    return daily.unionByName(overall).selectExpr(
-        "* EXCEPT (sketch)", "hll_sketch_estimate(sketch) AS cells_estimate"
+    return sketches.unionByName(overall, allowMissingColumns=True).select(
+        "floor_id",
+        F.coalesce(F.col("frame_day").cast("string"), F.lit("ALL")).alias("period"),
+        "points",
+        F.hll_sketch_estimate("sketch").alias("cells_estimate"),
     )

@@ -1,15 +1,17 @@
 """Recognise one object across frames and cameras where no tracker number does."""
 
-from pyspark.sql import DataFrame
+import operator
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorstream.distributed.components import with_components
 from floorstream.distributed.lookups import with_totals
 from floorstream.distributed.sequences import previous_row, rows_before, scan
-from floorstream.functions import exprs, struct
+from floorstream.functions import evaluated_once
 from floorstream.functions.sweep import nearest_point, sorted_points
 from floorstream.functions.times import SECOND, micros_between
-from floorstream.operators.frames import ORDER_IN_CAMERA
+from floorstream.operators.frames import ORDER_IN_CAMERA, VIEW
 from floorstream.operators.overlap import coinciding
 from floorstream.operators.tracks import is_tracked
 from floorstream.storage.scratch import materialize
@@ -20,92 +22,63 @@ MIN_MATCHING_POINTS = 3
 
 
 def chain_untracked(distinct: DataFrame) -> DataFrame:
-    """Chain the untracked points of distinct frames from each frame to its camera's next.
+    """Chain the untracked points of distinct frames from each frame to its view's next.
 
     Two points of neighbouring frames are linked if each is the other's nearest and both the pause
     and the distance are short. Every untracked point comes out with its chain's first point as
     ``track`` (named like a tracker's track), its ``chain_index`` and the ``chain_points`` in all.
     """
-    view = ("camera_id", "floor_id")
-    untracked = sorted_points("objects", f"NOT {is_tracked('detection.id')}")
-    frames = scan(
-        distinct.selectExpr(*view, *ORDER_IN_CAMERA, f"{untracked} AS points"),
-        view,
-        ORDER_IN_CAMERA,
-        place=rows_before(),
-        previous=previous_row("record_id", "frame_time", "points"),
-    )
-    follows = f"{micros_between('previous.frame_time', 'frame_time')} <= {MAX_LINK_PAUSE}"
-    looking_back = nearest_point("previous.points", "point", MAX_LINK_DISTANCE)
-    looking_ahead = nearest_point("points", "pair.nearest", MAX_LINK_DISTANCE)
-    links = f"""transform(
-        transform(points, point -> struct(point, if({follows}, {looking_back}, NULL) AS nearest)),
-        pair -> struct(
-            pair.point.object_index AS object_index, pair.point.x AS x, pair.point.y AS y,
-            if({looking_ahead}.object_index = pair.point.object_index,
-               pair.nearest.object_index, NULL) AS linked_index))"""
-    own_node = _point_node("place", "record_id", "object_index", "frame_time")
-    linked_node = _point_node(
-        "place - 1", "previous.record_id", "linked_index", "previous.frame_time"
-    )
-    linked = materialize(
-        frames.selectExpr("*", f"inline({links})").selectExpr(
-            *view,
-            *ORDER_IN_CAMERA,
-            "object_index",
-            "x",
-            "y",
-            f"{own_node} AS node",
-            f"if(linked_index IS NULL, NULL, {linked_node}) AS predecessor",
-        )
-    )
+    linked = materialize(_linked_points(distinct))
     edges = linked.where("predecessor IS NOT NULL").selectExpr("node AS a", "predecessor AS b")
-    chains = with_components(linked.drop("predecessor"), edges)
-    totals = ("min(node) AS head", "count(*) AS chain_points")
+    chains = with_totals(
+        with_components(linked.drop("predecessor"), edges),
+        ["component"],
+        F.min("node").alias("head"),
+        F.min("frame_time").alias("started_at"),
+        F.count("*").alias("chain_points"),
+    )
     # A chain has one point in each of a run of frames, so frame places number its points.
-    return with_totals(chains, ["component"], *totals).selectExpr(
-        "* EXCEPT (node, component, head)",
-        "struct(head.record_id, head.object_index, head.frame_time AS started_at) AS track",
-        "node.place - head.place AS chain_index",
+    return (
+        chains.withColumn("track", F.struct("head.record_id", "head.object_index", "started_at"))
+        .withColumn("chain_index", F.col("node.place") - F.col("head.place"))
+        .drop("node", "component", "head", "started_at")
     )
 
 
-def group_simultaneous_tracks(tracks: DataFrame, *summaries: str) -> DataFrame:
+def group_simultaneous_tracks(tracks: DataFrame, *summaries: Column) -> DataFrame:
     """One row per track, with the given aggregates and the ``component`` of tracks it belongs to.
 
     Tracks of different cameras match if enough of their points coincide, and a component is
     everything that matches connect.
     """
-    node = struct("floor_id", "track.started_at", "track.record_id", "track.object_index")
-    named = tracks.selectExpr("*", f"{node} AS node", "unix_micros(frame_time) AS micros")
-    spots = named.groupBy("floor_id", "camera_id", "node", "micros", "x", "y")
+    timed = tracks.withColumn("micros", F.unix_micros("frame_time"))
+    spots = timed.groupBy(*VIEW, "track", "micros", "x", "y").agg(F.count("*").alias("weight"))
     matches = (
-        coinciding(materialize(spots.agg(F.expr("count(*) AS weight"))), "<")
-        .groupBy(*exprs("a.node AS track_a", "b.node AS track_b"))
-        .agg(F.expr("sum(double(a.weight) * b.weight) AS coincidences"))
-        .where(f"coincidences >= {MIN_MATCHING_POINTS}")
-        .selectExpr("track_a AS a", "track_b AS b")
+        coinciding(materialize(spots), operator.lt)
+        .groupBy(_track_node("a.track").alias("from"), _track_node("b.track").alias("to"))
+        .agg(F.sum(F.col("a.weight").cast("double") * F.col("b.weight")).alias("coincidences"))
+        .where(F.col("coincidences") >= MIN_MATCHING_POINTS)
+        .withColumnsRenamed({"from": "a", "to": "b"})
     )
-    nodes = named.groupBy("node", "track", "floor_id", "camera_id").agg(*exprs(*summaries))
+    nodes = timed.groupBy("track", *VIEW).agg(*summaries).withColumn("node", _track_node("track"))
     return with_components(nodes, matches).drop("node")
 
 
 def stitch_tracks(tracks: DataFrame) -> DataFrame:
     """Each track with the group of tracks that overlapping cameras keep of the same object."""
     groups = with_totals(
-        group_simultaneous_tracks(tracks, "max(frame_time) AS ended_at"),
+        group_simultaneous_tracks(tracks, F.max("frame_time").alias("ended_at")),
         ["component"],
-        "min(track) AS head",
-        "count(*) AS group_tracks",
-        "count(DISTINCT camera_id) AS group_cameras",
-        "min(track.started_at) AS group_started_at",
-        "max(ended_at) AS group_ended_at",
+        F.min("track").alias("head"),
+        F.count("*").alias("group_tracks"),
+        F.count_distinct("camera_id").alias("group_cameras"),
+        F.min("track.started_at").alias("group_started_at"),
+        F.max("ended_at").alias("group_ended_at"),
     )
     return groups.selectExpr(
         "track.record_id",
         "track.object_index",
-        "floor_id",
-        "camera_id",
+        *VIEW,
         "head.record_id AS group_record_id",
         "head.object_index AS group_object_index",
         "group_tracks",
@@ -115,12 +88,35 @@ def stitch_tracks(tracks: DataFrame) -> DataFrame:
     )
 
 
-def _point_node(place: str, record_id: str, object_index: str, frame_time: str) -> str:
-    """A point as a graph node that sorts next to the points of its camera's neighbouring frames."""
-    return struct(
-        "xxhash64(camera_id, floor_id) AS view",
-        f"{place} AS place",
-        f"{record_id} AS record_id",
-        f"{object_index} AS object_index",
-        f"{frame_time} AS frame_time",
+def _linked_points(distinct: DataFrame) -> DataFrame:
+    """Each untracked point as a ``node``, and the ``predecessor`` that it is linked to, if any."""
+    untracked = sorted_points("objects", keep=lambda detection: ~is_tracked(detection["id"]))
+    frames = scan(
+        distinct.select(*VIEW, *ORDER_IN_CAMERA, untracked.alias("points")),
+        VIEW,
+        ORDER_IN_CAMERA,
+        place=rows_before(),
+        previous=previous_row("record_id", "frame_time", "points"),
     )
+    follows = micros_between("previous.frame_time", "frame_time") <= MAX_LINK_PAUSE
+    looking_back = nearest_point(F.col("previous.points"), F.col("point"), MAX_LINK_DISTANCE)
+    looking_ahead = nearest_point(F.col("points"), F.col("nearest"), MAX_LINK_DISTANCE)
+    is_mutual = F.isnotnull("nearest") & (
+        looking_ahead["object_index"] == F.col("point.object_index")
+    )
+    # The leading fields make the points of neighbouring frames sort next to each other.
+    view, place_before = F.xxhash64(*VIEW).alias("view"), (F.col("place") - 1).alias("place")
+    node = F.struct(view, "place", "record_id", "point.object_index")
+    predecessor = F.struct(view, place_before, "previous.record_id", "nearest.object_index")
+    return (
+        frames.withColumn("point", F.explode("points"))
+        .withColumn("nearest", evaluated_once(F.when(follows, looking_back)))
+        .withColumns({"node": node, "predecessor": F.when(is_mutual, predecessor)})
+        .select(*VIEW, *ORDER_IN_CAMERA, "point.*", "node", "predecessor")
+    )
+
+
+def _track_node(track: str) -> Column:
+    """A track as a graph node that sorts next to its floor's simultaneous tracks."""
+    fields = (f"{track}.{name}" for name in ("started_at", "record_id", "object_index"))
+    return F.struct("floor_id", *fields)

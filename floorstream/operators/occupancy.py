@@ -1,23 +1,24 @@
 """How busy floors are over time. All of these count each distinct frame once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorstream.distributed.lookups import with_totals
 from floorstream.distributed.sequences import in_chunks, label_runs
-from floorstream.functions import exprs, struct
+from floorstream.functions import evaluated_once, struct_of
 from floorstream.functions.text import class_label
 from floorstream.functions.times import (
     DAY,
     MINUTE,
     SECOND,
     micros_between,
+    period_number,
     period_start,
     shifted,
     utc_date,
     utc_hour,
 )
-from floorstream.operators.frames import ORDER_IN_CAMERA, distinct_frames
+from floorstream.operators.frames import ORDER_IN_CAMERA, VIEW, distinct_frames
 from floorstream.storage.scratch import materialize
 
 TRAILING_SPAN = 59 * MINUTE
@@ -32,27 +33,28 @@ def occupancy_by_minute(frames: DataFrame) -> DataFrame:
     ``occupancy`` adds up each camera's mean count, so a higher frame rate adds no weight. Minutes
     without frames have no row and don't count as zero.
     """
-    minute = f"{period_start('frame_time', MINUTE)} AS minute_start"
     minutes = (
         distinct_frames(frames)
-        .groupBy(*exprs("floor_id", minute, "camera_id"))
-        .agg(*exprs("count(*) AS frames", "avg(object_count) AS mean", "max(object_count) AS peak"))
+        .groupBy(*VIEW, period_start("frame_time", MINUTE).alias("minute_start"))
+        .agg(
+            F.count("*").alias("frames"),
+            F.avg("object_count").alias("mean_count"),
+            F.max("object_count").alias("peak_count"),
+        )
         .groupBy("floor_id", "minute_start")
         .agg(
-            *exprs(
-                "count(*) AS cameras",
-                "sum(frames) AS frames",
-                "sum(mean) AS occupancy",
-                "max(peak) AS peak_count",
-            )
+            F.count("*").alias("cameras"),
+            F.sum("frames").alias("frames"),
+            F.sum("mean_count").alias("occupancy"),
+            F.max("peak_count").alias("peak_count"),
         )
     )
-    trailing = f"""avg(occupancy) OVER (
-        PARTITION BY floor_id, chunk ORDER BY unix_micros(minute_start)
-        RANGE BETWEEN {TRAILING_SPAN} PRECEDING AND CURRENT ROW)"""
+    micros = F.unix_micros("minute_start")
+    by_day = Window.partitionBy("floor_id", "chunk").orderBy(micros)
+    trailing = F.avg("occupancy").over(by_day.rangeBetween(-TRAILING_SPAN, Window.currentRow))
     return (
-        in_chunks(minutes, "unix_micros(minute_start)", DAY, look_back=TRAILING_SPAN)
-        .selectExpr("*", f"{trailing} AS trailing_occupancy")
+        in_chunks(minutes, micros, DAY, look_back=TRAILING_SPAN)
+        .withColumn("trailing_occupancy", trailing)
         .where("at_home")
         .drop("chunk", "at_home")
     )
@@ -60,43 +62,33 @@ def occupancy_by_minute(frames: DataFrame) -> DataFrame:
 
 def traffic_rollup(frames: DataFrame) -> DataFrame:
     """Daily traffic per camera, floor, location and for the estate; ``ALL`` marks a summed id."""
-    levels = ["frame_day", "location_id", "floor_id", "camera_id"]
-    when = (f"{utc_date('frame_time')} AS frame_day", f"{period_start('frame_time', MINUTE)} AS at")
+    ids = ["location_id", "floor_id", "camera_id"]
+    counts = ["frames", "empty_frames", "detections"]
     per_minute = (
         distinct_frames(frames)
-        .groupBy(*exprs(*when, *levels[1:]))
+        .withColumn("frame_day", utc_date("frame_time"))
+        .groupBy("frame_day", period_number("frame_time", MINUTE).alias("minute"), *ids)
         .agg(
-            *exprs(
-                "count(*) AS frames",
-                "count_if(object_count = 0) AS empty_frames",
-                "sum(object_count) AS detections",
-            )
+            F.count("*").alias("frames"),
+            F.count_if(F.col("object_count") == 0).alias("empty_frames"),
+            F.sum("object_count").alias("detections"),
         )
     )
-    counts = ("frames", "empty_frames", "detections")
-    return (
-        per_minute.groupingSets([levels[:depth] for depth in (1, 2, 3, 4)], *levels)
-        .agg(
-            *exprs(
-                *(f"sum({name}) AS {name}" for name in counts),
-                "count(DISTINCT camera_id) AS cameras",
-                "count(DISTINCT at) AS active_minutes",
-            )
-        )
-        .selectExpr(
-            "frame_day",
-            """CASE
-                WHEN camera_id IS NOT NULL THEN 'camera'
-                WHEN floor_id IS NOT NULL THEN 'floor'
-                WHEN location_id IS NOT NULL THEN 'location'
-                ELSE 'estate'
-            END AS scope""",
-            *(f"coalesce({name}, 'ALL') AS {name}" for name in levels[1:]),
-            *counts,
-            "cameras",
-            "active_minutes",
-        )
+    scopes = [["frame_day", *ids[:depth]] for depth in range(len(ids) + 1)]
+    rolled_up = per_minute.groupingSets(scopes, "frame_day", *ids).agg(
+        *(F.sum(name).alias(name) for name in counts),
+        F.count_distinct("camera_id").alias("cameras"),
+        F.count_distinct("minute").alias("active_minutes"),
     )
+    scope = (
+        F.when(F.isnotnull("camera_id"), "camera")
+        .when(F.isnotnull("floor_id"), "floor")
+        .when(F.isnotnull("location_id"), "location")
+        .otherwise("estate")
+    )
+    return rolled_up.select(
+        "frame_day", scope.alias("scope"), *ids, *counts, "cameras", "active_minutes"
+    ).fillna("ALL", ids)
 
 
 def weekly_profile(frames: DataFrame) -> DataFrame:
@@ -106,41 +98,41 @@ def weekly_profile(frames: DataFrame) -> DataFrame:
     row per distinct count and not one per frame. Weekday 1 is Monday.
     """
     slot = ["floor_id", "weekday", "hour_of_day"]
-    when = (f"{utc_date('frame_time')} AS day", f"{utc_hour('frame_time')} AS hour_of_day")
     tally = materialize(
         distinct_frames(frames)
-        .groupBy(*exprs("floor_id", *when, "object_count"))
-        .agg(F.expr("count(*) AS seen"))
-        .selectExpr("*", "weekday(day) + 1 AS weekday")
+        .withColumns({"day": utc_date("frame_time"), "hour_of_day": utc_hour("frame_time")})
+        .groupBy("floor_id", "day", "hour_of_day", "object_count")
+        .agg(F.count("*").alias("seen"))
+        .withColumn("weekday", F.weekday("day") + 1)
     )
-    in_slot = f"PARTITION BY {', '.join(slot)}"
+
+    def percentile(percent: int) -> Column:
+        is_reached = 100 * F.col("so_far") >= percent * F.col("total")
+        return F.min(F.when(is_reached, F.col("object_count")))
+
+    in_slot = Window.partitionBy(*slot)
     statistics = (
         tally.groupBy(*slot, "object_count")
-        .agg(F.expr("sum(seen) AS seen"))
-        .selectExpr(
-            "*",
-            f"sum(seen) OVER ({in_slot} ORDER BY object_count) AS so_far",
-            f"sum(seen) OVER ({in_slot}) AS total",
-        )
+        .agg(F.sum("seen").alias("seen"))
+        .withColumn("so_far", F.sum("seen").over(in_slot.orderBy("object_count")))
+        .withColumn("total", F.sum("seen").over(in_slot))
         .groupBy(*slot)
         .agg(
-            *exprs(
-                "sum(seen) AS frames",
-                "sum(seen * object_count) / sum(seen) AS mean_count",
-                "min(if(100 * so_far >= 50 * total, object_count, NULL)) AS median_count",
-                "min(if(100 * so_far >= 95 * total, object_count, NULL)) AS p95_count",
-            )
+            F.sum("seen").alias("frames"),
+            (F.sum(F.col("seen") * F.col("object_count")) / F.sum("seen")).alias("mean_count"),
+            percentile(50).alias("median_count"),
+            percentile(95).alias("p95_count"),
         )
     )
-    days = tally.groupBy(*slot).agg(F.expr("count(DISTINCT day) AS observed_days"))
+    days = tally.groupBy(*slot).agg(F.count_distinct("day").alias("observed_days"))
     return (
         tally.select("floor_id")
         .distinct()
-        .selectExpr("*", "explode(sequence(1, 7)) AS weekday")
-        .selectExpr("*", "explode(sequence(0, 23)) AS hour_of_day")
+        .withColumn("weekday", F.explode(F.sequence(F.lit(1), F.lit(7))))
+        .withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(23))))
         .join(statistics.join(days, slot), slot, "left")
         .fillna(0, ["frames", "observed_days"])
-        .selectExpr(*slot, "frames", "observed_days", "mean_count", "median_count", "p95_count")
+        .select(*slot, "frames", "observed_days", "mean_count", "median_count", "p95_count")
     )
 
 
@@ -150,20 +142,18 @@ def snapshots(frames: DataFrame) -> DataFrame:
     Each frame is offered to the two ticks at which it could show, so no as-of join is needed.
     """
     first_tick = period_start(shifted("frame_time", TICK - 1), TICK)
-    ticks = ", ".join(shifted(first_tick, later * TICK) for later in range(TICKS_SHOWN))
+    ticks = F.array(*(shifted(first_tick, later * TICK) for later in range(TICKS_SHOWN)))
     return (
         distinct_frames(frames)
-        .selectExpr("*", f"explode(array({ticks})) AS tick")
-        .groupBy("tick", "floor_id", "camera_id")
-        .agg(F.expr(f"max({struct(*ORDER_IN_CAMERA, 'object_count')}) AS shown"))
+        .withColumn("tick", F.explode(ticks))
+        .groupBy("tick", *VIEW)
+        .agg(F.max(F.struct(*ORDER_IN_CAMERA, "object_count")).alias("shown"))
         .groupBy("floor_id", "tick")
         .agg(
-            *exprs(
-                "count(*) AS cameras",
-                "sum(shown.object_count) AS detections",
-                "min(shown.frame_time) AS oldest_frame_time",
-                "max(shown.frame_time) AS newest_frame_time",
-            )
+            F.count("*").alias("cameras"),
+            F.sum("shown.object_count").alias("detections"),
+            F.min("shown.frame_time").alias("oldest_frame_time"),
+            F.max("shown.frame_time").alias("newest_frame_time"),
         )
     )
 
@@ -171,66 +161,67 @@ def snapshots(frames: DataFrame) -> DataFrame:
 def crowding_episodes(
     frames: DataFrame, crowd: int = 5, max_pause: int = 5 * SECOND, min_frames: int = 3
 ) -> DataFrame:
-    """The stretches in which every frame of a camera shows at least ``crowd`` objects."""
-    view = ("floor_id", "camera_id")
+    """The stretches in which every frame of a view shows at least ``crowd`` objects."""
+    both_crowded = F.least("previous.object_count", "object_count") >= crowd
     stretches = label_runs(
-        distinct_frames(frames).selectExpr(*view, *ORDER_IN_CAMERA, "object_count"),
-        view,
+        distinct_frames(frames).select(*VIEW, *ORDER_IN_CAMERA, "object_count"),
+        VIEW,
         ORDER_IN_CAMERA,
         compared=("frame_time", "object_count"),
-        continues=f"""least(previous.object_count, object_count) >= {crowd}
-            AND {micros_between("previous.frame_time", "frame_time")} <= {max_pause}""",
-        name="record_id",
+        continues=both_crowded & (micros_between("previous.frame_time", "frame_time") <= max_pause),
+        name=F.col("record_id"),
     )
     return (
-        stretches.where(f"object_count >= {crowd}")
-        .groupBy(*exprs("run AS first_record_id", *view))
+        stretches.where(F.col("object_count") >= crowd)
+        .groupBy(F.col("run").alias("first_record_id"), *VIEW)
         .agg(
-            *exprs(
-                "min(frame_time) AS started_at",
-                "max(frame_time) AS ended_at",
-                "count(*) AS frames",
-                "max(object_count) AS peak_count",
-                "avg(object_count) AS mean_count",
-            )
+            F.min("frame_time").alias("started_at"),
+            F.max("frame_time").alias("ended_at"),
+            F.count("*").alias("frames"),
+            F.max("object_count").alias("peak_count"),
+            F.avg("object_count").alias("mean_count"),
         )
-        .where(f"frames >= {min_frames}")
+        .where(F.col("frames") >= min_frames)
     )
 
 
 def class_mix(frames: DataFrame) -> DataFrame:
     """Detections per floor, UTC day, object class and event type, and the frames showing them."""
-    kind = struct(
-        f"coalesce({class_label('detection.type')}, 'unknown') AS object_type",
-        f"coalesce({class_label('detection.event_type.type')}, 'unknown') AS event_type",
-    )
-    day = f"{utc_date('frame_time')} AS frame_day"
+
+    def kind_of(detection: Column) -> Column:
+        unknown = F.lit("unknown")
+        return struct_of(
+            object_type=F.coalesce(class_label(detection["type"]), unknown),
+            event_type=F.coalesce(class_label(detection["event_type"]["type"]), unknown),
+        )
+
+    day = ["floor_id", "frame_day"]
     # Counting within the frame first spares a distinct count of frames, and its shuffle.
+    in_frame = F.size("kinds") - F.size(F.array_remove("kinds", F.col("kind")))
     mix = (
         distinct_frames(frames, "type", "event_type")
-        .selectExpr("floor_id", day, f"transform(objects, detection -> {kind}) AS kinds")
-        .selectExpr("*", "explode(array_distinct(kinds)) AS kind")
-        .groupBy("floor_id", "frame_day", "kind.object_type", "kind.event_type")
-        .agg(
-            *exprs(
-                "sum(size(kinds) - size(array_remove(kinds, kind))) AS detections",
-                "count(*) AS frames",
-            )
-        )
-    )
-    return with_totals(mix, ["floor_id", "frame_day"], "sum(detections) AS total").selectExpr(
-        "* EXCEPT (total)", "detections / total AS share"
+        .withColumn("frame_day", utc_date("frame_time"))
+        .withColumn("kinds", evaluated_once(F.transform("objects", kind_of)))
+        .withColumn("kind", F.explode(F.array_distinct("kinds")))
+        .groupBy(*day, "kind.object_type", "kind.event_type")
+        .agg(F.sum(in_frame).alias("detections"), F.count("*").alias("frames"))
     )
+    totalled = with_totals(mix, day, F.sum("detections").alias("total"))
+    return totalled.withColumn("share", F.col("detections") / F.col("total")).drop("total")
 
 
 def hourly_detections(frames: DataFrame, *keys: str) -> DataFrame:
-    """Per key (SQL on a frame), ``detections`` in all and ``by_hour`` of the UTC day, a list of 24."""
-    by_hour = ", ".join(f"sum(if(hour = {hour}, seen, 0))" for hour in range(24))
-    hourly = (
+    """``detections`` in all and ``by_hour`` of the UTC day, a list of 24, for each key.
+
+    A key is a column of a valid frame, or ``frame_day``.
+    """
+    hour, seen = F.col("hour"), F.col("seen")
+    by_hour = F.array(*(F.zeroifnull(F.sum(F.when(hour == h, seen))) for h in range(24)))
+    return (
         distinct_frames(frames)
-        .groupBy(*exprs(*keys, f"{utc_hour('frame_time')} AS hour"))
-        .agg(F.expr("sum(object_count) AS seen"))
-    )
-    return hourly.groupBy(*hourly.columns[: len(keys)]).agg(
-        *exprs("sum(seen) AS detections", f"array({by_hour}) AS by_hour")
+        .withColumn("frame_day", utc_date("frame_time"))
+        .groupBy(*keys, utc_hour("frame_time").alias("hour"))
+        .agg(F.sum("object_count").alias("seen"))
+        .groupBy(*keys)
+        .agg(F.sum(seen).alias("detections"), by_hour.alias("by_hour"))
     )

@@ -1,5 +1,6 @@
 """The ground that each camera watches, and what several cameras see twice."""
 
+import operator
 from fractions import Fraction
 
 import numpy as np
@@ -8,11 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorstream.distributed.lookups import attach, with_totals
-from floorstream.distributed.proximity import near_pairs
-from floorstream.functions import exprs
+from floorstream.distributed.proximity import Comparison, near_pairs
 from floorstream.functions.geometry import cell, distance
-from floorstream.functions.times import MILLISECOND
-from floorstream.operators.frames import POINT_NAME, distinct_frames, points, valid_frames
+from floorstream.functions.times import MILLISECOND, floor_div
+from floorstream.operators.frames import POINT_NAME, VIEW, distinct_frames, points, valid_frames
 from floorstream.storage.scratch import materialize
 
 # Two cameras report the same object if their points agree this closely in time and space.
@@ -22,44 +22,49 @@ SAME_PLACE = 0.3
 POSITIONS_PER_TASK = 200_000
 CAMERAS_PER_TASK = 256
 
-_VIEW = ("floor_id", "camera_id")
+# A square of this many cells a side fits the 64 bits of one mask.
+_BLOCK_SIDE = 8
+_SPOT = ["micros", *VIEW, "x", "y"]
+_COVERAGE = """
+    floor_id string, camera_id string, positions bigint, min_x double, max_x double,
+    min_y double, max_y double, hull_area double, hull_perimeter double"""
 
 
-def coinciding(spots: DataFrame, comparison: str) -> DataFrame:
+def coinciding(spots: DataFrame, comparison: Comparison) -> DataFrame:
     """The pairs ``a``, ``b`` of a floor's spots at the same place and moment, and their distance.
 
     A spot has ``camera_id``, ``micros``, ``x`` and ``y``. The cameras of a pair satisfy the
-    comparison: ``!=`` gives each pair in both orders, ``<`` in one.
+    comparison: ``operator.ne`` gives each pair in both orders, ``operator.lt`` in one.
     """
     reach = {"micros": SAME_MOMENT, "x": SAME_PLACE, "y": SAME_PLACE}
     return (
         near_pairs(spots, spots, ["floor_id"], reach, across=("camera_id", comparison))
-        .selectExpr("*", f"{distance('a', 'b')} AS distance")
-        .where(f"distance <= {SAME_PLACE}D")
+        .withColumn("distance", distance("a", "b"))
+        .where(F.col("distance") <= SAME_PLACE)
     )
 
 
 def cross_camera_matches(frames: DataFrame) -> DataFrame:
     """The points that another camera reports too, with the number of candidates and the nearest.
 
-    A frozen camera repeats one point without end, so equal points are searched for only once.
+    A frozen camera repeats one point without end. So equal points form one spot, which is searched
+    for once, and only the rare spots of several points are joined back to their points.
     """
-    spot = [*_VIEW, "micros", "x", "y"]
     located = materialize(
-        points(distinct_frames(frames, "world_coordinates")).selectExpr(
-            *_VIEW, "unix_micros(frame_time) AS micros", "x", "y", "record_id", "object_index"
-        )
+        points(distinct_frames(frames, "world_coordinates"))
+        .withColumn("micros", F.unix_micros("frame_time"))
+        .select(*_SPOT, F.struct(*POINT_NAME).alias("name"))
     )
-    spots = located.groupBy(*spot).agg(*exprs("count(*) AS weight", f"min({POINT_NAME}) AS name"))
-    nearest = "min(struct(distance, b.name, b.camera_id)) AS nearest"
-    matched = (
-        coinciding(materialize(spots), "!=")
-        .groupBy("a.micros", "floor_id", "a.camera_id", "a.x", "a.y")
-        .agg(*exprs("sum(b.weight) AS candidates", nearest))
+    spots = located.groupBy(*_SPOT).agg(F.count("*").alias("weight"), F.min("name").alias("name"))
+    nearest = F.min(F.struct("distance", "b.name", "b.camera_id"))
+    matched = materialize(
+        coinciding(materialize(spots), operator.ne)
+        .groupBy("a.micros", "floor_id", "a.camera_id", "a.x", "a.y", "a.weight", "a.name")
+        .agg(F.sum("b.weight").alias("candidates"), nearest.alias("nearest"))
     )
-    return attach(located, matched, spot).selectExpr(
-        "record_id",
-        "object_index",
+    repeated = attach(located, matched.where("weight > 1").drop("name"), _SPOT)
+    return repeated.unionByName(matched.where("weight = 1")).selectExpr(
+        "name.*",
         "floor_id",
         "candidates",
         "nearest.name.record_id AS match_record_id",
@@ -76,38 +81,35 @@ def footprint_overlap(frames: DataFrame, size: float = 1) -> DataFrame:
     block meet. A block that very many cameras share, such as the one at (0, 0), is salted.
     """
     block = ["floor_id", "block_x", "block_y"]
-    masks = (
-        points(valid_frames(frames, "world_coordinates"))
-        .selectExpr(*_VIEW, *cell(size))
-        .groupBy(*exprs(*_VIEW, "cell_x >> 3 AS block_x", "cell_y >> 3 AS block_y"))
-        .agg(F.expr("bit_or(shiftleft(1L, int((cell_x & 7) * 8 + (cell_y & 7)))) AS mask"))
-    )
-    masks = with_totals(masks, block, f"ceil(count(*) / {CAMERAS_PER_TASK}) AS salts")
-    side_a = masks.selectExpr(
-        *block, "camera_id AS camera_a", "mask AS a", "pmod(xxhash64(camera_id), salts) AS salt"
-    )
-    side_b = masks.selectExpr(
-        *block, "camera_id AS camera_b", "mask AS b", "explode(sequence(0, salts - 1)) AS salt"
-    )
+    salts = F.ceil(F.count("*") / CAMERAS_PER_TASK).alias("salts")
+    masks = with_totals(_footprint_masks(frames, size), block, salts)
+    own_salt = F.pmod(F.xxhash64("camera_id"), "salts")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    side_a = masks.select(*block, own_salt, "camera_id", "mask")
+    side_b = masks.select(*block, every_salt, "camera_id", "mask")
+    on = [*block, "salt"]
     pairs = (
-        side_a.join(side_b, [*block, "salt"])
-        .where("camera_a < camera_b AND (a & b) != 0")
+        side_a.toDF(*on, "camera_a", "mask_a")
+        .join(side_b.toDF(*on, "camera_b", "mask_b"), on)
+        .withColumn("shared", F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b"))))
+        .where("camera_a < camera_b AND shared > 0")
         .groupBy("floor_id", "camera_a", "camera_b")
-        .agg(F.expr("sum(bit_count(a & b)) AS shared_cells"))
+        .agg(F.sum("shared").alias("shared_cells"))
     )
-    sizes = masks.groupBy(*_VIEW).agg(F.expr("sum(bit_count(mask))"))
-    for side in "ab":
-        key = ["floor_id", f"camera_{side}"]
-        pairs = pairs.join(sizes.toDF(*key, f"cells_{side}"), key)
-    return pairs.selectExpr(
-        "floor_id",
-        "camera_a",
-        "camera_b",
-        "cells_a",
-        "cells_b",
-        "shared_cells",
-        "shared_cells / (cells_a + cells_b - shared_cells) AS jaccard",
-        "shared_cells / least(cells_a, cells_b) AS containment",
+    sizes = masks.groupBy(*VIEW).agg(F.sum(F.bit_count("mask")))
+    return (
+        pairs.join(sizes.toDF("floor_id", "camera_a", "cells_a"), ["floor_id", "camera_a"])
+        .join(sizes.toDF("floor_id", "camera_b", "cells_b"), ["floor_id", "camera_b"])
+        .selectExpr(
+            "floor_id",
+            "camera_a",
+            "camera_b",
+            "cells_a",
+            "cells_b",
+            "shared_cells",
+            "shared_cells / (cells_a + cells_b - shared_cells) AS jaccard",
+            "shared_cells / least(cells_a, cells_b) AS containment",
+        )
     )
 
 
@@ -117,19 +119,27 @@ def coverage_areas(frames: DataFrame) -> DataFrame:
     The hull of all positions is the hull of the hulls of any parts of them. So a camera's positions
     are salted into parts of bounded size, and only the parts' corners come together.
     """
-    positions = (
-        points(valid_frames(frames, "local_coordinates"), "local_coordinates")
-        .selectExpr(*_VIEW, "x", "y")
-        .distinct()
-    )
-    counted = with_totals(positions, _VIEW, "count(*) AS positions")
-    salt = f"pmod(xxhash64(x, y), ceil(positions / {POSITIONS_PER_TASK}))"
-    corners = counted.groupBy(*exprs(*_VIEW, salt)).applyInPandas(_hull_corners, counted.schema)
-    return corners.groupBy(*_VIEW).applyInPandas(
-        _measure_hull,
-        """floor_id string, camera_id string, positions bigint, min_x double, max_x double,
-           min_y double, max_y double, hull_area double, hull_perimeter double""",
+    located = points(valid_frames(frames, "local_coordinates"), "local_coordinates")
+    positions = located.select(*VIEW, "x", "y").distinct()
+    counted = with_totals(positions, VIEW, F.count("*").alias("positions"))
+    parts = F.ceil(F.col("positions") / POSITIONS_PER_TASK)
+    corners = (
+        counted.where(parts > 1)
+        .groupBy(*VIEW, F.pmod(F.xxhash64("x", "y"), parts))
+        .applyInPandas(_hull_corners, counted.schema)
     )
+    outlines = counted.where(parts == 1).unionByName(corners)
+    return outlines.groupBy(*VIEW).applyInPandas(_measure_hull, _COVERAGE)
+
+
+def _footprint_masks(frames: DataFrame, size: float) -> DataFrame:
+    """Per view and block of cells, a ``mask`` with a bit for each cell that holds a point."""
+    x, y = cell(size)
+    bit = F.pmod(x, _BLOCK_SIDE) * _BLOCK_SIDE + F.pmod(y, _BLOCK_SIDE)
+    mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit.cast("int")))
+    block = (floor_div(x, _BLOCK_SIDE).alias("block_x"), floor_div(y, _BLOCK_SIDE).alias("block_y"))
+    located = points(valid_frames(frames, "world_coordinates"))
+    return located.groupBy(*VIEW, *block).agg(mask.alias("mask"))
 
 
 def _hull_corners(positions: pd.DataFrame) -> pd.DataFrame:
@@ -154,11 +164,11 @@ def _measure_hull(positions: pd.DataFrame) -> pd.DataFrame:
     x, y = hull["x"].to_numpy(), hull["y"].to_numpy()
     next_x, next_y = np.roll(x, -1), np.roll(y, -1)
     # Exact arithmetic, because a single far-off corner makes these products cancel out.
-    area = sum(
+    twice_the_area = sum(
         Fraction(x0) * Fraction(y1) - Fraction(x1) * Fraction(y0)
         for x0, y0, x1, y1 in zip(x, y, next_x, next_y, strict=True)
-    ) / 2
-    camera = hull[["floor_id", "camera_id", "positions"]].iloc[0]
-    perimeter = np.hypot(next_x - x, next_y - y).sum()
+    )
+    area, perimeter = float(twice_the_area / 2), np.hypot(next_x - x, next_y - y).sum()
+    view = (hull[name].iloc[0] for name in (*VIEW, "positions"))
     extent = (x.min(), x.max(), y.min(), y.max())
-    return pd.DataFrame([(*camera, *extent, float(area) if area >= 1e-9 else 0.0, perimeter)])
+    return pd.DataFrame([(*view, *extent, area if area >= 1e-9 else 0.0, perimeter)])

@@ -4,10 +4,11 @@ Bad input never stops a job and is never dropped here: every row comes out, and
 why it can't be used, or is null if it can.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorstream import schema
+from floorstream.functions import evaluated_once
 from floorstream.functions.times import parse_instant
 
 EMPTY = "empty"
@@ -25,16 +26,16 @@ _JSON_READ_OPTIONS = {
     "allowSingleQuotes": "false",
 }
 
-# The frame columns under their JSON names.
-JSON_FIELDS = (
-    "version",
-    "frame_id AS id",
-    "frame_time AS timestamp",
-    "location",
-    "sensor",
-    "analytics_module AS analyticsModule",
-    "objects",
-)
+# Each field of a JSON frame, and the column that holds it.
+JSON_FIELDS = {
+    "version": "version",
+    "id": "frame_id",
+    "timestamp": "frame_time",
+    "location": "location",
+    "sensor": "sensor",
+    "analyticsModule": "analytics_module",
+    "objects": "objects",
+}
 
 
 def read_frames(messages: DataFrame, fields: str = schema.JSON_FRAME) -> DataFrame:
@@ -61,27 +62,25 @@ def parse_frames(records: DataFrame, fields: str = schema.JSON_FRAME) -> DataFra
     field of the wrong type, is ``corrupt``. ``parsed`` means nothing in either case.
     """
     parse = F.from_json("value", f"{fields}, _unreadable string", _JSON_READ_OPTIONS)
-    # Filters can't be pushed through a generator, so none of them repeats the parse.
-    return records.withColumn("parsed", F.explode(F.array(parse))).selectExpr(
-        "*",
-        f"""CASE
-            WHEN parsed IS NULL THEN '{EMPTY}'
-            WHEN parsed._unreadable IS NOT NULL OR NOT is_valid_utf8(value) THEN '{CORRUPT}'
-        END AS reason""",
-    )
+    is_corrupt = F.isnotnull("parsed._unreadable") | ~F.is_valid_utf8("value")
+    reason = F.when(F.isnull("parsed"), EMPTY).when(is_corrupt, CORRUPT)
+    return records.withColumn("parsed", evaluated_once(parse)).withColumn("reason", reason)
 
 
 def event_time(parsed: DataFrame) -> DataFrame:
     """Add ``frame_time`` from ``timestamp``, else ``@timestamp``; a non-time is ``corrupt``."""
-    frame_time = parse_instant("coalesce(parsed.timestamp, parsed.`@timestamp`)")
-    timed = parsed.withColumn("frame_time", F.expr(frame_time))
-    return reject(timed, has_unreadable_time("parsed"), CORRUPT)
+    frame = F.col("parsed")
+    frame_time = parse_instant(F.coalesce(frame["timestamp"], frame["@timestamp"]))
+    return reject(parsed.withColumn("frame_time", frame_time), has_unreadable_time(frame), CORRUPT)
+
+
+def has_unreadable_time(frame: Column) -> Column:
+    """Whether either time field of a parsed frame holds something that is no time."""
 
+    def is_no_time(text: Column) -> Column:
+        return text.isNotNull() & parse_instant(text).isNull()
 
-def has_unreadable_time(frame: str) -> str:
-    """SQL: whether either time field of a parsed frame holds something that is no time."""
-    texts = (f"{frame}.timestamp", f"{frame}.`@timestamp`")
-    return " OR ".join(f"({text} IS NOT NULL AND {parse_instant(text)} IS NULL)" for text in texts)
+    return is_no_time(frame["timestamp"]) | is_no_time(frame["@timestamp"])
 
 
 def flatten_frames(parsed: DataFrame) -> DataFrame:
@@ -98,9 +97,9 @@ def flatten_frames(parsed: DataFrame) -> DataFrame:
     )
 
 
-def reject(rows: DataFrame, condition: str, reason: str) -> DataFrame:
-    """Give a reason to the rows that meet an SQL condition and have none yet."""
-    return rows.withColumn("reason", F.expr(f"coalesce(reason, if({condition}, '{reason}', NULL))"))
+def reject(rows: DataFrame, condition: Column, reason: str) -> DataFrame:
+    """Give a reason to the rows that meet a condition and have none yet."""
+    return rows.withColumn("reason", F.coalesce("reason", F.when(condition, reason)))
 
 
 def accepted(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from floorstream import schema
 from floorstream.distributed.lookups import attach
-from floorstream.functions import exprs
 from floorstream.functions.text import canonical_id, has_login
 from floorstream.operators.parsing import accepted, read_frames
 from floorstream.storage.scratch import materialize
@@ -32,18 +31,19 @@ def id_spellings(frames: DataFrame) -> DataFrame:
     ``canonical_id`` is null for a text that is no UUID. ``spellings`` counts the texts of the same
     kind that lead to the same key.
     """
-    ids = "'location', location.id, 'floor', location.floor, 'camera', sensor.id"
+    ids = frames.select("location.id", "location.floor", "sensor.id")
     spelled = materialize(
-        frames.selectExpr(f"stack(3, {ids}) AS (kind, raw_id)")
+        ids.toDF("location", "floor", "camera")
+        .unpivot(ids=[], values=None, variableColumnName="kind", valueColumnName="raw_id")
         .where("raw_id IS NOT NULL")
         .groupBy("kind", "raw_id")
-        .agg(F.expr("count(*) AS frames"))
-        .selectExpr("*", f"{canonical_id('raw_id')} AS canonical_id")
+        .agg(F.count("*").alias("frames"))
+        .withColumn("canonical_id", canonical_id("raw_id"))
     )
     key = ["kind", "canonical_id"]
     uuids, others = spelled.where("canonical_id IS NOT NULL"), spelled.where("canonical_id IS NULL")
     return (
-        attach(uuids, uuids.groupBy(*key).agg(F.expr("count(*) AS spellings")), key)
+        attach(uuids, uuids.groupBy(*key).agg(F.count("*").alias("spellings")), key)
         .unionByName(others, allowMissingColumns=True)
         .select("kind", "raw_id", "canonical_id", "frames", "spellings")
     )
@@ -52,21 +52,19 @@ def id_spellings(frames: DataFrame) -> DataFrame:
 def exposed_logins(messages: DataFrame) -> DataFrame:
     """The cameras, per server, whose ``sensor.uri`` holds a login. No address is returned."""
     # Read as a string, a list or an object would turn into JSON text that may look like a URL.
-    uri = "from_json(value, 'sensor struct<uri: variant>').sensor.uri"
-    exposed = f"schema_of_variant(uri) = 'STRING' AND {has_login('string(uri)')}"
+    uri = F.from_json("value", "sensor struct<uri: variant>")["sensor"]["uri"]
+    is_exposed = (F.schema_of_variant("uri") == "STRING") & has_login(F.col("uri").cast("string"))
     return (
         accepted(read_frames(messages))
-        .selectExpr("*", f"{canonical_id('sensor.id')} AS camera_id", f"{uri} AS uri")
+        .withColumns({"camera_id": canonical_id("sensor.id"), "uri": uri})
         .where("camera_id IS NOT NULL")
-        .selectExpr("topic", "camera_id", f"if({exposed}, received_at, NULL) AS exposed_at")
+        .withColumn("exposed_at", F.when(is_exposed, F.col("received_at")))
         .groupBy("topic", "camera_id")
         .agg(
-            *exprs(
-                "count(*) AS messages",
-                "count(exposed_at) AS exposed_messages",
-                "min(exposed_at) AS first_exposed_at",
-                "max(exposed_at) AS last_exposed_at",
-            )
+            F.count("*").alias("messages"),
+            F.count("exposed_at").alias("exposed_messages"),
+            F.min("exposed_at").alias("first_exposed_at"),
+            F.max("exposed_at").alias("last_exposed_at"),
         )
         .where("exposed_messages > 0")
     )
@@ -82,7 +80,7 @@ def field_census(messages: DataFrame) -> DataFrame:
     No built-in function walks JSON of unknown depth, so each Arrow batch is tallied in Python, and
     only those tallies are shuffled.
     """
-    tallies = messages.selectExpr("topic", "unix_micros(received_at)", "payload").mapInPandas(
+    tallies = messages.select("topic", F.unix_micros("received_at"), "payload").mapInPandas(
         _tally_paths,
         "topic string, path string, json_type string, found long, payloads long, earliest long",
     )
@@ -91,11 +89,9 @@ def field_census(messages: DataFrame) -> DataFrame:
     return (
         tallies.groupBy("topic", "path", "json_type")
         .agg(
-            *exprs(
-                "sum(found) AS occurrences",
-                "sum(payloads) AS messages",
-                "timestamp_micros(min(earliest)) AS first_received_at",
-            )
+            F.sum("found").alias("occurrences"),
+            F.sum("payloads").alias("messages"),
+            F.timestamp_micros(F.min("earliest")).alias("first_received_at"),
         )
         .withColumn("declared", F.col("path").isin(declared))
     )

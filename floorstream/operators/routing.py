@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorstream.functions import struct
-from floorstream.operators.frames import NO_FLOOR, QUARANTINE_FIELDS
+from floorstream.functions import evaluated_once, struct_of
+from floorstream.operators.frames import NO_FLOOR, quarantine_notice
 from floorstream.operators.parsing import JSON_FIELDS, JSON_WRITE_OPTIONS, reject
 from floorstream.schema import FLOOR_TOPIC_PREFIX, QUARANTINE, QUARANTINE_TOPIC
 
+_FRAME_OUTLINE = "timestamp timestamp, sensor struct<id: string>, objects array<struct<id: string>>"
+
 
 def route_by_floor(parsed: DataFrame) -> DataFrame:
     """Add each parsed frame's ``destination`` topic.
@@ -15,10 +17,10 @@ def route_by_floor(parsed: DataFrame) -> DataFrame:
     A readable frame only needs a floor; whether it is valid is for the floor's own job to decide.
     All other messages are destined for the quarantine topic.
     """
-    floor_topic = f"'{FLOOR_TOPIC_PREFIX}' || location.floor"
-    return reject(parsed, "location.floor IS NULL", NO_FLOOR).selectExpr(
-        "*", f"if(reason IS NULL, {floor_topic}, '{QUARANTINE_TOPIC}') AS destination"
-    )
+    floor_topic = F.concat(F.lit(FLOOR_TOPIC_PREFIX), "location.floor")
+    destination = F.when(F.isnull("reason"), floor_topic).otherwise(QUARANTINE_TOPIC)
+    checked = reject(parsed, F.isnull("location.floor"), NO_FLOOR)
+    return checked.withColumn("destination", destination)
 
 
 def routed_records(routed: DataFrame) -> DataFrame:
@@ -27,21 +29,36 @@ def routed_records(routed: DataFrame) -> DataFrame:
     A frame is keyed by its id and carries its declared fields and its topic as JSON. A quarantined
     message carries the reason in place of its payload, which may hold a login.
     """
-    frame, notice = (
-        F.to_json(F.expr(struct(*fields)), JSON_WRITE_OPTIONS)
-        for fields in ((*JSON_FIELDS, "destination AS topic"), QUARANTINE_FIELDS)
-    )
-    with_text = routed.withColumn("text", F.when(F.isnull("reason"), frame).otherwise(notice))
-    return with_text.selectExpr(
-        "record_id AS message_id",
-        "destination AS topic",
+    is_frame = F.isnull("reason")
+    frame = F.to_json(struct_of(**JSON_FIELDS, topic="destination"), JSON_WRITE_OPTIONS)
+    notice = F.to_json(quarantine_notice(), JSON_WRITE_OPTIONS)
+    return routed.select(
+        F.col("record_id").alias("message_id"),
+        F.col("destination").alias("topic"),
         "received_at",
-        "if(reason IS NULL, binary(string(frame_id)), NULL) AS message_key",
-        "binary(text) AS payload",
+        F.when(is_frame, F.col("frame_id").cast("string")).cast("binary").alias("message_key"),
+        F.when(is_frame, frame).otherwise(notice).cast("binary").alias("payload"),
+    )
+
+
+def describe_records(messages: DataFrame) -> DataFrame:
+    """Routed frames as text, with the camera, time and number of detections that each holds."""
+    records = messages.selectExpr(
+        "message_id",
+        "topic",
+        "string(message_key) AS record_key",
+        "string(payload) AS record_value",
+    )
+    outline = evaluated_once(F.from_json("record_value", _FRAME_OUTLINE))
+    return records.withColumn("frame", outline).selectExpr(
+        *records.columns,
+        "frame.sensor.id AS sensor_id",
+        "frame.timestamp AS frame_time",
+        "array_size(frame.objects) AS object_count",
     )
 
 
 def quarantine_notices(messages: DataFrame) -> DataFrame:
     """The quarantine topic among routed messages, as a table of reasons."""
-    notices = messages.where(f"topic = '{QUARANTINE_TOPIC}'")
-    return notices.selectExpr(f"inline(array(from_json(string(payload), '{QUARANTINE}')))")
+    notice = F.from_json(F.col("payload").cast("string"), QUARANTINE).alias("notice")
+    return messages.where(F.col("topic") == QUARANTINE_TOPIC).select(notice).select("notice.*")

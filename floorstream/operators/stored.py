@@ -7,15 +7,15 @@ compared as written, and a null history counts as empty.
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorstream import schema
 from floorstream.distributed.lookups import attach
-from floorstream.functions import exprs
+from floorstream.functions import is_true
 from floorstream.functions.times import instant
-from floorstream.operators.documents import camera_latest, floor_latest
-from floorstream.operators.frames import valid_frames
+from floorstream.operators.frames import FRAME_ORDER, VIEW, valid_frames
+from floorstream.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,12 @@ KINDS = (FLOOR, CAMERA)
 
 def history_rows(documents: DataFrame, kind: DocumentKind) -> DataFrame:
     """One row per history element: the document's key, ``entry_index`` and the whole ``entry``."""
-    return documents.selectExpr(kind.key, f"posexplode({kind.history}) AS (entry_index, entry)")
+    return documents.select(kind.key, F.posexplode(kind.history).alias("entry_index", "entry"))
+
+
+def item_count(kind: DocumentKind) -> Column:
+    """The number of coordinates or detections in a history row's ``entry``; null without a list."""
+    return F.array_size(f"entry.{kind.items}")
 
 
 def mark_repeats(history: DataFrame, kind: DocumentKind) -> DataFrame:
@@ -60,22 +65,23 @@ def mark_repeats(history: DataFrame, kind: DocumentKind) -> DataFrame:
     That is the trace of a retried write. The marks are joined back by index, so no number of equal
     entries ends up in one task.
     """
-    firsts = history.groupBy(kind.key, "entry").agg(F.expr("min(entry_index) AS entry_index"))
-    firsts = firsts.selectExpr(kind.key, "entry_index", "true AS is_first")
-    return history.join(firsts, [kind.key, "entry_index"], "left").selectExpr(
-        "* EXCEPT (is_first)", "is_first IS NULL AS repeats_earlier"
+    firsts = (
+        history.groupBy(kind.key, "entry")
+        .agg(F.min("entry_index").alias("entry_index"))
+        .select(kind.key, "entry_index", F.lit(False).alias("repeats_earlier"))
     )
+    return history.join(firsts, [kind.key, "entry_index"], "left").fillna({"repeats_earlier": True})
 
 
 def expired_entries(documents: DataFrame, kind: DocumentKind, cutoff: datetime) -> DataFrame:
     """The history rows from before the cutoff."""
-    return history_rows(documents, kind).where(f"entry.timestamp < {instant(cutoff)}")
+    return history_rows(documents, kind).where(F.col("entry.timestamp") < instant(cutoff))
 
 
 def without_expired(documents: DataFrame, kind: DocumentKind, cutoff: datetime) -> DataFrame:
     """The documents without the entries from before the cutoff; untimed entries stay."""
-    kept = f"filter({kind.history}, entry -> (entry.timestamp < {instant(cutoff)}) IS NOT TRUE)"
-    return documents.withColumn(kind.history, F.expr(kept))
+    kept = F.filter(kind.history, lambda entry: ~is_true(entry["timestamp"] < instant(cutoff)))
+    return documents.withColumn(kind.history, kept)
 
 
 def history_mismatches(floors: DataFrame, cameras: DataFrame) -> DataFrame:
@@ -84,39 +90,38 @@ def history_mismatches(floors: DataFrame, cameras: DataFrame) -> DataFrame:
     Each frame should have left one entry on either side, with equally many items. A camera's
     events count towards the floor that its document names.
     """
-    floor_side, camera_side = (
-        documents.selectExpr("floor_id", f"explode({kind.history}) AS entry").selectExpr(
+
+    def entries_of(documents: DataFrame, kind: DocumentKind) -> DataFrame:
+        return documents.select("floor_id", F.explode(kind.history).alias("entry")).select(
             "floor_id",
-            "entry.timestamp AS entry_time",
-            f"{kind is FLOOR} AS on_floor",
-            f"coalesce(array_size(entry.{kind.items}), 0) AS items",
+            F.col("entry.timestamp").alias("entry_time"),
+            F.lit(kind is FLOOR).alias("on_floor"),
+            F.zeroifnull(item_count(kind)).alias("items"),
         )
-        for documents, kind in ((floors, FLOOR), (cameras, CAMERA))
-    )
+
+    on_floor, items = F.col("on_floor"), F.col("items")
     mismatches = (
-        floor_side.unionByName(camera_side)
+        entries_of(floors, FLOOR)
+        .unionByName(entries_of(cameras, CAMERA))
         .where("floor_id IS NOT NULL AND entry_time IS NOT NULL")
         .groupBy("floor_id", "entry_time")
         .agg(
-            *exprs(
-                "count_if(on_floor) AS floor_entries",
-                "count_if(NOT on_floor) AS camera_events",
-                "sum(if(on_floor, items, 0)) AS floor_items",
-                "sum(if(on_floor, 0, items)) AS camera_items",
-            )
+            F.count_if(on_floor).alias("floor_entries"),
+            F.count_if(~on_floor).alias("camera_events"),
+            F.sum(F.when(on_floor, items).otherwise(0)).alias("floor_items"),
+            F.sum(F.when(~on_floor, items).otherwise(0)).alias("camera_items"),
         )
         .where("floor_entries != camera_events OR floor_items != camera_items")
     )
-    known = floors.selectExpr("floor_id", "true AS has_document")
-    return attach(mismatches, known, ["floor_id"], "left").selectExpr(
-        "* EXCEPT (has_document)",
-        """CASE
-            WHEN has_document IS NULL THEN 'no_floor_document'
-            WHEN floor_entries > camera_events THEN 'more_on_floor'
-            WHEN floor_entries < camera_events THEN 'more_on_cameras'
-            ELSE 'items_differ'
-        END AS problem""",
+    problem = (
+        F.when(F.isnull("has_document"), "no_floor_document")
+        .when(F.col("floor_entries") > F.col("camera_events"), "more_on_floor")
+        .when(F.col("floor_entries") < F.col("camera_events"), "more_on_cameras")
+        .otherwise("items_differ")
     )
+    known = floors.select("floor_id", F.lit(True).alias("has_document"))
+    marked = attach(mismatches, known, ["floor_id"], "left")
+    return marked.withColumn("problem", problem).drop("has_document")
 
 
 def camera_directory(frames: DataFrame, floors: DataFrame, cameras: DataFrame) -> DataFrame:
@@ -125,32 +130,35 @@ def camera_directory(frames: DataFrame, floors: DataFrame, cameras: DataFrame) -
     What the frames say about a camera or floor takes precedence over its document. A camera is
     ``silent`` without frames, ``new`` without a document, and otherwise ``active`` or ``moved``.
     """
-    valid = valid_frames(frames)
-    documented = cameras.selectExpr("camera_id", "struct(floor_id) AS document")
-    directory = (
-        camera_latest(valid)
-        .join(documented, "camera_id", "full")
-        .selectExpr(
-            "camera_id",
-            """CASE
-                WHEN frames IS NULL THEN 'silent'
-                WHEN document IS NULL THEN 'new'
-                WHEN floor_id = document.floor_id THEN 'active'
-                ELSE 'moved'
-            END AS status""",
-            "coalesce(floor_id, document.floor_id) AS floor_id",
-            "coalesce(frames, 0) AS frames",
-            "last_frame.frame_time AS last_seen",
-        )
+    last_frame = F.max(F.struct(*FRAME_ORDER, "floor_id", _site("location.level").alias("site")))
+    views = materialize(
+        valid_frames(frames).groupBy(*VIEW).agg(last_frame.alias("last"), F.count("*").alias("n"))
     )
-    reported = floor_latest(valid).selectExpr("floor_id", "struct(location_id, level) AS reported")
     sites = (
-        floors.selectExpr("floor_id", "struct(location_id, level) AS kept")
-        .join(reported, "floor_id", "full")
-        .selectExpr("floor_id", "coalesce(reported, kept) AS site")
+        views.groupBy("floor_id")
+        .agg(F.max("last").alias("last"))
+        .join(floors.select("floor_id", _site("level").alias("kept")), "floor_id", "full")
+        .select("floor_id", F.coalesce("last.site", "kept").alias("site"))
+    )
+    status = (
+        F.when(F.isnull("last"), "silent")
+        .when(F.isnull("kept"), "new")
+        .when(F.col("last.floor_id") == F.col("kept.floor_id"), "active")
+        .otherwise("moved")
+    )
+    directory = (
+        views.groupBy("camera_id")
+        .agg(F.max("last").alias("last"), F.sum("n").alias("frames"))
+        .join(cameras.select("camera_id", F.struct("floor_id").alias("kept")), "camera_id", "full")
+        .withColumns({"status": status, "floor_id": F.coalesce("last.floor_id", "kept.floor_id")})
     )
-    return attach(directory, sites, ["floor_id"], "left").selectExpr(
-        "camera_id", "status", "floor_id", "site.*", "frames", "last_seen"
+    return attach(directory, sites, ["floor_id"], "left").select(
+        "camera_id",
+        "status",
+        "floor_id",
+        "site.*",
+        F.zeroifnull("frames").alias("frames"),
+        F.col("last.frame_time").alias("last_seen"),
     )
 
 
@@ -159,23 +167,29 @@ def registry_findings(valid: DataFrame, floors: DataFrame, cameras: DataFrame) -
 
     Only the documents' keys and attributes are read, not their histories.
     """
-    floor = floors.selectExpr("floor_id", "struct(location_id, level) AS known_floor")
-    camera = cameras.selectExpr("camera_id", "struct(floor_id) AS known_camera")
+    floor = floors.select("floor_id", _site("level").alias("known_floor"))
+    camera = cameras.select("camera_id", F.struct("floor_id").alias("known_camera"))
+    finding = (
+        F.when(F.isnull("known_floor"), "unknown_floor")
+        .when(F.isnull("known_camera"), "unknown_camera")
+        .when(~F.equal_null("known_camera.floor_id", "floor_id"), "other_floor")
+        .when(~F.equal_null("known_floor.location_id", "location_id"), "other_location")
+        .when(~F.equal_null("known_floor.level", "location.level"), "other_level")
+    )
     return (
         attach(attach(valid, floor, ["floor_id"], "left"), camera, ["camera_id"], "left")
-        .selectExpr(
-            "record_id AS message_id",
+        .select(
+            F.col("record_id").alias("message_id"),
             "camera_id",
             "floor_id",
             "frame_time",
-            """CASE
-                WHEN known_floor IS NULL THEN 'unknown_floor'
-                WHEN known_camera IS NULL THEN 'unknown_camera'
-                WHEN known_camera.floor_id IS DISTINCT FROM floor_id THEN 'other_floor'
-                WHEN known_floor.location_id IS DISTINCT FROM location_id THEN 'other_location'
-                WHEN known_floor.level IS DISTINCT FROM location.level THEN 'other_level'
-            END AS finding""",
-            "known_camera.floor_id AS stored_floor_id",
+            finding.alias("finding"),
+            F.col("known_camera.floor_id").alias("stored_floor_id"),
         )
         .where("finding IS NOT NULL")
     )
+
+
+def _site(level: str) -> Column:
+    """Where a floor is. As a struct it tells an unknown floor from one whose values are null."""
+    return F.struct("location_id", level)

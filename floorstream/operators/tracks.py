@@ -5,7 +5,7 @@ order. Tracker numbers get reused, so a pause of more than ten seconds starts a
 frame repeats a number, its first point counts. A track is named by its first point.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorstream.distributed.lookups import attach, with_totals
@@ -18,22 +18,23 @@ from floorstream.distributed.sequences import (
     rows_before,
     scan,
 )
-from floorstream.functions import exprs, struct
-from floorstream.functions.geometry import HERE, box_centre_x, cell, distance, is_usable
+from floorstream.functions import evaluated_once, is_true, struct_of
+from floorstream.functions.geometry import box_centre_x, cell, distance, here, is_usable
 from floorstream.functions.times import HOUR, SECOND, micros_between, period_start, utc_date
-from floorstream.operators.frames import ORDER_IN_CAMERA, distinct_frames, points
+from floorstream.operators.frames import ORDER_IN_CAMERA, POINT_NAME, VIEW, distinct_frames, points
 from floorstream.schema import IMAGE_WIDTH
 
 MAX_TRACK_PAUSE = 10 * SECOND
 # Besides null, these object ids mean that the camera's tracker has no number for an object.
 UNTRACKED_IDS = ("", "-1")
 ROUTE_LENGTHS = (3, 4, 5)
+STEPS_PER_TASK = 10_000
 MOVE = ("floor_id", "from_x", "from_y", "to_x", "to_y")
 
 
-def is_tracked(object_id: str) -> str:
-    """SQL: whether an object id is a tracker number; never null."""
-    return f"(({object_id} NOT IN {UNTRACKED_IDS}) IS TRUE)"
+def is_tracked(object_id: Column) -> Column:
+    """Whether an object id is a tracker number; never null."""
+    return is_true(~object_id.isin(*UNTRACKED_IDS))
 
 
 def track_points(frames: DataFrame, *fields: str, **folds: Fold) -> DataFrame:
@@ -48,53 +49,47 @@ def tracks_in(distinct: DataFrame, *fields: str, **folds: Fold) -> DataFrame:
     point. ``previous`` holds ``record_id``, ``frame_time``, ``x`` and ``y`` of the point before,
     and is null at a track's start. ``folds`` run along a tracker number, across its tracks.
     """
-    counts = f"{is_tracked('o.id')} AND {is_usable('o.world_coordinates')}"
-    numbered = distinct.selectExpr("*", f"transform(objects, o -> if({counts}, o.id, NULL)) AS ids")
-    key = ("camera_id", "floor_id", "object_id")
+
+    def tracker_number(detection: Column) -> Column:
+        number = detection["id"]
+        return F.when(is_tracked(number) & is_usable(detection["world_coordinates"]), number)
+
+    key = (*VIEW, "object_id")
+    numbers = evaluated_once(F.transform("objects", tracker_number))
     tracked = (
-        points(numbered)
-        .where("array_position(ids, id) = object_index + 1")
+        points(distinct.withColumn("numbers", numbers))
+        .where("array_position(numbers, id) = object_index + 1")
         .withColumnRenamed("id", "object_id")
-        .selectExpr(*key, *ORDER_IN_CAMERA, "object_index", "x", "y", *fields)
+        .select(*key, *ORDER_IN_CAMERA, "object_index", "x", "y", *fields)
     )
-    continues = f"{micros_between('previous.frame_time', 'frame_time')} <= {MAX_TRACK_PAUSE}"
-    return label_runs(
+    continues = micros_between("previous.frame_time", "frame_time") <= MAX_TRACK_PAUSE
+    runs = label_runs(
         tracked,
         key,
         ORDER_IN_CAMERA,
         compared=("record_id", "frame_time", "x", "y"),
         continues=continues,
-        name=struct("record_id", "object_index", "frame_time AS started_at"),
+        name=F.struct(*POINT_NAME, F.col("frame_time").alias("started_at")),
         **folds,
-    ).selectExpr(
-        "* EXCEPT (run, previous)", "run AS track", f"if({continues}, previous, NULL) AS previous"
     )
+    within_track = F.when(continues, F.col("previous"))
+    return runs.withColumnRenamed("run", "track").withColumn("previous", within_track)
 
 
 def summarise_tracks(tracks: DataFrame) -> DataFrame:
     """One row per track: its duration, path length, displacement and mean speed."""
-    summaries = tracks.groupBy("track", "floor_id", "camera_id", "object_id").agg(
-        *exprs(
-            "max(frame_time) AS ended_at",
-            "count(*) AS points",
-            f"coalesce(sum({distance(HERE, 'previous')}), 0D) AS path_length",
-            f"min_by({HERE}, {struct(*ORDER_IN_CAMERA)}) AS entry",
-            f"max_by({HERE}, {struct(*ORDER_IN_CAMERA)}) AS exit",
+    position, order = here(), F.struct(*ORDER_IN_CAMERA)
+    seconds = micros_between("started_at", "ended_at") / SECOND
+    return (
+        tracks.groupBy("track.record_id", "track.object_index", *VIEW, "object_id")
+        .agg(
+            F.min("frame_time").alias("started_at"),
+            F.max("frame_time").alias("ended_at"),
+            F.count("*").alias("points"),
+            F.zeroifnull(F.sum(distance(position, "previous"))).alias("path_length"),
+            distance(F.min_by(position, order), F.max_by(position, order)).alias("displacement"),
         )
-    )
-    seconds = f"{micros_between('track.started_at', 'ended_at')} / {SECOND}"
-    return summaries.selectExpr(
-        "track.record_id",
-        "track.object_index",
-        "floor_id",
-        "camera_id",
-        "object_id",
-        "track.started_at",
-        "ended_at",
-        "points",
-        "path_length",
-        f"{distance('entry', 'exit')} AS displacement",
-        f"try_divide(path_length, {seconds}) AS mean_speed",
+        .withColumn("mean_speed", F.try_divide("path_length", seconds))
     )
 
 
@@ -105,46 +100,47 @@ def dwell_heatmap(tracks: DataFrame, size: float = 2, lingering: int = 5 * SECON
     total in the cell, returns included.
     """
     elapsed = micros_between("previous.frame_time", "frame_time")
-    left_behind = "struct(previous.x, previous.y)"
-    credits = f"stack(2, {HERE}, 0L, {left_behind}, {elapsed}) AS (spot, credit)"
+    credits = F.array(
+        struct_of(x="x", y="y", credit=F.lit(0)),
+        struct_of(x="previous.x", y="previous.y", credit=elapsed),
+    )
     return (
-        tracks.selectExpr("floor_id", "track", credits)
+        tracks.select("floor_id", "track", F.inline(credits))
         .where("credit IS NOT NULL")
-        .groupBy(*exprs("floor_id", *cell(size, "spot"), "track"))
-        .agg(F.expr("sum(credit) AS stay"))
+        .groupBy("floor_id", *cell(size), "track")
+        .agg(F.sum("credit").alias("stay"))
         .groupBy("floor_id", "cell_x", "cell_y")
         .agg(
-            *exprs(
-                "count(*) AS tracks",
-                f"sum(stay) / {SECOND} AS dwell_seconds",
-                f"max(stay) / {SECOND} AS longest_stay_seconds",
-                f"count_if(stay >= {lingering}) AS lingering_tracks",
-            )
+            F.count("*").alias("tracks"),
+            (F.sum("stay") / SECOND).alias("dwell_seconds"),
+            (F.max("stay") / SECOND).alias("longest_stay_seconds"),
+            F.count_if(F.col("stay") >= lingering).alias("lingering_tracks"),
         )
     )
 
 
 def count_moves(tracks: DataFrame, size: float = 2) -> DataFrame:
     """How often, and in how many ``tracks``, neighbouring points lead from one cell to another."""
-    ends = (*cell(size, "previous", "from"), *cell(size, HERE, "to"))
+    ends = (*cell(size, "previous", name="from"), *cell(size, name="to"))
     return (
-        tracks.selectExpr("floor_id", "track", *ends)
+        tracks.select("floor_id", "track", *ends)
         .where("from_x != to_x OR from_y != to_y")
         .groupBy(*MOVE)
-        .agg(*exprs("count(*) AS moves", "count(DISTINCT track) AS tracks"))
+        .agg(F.count("*").alias("moves"), F.count_distinct("track").alias("tracks"))
     )
 
 
 def cell_transitions(tracks: DataFrame, size: float = 2) -> DataFrame:
     """The moves between cells, with their probability from the first cell and the counterflow."""
-    moves = with_totals(count_moves(tracks, size), MOVE[:3], "sum(moves) AS leaving")
-    reverse = moves.selectExpr("floor_id", "to_x", "to_y", "from_x", "from_y", "moves")
+    origin = ["floor_id", "from_x", "from_y"]
+    moves = with_totals(count_moves(tracks, size), origin, F.sum("moves").alias("leaving"))
+    reverse = moves.select("floor_id", "to_x", "to_y", "from_x", "from_y", "moves")
     return moves.join(reverse.toDF(*MOVE, "reverse_moves"), list(MOVE), "left").selectExpr(
         *MOVE,
         "moves",
         "tracks",
         "moves / leaving AS probability",
-        "coalesce(reverse_moves, 0) AS reverse_moves",
+        "zeroifnull(reverse_moves) AS reverse_moves",
     )
 
 
@@ -154,33 +150,27 @@ def frequent_routes(tracks: DataFrame, size: float = 2, min_tracks: int = 2) ->
     ``support`` is the share of the floor's tracks that take the route.
     """
     entered = (
-        tracks.selectExpr("*", *cell(size), *cell(size, "previous", "from"))
+        tracks.select("*", *cell(size), *cell(size, "previous", name="from"))
         .where("previous IS NULL OR cell_x != from_x OR cell_y != from_y")
-        .selectExpr("floor_id", "track", *ORDER_IN_CAMERA, "concat(cell_x, ',', cell_y) AS spot")
+        .withColumn("spot", F.concat_ws(",", "cell_x", "cell_y"))
+        .select("floor_id", "track", *ORDER_IN_CAMERA, "spot")
     )
     path = scan(entered, ["track"], ORDER_IN_CAMERA, step=rows_before())
-    spots = [
-        f"lead(spot, {ahead}) OVER (PARTITION BY track, chunk ORDER BY step)"
-        for ahead in range(max(ROUTE_LENGTHS))
-    ]
-    onward = ", ".join(
-        struct(" || '>' || ".join(spots[:cells]) + " AS route", f"{cells} AS cells")
-        for cells in ROUTE_LENGTHS
-    )
+    look_ahead = max(ROUTE_LENGTHS) - 1
+    onward = Window.partitionBy("track", "chunk").orderBy("step").rowsBetween(0, look_ahead)
+    route = F.array_join(F.slice("onward", 1, F.col("cells")), ">")
     routes = (
-        in_chunks(path, "step", 10_000, look_ahead=len(spots) - 1)
-        .selectExpr("*", f"array({onward}) AS onward")
-        .where("at_home")
-        .selectExpr("floor_id", "track", "inline(onward)")
-        .where("route IS NOT NULL")
-        .groupBy("floor_id", "route", "cells")
-        .agg(F.expr("count(DISTINCT track) AS tracks"))
-        .where(f"tracks >= {min_tracks}")
-    )
-    totals = tracks.where("previous IS NULL").groupBy("floor_id").agg(F.expr("count(*) AS total"))
-    return attach(routes, totals, ["floor_id"]).selectExpr(
-        "* EXCEPT (total)", "tracks / total AS support"
+        in_chunks(path, F.col("step"), STEPS_PER_TASK, look_ahead=look_ahead)
+        .withColumn("onward", F.collect_list("spot").over(onward))
+        .withColumn("cells", F.explode(F.lit([*ROUTE_LENGTHS])))
+        .where("at_home AND cells <= size(onward)")
+        .groupBy("floor_id", route.alias("route"), "cells")
+        .agg(F.count_distinct("track").alias("tracks"))
+        .where(F.col("tracks") >= min_tracks)
     )
+    totals = tracks.where("previous IS NULL").groupBy("floor_id").agg(F.count("*").alias("total"))
+    support = F.col("tracks") / F.col("total")
+    return attach(routes, totals, ["floor_id"]).withColumn("support", support).drop("total")
 
 
 def line_crossings(frames: DataFrame, line: float = IMAGE_WIDTH / 2) -> DataFrame:
@@ -189,23 +179,20 @@ def line_crossings(frames: DataFrame, line: float = IMAGE_WIDTH / 2) -> DataFram
     Points without a sound left and right edge are passed over. ``day_balance`` is rightward minus
     leftward so far that UTC day.
     """
-    is_right = f"if(bbox.tlx < bbox.brx, {box_centre_x('bbox')} >= {line}, NULL)"
-    last_sided = f"if(bbox.tlx < bbox.brx, struct(frame_time, {is_right} AS is_right), NULL)"
-    balance = f"""sum(rightward - leftward) OVER (
-        PARTITION BY floor_id, camera_id, {utc_date("hour_start")} ORDER BY hour_start)"""
-    hour = f"{period_start('frame_time', HOUR)} AS hour_start"
+    is_right = F.when(F.col("bbox.tlx") < F.col("bbox.brx"), box_centre_x("bbox") >= line)
+    sided = F.when(is_right.isNotNull(), struct_of(frame_time="frame_time", is_right=is_right))
+    was_right = F.col("before.is_right")
+    so_far_today = Window.partitionBy(*VIEW, utc_date("hour_start")).orderBy("hour_start")
     return (
-        track_points(frames, "bbox", before=last_before(last_sided))
-        .where(f"before.frame_time >= track.started_at AND before.is_right != {is_right}")
-        .groupBy(*exprs("floor_id", "camera_id", hour))
+        track_points(frames, "bbox", before=last_before(sided))
+        .where((F.col("before.frame_time") >= F.col("track.started_at")) & (was_right != is_right))
+        .groupBy(*VIEW, period_start("frame_time", HOUR).alias("hour_start"))
         .agg(
-            *exprs(
-                "count_if(NOT before.is_right) AS rightward",
-                "count_if(before.is_right) AS leftward",
-                "count(DISTINCT track) AS tracks",
-            )
+            F.count_if(~was_right).alias("rightward"),
+            F.count_if(was_right).alias("leftward"),
+            F.count_distinct("track").alias("tracks"),
         )
-        .selectExpr("*", f"{balance} AS day_balance")
+        .withColumn("day_balance", F.sum(F.col("rightward") - F.col("leftward")).over(so_far_today))
     )
 
 
@@ -217,30 +204,30 @@ def companions(
     A grid join finds the pairs that are near often enough to qualify. Only those are then
     followed through all their shared frames.
     """
-    spots = tracks.selectExpr("record_id", "track", "x", "y")
+    spots = tracks.select("record_id", "track", "x", "y")
+    near_frames, shared_frames = F.col("near_frames"), F.col("shared_frames")
     candidates = (
         near_pairs(spots, spots, ["record_id"], {"x": limit, "y": limit})
-        .where(f"a.track < b.track AND {distance('a', 'b')} <= {limit}D")
-        .groupBy(*exprs("a.track AS track_a", "b.track AS track_b"))
-        .agg(F.expr("count(*) AS near_frames"))
-        .where(f"100 * near_frames >= {min_near_percent * min_frames}")
+        .where((F.col("a.track") < F.col("b.track")) & (distance("a", "b") <= limit))
+        .groupBy(F.col("a.track").alias("track_a"), F.col("b.track").alias("track_b"))
+        .agg(F.count("*").alias("near_frames"))
+        .where(100 * near_frames >= min_near_percent * min_frames)
     )
-    view = ("floor_id", "camera_id")
-    side_a = tracks.selectExpr("track AS track_a", "record_id", f"{HERE} AS a", *view)
-    side_b = tracks.selectExpr("track AS track_b", "record_id", f"{HERE} AS b")
+    side_a = tracks.select(F.col("track").alias("track_a"), "record_id", here().alias("a"), *VIEW)
+    side_b = tracks.select(F.col("track").alias("track_b"), "record_id", here().alias("b"))
     return (
         side_a.join(candidates, "track_a")
-        .join(side_b, ["track_b", "record_id"])
-        .groupBy("track_a", "track_b", *view, "near_frames")
-        .agg(*exprs("count(*) AS shared_frames", f"avg({distance('a', 'b')}) AS mean_distance"))
-        .where(f"shared_frames >= {min_frames}")
-        .where(f"100 * near_frames >= {min_near_percent} * shared_frames")
+        .join(side_b, ["record_id", "track_b"])
+        .groupBy("track_a", "track_b", *VIEW, "near_frames")
+        .agg(F.count("*").alias("shared_frames"), F.avg(distance("a", "b")).alias("mean_distance"))
+        .where(shared_frames >= min_frames)
+        .where(100 * near_frames >= min_near_percent * shared_frames)
         .selectExpr(
             "track_a.record_id AS record_id_a",
             "track_a.object_index AS object_index_a",
             "track_b.record_id AS record_id_b",
             "track_b.object_index AS object_index_b",
-            *view,
+            *VIEW,
             "shared_frames",
             "near_frames",
             "mean_distance",

@@ -1,11 +1,9 @@
 """Frames from uploaded files, and their reconciliation with the live feeds."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from floorstream import schema
-from floorstream.functions import exprs, struct
 from floorstream.operators.frames import COPY_KEY, entity_keys, require_identity
 from floorstream.operators.parsing import (
     CORRUPT,
@@ -29,33 +27,27 @@ def read_uploaded_frames(files: DataFrame) -> DataFrame:
     """
     texts = files.withColumnsRenamed({"file_id": "record_id", "file_text": "value"})
     parsed = parse_frames(texts, schema.JSON_BATCH_FILE).drop("value")
+    listed = F.when(F.isnull("reason"), F.col("parsed.cameras"))
     elements = (
-        reject(parsed, f"exists(parsed.cameras, frame -> {has_unreadable_time('frame')})", CORRUPT)
-        .selectExpr(
-            "* EXCEPT (parsed)",
-            "posexplode_outer(if(reason IS NULL, parsed.cameras, NULL)) AS (frame_index, element)",
-        )
+        reject(parsed, F.exists("parsed.cameras", has_unreadable_time), CORRUPT)
+        .select("*", F.posexplode_outer(listed).alias("frame_index", "element"))
         .where("element IS NOT NULL OR reason IS NOT NULL")
+        .drop("parsed")
         .withColumnRenamed("element", "parsed")
     )
     return flatten_frames(event_time(elements))
 
 
 def pool_sources(live: DataFrame, uploaded: DataFrame, compact: DataFrame) -> DataFrame:
-    """The parsed frames of all three sources in one table, judged for merging."""
-    places = ("int(NULL)", "frame_index", "int(NULL)")
-    tagged = (
-        frames.selectExpr(
-            f"'{SOURCES[rank]}' AS source",
-            f"{rank} AS source_rank",
-            "record_id AS source_id",
-            f"{places[rank]} AS frame_index",
-            "reason",
-            *schema.FRAME_COLUMNS,
-        )
-        for rank, frames in enumerate((live, uploaded, compact))
+    """The parsed frames of all three sources in one table, checked for merging."""
+    pooled = (
+        live.withColumn("source", F.lit("live"))
+        .unionByName(uploaded.withColumn("source", F.lit("file")), allowMissingColumns=True)
+        .unionByName(compact.withColumn("source", F.lit("compact")), allowMissingColumns=True)
+        .withColumnRenamed("record_id", "source_id")
+        .select("source", "source_id", "frame_index", "reason", *schema.FRAME_COLUMNS)
     )
-    return require_identity(entity_keys(reduce(DataFrame.unionByName, tagged)))
+    return require_identity(entity_keys(pooled))
 
 
 def best_copies(pooled: DataFrame) -> DataFrame:
@@ -63,20 +55,20 @@ def best_copies(pooled: DataFrame) -> DataFrame:
 
     ``<source>_copies`` counts how often each source delivered the frame.
     """
-    counts = (f"count_if(source = '{name}') AS {name}_copies" for name in SOURCES)
-    best = _one_copy(pooled, struct("source_rank", "source_id", "frame_index"), *counts)
-    return best.drop("source_rank")
+    source = F.col("source")
+    preference = F.struct(F.array_position(F.lit([*SOURCES]), source), "source_id", "frame_index")
+    counts = (F.count_if(source == name).alias(f"{name}_copies") for name in SOURCES)
+    return _one_copy(pooled, preference, *counts)
 
 
 def missing_frames(offered: DataFrame, history: DataFrame) -> DataFrame:
     """One copy of each valid uploaded frame with an id and a time that the history lacks."""
     identified = offered.where("frame_id IS NOT NULL AND frame_time IS NOT NULL")
-    candidates = _one_copy(identified, struct("record_id", "frame_index"))
+    candidates = _one_copy(identified, F.struct("record_id", "frame_index"))
     return candidates.join(history.select(*COPY_KEY).distinct(), list(COPY_KEY), "left_anti")
 
 
-def _one_copy(frames: DataFrame, preference: str, *aggregates: str) -> DataFrame:
-    rest = struct(*(name for name in frames.columns if name not in COPY_KEY))
-    kept = f"min_by({rest}, {preference}) AS kept"
-    merged = frames.groupBy(*COPY_KEY).agg(*exprs(kept, *aggregates))
-    return merged.selectExpr("* EXCEPT (kept)", "kept.*")
+def _one_copy(frames: DataFrame, preference: Column, *aggregates: Column) -> DataFrame:
+    rest = F.struct(*(name for name in frames.columns if name not in COPY_KEY))
+    merged = frames.groupBy(*COPY_KEY).agg(F.min_by(rest, preference).alias("kept"), *aggregates)
+    return merged.select("*", "kept.*").drop("kept")

@@ -7,16 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorstream.distributed.lookups import attach
-from floorstream.functions import exprs
 from floorstream.functions.times import instant
 from floorstream.operators import documents
-from floorstream.operators.frames import judge_messages, list_items, valid_frames
-from floorstream.operators.parsing import accepted
+from floorstream.operators.frames import list_items, valid_frames
 from floorstream.sinks.documents import (
     CAMERA_HISTORY,
     CAMERAS,
     FLOOR_HISTORY,
     FLOORS,
+    camera_upsert,
     floor_upsert,
     import_cameras,
     import_floors,
@@ -28,7 +27,6 @@ from floorstream.storage.scratch import new_folder, write_table
 from floorstream.storage.store import Snapshot, TableStore, Transaction
 from floorstream.streaming.analytics import start_analytics
 from floorstream.streaming.router import start_router
-from floorstream.streaming.runner import commit_each_batch
 
 FAILURE_AT = datetime(2024, 3, 21, tzinfo=UTC)
 _STAGED_FAILURE = "Recovery drill: stopping between the floor write and the camera write."
@@ -54,9 +52,8 @@ def floor_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def camera_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event that each valid archived frame adds to its camera's history."""
     valid = valid_frames(frame_archive(spark, data_dir), "world_coordinates")
-    return documents.camera_events(valid).selectExpr(
-        "record_id", "camera_id", "frame_id", "version", "frame_time", "size(objects) AS object_count"
-    )
+    header = ("record_id", "camera_id", "frame_id", "version", "frame_time")
+    return documents.camera_events(valid).select(*header, F.size("objects").alias("object_count"))
 
 
 def floor_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,14 +94,13 @@ def floor_heatmap_history(
     entries = documents.floor_entries(valid_frames(frame_archive(spark, data_dir)))
     written = write_table(documents.floor_heatmap_history(entries), f"{output_dir}/floor_hours")
     key = ["floor_id", "bucket"]
-    sizes = written.groupBy(*key).agg(F.expr("int(sum(size(heatmap_datapoints))) AS entries"))
-    listed = attach(written, sizes, key).selectExpr(
-        "*", "posexplode(heatmap_datapoints) AS (place, entry)"
-    )
-    return list_items(listed, "entry.coordinates").selectExpr(
+    size = F.sum(F.size("heatmap_datapoints.timestamp")).cast("int").alias("entries")
+    sized = attach(written, written.groupBy(*key).agg(size), key)
+    listed = sized.select("*", F.posexplode("heatmap_datapoints").alias("place", "entry"))
+    return list_items(listed, "entry.coordinates").select(
         *key,
-        f"part * {documents.ENTRIES_PER_PART} + place AS entry_index",
-        "entry.timestamp AS entry_time",
+        (F.col("part") * documents.ENTRIES_PER_PART + F.col("place")).alias("entry_index"),
+        F.col("entry.timestamp").alias("entry_time"),
         "entries",
         "object_index",
         "item.*",
@@ -264,11 +260,12 @@ def recover_documents_after_failure(
     store, checkpoint = _store(spark, output_dir), f"{output_dir}/checkpoint"
     replay = Replay(read_table(spark, data_dir, "floor_messages"), f"{output_dir}/arrivals")
 
-    replay.deliver(f"received_at < {instant(failure_at)}")
+    replay.deliver(until=instant(failure_at))
     start_analytics(replay.stream(), store, checkpoint).awaitTermination()
-    replay.deliver(f"received_at >= {instant(failure_at)}")
+    replay.deliver()
     try:
-        commit_each_batch(replay.stream(), _write_floors_only, store, checkpoint).awaitTermination()
+        interrupted = (floor_upsert, _fail, camera_upsert)
+        start_analytics(replay.stream(), store, checkpoint, writers=interrupted).awaitTermination()
     except StreamingQueryException as error:
         if _STAGED_FAILURE not in str(error):
             raise
@@ -285,8 +282,7 @@ def recover_documents_after_failure(
     )
 
 
-def _write_floors_only(messages: DataFrame, changes: Transaction) -> None:
-    floor_upsert(accepted(judge_messages(messages)), changes)
+def _fail(valid: DataFrame, changes: Transaction) -> None:
     raise RuntimeError(_STAGED_FAILURE)
 
 
@@ -313,13 +309,11 @@ def _history_totals(snapshot: Snapshot) -> DataFrame:
         .toDF("kind", "document_id", "stored_index", "frame_time", "items")
         .groupBy("kind", "document_id")
         .agg(
-            *exprs(
-                "count(*) AS entries",
-                "count_if(stored_index IS NULL) AS new_entries",
-                "sum(items) AS detections",
-                "min(frame_time) AS first_time",
-                "max(frame_time) AS last_time",
-            )
+            F.count("*").alias("entries"),
+            F.count_if(F.isnull("stored_index")).alias("new_entries"),
+            F.sum("items").alias("detections"),
+            F.min("frame_time").alias("first_time"),
+            F.max("frame_time").alias("last_time"),
         )
     )
 
@@ -328,16 +322,21 @@ def _apply_floor_streams(
     spark: SparkSession, data_dir: str, output_dir: str, kind: str
 ) -> DataFrame:
     """Replay the floor streams into the store; return one kind's attributes, totals and action."""
-    store, table = _store(spark, output_dir), {"floor": FLOORS, "camera": CAMERAS}[kind]
-    before = store.read(table).selectExpr(f"{table.key[0]} AS document_id", "true AS existed")
+    table, upsert = {"floor": (FLOORS, floor_upsert), "camera": (CAMERAS, camera_upsert)}[kind]
+    store, checkpoint = _store(spark, output_dir), f"{output_dir}/checkpoint"
+    before = store.read(table).select(*table.key, F.lit(True)).toDF("document_id", "existed")
     replay = Replay(read_table(spark, data_dir, "floor_messages"), f"{output_dir}/arrivals")
-    replay.run(lambda stream: start_analytics(stream, store, f"{output_dir}/checkpoint"))
-    action = "CASE WHEN existed IS NULL THEN 'inserted' WHEN new_entries > 0 THEN 'updated' END"
+    replay.run(lambda stream: start_analytics(stream, store, checkpoint, writers=[upsert]))
+    action = (
+        F.when(F.isnull("existed"), "inserted")
+        .when(F.col("new_entries") > 0, "updated")
+        .otherwise("untouched")
+    )
     return (
         store.read(table)
         .withColumnRenamed(table.key[0], "document_id")
         .join(before, "document_id", "left")
-        .join(_history_totals(store.snapshot()).where(f"kind = '{kind}'"), "document_id", "left")
+        .join(_history_totals(store.snapshot()).where(F.col("kind") == kind), "document_id", "left")
         .fillna(0, ["entries", "new_entries", "detections"])
-        .selectExpr("*", f"coalesce({action}, 'untouched') AS action")
+        .withColumn("action", action)
     )

@@ -1,9 +1,10 @@
 """Turn raw messages, compact messages and uploaded files into typed frames."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from floorstream import schema
-from floorstream.functions import exprs
+from floorstream.functions import is_true
 from floorstream.functions.compact import FULL_LAYOUT, token_count
 from floorstream.functions.times import utc_date
 from floorstream.operators import compact, frames, parsing, payload_audits, uploads
@@ -76,10 +77,10 @@ def archive_raw_messages(
     """
     output_dir = output_dir or new_folder(spark, "archive")
     parsed = parsing.read_frames(read_table(spark, data_dir, "camera_messages"))
-    with cached(parsed.drop("value")) as judged:
-        dated = accepted(judged).selectExpr(*_FRAME, f"{utc_date('received_at')} AS received_day")
+    with cached(parsed.drop("value")) as checked:
+        dated = accepted(checked).select(*_FRAME, utc_date("received_at").alias("received_day"))
         archive = write_table(dated, f"{output_dir}/frames", ["received_day"])
-        write_parquet(frames.quarantine(judged), f"{output_dir}/quarantine")
+        write_parquet(frames.quarantine(checked), f"{output_dir}/quarantine")
     return frames.list_items(archive, "objects").selectExpr(
         "record_id AS message_id",
         "object_index",
@@ -113,10 +114,10 @@ def quarantine_bad_messages(
     Writes ``accepted`` and ``quarantine``; the latter holds payloads only with ``keep_payloads``.
     """
     output_dir = output_dir or new_folder(spark, "triage")
-    judged = frames.judge_messages(read_table(spark, data_dir, "camera_messages"))
-    with cached(judged if keep_payloads else judged.drop("value")) as judged:
-        write_parquet(accepted(judged).select(*_FRAME), f"{output_dir}/accepted")
-        bad = write_table(frames.quarantine(judged, keep_payloads), f"{output_dir}/quarantine")
+    checked = frames.check_messages(read_table(spark, data_dir, "camera_messages"))
+    with cached(checked if keep_payloads else checked.drop("value")) as checked:
+        write_parquet(accepted(checked).select(*_FRAME), f"{output_dir}/accepted")
+        bad = write_table(frames.quarantine(checked, keep_payloads), f"{output_dir}/quarantine")
     return bad.select("message_id", "topic", "reason", "stage", "payload_bytes")
 
 
@@ -151,12 +152,12 @@ def compact_export(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     path = f"{output_dir or new_folder(spark, 'export')}/compact"
     encoded = compact.encode_frames(frame_archive(spark, data_dir))
-    as_json = encoded.selectExpr("record_id", *parsing.JSON_FIELDS)
-    as_json.write.options(**parsing.JSON_WRITE_OPTIONS).json(path)
+    fields = (F.col(column).alias(name) for name, column in parsing.JSON_FIELDS.items())
+    encoded.select("record_id", *fields).write.options(**parsing.JSON_WRITE_OPTIONS).json(path)
     return (
         spark.read.json(path, "record_id bigint, objects array<string>")
-        .selectExpr("record_id", "posexplode(objects) AS (object_index, encoded)")
-        .selectExpr("*", f"({token_count('encoded')} > {len(FULL_LAYOUT)}) IS TRUE AS ambiguous")
+        .select("record_id", F.posexplode("objects").alias("object_index", "encoded"))
+        .withColumn("ambiguous", is_true(token_count("encoded") > len(FULL_LAYOUT)))
     )
 
 
@@ -167,10 +168,10 @@ def compact_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     output_dir = output_dir or new_folder(spark, "compact")
     decoded = compact.read_compact_frames(read_table(spark, data_dir, "compact_messages"))
-    with cached(frames.entity_keys(decoded).drop("value")) as judged:
-        valid = accepted(judged).select(*_FRAME, "camera_id", "layouts")
+    with cached(frames.entity_keys(decoded).drop("value")) as checked:
+        valid = accepted(checked).select(*_FRAME, "camera_id", "layouts")
         written = write_table(valid, f"{output_dir}/frames")
-        write_parquet(frames.quarantine(judged), f"{output_dir}/quarantine")
+        write_parquet(frames.quarantine(checked), f"{output_dir}/quarantine")
     return compact.detections_with_layout(written).selectExpr(
         "record_id AS message_id",
         "object_index",
@@ -209,9 +210,9 @@ def unify_frame_sources(
         uploads.read_uploaded_frames(read_table(spark, data_dir, "camera_batch_files")),
         compact.read_compact_frames(read_table(spark, data_dir, "compact_messages")),
     )
-    with cached(pooled) as judged:
-        kept = write_table(uploads.best_copies(accepted(judged)), f"{output_dir}/frames")
-        set_aside = rejected(judged).select("source", "source_id", "frame_index", "reason")
+    with cached(pooled) as checked:
+        kept = write_table(uploads.best_copies(accepted(checked)), f"{output_dir}/frames")
+        set_aside = rejected(checked).select("source", "source_id", "frame_index", "reason")
         write_parquet(set_aside, f"{output_dir}/set_aside")
     copies = (f"{source}_copies" for source in uploads.SOURCES)
     origin = ("source", "source_id", "floor_id", "object_count")
@@ -226,25 +227,25 @@ def backfill_missed_frames(
     The uploads are offered twice, as after an interrupted run; the second offer adds nothing.
     """
     store = TableStore(spark, output_dir or new_folder(spark, "backfill"))
-    live = frames.judge_messages(read_table(spark, data_dir, "camera_messages"))
+    live = frames.check_messages(read_table(spark, data_dir, "camera_messages"))
     uploaded = uploads.read_uploaded_frames(read_table(spark, data_dir, "camera_batch_files"))
     offered = materialize(frames.valid_frames(uploaded))
     backfill.record_live(accepted(live), store)
     backfill.merge_uploads(offered, store)
     backfill.merge_uploads(offered, store)
+    is_backfill = F.col("is_backfill")
+    inserted_time = F.when(is_backfill, F.col("frame_time"))
     return (
         store.read(backfill.HISTORY)
         .unionByName(offered.selectExpr("camera_id", "true AS is_offer"), allowMissingColumns=True)
         .groupBy("camera_id")
         .agg(
-            *exprs(
-                "count_if(NOT is_backfill) AS live_frames",
-                "count_if(is_offer) AS offered_frames",
-                "count_if(is_backfill) AS inserted_frames",
-                "count(is_backfill) AS final_frames",
-                "min(if(is_backfill, frame_time, NULL)) AS first_inserted",
-                "max(if(is_backfill, frame_time, NULL)) AS last_inserted",
-            )
+            F.count_if(~is_backfill).alias("live_frames"),
+            F.count_if("is_offer").alias("offered_frames"),
+            F.count_if(is_backfill).alias("inserted_frames"),
+            F.count(is_backfill).alias("final_frames"),
+            F.min(inserted_time).alias("first_inserted"),
+            F.max(inserted_time).alias("last_inserted"),
         )
     )
 

@@ -7,9 +7,9 @@ the later ones beside what really happened, so their accuracy can be read off th
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from floorstream.distributed.lookups import attach
-from floorstream.functions import exprs
 from floorstream.functions.times import instant
 from floorstream.models import (
     anomalies,
@@ -38,11 +38,11 @@ def learn_camera_calibration(
 ) -> DataFrame:
     """Learn and save each camera's mapping from boxes to floor positions, as ``calibrations``."""
     output_dir = output_dir or new_folder(spark, "calibration")
-    examples = materialize(calibration.calibration_examples(frame_archive(spark, data_dir)))
-    is_training = f"frame_time < {instant(train_until)}"
+    examples = calibration.calibration_examples(frame_archive(spark, data_dir))
+    is_training = F.col("frame_time") < instant(train_until)
     fitted = calibration.fit_calibrations(examples.where(is_training))
     model = write_table(fitted, f"{output_dir}/calibrations")
-    return calibration.predict_positions(examples.where(f"NOT {is_training}"), model).selectExpr(
+    return calibration.predict_positions(examples.where(~is_training), model).selectExpr(
         "record_id",
         "object_index",
         "floor_id",
@@ -63,10 +63,10 @@ def classify_object_type(
     """Learn and save a ``classifier`` of boxes, and apply it to the later and unlabelled ones."""
     output_dir = output_dir or new_folder(spark, "object-classes")
     boxes = materialize(object_classes.labelled_boxes(frame_archive(spark, data_dir)))
-    is_training = f"(label IS NOT NULL AND frame_time < {instant(train_until)})"
+    is_training = F.isnotnull("label") & (F.col("frame_time") < instant(train_until))
     fitted = object_classes.fit_classifier(boxes.where(is_training))
     model = write_table(fitted, f"{output_dir}/classifier")
-    return object_classes.predict_classes(boxes.where(f"NOT {is_training}"), model).selectExpr(
+    return object_classes.predict_classes(boxes.where(~is_training), model).selectExpr(
         "record_id", "object_index", "label AS actual_type", "predicted_type"
     )
 
@@ -76,14 +76,14 @@ def forecast_floor_occupancy(
 ) -> DataFrame:
     """Forecast each floor's hourly load, beside the ``baseline`` of its plain past mean."""
     loads = materialize(forecast.hourly_loads(frame_archive(spark, data_dir)))
-    is_training = f"hour_start < {instant(train_until)}"
+    is_training = F.col("hour_start") < instant(train_until)
     history = loads.where(is_training)
     baselines = (
         history.groupBy("floor_id")
-        .agg(*exprs("avg(load) AS baseline", "count(*) AS hours"))
-        .where(f"hours >= {MIN_TRAINING_LOADS}")
+        .agg(F.avg("load").alias("baseline"), F.count("*").alias("hours"))
+        .where(F.col("hours") >= MIN_TRAINING_LOADS)
     )
-    wanted = attach(loads.where(f"NOT {is_training}"), baselines, ["floor_id"]).selectExpr(
+    wanted = attach(loads.where(~is_training), baselines, ["floor_id"]).selectExpr(
         "floor_id", "hour_start", "load AS actual", "baseline"
     )
     return forecast.forecast_loads(history, wanted)
@@ -94,8 +94,8 @@ def predict_track_position(
 ) -> DataFrame:
     """Predict where a tracked object will be a second later, to bridge lost frames."""
     samples = materialize(motion.motion_samples(track_points(frame_archive(spark, data_dir))))
-    model = motion.fit_motion(samples.where(f"target_time < {instant(train_until)}"))
-    held_out = samples.where(f"track.started_at >= {instant(train_until)}")
+    model = motion.fit_motion(samples.where(F.col("target_time") < instant(train_until)))
+    held_out = samples.where(F.col("track.started_at") >= instant(train_until))
     return motion.predict_moves(held_out, model).selectExpr(
         "record_id",
         "object_index",

@@ -1,12 +1,10 @@
 """Split the raw camera stream into one stream per floor."""
 
 from datetime import UTC, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorstream.functions import exprs
 from floorstream.functions.times import instant
 from floorstream.operators import routing
 from floorstream.operators.parsing import accepted, decode_records, read_frames
@@ -52,7 +50,10 @@ def routed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the router: the topic, key and JSON value of each record it would send."""
     routed = routing.route_by_floor(read_frames(read_table(spark, data_dir, "camera_messages")))
     return routing.routed_records(routed).selectExpr(
-        "message_id", "topic", "string(message_key) AS record_key", "string(payload) AS record_value"
+        "message_id",
+        "topic",
+        "string(message_key) AS record_key",
+        "string(payload) AS record_value",
     )
 
 
@@ -63,15 +64,7 @@ def route_frames_by_floor(
     output_dir = output_dir or new_folder(spark, "router")
     messages = stream_table(spark, data_dir, "camera_messages")
     start_router(messages, f"{output_dir}/streams", f"{output_dir}/checkpoint").awaitTermination()
-    return read_frames(subscribe(read_fanout(spark, f"{output_dir}/streams"))).selectExpr(
-        "record_id AS message_id",
-        "topic",
-        "key AS record_key",
-        "value AS record_value",
-        "sensor.id AS sensor_id",
-        "frame_time",
-        "array_size(objects) AS object_count",
-    )
+    return routing.describe_records(subscribe(read_fanout(spark, f"{output_dir}/streams")))
 
 
 def route_frames_after_restart(
@@ -93,16 +86,16 @@ def route_frames_after_restart(
         start_router(replay.stream(), streams, f"{output_dir}/checkpoint").awaitTermination()
         return subscribe(read_fanout(spark, streams))
 
-    replay.deliver(f"received_at < {instant(restart_at)}")
-    first = materialize(run_router().groupBy("topic").agg(F.expr("count(*) AS records_first")))
-    replay.deliver(f"received_at >= {instant(restart_at)}")
-    second = materialize(run_router().groupBy("topic").agg(F.expr("count(*) AS records_second")))
+    replay.deliver(until=instant(restart_at))
+    first = materialize(run_router().groupBy("topic").agg(F.count("*").alias("records_first")))
+    replay.deliver()
+    second = materialize(run_router().groupBy("topic").agg(F.count("*").alias("records_second")))
     third = (
-        read_frames(run_router())
+        routing.describe_records(run_router())
         .groupBy("topic")
-        .agg(*exprs("count(*) AS records_third", "sum(array_size(objects)) AS detections"))
+        .agg(F.count("*").alias("records_third"), F.sum("object_count").alias("detections"))
     )
-    return reduce(lambda a, b: a.join(b, "topic", "full"), (first, second, third)).fillna(0)
+    return first.join(second, "topic", "full").join(third, "topic", "full").fillna(0)
 
 
 def _drain(stream: DataFrame, output_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from floorstream.functions import exprs
 from floorstream.functions.times import utc_date
 from floorstream.operators import stored
 from floorstream.operators.stored import CAMERA, FLOOR, KINDS, DocumentKind
@@ -41,14 +41,15 @@ def migrate_stored_documents(
         documents = _documents(spark, data_dir, kind)
         write_parquet(documents.drop(kind.history), f"{output_dir}/{kind.name}_attributes")
         entries = stored.mark_repeats(stored.history_rows(documents, kind), kind)
-        dated = entries.selectExpr("*", f"{utc_date('entry.timestamp')} AS entry_day")
-        return write_table(dated, f"{output_dir}/{kind.name}_history", ["entry_day"]).selectExpr(
-            f"'{kind.name}' AS kind",
-            f"{kind.key} AS document_id",
+        dated = entries.withColumn("entry_day", utc_date("entry.timestamp"))
+        frame_id = F.col("entry.frame_id") if kind is CAMERA else F.lit(None).cast("int")
+        return write_table(dated, f"{output_dir}/{kind.name}_history", ["entry_day"]).select(
+            F.lit(kind.name).alias("kind"),
+            F.col(kind.key).alias("document_id"),
             "entry_index",
-            "entry.timestamp AS entry_time",
-            "entry.frame_id" if kind is CAMERA else "int(NULL) AS frame_id",
-            f"array_size(entry.{kind.items}) AS item_count",
+            F.col("entry.timestamp").alias("entry_time"),
+            frame_id.alias("frame_id"),
+            stored.item_count(kind).alias("item_count"),
             "repeats_earlier",
         )
 
@@ -82,19 +83,17 @@ def _expiry_report(store: TableStore, kind: DocumentKind) -> DataFrame:
     cold = (
         store.read(cold_table(kind))
         .groupBy(kind.key)
-        .agg(*exprs("count(*) AS entries", f"sum(array_size(entry.{kind.items})) AS items"))
+        .agg(F.count("*").alias("entries"), F.sum(stored.item_count(kind)).alias("items"))
     )
-    return (
-        store.read(document_table(kind))
-        .selectExpr(kind.key, f"{kind.history}.timestamp AS times")
-        .selectExpr(kind.key, "array_size(times) AS kept", "get(times, 0) AS first_kept_time")
-        .join(cold, kind.key, "left")
-        .selectExpr(
-            f"'{kind.name}' AS kind",
-            f"{kind.key} AS document_id",
-            "coalesce(kept, 0L) AS kept_entries",
-            "coalesce(entries, 0) AS expired_entries",
-            "coalesce(items, 0) AS expired_items",
-            "first_kept_time",
-        )
+    times = f"{kind.history}.timestamp"
+    kept = store.read(document_table(kind)).select(
+        kind.key, F.array_size(times).alias("kept"), F.get(times, 0).alias("first_kept_time")
+    )
+    return kept.join(cold, kind.key, "left").select(
+        F.lit(kind.name).alias("kind"),
+        F.col(kind.key).alias("document_id"),
+        F.zeroifnull("kept").cast("bigint").alias("kept_entries"),
+        F.zeroifnull("entries").alias("expired_entries"),
+        F.zeroifnull("items").alias("expired_items"),
+        "first_kept_time",
     )

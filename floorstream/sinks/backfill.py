@@ -1,6 +1,7 @@
 """Load uploaded files, and complete a camera history from them however often they are offered."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from floorstream import schema
 from floorstream.operators.documents import camera_events
@@ -15,21 +16,23 @@ HISTORY = Table("backfilled_history", f"{CAMERA_HISTORY.schema}, is_backfill boo
 
 def load_files(files: DataFrame, output_dir: str) -> DataFrame:
     """Write uploaded files as the tables ``frames`` and ``unreadable_files``; return the former."""
-    with cached(read_uploaded_frames(files).withColumnRenamed("record_id", "file_id")) as judged:
-        unreadable = rejected(judged).select("file_id", "file_name", "reason")
+    # A task reads only a few small files. Rebalancing keeps its output from being as small.
+    parsed = read_uploaded_frames(files.hint("rebalance"))
+    with cached(parsed.withColumnRenamed("record_id", "file_id")) as checked:
+        unreadable = rejected(checked).select("file_id", "file_name", "reason")
         write_parquet(unreadable, f"{output_dir}/unreadable_files")
-        frames = accepted(judged).select("file_id", "frame_index", *schema.FRAME_COLUMNS)
+        frames = accepted(checked).select("file_id", "frame_index", *schema.FRAME_COLUMNS)
         return write_table(frames, f"{output_dir}/frames")
 
 
 def record_live(valid: DataFrame, store: TableStore) -> None:
     """Append valid frames of the live stream, repeats included."""
     with store.transaction() as changes:
-        changes.append(HISTORY, camera_events(valid).selectExpr("*", "false AS is_backfill"))
+        changes.append(HISTORY, camera_events(valid).withColumn("is_backfill", F.lit(False)))
 
 
 def merge_uploads(offered: DataFrame, store: TableStore) -> None:
     """Append those valid uploaded frames that the history doesn't hold yet."""
     with store.transaction() as changes:
         missing = missing_frames(offered, changes.read(HISTORY))
-        changes.append(HISTORY, camera_events(missing).selectExpr("*", "true AS is_backfill"))
+        changes.append(HISTORY, camera_events(missing).withColumn("is_backfill", F.lit(True)))

@@ -6,9 +6,11 @@ affect the result.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from floorstream import schema
 from floorstream.distributed.lookups import attach
+from floorstream.functions import struct_of
 from floorstream.operators import documents, stored
 from floorstream.storage.store import Snapshot, Table, Transaction
 
@@ -93,11 +95,9 @@ def camera_documents(snapshot: Snapshot) -> DataFrame:
 
 def _as_of_newest_entry(imported: DataFrame, kind: stored.DocumentKind) -> DataFrame:
     """Imported attributes give way to any frame that is not older than their whole history."""
-    return imported.selectExpr(
-        "*",
-        f"""struct(array_max({kind.history}.timestamp) AS frame_time, int(NULL) AS frame_id,
-            string(NULL) AS camera_id, bigint(NULL) AS record_id) AS last_frame""",
-    )
+    newest, unknown = F.array_max(f"{kind.history}.timestamp"), F.lit(None)
+    place = struct_of(frame_time=newest, frame_id=unknown, camera_id=unknown, record_id=unknown)
+    return imported.withColumn("last_frame", place.cast(f"struct<{_PLACE}>"))
 
 
 def _with_attributes(pieces: DataFrame, attributes: DataFrame, key: str) -> DataFrame:

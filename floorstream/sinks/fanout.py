@@ -1,6 +1,7 @@
 """Send each routed message to the topic that it names."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from floorstream import schema
@@ -18,7 +19,7 @@ def floor_fanout_sink(messages: DataFrame, target: str) -> DataStreamWriter:
         writer = to_kafka_records(messages).writeStream.format("kafka")
         return writer.option("kafka.bootstrap.servers", kafka.servers)
     # Rebalancing gives a quiet floor one file per batch and spreads a busy one over many tasks.
-    filed = messages.selectExpr("*", f"{topic_folder('topic')} AS stream")
+    filed = messages.withColumn("stream", topic_folder(F.col("topic")))
     writer = filed.hint("rebalance", "stream").writeStream.format("parquet")
     return writer.partitionBy("stream").option("path", target)
 

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Spark lists a folder with a task per subfolder, so uploads are filed on shelves of many each.
+_MIN_SHELVES = 64
+
 
 def camera_batch_scan(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file: ``file_id``, ``file_name`` and the whole ``file_text``.
@@ -26,5 +29,6 @@ def unpack_uploads(uploads: DataFrame, folder: str) -> None:
     They are filed by ``file_id``, because senders' names may repeat or point outside the folder.
     """
     tasks = uploads.sparkSession.sparkContext.defaultParallelism
-    texts = uploads.select("file_id", "file_text").repartition(tasks, "file_id")
-    texts.write.partitionBy("file_id").text(folder)
+    shelf = F.pmod(F.xxhash64("file_id"), max(tasks, _MIN_SHELVES)).alias("shelf")
+    texts = uploads.select(shelf, "file_id", "file_text").repartition(tasks, "shelf")
+    texts.write.partitionBy("shelf", "file_id").text(folder)

@@ -5,39 +5,37 @@ This rebuilds a live table from history, and exercises a job's restart on real t
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
 class Replay:
-    """A landing folder into which parts of a recording are delivered, unchanged."""
+    """A landing folder into which a recording is delivered, unchanged, by ``received_at``."""
 
     def __init__(self, recording: DataFrame, folder: str):
-        self._recording = recording
+        self._pending = recording
         self._folder = folder
 
-    def deliver(self, arrived: str) -> None:
-        """Let the rows that meet an SQL condition arrive."""
-        self._recording.where(arrived).write.mode("append").parquet(self._folder)
+    def deliver(self, until: Column | None = None) -> None:
+        """Let the pending rows arrive that were received before an instant, or all of them."""
+        arrives = F.lit(True) if until is None else F.col("received_at") < until
+        self._pending.where(arrives).write.mode("append").parquet(self._folder)
+        self._pending = self._pending.where(~arrives)
 
     def stream(self) -> DataFrame:
         """The delivered rows as a stream; needs one delivery first."""
-        reader = self._recording.sparkSession.readStream
-        return reader.schema(self._recording.schema).parquet(self._folder)
+        reader = self._pending.sparkSession.readStream
+        return reader.schema(self._pending.schema).parquet(self._folder)
 
     def run(self, start_job: Callable[[DataFrame], StreamingQuery], deliveries: int = 2) -> None:
-        """Deliver everything by ``received_at``, in parts of about equal size.
+        """Deliver everything, in parts of about equal size.
 
         The job is started after each delivery and must stop when it has caught up.
         """
-        arrival = "unix_micros(received_at)"
         shares = [part / deliveries for part in range(deliveries)]
-        starts = self._recording.agg(F.percentile_approx(F.expr(arrival), shares)).first()[0]
-        pending = "true"
-        for cut in (starts or [])[1:]:
-            self.deliver(f"{pending} AND {arrival} < {cut}")
+        starts = self._pending.agg(F.percentile_approx(F.unix_micros("received_at"), shares))
+        cuts = [F.timestamp_micros(F.lit(micros)) for micros in (starts.first()[0] or [])[1:]]
+        for until in (*cuts, None):
+            self.deliver(until)
             start_job(self.stream()).awaitTermination()
-            pending = f"{arrival} >= {cut}"
-        self.deliver(pending)
-        start_job(self.stream()).awaitTermination()

@@ -80,10 +80,9 @@ def floor_stream(
     reader = spark.readStream.schema(f"{schema.MESSAGE}, stream string").options(**options or {})
     messages = reader.parquet(address)
     if topics:
-        folders = ", ".join(topic_folder(f"wanted[{place}]") for place in range(len(topics)))
-        messages = messages.withColumn("wanted", F.lit(list(topics)))
-        messages = messages.where(f"stream IS NULL OR stream IN ({folders})")
-    return subscribe(messages.drop("stream", "wanted"), topics)
+        folders = [topic_folder(F.lit(topic)) for topic in topics]
+        messages = messages.where(F.isnull("stream") | F.col("stream").isin(folders))
+    return subscribe(messages.drop("stream"), topics)
 
 
 def subscribe(messages: DataFrame, topics: Sequence[str] = ()) -> DataFrame:

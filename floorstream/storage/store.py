@@ -1,13 +1,13 @@
-"""Parquet tables that change together, or not at all.
+"""Parquet tables that a streaming batch changes together, or not at all.
 
-A streaming batch feeds several tables and may be cut short or delivered twice. So every write
-goes to a new folder (a *segment*), and a small JSON manifest, published last, names the segments
-that make up each table::
+A batch feeds several tables and may be cut short or delivered twice. So Spark writes each change
+to a new folder (a *segment*), and a small commit file, published last, lists the folders that make
+up each table::
 
     <root>/_commits/0000000007.json
     <root>/<table>/segment=<commit>-<write>-<random>/...parquet
 
-Readers see only what the newest manifest names. One job writes to a store at a time.
+Readers see only what the newest commit lists. One job writes to a store at a time.
 """
 
 import json
@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from floorstream.functions import struct
 from floorstream.storage.files import Folder
 from floorstream.storage.scratch import write_parquet
 
@@ -53,12 +52,12 @@ class Table:
 class Snapshot:
     """The tables as of one commit. ``progress`` is the last streaming batch that they include."""
 
-    def __init__(self, spark: SparkSession, root: str, version: int, manifest: dict):
+    def __init__(self, spark: SparkSession, root: str, version: int, commit: dict):
         self.spark = spark
         self.root = root
         self.version = version
-        self.segments: dict[str, list[str]] = manifest.get("segments", {})
-        self.progress: dict | None = manifest.get("progress")
+        self.segments: dict[str, list[str]] = commit.get("segments", {})
+        self.progress: dict | None = commit.get("progress")
 
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
         """A table's rows; with ``matching``, those equal to one of its rows in all its columns.
@@ -68,7 +67,8 @@ class Snapshot:
         """
         segments = self.segments.get(table.name)
         if not segments:
-            return self.spark.createDataFrame([], table.schema).limit(0)
+            # The filter lets Spark plan away whatever is joined to an empty table.
+            return self.spark.createDataFrame([], table.schema).where(F.lit(False))
         rows = (
             self.spark.read.schema(f"{table.schema}, deleted boolean, segment string")
             .option("basePath", f"{self.root}/{table.name}")
@@ -76,15 +76,11 @@ class Snapshot:
         )
         if matching is not None:
             if table.day:
-                rows = rows.where(f"{table.day} IN ({_days_in(matching, table.day)})")
+                rows = _on_days_of(matching, rows, table.day)
             rows = rows.join(matching, matching.columns, "left_semi")
-        if table.key and len(segments) > 1:
-            values = struct(*(name for name in rows.columns if name not in table.key))
-            newest = F.expr(f"max_by({values}, {table.precedence}) AS newest")
-            rows = rows.groupBy(*table.key).agg(newest).selectExpr(*table.key, "newest.*")
         if table.key:
-            rows = rows.where("deleted IS NULL")
-        return rows.selectExpr(*table.columns)
+            rows = (_newest(rows, table) if len(segments) > 1 else rows).where("deleted IS NULL")
+        return rows.select(*table.columns)
 
     def _folder(self, table: Table, segment: str) -> str:
         return f"{self.root}/{table.name}/segment={segment}"
@@ -93,11 +89,11 @@ class Snapshot:
 class Transaction(Snapshot):
     """Changes that only this object sees until they are committed."""
 
-    _writes = 0
+    writes = 0
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
-        self._add_segment(table, rows.selectExpr(*table.columns))
+        self._add_segment(table, rows.select(*table.columns))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make these rows the whole table. They may be computed from the table itself."""
@@ -106,7 +102,7 @@ class Transaction(Snapshot):
 
     def upsert(self, table: Table, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Write rows with distinct keys; keys found only in ``replacing`` leave the table."""
-        rows = rows.selectExpr(*table.columns)
+        rows = rows.select(*table.columns)
         if replacing is not None:
             gone = replacing.select(*table.key).join(rows, list(table.key), "left_anti")
             gone = gone.withColumn("deleted", F.lit(True))
@@ -117,11 +113,11 @@ class Transaction(Snapshot):
 
     def compact(self, table: Table) -> None:
         """Rewrite a table as one segment of well-sized files, which keeps reading it cheap."""
-        self.replace(table, self.read(table))
+        self.replace(table, self.read(table).hint("rebalance"))
 
     def _add_segment(self, table: Table, rows: DataFrame) -> None:
-        self._writes += 1
-        segment = f"{self.version:010d}-{self._writes:03d}-{uuid.uuid4().hex[:12]}"
+        self.writes += 1
+        segment = f"{self.version:010d}-{self.writes:03d}-{uuid.uuid4().hex[:12]}"
         write_parquet(rows, self._folder(table, segment), [table.day] if table.day else [])
         self.segments.setdefault(table.name, []).append(segment)
 
@@ -140,36 +136,43 @@ class TableStore:
 
     def snapshot(self) -> Snapshot:
         """All tables as of the newest commit."""
-        return Snapshot(self.spark, self.root, *self._newest_manifest())
+        return Snapshot(self.spark, self.root, *self._newest_commit())
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Collect changes, and commit them if the block ends without an error."""
-        version, manifest = self._newest_manifest()
-        changes = Transaction(self.spark, self.root, version + 1, manifest)
+        """Collect changes, and commit them, if there are any, when the block ends without error."""
+        version, commit = self._newest_commit()
+        changes = Transaction(self.spark, self.root, version + 1, commit)
         yield changes
-        text = json.dumps({"segments": changes.segments, "progress": changes.progress})
-        self._commits.publish(_manifest_name(changes.version), text)
+        if changes.writes:
+            text = json.dumps({"segments": changes.segments, "progress": changes.progress})
+            self._commits.publish(_commit_name(changes.version), text)
 
-    def _newest_manifest(self) -> tuple[int, dict]:
+    def _newest_commit(self) -> tuple[int, dict]:
         """Commits are numbered without gaps, so a few probes find the last without a listing."""
         version, step = 0, 1
         while step:
-            if self._commits.has(_manifest_name(version + step)):
+            if self._commits.has(_commit_name(version + step)):
                 version += step
                 step *= 2
             else:
                 step //= 2
         if not version:
             return 0, {}
-        return version, json.loads(self._commits.read(_manifest_name(version)))
+        return version, json.loads(self._commits.read(_commit_name(version)))
 
 
-def _days_in(rows: DataFrame, name: str) -> str:
-    """The days in a date column as an SQL list, which the calendar keeps short."""
-    days = rows.selectExpr(f"unix_date({name})").distinct().collect()
-    return ", ".join(["NULL", *(f"date_from_unix_date({day})" for (day,) in days)])
+def _newest(rows: DataFrame, table: Table) -> DataFrame:
+    values = F.struct(*(name for name in rows.columns if name not in table.key))
+    newest = rows.groupBy(*table.key).agg(F.max_by(values, table.precedence).alias("newest"))
+    return newest.select(*table.key, "newest.*")
 
 
-def _manifest_name(version: int) -> str:
+def _on_days_of(wanted: DataFrame, rows: DataFrame, day: str) -> DataFrame:
+    """Keep the rows of the days that occur in ``wanted``, a list that the calendar keeps short."""
+    days = wanted.select(F.unix_date(day)).distinct().collect()
+    return rows.where(F.unix_date(day).isin([number for (number,) in days]))
+
+
+def _commit_name(version: int) -> str:
     return f"{version:010d}.json"

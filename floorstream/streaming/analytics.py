@@ -1,26 +1,35 @@
 """The analytics job: floor streams in, floor and camera documents out."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from floorstream.operators.frames import judge_messages, quarantine
+from floorstream.operators.frames import check_messages, quarantine
 from floorstream.operators.parsing import accepted
 from floorstream.sinks.documents import QUARANTINE, camera_upsert, floor_upsert
 from floorstream.storage.scratch import cached
 from floorstream.storage.store import TableStore, Transaction
-from floorstream.streaming.runner import commit_each_batch
+from floorstream.streaming.runner import Update, commit_each_batch
 
 
 def start_analytics(
-    messages: DataFrame, store: TableStore, checkpoint: str, interval: str | None = None
+    messages: DataFrame,
+    store: TableStore,
+    checkpoint: str,
+    interval: str | None = None,
+    writers: Sequence[Update] = (floor_upsert, camera_upsert),
 ) -> StreamingQuery:
-    """Keep the document store up to date from the messages of one floor, or of any number."""
-    return commit_each_batch(messages, update_documents, store, checkpoint, interval)
+    """Keep the document store up to date from the messages of one floor, or of any number.
+
+    Each batch is parsed once. Its valid frames go to each of the ``writers`` in turn, the other
+    messages to the quarantine, and readers see all of that at once or none of it.
+    """
 
+    def update(batch: DataFrame, changes: Transaction) -> None:
+        with cached(check_messages(batch).drop("value")) as checked:
+            for write in writers:
+                write(accepted(checked), changes)
+            changes.append(QUARANTINE, quarantine(checked))
 
-def update_documents(messages: DataFrame, changes: Transaction) -> None:
-    """Parse a batch once, apply its valid frames to both kinds of document, quarantine the rest."""
-    with cached(judge_messages(messages).drop("value")) as judged:
-        floor_upsert(accepted(judged), changes)
-        camera_upsert(accepted(judged), changes)
-        changes.append(QUARANTINE, quarantine(judged))
+    return commit_each_batch(messages, update, store, checkpoint, interval)

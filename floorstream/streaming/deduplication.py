@@ -7,8 +7,8 @@ from floorstream import schema
 from floorstream.functions.times import utc_date
 from floorstream.operators.frames import (
     COPY_KEY,
+    check_messages,
     first_copies,
-    judge_messages,
     quarantine,
     require_identity,
 )
@@ -38,9 +38,9 @@ def start_deduplication(
 
 
 def _update(messages: DataFrame, changes: Transaction) -> None:
-    with cached(require_identity(judge_messages(messages)).drop("value")) as judged:
-        frames = accepted(judged).selectExpr("*", f"{utc_date('frame_time')} AS frame_day")
+    with cached(require_identity(check_messages(messages)).drop("value")) as checked:
+        frames = accepted(checked).withColumn("frame_day", utc_date("frame_time"))
         keys = frames.select("frame_day", *COPY_KEY).distinct()
         passed = changes.read(UNIQUE_FRAMES, matching=keys)
         changes.append(UNIQUE_FRAMES, first_copies(frames).join(passed, keys.columns, "left_anti"))
-        changes.append(SET_ASIDE, quarantine(judged))
+        changes.append(SET_ASIDE, quarantine(checked))

@@ -1,14 +1,13 @@
 """Heatmaps that are kept current batch by batch, in state that doesn't grow with time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from floorstream.distributed.lookups import top_rows
-from floorstream.functions import exprs
 from floorstream.functions.geometry import cell
 from floorstream.functions.times import DAY, HOUR, micros_between, period_start
-from floorstream.operators.frames import judge_messages, points
+from floorstream.operators.frames import check_messages, points
 from floorstream.operators.heatmaps import CELL, cell_counts
 from floorstream.operators.parsing import accepted
 from floorstream.storage.scratch import materialize
@@ -21,7 +20,8 @@ COUNTERS = 200
 
 LIVE_HEATMAP = Table(
     "live_heatmap",
-    "floor_id string, cell_x bigint, cell_y bigint, points bigint, last_seen timestamp, heat double",
+    """floor_id string, cell_x bigint, cell_y bigint,
+       points bigint, last_seen timestamp, heat double""",
     key=CELL,
 )
 CELL_COUNTERS = Table(
@@ -60,68 +60,59 @@ def heavy_cells(store: TableStore) -> DataFrame:
     )
 
 
-def _faded(heat: str, since: str, until: str) -> str:
-    return f"{heat} * power(0.5D, {micros_between(since, until)} / {HALF_LIFE})"
+def _fading(since: str, until: str) -> Column:
+    return F.pow(0.5, micros_between(since, until) / HALF_LIFE)
 
 
 def _update_heat(messages: DataFrame, changes: Transaction) -> None:
     # Weights relative to midnight can be summed before the shuffle, and can't overflow in a day.
     arrived = materialize(
-        points(accepted(judge_messages(messages)).where("frame_time IS NOT NULL"))
-        .selectExpr("*", *cell(1), f"{period_start('frame_time', DAY)} AS as_of")
-        .groupBy(*CELL, "as_of")
+        points(accepted(check_messages(messages)).where("frame_time IS NOT NULL"))
+        .withColumn("as_of", period_start("frame_time", DAY))
+        .groupBy("floor_id", *cell(1), "as_of")
         .agg(
-            *exprs(
-                "count(*) AS points",
-                "max(frame_time) AS last_seen",
-                f"sum({_faded('1', 'frame_time', 'as_of')}) AS heat",
-            )
+            F.count("*").alias("points"),
+            F.max("frame_time").alias("last_seen"),
+            F.sum(_fading("frame_time", "as_of")).alias("heat"),
         )
     )
     known = changes.read(LIVE_HEATMAP, matching=arrived.select(*CELL))
     merged = (
-        arrived.unionByName(known.selectExpr("*", "last_seen AS as_of"))
-        .selectExpr("*", f"max(last_seen) OVER (PARTITION BY {', '.join(CELL)}) AS newest")
+        arrived.unionByName(known.withColumn("as_of", F.col("last_seen")))
+        .withColumn("newest", F.max("last_seen").over(Window.partitionBy(*CELL)))
         .groupBy(*CELL)
         .agg(
-            *exprs(
-                "sum(points) AS points",
-                "max(last_seen) AS last_seen",
-                f"sum({_faded('heat', 'as_of', 'newest')}) AS heat",
-            )
+            F.sum("points").alias("points"),
+            F.max("last_seen").alias("last_seen"),
+            F.sum(F.col("heat") * _fading("as_of", "newest")).alias("heat"),
         )
     )
     # Floating-point error must not take the heat outside the range that it has in exact terms.
-    bounded = merged.withColumn("heat", F.expr("least(greatest(heat, 1D), points)"))
-    changes.upsert(LIVE_HEATMAP, bounded)
+    bounded = F.least(F.greatest("heat", F.lit(1)), "points")
+    changes.upsert(LIVE_HEATMAP, merged.withColumn("heat", bounded))
 
 
 def _update_counters(frames: DataFrame, changes: Transaction) -> None:
     """Add the batch's counts, then take the first count that doesn't fit off all the others."""
     arrived = materialize(cell_counts(frames))
-    new_points = arrived.groupBy("floor_id").agg(F.expr("sum(points) AS floor_points"))
+    new_points = arrived.groupBy("floor_id").agg(F.sum("points").alias("floor_points"))
     known = changes.read(CELL_COUNTERS, matching=new_points.select("floor_id"))
     totals = (
         new_points.unionByName(known.drop("counters"))
         .groupBy("floor_id")
-        .agg(F.expr("sum(floor_points) AS floor_points"))
+        .agg(F.sum("floor_points").alias("floor_points"))
     )
     counts = (
-        arrived.unionByName(known.selectExpr("floor_id", "inline(counters)"))
+        arrived.unionByName(known.select("floor_id", F.inline("counters")))
         .groupBy(*CELL)
-        .agg(F.expr("sum(points) AS points"))
+        .agg(F.sum("points").alias("points"))
     )
-    leaders = (
-        top_rows(counts, ["floor_id"], "points DESC, cell_x, cell_y", COUNTERS + 1)
+    excess = F.max(F.when(F.col("place") > COUNTERS, F.col("points")).otherwise(0))
+    counter = F.when(F.col("points") > 0, F.struct("cell_x", "cell_y", "points"))
+    summaries = (
+        top_rows(counts, ["floor_id"], [F.desc("points"), "cell_x", "cell_y"], COUNTERS + 1)
+        .withColumn("points", F.col("points") - excess.over(Window.partitionBy("floor_id")))
         .groupBy("floor_id")
-        .agg(
-            *exprs(
-                "collect_list(struct(cell_x, cell_y, points)) AS leaders",
-                f"max(if(place > {COUNTERS}, points, 0)) AS excess",
-            )
-        )
+        .agg(F.collect_list(counter).alias("counters"))
     )
-    counters = """transform(filter(leaders, c -> c.points > excess),
-        c -> struct(c.cell_x AS cell_x, c.cell_y AS cell_y, c.points - excess AS points))"""
-    summaries = leaders.selectExpr("floor_id", f"{counters} AS counters").join(totals, "floor_id")
-    changes.upsert(CELL_COUNTERS, summaries)
+    changes.upsert(CELL_COUNTERS, summaries.join(totals, "floor_id"))

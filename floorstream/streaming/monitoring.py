@@ -1,14 +1,14 @@
-"""Watch the feeds themselves: their health, their silences and their agreement with the registry."""
+"""Watch the feeds themselves: their health, silences and agreement with the registry."""
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from floorstream.distributed.intervals import merge_intervals
-from floorstream.functions import exprs
 from floorstream.functions.times import HOUR, MINUTE, micros_between, period_start
-from floorstream.operators.frames import judge_messages, valid_frames
+from floorstream.operators.frames import check_messages, valid_frames
 from floorstream.operators.parsing import CORRUPT, EMPTY, accepted
 from floorstream.operators.stored import registry_findings
 from floorstream.storage.scratch import materialize
@@ -52,22 +52,21 @@ def start_feed_health(
 
     The state is a few counters per server and hour, so Spark's own streaming aggregation keeps it.
     """
+    reason, is_valid = F.col("reason"), F.isnull("reason")
     delay = micros_between("frame_time", "received_at")
     metrics = (
-        judge_messages(messages)
-        .groupBy(*exprs("topic", f"{period_start('received_at', HOUR)} AS hour_start"))
+        check_messages(messages)
+        .groupBy("topic", period_start("received_at", HOUR).alias("hour_start"))
         .agg(
-            *exprs(
-                "count(*) AS messages",
-                "sum(payload_bytes) AS payload_bytes",
-                f"count_if(reason = '{EMPTY}') AS empty_messages",
-                f"count_if(reason = '{CORRUPT}') AS corrupt_messages",
-                f"count_if(reason NOT IN ('{EMPTY}', '{CORRUPT}')) AS invalid_frames",
-                "count_if(reason IS NULL) AS valid_frames",
-                "count_if(reason IS NULL AND frame_time IS NULL) AS untimed_frames",
-                f"count_if(reason IS NULL AND {delay} > {MAX_DELAY}) AS late_frames",
-                f"count_if(reason IS NULL AND {delay} < -{MAX_DELAY}) AS future_frames",
-            )
+            F.count("*").alias("messages"),
+            F.sum("payload_bytes").alias("payload_bytes"),
+            F.count_if(reason == EMPTY).alias("empty_messages"),
+            F.count_if(reason == CORRUPT).alias("corrupt_messages"),
+            F.count_if(~reason.isin(EMPTY, CORRUPT)).alias("invalid_frames"),
+            F.count_if(is_valid).alias("valid_frames"),
+            F.count_if(is_valid & F.isnull("frame_time")).alias("untimed_frames"),
+            F.count_if(is_valid & (delay > MAX_DELAY)).alias("late_frames"),
+            F.count_if(is_valid & (delay < -MAX_DELAY)).alias("future_frames"),
         )
     )
     return commit_each_batch(metrics, _update_health, store, checkpoint, interval, "update")
@@ -105,39 +104,39 @@ def _update_health(changed: DataFrame, changes: Transaction) -> None:
 def _update_findings(
     floors: DataFrame, cameras: DataFrame, messages: DataFrame, changes: Transaction
 ) -> None:
-    changes.append(FINDINGS, registry_findings(accepted(judge_messages(messages)), floors, cameras))
+    changes.append(FINDINGS, registry_findings(accepted(check_messages(messages)), floors, cameras))
 
 
 def _update_alerts(frames: DataFrame, changes: Transaction) -> None:
     oldest, now = (
-        frames.selectExpr("unix_micros(received_at) AS arrived")
+        frames.select(F.unix_micros("received_at").alias("arrived"))
         .unionByName(changes.read(CLOCK), allowMissingColumns=True)
-        .selectExpr("min(arrived)", "max(coalesce(arrived, newest_micros))")
+        .agg(F.min("arrived"), F.max(F.coalesce("arrived", "newest_micros")))
         .first()
     )
     if oldest is None:
         return
     # A silence that had ended before everything in this batch is final.
-    reopened = materialize(
-        changes.read(SPELLS).where(f"resumed_at IS NULL OR unix_micros(resumed_at) >= {oldest}")
-    )
+    silent_until = F.coalesce(F.unix_micros("resumed_at"), F.lit(now))
+    reopened = materialize(changes.read(SPELLS).where(silent_until >= oldest))
     heard = valid_frames(frames).selectExpr(
         "camera_id", "received_at AS started_at", "received_at AS ended_at"
     )
-    next_start = "lead(started_at) OVER (PARTITION BY camera_id ORDER BY started_at)"
+    in_order = Window.partitionBy("camera_id").orderBy("started_at")
     spells = materialize(
         merge_intervals(heard.unionByName(reopened.drop("resumed_at")), "camera_id", MAX_SILENCE)
         .drop("slot")
         .distinct()
-        .selectExpr("*", f"{next_start} AS resumed_at")
+        .withColumn("resumed_at", F.lead("started_at").over(in_order))
     )
-    alerts = spells.selectExpr(
+    alerts = spells.select(
         "camera_id",
-        "ended_at AS silent_since",
+        F.col("ended_at").alias("silent_since"),
         "resumed_at",
-        f"coalesce(unix_micros(resumed_at), {now}) - unix_micros(ended_at) AS silence_us",
-        "if(resumed_at IS NULL, 'open', 'closed') AS status",
-    ).where(f"silence_us > {MAX_SILENCE}")
+        (silent_until - F.unix_micros("ended_at")).alias("silence_us"),
+        F.when(F.isnull("resumed_at"), "open").otherwise("closed").alias("status"),
+    ).where(F.col("silence_us") > MAX_SILENCE)
+    clock = changes.spark.range(now, now + 1, numPartitions=1).toDF("newest_micros")
     changes.upsert(SPELLS, spells, replacing=reopened)
     changes.upsert(ALERTS, alerts, replacing=reopened.withColumnRenamed("ended_at", "silent_since"))
-    changes.replace(CLOCK, changes.spark.sql(f"SELECT bigint({now}) AS newest_micros"))
+    changes.replace(CLOCK, clock)

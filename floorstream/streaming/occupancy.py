@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from floorstream.distributed.intervals import merge_intervals, slot_of
-from floorstream.functions import exprs
-from floorstream.functions.times import HOUR, SECOND, floor_div, utc_date
-from floorstream.operators.frames import timed_frames
+from floorstream.functions.times import HOUR, SECOND, period_number, shifted, utc_date
+from floorstream.operators.frames import VIEW, timed_frames
 from floorstream.storage.scratch import materialize
 from floorstream.storage.store import Table, TableStore, Transaction
 from floorstream.streaming.runner import commit_each_batch
@@ -63,84 +62,72 @@ def _update_windows(frames: DataFrame, changes: Transaction) -> None:
     key = [*_WINDOW, "camera_id"]
     arrived = materialize(
         timed_frames(frames)
-        .groupBy("floor_id", "camera_id", F.window("frame_time", WINDOW_LENGTH, WINDOW_SLIDE))
+        .groupBy(*VIEW, F.window("frame_time", WINDOW_LENGTH, WINDOW_SLIDE))
         .agg(
-            *exprs(
-                "count(*) AS frames",
-                "sum(object_count) AS detections",
-                "max(object_count) AS peak_count",
-            )
-        )
-        .selectExpr(
-            "* EXCEPT (window)",
-            "window.start AS window_start",
-            "window.end AS window_end",
-            f"{utc_date('window.start')} AS day",
+            F.count("*").alias("frames"),
+            F.sum("object_count").alias("detections"),
+            F.max("object_count").alias("peak_count"),
         )
+        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        .withColumn("day", utc_date("window_start"))
+        .drop("window")
     )
     counted = changes.read(WINDOW_CAMERAS, matching=arrived.select(*key))
     newcomers = materialize(arrived.select(*key).join(counted, key, "left_anti"))
     merged = (
         changes.read(WINDOWS, matching=arrived.select(*_WINDOW))
         .unionByName(arrived, allowMissingColumns=True)
-        .unionByName(newcomers.selectExpr("*", "1L AS cameras"), allowMissingColumns=True)
+        .unionByName(newcomers.withColumn("cameras", F.lit(1)), allowMissingColumns=True)
         .groupBy(*_WINDOW)
         .agg(
-            *exprs(
-                "sum(frames) AS frames",
-                "sum(cameras) AS cameras",
-                "sum(detections) AS detections",
-                "max(peak_count) AS peak_count",
-                "sum(detections) / sum(frames) AS mean_count",
-            )
+            F.sum("frames").alias("frames"),
+            F.sum("cameras").alias("cameras"),
+            F.sum("detections").alias("detections"),
+            F.max("peak_count").alias("peak_count"),
         )
+        .withColumn("mean_count", F.col("detections") / F.col("frames"))
     )
     changes.append(WINDOW_CAMERAS, newcomers)
     changes.upsert(WINDOWS, merged)
 
 
 def _update_sessions(frames: DataFrame, changes: Transaction) -> None:
-    start_day = f"{utc_date('started_at')} AS day"
-    totals = ("sum(frames) AS frames", "sum(detections) AS detections")
+    start_day = utc_date("started_at").alias("day")
+    totals = (F.sum("frames").alias("frames"), F.sum("detections").alias("detections"))
     bursts = materialize(
         timed_frames(frames)
         .where("object_count > 0")
-        .groupBy(*exprs("floor_id", "camera_id", slot_of("frame_time", MAX_SESSION_PAUSE)))
+        .groupBy(*VIEW, slot_of("frame_time", MAX_SESSION_PAUSE))
         .agg(
-            *exprs(
-                "min(frame_time) AS started_at",
-                "max(frame_time) AS ended_at",
-                "count(*) AS frames",
-                "sum(object_count) AS detections",
-            )
+            F.min("frame_time").alias("started_at"),
+            F.max("frame_time").alias("ended_at"),
+            F.count("*").alias("frames"),
+            F.sum("object_count").alias("detections"),
         )
         .drop("slot")
     )
-    nearby = _sessions_near(bursts, changes).selectExpr("floor_id", "started_at", start_day)
+    nearby = _sessions_near(bursts, changes).select("floor_id", "started_at", start_day)
     reopened = materialize(changes.read(SESSION_PARTS, matching=nearby))
     pieces = bursts.unionByName(reopened.drop("day"))
     session = ("floor_id", "started_at", "ended_at")
     parts = materialize(
-        pieces.selectExpr("*", slot_of("started_at", MAX_SESSION_PAUSE))
-        .drop("started_at", "ended_at")
+        pieces.select(*VIEW, slot_of("started_at", MAX_SESSION_PAUSE), "frames", "detections")
         .join(merge_intervals(pieces, "floor_id", MAX_SESSION_PAUSE), ["floor_id", "slot"])
-        .groupBy(*session, "camera_id")
-        .agg(*exprs(*totals, start_day))
+        .groupBy(*session, start_day, "camera_id")
+        .agg(*totals)
     )
-    sessions = parts.groupBy(*session).agg(*exprs(*totals, "count(*) AS cameras"))
+    sessions = parts.groupBy(*session).agg(*totals, F.count("*").alias("cameras"))
     changes.upsert(SESSION_PARTS, parts, replacing=reopened)
     changes.upsert(SESSIONS, sessions, replacing=reopened.select(*SESSIONS.key).distinct())
 
 
 def _sessions_near(bursts: DataFrame, changes: Transaction) -> DataFrame:
     """The stored sessions that come within a pause of an hour in which their floor has news."""
-    first, last = (
-        floor_div(f"unix_micros(started_at) - {MAX_SESSION_PAUSE}", HOUR),
-        floor_div(f"unix_micros(ended_at) + {MAX_SESSION_PAUSE}", HOUR),
-    )
-    news = bursts.selectExpr("floor_id", f"{floor_div('unix_micros(started_at)', HOUR)} AS hour")
+    first_hour = period_number(shifted("started_at", -MAX_SESSION_PAUSE), HOUR)
+    last_hour = period_number(shifted("ended_at", MAX_SESSION_PAUSE), HOUR)
+    news = bursts.select("floor_id", period_number("started_at", HOUR).alias("hour")).distinct()
     return (
-        changes.read(SESSIONS, matching=news.select("floor_id").distinct())
-        .selectExpr("*", f"explode(sequence({first}, {last})) AS hour")
-        .join(news.distinct(), ["floor_id", "hour"], "left_semi")
+        changes.read(SESSIONS, matching=bursts.select("floor_id").distinct())
+        .withColumn("hour", F.explode(F.sequence(first_hour, last_hour)))
+        .join(news, ["floor_id", "hour"], "left_semi")
     )

@@ -1,6 +1,9 @@
 """Pair the frames that different cameras of a floor took at the same moment, as they arrive."""
 
+import operator
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from floorstream.distributed.proximity import near_pairs
@@ -40,29 +43,29 @@ def start_synchronisation(
 
 def _update(frames: DataFrame, changes: Transaction) -> None:
     fresh = materialize(
-        timed_frames(frames).selectExpr(
+        timed_frames(frames).select(
             "floor_id",
             "camera_id",
             "record_id",
             "object_count",
-            "unix_micros(frame_time) AS taken",
-            "unix_micros(received_at) AS arrived",
-            f"{utc_date('received_at')} AS day",
-            "true AS is_fresh",
+            F.unix_micros("frame_time").alias("taken"),
+            F.unix_micros("received_at").alias("arrived"),
+            utc_date("received_at").alias("day"),
+            F.lit(True).alias("is_fresh"),
         )
     )
-    start, end = fresh.selectExpr(f"min(arrived) - {MAX_WAIT}", f"max(arrived) + {MAX_WAIT}").first()
-    if start is None:
+    span = fresh.agg(F.min("arrived") - MAX_WAIT, F.max("arrived") + MAX_WAIT).first()
+    if None in span:
         return
-    first_day, last_day = (utc_date(f"timestamp_micros({bound})") for bound in (start, end))
+    days = (utc_date(F.timestamp_micros(F.lit(micros))) for micros in span)
     waiting = (
         changes.read(ARRIVALS)
-        .where(f"day BETWEEN {first_day} AND {last_day} AND arrived BETWEEN {start} AND {end}")
-        .selectExpr("*", "false AS is_fresh")
+        .where(F.col("day").between(*days) & F.col("arrived").between(*span))
+        .withColumn("is_fresh", F.lit(False))
     )
-    reach = {"taken": MAX_OFFSET, "arrived": MAX_WAIT}
+    reach, other_cameras = {"taken": MAX_OFFSET, "arrived": MAX_WAIT}, ("camera_id", operator.ne)
     pairs = (
-        near_pairs(fresh, fresh.unionByName(waiting), ["floor_id"], reach, ("camera_id", "!="))
+        near_pairs(fresh, fresh.unionByName(waiting), ["floor_id"], reach, across=other_cameras)
         .where("a.camera_id < b.camera_id OR NOT b.is_fresh")
         .selectExpr("floor_id", "least(a, b) AS a", "greatest(a, b) AS b")
         .selectExpr(
