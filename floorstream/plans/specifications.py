@@ -20,7 +20,11 @@ def specified_reports() -> list[str]:
 def specification(report: str) -> str:
     """One self-contained SQL statement for a report."""
     (path,) = (path for path in _PLANS.glob(f"*/{report}.sql") if path.parent != _TERMS)
-    statement = path.read_text()
+    return with_terms(path.read_text())
+
+
+def with_terms(statement: str) -> str:
+    """A statement together with the shared definitions that it uses."""
     terms = _terms_of(statement)
     if not terms:
         return statement

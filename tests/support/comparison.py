@@ -1,14 +1,17 @@
 """Run the SQL specifications, and compare rows regardless of order and floating-point noise."""
 
 import math
+from collections import defaultdict, namedtuple
 from collections.abc import Iterable
 from datetime import UTC, datetime
 from decimal import Decimal
+from operator import attrgetter
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from floorstream.plans.specifications import with_terms
 from floorstream.sources.tables import SCHEMAS
 
 
@@ -23,6 +26,21 @@ def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def term_rows(database: duckdb.DuckDBPyConnection, term: str, where: str = "true") -> list[tuple]:
+    """The rows of one of the specifications' shared definitions, as named tuples."""
+    cursor = database.execute(with_terms(f"-- uses: {term}\nFROM {term} WHERE {where}"))
+    row_type = namedtuple(term, [column[0] for column in cursor.description])
+    return [row_type(*row) for row in cursor.fetchall()]
+
+
+def grouped(rows: Iterable, *fields: str) -> dict[object, list]:
+    """Rows by the value of one field, or by the tuple of several."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[attrgetter(*fields)(row)].append(row)
+    return dict(groups)
+
+
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """Fail unless both sides hold the same rows, equally often."""
     actual, expected = _in_order(actual), _in_order(expected)
