@@ -24,8 +24,10 @@ from pyspark.sql.types import StructType
 from floorstream.storage.files import Folder
 from floorstream.storage.scratch import write_parquet
 
-# A keyed table is rewritten as one segment when it has more than this many.
-MAX_KEYED_SEGMENTS = 16
+# When batches have added more segments than this to a table, they are merged.
+MAX_SMALL_SEGMENTS = 100
+
+_MERGED = "-merged"
 
 
 @dataclass(frozen=True)
@@ -69,11 +71,7 @@ class Snapshot:
         if not segments:
             # The filter lets Spark plan away whatever is joined to an empty table.
             return self.spark.createDataFrame([], table.schema).where(F.lit(False))
-        rows = (
-            self.spark.read.schema(f"{table.schema}, deleted boolean, segment string")
-            .option("basePath", f"{self.root}/{table.name}")
-            .parquet(*(self._folder(table, segment) for segment in segments))
-        )
+        rows = self._scan(table, segments)
         if matching is not None:
             if table.day:
                 rows = _on_days_of(matching, rows, table.day)
@@ -82,6 +80,13 @@ class Snapshot:
             rows = (_newest(rows, table) if len(segments) > 1 else rows).where("deleted IS NULL")
         return rows.select(*table.columns)
 
+    def _scan(self, table: Table, segments: list[str]) -> DataFrame:
+        return (
+            self.spark.read.schema(f"{table.schema}, deleted boolean, segment string")
+            .option("basePath", f"{self.root}/{table.name}")
+            .parquet(*(self._folder(table, segment) for segment in segments))
+        )
+
     def _folder(self, table: Table, segment: str) -> str:
         return f"{self.root}/{table.name}/segment={segment}"
 
@@ -93,12 +98,11 @@ class Transaction(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
-        self._add_segment(table, rows.select(*table.columns))
+        self._add(table, rows.select(*table.columns))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make these rows the whole table. They may be computed from the table itself."""
-        self.append(table, rows)
-        self.segments[table.name] = self.segments[table.name][-1:]
+        self.segments[table.name] = [self._write(table, rows.select(*table.columns), _MERGED)]
 
     def upsert(self, table: Table, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Write rows with distinct keys; keys found only in ``replacing`` leave the table."""
@@ -107,19 +111,36 @@ class Transaction(Snapshot):
             gone = replacing.select(*table.key).join(rows, list(table.key), "left_anti")
             gone = gone.withColumn("deleted", F.lit(True))
             rows = rows.unionByName(gone, allowMissingColumns=True)
-        self._add_segment(table, rows)
-        if len(self.segments[table.name]) > MAX_KEYED_SEGMENTS:
-            self.compact(table)
+        self._add(table, rows)
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table as one segment of well-sized files, which keeps reading it cheap."""
-        self.replace(table, self.read(table).hint("rebalance"))
+        """Merge a table's small segments into well-sized files, which keeps reading it cheap.
+
+        A keyed table is rewritten whole, to shed its replaced rows. In any other table, such as a
+        history, a row is rewritten only this once.
+        """
+        small = self._small_segments(table)
+        if len(small) < 2:
+            return
+        if table.key:
+            self.replace(table, self.read(table).hint("rebalance"))
+        else:
+            rows = self._scan(table, small).select(*table.columns).hint("rebalance")
+            self.segments[table.name][-len(small) :] = [self._write(table, rows, _MERGED)]
+
+    def _small_segments(self, table: Table) -> list[str]:
+        return [name for name in self.segments.get(table.name, []) if not name.endswith(_MERGED)]
+
+    def _add(self, table: Table, rows: DataFrame) -> None:
+        self.segments.setdefault(table.name, []).append(self._write(table, rows))
+        if len(self._small_segments(table)) > MAX_SMALL_SEGMENTS:
+            self.compact(table)
 
-    def _add_segment(self, table: Table, rows: DataFrame) -> None:
+    def _write(self, table: Table, rows: DataFrame, suffix: str = "") -> str:
         self.writes += 1
-        segment = f"{self.version:010d}-{self.writes:03d}-{uuid.uuid4().hex[:12]}"
+        segment = f"{self.version:010d}-{self.writes:03d}-{uuid.uuid4().hex[:12]}{suffix}"
         write_parquet(rows, self._folder(table, segment), [table.day] if table.day else [])
-        self.segments.setdefault(table.name, []).append(segment)
+        return segment
 
 
 class TableStore:

@@ -1,5 +1,6 @@
 import os
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from floorstream.sources.tables import SCHEMAS, frame_archive
 from floorstream.storage.store import TableStore
 from tests.support.builders import arrow_table
 from tests.support.comparison import open_tables
+from tests.support.feeds import Feed
 from tests.support.odd_tables import odd_tables
 
 
@@ -83,3 +85,9 @@ def archive(spark, data_dir):
 def database(data_dir):
     with open_tables(data_dir) as connection:
         yield connection
+
+
+@pytest.fixture
+def feed(store, tmp_path):
+    """A function that connects a streaming job to the test's store."""
+    return partial(Feed, store=store, folder=tmp_path)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from floorstream.plans.specifications import with_terms
 from floorstream.sources.tables import SCHEMAS
 
+HAS_LOCAL_POSITION = "abs(local_coordinates.x) <= 1e9 AND abs(local_coordinates.y) <= 1e9"
+
 
 def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each recorded table."""

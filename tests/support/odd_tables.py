@@ -158,10 +158,8 @@ def _files(random: Random, frames: list[dict]) -> list[dict]:
     lists += [lists[0], [], None, [as_sent(frame()), {"id": "7"}], [{"timestamp": "soon"}], [3]]
     texts = [_json({"cameras": listed}, indent=1) for listed in lists]
     texts += ["", "\n", "{}", "[]", texts[0][:-9]]
-    return [
-        {"file_id": _FIRST_ID + n, "file_name": "../a.json", "uploaded_at": START, "file_text": text}
-        for n, text in enumerate(texts)
-    ]
+    upload = {"file_name": "../a.json", "uploaded_at": START}
+    return [upload | {"file_id": _FIRST_ID + n, "file_text": text} for n, text in enumerate(texts)]
 
 
 def _histories(random: Random, entries: list[dict]) -> list[list | None]:
