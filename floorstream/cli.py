@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from floorstream import schema
 from floorstream.plans import catalog
 from floorstream.session import session_builder
-from floorstream.sinks import documents
+from floorstream.sinks import backfill, documents
+from floorstream.sources.batch_files import camera_batch_scan
 from floorstream.sources.streams import floor_stream, frame_stream, raw_stream
 from floorstream.storage.store import TableStore
 from floorstream.streaming import deduplication, heatmaps, monitoring, occupancy, synchronisation
@@ -65,6 +66,9 @@ def _parser() -> argparse.ArgumentParser:
     analytics = add("analytics", _analytics, stream, store)
     analytics.add_argument("--topic", action="append", default=[], help="default: all floors")
     add("live", _live, stream, store, registry).add_argument("job", choices=LIVE_JOBS)
+    load = add("load-files", _load_files)
+    load.add_argument("--source", required=True, help="a folder of multi-frame JSON files")
+    load.add_argument("--output", required=True, help="a new folder for the tables")
     add("import-documents", _import_documents, store, registry)
     export = add("export-documents", _export_documents, store)
     export.add_argument("kind", choices=["floors", "cameras"])
@@ -103,6 +107,11 @@ def _live(args: argparse.Namespace) -> None:
     start_job(stream, _store(args), args.checkpoint, args.interval).awaitTermination()
 
 
+def _load_files(args: argparse.Namespace) -> None:
+    """Load uploaded camera files into a frame table, and list those that can't be read."""
+    backfill.load_files(camera_batch_scan(_spark(), args.source), args.output)
+
+
 def _import_documents(args: argparse.Namespace) -> None:
     """Add the whole documents of another database to a document store."""
     with _store(args).transaction() as changes:

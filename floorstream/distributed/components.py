@@ -33,9 +33,10 @@ def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def _components(edges: DataFrame, depth: int = 0) -> DataFrame:
     """``(node, component)`` for every node that has an edge."""
     node_type = edges.schema["a"].dataType.toNullable()
+    # With the edges in a total order, a task that runs again after a failure cuts the same blocks.
     in_blocks = (
         edges.repartitionByRange("a", "b")
-        .sortWithinPartitions("a")
+        .sortWithinPartitions("a", "b")
         .mapInArrow(
             partial(_collapse_blocks, block_edges=BLOCK_EDGES, seed=depth),
             StructType().add("node", node_type).add("root", node_type),

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 Comparison = Callable[[Column, Column], Column]
 
-# A bucket is this many times the reach wide, so a row probes 1.5 buckets per axis on average.
-_BUCKET_WIDTH = 4
 # Widens the probe so that floating-point error never hides a partner at the very limit.
 _SLACK = 1.01
 
@@ -19,6 +17,7 @@ def near_pairs(
     keys: Sequence[str],
     reach: Mapping[str, float],
     across: tuple[str, Comparison] | None = None,
+    bucket_width: int = 4,
 ) -> DataFrame:
     """Every pair of rows with equal keys that differ by at most ``reach`` in each named column.
 
@@ -29,11 +28,14 @@ def near_pairs(
     as ``("camera_id", operator.ne)``. A row then first learns which such values occur in a bucket,
     and meets only their rows. A camera with a frozen clock can thus pile any number of rows into
     one bucket without those rows ever being compared with each other.
+
+    A bucket is ``bucket_width`` times the reach wide. Wider buckets suit sparse rows: fewer left
+    rows are copied to a neighbouring bucket, but each is compared with more right rows.
     """
     probes, targets = _packed(left, keys, "a"), _packed(right, keys, "b")
     buckets = {axis: f"_bucket_{axis}" for axis in reach}
     for axis, bucket in buckets.items():
-        width, margin = reach[axis] * _BUCKET_WIDTH, reach[axis] * _SLACK
+        width, margin = reach[axis] * bucket_width, reach[axis] * _SLACK
         centre = F.col(f"a.{axis}")
         reachable = F.sequence(*(F.floor((centre + side) / width) for side in (-margin, margin)))
         probes = probes.withColumn(bucket, F.explode(reachable))

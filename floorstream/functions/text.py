@@ -5,7 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from floorstream.functions import ColumnOrName, as_column
+from floorstream.functions import ColumnOrName, as_column, is_true
 
 _HYPHENATED_UUID = r"\A\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}\z"
 _UUID_DIGITS = r"\A\p{XDigit}{32}\z"
@@ -20,14 +20,17 @@ def canonical_id(text: ColumnOrName) -> Column:
     Case, hyphens, outer braces, ``urn:`` and ``uuid:`` don't matter; white space does. Most ids
     arrive with their hyphens in place, and those cost a single pattern match.
     """
-    text = as_column(text)
-    bare = F.btrim(F.replace(F.replace(text, F.lit("urn:")), F.lit("uuid:")), F.lit("{}"))
-    digits = F.replace(bare, F.lit("-"))
+    text, digits = as_column(text), _digits(text)
     regrouped = F.regexp_replace(digits, _UUID_GROUPS, "$1-$2-$3-$4-$5")
     uuid = F.when(text.rlike(_HYPHENATED_UUID), text).when(digits.rlike(_UUID_DIGITS), regrouped)
     return F.lower(uuid)
 
 
+def is_uuid(text: ColumnOrName) -> Column:
+    """Whether a text has a :func:`canonical_id`, without building it; never null."""
+    return is_true(as_column(text).rlike(_HYPHENATED_UUID) | _digits(text).rlike(_UUID_DIGITS))
+
+
 def class_label(text: ColumnOrName) -> Column:
     """A class name without outer spaces and with A to Z in lower case; null if nothing is left."""
     return F.nullif(F.translate(F.trim(text), ascii_uppercase, ascii_lowercase), F.lit(""))
@@ -42,3 +45,8 @@ def topic_folder(topic: Column) -> Column:
     """A folder name for a topic: the topic if every file system takes it, else its digest."""
     digest = F.concat(F.lit("~"), F.sha2(topic, 256))
     return F.when(topic.rlike(_PLAIN_FOLDER_NAME), topic).otherwise(digest)
+
+
+def _digits(text: ColumnOrName) -> Column:
+    bare = F.btrim(F.replace(F.replace(text, F.lit("urn:")), F.lit("uuid:")), F.lit("{}"))
+    return F.replace(bare, F.lit("-"))

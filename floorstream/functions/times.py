@@ -49,7 +49,7 @@ def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
-def shifted(time: ColumnOrName, micros: int) -> Column:
+def shifted(time: ColumnOrName, micros: Column | int) -> Column:
     """The instant so many microseconds later."""
     return F.timestamp_micros(F.unix_micros(time) + micros)
 

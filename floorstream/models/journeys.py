@@ -4,7 +4,7 @@
 2. Form *tracks* from tracker numbers, and by chaining where a camera has none.
 3. Join the tracks that overlapping cameras keep at the same time into *sightings*.
 4. Hand a sighting over to a later one that a walker could reach in the blind time between them,
-   on any floor of the site, if each is the other's best choice.
+   on any floor of the site, if each is the other's best choice among those still free.
 
 A *visit* is everything that these links connect. Without appearance features this is an estimate:
 people who vanish and reappear together may be swapped, which changes neither the number of visits
@@ -12,6 +12,7 @@ nor their total length, and one who stays unseen for too long counts twice.
 """
 
 import operator
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,8 @@ MAX_BLIND_DISTANCE = 60
 POSITION_ERROR = 1.0
 # In metres a second.
 BRISK_WALK = 2.0
+# People who walk together compete for the same continuation. Each pass settles at least one.
+HANDOVER_PASSES = 3
 
 
 def visitor_journeys(frames: DataFrame) -> DataFrame:
@@ -41,7 +44,7 @@ def visitor_journeys(frames: DataFrame) -> DataFrame:
 
     ``unseen_seconds`` is the part of ``duration_seconds`` that no camera covered.
     """
-    people = people_frames(frames)
+    people = materialize(people_frames(frames))
     tracks = materialize(_tracks(people))
     sightings = materialize(_sightings(tracks, people))
     visits = with_components(sightings, _handovers(sightings)).selectExpr(
@@ -109,6 +112,15 @@ def _handovers(sightings: DataFrame) -> DataFrame:
         .select("a.node", "b.node", blind + needed)
         .toDF("a", "b", "cost")
     )
+    settled = []
+    for _ in range(HANDOVER_PASSES):
+        best = materialize(_mutually_best(options))
+        options = options.join(best, "a", "left_anti").join(best, "b", "left_anti")
+        settled.append(best)
+    return reduce(DataFrame.unionByName, settled)
+
+
+def _mutually_best(options: DataFrame) -> DataFrame:
     forward = options.groupBy("a").agg(F.min_by("b", F.struct("cost", "b")).alias("b"))
     backward = options.groupBy("b").agg(F.min_by("a", F.struct("cost", "a")).alias("a"))
-    return forward.join(backward, ["a", "b"])
+    return forward.join(backward, ["a", "b"], "left_semi")

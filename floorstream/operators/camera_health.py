@@ -15,10 +15,14 @@ from floorstream.distributed.sequences import (
 from floorstream.functions import is_true, struct_of
 from floorstream.functions.times import SECOND, micros_between, utc_date
 from floorstream.operators.frames import (
+    FRAME_ORDER,
     ORDER_IN_CAMERA,
+    VIEW,
+    arrival_delay,
     distinct_frames,
     first_copies,
     timed_frames,
+    valid_frames,
 )
 from floorstream.storage.scratch import materialize
 
@@ -155,7 +159,7 @@ def clock_offsets(frames: DataFrame) -> DataFrame:
     Cameras of one server share their transport delay, so a camera's median delay is compared with
     the median of those medians. Both are exact.
     """
-    medians = lower_median(distinct_frames(frames), ["topic", "camera_id"], _delay())
+    medians = lower_median(distinct_frames(frames), ["topic", "camera_id"], arrival_delay())
     cameras = materialize(
         medians.selectExpr("topic", "camera_id", "count AS frames", "median AS median_delay_us")
     )
@@ -172,7 +176,7 @@ def delay_quantiles(frames: DataFrame) -> DataFrame:
 
     The sketch keeps whole microseconds, so each estimate is a delay that occurred, however large.
     """
-    sketch = F.kll_sketch_agg_bigint(_delay(), DELAY_SKETCH_SIZE)
+    sketch = F.kll_sketch_agg_bigint(arrival_delay(), DELAY_SKETCH_SIZE)
     ranks = F.lit([pct / 100 for pct in DELAY_PERCENTILES])
     percentiles = F.arrays_zip(F.lit(DELAY_PERCENTILES), "delays")
     return (
@@ -209,8 +213,28 @@ def detector_versions(frames: DataFrame) -> DataFrame:
     )
 
 
-def _delay() -> Column:
-    return micros_between("frame_time", "received_at")
+def attribute_conflicts(frames: DataFrame) -> DataFrame:
+    """The cameras whose last valid frame describes their floor unlike the floor's own last frame.
+
+    Every frame overwrites its floor's site, level and origin, so each time that such a camera
+    sends, the floor's document changes back.
+    """
+    claim = F.struct("location_id", "location.level", "location.world_coordinates").alias("claim")
+    last_frame = F.max(F.struct(*FRAME_ORDER, "floor_id", claim)).alias("last")
+    views = materialize(valid_frames(frames).groupBy(*VIEW).agg(last_frame))
+    cameras = views.groupBy("camera_id").agg(F.max("last").alias("last")).select("last.*")
+    floors = views.groupBy("floor_id").agg(F.max("last")["claim"].alias("latest"))
+    return (
+        attach(cameras, floors, ["floor_id"])
+        .where("claim != latest")
+        .selectExpr(
+            *VIEW,
+            "frame_time AS last_seen",
+            "claim.location_id != latest.location_id AS other_location",
+            "claim.level IS DISTINCT FROM latest.level AS other_level",
+            "claim.world_coordinates != latest.world_coordinates AS other_origin",
+        )
+    )
 
 
 def _digest(objects: str) -> Column:

@@ -1,26 +1,39 @@
-"""Frames without the detections that are no visitors, for counts that can be trusted."""
+"""Repair frames and sort out the detections that are no visitors, so counts can be trusted."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorstream.distributed.lookups import attach
-from floorstream.functions import struct_of
-from floorstream.functions.geometry import CORNERS, is_usable
+from floorstream.distributed.sequences import lower_median
+from floorstream.functions import evaluated_once, struct_of
+from floorstream.functions.geometry import CORNERS, cell, is_usable
 from floorstream.functions.text import class_label
+from floorstream.functions.times import DAY, MILLISECOND, MINUTE, floor_div, shifted
 from floorstream.operators.detection_checks import static_boxes_in, with_duplicate_boxes
-from floorstream.operators.frames import FRAME_ORDER, VIEW, first_copies, timed_frames
+from floorstream.operators.frames import (
+    FRAME_ORDER,
+    VIEW,
+    arrival_delay,
+    first_copies,
+    points,
+    timed_frames,
+    valid_frames,
+)
 from floorstream.storage.scratch import materialize
 
 PERSON = "person"
+# Clocks drift by seconds and clips are uploaded days late. Beyond these delays a time is wrong.
+MIN_PLAUSIBLE_DELAY = -MINUTE
+MAX_PLAUSIBLE_DELAY = 30 * DAY
 
 _FRAME = ("location_id", "floor_id", *FRAME_ORDER)
 
 
-def people_frames(frames: DataFrame) -> DataFrame:
-    """The distinct frames, in which only the detections of real people keep a position.
+def judge_detections(frames: DataFrame) -> DataFrame:
+    """The distinct frames, with ``id``, ``world_coordinates`` and a ``verdict`` per detection.
 
-    The others are those of another class, a view's static boxes, and doubled boxes. They stay in
-    the list, so every detection keeps its ``object_index``. A person's position is origin plus
+    The verdict is the first that applies: ``static`` (one of the view's static boxes), ``doubled``
+    (a second box around an object), ``other_class`` or ``person``. The position is origin plus
     local position where possible, because reported world positions go wrong more often.
     """
     timed = timed_frames(frames, "id", "type", "bbox", "local_coordinates", "world_coordinates")
@@ -29,21 +42,60 @@ def people_frames(frames: DataFrame) -> DataFrame:
     # A view has at most four static boxes for each detection of its fullest frame.
     dummies = F.collect_list(F.struct(*CORNERS)).alias("dummies")
     marked = attach(distinct, static_boxes_in(distinct).groupBy(*VIEW).agg(dummies), VIEW, "left")
-    cleaned = F.transform("objects", _cleaned_detection).alias("objects")
-    return materialize(with_duplicate_boxes(marked).select(*_FRAME, cleaned))
+    judged = evaluated_once(F.transform("objects", _judged_detection)).alias("objects")
+    return with_duplicate_boxes(marked).select(*_FRAME, judged)
+
+
+def people_frames(frames: DataFrame) -> DataFrame:
+    """The distinct frames, in which only the detections of real people keep a position.
+
+    The others stay in the list, so every detection keeps its ``object_index``.
+    """
+
+    def if_person(detection: Column) -> Column:
+        position = F.when(detection["verdict"] == PERSON, detection["world_coordinates"])
+        return struct_of(id=detection["id"], world_coordinates=position)
+
+    return judge_detections(frames).withColumn("objects", F.transform("objects", if_person))
 
 
-def _cleaned_detection(detection: Column, place: Column) -> Column:
+def people_heatmap(frames: DataFrame, size: float = 1) -> DataFrame:
+    """Per floor and cell, the points of real people and those that a plain heatmap adds."""
+    verdicts = (PERSON, "other_class", "static", "doubled")
+    counts = (F.count_if(F.col("verdict") == name).alias(f"{name}_points") for name in verdicts)
+    return points(judge_detections(frames)).groupBy("floor_id", *cell(size)).agg(*counts)
+
+
+def repair_times(frames: DataFrame) -> DataFrame:
+    """A likely time for each valid frame whose own is ``missing``, ``future`` or ``ancient``.
+
+    It is the frame's arrival less its server's usual delay: the median, in whole milliseconds, of
+    the plausible delays there, or 0 if there are none.
+    """
+    valid, delay = valid_frames(frames), arrival_delay()
+    fault = (
+        F.when(delay.isNull(), "missing")
+        .when(delay < MIN_PLAUSIBLE_DELAY, "future")
+        .when(delay > MAX_PLAUSIBLE_DELAY, "ancient")
+    )
+    usual = lower_median(valid.where(fault.isNull()), ["topic"], floor_div(delay, MILLISECOND))
+    return attach(valid.where(fault.isNotNull()), usual, ["topic"], "left").select(
+        "record_id",
+        "camera_id",
+        "frame_time",
+        fault.alias("fault"),
+        shifted("received_at", -F.zeroifnull("median") * MILLISECOND).alias("repaired_time"),
+    )
+
+
+def _judged_detection(detection: Column, place: Column) -> Column:
     origin, local = F.col("origin"), detection["local_coordinates"]
     placed = struct_of(x=origin["x"] + local["x"], y=origin["y"] + local["y"])
-    is_no_visitor = (
-        (class_label(detection["type"]) != PERSON)
-        | F.array_contains("dummies", detection["bbox"])
-        | F.array_contains("duplicates.object_index", place)
-    )
-    position = (
-        F.when(is_no_visitor, None)
-        .when(is_usable(placed), placed)
-        .otherwise(detection["world_coordinates"])
+    position = F.when(is_usable(placed), placed).otherwise(detection["world_coordinates"])
+    verdict = (
+        F.when(F.array_contains("dummies", detection["bbox"]), "static")
+        .when(F.array_contains("duplicates.object_index", place), "doubled")
+        .when(class_label(detection["type"]) != PERSON, "other_class")
+        .otherwise(PERSON)
     )
-    return struct_of(id=detection["id"], world_coordinates=position)
+    return struct_of(id=detection["id"], world_coordinates=position, verdict=verdict)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorstream.distributed.sequences import rows_before, scan
+from floorstream.distributed.sequences import Order, rows_before, scan
 from floorstream.functions import struct_of
 from floorstream.functions.times import utc_date, utc_hour
 from floorstream.operators.frames import FRAME_ORDER
@@ -26,12 +26,12 @@ def heatmap_points(frames: DataFrame) -> DataFrame:
 
 def floor_entries(valid: DataFrame) -> DataFrame:
     """One heatmap history entry per valid frame, even if it has no detections."""
-    return heatmap_points(valid).select("floor_id", _not_imported(), *FRAME_ORDER, "coordinates")
+    return heatmap_points(valid).select("floor_id", *_not_imported(), *FRAME_ORDER, "coordinates")
 
 
 def camera_events(valid: DataFrame) -> DataFrame:
     """One camera history event per valid frame, with its full detections."""
-    return valid.select(_not_imported(), *FRAME_ORDER, "version", "objects")
+    return valid.select(*_not_imported(), *FRAME_ORDER, "version", "objects")
 
 
 def floor_latest(valid: DataFrame) -> DataFrame:
@@ -67,8 +67,7 @@ def number_history(history: DataFrame, *keys: str) -> DataFrame:
 
     Entries imported from an older store keep their order and precede those made from frames.
     """
-    order = (F.isnull("stored_index"), "stored_index", *FRAME_ORDER)
-    return scan(history, keys, order, position=rows_before())
+    return scan(history, keys, _history_order(), position=rows_before())
 
 
 def floor_heatmap_history(entries: DataFrame, part_size: int = ENTRIES_PER_PART) -> DataFrame:
@@ -80,20 +79,25 @@ def floor_heatmap_history(entries: DataFrame, part_size: int = ENTRIES_PER_PART)
     """
     day, hour = utc_date("frame_time").cast("string"), utc_hour("frame_time").cast("string")
     bucket = F.coalesce(F.concat(day, F.lit("T"), F.lpad(hour, 2, "0")), F.lit("untimed"))
+    key, bucketed = ["floor_id", "bucket"], entries.withColumn("bucket", bucket)
+    # Counting reads only the keys, and nearly always spares the sort that cutting needs.
+    if bucketed.groupBy(*key).count().where(F.col("count") > part_size).isEmpty():
+        parts = bucketed.withColumn("part", F.lit(0))
+    else:
+        parts = _cut(bucketed, key, "part", part_size)
     entry = struct_of(coordinates="coordinates", timestamp="frame_time")
-    nested = _nest(entries.withColumn("bucket", bucket), ["floor_id", "bucket"], entry, part_size)
-    return nested.withColumnsRenamed({"piece": "part", "entries": "heatmap_datapoints"})
+    return parts.groupBy(*key, "part").agg(_listed_in_order(entry).alias("heatmap_datapoints"))
 
 
 def camera_event_history(events: DataFrame, page_size: int = EVENTS_PER_PAGE) -> DataFrame:
     """Nest camera events as ``events``, one document per camera and ``page``, across its floors."""
     event = F.struct("frame_id", "version", F.col("frame_time").alias("timestamp"), "objects")
-    nested = _nest(events, ["camera_id"], event, page_size)
-    return nested.withColumnsRenamed({"piece": "page", "entries": "events"})
+    pages = _cut(events, ["camera_id"], "page", page_size)
+    return pages.groupBy("camera_id", "page").agg(_listed_in_order(event).alias("events"))
 
 
-def _not_imported() -> Column:
-    return F.lit(None).cast("int").alias("stored_index")
+def _not_imported() -> list[Column]:
+    return [F.lit(None).cast("int").alias("stored_index"), F.lit(False).alias("stored_as_null")]
 
 
 def _of_last_frame(*attributes: str) -> Column:
@@ -101,11 +105,17 @@ def _of_last_frame(*attributes: str) -> Column:
     return F.max_by(F.struct(*attributes, order.alias("last_frame")), order)
 
 
-def _nest(history: DataFrame, keys: Sequence[str], entry: Column, size: int) -> DataFrame:
-    """The keys, a ``piece`` number, and that piece's ``entries`` (at most ``size``) in order."""
-    in_order = F.sort_array(F.collect_list(struct_of(position="position", entry=entry)))
-    return (
-        number_history(history, *keys)
-        .groupBy(*keys, F.floor(F.col("position") / size).cast("int").alias("piece"))
-        .agg(in_order["entry"].alias("entries"))
-    )
+def _history_order() -> Order:
+    return (F.isnull("stored_index"), "stored_index", *FRAME_ORDER)
+
+
+def _cut(history: DataFrame, keys: Sequence[str], piece: str, size: int) -> DataFrame:
+    """Add a column that numbers each key's stretches of ``size`` entries."""
+    numbered = number_history(history, *keys)
+    return numbered.withColumn(piece, F.floor(F.col("position") / size).cast("int"))
+
+
+def _listed_in_order(entry: Column) -> Column:
+    """The aggregate that lists the entries of a group, whose size must be bounded."""
+    as_stored = F.when(~F.col("stored_as_null"), entry).alias("entry")
+    return F.sort_array(F.collect_list(F.struct(*_history_order(), as_stored)))["entry"]

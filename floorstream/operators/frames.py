@@ -9,12 +9,16 @@
 * A **view** is one camera on one floor.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorstream.functions import ColumnOrName, struct_of
 from floorstream.functions.geometry import is_usable
-from floorstream.functions.text import canonical_id
+from floorstream.functions.text import canonical_id, is_uuid
+from floorstream.functions.times import micros_between
 from floorstream.operators.parsing import CORRUPT, EMPTY, read_frames, reject, rejected
 
 NO_FLOOR = "no_floor"
@@ -25,6 +29,8 @@ COPY_KEY = ("frame_time", "camera_id", "frame_id")
 POINT_NAME = ("record_id", "object_index")
 VIEW = ("floor_id", "camera_id")
 
+# Each document key, and the field whose canonical form it is.
+_KEYS = {"floor_id": "location.floor", "location_id": "location.id", "camera_id": "sensor.id"}
 # Looking at the positions instead of whole detections leaves their other fields unread.
 _POSITIONS = "objects.world_coordinates"
 
@@ -32,11 +38,13 @@ _POSITIONS = "objects.world_coordinates"
 def entity_keys(frames: DataFrame) -> DataFrame:
     """Add the canonical ``floor_id``, ``location_id`` and ``camera_id``, and check each frame.
 
-    ``reason`` is null for a valid frame; a reason that parsing has already given stays.
-    ``object_count`` is the number of detections.
+    ``reason`` is the first fault that applies, and null for a valid frame; a reason that parsing
+    has already given stays. ``object_count`` is the number of detections.
     """
+    bad_ids = {f"bad_{key}": F.isnull(key) for key in _KEYS}
+    faults = {NO_FLOOR: F.isnull("location.floor"), **bad_ids, **_missing_parts()}
     earlier = ["reason"] if "reason" in frames.columns else []
-    found = (F.when(applies, reason) for reason, applies in _faults().items())
+    found = (F.when(applies, reason) for reason, applies in faults.items())
     return _with_keys(frames).withColumn("reason", F.coalesce(*earlier, *found))
 
 
@@ -45,6 +53,11 @@ def check_messages(messages: DataFrame) -> DataFrame:
     return entity_keys(read_frames(messages))
 
 
+def valid_messages(messages: DataFrame) -> DataFrame:
+    """The valid frames in broker messages, for jobs that needn't know why the others aren't."""
+    return valid_frames(read_frames(messages))
+
+
 def require_identity(checked: DataFrame) -> DataFrame:
     """Also reject the frames whose copies can't be recognised."""
     return reject(checked, F.isnull("frame_id") | F.isnull("frame_time"), "no_frame_id_or_time")
@@ -80,8 +93,8 @@ def valid_frames(frames: DataFrame, *fields: str) -> DataFrame:
     valid = _with_keys(frames)
     if "reason" in frames.columns:
         valid = valid.where("reason IS NULL").drop("reason")
-    for applies in _faults().values():
-        valid = valid.where(~applies)
+    checks = [*map(is_uuid, _KEYS.values()), *(~lacks for lacks in _missing_parts().values())]
+    valid = valid.where(reduce(and_, checks))
     return keep_detection_fields(valid, *fields) if fields else valid
 
 
@@ -114,6 +127,11 @@ def first_copies(timed: DataFrame) -> DataFrame:
     return timed.groupBy(*COPY_KEY, alone).agg(*firsts, F.count("*").alias("copies")).drop("_alone")
 
 
+def arrival_delay() -> Column:
+    """The microseconds from a frame's time to its arrival; negative if its clock runs ahead."""
+    return micros_between("frame_time", "received_at")
+
+
 def detections(frames: DataFrame) -> DataFrame:
     """One row per detection: the frame's columns, ``object_index`` and the detection's fields."""
     listed = frames.select("*", F.posexplode("objects").alias("object_index", "detection"))
@@ -132,23 +150,13 @@ def list_items(rows: DataFrame, items: ColumnOrName) -> DataFrame:
 
 
 def _with_keys(frames: DataFrame) -> DataFrame:
-    return frames.withColumns(
-        {
-            "floor_id": canonical_id("location.floor"),
-            "location_id": canonical_id("location.id"),
-            "camera_id": canonical_id("sensor.id"),
-            "object_count": F.array_size(_POSITIONS),
-        }
-    )
+    keys = {key: canonical_id(field) for key, field in _KEYS.items()}
+    return frames.withColumns({**keys, "object_count": F.array_size(_POSITIONS)})
 
 
-def _faults() -> dict[str, Column]:
-    """Why a readable frame is not valid; the first that applies is reported."""
+def _missing_parts() -> dict[str, Column]:
+    """The ways in which a frame can lack something that the documents store."""
     return {
-        NO_FLOOR: F.isnull("location.floor"),
-        "bad_floor_id": F.isnull("floor_id"),
-        "bad_location_id": F.isnull("location_id"),
-        "bad_camera_id": F.isnull("camera_id"),
         "incomplete_frame": F.isnull("location.world_coordinates")
         | F.isnull("sensor.local_coordinates")
         | F.isnull("analytics_module")

@@ -13,6 +13,7 @@ from floorstream.distributed.proximity import Comparison, near_pairs
 from floorstream.functions.geometry import cell, distance
 from floorstream.functions.times import MILLISECOND, floor_div
 from floorstream.operators.frames import POINT_NAME, VIEW, distinct_frames, points, valid_frames
+from floorstream.operators.heatmaps import CELL
 from floorstream.storage.scratch import materialize
 
 # Two cameras report the same object if their points agree this closely in time and space.
@@ -38,7 +39,7 @@ def coinciding(spots: DataFrame, comparison: Comparison) -> DataFrame:
     """
     reach = {"micros": SAME_MOMENT, "x": SAME_PLACE, "y": SAME_PLACE}
     return (
-        near_pairs(spots, spots, ["floor_id"], reach, across=("camera_id", comparison))
+        near_pairs(spots, spots, ["floor_id"], reach, ("camera_id", comparison), bucket_width=10)
         .withColumn("distance", distance("a", "b"))
         .where(F.col("distance") <= SAME_PLACE)
     )
@@ -50,11 +51,7 @@ def cross_camera_matches(frames: DataFrame) -> DataFrame:
     A frozen camera repeats one point without end. So equal points form one spot, which is searched
     for once, and only the rare spots of several points are joined back to their points.
     """
-    located = materialize(
-        points(distinct_frames(frames, "world_coordinates"))
-        .withColumn("micros", F.unix_micros("frame_time"))
-        .select(*_SPOT, F.struct(*POINT_NAME).alias("name"))
-    )
+    located = materialize(_timed_points(frames).select(*_SPOT, F.struct(*POINT_NAME).alias("name")))
     spots = located.groupBy(*_SPOT).agg(F.count("*").alias("weight"), F.min("name").alias("name"))
     nearest = F.min(F.struct("distance", "b.name", "b.camera_id"))
     matched = materialize(
@@ -74,6 +71,53 @@ def cross_camera_matches(frames: DataFrame) -> DataFrame:
     )
 
 
+def alignment(frames: DataFrame) -> DataFrame:
+    """How well two cameras of a floor agree on the positions of the objects that both report.
+
+    ``shift_x`` and ``shift_y`` lead from a's point to b's, averaged over the coinciding ``pairs``.
+    Noise cancels out, so a shift close to the ``mean_distance`` shows a bad calibration.
+    """
+    spots = _timed_points(frames).groupBy(*_SPOT).agg(F.count("*").alias("weight"))
+    pairs = F.col("a.weight") * F.col("b.weight")
+    measures = {
+        "shift_x": F.col("b.x") - F.col("a.x"),
+        "shift_y": F.col("b.y") - F.col("a.y"),
+        "mean_distance": F.col("distance"),
+    }
+    means = ((F.sum(value * pairs) / F.sum(pairs)).alias(name) for name, value in measures.items())
+    return (
+        coinciding(materialize(spots), operator.lt)
+        .withColumns({"camera_a": F.col("a.camera_id"), "camera_b": F.col("b.camera_id")})
+        .groupBy("floor_id", "camera_a", "camera_b")
+        .agg(F.sum(pairs).alias("pairs"), *means)
+    )
+
+
+def sole_coverage(frames: DataFrame, size: float = 1) -> DataFrame:
+    """Each view's cells and points, and those in cells that no other camera reports.
+
+    ``lost_share`` is the share of the floor's covered cells that go dark if the camera fails.
+    """
+    seen = materialize(
+        points(valid_frames(frames, "world_coordinates"))
+        .groupBy(*VIEW, *cell(size))
+        .agg(F.count("*").alias("points"))
+    )
+    cells = seen.groupBy(*CELL).agg(
+        F.when(F.count("*") == 1, F.min("camera_id")).alias("camera_id"),
+        F.sum("points").alias("points"),
+    )
+    extent = (F.count("*"), F.sum("points"))
+    whole = seen.groupBy(*VIEW).agg(*extent).toDF(*VIEW, "cells", "points")
+    sole = cells.groupBy(*VIEW).agg(*extent).toDF(*VIEW, "sole_cells", "sole_points")
+    floors = cells.groupBy("floor_id").agg(F.count("*").alias("floor_cells"))
+    return (
+        attach(whole.join(sole, list(VIEW), "left").fillna(0), floors, ["floor_id"])
+        .withColumn("lost_share", F.col("sole_cells") / F.col("floor_cells"))
+        .drop("floor_cells")
+    )
+
+
 def footprint_overlap(frames: DataFrame, size: float = 1) -> DataFrame:
     """The pairs of a floor's cameras that have reported points in the same cells.
 
@@ -132,6 +176,11 @@ def coverage_areas(frames: DataFrame) -> DataFrame:
     return outlines.groupBy(*VIEW).applyInPandas(_measure_hull, _COVERAGE)
 
 
+def _timed_points(frames: DataFrame) -> DataFrame:
+    located = points(distinct_frames(frames, "world_coordinates"))
+    return located.withColumn("micros", F.unix_micros("frame_time"))
+
+
 def _footprint_masks(frames: DataFrame, size: float) -> DataFrame:
     """Per view and block of cells, a ``mask`` with a bit for each cell that holds a point."""
     x, y = cell(size)

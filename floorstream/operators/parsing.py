@@ -4,11 +4,14 @@ Bad input never stops a job and is never dropped here: every row comes out, and
 why it can't be used, or is null if it can.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorstream import schema
-from floorstream.functions import evaluated_once
+from floorstream.functions import evaluated_once, struct_of
 from floorstream.functions.times import parse_instant
 
 EMPTY = "empty"
@@ -25,6 +28,7 @@ _JSON_READ_OPTIONS = {
     "columnNameOfCorruptRecord": "_unreadable",
     "allowSingleQuotes": "false",
 }
+_TIME_FIELDS = ("timestamp", "@timestamp")
 
 # Each field of a JSON frame, and the column that holds it.
 JSON_FIELDS = {
@@ -69,18 +73,20 @@ def parse_frames(records: DataFrame, fields: str = schema.JSON_FRAME) -> DataFra
 
 def event_time(parsed: DataFrame) -> DataFrame:
     """Add ``frame_time`` from ``timestamp``, else ``@timestamp``; a non-time is ``corrupt``."""
-    frame = F.col("parsed")
-    frame_time = parse_instant(F.coalesce(frame["timestamp"], frame["@timestamp"]))
-    return reject(parsed.withColumn("frame_time", frame_time), has_unreadable_time(frame), CORRUPT)
+    texts, instants = F.col("parsed"), F.col("instants")
+    read = struct_of(**{name: parse_instant(texts[name]) for name in _TIME_FIELDS})
+    unread = (texts[name].isNotNull() & instants[name].isNull() for name in _TIME_FIELDS)
+    return (
+        reject(parsed.withColumn("instants", evaluated_once(read)), reduce(or_, unread), CORRUPT)
+        .withColumn("frame_time", F.coalesce(*(instants[name] for name in _TIME_FIELDS)))
+        .drop("instants")
+    )
 
 
 def has_unreadable_time(frame: Column) -> Column:
     """Whether either time field of a parsed frame holds something that is no time."""
-
-    def is_no_time(text: Column) -> Column:
-        return text.isNotNull() & parse_instant(text).isNull()
-
-    return is_no_time(frame["timestamp"]) | is_no_time(frame["@timestamp"])
+    texts = (frame[name] for name in _TIME_FIELDS)
+    return reduce(or_, (text.isNotNull() & parse_instant(text).isNull() for text in texts))
 
 
 def flatten_frames(parsed: DataFrame) -> DataFrame:

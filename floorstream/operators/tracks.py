@@ -20,7 +20,15 @@ from floorstream.distributed.sequences import (
 )
 from floorstream.functions import evaluated_once, is_true, struct_of
 from floorstream.functions.geometry import box_centre_x, cell, distance, here, is_usable
-from floorstream.functions.times import HOUR, SECOND, micros_between, period_start, utc_date
+from floorstream.functions.times import (
+    HOUR,
+    SECOND,
+    micros_between,
+    period_number,
+    period_start,
+    shifted,
+    utc_date,
+)
 from floorstream.operators.frames import ORDER_IN_CAMERA, POINT_NAME, VIEW, distinct_frames, points
 from floorstream.schema import IMAGE_WIDTH
 
@@ -93,6 +101,25 @@ def summarise_tracks(tracks: DataFrame) -> DataFrame:
     )
 
 
+def resample(tracks: DataFrame, period: int = SECOND) -> DataFrame:
+    """Each track's position at every multiple of ``period`` from its first point to its last.
+
+    Between two points the object is taken to move straight and evenly, which bridges lost frames
+    and gives all cameras the same rate. Of several points at one instant, the first counts.
+    """
+    before = F.coalesce("previous", F.struct("record_id", "frame_time", "x", "y"))
+    since = F.coalesce("previous.frame_time", shifted("frame_time", -1))
+    first, last = period_number(since, period) + 1, period_number("frame_time", period)
+    to_go = micros_between("tick", "frame_time") / micros_between(since, "frame_time")
+    position = ((F.col(axis) + (before[axis] - F.col(axis)) * to_go).alias(axis) for axis in "xy")
+    return (
+        tracks.where(first <= last)
+        .withColumn("number", F.explode(F.sequence(first, last)))
+        .withColumn("tick", F.timestamp_micros(F.col("number") * period))
+        .select("track.record_id", "track.object_index", *VIEW, "tick", *position)
+    )
+
+
 def dwell_heatmap(tracks: DataFrame, size: float = 2, lingering: int = 5 * SECOND) -> DataFrame:
     """The time that tracks spend in each cell, whatever the frame rate.
 
@@ -207,7 +234,7 @@ def companions(
     spots = tracks.select("record_id", "track", "x", "y")
     near_frames, shared_frames = F.col("near_frames"), F.col("shared_frames")
     candidates = (
-        near_pairs(spots, spots, ["record_id"], {"x": limit, "y": limit})
+        near_pairs(spots, spots, ["record_id"], {"x": limit, "y": limit}, bucket_width=10)
         .where((F.col("a.track") < F.col("b.track")) & (distance("a", "b") <= limit))
         .groupBy(F.col("a.track").alias("track_a"), F.col("b.track").alias("track_b"))
         .agg(F.count("*").alias("near_frames"))

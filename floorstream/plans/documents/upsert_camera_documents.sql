@@ -16,7 +16,8 @@ WITH sides AS (
 ),
 merged AS (
     SELECT *,
-        if(action = 'untouched' OR stored_until > coalesce(frame_time, '-infinity'), kept, sent) AS a
+        if(action = 'untouched' OR stored_until > coalesce(frame_time, '-infinity'),
+            kept, sent) AS a
     FROM sides LEFT JOIN (FROM merged_histories WHERE kind = 'camera') USING (document_id)
 )
 SELECT document_id AS camera_id, action, a.label AS description, a.spot.x AS camera_x,

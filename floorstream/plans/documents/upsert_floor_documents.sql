@@ -14,7 +14,8 @@ WITH sides AS (
 ),
 merged AS (
     SELECT *,
-        if(action = 'untouched' OR stored_until > coalesce(frame_time, '-infinity'), kept, sent) AS a
+        if(action = 'untouched' OR stored_until > coalesce(frame_time, '-infinity'),
+            kept, sent) AS a
     FROM sides LEFT JOIN (FROM merged_histories WHERE kind = 'floor') USING (document_id)
 )
 SELECT document_id AS floor_id, action, a.site AS location_id, a.level AS level,

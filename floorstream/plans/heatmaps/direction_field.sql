@@ -9,6 +9,7 @@ led AS (
         PARTITION BY floor_id, cell_x, cell_y ORDER BY seen DESC, sector) AS main_sector
     FROM sectors
 )
-SELECT floor_id, cell_x, cell_y, sum(seen) AS points, main_sector, max(seen) / sum(seen) AS main_share,
+SELECT floor_id, cell_x, cell_y, sum(seen) AS points, main_sector,
+    max(seen) / sum(seen) AS main_share,
     coalesce(sum(seen) FILTER (abs(sector - main_sector) = 4), 0) / sum(seen) AS counter_share
 FROM led GROUP BY ALL

@@ -9,7 +9,8 @@ reached AS (
     UNION
     SELECT h.floor_id, h.cell_x, h.cell_y, r.origin
     FROM reached r JOIN hot h
-        ON h.floor_id = r.floor_id AND abs(h.cell_x - r.cell_x) <= 1 AND abs(h.cell_y - r.cell_y) <= 1
+        ON h.floor_id = r.floor_id
+        AND abs(h.cell_x - r.cell_x) <= 1 AND abs(h.cell_y - r.cell_y) <= 1
     WHERE r.origin < [h.cell_x, h.cell_y]
 ),
 named AS (SELECT floor_id, cell_x, cell_y, min(origin) AS name FROM reached GROUP BY ALL)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floorstream.operators import density, floor_graphs, heatmaps
+from floorstream.operators import cleaning, density, floor_graphs, heatmaps
 from floorstream.sources.tables import frame_archive, read_table
 from floorstream.storage.scratch import new_folder, write_table
 
@@ -13,6 +13,11 @@ def floor_heatmap_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return heatmaps.full_heatmap(frame_archive(spark, data_dir), floors)
 
 
+def people_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A heatmap of real people, apart from carts, display dummies and doubled boxes."""
+    return cleaning.people_heatmap(frame_archive(spark, data_dir))
+
+
 def heatmap_zoom_levels(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

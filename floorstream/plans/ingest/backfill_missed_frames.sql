@@ -5,7 +5,8 @@ WITH frames AS (
     FROM sent_frames WHERE source IN ('live', 'file') AND reason IS NULL GROUP BY ALL
 ),
 judged AS (
-    SELECT *, live = 0 AND frame_id IS NOT NULL AND frame_time IS NOT NULL AS is_inserted FROM frames
+    SELECT *, live = 0 AND frame_id IS NOT NULL AND frame_time IS NOT NULL AS is_inserted
+    FROM frames
 )
 SELECT camera_id, sum(live) AS live_frames, sum(offered) AS offered_frames,
     count_if(is_inserted) AS inserted_frames, live_frames + inserted_frames AS final_frames,

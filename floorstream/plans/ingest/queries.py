@@ -227,10 +227,10 @@ def backfill_missed_frames(
     The uploads are offered twice, as after an interrupted run; the second offer adds nothing.
     """
     store = TableStore(spark, output_dir or new_folder(spark, "backfill"))
-    live = frames.check_messages(read_table(spark, data_dir, "camera_messages"))
+    live = frames.valid_messages(read_table(spark, data_dir, "camera_messages"))
     uploaded = uploads.read_uploaded_frames(read_table(spark, data_dir, "camera_batch_files"))
-    offered = materialize(frames.valid_frames(uploaded))
-    backfill.record_live(accepted(live), store)
+    offered = accepted(materialize(frames.entity_keys(uploaded)))
+    backfill.record_live(live, store)
     backfill.merge_uploads(offered, store)
     backfill.merge_uploads(offered, store)
     is_backfill = F.col("is_backfill")

@@ -1,7 +1,8 @@
 -- uses: distinct_frames
 WITH compared AS (
     SELECT *, object_count = 0
-        OR objects IS DISTINCT FROM lag(objects) OVER (PARTITION BY camera_id ORDER BY place) AS is_new
+        OR objects IS DISTINCT FROM lag(objects) OVER (PARTITION BY camera_id ORDER BY place)
+        AS is_new
     FROM distinct_frames
 ),
 cut AS (SELECT *, count_if(is_new) OVER (ORDER BY camera_id, place) AS picture FROM compared)

@@ -7,9 +7,11 @@ WITH judged AS (
             WHEN least(bbox.tlx, bbox.tly, bbox.brx, bbox.bry) < 0
                 OR bbox.brx > 1920 OR bbox.bry > 1080 THEN 'outside'
         END AS box,
-        len([v FOR v IN [w.x, w.y, l.x, l.y, origin.x, origin.y] IF abs(v) <= 1e9]) = 6 AS is_checked,
+        len([v FOR v IN [w.x, w.y, l.x, l.y, origin.x, origin.y] IF abs(v) <= 1e9]) = 6
+            AS is_checked,
         is_checked
-            AND greatest(abs(w.x - (origin.x + l.x)), abs(w.y - (origin.y + l.y))) > 0.01 AS is_shifted
+            AND greatest(abs(w.x - (origin.x + l.x)), abs(w.y - (origin.y + l.y))) > 0.01
+            AS is_shifted
     FROM (SELECT *, world_coordinates AS w, local_coordinates AS l FROM detections)
     WHERE frame_time IS NOT NULL
 )

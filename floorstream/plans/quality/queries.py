@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floorstream.operators import camera_health, detection_checks, overlap
+from floorstream.operators import camera_health, cleaning, detection_checks, overlap
 from floorstream.sources.tables import frame_archive
 
 
@@ -11,6 +11,11 @@ def camera_attribute_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return camera_health.attribute_versions(frame_archive(spark, data_dir))
 
 
+def floor_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cameras that give their floor another site, level or origin than its document has."""
+    return camera_health.attribute_conflicts(frame_archive(spark, data_dir))
+
+
 def stale_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often frames arrive so late that a last-write-wins store would step back in time."""
     return camera_health.stale_overwrites(frame_archive(spark, data_dir))
@@ -31,6 +36,11 @@ def camera_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return camera_health.clock_offsets(frame_archive(spark, data_dir))
 
 
+def repair_frame_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A likely time for each frame whose camera gave none, or one that can't be right."""
+    return cleaning.repair_times(frame_archive(spark, data_dir))
+
+
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late frames arrive from each server, to choose how long live reports must wait."""
     return camera_health.delay_quantiles(frame_archive(spark, data_dir))
@@ -64,3 +74,13 @@ def camera_coverage_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 def camera_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cameras of one floor that watch the same ground, and how redundant they are."""
     return overlap.footprint_overlap(frame_archive(spark, data_dir))
+
+
+def camera_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far overlapping cameras disagree about where the same object stands."""
+    return overlap.alignment(frame_archive(spark, data_dir))
+
+
+def camera_sole_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of its floor only each camera sees, to decide which to repair first."""
+    return overlap.sole_coverage(frame_archive(spark, data_dir))

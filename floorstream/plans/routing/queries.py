@@ -10,7 +10,7 @@ from floorstream.operators import routing
 from floorstream.operators.parsing import accepted, decode_records, read_frames
 from floorstream.sinks.fanout import read_fanout
 from floorstream.sources.replay import Replay
-from floorstream.sources.streams import subscribe
+from floorstream.sources.streams import evenly, subscribe
 from floorstream.sources.tables import read_table, stream_table
 from floorstream.storage.scratch import materialize, new_folder
 from floorstream.streaming.router import start_router
@@ -64,7 +64,7 @@ def route_frames_by_floor(
     output_dir = output_dir or new_folder(spark, "router")
     messages = stream_table(spark, data_dir, "camera_messages")
     start_router(messages, f"{output_dir}/streams", f"{output_dir}/checkpoint").awaitTermination()
-    return routing.describe_records(subscribe(read_fanout(spark, f"{output_dir}/streams")))
+    return routing.describe_records(evenly(subscribe(read_fanout(spark, f"{output_dir}/streams"))))
 
 
 def route_frames_after_restart(
@@ -91,7 +91,7 @@ def route_frames_after_restart(
     replay.deliver()
     second = materialize(run_router().groupBy("topic").agg(F.count("*").alias("records_second")))
     third = (
-        routing.describe_records(run_router())
+        routing.describe_records(evenly(run_router()))
         .groupBy("topic")
         .agg(F.count("*").alias("records_third"), F.sum("object_count").alias("detections"))
     )

@@ -8,7 +8,8 @@ judged AS (
     FROM stored_entries
 )
 SELECT kind, document_id,
-    count(*) FILTER (NOT is_expired) AS kept_entries, count(*) FILTER (is_expired) AS expired_entries,
+    count(*) FILTER (NOT is_expired) AS kept_entries,
+    count(*) FILTER (is_expired) AS expired_entries,
     coalesce(sum(item_count) FILTER (is_expired), 0) AS expired_items,
     first(entry_time ORDER BY entry_index) FILTER (NOT is_expired) AS first_kept_time
 FROM documents LEFT JOIN judged USING (kind, document_id) GROUP BY ALL

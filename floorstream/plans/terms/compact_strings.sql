@@ -21,7 +21,8 @@ SELECT record_id, object_index, layout,
         OR len(string_split(tokens[12], ',')) != 2
         OR len(string_split(tokens[13], ',')) != 2
         OR NOT list_bool_and(list_transform(
-            texts, lambda text: regexp_full_match(text, '([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)?')))
+            texts,
+            lambda text: regexp_full_match(text, '([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)?')))
         OR len(list_filter(n, lambda number: isinf(number))) > 0
         OR list_count(corners) != list_count(n[1:4]) AS is_broken,
     {

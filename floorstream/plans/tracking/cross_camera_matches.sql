@@ -1,9 +1,7 @@
--- uses: points
-SELECT a.record_id, a.object_index, a.floor_id, count(*) OVER own AS candidates,
+-- uses: coinciding_points
+SELECT a.record_id AS record_id, a.object_index AS object_index, floor_id,
+    count(*) OVER own AS candidates,
     b.record_id AS match_record_id, b.object_index AS match_object_index,
-    b.camera_id AS match_camera_id, sqrt((a.x - b.x) ^ 2 + (a.y - b.y) ^ 2) AS distance
-FROM points a JOIN points b ON a.floor_id = b.floor_id AND a.camera_id != b.camera_id
-WHERE a.is_distinct AND b.is_distinct AND distance <= 0.3
-    AND abs(epoch_us(a.frame_time) - epoch_us(b.frame_time)) <= 100000
-WINDOW own AS (PARTITION BY a.record_id, a.object_index)
+    b.camera_id AS match_camera_id, distance
+FROM coinciding_points WINDOW own AS (PARTITION BY a.record_id, a.object_index)
 QUALIFY row_number() OVER (own ORDER BY distance, b.record_id, b.object_index) = 1

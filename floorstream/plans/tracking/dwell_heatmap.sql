@@ -5,7 +5,9 @@ WITH credited AS (
     ) AS credit
     FROM track_points
 ),
-stays AS (SELECT floor_id, cell_x, cell_y, track, sum(credit) / 1e6 AS stay FROM credited GROUP BY ALL)
+stays AS (
+    SELECT floor_id, cell_x, cell_y, track, sum(credit) / 1e6 AS stay FROM credited GROUP BY ALL
+)
 SELECT floor_id, cell_x, cell_y, count(*) AS tracks, sum(stay) AS dwell_seconds,
     max(stay) AS longest_stay_seconds, count_if(stay >= 5) AS lingering_tracks
 FROM stays GROUP BY ALL

@@ -10,7 +10,8 @@ neighbours AS (
 ),
 links AS (
     SELECT a.name, b.name AS successor, sqrt((a.x - b.x) ^ 2 + (a.y - b.y) ^ 2) AS gap
-    FROM neighbours JOIN untracked a ON a.record_id = earlier JOIN untracked b ON b.record_id = later
+    FROM neighbours
+    JOIN untracked a ON a.record_id = earlier JOIN untracked b ON b.record_id = later
     QUALIFY gap <= 1.5
         AND row_number() OVER (PARTITION BY a.name ORDER BY gap, b.object_index) = 1
         AND row_number() OVER (PARTITION BY b.name ORDER BY gap, a.object_index) = 1

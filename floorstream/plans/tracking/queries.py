@@ -12,6 +12,11 @@ def track_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.summarise_tracks(_track_points(spark, data_dir))
 
 
+def resample_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every track's position at each whole second, whatever its frame rate and lost frames."""
+    return tracks.resample(_track_points(spark, data_dir))
+
+
 def dwell_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """A heatmap of time spent, which frame rates don't distort."""
     return tracks.dwell_heatmap(_track_points(spark, data_dir))

@@ -1,9 +1,9 @@
--- uses: track_points
+-- uses: track_points, coinciding_points
 WITH RECURSIVE matches AS (
-    SELECT a.track, b.track AS other
-    FROM track_points a JOIN track_points b ON a.floor_id = b.floor_id AND a.camera_id != b.camera_id
-    WHERE abs(epoch_us(a.frame_time) - epoch_us(b.frame_time)) <= 100000
-        AND sqrt((a.x - b.x) ^ 2 + (a.y - b.y) ^ 2) <= 0.3
+    SELECT one.track, two.track AS other
+    FROM coinciding_points
+    JOIN track_points one ON one.record_id = a.record_id AND one.object_index = a.object_index
+    JOIN track_points two ON two.record_id = b.record_id AND two.object_index = b.object_index
     GROUP BY ALL HAVING count(*) >= 3
 ),
 reached AS (
@@ -11,7 +11,8 @@ reached AS (
     UNION SELECT other, origin FROM reached JOIN matches USING (track)
 ),
 members AS (
-    FROM track_points JOIN (SELECT track, min(origin) AS head FROM reached GROUP BY ALL) USING (track)
+    FROM track_points
+    JOIN (SELECT track, min(origin) AS head FROM reached GROUP BY ALL) USING (track)
 )
 SELECT record_id, object_index, floor_id, camera_id, head.record_id AS group_record_id,
     head.object_index AS group_object_index, count_if(step = 0) OVER whole AS group_tracks,

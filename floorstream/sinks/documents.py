@@ -15,6 +15,8 @@ from floorstream.operators import documents, stored
 from floorstream.storage.store import Snapshot, Table, Transaction
 
 _PLACE = "frame_time timestamp, frame_id int, camera_id string, record_id bigint"
+# An imported entry's place in its document, null for all others, and whether it was itself null.
+_IMPORT = "stored_index int, stored_as_null boolean"
 
 FLOORS = Table(
     "floors",
@@ -28,14 +30,13 @@ CAMERAS = Table(
     key=("camera_id",),
     precedence="last_frame",
 )
-# ``stored_index`` is an imported entry's place in its document, and null for all others.
 FLOOR_HISTORY = Table(
     "floor_history",
-    f"floor_id string, stored_index int, {_PLACE}, coordinates array<{schema.XY}>",
+    f"floor_id string, {_IMPORT}, {_PLACE}, coordinates array<{schema.XY}>",
 )
 CAMERA_HISTORY = Table(
     "camera_history",
-    f"stored_index int, {_PLACE}, version string, objects array<{schema.DETECTION}>",
+    f"{_IMPORT}, {_PLACE}, version string, objects array<{schema.DETECTION}>",
 )
 QUARANTINE = Table("quarantine", schema.QUARANTINE)
 TABLES = (FLOORS, CAMERAS, FLOOR_HISTORY, CAMERA_HISTORY, QUARANTINE)
@@ -59,6 +60,7 @@ def import_floors(floors: DataFrame, changes: Transaction) -> None:
     history = stored.history_rows(floors, stored.FLOOR).selectExpr(
         "floor_id",
         "entry_index AS stored_index",
+        "entry IS NULL AS stored_as_null",
         "entry.timestamp AS frame_time",
         "int(NULL) AS frame_id",
         "string(NULL) AS camera_id",
@@ -74,6 +76,7 @@ def import_cameras(cameras: DataFrame, changes: Transaction) -> None:
     history = stored.history_rows(cameras, stored.CAMERA).selectExpr(
         "camera_id",
         "entry_index AS stored_index",
+        "entry IS NULL AS stored_as_null",
         "entry.timestamp AS frame_time",
         "bigint(NULL) AS record_id",
         "entry.*",

@@ -82,7 +82,7 @@ def floor_stream(
     if topics:
         folders = [topic_folder(F.lit(topic)) for topic in topics]
         messages = messages.where(F.isnull("stream") | F.col("stream").isin(folders))
-    return subscribe(messages.drop("stream"), topics)
+    return evenly(subscribe(messages.drop("stream"), topics))
 
 
 def subscribe(messages: DataFrame, topics: Sequence[str] = ()) -> DataFrame:
@@ -91,6 +91,14 @@ def subscribe(messages: DataFrame, topics: Sequence[str] = ()) -> DataFrame:
     return messages.where(topic.isin(*topics) if topics else topic.startswith(FLOOR_TOPIC_PREFIX))
 
 
+def evenly(messages: DataFrame) -> DataFrame:
+    """Messages from per-topic files in tasks of equal size, ready for parsing.
+
+    Spark packs the largest files together, which would leave the busiest floors to a single task.
+    """
+    return messages.repartition("message_id")
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as messages, numbered uniquely within each topic."""
     number = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")
@@ -106,5 +114,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 def _kafka_stream(
     spark: SparkSession, kafka: KafkaAddress, options: Mapping[str, str] | None
 ) -> DataFrame:
-    settings = {**kafka.reader_options(), **(options or {})}
+    # Without minPartitions, a single task would parse everything in a busy server's partition.
+    tasks = {"minPartitions": spark.sparkContext.defaultParallelism}
+    settings = {**tasks, **kafka.reader_options(), **(options or {})}
     return from_kafka_records(spark.readStream.format("kafka").options(**settings).load())

@@ -17,11 +17,17 @@ SCHEMAS = {
     "stored_floors": schema.FLOOR_DOCUMENT,
     "stored_cameras": schema.CAMERA_DOCUMENT,
 }
+# Tables of JSON text, which costs far more to parse than to read, and the column that numbers it.
+_JSON_TABLES = {
+    "camera_messages": "message_id",
+    "floor_messages": "message_id",
+    "camera_batch_files": "file_id",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One recorded table."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{_literal(data_dir)}/{name}.parquet")
+    return _on_all_cores(_scan(spark, data_dir, name), data_dir, name)
 
 
 def frame_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +39,20 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One recorded table as a stream, read in place."""
     # A file stream refuses the path of a single file but accepts a pattern that matches it.
     pattern = f"{_literal(data_dir)}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).parquet(pattern)
+    return _on_all_cores(spark.readStream.schema(SCHEMAS[name]).parquet(pattern), data_dir, name)
+
+
+def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{_literal(data_dir)}/{name}.parquet")
+
+
+def _on_all_cores(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Shuffle a JSON table if it is so well compressed that its splits would leave cores idle."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if name in _JSON_TABLES and _scan(spark, data_dir, name).rdd.getNumPartitions() < cores:
+        return rows.repartition(cores, _JSON_TABLES[name])
+    return rows
 
 
 def _literal(path: str) -> str:

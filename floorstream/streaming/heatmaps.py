@@ -7,9 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from floorstream.distributed.lookups import top_rows
 from floorstream.functions.geometry import cell
 from floorstream.functions.times import DAY, HOUR, micros_between, period_start
-from floorstream.operators.frames import check_messages, points
+from floorstream.operators.frames import points, valid_messages
 from floorstream.operators.heatmaps import CELL, cell_counts
-from floorstream.operators.parsing import accepted
 from floorstream.storage.scratch import materialize
 from floorstream.storage.store import Table, TableStore, Transaction
 from floorstream.streaming.runner import commit_each_batch
@@ -67,7 +66,7 @@ def _fading(since: str, until: str) -> Column:
 def _update_heat(messages: DataFrame, changes: Transaction) -> None:
     # Weights relative to midnight can be summed before the shuffle, and can't overflow in a day.
     arrived = materialize(
-        points(accepted(check_messages(messages)).where("frame_time IS NOT NULL"))
+        points(valid_messages(messages).where("frame_time IS NOT NULL"))
         .withColumn("as_of", period_start("frame_time", DAY))
         .groupBy("floor_id", *cell(1), "as_of")
         .agg(

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from floorstream.distributed.intervals import merge_intervals
-from floorstream.functions.times import HOUR, MINUTE, micros_between, period_start
-from floorstream.operators.frames import check_messages, valid_frames
-from floorstream.operators.parsing import CORRUPT, EMPTY, accepted
+from floorstream.functions.times import HOUR, MINUTE, period_start
+from floorstream.operators.frames import arrival_delay, check_messages, valid_frames, valid_messages
+from floorstream.operators.parsing import CORRUPT, EMPTY
 from floorstream.operators.stored import registry_findings
 from floorstream.storage.scratch import materialize
 from floorstream.storage.store import Table, TableStore, Transaction
@@ -53,7 +53,7 @@ def start_feed_health(
     The state is a few counters per server and hour, so Spark's own streaming aggregation keeps it.
     """
     reason, is_valid = F.col("reason"), F.isnull("reason")
-    delay = micros_between("frame_time", "received_at")
+    delay = arrival_delay()
     metrics = (
         check_messages(messages)
         .groupBy("topic", period_start("received_at", HOUR).alias("hour_start"))
@@ -104,7 +104,7 @@ def _update_health(changed: DataFrame, changes: Transaction) -> None:
 def _update_findings(
     floors: DataFrame, cameras: DataFrame, messages: DataFrame, changes: Transaction
 ) -> None:
-    changes.append(FINDINGS, registry_findings(accepted(check_messages(messages)), floors, cameras))
+    changes.append(FINDINGS, registry_findings(valid_messages(messages), floors, cameras))
 
 
 def _update_alerts(frames: DataFrame, changes: Transaction) -> None:

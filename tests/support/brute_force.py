@@ -83,7 +83,7 @@ def hull_measures(positions: Iterable[tuple]) -> tuple[float, float]:
 
 
 def suppressed_boxes(boxes: list[dict | None]) -> Iterator[tuple[int, int, float]]:
-    """The place of each dropped box, of the first kept one that it clashes with, and the overlap."""
+    """The place of each dropped box, of the first kept one it clashes with, and the overlap."""
 
     def area(left, top, right, bottom) -> int:
         return max(right - left, 0) * max(bottom - top, 0)

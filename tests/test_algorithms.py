@@ -1,13 +1,14 @@
 """The exact reports that plain SQL can't state, against brute force on recorded and odd rows."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 import pytest
 
 from floorstream.operators import floor_graphs, overlap, tracks
-from floorstream.plans.heatmaps.queries import density_clusters, walking_distances
+from floorstream.plans.heatmaps.queries import density_clusters, people_heatmap, walking_distances
 from floorstream.plans.quality.queries import camera_coverage_areas, suppress_duplicate_boxes
+from floorstream.plans.specifications import specification
 from floorstream.plans.tracking.queries import cell_flow_rank
 from tests.support import brute_force
 from tests.support.builders import detection, frame, frames_table, table
@@ -107,3 +108,33 @@ def test_duplicate_boxes_equal_greedy_suppression(spark, data_dir, database):
     ]
     assert expected
     assert_same_rows(suppress_duplicate_boxes(spark, data_dir), expected)
+
+
+def test_the_people_heatmap_sorts_every_point_into_one_count(spark, data_dir, database):
+    def is_usable(position: tuple) -> bool:
+        return all(value is not None and abs(value) <= 1e9 for value in position)
+
+    def position_of(item: dict, origin: dict) -> tuple:
+        parts = [(origin[axis], (item["local_coordinates"] or {}).get(axis)) for axis in "xy"]
+        placed = tuple(None if None in pair else sum(pair) for pair in parts)
+        return placed if is_usable(placed) else tuple(item["world_coordinates"].values())
+
+    static = {row[:6] for row in database.execute(specification("static_detections")).fetchall()}
+    counts = defaultdict(lambda: dict.fromkeys(("person", "other_class", "static", "doubled"), 0))
+    for row in term_rows(database, "distinct_frames"):
+        boxes = [item["bbox"] for item in row.objects]
+        doubled = {place for place, _, _ in brute_force.suppressed_boxes(boxes)}
+        for place, item in enumerate(row.objects):
+            if (row.floor_id, row.camera_id, *(item["bbox"] or {}).values()) in static:
+                verdict = "static"
+            elif place in doubled:
+                verdict = "doubled"
+            elif (item["type"] or "").strip(" ").lower() not in ("", "person"):
+                verdict = "other_class"
+            else:
+                verdict = "person"
+            x, y = position_of(item, row.location["world_coordinates"])
+            if is_usable((x, y)):
+                counts[row.floor_id, int(x // 1), int(y // 1)][verdict] += 1
+    expected = [(*cell, *found.values()) for cell, found in counts.items()]
+    assert_same_rows(people_heatmap(spark, data_dir), expected)

@@ -79,7 +79,7 @@ def test_the_lower_median_is_exact(skewed):
 def test_a_large_lookup_joins_like_a_small_one(spark, skewed, monkeypatch, how, min_hot_rows):
     monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(lookups, "MIN_HOT_ROWS", min_hot_rows)
-    names = table(spark, ({"value": n, "name": str(n)} for n in (2, 3, 4)), "value int, name string")
+    names = spark.range(2, 5).selectExpr("int(id) AS value", "string(id) AS name")
     joined = lookups.attach(skewed, names, ["value"], how)
     assert_same_rows(joined, skewed.join(names, "value", how))
 

@@ -4,7 +4,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import functions as F
 
-from floorstream.functions.text import canonical_id, class_label, has_login, topic_folder
+from floorstream.functions.text import canonical_id, class_label, has_login, is_uuid, topic_folder
 from floorstream.functions.times import HOUR, period_start, utc_date, utc_hour
 from tests.support.builders import SITE, table
 from tests.support.comparison import assert_same_rows
@@ -21,6 +21,7 @@ def test_all_spellings_of_a_uuid_have_one_canonical_form(spark):
     others = [None, "", f" {SITE}", f"{SITE}\n", digits[1:], f"URN:{SITE}", f"{digits[1:]}٣"]
     expected = dict.fromkeys(spellings, SITE) | dict.fromkeys(others)
     assert apply(spark, canonical_id, expected) == expected
+    assert apply(spark, is_uuid, expected) == {text: text in spellings for text in expected}
 
 
 def test_class_labels_lose_only_spaces_and_ascii_case(spark):

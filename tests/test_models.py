@@ -189,7 +189,7 @@ def test_a_visitor_is_followed_across_cameras_gaps_and_floors(spark):
         def seen(second: int) -> list[dict]:
             box = (second, 20, second + 100, 320)
             person, double = (detection(second, y + dy, number, box) for dy in (0, 0.05))
-            cart = detection(second, y + 1, "cart", (second + 500, 20, second + 600, 99), type="Cart")
+            cart = detection(second, y + 1, "8", (second + 500, 20, second + 600, 99), type="Cart")
             return [person, double | {"id": "double"}, cart, detection(math.nan, box=None)]
 
         return [frame(second, seen(second), **view) for second in seconds]
@@ -208,3 +208,14 @@ def test_a_visitor_is_followed_across_cameras_gaps_and_floors(spark):
         journeys.visitor_journeys(sent).select(*columns),
         [(at(0), 65.0, 44.0, 2, 4, 3), (at(900), 5.0, 0.0, 1, 1, 1)],
     )
+
+
+def test_a_party_that_crosses_a_blind_gap_together_makes_one_visit_each(spark):
+    def party(second: int) -> list[dict]:
+        boxes = [(second + 200 * n, 20, second + 200 * n + 100, 320) for n in range(3)]
+        return [detection(second - n, 0.0, str(n), box) for n, box in enumerate(boxes)]
+
+    views = {1: range(0, 6), 2: range(20, 26)}
+    sent = [frame(second, party(second), camera) for camera in views for second in views[camera]]
+    visits = journeys.visitor_journeys(frames_table(spark, sent))
+    assert_same_rows(visits.select("duration_seconds", "cameras"), [(25.0, 2)] * 3)
