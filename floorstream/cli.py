@@ -63,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
 
     route = add("route", _route, stream)
     route.add_argument("--target", required=True, help="kafka://host:port, or a folder")
+    route.add_argument("--compact", action="store_true", help="the source is a low-bandwidth feed")
     analytics = add("analytics", _analytics, stream, store)
     analytics.add_argument("--topic", action="append", default=[], help="default: all floors")
     add("live", _live, stream, store, registry).add_argument("job", choices=LIVE_JOBS)
@@ -87,7 +88,8 @@ def _parser() -> argparse.ArgumentParser:
 def _route(args: argparse.Namespace) -> None:
     """Split a raw camera stream into one stream per floor."""
     messages = raw_stream(_spark(), args.source, options=dict(args.option))
-    start_router(messages, args.target, args.checkpoint, args.interval).awaitTermination()
+    router = start_router(messages, args.target, args.checkpoint, args.interval, args.compact)
+    router.awaitTermination()
 
 
 def _analytics(args: argparse.Namespace) -> None:

@@ -40,7 +40,9 @@ def distance(a: ColumnOrName, b: ColumnOrName) -> Column:
     return F.sqrt(squared_distance(a, b))
 
 
-def cell(size: float, position: ColumnOrName | None = None, name: str = "cell") -> list[Column]:
+def cell(
+    size: Column | float, position: ColumnOrName | None = None, name: str = "cell"
+) -> list[Column]:
     """The columns ``<name>_x`` and ``<name>_y`` of the grid square that holds a position.
 
     Without a position, the row's own ``x`` and ``y`` are used.

@@ -48,7 +48,7 @@ def fit_calibrations(examples: DataFrame) -> DataFrame:
     """One row per view with enough examples: a ``centre``, and the homography ``h`` around it."""
     moments = materialize(_sums_of_products(examples))
     unguided = _solve(moments, perspective=(0.0, 0.0), pull=_RIDGE)
-    typical = (F.zeroifnull(F.percentile_approx(F.get("h", place), 0.5)) for place in (6, 7))
+    typical = (F.zeroifnull(_rough_median(F.get("h", place), decimals=2)) for place in (6, 7))
     return _solve(moments, tuple(unguided.agg(*typical).first()), _PERSPECTIVE_PULL)
 
 
@@ -71,9 +71,14 @@ def _foot_point() -> tuple[Column, Column]:
     )
 
 
+def _rough_median(value: Column, decimals: int = 0) -> Column:
+    """Rounding hides the error of the estimate, which varies with how the rows are partitioned."""
+    return F.round(F.percentile_approx(value, 0.5), decimals)
+
+
 def _sums_of_products(examples: DataFrame) -> DataFrame:
     """Per view, the ``moments`` of nine terms: 1, u and v, alone and times x and y."""
-    centre = struct_of(x=F.percentile_approx("x", 0.5), y=F.percentile_approx("y", 0.5))
+    centre = struct_of(x=_rough_median(F.col("x")), y=_rough_median(F.col("y")))
     centres = (
         examples.groupBy(*VIEW)
         .agg(centre.alias("centre"), F.count("*").alias("examples"))

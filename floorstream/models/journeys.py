@@ -3,15 +3,15 @@
 1. Keep the detections of people, without doubled boxes and display dummies.
 2. Form *tracks* from tracker numbers, and by chaining where a camera has none.
 3. Join the tracks that overlapping cameras keep at the same time into *sightings*.
-4. Hand a sighting over to a later one that a walker could reach in the blind time between them,
-   on any floor of the site, if each is the other's best choice among those still free.
+4. Take someone who appears for the person who vanished last in the same area and is still
+   missing. Areas of several sizes, some spanning all floors, each make such a proposal. Of those
+   that a walker could manage in the blind time, the quickest become *handovers*.
 
 A *visit* is everything that these links connect. Without appearance features this is an estimate:
 people who vanish and reappear together may be swapped, which changes neither the number of visits
 nor their total length, and one who stays unseen for too long counts twice.
 """
 
-import operator
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from floorstream.distributed.components import with_components
 from floorstream.distributed.lookups import attach
-from floorstream.distributed.proximity import near_pairs
-from floorstream.functions.geometry import distance
+from floorstream.distributed.sequences import previous_row, scan, sum_before
+from floorstream.functions import struct_of
+from floorstream.functions.geometry import cell, distance, here
 from floorstream.functions.times import MINUTE, SECOND
 from floorstream.operators.cleaning import people_frames
 from floorstream.operators.frames import FRAME_ORDER, VIEW
@@ -30,13 +31,15 @@ from floorstream.storage.scratch import materialize
 
 MAX_BLIND_TIME = 2 * MINUTE
 MIN_FLOOR_CHANGE = 10 * SECOND
-# In metres.
-MAX_BLIND_DISTANCE = 60
+# In metres, and in metres a second.
 POSITION_ERROR = 1.0
-# In metres a second.
 BRISK_WALK = 2.0
-# People who walk together compete for the same continuation. Each pass settles at least one.
-HANDOVER_PASSES = 3
+# The side of an area in metres, and the seconds for which someone must be gone to count as missing
+# there. No side is a multiple of another, so that areas of different sizes rarely share a border.
+FLOOR_AREAS = {1.3: 0, 3: 0, 5: 0, 11: 1, 23: 3, 61: 8}
+SITE_AREAS = {29: 15, 101: 30}
+# A sighting whose best proposal goes to a rival gets its next best in the following pass.
+HANDOVER_PASSES = 2
 
 
 def visitor_journeys(frames: DataFrame) -> DataFrame:
@@ -100,16 +103,13 @@ def _sightings(tracks: DataFrame, people: DataFrame) -> DataFrame:
 
 def _handovers(sightings: DataFrame) -> DataFrame:
     """Edges from the sightings that end to the ones that most plausibly continue them."""
-    exits = sightings.select("location_id", "node", "exit.*")
-    entries = sightings.select("location_id", "node", "entry.*")
-    reach = {"micros": MAX_BLIND_TIME, "x": MAX_BLIND_DISTANCE, "y": MAX_BLIND_DISTANCE}
-    blind = F.col("b.micros") - F.col("a.micros")
-    climbing = F.when(F.col("a.floor_id") != F.col("b.floor_id"), MIN_FLOOR_CHANGE).otherwise(0)
-    needed = climbing + distance("a", "b") / BRISK_WALK * SECOND
+    blind = F.col("micros") - F.col("gone.micros")
+    climbing = F.when(F.col("floor_id") != F.col("gone.floor_id"), MIN_FLOOR_CHANGE).otherwise(0)
+    needed = climbing + distance("gone", here()) / BRISK_WALK * SECOND
     options = materialize(
-        near_pairs(exits, entries, ["location_id"], reach, across=("micros", operator.lt))
-        .where(needed - POSITION_ERROR / BRISK_WALK * SECOND <= blind)
-        .select("a.node", "b.node", blind + needed)
+        _proposals(_ends_by_area(sightings))
+        .where(blind.between(needed - POSITION_ERROR / BRISK_WALK * SECOND, MAX_BLIND_TIME))
+        .select("gone.node", "node", blind + needed)
         .toDF("a", "b", "cost")
     )
     settled = []
@@ -120,6 +120,40 @@ def _handovers(sightings: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, settled)
 
 
+def _ends_by_area(sightings: DataFrame) -> DataFrame:
+    """Each entry and exit in every ``area`` that holds it, with the ``moment`` it counts from."""
+    ends = sightings.unpivot(["location_id", "node"], ["entry", "exit"], "side", "spot")
+    sizes = (
+        struct_of(size=F.lit(size), wait=F.lit(seconds * SECOND))
+        for size, seconds in (FLOOR_AREAS | SITE_AREAS).items()
+    )
+    size, is_exit = F.col("size"), F.col("side") == "exit"
+    floor = F.when(size.isin(*FLOOR_AREAS), F.col("floor_id")).otherwise("ALL").alias("floor")
+    return ends.select("*", "spot.*", F.inline(F.array(*sizes))).select(
+        F.struct(*cell(size), size, "location_id", floor).alias("area"),
+        (F.col("micros") + F.when(is_exit, F.col("wait")).otherwise(0)).alias("moment"),
+        is_exit.alias("is_exit"),
+        "node",
+        "spot.*",
+    )
+
+
+def _proposals(ends: DataFrame) -> DataFrame:
+    """The entries, each with the exit of whoever went missing last in its area, as ``gone``.
+
+    Exits and entries pair up like brackets: an entry closes the latest exit at the same depth of
+    missing people. That takes two sorts, and never compares a crowd's members with each other.
+    """
+    is_exit = F.col("is_exit")
+    step = F.when(is_exit, 1).otherwise(-1)
+    # Mirroring the order of simultaneous entries pairs each member of a party with their own exit.
+    order = ("moment", "is_exit", step * F.col("x"), step * F.col("y"), "node")
+    counted = scan(ends, ["area"], order, missing=sum_before(step))
+    nested = counted.withColumn("depth", F.col("missing") + is_exit.cast("int"))
+    gone = previous_row("node", "micros", "floor_id", "x", "y")
+    return scan(nested, ["area", "depth"], order, gone=gone).where(~is_exit)
+
+
 def _mutually_best(options: DataFrame) -> DataFrame:
     forward = options.groupBy("a").agg(F.min_by("b", F.struct("cost", "b")).alias("b"))
     backward = options.groupBy("b").agg(F.min_by("a", F.struct("cost", "a")).alias("a"))

@@ -8,7 +8,6 @@ is mostly position noise.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from floorstream.distributed.lookups import attach
 from floorstream.distributed.sequences import in_chunks
 from floorstream.functions import struct_of
 from floorstream.functions.geometry import distance, here
@@ -38,7 +37,8 @@ def motion_samples(tracks: DataFrame) -> DataFrame:
     span, ahead = (now - anchor["micros"]) / SECOND, (target["micros"] - now) / SECOND
     speed = F.zeroifnull(F.try_divide(distance(here(), anchor), span))
     stretch = F.when((span > 0) & (speed < MAX_SPEED), ahead / span).otherwise(0)
-    return attach(from_third_on, _outlooks(timed), ["micros", "track"]).select(
+    # Both sides come straight from a shuffle, so adaptive execution can split a frozen instant.
+    return from_third_on.join(_outlooks(timed), ["micros", "track"]).select(
         *POINT_NAME,
         "track",
         F.timestamp_micros(target["micros"]).alias("target_time"),
@@ -56,8 +56,9 @@ def fit_motion(samples: DataFrame) -> DataFrame:
     """
     dx, dy = F.col("straight_dx"), F.col("straight_dy")
     achieved = F.try_divide(F.col("actual_dx") * dx + F.col("actual_dy") * dy, dx * dx + dy * dy)
-    gain = F.least(F.greatest(F.percentile_approx(achieved, 0.5), F.lit(0)), F.lit(MAX_GAIN))
-    return samples.groupBy(*_REGIME).agg(gain.alias("gain"))
+    # With so few possible values, the exact median needs only a small histogram.
+    gain = F.round(F.least(F.greatest(achieved, F.lit(0)), F.lit(MAX_GAIN)), 2)
+    return samples.where(achieved.isNotNull()).groupBy(*_REGIME).agg(F.median(gain).alias("gain"))
 
 
 def predict_moves(samples: DataFrame, model: DataFrame) -> DataFrame:

@@ -21,14 +21,19 @@ def encode_frames(frames: DataFrame) -> DataFrame:
     return frames.withColumn("objects", F.transform("objects", encode_detection))
 
 
+def read_compact_dump(messages: DataFrame) -> DataFrame:
+    """Like :func:`read_compact_frames`, for a dump that may hold a message several times."""
+    return read_compact_frames(messages.dropDuplicates(["message_id"]))
+
+
 def read_compact_frames(messages: DataFrame) -> DataFrame:
-    """Each compact message, once per ``message_id``, as a typed frame with a ``reason``.
+    """Each compact message of a table or stream as a typed frame with a ``reason``.
 
     One broken string makes its whole message ``corrupt``. ``layouts`` lists the token count of
     each detection, since the short layout is less precise.
     """
     decoded = (
-        read_frames(messages.dropDuplicates(["message_id"]), schema.JSON_COMPACT_FRAME)
+        read_frames(messages, schema.JSON_COMPACT_FRAME)
         .withColumn("layouts", F.transform("objects", token_count))
         .withColumn("objects", evaluated_once(decode_detections("objects")))
     )

@@ -167,7 +167,7 @@ def compact_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes ``frames`` (the valid ones) and ``quarantine``. Returns one row per detection.
     """
     output_dir = output_dir or new_folder(spark, "compact")
-    decoded = compact.read_compact_frames(read_table(spark, data_dir, "compact_messages"))
+    decoded = compact.read_compact_dump(read_table(spark, data_dir, "compact_messages"))
     with cached(frames.entity_keys(decoded).drop("value")) as checked:
         valid = accepted(checked).select(*_FRAME, "camera_id", "layouts")
         written = write_table(valid, f"{output_dir}/frames")
@@ -194,7 +194,7 @@ def compact_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
 def repair_compact_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the world positions that the short compact layout cut to six digits."""
     messages = read_table(spark, data_dir, "compact_messages")
-    return compact.repair_positions(compact.read_compact_frames(messages))
+    return compact.repair_positions(compact.read_compact_dump(messages))
 
 
 def unify_frame_sources(
@@ -208,7 +208,7 @@ def unify_frame_sources(
     pooled = uploads.pool_sources(
         parsing.read_frames(read_table(spark, data_dir, "camera_messages")),
         uploads.read_uploaded_frames(read_table(spark, data_dir, "camera_batch_files")),
-        compact.read_compact_frames(read_table(spark, data_dir, "compact_messages")),
+        compact.read_compact_dump(read_table(spark, data_dir, "compact_messages")),
     )
     with cached(pooled) as checked:
         kept = write_table(uploads.best_copies(accepted(checked)), f"{output_dir}/frames")

@@ -24,8 +24,10 @@ from pyspark.sql.types import StructType
 from floorstream.storage.files import Folder
 from floorstream.storage.scratch import write_parquet
 
-# When batches have added more segments than this to a table, they are merged.
+# When batches have added more segments than this to a table, they are merged. Jobs read their
+# keyed tables in every batch, so those are merged sooner.
 MAX_SMALL_SEGMENTS = 100
+MAX_KEYED_SEGMENTS = 16
 
 _MERGED = "-merged"
 
@@ -133,7 +135,8 @@ class Transaction(Snapshot):
 
     def _add(self, table: Table, rows: DataFrame) -> None:
         self.segments.setdefault(table.name, []).append(self._write(table, rows))
-        if len(self._small_segments(table)) > MAX_SMALL_SEGMENTS:
+        limit = MAX_KEYED_SEGMENTS if table.key else MAX_SMALL_SEGMENTS
+        if len(self._small_segments(table)) > limit:
             self.compact(table)
 
     def _write(self, table: Table, rows: DataFrame, suffix: str = "") -> str:

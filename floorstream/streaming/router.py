@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from floorstream.operators.compact import read_compact_frames
 from floorstream.operators.parsing import read_frames
 from floorstream.operators.routing import route_by_floor, routed_records
 from floorstream.sinks.fanout import floor_fanout_sink
@@ -10,11 +11,17 @@ from floorstream.streaming.runner import start
 
 
 def start_router(
-    messages: DataFrame, target: str, checkpoint: str, interval: str | None = None
+    messages: DataFrame,
+    target: str,
+    checkpoint: str,
+    interval: str | None = None,
+    compact: bool = False,
 ) -> StreamingQuery:
     """Send every message to its floor's topic, or a notice about it to the quarantine topic.
 
     The quarantine being just another topic, one stateless pass with one checkpoint does both.
+    With ``compact``, the messages are in the low-bandwidth format, and go out as full frames.
     """
-    records = routed_records(route_by_floor(read_frames(messages)))
+    frames = read_compact_frames(messages) if compact else read_frames(messages)
+    records = routed_records(route_by_floor(frames))
     return start(floor_fanout_sink(records, target), checkpoint, interval)

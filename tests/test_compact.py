@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 
 from floorstream.functions.compact import decode_detections
 from floorstream.operators.compact import encode_frames, read_compact_frames
+from floorstream.operators.frames import valid_messages
+from floorstream.operators.routing import quarantine_notices
+from floorstream.sinks.fanout import read_fanout
+from floorstream.sources.streams import raw_stream
+from floorstream.streaming.router import start_router
 from tests.support.builders import detection, frame, frames_table, messages_table, payload
 from tests.support.comparison import assert_same_rows
 
@@ -44,3 +49,17 @@ def test_one_broken_string_makes_its_message_corrupt(spark):
     broken = [None, *(SHORT.replace(old, new) for old, new in damage)]
     messages = messages_table(spark, [payload(objects=[SHORT, text]) for text in broken])
     assert_same_rows(read_compact_frames(messages).select("reason"), [("corrupt",)] * len(broken))
+
+
+def test_the_router_sends_a_compact_feed_on_as_full_frames(spark, tmp_path):
+    raw, streams = str(tmp_path / "raw"), str(tmp_path / "streams")
+    messages = messages_table(spark, [payload(objects=[SHORT]), payload(objects=["7|Person"])])
+    messages.write.parquet(raw)
+    checkpoint = str(tmp_path / "checkpoint")
+    start_router(raw_stream(spark, raw), streams, checkpoint, compact=True).awaitTermination()
+    written, columns = read_fanout(spark, streams), ("record_id", "frame_time", "objects")
+    assert_same_rows(
+        valid_messages(written).select(*columns),
+        read_compact_frames(messages).where("record_id = 0").select(*columns),
+    )
+    assert_same_rows(quarantine_notices(written).select("message_id", "reason"), [(1, "corrupt")])

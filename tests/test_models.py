@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import product
 from statistics import mean, median
 
 import numpy as np
@@ -219,3 +220,13 @@ def test_a_party_that_crosses_a_blind_gap_together_makes_one_visit_each(spark):
     sent = [frame(second, party(second), camera) for camera in views for second in views[camera]]
     visits = journeys.visitor_journeys(frames_table(spark, sent))
     assert_same_rows(visits.select("duration_seconds", "cameras"), [(25.0, 2)] * 3)
+
+
+def test_a_crowd_that_loses_its_tracker_numbers_is_not_counted_twice(spark):
+    def crowd(second: int) -> list[dict]:
+        spots = product(range(0, 40, 2), repeat=2)
+        return [detection(x, y, f"{second // 3}-{x}-{y}", box=None) for x, y in spots]
+
+    sent = frames_table(spark, [frame(second, crowd(second)) for second in range(6)])
+    visits = journeys.visitor_journeys(sent)
+    assert_same_rows(visits.select("duration_seconds", "tracks"), [(5.0, 2)] * 400)

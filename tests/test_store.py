@@ -45,6 +45,7 @@ def test_a_snapshot_ignores_later_commits(store, rows):
 
 def test_merging_small_segments_changes_no_row(store, rows, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_SMALL_SEGMENTS", 1)
+    monkeypatch.setattr(store_module, "MAX_KEYED_SEGMENTS", 1)
     for number in range(5):
         with store.transaction() as changes:
             changes.append(LOG, rows(a=number))
