@@ -28,6 +28,7 @@ LIVE_JOBS = {
     "heavy-cells": (frame_stream, heatmaps.start_heavy_cells),
     "sliding-occupancy": (frame_stream, occupancy.start_sliding_occupancy),
     "activity-sessions": (frame_stream, occupancy.start_activity_sessions),
+    "crowd-alerts": (frame_stream, occupancy.start_crowd_alerts),
     "silence-alerts": (frame_stream, monitoring.start_silence_alerts),
     "synchronise": (frame_stream, synchronisation.start_synchronisation),
 }
@@ -80,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run)
     run.add_argument("name", choices=catalog(), metavar="NAME", help="see the list command")
     run.add_argument("--data", required=True, help="the folder of recorded tables")
-    run.add_argument("--output", help="a new folder for the results; without it, show some rows")
+    run.add_argument("--output", help="the folder for new result tables; default: show some rows")
     run.add_argument("--set", **pairs, help="a further argument, such as cutoff=2024-03-01")
     return parser
 
@@ -155,7 +156,7 @@ def _run(args: argparse.Namespace) -> None:
         chosen["output_dir"] = args.output
     result = function(_spark(), args.data, **chosen)
     if args.output:
-        result.write.parquet(f"{args.output}/result")
+        result.write.parquet(f"{args.output}/{args.name}")
     else:
         result.show(truncate=40)
 

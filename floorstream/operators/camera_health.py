@@ -127,10 +127,10 @@ def frozen_feeds(frames: DataFrame, min_frames: int = 3) -> DataFrame:
 
     Frames are compared by a digest taken at the scan, so the detections are never shuffled.
     """
-    picture = F.when(F.col("object_count") > 0, _digest("objects")).alias("picture")
-    pictures = timed_frames(frames).select("camera_id", *ORDER_IN_CAMERA, "object_count", picture)
+    picture = F.when(F.col("object_count") > 0, _digest("objects"))
+    pictures = first_copies(timed_frames(frames).withColumn("picture", picture))
     stretches = label_runs(
-        first_copies(pictures),
+        pictures.select("camera_id", *ORDER_IN_CAMERA, "object_count", "picture"),
         ["camera_id"],
         ORDER_IN_CAMERA,
         compared=["picture"],

@@ -37,8 +37,8 @@ def judge_detections(frames: DataFrame) -> DataFrame:
     local position where possible, because reported world positions go wrong more often.
     """
     timed = timed_frames(frames, "id", "type", "bbox", "local_coordinates", "world_coordinates")
-    located = timed.select(*_FRAME, F.col("location.world_coordinates").alias("origin"), "objects")
-    distinct = materialize(first_copies(located))
+    located = timed.withColumn("origin", F.col("location.world_coordinates"))
+    distinct = materialize(first_copies(located).select(*_FRAME, "origin", "objects"))
     # A view has at most four static boxes for each detection of its fullest frame.
     dummies = F.collect_list(F.struct(*CORNERS)).alias("dummies")
     marked = attach(distinct, static_boxes_in(distinct).groupBy(*VIEW).agg(dummies), VIEW, "left")

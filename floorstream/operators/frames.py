@@ -7,6 +7,8 @@
   timed ones, each represented by its copy with the smallest ``record_id``.
 * A **point** is the usable world position of a detection.
 * A **view** is one camera on one floor.
+* **Curated** frames have been through :func:`curate`. An operator that uses only valid frames
+  gives the same result on them, and skips the checks and the search for copies.
 """
 
 from functools import reduce
@@ -15,11 +17,12 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floorstream.distributed.lookups import attach
 from floorstream.functions import ColumnOrName, struct_of
 from floorstream.functions.geometry import is_usable
 from floorstream.functions.text import canonical_id, is_uuid
 from floorstream.functions.times import micros_between
-from floorstream.operators.parsing import CORRUPT, EMPTY, read_frames, reject, rejected
+from floorstream.operators.parsing import CORRUPT, EMPTY, accepted, read_frames, reject, rejected
 
 NO_FLOOR = "no_floor"
 
@@ -90,11 +93,7 @@ def valid_frames(frames: DataFrame, *fields: str) -> DataFrame:
 
     Name the detection ``fields`` that are needed, and the others are neither read nor shuffled.
     """
-    valid = _with_keys(frames)
-    if "reason" in frames.columns:
-        valid = valid.where("reason IS NULL").drop("reason")
-    checks = [*map(is_uuid, _KEYS.values()), *(~lacks for lacks in _missing_parts().values())]
-    valid = valid.where(reduce(and_, checks))
+    valid = frames if _is_curated(frames) else _with_keys(_without_faults(frames))
     return keep_detection_fields(valid, *fields) if fields else valid
 
 
@@ -120,6 +119,8 @@ def first_copies(timed: DataFrame) -> DataFrame:
     Copies are merged before the shuffle, so a frame that is resent without end is no hot spot.
     Each column is its own aggregate, which lets Spark drop those that nobody reads.
     """
+    if _is_curated(timed):
+        return timed.where("is_first_copy")
     # Without a frame id, a frame is a copy of no other.
     alone = F.when(F.isnull("frame_id"), F.col("record_id")).alias("_alone")
     others = (name for name in timed.columns if name not in COPY_KEY)
@@ -127,6 +128,21 @@ def first_copies(timed: DataFrame) -> DataFrame:
     return timed.groupBy(*COPY_KEY, alone).agg(*firsts, F.count("*").alias("copies")).drop("_alone")
 
 
+def curate(frames: DataFrame) -> DataFrame:
+    """All valid frames with their keys, their number of ``copies`` and ``is_first_copy``.
+
+    The search for copies shuffles keys alone, and only the resent frames' keys are joined back.
+    """
+    firsts = first_copies(timed_frames(frames).select(*COPY_KEY, "record_id"))
+    resent = firsts.where("copies > 1").withColumnRenamed("record_id", "first_id")
+    return (
+        attach(valid_frames(frames), resent, COPY_KEY, "left")
+        .withColumn("is_first_copy", F.coalesce("first_id", "record_id") == F.col("record_id"))
+        .fillna({"copies": 1})
+        .drop("first_id")
+    )
+
+
 def arrival_delay() -> Column:
     """The microseconds from a frame's time to its arrival; negative if its clock runs ahead."""
     return micros_between("frame_time", "received_at")
@@ -149,6 +165,16 @@ def list_items(rows: DataFrame, items: ColumnOrName) -> DataFrame:
     return listed.withColumn("object_index", F.coalesce("object_index", F.lit(-1)))
 
 
+def _is_curated(frames: DataFrame) -> bool:
+    return "is_first_copy" in frames.columns
+
+
+def _without_faults(frames: DataFrame) -> DataFrame:
+    readable = accepted(frames) if "reason" in frames.columns else frames
+    checks = [*map(is_uuid, _KEYS.values()), *(~lacks for lacks in _missing_parts().values())]
+    return readable.where(reduce(and_, checks))
+
+
 def _with_keys(frames: DataFrame) -> DataFrame:
     keys = {key: canonical_id(field) for key, field in _KEYS.items()}
     return frames.withColumns({**keys, "object_count": F.array_size(_POSITIONS)})

@@ -25,6 +25,9 @@ TRAILING_SPAN = 59 * MINUTE
 TICK = 5 * SECOND
 # A frame is shown at this many ticks, unless its camera sends a newer one.
 TICKS_SHOWN = 2
+# So many objects in one frame are a crowd, if enough frames show it.
+CROWD = 5
+MIN_CROWDED_FRAMES = 3
 
 
 def occupancy_by_minute(frames: DataFrame) -> DataFrame:
@@ -159,7 +162,10 @@ def snapshots(frames: DataFrame) -> DataFrame:
 
 
 def crowding_episodes(
-    frames: DataFrame, crowd: int = 5, max_pause: int = 5 * SECOND, min_frames: int = 3
+    frames: DataFrame,
+    crowd: int = CROWD,
+    max_pause: int = 5 * SECOND,
+    min_frames: int = MIN_CROWDED_FRAMES,
 ) -> DataFrame:
     """The stretches in which every frame of a view shows at least ``crowd`` objects."""
     both_crowded = F.least("previous.object_count", "object_count") >= crowd

@@ -1,8 +1,8 @@
 """Ready-made jobs and reports over a folder of recorded tables.
 
 Each public function in the ``queries`` modules takes a Spark session and that folder, and returns
-a DataFrame. One that writes tables also takes an ``output_dir``, which must be new; it defaults to
-a new folder under ``spark.checkpoint.dir``.
+a DataFrame. One that writes tables also takes an ``output_dir``, which must not hold them yet; it
+defaults to a new folder under ``spark.checkpoint.dir``.
 
 Where plain SQL can state a result, a ``.sql`` file of the same name lies beside the code; see
 :mod:`floorstream.plans.specifications`.

@@ -35,7 +35,7 @@ _STAGED_FAILURE = "Recovery drill: stopping between the floor write and the came
 def heatmap_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The world position of every detection in the archive, in order and unfiltered."""
     return (
-        documents.heatmap_points(frame_archive(spark, data_dir))
+        documents.heatmap_points(read_table(spark, data_dir, "camera_frames"))
         .selectExpr("record_id", "posexplode(coordinates) AS (object_index, position)")
         .selectExpr("record_id", "object_index", "position.*")
     )

@@ -11,7 +11,7 @@ from floorstream.operators import compact, frames, parsing, payload_audits, uplo
 from floorstream.operators.parsing import accepted, rejected
 from floorstream.sinks import backfill
 from floorstream.sources.batch_files import camera_batch_scan, unpack_uploads
-from floorstream.sources.tables import frame_archive, read_table
+from floorstream.sources.tables import CURATED_FRAMES, read_table
 from floorstream.storage.scratch import cached, materialize, new_folder, write_parquet, write_table
 from floorstream.storage.store import TableStore
 
@@ -61,7 +61,7 @@ def flatten_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document keys of each archived frame, and the reason if it isn't valid."""
-    keyed = frames.entity_keys(frame_archive(spark, data_dir))
+    keyed = frames.entity_keys(read_table(spark, data_dir, "camera_frames"))
     return keyed.selectExpr(
         "record_id", "floor_id", "location_id", "camera_id", "reason AS reject_reason"
     )
@@ -106,6 +106,25 @@ def archive_raw_messages(
     )
 
 
+def curate_frame_archive(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Check the archive and mark its resent frames once, so that no later report has to.
+
+    Writes ``curated_frames.parquet``, divided by the frames' UTC day; reports prefer that table
+    when their data folder has it. Returns what it holds for each day.
+    """
+    output_dir = output_dir or new_folder(spark, "curation")
+    curated = frames.curate(read_table(spark, data_dir, "camera_frames"))
+    dated = curated.withColumn("frame_day", utc_date("frame_time"))
+    written = write_table(dated, f"{output_dir}/{CURATED_FRAMES}", ["frame_day"])
+    return written.groupBy("frame_day").agg(
+        F.count("*").alias("frames"),
+        F.count_if("is_first_copy").alias("first_copies"),
+        F.sum("object_count").alias("detections"),
+    )
+
+
 def quarantine_bad_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, keep_payloads: bool = False
 ) -> DataFrame:
@@ -151,7 +170,7 @@ def compact_export(spark: SparkSession, data_dir: str, output_dir: str | None =
     delimiter, which the format can't escape.
     """
     path = f"{output_dir or new_folder(spark, 'export')}/compact"
-    encoded = compact.encode_frames(frame_archive(spark, data_dir))
+    encoded = compact.encode_frames(read_table(spark, data_dir, "camera_frames"))
     fields = (F.col(column).alias(name) for name, column in parsing.JSON_FIELDS.items())
     encoded.select("record_id", *fields).write.options(**parsing.JSON_WRITE_OPTIONS).json(path)
     return (
@@ -252,7 +271,7 @@ def backfill_missed_frames(
 
 def id_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every spelling of a location, floor or camera id to its document key, if it has one."""
-    return payload_audits.id_spellings(frame_archive(spark, data_dir))
+    return payload_audits.id_spellings(read_table(spark, data_dir, "camera_frames"))
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:

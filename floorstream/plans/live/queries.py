@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from floorstream.operators.frames import keep_detection_fields
 from floorstream.sources.replay import Replay
-from floorstream.sources.tables import frame_archive, read_table
+from floorstream.sources.tables import read_table
 from floorstream.storage.scratch import new_folder
 from floorstream.storage.store import TableStore
 from floorstream.streaming import deduplication, heatmaps, monitoring, occupancy, synchronisation
@@ -66,6 +66,14 @@ def stream_floor_activity_sessions(
     return store.read(occupancy.SESSIONS)
 
 
+def stream_crowd_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Call staff to the cameras that see a crowd right now, but not for clips that arrive late."""
+    store = _play(_frames(spark, data_dir), occupancy.start_crowd_alerts, output_dir)
+    return store.read(occupancy.CROWD_ALERTS)
+
+
 def stream_silence_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -105,7 +113,7 @@ def stream_synchronise_cameras(
 
 def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive without the detection fields that no live job reads."""
-    return keep_detection_fields(frame_archive(spark, data_dir), "world_coordinates")
+    return keep_detection_fields(read_table(spark, data_dir, "camera_frames"), "world_coordinates")
 
 
 def _play(

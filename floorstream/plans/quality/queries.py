@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from floorstream.operators import camera_health, cleaning, detection_checks, overlap
-from floorstream.sources.tables import frame_archive
+from floorstream.sources.tables import frame_archive, read_table
 
 
 def camera_attribute_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def repair_frame_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late frames arrive from each server, to choose how long live reports must wait."""
-    return camera_health.delay_quantiles(frame_archive(spark, data_dir))
+    return camera_health.delay_quantiles(read_table(spark, data_dir, "camera_frames"))
 
 
 def detector_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,9 @@ FRAME = f"""
     version string, frame_id int, frame_time timestamp,
     location {LOCATION}, sensor {SENSOR}, analytics_module {DETECTOR},
     objects array<{DETECTION}>"""
+CURATED_FRAME = f"""{FRAME},
+    floor_id string, location_id string, camera_id string, object_count int,
+    copies bigint, is_first_copy boolean, frame_day date"""
 RECORD_COLUMNS = ("record_id", "topic", "received_at")
 FRAME_COLUMNS = (
     "version",

@@ -5,6 +5,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from floorstream import schema
+from floorstream.storage.files import Folder
+
+CURATED_FRAMES = "curated_frames.parquet"
 
 # Stating the schemas spares Spark a job to look them up.
 SCHEMAS = {
@@ -31,19 +34,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def frame_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive of typed but unchecked frames, which most reports read."""
+    """The frames that most reports read: the curated ones if the folder has them, else all."""
+    if Folder(spark, str(data_dir)).has(CURATED_FRAMES):
+        return spark.read.schema(schema.CURATED_FRAME).parquet(_path(data_dir, CURATED_FRAMES))
     return read_table(spark, data_dir, "camera_frames")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One recorded table as a stream, read in place."""
     # A file stream refuses the path of a single file but accepts a pattern that matches it.
-    pattern = f"{_literal(data_dir)}/{{{name}.parquet}}"
+    pattern = _path(data_dir, f"{{{name}.parquet}}")
     return _on_all_cores(spark.readStream.schema(SCHEMAS[name]).parquet(pattern), data_dir, name)
 
 
 def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{_literal(data_dir)}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, f"{name}.parquet"))
 
 
 def _on_all_cores(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
@@ -55,6 +60,7 @@ def _on_all_cores(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     return rows
 
 
-def _literal(path: str) -> str:
-    """Escape the characters that Spark would take for a file pattern."""
-    return re.sub(r"([*?\[\]{}])", r"\\\1", str(path))
+def _path(data_dir: str, pattern: str) -> str:
+    """A file pattern within a folder, whose own name Spark must not take for a pattern."""
+    literal = re.sub(r"([*?\[\]{}])", r"\\\1", str(data_dir))
+    return f"{literal}/{pattern}"

@@ -4,6 +4,6 @@ Each ``start_...`` function takes an input stream, an output, a checkpoint folde
 trigger ``interval`` such as ``"30 seconds"``. Without an interval the job processes what has
 arrived and stops; started again with the same checkpoint, it goes on from there.
 
-No job uses a watermark. Camera clocks run weeks ahead and clips arrive days late, so a watermark
-would discard good frames. The jobs keep what they must remember in tables that late data corrects.
+No job puts a watermark on frame time. Camera clocks run weeks ahead and clips arrive days late, so
+it would discard good frames. What late data may correct is kept in tables instead.
 """

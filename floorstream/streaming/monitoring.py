@@ -13,7 +13,7 @@ from floorstream.operators.parsing import CORRUPT, EMPTY
 from floorstream.operators.stored import registry_findings
 from floorstream.storage.scratch import materialize
 from floorstream.storage.store import Table, TableStore, Transaction
-from floorstream.streaming.runner import commit_each_batch
+from floorstream.streaming.runner import commit_each_batch, upsert_each_batch
 
 MAX_SILENCE = 6 * HOUR
 MAX_DELAY = MINUTE
@@ -69,7 +69,7 @@ def start_feed_health(
             F.count_if(is_valid & (delay < -MAX_DELAY)).alias("future_frames"),
         )
     )
-    return commit_each_batch(metrics, _update_health, store, checkpoint, interval, "update")
+    return upsert_each_batch(metrics, FEED_HEALTH, store, checkpoint, interval)
 
 
 def start_registry_check(
@@ -97,10 +97,6 @@ def start_silence_alerts(
     return commit_each_batch(frames, _update_alerts, store, checkpoint, interval)
 
 
-def _update_health(changed: DataFrame, changes: Transaction) -> None:
-    changes.upsert(FEED_HEALTH, changed)
-
-
 def _update_findings(
     floors: DataFrame, cameras: DataFrame, messages: DataFrame, changes: Transaction
 ) -> None:

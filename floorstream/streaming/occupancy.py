@@ -1,19 +1,22 @@
-"""Each floor's load and periods of use by frame time, corrected whenever a frame comes late."""
+"""Each floor's load and periods of use, which late frames correct, and alerts about crowds."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from floorstream.distributed.intervals import merge_intervals, slot_of
-from floorstream.functions.times import HOUR, SECOND, period_number, shifted, utc_date
-from floorstream.operators.frames import VIEW, timed_frames
+from floorstream.functions.times import HOUR, MINUTE, SECOND, period_number, shifted, utc_date
+from floorstream.operators.frames import VIEW, arrival_delay, timed_frames
+from floorstream.operators.occupancy import CROWD, MIN_CROWDED_FRAMES
 from floorstream.storage.scratch import materialize
 from floorstream.storage.store import Table, TableStore, Transaction
-from floorstream.streaming.runner import commit_each_batch
+from floorstream.streaming.runner import commit_each_batch, upsert_each_batch
 
 WINDOW_LENGTH = "15 minutes"
 WINDOW_SLIDE = "5 minutes"
 MAX_SESSION_PAUSE = 30 * SECOND
+# A frame that took longer than this to arrive no longer shows the present.
+MAX_ALERT_DELAY = MINUTE
 
 _WINDOW = ("day", "floor_id", "window_start", "window_end")
 _WINDOW_COLUMNS = "day date, floor_id string, window_start timestamp, window_end timestamp"
@@ -40,6 +43,13 @@ SESSION_PARTS = Table(
     day="day",
 )
 
+CROWD_ALERTS = Table(
+    "crowd_alerts",
+    """floor_id string, camera_id string, minute_start timestamp,
+       crowded_frames bigint, peak_count int""",
+    key=(*VIEW, "minute_start"),
+)
+
 
 def start_sliding_occupancy(
     frames: DataFrame, store: TableStore, checkpoint: str, interval: str | None = None
@@ -58,6 +68,27 @@ def start_activity_sessions(
     return commit_each_batch(frames, _update_sessions, store, checkpoint, interval)
 
 
+def start_crowd_alerts(
+    frames: DataFrame, store: TableStore, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
+    """Maintain :data:`CROWD_ALERTS`: the minutes in which several fresh frames show a crowd.
+
+    Minutes go by the broker's clock, which can be trusted with a watermark. Spark therefore keeps
+    only the last hour in its state, and the stream must come roughly in order of arrival.
+    """
+    alerts = (
+        timed_frames(frames)
+        .where((F.col("object_count") >= CROWD) & (arrival_delay() <= MAX_ALERT_DELAY))
+        .select(*VIEW, "received_at", "object_count")
+        .withWatermark("received_at", "1 hour")
+        .groupBy(*VIEW, F.window("received_at", "1 minute"))
+        .agg(F.count("*").alias("crowded_frames"), F.max("object_count").alias("peak_count"))
+        .where(F.col("crowded_frames") >= MIN_CROWDED_FRAMES)
+        .withColumn("minute_start", F.col("window.start"))
+    )
+    return upsert_each_batch(alerts, CROWD_ALERTS, store, checkpoint, interval)
+
+
 def _update_windows(frames: DataFrame, changes: Transaction) -> None:
     key = [*_WINDOW, "camera_id"]
     arrived = materialize(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from floorstream.storage.files import Folder
-from floorstream.storage.store import TableStore, Transaction
+from floorstream.storage.store import Table, TableStore, Transaction
 
 Update = Callable[[DataFrame, Transaction], None]
 
@@ -48,3 +48,14 @@ def commit_each_batch(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
     return start(writer, checkpoint, interval)
+
+
+def upsert_each_batch(
+    aggregate: DataFrame, table: Table, store: TableStore, checkpoint: str, interval: str | None
+) -> StreamingQuery:
+    """Keep a keyed table equal to a streaming aggregate, by writing the rows that change."""
+
+    def update(changed: DataFrame, changes: Transaction) -> None:
+        changes.upsert(table, changed)
+
+    return commit_each_batch(aggregate, update, store, checkpoint, interval, output_mode="update")

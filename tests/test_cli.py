@@ -80,7 +80,8 @@ def test_a_report_takes_settings_and_writes_its_tables(spark, data_dir, tmp_path
     run("run", "quarantine_bad_messages", data=data_dir, output=tmp_path, set="keep_payloads=true")
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
     assert "payload" in quarantine.columns
-    assert spark.read.parquet(f"{tmp_path}/result").count() == quarantine.count() > 0
+    report = spark.read.parquet(f"{tmp_path}/quarantine_bad_messages")
+    assert report.count() == quarantine.count() > 0
     with pytest.raises(SystemExit, match="no setting cutoff"):
         run("run", "floor_latest", data=data_dir, set="cutoff=2024-03-01")
 
