@@ -29,10 +29,10 @@ MAX_PLAUSIBLE_DELAY = 30 * DAY
 _FRAME = ("location_id", "floor_id", *FRAME_ORDER)
 
 
-def judge_detections(frames: DataFrame) -> DataFrame:
-    """The distinct frames, with ``id``, ``world_coordinates`` and a ``verdict`` per detection.
+def screen_detections(frames: DataFrame) -> DataFrame:
+    """The distinct frames, with ``id``, ``world_coordinates`` and a ``category`` per detection.
 
-    The verdict is the first that applies: ``static`` (one of the view's static boxes), ``doubled``
+    The category is the first that applies: ``static`` (one of the view's static boxes), ``doubled``
     (a second box around an object), ``other_class`` or ``person``. The position is origin plus
     local position where possible, because reported world positions go wrong more often.
     """
@@ -42,8 +42,8 @@ def judge_detections(frames: DataFrame) -> DataFrame:
     # A view has at most four static boxes for each detection of its fullest frame.
     dummies = F.collect_list(F.struct(*CORNERS)).alias("dummies")
     marked = attach(distinct, static_boxes_in(distinct).groupBy(*VIEW).agg(dummies), VIEW, "left")
-    judged = evaluated_once(F.transform("objects", _judged_detection)).alias("objects")
-    return with_duplicate_boxes(marked).select(*_FRAME, judged)
+    screened = evaluated_once(F.transform("objects", _screened_detection)).alias("objects")
+    return with_duplicate_boxes(marked).select(*_FRAME, screened)
 
 
 def people_frames(frames: DataFrame) -> DataFrame:
@@ -53,17 +53,17 @@ def people_frames(frames: DataFrame) -> DataFrame:
     """
 
     def if_person(detection: Column) -> Column:
-        position = F.when(detection["verdict"] == PERSON, detection["world_coordinates"])
+        position = F.when(detection["category"] == PERSON, detection["world_coordinates"])
         return struct_of(id=detection["id"], world_coordinates=position)
 
-    return judge_detections(frames).withColumn("objects", F.transform("objects", if_person))
+    return screen_detections(frames).withColumn("objects", F.transform("objects", if_person))
 
 
 def people_heatmap(frames: DataFrame, size: float = 1) -> DataFrame:
     """Per floor and cell, the points of real people and those that a plain heatmap adds."""
-    verdicts = (PERSON, "other_class", "static", "doubled")
-    counts = (F.count_if(F.col("verdict") == name).alias(f"{name}_points") for name in verdicts)
-    return points(judge_detections(frames)).groupBy("floor_id", *cell(size)).agg(*counts)
+    categories = (PERSON, "other_class", "static", "doubled")
+    counts = (F.count_if(F.col("category") == name).alias(f"{name}_points") for name in categories)
+    return points(screen_detections(frames)).groupBy("floor_id", *cell(size)).agg(*counts)
 
 
 def repair_times(frames: DataFrame) -> DataFrame:
@@ -88,14 +88,14 @@ def repair_times(frames: DataFrame) -> DataFrame:
     )
 
 
-def _judged_detection(detection: Column, place: Column) -> Column:
+def _screened_detection(detection: Column, place: Column) -> Column:
     origin, local = F.col("origin"), detection["local_coordinates"]
     placed = struct_of(x=origin["x"] + local["x"], y=origin["y"] + local["y"])
     position = F.when(is_usable(placed), placed).otherwise(detection["world_coordinates"])
-    verdict = (
+    category = (
         F.when(F.array_contains("dummies", detection["bbox"]), "static")
         .when(F.array_contains("duplicates.object_index", place), "doubled")
         .when(class_label(detection["type"]) != PERSON, "other_class")
         .otherwise(PERSON)
     )
-    return struct_of(id=detection["id"], world_coordinates=position, verdict=verdict)
+    return struct_of(id=detection["id"], world_coordinates=position, category=category)

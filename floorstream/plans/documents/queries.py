@@ -23,7 +23,7 @@ from floorstream.sinks.documents import (
 from floorstream.sources.replay import Replay
 from floorstream.sources.streams import floor_stream, subscribe
 from floorstream.sources.tables import frame_archive, read_table, stream_table
-from floorstream.storage.scratch import new_folder, write_table
+from floorstream.storage.scratch import SMALL_ROW_GROUPS, new_folder, write_table
 from floorstream.storage.store import Snapshot, TableStore, Transaction
 from floorstream.streaming.analytics import start_analytics
 from floorstream.streaming.router import start_router
@@ -92,7 +92,8 @@ def floor_heatmap_history(
     """Write ``floor_hours``, a nested document per floor and hour, and list its coordinates."""
     output_dir = output_dir or new_folder(spark, "floor-history")
     entries = documents.floor_entries(valid_frames(frame_archive(spark, data_dir)))
-    written = write_table(documents.floor_heatmap_history(entries), f"{output_dir}/floor_hours")
+    hours = documents.floor_heatmap_history(entries)
+    written = write_table(hours, f"{output_dir}/floor_hours", **SMALL_ROW_GROUPS)
     key = ["floor_id", "bucket"]
     size = F.sum(F.size("heatmap_datapoints.timestamp")).cast("int").alias("entries")
     sized = attach(written, written.groupBy(*key).agg(size), key)
@@ -113,8 +114,9 @@ def camera_event_history(
     """Write ``camera_pages``, a nested document per camera and 500 events, and list its events."""
     output_dir = output_dir or new_folder(spark, "camera-history")
     events = documents.camera_events(valid_frames(frame_archive(spark, data_dir)))
+    pages = documents.camera_event_history(events)
     return (
-        write_table(documents.camera_event_history(events), f"{output_dir}/camera_pages")
+        write_table(pages, f"{output_dir}/camera_pages", **SMALL_ROW_GROUPS)
         .selectExpr("camera_id", "page", "posexplode(events) AS (event_index, event)")
         .selectExpr(
             "* EXCEPT (event)",

@@ -4,7 +4,7 @@ WITH frames AS (
         count_if(source = 'live') AS live, count_if(source = 'file') AS offered
     FROM sent_frames WHERE source IN ('live', 'file') AND reason IS NULL GROUP BY ALL
 ),
-judged AS (
+marked AS (
     SELECT *, live = 0 AND frame_id IS NOT NULL AND frame_time IS NOT NULL AS is_inserted
     FROM frames
 )
@@ -12,4 +12,4 @@ SELECT camera_id, sum(live) AS live_frames, sum(offered) AS offered_frames,
     count_if(is_inserted) AS inserted_frames, live_frames + inserted_frames AS final_frames,
     min(frame_time) FILTER (is_inserted) AS first_inserted,
     max(frame_time) FILTER (is_inserted) AS last_inserted
-FROM judged GROUP BY camera_id
+FROM marked GROUP BY camera_id

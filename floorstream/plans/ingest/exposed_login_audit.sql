@@ -1,5 +1,5 @@
 -- uses: sent_frames
-WITH judged AS (
+WITH marked AS (
     SELECT *, frame ->> '$.sensor.uri' AS uri,
         json_type(frame, '$.sensor.uri') = 'VARCHAR' AND contains(uri, '://')
             AND contains(split_part(substr(uri, strpos(uri, '://') + 3), '/', 1), '@') AS is_exposed
@@ -8,4 +8,4 @@ WITH judged AS (
 SELECT topic, camera_id, count(*) AS messages, count_if(is_exposed) AS exposed_messages,
     min(received_at) FILTER (is_exposed) AS first_exposed_at,
     max(received_at) FILTER (is_exposed) AS last_exposed_at
-FROM judged GROUP BY ALL HAVING exposed_messages > 0
+FROM marked GROUP BY ALL HAVING exposed_messages > 0

@@ -1,5 +1,5 @@
 -- uses: detections
-WITH judged AS (
+WITH marked AS (
     SELECT camera_id, frame_time,
         CASE
             WHEN list_count([bbox.tlx, bbox.tly, bbox.brx, bbox.bry]) < 4 THEN 'missing'
@@ -22,4 +22,4 @@ SELECT camera_id, frame_time::DATE AS frame_day, count(*) AS detections,
     count(*) FILTER (NOT is_checked) AS unchecked_positions,
     count(*) FILTER (is_shifted) AS shifted_positions,
     min(frame_time) FILTER (is_shifted) AS first_shifted_at
-FROM judged GROUP BY ALL
+FROM marked GROUP BY ALL

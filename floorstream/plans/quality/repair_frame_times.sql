@@ -1,5 +1,5 @@
 -- uses: valid_frames
-WITH judged AS (
+WITH checked AS (
     SELECT *, epoch_us(received_at) - epoch_us(frame_time) AS delay,
         CASE
             WHEN frame_time IS NULL THEN 'missing'
@@ -10,8 +10,8 @@ WITH judged AS (
 ),
 servers AS (
     SELECT topic, quantile_disc(floor(delay / 1000)::BIGINT, 0.5) AS usual_millis
-    FROM judged WHERE fault IS NULL GROUP BY ALL
+    FROM checked WHERE fault IS NULL GROUP BY ALL
 )
 SELECT record_id, camera_id, frame_time, fault,
     received_at - to_milliseconds(coalesce(usual_millis, 0)) AS repaired_time
-FROM judged LEFT JOIN servers USING (topic) WHERE fault IS NOT NULL
+FROM checked LEFT JOIN servers USING (topic) WHERE fault IS NOT NULL

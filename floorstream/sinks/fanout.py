@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from floorstream import schema
-from floorstream.functions.text import topic_folder
+from floorstream.functions.text import canonical_id, topic_folder
 from floorstream.sources.streams import KafkaAddress
 
+_KAFKA_TOPIC_NAME = r"\A[A-Za-z0-9._-]{1,249}\z"
+
 
 def floor_fanout_sink(messages: DataFrame, target: str) -> DataStreamWriter:
     """A writer to Kafka (``kafka://host:port``) or to one Parquet folder per topic under a folder.
@@ -25,8 +27,19 @@ def floor_fanout_sink(messages: DataFrame, target: str) -> DataStreamWriter:
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Messages in the shape of Spark's Kafka sink."""
-    return messages.selectExpr("topic", "message_key AS key", "payload AS value")
+    """Messages in the shape of Spark's Kafka sink.
+
+    Kafka refuses topic names with braces, colons or spaces, which would stop the router. Such a
+    message goes to the topic of its floor's canonical id, or to ``floor-raw-other`` without one.
+    """
+    topic = F.col("topic")
+    floor_id = canonical_id(F.substr(topic, F.lit(len(schema.FLOOR_TOPIC_PREFIX) + 1)))
+    stand_in = F.concat(F.lit(schema.FLOOR_TOPIC_PREFIX), F.coalesce(floor_id, F.lit("other")))
+    return messages.select(
+        F.when(topic.rlike(_KAFKA_TOPIC_NAME), topic).otherwise(stand_in).alias("topic"),
+        F.col("message_key").alias("key"),
+        F.col("payload").alias("value"),
+    )
 
 
 def read_fanout(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Writer options for rows that are whole documents. Spark decodes up to 4,096 rows of a row group
+# at once, so with large row groups it would hold gigabytes.
+SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 1024 * 1024, "parquet.page.size.row.check.min": 1}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,20 +47,24 @@ def materialize_iteration(rows: DataFrame) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, "iteration"))
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: int
+) -> DataFrame:
     """Write a new Parquet table and return what it holds."""
-    write_parquet(rows, path, partition_by)
+    write_parquet(rows, path, partition_by, **options)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_parquet(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: int
+) -> None:
     """Write a new Parquet folder; fails if the path exists.
 
     Rebalancing gives a small partition one file and spreads a large one over many tasks.
     """
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.options(**options).partitionBy(*partition_by).parquet(path)
 
 
 @contextmanager

@@ -126,15 +126,15 @@ def test_the_people_heatmap_sorts_every_point_into_one_count(spark, data_dir, da
         doubled = {place for place, _, _ in brute_force.suppressed_boxes(boxes)}
         for place, item in enumerate(row.objects):
             if (row.floor_id, row.camera_id, *(item["bbox"] or {}).values()) in static:
-                verdict = "static"
+                category = "static"
             elif place in doubled:
-                verdict = "doubled"
+                category = "doubled"
             elif (item["type"] or "").strip(" ").lower() not in ("", "person"):
-                verdict = "other_class"
+                category = "other_class"
             else:
-                verdict = "person"
+                category = "person"
             x, y = position_of(item, row.location["world_coordinates"])
             if is_usable((x, y)):
-                counts[row.floor_id, int(x // 1), int(y // 1)][verdict] += 1
+                counts[row.floor_id, int(x // 1), int(y // 1)][category] += 1
     expected = [(*cell, *found.values()) for cell, found in counts.items()]
     assert_same_rows(people_heatmap(spark, data_dir), expected)

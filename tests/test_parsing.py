@@ -10,7 +10,7 @@ from tests.support.comparison import assert_same_rows
 LOCATION, SENSOR = frame()["location"], frame()["sensor"]
 WITH_LOGIN = SENSOR | {"uri": "rtsp://viewer:made-up-secret@camera.invalid/live"}
 
-VERDICTS = [
+REASONS = [
     (payload(), None),
     (payload(timestamp=None, id=None), None),
     (payload(version=4.5), None),
@@ -38,15 +38,15 @@ VERDICTS = [
 
 
 def test_each_message_gets_the_first_reason_that_applies(spark):
-    payloads, reasons = zip(*VERDICTS, strict=True)
+    payloads, reasons = zip(*REASONS, strict=True)
     checked = check_messages(messages_table(spark, payloads))
     assert_same_rows(checked.select("record_id", "reason"), enumerate(reasons))
 
 
 def test_valid_frames_are_exactly_those_without_a_reason(spark):
-    messages = messages_table(spark, [content for content, _ in VERDICTS])
+    messages = messages_table(spark, [content for content, _ in REASONS])
     valid = valid_frames(read_frames(messages)).select("record_id")
-    assert_same_rows(valid, [(n,) for n, (_, reason) in enumerate(VERDICTS) if reason is None])
+    assert_same_rows(valid, [(n,) for n, (_, reason) in enumerate(REASONS) if reason is None])
 
 
 def test_times_are_exact_instants_in_any_session_time_zone(spark):

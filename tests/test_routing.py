@@ -12,7 +12,7 @@ from floorstream.plans.routing import queries
 from floorstream.sinks.fanout import read_fanout, to_kafka_records
 from floorstream.sources.streams import KafkaAddress, from_kafka_records, raw_stream, subscribe
 from floorstream.sources.tables import read_table
-from tests.support.builders import START, table
+from tests.support.builders import START, floor_id, message, table
 from tests.support.comparison import assert_same_rows, term_rows
 
 ROUTABLE = "is_readable AND location.floor IS NOT NULL"
@@ -98,3 +98,12 @@ def test_kafka_records_round_trip_and_get_distinct_ids(spark):
     messages = from_kafka_records(records)
     assert messages.select("message_id").distinct().count() == 3
     assert_same_rows(to_kafka_records(messages), records.select("topic", "key", "value"))
+
+
+def test_only_legal_topic_names_reach_kafka(spark):
+    floor = floor_id(1)
+    sent_to = {floor.upper(): floor.upper(), f"urn:uuid:{floor}": floor, "first floor": "other"}
+    sent = (message(0, text.encode(), f"floor-raw-{text}") for text in sent_to)
+    records = to_kafka_records(table(spark, sent, schema.MESSAGE))
+    expected = [(text, f"floor-raw-{name}") for text, name in sent_to.items()]
+    assert_same_rows(records.selectExpr("string(value)", "topic"), expected)
