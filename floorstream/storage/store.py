@@ -7,7 +7,8 @@ up each table::
     <root>/_commits/0000000007.json
     <root>/<table>/segment=<commit>-<write>-<random>/...parquet
 
-Readers see only what the newest commit lists. One job writes to a store at a time.
+Readers see only what the newest commit lists. One job writes to a store at a time. All reading,
+merging and writing of rows is ordinary Spark work; this module only keeps the list of folders.
 """
 
 import json

@@ -54,6 +54,14 @@ def test_a_scan_sees_all_earlier_rows_of_a_key(skewed):
     assert_same_rows(scanned.select(*columns), expected)
 
 
+def test_a_single_key_with_a_frozen_clock_is_spread_over_tasks(spark):
+    rows = spark.range(20_000).selectExpr("'hot' AS key", "0 AS time", "id")
+    scanned = sequences.scan(rows, ["key"], ["time", "id"], place=sequences.rows_before())
+    tasks = scanned.where("place = id").groupBy(F.spark_partition_id()).count().collect()
+    sizes = [task["count"] for task in tasks]
+    assert sum(sizes) == 20_000 and max(sizes) < 10_000
+
+
 def test_runs_continue_across_tasks(skewed):
     expected = []
     for rows in in_order(skewed):
