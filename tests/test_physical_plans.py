@@ -1,15 +1,21 @@
 """Properties of the physical plans on which the speed at scale rests."""
 
+import operator
 import re
 
 import pytest
 
+from floorstream.distributed.proximity import near_pairs
+from floorstream.models.motion import motion_samples
 from floorstream.operators.frames import check_messages, valid_messages
+from floorstream.operators.tracks import track_points
 from floorstream.plans import catalog
 from floorstream.sources.tables import SCHEMAS
+from tests.support.builders import detection, frame, frames_table
 
 # The JVM leaves methods with more bytes of code than this to its slow interpreter.
 JIT_LIMIT = 8_000
+SPLIT_JOIN = "SortMergeJoin(skew=true)"
 
 
 @pytest.fixture
@@ -24,6 +30,24 @@ def explain(capsys, configure):
     return text
 
 
+@pytest.fixture
+def joins_run(capsys, configure):
+    """A function that runs a plan as if its tables were large, and returns the joins it used."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
+
+    def joins(rows) -> list[str]:
+        rows.collect()
+        rows.explain()
+        final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+        return re.findall(r"SortMergeJoin\S*", final_plan)
+
+    return joins
+
+
 @pytest.fixture
 def report(spark, data_dir):
     return lambda name: catalog()[name](spark, data_dir)
@@ -61,3 +85,18 @@ def test_latest_attributes_are_reduced_before_their_only_shuffle(explain, report
     plan = explain(report("floor_latest"))
     assert plan.count("hashpartitioning(") == 1
     assert plan.index("partial_max_by") < plan.index("hashpartitioning(")
+
+
+def test_a_crowded_bucket_of_a_neighbour_join_is_split(spark, joins_run):
+    rows = spark.range(20_000).selectExpr(
+        "id", "'floor' AS floor_id", "id = 0 AS camera_id", "if(id < 19000, 0, 100 * id) AS micros"
+    )
+    pairs = near_pairs(rows, rows, ["floor_id"], {"micros": 10}, across=("camera_id", operator.ne))
+    assert joins_run(pairs) == 2 * [SPLIT_JOIN]
+
+
+def test_a_frozen_instant_of_a_track_is_split(spark, joins_run):
+    seen = [detection(id="1")]
+    sent = [*(frame(0, seen, frame_id=number) for number in range(5_000)), frame(1, seen)]
+    samples = motion_samples(track_points(frames_table(spark, sent)))
+    assert joins_run(samples) == [SPLIT_JOIN]
