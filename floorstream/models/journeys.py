@@ -14,7 +14,7 @@ nor their total length, and one who stays unseen for too long counts twice.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorstream.distributed.components import with_components
@@ -51,15 +51,14 @@ def visitor_journeys(frames: DataFrame) -> DataFrame:
     tracks = materialize(_tracks(people))
     sightings = materialize(_sightings(tracks, people))
     visits = with_components(sightings, _handovers(sightings)).selectExpr(
-        "node", "component", "location_id", "exit.micros - entry.micros AS seen"
+        "sighting", "node", "component", "location_id", "exit.micros - entry.micros AS seen"
     )
-    # Each sighting is counted through the one track whose name it bears.
-    leads = F.expr("node.record_id = track.record_id AND node.object_index = track.object_index")
-    entry, exit_ = F.min("entry"), F.max("exit")
+    # Each sighting is counted through its first track.
+    leads = F.col("node") == _track_name()
+    head, entry, exit_ = F.min("node"), F.min("entry"), F.max("exit")
     duration = exit_["micros"] - entry["micros"]
-    head = F.min(F.struct("track.started_at", "track.record_id", "track.object_index"))
     return (
-        tracks.join(visits, "node")
+        tracks.join(visits, "sighting")
         .groupBy("component", "location_id")
         .agg(
             head["record_id"].alias("record_id"),
@@ -81,7 +80,7 @@ def visitor_journeys(frames: DataFrame) -> DataFrame:
 
 
 def _tracks(people: DataFrame) -> DataFrame:
-    """Each track with its ``entry`` and ``exit``, and its sighting's name as ``node``."""
+    """Each track with its ``entry`` and ``exit``, and the ``sighting`` it belongs to."""
     point = ("track", *VIEW, "frame_time", "x", "y")
     spot = F.struct("micros", "floor_id", "x", "y")
     tracks = group_simultaneous_tracks(
@@ -90,14 +89,21 @@ def _tracks(people: DataFrame) -> DataFrame:
         F.min(spot).alias("entry"),
         F.max(spot).alias("exit"),
     )
-    return tracks.withColumnRenamed("component", "node")
+    return tracks.withColumnRenamed("component", "sighting")
+
+
+def _track_name() -> Column:
+    return F.struct("track.started_at", "track.record_id", "track.object_index")
 
 
 def _sightings(tracks: DataFrame, people: DataFrame) -> DataFrame:
-    """Each sighting with its ``entry`` and ``exit``, and the site that its floor last reported."""
+    """Each sighting with its ``entry`` and ``exit``, and the site that its floor last reported.
+
+    Its ``node`` is its first track, so ties are broken alike however the rows are partitioned.
+    """
     site = F.max_by("location_id", F.struct(*FRAME_ORDER)).alias("location_id")
     ends = (F.min("entry").alias("entry"), F.max("exit").alias("exit"))
-    spans = tracks.groupBy("node", "floor_id").agg(*ends)
+    spans = tracks.groupBy("sighting", "floor_id").agg(F.min(_track_name()).alias("node"), *ends)
     return attach(spans, people.groupBy("floor_id").agg(site), ["floor_id"])
 
 

@@ -1,22 +1,27 @@
-"""An object's class from its box.
+"""An object's class from its box, by linear discriminant analysis.
 
 Shape tells most classes apart, and size settles the rest once the image row, a proxy for distance,
-is known. The model is the commonest label in each bin of those features. A bin with too few
-examples gives way to a coarser one. The bins are clipped, so the model has at most 11,064 rows
-however many examples or labels there are.
+is known. Each class is taken to scatter around its own mean of those three features, with a
+covariance that all classes share. Training is therefore a single aggregation, and even a class
+with few examples is placed well.
 """
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from floorstream.functions import struct_of
 from floorstream.functions.geometry import box_height, box_width, is_proper
 from floorstream.functions.text import class_label
 from floorstream.operators.frames import POINT_NAME, detections, distinct_frames
 from floorstream.schema import IMAGE_HEIGHT
 
-MIN_BIN_EXAMPLES = 5
+# The model knows so many of the commonest labels. A detector has far fewer classes.
+MAX_CLASSES = 100
 
-_ANY_BOX = "any"
+# Keeps the covariance invertible when all examples are alike in some feature.
+_RIDGE = 1e-3
+_MODEL = "label string, weights array<double>, intercept double"
 
 
 def labelled_boxes(frames: DataFrame) -> DataFrame:
@@ -26,41 +31,55 @@ def labelled_boxes(frames: DataFrame) -> DataFrame:
 
 
 def fit_classifier(boxes: DataFrame) -> DataFrame:
-    """The commonest ``label`` per ``bin``, from the boxes that have a label."""
-    commonest = F.min_by("label", F.struct(-F.col("votes"), "label"))
-    return (
+    """The ``weights`` and ``intercept`` of each label's score, from the boxes that have a label."""
+    features = _features()
+    scatter = F.array(*(F.array(*(F.covar_pop(a, b) for b in features)) for a in features))
+    classes = (
         boxes.where("label IS NOT NULL")
-        .withColumn("bin", F.explode(F.array(F.lit(_ANY_BOX), *_bins())))
-        .groupBy("bin", "label")
-        .agg(F.count("*").alias("votes"))
-        .groupBy("bin")
-        .agg(commonest.alias("label"), F.sum("votes").alias("examples"))
-        .where((F.col("examples") >= MIN_BIN_EXAMPLES) | (F.col("bin") == _ANY_BOX))
+        .groupBy("label")
+        .agg(
+            F.count("*").alias("examples"),
+            F.array(*map(F.avg, features)).alias("mean"),
+            scatter.alias("scatter"),
+        )
+        .orderBy(F.desc("examples"), "label")
+        .take(MAX_CLASSES)
     )
+    return boxes.sparkSession.createDataFrame(_discriminants(classes), _MODEL).coalesce(1)
 
 
 def predict_classes(boxes: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_type`` to rows with a proper ``bbox``; null only for an empty model."""
-    commonest = model.where(F.col("bin") == _ANY_BOX).agg(F.max("label")).first()[0]
-    votes = F.broadcast(model.selectExpr("bin", "label AS vote"))
-    predicted = boxes.withColumn("predicted_type", F.lit(commonest).cast("string"))
-    for finer_bin in _bins():
-        predicted = (
-            predicted.withColumn("bin", finer_bin)
-            .join(votes, "bin", "left")
-            .withColumn("predicted_type", F.coalesce("vote", "predicted_type"))
-            .drop("bin", "vote")
-        )
-    return predicted
+
+    def scored(known: Row) -> Column:
+        terms = (F.get("features", place) * weight for place, weight in enumerate(known.weights))
+        return struct_of(score=sum(terms, F.lit(known.intercept)), label=F.lit(known.label))
+
+    scores = F.array(*map(scored, model.collect()))
+    best = F.array_max(scores.cast("array<struct<score: double, label: string>>"))
+    described = boxes.withColumn("features", F.array(*_features()))
+    return described.withColumn("predicted_type", best["label"]).drop("features")
 
 
-def _bins() -> list[Column]:
-    """The names of a box's bins, from the coarsest to the finest."""
-    shape = F.width_bucket(F.ln(box_width("bbox") / box_height("bbox")), F.lit(-2), F.lit(2), 48)
-    size = F.width_bucket(F.ln(box_height("bbox")), F.lit(2), F.lit(7), 20)
-    row = F.width_bucket("bbox.bry", F.lit(0), F.lit(IMAGE_HEIGHT), 8)
+def _features() -> list[Column]:
+    """A box's shape, size and image row, clipped so that absurd boxes can't drag a class along."""
+
+    def clipped(value: Column, low: float, high: float) -> Column:
+        return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
     return [
-        F.concat_ws(":", F.lit("outline"), F.floor(shape / 4)),
-        F.concat_ws(":", F.lit("shape"), shape),
-        F.concat_ws(":", F.lit("box"), shape, size, row),
+        clipped(F.ln(box_width("bbox") / box_height("bbox")), -2, 2),
+        clipped(F.ln(box_height("bbox")), 2, 7),
+        clipped(F.col("bbox.bry") / IMAGE_HEIGHT, 0, 1),
     ]
+
+
+def _discriminants(classes: list[Row]) -> list[tuple]:
+    total = sum(row.examples for row in classes)
+    shared = sum(np.array(row.scatter) * row.examples / total for row in classes)
+    model = []
+    for row in classes:
+        weights = np.linalg.solve(shared + _RIDGE * np.eye(len(row.mean)), row.mean)
+        intercept = np.log(row.examples / total) - weights @ row.mean / 2
+        model.append((row.label, weights.tolist(), float(intercept)))
+    return model

@@ -1,5 +1,6 @@
 """Group floors by the hours of the day at which they are busy."""
 
+import math
 from itertools import count
 
 import numpy as np
@@ -13,6 +14,7 @@ from floorstream.storage.scratch import materialize
 
 MIN_DETECTIONS = 50
 _MAX_ITERATIONS = 1_000
+_FLOORS_PER_TASK = 50_000
 
 
 def floor_rhythms(frames: DataFrame, clusters: int = 3) -> DataFrame:
@@ -51,7 +53,10 @@ def _centres(floors: DataFrame, clusters: int) -> list[np.ndarray]:
     few = [np.array(row.rhythm) for row in floors.select("rhythm").distinct().take(clusters + 1)]
     if len(few) <= clusters:
         return few
-    vectors = floors.select(array_to_vector("rhythm").alias("features"))
+    # The first centres are drawn by position, so a repeatable result needs a fixed layout of rows.
+    tasks = math.ceil(floors.count() / _FLOORS_PER_TASK)
+    in_order = floors.repartition(tasks, "floor_id").sortWithinPartitions("floor_id")
+    vectors = in_order.select(array_to_vector("rhythm").alias("features"))
     runs = (KMeans(k=clusters, seed=seed, tol=0, maxIter=_MAX_ITERATIONS) for seed in count())
     models = (run.fit(vectors) for run in runs)
     return next(model for model in models if all(model.summary.clusterSizes)).clusterCenters()

@@ -35,7 +35,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def frame_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frames that most reports read: the curated ones if the folder has them, else all."""
-    if Folder(spark, str(data_dir)).has(CURATED_FRAMES):
+    # Spark writes this marker last, so an unfinished table is never taken for a whole one.
+    if Folder(spark, f"{data_dir}/{CURATED_FRAMES}").has("_SUCCESS"):
         return spark.read.schema(schema.CURATED_FRAME).parquet(_path(data_dir, CURATED_FRAMES))
     return read_table(spark, data_dir, "camera_frames")
 

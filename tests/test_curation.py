@@ -6,7 +6,8 @@ from floorstream.operators.frames import distinct_frames
 from floorstream.plans import catalog
 from floorstream.plans.ingest.queries import curate_frame_archive
 from floorstream.plans.specifications import specification
-from floorstream.sources.tables import frame_archive
+from floorstream.sources.tables import CURATED_FRAMES, frame_archive
+from tests.support.builders import frame, frames_table
 from tests.support.comparison import assert_same_rows
 
 
@@ -31,3 +32,9 @@ def test_one_days_distinct_frames_are_a_pruned_scan(spark, curated_dir, capsys):
     plan = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(frame_day" in plan
     assert "Exchange" not in plan and "RLIKE" not in plan
+
+
+def test_an_unfinished_curation_is_ignored(spark, tmp_path):
+    frames_table(spark, [frame()]).write.parquet(f"{tmp_path}/camera_frames.parquet")
+    (tmp_path / CURATED_FRAMES / "_temporary").mkdir(parents=True)
+    assert frame_archive(spark, str(tmp_path)).count() == 1

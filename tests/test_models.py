@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from floorstream.models import anomalies, forecast, journeys
+from floorstream.models.rhythms import floor_rhythms
 from floorstream.plans.learning import queries
 from floorstream.plans.learning.queries import TRAIN_UNTIL
 from tests.support.builders import at, camera_id, detection, floor_id, frame, frames_table, table
@@ -153,6 +154,12 @@ def test_each_floor_is_nearest_to_its_own_rhythm_cluster(spark, data_dir, databa
         assert row.distance == pytest.approx(gaps[row.cluster_id]) == gaps.min()
 
 
+def test_rhythm_clusters_ignore_row_order(archive, configure):
+    first = floor_rhythms(archive).collect()
+    configure("spark.sql.shuffle.partitions", "3")
+    assert_same_rows(floor_rhythms(archive.repartition(5)), first)
+
+
 def test_blocked_turned_and_failing_hours_stand_out(spark):
     def usual(**changes) -> list[dict]:
         return [detection(**{"x": 5.0 + number} | changes) for number in range(4)]
