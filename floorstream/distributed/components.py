@@ -33,15 +33,14 @@ def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def _components(edges: DataFrame, depth: int = 0) -> DataFrame:
     """``(node, component)`` for every node that has an edge."""
     node_type = edges.schema["a"].dataType.toNullable()
+    collapse = partial(_collapse_blocks, block_edges=BLOCK_EDGES, seed=depth)
+    collapsed = StructType().add("node", node_type).add("root", node_type)
+    if edges.count() <= BLOCK_EDGES:
+        last_block = edges.coalesce(1).mapInArrow(collapse, collapsed)
+        return materialize(last_block.withColumnRenamed("root", "component"))
     # With the edges in a total order, a task that runs again after a failure cuts the same blocks.
-    in_blocks = (
-        edges.repartitionByRange("a", "b")
-        .sortWithinPartitions("a", "b")
-        .mapInArrow(
-            partial(_collapse_blocks, block_edges=BLOCK_EDGES, seed=depth),
-            StructType().add("node", node_type).add("root", node_type),
-        )
-    )
+    in_order = edges.repartitionByRange("a", "b").sortWithinPartitions("a", "b")
+    in_blocks = in_order.mapInArrow(collapse, collapsed)
     # A node has one row per block here, however many edges it has.
     of_node = Window.partitionBy("node").orderBy("root")
     roots = materialize(
@@ -51,9 +50,7 @@ def _components(edges: DataFrame, depth: int = 0) -> DataFrame:
     )
     labels = roots.where("place = 1").select("node", "component")
     ties = roots.where("root != component").selectExpr("root AS a", "component AS b")
-    if ties.isEmpty():
-        return labels
-    merged = _components(ties.distinct(), depth + 1).toDF("component", "merged")
+    merged = _components(materialize(ties.distinct()), depth + 1).toDF("component", "merged")
     relabelled = labels.join(merged, "component", "left")
     return relabelled.select("node", F.coalesce("merged", "component").alias("component"))
 

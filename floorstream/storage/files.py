@@ -2,16 +2,22 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's client for the file system of a path, and the path as that client takes it."""
+    parsed = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return parsed.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), parsed
+
+
 class Folder:
     """A folder of small text files, reached through Spark's Hadoop file system client."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        self._path = self._new_path(path)
-        self._file_system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._file_system, self._path = hadoop_path(spark, path)
 
     def has(self, name: str) -> bool:
         """Whether the file exists."""

@@ -7,7 +7,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from floorstream.storage.files import hadoop_path
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Writer options for rows that are whole documents. Spark decodes up to 4,096 rows of a row group
 # at once, so with large row groups it would hold gigabytes.
 SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 1024 * 1024, "parquet.page.size.row.check.min": 1}
@@ -19,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="floorstream-"))
     return context.getCheckpointDir()
@@ -47,12 +50,41 @@ def materialize_iteration(rows: DataFrame) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, "iteration"))
 
 
+class Workspace:
+    """Intermediate tables of a job with several phases, removed when the ``with`` block ends.
+
+    Once a table is written, the shuffles that led to it are released too. The job's disk use is
+    thus that of its largest phase, not the sum of all.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = new_folder(spark, purpose)
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        file_system, folder = hadoop_path(self._spark, self._folder)
+        file_system.delete(folder, True)
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Write rows once, for later phases to read."""
+        before = self._spark.conf.get(_RELEASE_SHUFFLES)
+        self._spark.conf.set(_RELEASE_SHUFFLES, "true")
+        try:
+            return write_table(rows, f"{self._folder}/{uuid.uuid4().hex}", **SMALL_ROW_GROUPS)
+        finally:
+            self._spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
 def write_table(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: int
 ) -> DataFrame:
     """Write a new Parquet table and return what it holds."""
     write_parquet(rows, path, partition_by, **options)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return written.select(*rows.columns) if partition_by else written
 
 
 def write_parquet(
