@@ -28,7 +28,7 @@ MAX_BROADCAST_TERMS = 4_000_000
 SIGNATURES = 48
 # With every this many signatures, the subsets become half as large.
 _HALVING = 5
-# A text with fewer lexicon terms is signed with all its terms, or unrelated short texts would match.
+# A text with fewer lexicon terms is signed with all its terms, lest unrelated short texts match.
 MIN_TERMS = 5
 
 
@@ -86,7 +86,7 @@ def with_fingerprints(
 
 
 def likeness(a: ColumnOrName, b: ColumnOrName) -> Column:
-    """The share of equal signatures among those that either fingerprint has; 1 if neither has any."""
+    """The share of equal signatures among those that either fingerprint has; 1 without any."""
     compared = F.zip_with(a, b, lambda x, y: F.when(x.isNotNull() | y.isNotNull(), x.eqNullSafe(y)))
     equal, present = F.filter(compared, lambda same: same), F.array_compact(compared)
     return F.coalesce(F.try_divide(F.size(equal), F.size(present)), F.lit(1.0))

@@ -44,8 +44,8 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the corpus as byte planes, and list each document as the files give it back."""
-    folder, vocabulary = new_folder(spark, "tokens"), tokenizer_file(WORD_VOCABULARY)
-    token_files.write_token_files(read_documents(spark, data_dir), folder, vocabulary, STREAM_END_ID)
+    documents, folder = read_documents(spark, data_dir), new_folder(spark, "tokens")
+    token_files.write_token_files(documents, folder, tokenizer_file(WORD_VOCABULARY), STREAM_END_ID)
     stored = token_files.read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -79,7 +79,8 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity and toxic passages. A third of the labels is held out."""
-    scored = toxicity.score_toxicity(read_documents(spark, data_dir), toxicity_model(spark, data_dir))
+    model = toxicity_model(spark, data_dir)
+    scored = toxicity.score_toxicity(read_documents(spark, data_dir), model)
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", _toxicity_is_held_out(), "score", predicted, "passages")
 

@@ -51,7 +51,7 @@ class SetIndex:
         self._list_starts = offsets_of(np.bincount(self._codes))
 
     def answers(self, probes: Iterable[tuple[int, np.ndarray]]) -> Iterator[np.ndarray]:
-        """For each size and tokens, the similar sets that are no larger. Put like probes together."""
+        """For each size and tokens, the similar sets that are no larger. Keep like probes close."""
         for pivot, family in self._families(probes):
             candidates = self._candidates(pivot, family)
             overlaps, sizes = self._overlaps(pivot, candidates), self._sizes[candidates]

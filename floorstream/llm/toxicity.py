@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -34,13 +34,13 @@ THRESHOLD = 0.7
 SIGNIFICANCE = 0.05
 # The model that is broadcast has at most this many terms with scores of their own.
 MAX_TERMS = 500_000
+# A term needs twelve times the odds, or a twelfth, for a score of its own.
 _MIN_LOG_ODDS = 2.5
-_MIN_DEVIANCE = 8.0
 _PASSAGE = pa.struct(
     {"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64(), "p_value": pa.float64()}
 )
 _ASSESSMENT = pa.struct({"score": pa.float64(), "passages": pa.list_(_PASSAGE)})
-# The rows of ``TermScores.scores``: without one clean example, without one toxic one, with all.
+# The rows of the table of scores: without one clean example, without one toxic one, with all.
 _WITHOUT_CLEAN, _WITHOUT_TOXIC, _WITH_ALL = range(3)
 
 
@@ -181,21 +181,29 @@ def _term_scores(examples: DataFrame, prior: float) -> tuple[np.ndarray, np.ndar
         variants = [(toxic, clean - 1), (toxic - 1, clean), (toxic, clean)]
         scores = [_log_odds(*variant, share, prior) for variant in variants]
         chosen = (
-            counts.where(F.isnotnull(F.coalesce(*scores)))
-            .orderBy(F.desc(toxic + clean), "term")
+            _with_rivals(counts.withColumn("texts", toxic + clean))
+            .where(F.isnotnull(F.coalesce(*scores)))
+            .orderBy(F.desc("texts"), "term")
             .limit(MAX_TERMS)
             .select("*", F.array(*scores).alias("scores"))
             .toArrow()
             .sort_by("term")
         )
     own = pc.list_flatten(chosen["scores"]).to_numpy().reshape(-1, 3).T
-    is_marker = own[_WITH_ALL] > 0
-    marked = [chosen[kind].to_numpy()[is_marker].sum() / (totals[kind] + 1) for kind in totals.asDict()]
-    pooled = math.log((1 - marked[0]) / (1 - marked[1]))
+    markers = chosen.filter(own[_WITH_ALL] > 0)
+    rest = [1 - markers[kind].to_numpy().sum() / (totals[kind] + 1) for kind in ("toxic", "clean")]
+    pooled = math.log(rest[0] / rest[1])
     table = np.pad(np.nan_to_num(own, nan=pooled), [(0, 0), (0, 1)], constant_values=pooled)
     return chosen["term"].to_numpy(), table
 
 
+def _with_rivals(counts: DataFrame) -> DataFrame:
+    """Add the number of terms in at least as many ``texts``, which the examples limit."""
+    as_frequent = F.sum("count").over(Window.orderBy(F.desc("texts")))
+    rivals = counts.groupBy("texts").count().select("texts", as_frequent.alias("rivals"))
+    return counts.join(F.broadcast(rivals), "texts")
+
+
 def _count_terms(block: pa.RecordBatch) -> pa.RecordBatch:
     """A term counts once per text, or a single text that repeats it would make it significant."""
     words = terms(block["text"])
@@ -207,7 +215,7 @@ def _count_terms(block: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _log_odds(toxic: Column, clean: Column, share: float, prior: float) -> Column:
-    """A term's score, or null if a likelihood-ratio test or its size doesn't bear it out.
+    """A term's score, or null if it is small or chance would give one of its rivals the same.
 
     ``share`` is the part of all terms that toxic texts have; the prior is divided likewise.
     """
@@ -215,12 +223,13 @@ def _log_odds(toxic: Column, clean: Column, share: float, prior: float) -> Colum
     def excess(count: Column, expected_share: float) -> Column:
         return F.log(count / expected_share + prior)
 
-    def deviance(count: Column, expected_share: float) -> Column:
+    def log_likelihood_ratio(count: Column, expected_share: float) -> Column:
         ratio = F.try_divide(count, (toxic + clean) * expected_share)
-        return 2 * F.zeroifnull(count * F.log(ratio))
+        return F.zeroifnull(count * F.log(ratio))
 
     log_odds = excess(toxic, share) - excess(clean, 1 - share)
-    is_significant = deviance(toxic, share) + deviance(clean, 1 - share) >= _MIN_DEVIANCE
+    evidence = log_likelihood_ratio(toxic, share) + log_likelihood_ratio(clean, 1 - share)
+    is_significant = evidence >= F.log("rivals")
     is_possible = F.least(toxic, clean) >= 0
     return F.when(is_possible & is_significant & (F.abs(log_odds) >= _MIN_LOG_ODDS), log_odds)
 

@@ -29,7 +29,8 @@ ODD_TEXTS = [
 def prose(seed: int, words: int, syllables: list[str] = SYLLABLES) -> str:
     """Invented words, the same for the same seed."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    spelled = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def odd_rows() -> list[tuple[int | None, str | None]]:

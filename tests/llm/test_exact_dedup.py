@@ -48,7 +48,7 @@ def test_equal_hashes_do_not_make_contents_equal():
 
 def test_a_full_table_still_answers_for_what_it_holds():
     table = exact_dedup.ContentTable(max_bytes=1)
-    answers = [table.first_with(0, content, n) for n, content in enumerate([b"a", b"b", b"a", b"b"])]
+    answers = [table.first_with(0, letter.encode(), n) for n, letter in enumerate("abab")]
     assert answers == [0, None, 0, None]
 
 

@@ -30,7 +30,7 @@ def plain_join(rows, percent=75, width=5):
         reached = new = {place}
         while new := set().union(*(links[other] for other in new)) - reached:
             reached = reached | new
-        first = min((rows[other][0] for other in reached if rows[other][0] is not None), default=None)
+        first = min({rows[other][0] for other in reached} - {None}, default=None)
         results[key, len(sets[place]), first, len(links[place])] += 1
     return results
 
@@ -70,7 +70,8 @@ def test_the_index_finds_exactly_the_similar_sets(percent):
     for _ in range(25):
         base = chance.sample(range(150), chance.randint(1, 60))
         for _ in range(12):
-            sets.append(set(edited(base, chance, chance.randint(0, 6), lambda: chance.randrange(170))))
+            variant = edited(base, chance, chance.randint(0, 6), lambda: chance.randrange(170))
+            sets.append(set(variant))
     sets = [tokens for tokens in sets if tokens]
     indexed = sets[::2]
     sizes = np.array([len(tokens) for tokens in indexed])

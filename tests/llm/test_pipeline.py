@@ -32,7 +32,8 @@ def write_corpus(spark, folder, rows, labels):
     table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
     extra = {name: F.lit("extra") for name in CLASHING.split()}
     table.withColumns(extra).coalesce(2).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id bigint, toxic int").write.parquet(f"{folder}/labels.parquet")
+    marks = spark.createDataFrame(labels, "doc_id bigint, toxic int")
+    marks.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 
@@ -49,13 +50,13 @@ def odd_corpus(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def planted_corpus(spark, tmp_path_factory):
-    """Clean documents, and from 1000, 2000, 3000 and 4000 on what each cleaning stage should drop."""
+    """Clean documents, and in each further thousand ids what one stage should drop."""
     texts = {n: prose(n, 400_000 if n == 9 else 80) for n in CLEAN}
     texts |= {1000: None, 1001: "", 1002: "12 + 34"}
     # The insults are made up for the test.
     texts |= {n: f"{prose(n, 40)} snurk blargh {prose(-n, 40)} snurk" for n in range(2000, 2030)}
     texts |= {3000: texts[1], 3001: texts[2].replace(" ", "\n"), 3002: texts[9]}
-    texts |= {4000: f"{texts[3]} and more", 4001: texts[4].upper().lower()[5:], None: f"{texts[5]} x"}
+    texts |= {4000: f"{texts[3]} and more", 4001: texts[4][5:], None: f"{texts[5]} x"}
     rows = [(key, text, None if key == 6 else "xx", None) for key, text in texts.items()]
     labels = [(key, int(key >= 2000)) for key in [*CLEAN[10:], *range(2000, 2025)]]
     return write_corpus(spark, tmp_path_factory.mktemp("planted"), [*rows, rows[6]], labels)

@@ -83,7 +83,7 @@ def test_codec_equals_the_library(spark, odd_documents, name):
     texts, ids, decoded = zip(*encoded.select("text", "ids", codec.decode("ids")).collect())
     expected = library_ids(name, texts)
     assert list(map(unpacked, ids)) == expected
-    assert list(decoded) == library_tokenizer(name).decode_batch(expected, skip_special_tokens=False)
+    assert [*decoded] == library_tokenizer(name).decode_batch(expected, skip_special_tokens=False)
 
 
 @pytest.mark.parametrize("name", VOCABULARIES)
