@@ -17,7 +17,8 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 _DATE = r"\d{4}-\d\d-\d\d"
-_TIME = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
+_MINUTE = rf"{_DATE}[T ]\d\d:\d\d"
+_SECONDS = r":\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
@@ -26,14 +27,22 @@ def instant(moment: datetime) -> Column:
     return F.lit(moment.replace(tzinfo=moment.tzinfo or UTC))
 
 
+def day_number(moment: datetime) -> int:
+    """How many whole days lie between 1970 and a moment. A naive one is taken as UTC."""
+    return (moment.replace(tzinfo=moment.tzinfo or UTC) - datetime.fromtimestamp(0, UTC)).days
+
+
 def parse_instant(text: Column) -> Column:
     """The instant that ISO-8601 text names, read as UTC without a zone; else null.
 
     Spark's own cast is too forgiving for unchecked input: it reads ``12:30`` as that time today.
     """
+    with_seconds = F.overlay(text, F.lit(":00"), len("yyyy-MM-ddTHH:mm") + 1, 0)
     zoned = (
-        F.when(text.rlike(rf"\A{_DATE}{_TIME}{_ZONE}\z"), text)
-        .when(text.rlike(rf"\A{_DATE}{_TIME}\z"), F.concat(text, F.lit("Z")))
+        F.when(text.rlike(rf"\A{_MINUTE}{_SECONDS}{_ZONE}\z"), text)
+        .when(text.rlike(rf"\A{_MINUTE}{_SECONDS}\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(rf"\A{_MINUTE}{_ZONE}\z"), with_seconds)
+        .when(text.rlike(rf"\A{_MINUTE}\z"), F.concat(text, F.lit(":00Z")))
         .when(text.rlike(rf"\A{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
     )
     return zoned.try_cast("timestamp")

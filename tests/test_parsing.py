@@ -55,6 +55,10 @@ def test_times_are_exact_instants_in_any_session_time_zone(spark):
         ({"timestamp": "2024-03-04T12:00:00.123Z"}, noon.replace(microsecond=123_000)),
         ({"timestamp": "2024-03-04T17:30:00+05:30"}, noon),
         ({"timestamp": "2024-03-04T12:00:00"}, noon),
+        ({"timestamp": "2024-03-04T12:00Z"}, noon),
+        ({"timestamp": "2024-03-04T12:00"}, noon),
+        ({"timestamp": "2024-03-04T13:00+01:00"}, noon),
+        ({"timestamp": "2024-03-04 10:30-0130"}, noon),
         ({"timestamp": None, "@timestamp": "2024-03-04T12:00:00Z"}, noon),
         ({"timestamp": "2024-03-04T12:00:00Z", "@timestamp": "2020-01-01T00:00:00Z"}, noon),
         ({"timestamp": None}, None),
