@@ -109,10 +109,10 @@ def archive_raw_messages(
 def curate_frame_archive(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Check the archive and mark its resent frames once, so that no later report has to.
+    """Check the archive and mark its resent frames once, for a series of analyses.
 
-    Writes ``curated_frames.parquet``, divided by the frames' UTC day; reports prefer that table
-    when their data folder has it. Returns what it holds for each day.
+    Writes ``curated_frames.parquet``, divided by the frames' UTC day. Operators skip both steps on
+    that table, but only a caller can choose it. Returns what it holds for each day.
     """
     output_dir = output_dir or new_folder(spark, "curation")
     curated = frames.curate(read_table(spark, data_dir, "camera_frames"))

@@ -68,3 +68,6 @@ CAMERA_ATTRIBUTES = f"""
     camera_id string, description string, local_coordinates {XY},
     analytics_module {DETECTOR}, floor_id string"""
 CAMERA_DOCUMENT = f"{CAMERA_ATTRIBUTES}, events array<{CAMERA_EVENT}>"
+
+# A named area of a floor. ``outline`` holds the corners of a polygon in local coordinates.
+ZONE = f"zone_id bigint, floor_text string, zone_name string, zone_kind string, outline array<{XY}>"

@@ -19,6 +19,7 @@ SCHEMAS = {
         file_id bigint, file_name string, uploaded_at timestamp, file_text string""",
     "stored_floors": schema.FLOOR_DOCUMENT,
     "stored_cameras": schema.CAMERA_DOCUMENT,
+    "floor_zones": schema.ZONE,
 }
 # Tables of JSON text, which costs far more to parse than to read, and the column that numbers it.
 _JSON_TABLES = {
@@ -34,18 +35,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def frame_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The frames that most reports read: the curated ones if the folder has them, else all."""
-    # Spark writes this marker last, so an unfinished table is never taken for a whole one.
-    if Folder(spark, f"{data_dir}/{CURATED_FRAMES}").has("_SUCCESS"):
-        return spark.read.schema(schema.CURATED_FRAME).parquet(_path(data_dir, CURATED_FRAMES))
+    """All archived frames, which most reports read."""
     return read_table(spark, data_dir, "camera_frames")
 
 
+def curated_frames(spark: SparkSession, folder: str) -> DataFrame:
+    """The frames as an earlier curation left them, for callers who want to pass just those."""
+    # Spark writes this marker last, so an unfinished table is never taken for a whole one.
+    if not Folder(spark, f"{folder}/{CURATED_FRAMES}").has("_SUCCESS"):
+        raise FileNotFoundError(f"{folder} holds no finished {CURATED_FRAMES}.")
+    return spark.read.schema(schema.CURATED_FRAME).parquet(_path(folder, CURATED_FRAMES))
+
+
+def stream_address(data_dir: str, name: str) -> str:
+    """The address under which the stream sources find a recorded table."""
+    # A file stream refuses the path of a single file but accepts a pattern that matches it.
+    return _path(data_dir, f"{{{name}.parquet}}")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One recorded table as a stream, read in place."""
-    # A file stream refuses the path of a single file but accepts a pattern that matches it.
-    pattern = _path(data_dir, f"{{{name}.parquet}}")
-    return _on_all_cores(spark.readStream.schema(SCHEMAS[name]).parquet(pattern), data_dir, name)
+    stream = spark.readStream.schema(SCHEMAS[name]).parquet(stream_address(data_dir, name))
+    return _on_all_cores(stream, data_dir, name)
 
 
 def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

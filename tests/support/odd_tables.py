@@ -71,6 +71,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "camera_batch_files": _files(random, sent),
         "stored_floors": _floor_documents(random, sent),
         "stored_cameras": _camera_documents(random, sent),
+        "floor_zones": _zones(random),
     }
 
 
@@ -196,3 +197,26 @@ def _camera_documents(random: Random, frames: list[dict]) -> list[dict]:
         {"camera_id": camera_id(number), "floor_id": floors[number], "events": history}
         for number, history in enumerate(_histories(random, events))
     ]
+
+
+def _zones(random: Random) -> list[dict]:
+    """Outlines on the lattice of the positions, so that many of those lie on edges and corners."""
+
+    def corner() -> dict:
+        return xy(random.randint(-8, 8) / 2, random.randint(-8, 8) / 2)
+
+    square = [xy(0.0, 0.0), xy(2.0, 0.0), xy(2.0, 2.0), xy(0.0, 2.0)]
+    outlines = [[corner() for _ in range(random.randint(3, 7))] for _ in range(16)]
+    outlines += [square, square, [*square, square[0]], square[:1] * 3, square[:2], [], None]
+    outlines += [[*square, odd] for odd in (None, xy(None, 1.0), xy(math.nan, 1.0), xy(-9e3, 1.0))]
+    floors = (floor_id(0), floor_id(0), floor_id(0).upper(), f"urn:uuid:{floor_id(1)}", "x", None)
+    return [
+        {
+            "zone_id": _FIRST_ID + number,
+            "floor_text": random.choice(floors),
+            "zone_name": random.choice(("Till", None)),
+            "zone_kind": random.choice(("private", "private", "Private", "till", None)),
+            "outline": outline,
+        }
+        for number, outline in enumerate(2 * outlines)
+    ]

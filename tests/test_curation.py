@@ -1,40 +1,54 @@
-"""Reports give the same results on a curated archive, with less work."""
+"""Curated frames give the same results with less work, but are never picked unasked."""
 
 import pytest
 
-from floorstream.operators.frames import distinct_frames
+from floorstream.operators import camera_health, documents, heatmaps, tracks
+from floorstream.operators.frames import distinct_frames, valid_frames
 from floorstream.plans import catalog
 from floorstream.plans.ingest.queries import curate_frame_archive
-from floorstream.plans.specifications import specification
-from floorstream.sources.tables import CURATED_FRAMES, frame_archive
-from tests.support.builders import frame, frames_table
+from floorstream.sources.tables import CURATED_FRAMES, curated_frames
+from tests.support.builders import detection, floor_id, frame, frames_table
 from tests.support.comparison import assert_same_rows
 
+OPERATORS = {
+    "camera_latest": lambda frames: documents.camera_latest(valid_frames(frames)),
+    "daily_top_cells": heatmaps.daily_top_cells,
+    "frame_loss_and_restarts": camera_health.frame_losses,
+    "track_summaries": lambda frames: tracks.summarise_tracks(tracks.track_points(frames)),
+}
+
 
 @pytest.fixture(scope="module")
-def curated_dir(spark, data_dir, tmp_path_factory):
-    """A data folder with nothing but the curated frames."""
+def curated(spark, data_dir, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("curated"))
     curate_frame_archive(spark, data_dir, folder)
-    return folder
+    return curated_frames(spark, folder)
 
 
-@pytest.mark.parametrize(
-    "name", ["camera_latest", "daily_top_cells", "frame_loss_and_restarts", "track_summaries"]
-)
-def test_a_report_is_unchanged(spark, curated_dir, database, name):
-    expected = database.execute(specification(name)).fetchall()
-    assert_same_rows(catalog()[name](spark, curated_dir), expected)
+@pytest.mark.parametrize("name", OPERATORS)
+def test_a_result_is_unchanged(curated, archive, name):
+    assert_same_rows(OPERATORS[name](curated), OPERATORS[name](archive))
 
 
-def test_one_days_distinct_frames_are_a_pruned_scan(spark, curated_dir, capsys):
-    distinct_frames(frame_archive(spark, curated_dir).where("frame_day = '2024-03-05'")).explain()
+def test_one_days_distinct_frames_are_a_pruned_scan(curated, capsys):
+    distinct_frames(curated.where("frame_day = '2024-03-05'")).explain()
     plan = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(frame_day" in plan
     assert "Exchange" not in plan and "RLIKE" not in plan
 
 
-def test_an_unfinished_curation_is_ignored(spark, tmp_path):
-    frames_table(spark, [frame()]).write.parquet(f"{tmp_path}/camera_frames.parquet")
+def test_reports_see_the_frames_archived_after_a_curation(spark, tmp_path):
+    folder, archive = str(tmp_path), f"{tmp_path}/camera_frames.parquet"
+    frames_table(spark, [frame(0, [detection(id="1")])]).write.parquet(archive)
+    curate_frame_archive(spark, folder, folder)
+    later = [frame(1, [detection(id="1")], level="2"), frame(2, floor=2)]
+    frames_table(spark, later, first_id=1).write.mode("append").parquet(archive)
+    floors = catalog()["floor_latest"](spark, folder).select("floor_id", "level", "frames")
+    assert_same_rows(floors, [(floor_id(1), "2", 2), (floor_id(2), "1", 1)])
+    assert catalog()["track_summaries"](spark, folder).first().points == 2
+
+
+def test_an_unfinished_curation_is_refused(spark, tmp_path):
     (tmp_path / CURATED_FRAMES / "_temporary").mkdir(parents=True)
-    assert frame_archive(spark, str(tmp_path)).count() == 1
+    with pytest.raises(FileNotFoundError):
+        curated_frames(spark, str(tmp_path))
