@@ -9,9 +9,10 @@ from floorstream.functions.times import instant
 from floorstream.operators import routing
 from floorstream.operators.parsing import accepted, decode_records, read_frames
 from floorstream.sinks.fanout import read_fanout
+from floorstream.sources import streams
 from floorstream.sources.replay import Replay
-from floorstream.sources.streams import evenly, subscribe
-from floorstream.sources.tables import read_table, stream_table
+from floorstream.sources.streams import subscribe
+from floorstream.sources.tables import read_table, stream_address, stream_table
 from floorstream.storage.scratch import materialize, new_folder
 from floorstream.streaming.router import start_router
 from floorstream.streaming.runner import start
@@ -21,14 +22,14 @@ RESTART_AT = datetime(2024, 3, 21, tzinfo=UTC)
 
 def raw_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Consume the raw stream and log what arrived: one row per message, without its payload."""
-    records = decode_records(stream_table(spark, data_dir, "camera_messages"))
+    records = decode_records(streams.raw_stream(spark, stream_address(data_dir, "camera_messages")))
     log = records.selectExpr("record_id AS message_id", "topic", "received_at", "payload_bytes")
     return _drain(log, output_dir or new_folder(spark, "raw-log"))
 
 
 def floor_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Consume all floor streams and log their readable frames, each under its topic and key."""
-    parsed = read_frames(subscribe(stream_table(spark, data_dir, "floor_messages")))
+    parsed = read_frames(streams.floor_stream(spark, stream_address(data_dir, "floor_messages")))
     log = accepted(parsed).selectExpr(
         "record_id AS message_id",
         "topic",
@@ -64,7 +65,7 @@ def route_frames_by_floor(
     output_dir = output_dir or new_folder(spark, "router")
     messages = stream_table(spark, data_dir, "camera_messages")
     start_router(messages, f"{output_dir}/streams", f"{output_dir}/checkpoint").awaitTermination()
-    return routing.describe_records(evenly(subscribe(read_fanout(spark, f"{output_dir}/streams"))))
+    return routing.describe_records(subscribe(read_fanout(spark, f"{output_dir}/streams")))
 
 
 def route_frames_after_restart(
@@ -91,7 +92,7 @@ def route_frames_after_restart(
     replay.deliver()
     second = materialize(run_router().groupBy("topic").agg(F.count("*").alias("records_second")))
     third = (
-        routing.describe_records(evenly(run_router()))
+        routing.describe_records(run_router())
         .groupBy("topic")
         .agg(F.count("*").alias("records_third"), F.sum("object_count").alias("detections"))
     )

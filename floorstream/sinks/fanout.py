@@ -9,6 +9,8 @@ from floorstream.functions.text import canonical_id, topic_folder
 from floorstream.sources.streams import KafkaAddress
 
 _KAFKA_TOPIC_NAME = r"\A[A-Za-z0-9._-]{1,249}\z"
+# Readers can split a file only between row groups. Small ones let many tasks parse a busy floor.
+_ROW_GROUP_BYTES = 8 * 1024 * 1024
 
 
 def floor_fanout_sink(messages: DataFrame, target: str) -> DataStreamWriter:
@@ -23,7 +25,8 @@ def floor_fanout_sink(messages: DataFrame, target: str) -> DataStreamWriter:
     # Rebalancing gives a quiet floor one file per batch and spreads a busy one over many tasks.
     filed = messages.withColumn("stream", topic_folder(F.col("topic")))
     writer = filed.hint("rebalance", "stream").writeStream.format("parquet")
-    return writer.partitionBy("stream").option("path", target)
+    options = {"path": target, "parquet.block.size": _ROW_GROUP_BYTES}
+    return writer.partitionBy("stream").options(**options)
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:

@@ -36,12 +36,16 @@ class KafkaAddress:
         return cls(servers, tuple(filter(None, topics.split(","))))
 
     def reader_options(self) -> dict[str, str]:
-        """Options that subscribe to the topics, or to every floor's if there are none."""
+        """Options that subscribe to the topics, or to every floor's if there are none.
+
+        A job's first run starts with the backlog; later ones go on from their checkpoint.
+        """
         if self.topics:
             subscription = {"subscribe": ",".join(self.topics)}
         else:
             subscription = {"subscribePattern": f"{FLOOR_TOPIC_PREFIX}.*"}
-        return {"kafka.bootstrap.servers": self.servers, **subscription}
+        brokers = {"kafka.bootstrap.servers": self.servers}
+        return {**brokers, **subscription, "startingOffsets": "earliest"}
 
 
 def raw_stream(
@@ -82,7 +86,7 @@ def floor_stream(
     if topics:
         folders = [topic_folder(F.lit(topic)) for topic in topics]
         messages = messages.where(F.isnull("stream") | F.col("stream").isin(folders))
-    return evenly(subscribe(messages.drop("stream"), topics))
+    return subscribe(messages.drop("stream"), topics)
 
 
 def subscribe(messages: DataFrame, topics: Sequence[str] = ()) -> DataFrame:
@@ -91,14 +95,6 @@ def subscribe(messages: DataFrame, topics: Sequence[str] = ()) -> DataFrame:
     return messages.where(topic.isin(*topics) if topics else topic.startswith(FLOOR_TOPIC_PREFIX))
 
 
-def evenly(messages: DataFrame) -> DataFrame:
-    """Messages from per-topic files in tasks of equal size, ready for parsing.
-
-    Spark packs the largest files together, which would leave the busiest floors to a single task.
-    """
-    return messages.repartition("message_id")
-
-
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as messages, numbered uniquely within each topic."""
     number = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")

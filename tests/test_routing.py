@@ -83,6 +83,7 @@ def test_a_kafka_address_names_brokers_and_topics(spark):
     assert KafkaAddress.parse("kafka://a:9092,b:9092/one,two").reader_options() == {
         "kafka.bootstrap.servers": "a:9092,b:9092",
         "subscribe": "one,two",
+        "startingOffsets": "earliest",
     }
     all_floors = KafkaAddress.parse("kafka://a:9092").reader_options()
     assert all_floors["subscribePattern"] == "floor-raw-.*"
