@@ -5,6 +5,7 @@ close to a good optimum. Lloyd's iterations over all positions, as joins and agg
 finish the job, and a floor drops out of them as soon as its centres stop moving.
 """
 
+import math
 from functools import reduce
 
 import numpy as np
@@ -25,6 +26,8 @@ TOLERANCE = 0.04
 # The summary has at most this many cells squared. They are finest where most positions lie.
 GRID_SIDE = 768
 
+# Rounding can hide progress, so this many iterations are granted without any.
+_PATIENCE = 100
 _RESTARTS = 4
 _SUMMARY_ITERATIONS = 100
 
@@ -39,11 +42,18 @@ def floor_hotspots(frames: DataFrame) -> DataFrame:
         .groupBy("floor_id", "x", "y")
         .agg(F.count("*").alias("weight"))
     )
-    moving, finished = _first_centres(positions), []
-    while not finished or not moving.isEmpty():
+    moving, finished, last_error = _first_centres(positions), [], math.inf
+    while True:
         floors = materialize(_lloyd_step(positions, moving))
         finished.append(floors.where("is_settled"))
-        moving = floors.where("NOT is_settled").selectExpr("floor_id", "next_centres AS centres")
+        unsettled = floors.where("NOT is_settled")
+        # A sum of logarithms shows a small floor's progress beside a far larger one.
+        (error,) = unsettled.agg(F.sum(F.log1p("floor_error"))).first()
+        if error is None:
+            break
+        if error >= last_error and len(finished) > _PATIENCE:
+            raise RuntimeError("The hotspots of some floors keep moving without getting better.")
+        moving, last_error = unsettled.selectExpr("floor_id", "next_centres AS centres"), error
     return reduce(DataFrame.unionByName, finished).selectExpr(
         "floor_id", "inline(clusters)", "floor_positions"
     )
@@ -105,6 +115,7 @@ def _lloyd_step(positions: DataFrame, centres: DataFrame) -> DataFrame:
     return clusters.groupBy("floor_id").agg(
         F.collect_list(cluster).alias("clusters"),
         F.sum("members").alias("floor_positions"),
+        F.sum("squared_error").alias("floor_error"),
         ((idle == 0) & (F.max(distance("centre", "mean")) <= TOLERANCE)).alias("is_settled"),
         F.sort_array(F.concat(F.collect_list("mean"), relocated)).alias("next_centres"),
     )

@@ -6,22 +6,24 @@ covariance that all classes share. Training is therefore a single aggregation, a
 with few examples is placed well.
 """
 
+import math
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floorstream.distributed.lookups import attach
 from floorstream.functions import struct_of
 from floorstream.functions.geometry import box_height, box_width, is_proper
 from floorstream.functions.text import class_label
 from floorstream.operators.frames import POINT_NAME, detections, distinct_frames
 from floorstream.schema import IMAGE_HEIGHT
+from floorstream.storage.scratch import materialize
 
-# The model knows so many of the commonest labels. A detector has far fewer classes.
-MAX_CLASSES = 100
+CLASSES_PER_BLOCK = 1_000
 
 # Keeps the covariance invertible when all examples are alike in some feature.
 _RIDGE = 1e-3
-_MODEL = "label string, weights array<double>, intercept double"
 
 
 def labelled_boxes(frames: DataFrame) -> DataFrame:
@@ -31,10 +33,13 @@ def labelled_boxes(frames: DataFrame) -> DataFrame:
 
 
 def fit_classifier(boxes: DataFrame) -> DataFrame:
-    """The ``weights`` and ``intercept`` of each label's score, from the boxes that have a label."""
+    """The ``weights`` and ``intercept`` of every label's score, from the boxes that have a label.
+
+    Only the shared covariance leaves the cluster, however many labels there are.
+    """
     features = _features()
-    scatter = F.array(*(F.array(*(F.covar_pop(a, b) for b in features)) for a in features))
-    classes = (
+    scatter = F.array(*(F.covar_pop(a, b) for a in features for b in features))
+    classes = materialize(
         boxes.where("label IS NOT NULL")
         .groupBy("label")
         .agg(
@@ -42,23 +47,36 @@ def fit_classifier(boxes: DataFrame) -> DataFrame:
             F.array(*map(F.avg, features)).alias("mean"),
             scatter.alias("scatter"),
         )
-        .orderBy(F.desc("examples"), "label")
-        .take(MAX_CLASSES)
     )
-    return boxes.sparkSession.createDataFrame(_discriminants(classes), _MODEL).coalesce(1)
+    size, examples = len(features), F.col("examples")
+    sums = (F.zeroifnull(F.sum(F.get("scatter", cell) * examples)) for cell in range(size * size))
+    total, *pooled = classes.agg(F.greatest(F.sum(examples), F.lit(1)), *sums).first()
+    precision = np.linalg.inv(np.reshape(pooled, (size, size)) / total + _RIDGE * np.eye(size))
+    weights = F.array(*(_dot(F.col("mean"), row) for row in precision.tolist()))
+    intercept = F.ln(examples / total) - _dot(weights, F.col("mean")) / 2
+    return classes.select("label", weights.alias("weights"), intercept.alias("intercept"))
 
 
 def predict_classes(boxes: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``predicted_type`` to rows with a proper ``bbox``; null only for an empty model."""
+    """Add ``predicted_type`` to distinct rows with a proper ``bbox``; null for an empty model.
+
+    A box is scored against one block of classes at a time. Most models fit in a single block.
+    """
 
-    def scored(known: Row) -> Column:
-        terms = (F.get("features", place) * weight for place, weight in enumerate(known.weights))
-        return struct_of(score=sum(terms, F.lit(known.intercept)), label=F.lit(known.label))
+    def scored(known: Column) -> Column:
+        score = _dot(F.col("features"), known["weights"]) + known["intercept"]
+        return struct_of(score=score, label=known["label"])
 
-    scores = F.array(*map(scored, model.collect()))
-    best = F.array_max(scores.cast("array<struct<score: double, label: string>>"))
+    blocks = max(math.ceil(model.count() / CLASSES_PER_BLOCK), 1)
+    by_block = model.groupBy(F.pmod(F.hash("label"), blocks).alias("block"))
+    listed = by_block.agg(F.collect_list(F.struct(*model.columns)).alias("classes"))
     described = boxes.withColumn("features", F.array(*_features()))
-    return described.withColumn("predicted_type", best["label"]).drop("features")
+    offered = described.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    met = attach(offered, listed, ["block"], "left")
+    best = F.array_max(F.transform("classes", scored))
+    if blocks == 1:
+        return met.select(*boxes.columns, best["label"].alias("predicted_type"))
+    return met.groupBy(*boxes.columns).agg(F.max(best)["label"].alias("predicted_type"))
 
 
 def _features() -> list[Column]:
@@ -74,12 +92,5 @@ def _features() -> list[Column]:
     ]
 
 
-def _discriminants(classes: list[Row]) -> list[tuple]:
-    total = sum(row.examples for row in classes)
-    shared = sum(np.array(row.scatter) * row.examples / total for row in classes)
-    model = []
-    for row in classes:
-        weights = np.linalg.solve(shared + _RIDGE * np.eye(len(row.mean)), row.mean)
-        intercept = np.log(row.examples / total) - weights @ row.mean / 2
-        model.append((row.label, weights.tolist(), float(intercept)))
-    return model
+def _dot(a: Column, b: Column | list[float]) -> Column:
+    return a[0] * b[0] + a[1] * b[1] + a[2] * b[2]

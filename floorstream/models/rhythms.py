@@ -1,7 +1,6 @@
 """Group floors by the hours of the day at which they are busy."""
 
 import math
-from itertools import count
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -14,6 +13,7 @@ from floorstream.storage.scratch import materialize
 
 MIN_DETECTIONS = 50
 _MAX_ITERATIONS = 1_000
+_ATTEMPTS = 20
 _FLOORS_PER_TASK = 50_000
 
 
@@ -57,6 +57,8 @@ def _centres(floors: DataFrame, clusters: int) -> list[np.ndarray]:
     tasks = math.ceil(floors.count() / _FLOORS_PER_TASK)
     in_order = floors.repartition(tasks, "floor_id").sortWithinPartitions("floor_id")
     vectors = in_order.select(array_to_vector("rhythm").alias("features"))
-    runs = (KMeans(k=clusters, seed=seed, tol=0, maxIter=_MAX_ITERATIONS) for seed in count())
-    models = (run.fit(vectors) for run in runs)
-    return next(model for model in models if all(model.summary.clusterSizes)).clusterCenters()
+    for seed in range(_ATTEMPTS):
+        model = KMeans(k=clusters, seed=seed, tol=0, maxIter=_MAX_ITERATIONS).fit(vectors)
+        if all(model.summary.clusterSizes):
+            return model.clusterCenters()
+    raise RuntimeError(f"All {_ATTEMPTS} runs of k-means left a cluster of rhythms empty.")

@@ -89,7 +89,9 @@ def _search_lists(vectors: DataFrame) -> DataFrame:
 
     @F.pandas_udf("array<int>")
     def nearest_pivots(units: pd.Series) -> pd.Series:
-        return units.map(lambda unit: np.argsort(-(pivots @ unit), kind="stable")[:PROBES])
+        parts = np.array_split(np.stack(units), math.ceil(len(units) / BLOCK_ROWS))
+        ranked = (np.argsort(-(part @ pivots.T), kind="stable") for part in parts)
+        return pd.Series([nearest for part in ranked for nearest in part[:, :PROBES].tolist()])
 
     routed = materialize(vectors.withColumn("pivots", nearest_pivots("unit")))
     # Equal vectors are interchangeable as neighbours, so only a few of each need filing.
