@@ -3,14 +3,16 @@
 import json
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from floorstream import schema
 from floorstream.distributed.lookups import attach
+from floorstream.functions import evaluated_once
 from floorstream.functions.text import canonical_id, has_login
 from floorstream.operators.parsing import accepted, read_frames
 from floorstream.storage.scratch import materialize
@@ -23,6 +25,8 @@ _JSON_TYPES = {
     bool: "boolean",
     type(None): "null",
 }
+_NUMBER_TYPE = "bigint|double|decimal.*"
+_TALLY = "topic string, path string, json_type string, found long, payloads long, earliest long"
 
 
 def id_spellings(frames: DataFrame) -> DataFrame:
@@ -77,13 +81,20 @@ def field_census(messages: DataFrame) -> DataFrame:
     with ``.`` and marks list elements with ``[]``. ``declared`` tells whether the frame schema
     knows the path. Values are never returned.
 
-    No built-in function walks JSON of unknown depth, so each Arrow batch is tallied in Python, and
-    only those tallies are shuffled.
+    Payloads are parsed into variants and unfolded level by level. Only the few that Spark's parser
+    refuses, such as those with a repeated name, are tallied in Python.
     """
-    tallies = messages.select("topic", F.unix_micros("received_at"), "payload").mapInPandas(
-        _tally_paths,
-        "topic string, path string, json_type string, found long, payloads long, earliest long",
+    root = evaluated_once(F.try_parse_json(F.try_validate_utf8(F.col("payload").cast("string"))))
+    received = F.unix_micros("received_at").alias("received")
+    rooted = messages.select("topic", "message_id", received, "payload", root.alias("value"))
+    parsed = materialize(rooted.withColumn("payload", F.when(F.isnull("value"), F.col("payload"))))
+    refused = parsed.where("payload IS NOT NULL").select("topic", "received", "payload")
+    counted = (
+        _unfolded(parsed.drop("payload").where(_json_type() == "object"))
+        .groupBy("topic", "path", "json_type")
+        .agg(F.count("*"), F.count_distinct("message_id"), F.min("received"))
     )
+    tallies = refused.mapInPandas(_tally_paths, _TALLY).union(counted)
     frame = StructType.fromDDL(schema.JSON_FRAME)
     declared = [path for field in frame for path in _declared_paths(field.name, field.dataType)]
     return (
@@ -97,6 +108,26 @@ def field_census(messages: DataFrame) -> DataFrame:
     )
 
 
+def _unfolded(roots: DataFrame) -> DataFrame:
+    """The ``path`` and ``json_type`` of every ``value`` below the root objects."""
+    containers, levels = roots.withColumn("path", F.lit(None).cast("string")), []
+    members = roots.sparkSession.tvf.variant_explode(F.col("container").outer())
+    in_list = F.concat("path", F.lit("[]"))
+    path = F.when(F.isnull("key"), in_list).otherwise(F.concat_ws(".", "path", "key"))
+    while not levels or not containers.isEmpty():
+        level = containers.withColumnRenamed("value", "container").lateralJoin(members)
+        level = level.select(*roots.columns, path.alias("path"), _json_type().alias("json_type"))
+        levels.append(level.drop("value"))
+        containers = materialize(level.where("json_type IN ('object', 'array')"))
+    return reduce(DataFrame.union, levels)
+
+
+def _json_type() -> Column:
+    """The JSON type of a variant ``value``."""
+    name = F.lower(F.substring_index(F.schema_of_variant("value"), "<", 1))
+    return F.regexp_replace(F.replace(name, F.lit("void"), F.lit("null")), _NUMBER_TYPE, "number")
+
+
 def _declared_paths(path: str, data_type: DataType) -> Iterator[str]:
     yield path
     if isinstance(data_type, StructType):
