@@ -20,11 +20,11 @@ def attach(
     """Join (``inner`` or ``left``) rows to a lookup table that has one row per key.
 
     The lookup is measured first, and broadcast if it is small. Otherwise only its entries for the
-    hot keys are broadcast, and the evenly spread rest meets in a shuffle join.
+    hot keys are, if those are small, and the evenly spread rest meets in a shuffle join.
     """
     keys = list(keys)
     lookup = materialize(lookup)
-    if _total(lookup, F.octet_length(F.to_json(F.struct("*")))) <= MAX_BROADCAST_BYTES:
+    if _is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
     counted = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
@@ -34,8 +34,10 @@ def attach(
         return rows.join(lookup, keys, how)
     # No more than MAX_HOT_KEYS keys can each hold this share of the rows.
     hot = F.broadcast(frequent.where(F.col("_rows") >= frequent_rows / MAX_HOT_KEYS))
-    hot_entries = F.broadcast(lookup.join(hot, keys, "left_semi"))
-    hot_rows = rows.join(hot, keys, "left_semi").join(hot_entries, keys, how)
+    hot_entries = materialize(lookup.join(hot, keys, "left_semi"))
+    if not _is_small(hot_entries):
+        return rows.join(lookup, keys, how)
+    hot_rows = rows.join(hot, keys, "left_semi").join(F.broadcast(hot_entries), keys, how)
     return hot_rows.unionByName(rows.join(hot, keys, "left_anti").join(lookup, keys, how))
 
 
@@ -57,5 +59,9 @@ def top_rows(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+def _is_small(rows: DataFrame) -> bool:
+    return _total(rows, F.octet_length(F.to_json(F.struct("*")))) <= MAX_BROADCAST_BYTES
+
+
 def _total(rows: DataFrame, value: ColumnOrName) -> int:
     return rows.agg(F.sum(value)).first()[0] or 0

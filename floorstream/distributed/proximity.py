@@ -5,8 +5,15 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floorstream.distributed.lookups import attach
+from floorstream.distributed.salting import SALTS, salted
+from floorstream.storage.scratch import materialize
+
 Comparison = Callable[[Column, Column], Column]
 
+# A left row meets at most about this many right rows under one join key.
+ROWS_PER_SALT = 512
+
 # Widens the probe so that floating-point error never hides a partner at the very limit.
 _SLACK = 1.01
 
@@ -21,8 +28,8 @@ def near_pairs(
 ) -> DataFrame:
     """Every pair of rows with equal keys that differ by at most ``reach`` in each named column.
 
-    Returns the keys, and the other columns of the two rows as structs ``a`` and ``b``. Both sides
-    of each join come straight from a shuffle, so adaptive execution can split a crowded bucket.
+    Returns the keys, and the other columns of the two rows as structs ``a`` and ``b``. Buckets
+    are counted first, and a crowded one is salted by the number of pairs that it will make.
 
     ``across`` is a column and a comparison that must hold between its left and right value, such
     as ``("camera_id", operator.ne)``. A row then first learns which such values occur in a bucket,
@@ -49,12 +56,26 @@ def near_pairs(
         sides = targets.select(*on, "_side").distinct()
         probes = probes.join(sides, on).where(comparison(F.col(f"a.{column}"), F.col("_side")))
         on.append("_side")
-    pairs = probes.join(targets, on)
+    pairs = _join_buckets(probes, targets, on)
     for axis, limit in reach.items():
         pairs = pairs.where(F.abs(F.col(f"a.{axis}") - F.col(f"b.{axis}")) <= limit)
     return pairs.select(*keys, "a", "b")
 
 
+def _join_buckets(probes: DataFrame, targets: DataFrame, on: list[str]) -> DataFrame:
+    salts = F.ceil(F.count("*") / ROWS_PER_SALT)
+    crowded = materialize(targets.groupBy(*on).agg(salts.alias("salts_b")).where("salts_b > 1"))
+    if crowded.isEmpty():
+        return probes.join(targets, on)
+    probed = attach(probes.select(*on), crowded, on)
+    sizes = materialize(probed.groupBy(*on, "salts_b").agg(salts.alias("salts_a")))
+    a, b = (attach(rows, sizes, on, "left") for rows in (probes, targets))
+    is_crowded = F.isnotnull("salts_a")
+    plain = a.where(~is_crowded).join(b.where(~is_crowded), on)
+    a, b = salted(a.where(is_crowded), "a", *on), salted(b.where(is_crowded), "b", *on)
+    return plain.select(*on, "a", "b").union(a.join(b, on + SALTS).select(*on, "a", "b"))
+
+
 def _packed(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     others = (column for column in rows.columns if column not in keys)
     return rows.select(*keys, F.struct(*others).alias(name))

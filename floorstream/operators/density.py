@@ -12,12 +12,15 @@ its number of points.
 import math
 from itertools import product
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorstream.distributed.components import with_components
 from floorstream.distributed.lookups import attach, with_totals
 from floorstream.distributed.proximity import near_pairs
+from floorstream.distributed.salting import SALTS, salted
 from floorstream.functions import struct_of
 from floorstream.functions.geometry import cell, distance, here
 from floorstream.functions.times import MINUTE, period_start
@@ -25,6 +28,10 @@ from floorstream.operators.frames import POINT_NAME, distinct_frames, points
 from floorstream.operators.heatmaps import at_offsets
 from floorstream.storage.scratch import materialize
 
+POINTS_PER_TASK = 100_000
+# Two sets of points with no more pairs than this are compared pair by pair.
+FEW_PAIRS = 4_096
+
 _SCENE = ("minute_start", "floor_id")
 _CELL = [*_SCENE, "cell_x", "cell_y"]
 _EXTENT = ("min_x", "max_x", "min_y", "max_y")
@@ -101,6 +108,7 @@ def _core_cells(cores: DataFrame) -> DataFrame:
         nw=F.min_by(spot, falling),
     )
     cells = cores.groupBy(*_CELL).agg(
+        F.count("*").alias("spots"),
         F.sum("weight").alias("weight"),
         F.min("name").alias("name"),
         F.struct(*_joint_extent(_extent_of(spot))).alias("extent"),
@@ -113,32 +121,66 @@ def _touching_cells(cells: DataFrame, cores: DataFrame, radius: float) -> DataFr
     """The pairs of cells between which some two core points are neighbours.
 
     Extents rule most pairs out, and outlines rule most of the others in. For the rest, only the
-    points that are within reach of the other cell's extent are compared.
+    points that are within reach of the other cell's extent are compared: pair by pair if they are
+    few, and otherwise by dividing them and testing extents again.
     """
-    summary = F.struct("node", "extent", "outline")
+    summary = F.struct("node", "extent", "outline", "spots")
     closest = F.least(*(distance(f"a.outline.{p}", f"b.outline.{q}") for p, q in _FACING))
     pairs = materialize(
         at_offsets(cells.select(*_CELL, summary.alias("a")), _OFFSETS)
         .join(cells.select(*_CELL, summary.alias("b")), _CELL)
         .where(_gap(F.col("a.extent"), F.col("b.extent")) <= radius)
         .select(
+            F.monotonically_increasing_id().alias("pair"),
             F.col("a.node").alias("a"),
             F.col("b.node").alias("b"),
             F.when(closest > radius, struct_of(a="a.extent", b="b.extent")).alias("doubt"),
+            (F.col("a.spots") > FEW_PAIRS / F.col("b.spots")).alias("is_large"),
+            *(F.ceil(F.col(f"{n}.spots") / POINTS_PER_TASK).alias(f"salts_{n}") for n in "ab"),
         )
     )
 
-    def points_within_reach(own: str, other: str) -> DataFrame:
+    def points_within_reach(own: str, other: str, is_large: bool) -> DataFrame:
+        doubtful = pairs.where(F.isnotnull("doubt") & (F.col("is_large") == is_large))
         return (
             cores.select(F.struct(*_CELL).alias(own), here().alias(f"in_{own}"))
-            .join(pairs.where("doubt IS NOT NULL"), own)
+            .join(doubtful, own)
             .where(_gap(_extent_of(F.col(f"in_{own}")), F.col(f"doubt.{other}")) <= radius)
-            .drop("doubt")
         )
 
-    compared = points_within_reach("a", "b").join(points_within_reach("b", "a"), ["a", "b"])
-    verified = compared.where(distance("in_a", "in_b") <= radius).select("a", "b").distinct()
-    return pairs.where("doubt IS NULL").select("a", "b").unionByName(verified)
+    def blocks(own: str, other: str) -> DataFrame:
+        facing = points_within_reach(own, other, is_large=True)
+        described = ("pair", "salts_a", "salts_b", f"in_{own}.*", F.lit(own).alias("side"))
+        return salted(facing.select(*described), own, "pair")
+
+    def if_touching(block: pd.DataFrame) -> pd.DataFrame:
+        a, b = (block.loc[block["side"] == side, ["x", "y"]].to_numpy() for side in "ab")
+        return block[["pair"]].head(int(_any_within(a, b, radius)))
+
+    compared = points_within_reach("a", "b", is_large=False).join(
+        points_within_reach("b", "a", is_large=False), "pair"
+    )
+    verified = compared.where(distance("in_a", "in_b") <= radius).select("pair")
+    if not pairs.where("doubt IS NOT NULL AND is_large").isEmpty():
+        divided = blocks("a", "b").unionByName(blocks("b", "a")).groupBy("pair", *SALTS)
+        verified = verified.union(divided.applyInPandas(if_touching, "pair bigint"))
+    confirmed = pairs.join(verified.distinct(), "pair", "left_semi")
+    return pairs.where("doubt IS NULL").unionByName(confirmed).select("a", "b")
+
+
+def _any_within(a: np.ndarray, b: np.ndarray, radius: float) -> bool:
+    """Whether some point of ``a`` is a neighbour of some point of ``b``."""
+    if not len(a) or not len(b):
+        return False
+    gap = np.maximum(a.min(axis=0) - b.max(axis=0), b.min(axis=0) - a.max(axis=0)).clip(0)
+    if np.sqrt((gap * gap).sum()) > radius:
+        return False
+    if len(a) * len(b) <= FEW_PAIRS:
+        return bool((np.sqrt(((a[:, None] - b) ** 2).sum(axis=2)) <= radius).any())
+    fewer, more = sorted((a, b), key=len)
+    along = more[:, np.ptp(more, axis=0).argmax()]
+    halves = np.array_split(more[along.argpartition(len(more) // 2)], 2)
+    return any(_any_within(half, fewer, radius) for half in halves)
 
 
 def _extent_of(position: Column) -> Column:

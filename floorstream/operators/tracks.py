@@ -229,7 +229,8 @@ def companions(
     """The pairs of tracks that are within ``limit`` of each other in most frames they share.
 
     A grid join finds the pairs that are near often enough to qualify. Only those are then
-    followed through all their shared frames.
+    followed, each through the frames of its shorter track, so that a display dummy's endless track
+    costs no more than those of its passers-by.
     """
     spots = tracks.select("record_id", "track", "x", "y")
     near_frames, shared_frames = F.col("near_frames"), F.col("shared_frames")
@@ -240,11 +241,19 @@ def companions(
         .agg(F.count("*").alias("near_frames"))
         .where(100 * near_frames >= min_near_percent * min_frames)
     )
-    side_a = tracks.select(F.col("track").alias("track_a"), "record_id", here().alias("a"), *VIEW)
-    side_b = tracks.select(F.col("track").alias("track_b"), "record_id", here().alias("b"))
+    lengths = tracks.groupBy("track").count()
+    pair, swapped = F.array("track_a", "track_b"), F.array("track_b", "track_a")
+    by_length = F.when(F.col("points_a") <= F.col("points_b"), pair).otherwise(swapped)
+    followed = (
+        candidates.join(lengths.toDF("track_a", "points_a"), "track_a")
+        .join(lengths.toDF("track_b", "points_b"), "track_b")
+        .withColumns({"shorter": by_length[0], "longer": by_length[1]})
+    )
+    shorter = tracks.select(F.col("track").alias("shorter"), "record_id", here().alias("a"), *VIEW)
+    longer = tracks.select(F.col("track").alias("longer"), "record_id", here().alias("b"))
     return (
-        side_a.join(candidates, "track_a")
-        .join(side_b, ["record_id", "track_b"])
+        shorter.join(followed, "shorter")
+        .join(longer, ["record_id", "longer"])
         .groupBy("track_a", "track_b", *VIEW, "near_frames")
         .agg(F.count("*").alias("shared_frames"), F.avg(distance("a", "b")).alias("mean_distance"))
         .where(shared_frames >= min_frames)
