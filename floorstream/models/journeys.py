@@ -1,24 +1,26 @@
 """Follow visitors through a whole site, from positions and times alone.
 
-1. Keep the detections of people, without doubled boxes and display dummies.
+1. Keep the detections of people, without doubled boxes, display dummies and unknown classes.
 2. Form *tracks* from tracker numbers, and by chaining where a camera has none.
 3. Join the tracks that overlapping cameras keep at the same time into *sightings*.
 4. Take someone who appears for the person who vanished last in the same area and is still
    missing. Areas of several sizes, some spanning all floors, each make such a proposal. Of those
    that a walker could manage in the blind time, the quickest become *handovers*.
+5. Offer everyone who is still missing to every appearance that is still unexplained and that they
+   could have reached, and again take the quickest, until no such pair is left.
 
 A *visit* is everything that these links connect. Without appearance features this is an estimate:
 people who vanish and reappear together may be swapped, which changes neither the number of visits
 nor their total length, and one who stays unseen for too long counts twice.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorstream.distributed.components import with_components
 from floorstream.distributed.lookups import attach
+from floorstream.distributed.matching import match_greedily
+from floorstream.distributed.proximity import near_pairs
 from floorstream.distributed.sequences import previous_row, scan, sum_before
 from floorstream.functions import struct_of
 from floorstream.functions.geometry import cell, distance, here
@@ -38,8 +40,6 @@ BRISK_WALK = 2.0
 # there. No side is a multiple of another, so that areas of different sizes rarely share a border.
 FLOOR_AREAS = {1.3: 0, 3: 0, 5: 0, 11: 1, 23: 3, 61: 8}
 SITE_AREAS = {29: 15, 101: 30}
-# A sighting whose best proposal goes to a rival gets its next best in the following pass.
-HANDOVER_PASSES = 2
 
 
 def visitor_journeys(frames: DataFrame) -> DataFrame:
@@ -93,7 +93,8 @@ def _tracks(people: DataFrame) -> DataFrame:
 
 
 def _track_name() -> Column:
-    return F.struct("track.started_at", "track.record_id", "track.object_index")
+    started = F.unix_micros("track.started_at").alias("started")
+    return F.struct(started, "track.record_id", "track.object_index")
 
 
 def _sightings(tracks: DataFrame, people: DataFrame) -> DataFrame:
@@ -109,21 +110,35 @@ def _sightings(tracks: DataFrame, people: DataFrame) -> DataFrame:
 
 def _handovers(sightings: DataFrame) -> DataFrame:
     """Edges from the sightings that end to the ones that most plausibly continue them."""
+    proposed = materialize(match_greedily(_feasible(_proposals(_ends_by_area(sightings)))))
+    return proposed.union(match_greedily(_feasible(_leftovers(sightings, proposed))))
+
+
+def _feasible(entries: DataFrame) -> DataFrame:
+    """The options among entries that each name an exit as ``gone``."""
     blind = F.col("micros") - F.col("gone.micros")
     climbing = F.when(F.col("floor_id") != F.col("gone.floor_id"), MIN_FLOOR_CHANGE).otherwise(0)
     needed = climbing + distance("gone", here()) / BRISK_WALK * SECOND
-    options = materialize(
-        _proposals(_ends_by_area(sightings))
-        .where(blind.between(needed - POSITION_ERROR / BRISK_WALK * SECOND, MAX_BLIND_TIME))
-        .select("gone.node", "node", blind + needed)
-        .toDF("a", "b", "cost")
+    return (
+        entries.where(blind.between(needed - POSITION_ERROR / BRISK_WALK * SECOND, MAX_BLIND_TIME))
+        .where(blind > 0)
+        .select("location_id", "gone.node", "node", blind + needed)
+        .toDF("group", "a", "b", "cost")
     )
-    settled = []
-    for _ in range(HANDOVER_PASSES):
-        best = materialize(_mutually_best(options))
-        options = options.join(best, "a", "left_anti").join(best, "b", "left_anti")
-        settled.append(best)
-    return reduce(DataFrame.unionByName, settled)
+
+
+def _leftovers(sightings: DataFrame, handovers: DataFrame) -> DataFrame:
+    """Each entry without a handover, with each such exit that is near enough in time and space."""
+
+    def unmatched(end: str, side: str) -> DataFrame:
+        free = sightings.join(handovers.select(F.col(side).alias("node")), "node", "left_anti")
+        return materialize(free.select("location_id", "node", f"{end}.*"))
+
+    half, walk = MAX_BLIND_TIME // 2, BRISK_WALK * MAX_BLIND_TIME / SECOND + POSITION_ERROR
+    exits = unmatched("exit", "a").withColumn("moment", F.col("micros") + half)
+    entries = unmatched("entry", "b").withColumn("moment", F.col("micros"))
+    pairs = near_pairs(exits, entries, ["location_id"], {"moment": half, "x": walk, "y": walk})
+    return pairs.select("location_id", F.col("a").alias("gone"), "b.*")
 
 
 def _ends_by_area(sightings: DataFrame) -> DataFrame:
@@ -139,6 +154,7 @@ def _ends_by_area(sightings: DataFrame) -> DataFrame:
         F.struct(*cell(size), size, "location_id", floor).alias("area"),
         (F.col("micros") + F.when(is_exit, F.col("wait")).otherwise(0)).alias("moment"),
         is_exit.alias("is_exit"),
+        "location_id",
         "node",
         "spot.*",
     )
@@ -158,9 +174,3 @@ def _proposals(ends: DataFrame) -> DataFrame:
     nested = counted.withColumn("depth", F.col("missing") + is_exit.cast("int"))
     gone = previous_row("node", "micros", "floor_id", "x", "y")
     return scan(nested, ["area", "depth"], order, gone=gone).where(~is_exit)
-
-
-def _mutually_best(options: DataFrame) -> DataFrame:
-    forward = options.groupBy("a").agg(F.min_by("b", F.struct("cost", "b")).alias("b"))
-    backward = options.groupBy("b").agg(F.min_by("a", F.struct("cost", "a")).alias("a"))
-    return forward.join(backward, ["a", "b"], "left_semi")

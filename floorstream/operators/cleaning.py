@@ -33,8 +33,9 @@ def screen_detections(frames: DataFrame) -> DataFrame:
     """The distinct frames, with ``id``, ``world_coordinates`` and a ``category`` per detection.
 
     The category is the first that applies: ``static`` (one of the view's static boxes), ``doubled``
-    (a second box around an object), ``other_class`` or ``person``. The position is origin plus
-    local position where possible, because reported world positions go wrong more often.
+    (a second box around an object), ``unknown`` (no class), ``other_class`` or ``person``. The
+    position is origin plus local position where possible, because reported world positions go
+    wrong more often.
     """
     timed = timed_frames(frames, "id", "type", "bbox", "local_coordinates", "world_coordinates")
     located = timed.withColumn("origin", F.col("location.world_coordinates"))
@@ -61,7 +62,7 @@ def people_frames(frames: DataFrame) -> DataFrame:
 
 def people_heatmap(frames: DataFrame, size: float = 1) -> DataFrame:
     """Per floor and cell, the points of real people and those that a plain heatmap adds."""
-    categories = (PERSON, "other_class", "static", "doubled")
+    categories = (PERSON, "other_class", "unknown", "static", "doubled")
     counts = (F.count_if(F.col("category") == name).alias(f"{name}_points") for name in categories)
     return points(screen_detections(frames)).groupBy("floor_id", *cell(size)).agg(*counts)
 
@@ -95,6 +96,7 @@ def _screened_detection(detection: Column, place: Column) -> Column:
     category = (
         F.when(F.array_contains("dummies", detection["bbox"]), "static")
         .when(F.array_contains("duplicates.object_index", place), "doubled")
+        .when(class_label(detection["type"]).isNull(), "unknown")
         .when(class_label(detection["type"]) != PERSON, "other_class")
         .otherwise(PERSON)
     )

@@ -120,7 +120,8 @@ def test_the_people_heatmap_sorts_every_point_into_one_count(spark, data_dir, da
         return placed if is_usable(placed) else tuple(item["world_coordinates"].values())
 
     static = {row[:6] for row in database.execute(specification("static_detections")).fetchall()}
-    counts = defaultdict(lambda: dict.fromkeys(("person", "other_class", "static", "doubled"), 0))
+    categories = ("person", "other_class", "unknown", "static", "doubled")
+    counts = defaultdict(lambda: dict.fromkeys(categories, 0))
     for row in term_rows(database, "distinct_frames"):
         boxes = [item["bbox"] for item in row.objects]
         doubled = {place for place, _, _ in brute_force.suppressed_boxes(boxes)}
@@ -129,10 +130,9 @@ def test_the_people_heatmap_sorts_every_point_into_one_count(spark, data_dir, da
                 category = "static"
             elif place in doubled:
                 category = "doubled"
-            elif (item["type"] or "").strip(" ").lower() not in ("", "person"):
-                category = "other_class"
             else:
-                category = "person"
+                label = (item["type"] or "").strip(" ").lower()
+                category = {"": "unknown", "person": "person"}.get(label, "other_class")
             x, y = position_of(item, row.location["world_coordinates"])
             if is_usable((x, y)):
                 counts[row.floor_id, int(x // 1), int(y // 1)][category] += 1

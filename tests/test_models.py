@@ -9,7 +9,7 @@ from statistics import mean, median
 import numpy as np
 import pytest
 
-from floorstream.models import anomalies, forecast, journeys
+from floorstream.models import anomalies, forecast, journeys, object_classes
 from floorstream.models.rhythms import floor_rhythms
 from floorstream.plans.learning import queries
 from floorstream.plans.learning.queries import TRAIN_UNTIL
@@ -61,6 +61,24 @@ def test_the_classifier_errs_far_less_than_the_commonest_label(spark, recordings
     assert errors <= (len(labelled) - commonest) / 2
 
 
+@pytest.mark.parametrize("classes_per_block", [object_classes.CLASSES_PER_BLOCK, 64])
+def test_a_rare_class_among_hundreds_is_predicted(spark, monkeypatch, classes_per_block):
+    monkeypatch.setattr(object_classes, "CLASSES_PER_BLOCK", classes_per_block)
+    heights = [int(60 * 1.2**step) for step in range(15)]
+    sides = [(round(height * 1.2**step), height) for height in heights for step in range(-10, 10)]
+    seen = [detection(box=(0, 900 - h, w, 900), type=f"c{n}") for n, (w, h) in enumerate(sides)]
+    boxes = object_classes.labelled_boxes(frames_table(spark, [frame(0, seen + 4 * seen[:-1])]))
+    found = object_classes.predict_classes(boxes, object_classes.fit_classifier(boxes)).collect()
+    assert len(found) == 1_496 and all(row.predicted_type == row.label for row in found)
+
+
+@pytest.mark.parametrize("scale, bound", [("sf0.01", 1.05), ("sf0.1", 0.95)])
+def test_the_forecast_holds_its_own_against_a_floors_mean(spark, recordings, scale, bound):
+    found = queries.forecast_floor_occupancy(spark, str(recordings / scale)).collect()
+    error = mean(abs(row.forecast - row.actual) for row in found)
+    assert error <= bound * mean(abs(row.baseline - row.actual) for row in found)
+
+
 def test_every_held_out_hour_of_a_known_floor_gets_a_forecast(spark, data_dir, database):
     expected = []
     for floor, rows in grouped(term_rows(database, "distinct_frames"), "floor_id").items():
@@ -237,3 +255,12 @@ def test_a_crowd_that_loses_its_tracker_numbers_is_not_counted_twice(spark):
     sent = frames_table(spark, [frame(second, crowd(second)) for second in range(6)])
     visits = journeys.visitor_journeys(sent)
     assert_same_rows(visits.select("duration_seconds", "tracks"), [(5.0, 2)] * 400)
+
+
+def test_visitors_who_reappear_beyond_every_area_are_still_linked(spark):
+    def party(y: float) -> list[dict]:
+        return [detection(3.0 * n, y, str(n), box=None) for n in range(4)]
+
+    sent = frames_table(spark, [frame(0, party(-0.5)), frame(2, party(0.5), camera=2)])
+    visits = journeys.visitor_journeys(sent)
+    assert_same_rows(visits.select("duration_seconds", "cameras"), [(2.0, 2)] * 4)
