@@ -19,18 +19,24 @@ from floorstream.storage.scratch import materialize
 # Two cameras report the same object if their points agree this closely in time and space.
 SAME_MOMENT = 100 * MILLISECOND
 SAME_PLACE = 0.3
+SPOT = ["micros", *VIEW, "x", "y"]
 
 POSITIONS_PER_TASK = 200_000
 CAMERAS_PER_TASK = 256
 
 # A square of this many cells a side fits the 64 bits of one mask.
 _BLOCK_SIDE = 8
-_SPOT = ["micros", *VIEW, "x", "y"]
 _COVERAGE = """
     floor_id string, camera_id string, positions bigint, min_x double, max_x double,
     min_y double, max_y double, hull_area double, hull_perimeter double"""
 
 
+def timed_points(frames: DataFrame) -> DataFrame:
+    """The points of the distinct frames, with their time in ``micros``."""
+    located = points(distinct_frames(frames, "world_coordinates"))
+    return located.withColumn("micros", F.unix_micros("frame_time"))
+
+
 def coinciding(spots: DataFrame, comparison: Comparison) -> DataFrame:
     """The pairs ``a``, ``b`` of a floor's spots at the same place and moment, and their distance.
 
@@ -51,16 +57,18 @@ def cross_camera_matches(frames: DataFrame) -> DataFrame:
     A frozen camera repeats one point without end. So equal points form one spot, which is searched
     for once, and only the rare spots of several points are joined back to their points.
     """
-    located = materialize(_timed_points(frames).select(*_SPOT, F.struct(*POINT_NAME).alias("name")))
-    spots = located.groupBy(*_SPOT).agg(F.count("*").alias("weight"), F.min("name").alias("name"))
+    located = timed_points(frames).select(*SPOT, F.struct(*POINT_NAME).alias("name"))
+    spots = located.groupBy(*SPOT).agg(F.count("*").alias("weight"), F.min("name").alias("name"))
     nearest = F.min(F.struct("distance", "b.name", "b.camera_id"))
     matched = materialize(
         coinciding(materialize(spots), operator.ne)
         .groupBy("a.micros", "floor_id", "a.camera_id", "a.x", "a.y", "a.weight", "a.name")
         .agg(F.sum("b.weight").alias("candidates"), nearest.alias("nearest"))
     )
-    repeated = attach(located, matched.where("weight > 1").drop("name"), _SPOT)
-    return repeated.unionByName(matched.where("weight = 1")).selectExpr(
+    found, repeated = matched.where("weight = 1"), matched.where("weight > 1").drop("name")
+    if not repeated.isEmpty():
+        found = found.unionByName(attach(located, repeated, SPOT))
+    return found.selectExpr(
         "name.*",
         "floor_id",
         "candidates",
@@ -71,28 +79,6 @@ def cross_camera_matches(frames: DataFrame) -> DataFrame:
     )
 
 
-def alignment(frames: DataFrame) -> DataFrame:
-    """How well two cameras of a floor agree on the positions of the objects that both report.
-
-    ``shift_x`` and ``shift_y`` lead from a's point to b's, averaged over the coinciding ``pairs``.
-    Noise cancels out, so a shift close to the ``mean_distance`` shows a bad calibration.
-    """
-    spots = _timed_points(frames).groupBy(*_SPOT).agg(F.count("*").alias("weight"))
-    pairs = F.col("a.weight") * F.col("b.weight")
-    measures = {
-        "shift_x": F.col("b.x") - F.col("a.x"),
-        "shift_y": F.col("b.y") - F.col("a.y"),
-        "mean_distance": F.col("distance"),
-    }
-    means = ((F.sum(value * pairs) / F.sum(pairs)).alias(name) for name, value in measures.items())
-    return (
-        coinciding(materialize(spots), operator.lt)
-        .withColumns({"camera_a": F.col("a.camera_id"), "camera_b": F.col("b.camera_id")})
-        .groupBy("floor_id", "camera_a", "camera_b")
-        .agg(F.sum(pairs).alias("pairs"), *means)
-    )
-
-
 def sole_coverage(frames: DataFrame, size: float = 1) -> DataFrame:
     """Each view's cells and points, and those in cells that no other camera reports.
 
@@ -176,11 +162,6 @@ def coverage_areas(frames: DataFrame) -> DataFrame:
     return outlines.groupBy(*VIEW).applyInPandas(_measure_hull, _COVERAGE)
 
 
-def _timed_points(frames: DataFrame) -> DataFrame:
-    located = points(distinct_frames(frames, "world_coordinates"))
-    return located.withColumn("micros", F.unix_micros("frame_time"))
-
-
 def _footprint_masks(frames: DataFrame, size: float) -> DataFrame:
     """Per view and block of cells, a ``mask`` with a bit for each cell that holds a point."""
     x, y = cell(size)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floorstream.operators import camera_health, cleaning, detection_checks, overlap
+from floorstream.operators import alignment, camera_health, cleaning, detection_checks, overlap
 from floorstream.sources.tables import frame_archive, read_table
 
 
@@ -78,7 +78,7 @@ def camera_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def camera_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far overlapping cameras disagree about where the same object stands."""
-    return overlap.alignment(frame_archive(spark, data_dir))
+    return alignment.camera_shifts(frame_archive(spark, data_dir))
 
 
 def camera_sole_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
