@@ -179,6 +179,7 @@ def registry_findings(valid: DataFrame, floors: DataFrame, cameras: DataFrame) -
     return (
         attach(attach(valid, floor, ["floor_id"], "left"), camera, ["camera_id"], "left")
         .select(
+            "topic",
             F.col("record_id").alias("message_id"),
             "camera_id",
             "floor_id",

@@ -15,7 +15,14 @@ from floorstream.sources.replay import Replay
 from floorstream.sources.tables import read_table
 from floorstream.storage.scratch import new_folder
 from floorstream.storage.store import TableStore
-from floorstream.streaming import deduplication, heatmaps, monitoring, occupancy, synchronisation
+from floorstream.streaming import (
+    crowds,
+    deduplication,
+    heatmaps,
+    monitoring,
+    occupancy,
+    synchronisation,
+)
 
 
 def stream_deduplicate_frames(
@@ -55,7 +62,7 @@ def stream_sliding_occupancy(
 ) -> DataFrame:
     """Follow each floor's load over the last 15 minutes, refreshed every 5."""
     store = _play(_frames(spark, data_dir), occupancy.start_sliding_occupancy, output_dir)
-    return store.read(occupancy.WINDOWS).drop("day")
+    return store.read(occupancy.WINDOWS)
 
 
 def stream_floor_activity_sessions(
@@ -70,8 +77,8 @@ def stream_crowd_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Call staff to the cameras that see a crowd right now, but not for clips that arrive late."""
-    store = _play(_frames(spark, data_dir), occupancy.start_crowd_alerts, output_dir)
-    return store.read(occupancy.CROWD_ALERTS)
+    store = _play(_frames(spark, data_dir), crowds.start_crowd_alerts, output_dir)
+    return store.read(crowds.CROWD_ALERTS)
 
 
 def stream_silence_alerts(
@@ -92,7 +99,7 @@ def stream_registry_check(
         cameras=read_table(spark, data_dir, "stored_cameras"),
     )
     messages = read_table(spark, data_dir, "floor_messages")
-    return _play(messages, start_check, output_dir).read(monitoring.FINDINGS)
+    return _play(messages, start_check, output_dir).read(monitoring.FINDINGS).drop("topic")
 
 
 def stream_feed_health(

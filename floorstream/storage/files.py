@@ -23,6 +23,11 @@ class Folder:
         """Whether the file exists."""
         return self._file_system.exists(self._child(name))
 
+    def names(self) -> list[str]:
+        """What the folder holds, in alphabetical order."""
+        entries = self._file_system.listStatus(self._path)
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def read(self, name: str) -> str:
         """The file's text."""
         stream = self._file_system.open(self._child(name))

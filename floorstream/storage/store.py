@@ -5,7 +5,7 @@ to a new folder (a *segment*), and a small commit file, published last, lists th
 up each table::
 
     <root>/_commits/0000000007.json
-    <root>/<table>/segment=<commit>-<write>-<random>/...parquet
+    <root>/<table>/segment=<commit>-<write>-<random>[/partition=<number>]/...parquet
 
 Readers see only what the newest commit lists. One job writes to a store at a time. All reading,
 merging and writing of rows is ordinary Spark work; this module only keeps the list of folders.
@@ -13,46 +13,69 @@ merging and writing of rows is ordinary Spark work; this module only keeps the l
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Container, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from floorstream.functions.times import DAY, period_number
 from floorstream.storage.files import Folder
-from floorstream.storage.scratch import write_parquet
+from floorstream.storage.scratch import SMALL_ROW_GROUPS
 
 # When batches have added more segments than this to a table, they are merged. Jobs read their
 # keyed tables in every batch, so those are merged sooner.
 MAX_SMALL_SEGMENTS = 100
 MAX_KEYED_SEGMENTS = 16
 
+# The partition of the rows without a time. It comes after those of all days.
+UNTIMED = 2**31 - 1
+
 _MERGED = "-merged"
 
+Partitioning = Callable[[], Column]
+
+
+def by_day(time: str) -> Partitioning:
+    """Partitions by the number of an instant's UTC day since 1970."""
+    return lambda: F.coalesce(period_number(time, DAY), F.lit(UNTIMED))
+
+
+def by_hash(key: str, partitions: int = 16) -> Partitioning:
+    """Partitions that each hold all rows of some keys."""
+    return lambda: F.pmod(F.xxhash64(key), partitions)
+
 
 @dataclass(frozen=True)
 class Table:
     """A table's name and columns.
 
-    A table with a ``key`` holds one row per key: the one with the greatest ``precedence``, which
-    by default is the one written last. ``day`` names a date column, never null, by which the
-    files are divided.
+    A table with a ``key`` holds one row per key: of those with the greatest ``precedence``, the one
+    written last. ``partitioning`` derives from each row the number of its folder, and ``order``
+    sorts the files, so that filters can skip most of each.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
-    precedence: str = "segment"
-    day: str | None = None
+    precedence: tuple[str, ...] = ()
+    partitioning: Partitioning | None = None
+    order: tuple[str, ...] = ()
 
     @cached_property
     def columns(self) -> list[str]:
         """The column names, in order."""
         return StructType.fromDDL(self.schema).fieldNames()
 
+    def partition(self) -> Column:
+        """Each row's partition; an undivided table has just one."""
+        number = self.partitioning() if self.partitioning else F.lit(0)
+        return number.cast("int").alias("partition")
+
 
 class Snapshot:
     """The tables as of one commit. ``progress`` is the last streaming batch that they include."""
@@ -64,34 +87,49 @@ class Snapshot:
         self.segments: dict[str, list[str]] = commit.get("segments", {})
         self.progress: dict | None = commit.get("progress")
 
-    def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        table: Table,
+        matching: DataFrame | None = None,
+        partitions: Container[int] | None = None,
+    ) -> DataFrame:
         """A table's rows; with ``matching``, those equal to one of its rows in all its columns.
 
-        ``matching`` must include the table's day column, if it has one, and only the files of its
-        days are opened. For a keyed table it must consist of key columns.
+        Only the folders of the given ``partitions`` are listed and opened. They default to those of
+        the matching rows, which then need the columns that the partitioning reads. For a keyed
+        table, ``matching`` must consist of key columns.
         """
-        segments = self.segments.get(table.name)
-        if not segments:
+        folders = self.segments.get(table.name, [])
+        if table.partitioning and matching is not None and partitions is None:
+            partitions = self.partitions_among(table, matching.select(table.partition()))
+        if partitions is not None:
+            folders = [folder for folder in folders if _partition_of(folder) in partitions]
+        if not folders:
             # The filter lets Spark plan away whatever is joined to an empty table.
             return self.spark.createDataFrame([], table.schema).where(F.lit(False))
-        rows = self._scan(table, segments)
+        rows = self._scan(table, folders)
         if matching is not None:
-            if table.day:
-                rows = _on_days_of(matching, rows, table.day)
             rows = rows.join(matching, matching.columns, "left_semi")
-        if table.key:
-            rows = (_newest(rows, table) if len(segments) > 1 else rows).where("deleted IS NULL")
-        return rows.select(*table.columns)
+        if table.key and len(set(map(_partition_of, folders))) < len(folders):
+            rows = _newest(rows, table)
+        return (rows.where("deleted IS NULL") if table.key else rows).select(*table.columns)
+
+    def partitions_among(self, table: Table, numbers: DataFrame) -> set[int]:
+        """The table's partitions that occur in a column. There are no more than it has folders."""
+        known = np.unique([_partition_of(folder) for folder in self.segments.get(table.name, [])])
+        if not len(known):
+            return set()
+        distinct = numbers.toDF("partition").distinct()
+        found = distinct.where(F.array_contains(F.lit(known), F.col("partition"))).collect()
+        return {row.partition for row in found}
 
-    def _scan(self, table: Table, segments: list[str]) -> DataFrame:
-        return (
-            self.spark.read.schema(f"{table.schema}, deleted boolean, segment string")
-            .option("basePath", f"{self.root}/{table.name}")
-            .parquet(*(self._folder(table, segment) for segment in segments))
-        )
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        columns = f"{table.schema}, deleted boolean, segment string, partition int"
+        reader = self.spark.read.schema(columns).option("basePath", f"{self.root}/{table.name}")
+        return reader.parquet(*(self._path(table, folder) for folder in folders))
 
-    def _folder(self, table: Table, segment: str) -> str:
-        return f"{self.root}/{table.name}/segment={segment}"
+    def _path(self, table: Table, folder: str) -> str:
+        return f"{self.root}/{table.name}/segment={folder}"
 
 
 class Transaction(Snapshot):
@@ -101,50 +139,65 @@ class Transaction(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
-        self._add(table, rows.select(*table.columns))
+        self._add(table, _stored(rows, table))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make these rows the whole table. They may be computed from the table itself."""
-        self.segments[table.name] = [self._write(table, rows.select(*table.columns), _MERGED)]
+        self.segments[table.name] = self._write(table, _stored(rows, table), _MERGED)
 
     def upsert(self, table: Table, rows: DataFrame, replacing: DataFrame | None = None) -> None:
-        """Write rows with distinct keys; keys found only in ``replacing`` leave the table."""
-        rows = rows.select(*table.columns)
+        """Write rows with distinct keys; keys found only in ``replacing`` leave the table.
+
+        A row that moves to another partition must be in ``replacing`` as it was before.
+        """
+        rows = _stored(rows, table)
         if replacing is not None:
-            gone = replacing.select(*table.key).join(rows, list(table.key), "left_anti")
-            gone = gone.withColumn("deleted", F.lit(True))
+            places = replacing.select(*table.key, table.partition())
+            gone = places.join(rows, places.columns, "left_anti").withColumn("deleted", F.lit(True))
             rows = rows.unionByName(gone, allowMissingColumns=True)
         self._add(table, rows)
 
     def compact(self, table: Table) -> None:
         """Merge a table's small segments into well-sized files, which keeps reading it cheap.
 
-        A keyed table is rewritten whole, to shed its replaced rows. In any other table, such as a
-        history, a row is rewritten only this once.
+        In a keyed table, the partitions that they touch are rewritten, to shed replaced rows. In
+        any other table, such as a history, a row is rewritten only this once.
         """
-        small = self._small_segments(table)
-        if len(small) < 2:
+        folders = self.segments.get(table.name, [])
+        if _small_segments(folders) < 2:
             return
+        replaced = set(filter(_is_small, folders))
         if table.key:
-            self.replace(table, self.read(table).hint("rebalance"))
+            touched = set(map(_partition_of, replaced))
+            replaced = {folder for folder in folders if _partition_of(folder) in touched}
+            rows = self.read(table, partitions=touched)
         else:
-            rows = self._scan(table, small).select(*table.columns).hint("rebalance")
-            self.segments[table.name][-len(small) :] = [self._write(table, rows, _MERGED)]
-
-    def _small_segments(self, table: Table) -> list[str]:
-        return [name for name in self.segments.get(table.name, []) if not name.endswith(_MERGED)]
+            rows = self._scan(table, sorted(replaced))
+        rows = _stored(rows if table.partitioning else rows.hint("rebalance"), table)
+        kept = [folder for folder in folders if folder not in replaced]
+        self.segments[table.name] = kept + self._write(table, rows, _MERGED)
 
     def _add(self, table: Table, rows: DataFrame) -> None:
-        self.segments.setdefault(table.name, []).append(self._write(table, rows))
-        limit = MAX_KEYED_SEGMENTS if table.key else MAX_SMALL_SEGMENTS
-        if len(self._small_segments(table)) > limit:
+        folders = self.segments.setdefault(table.name, [])
+        folders += self._write(table, rows)
+        if _small_segments(folders) > (MAX_KEYED_SEGMENTS if table.key else MAX_SMALL_SEGMENTS):
             self.compact(table)
 
-    def _write(self, table: Table, rows: DataFrame, suffix: str = "") -> str:
+    def _write(self, table: Table, rows: DataFrame, suffix: str = "") -> list[str]:
+        """Write a new segment, and return its folders."""
         self.writes += 1
         segment = f"{self.version:010d}-{self.writes:03d}-{uuid.uuid4().hex[:12]}{suffix}"
-        write_parquet(rows, self._folder(table, segment), [table.day] if table.day else [])
-        return segment
+        path = self._path(table, segment)
+        if not table.partitioning:
+            in_order = rows.sortWithinPartitions(*table.order) if table.order else rows
+            in_order.drop("partition").write.options(**SMALL_ROW_GROUPS).parquet(path)
+            return [segment]
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        gathered = rows.hint("rebalance", "partition")
+        in_order = gathered.sortWithinPartitions("partition", *table.order)
+        in_order.write.options(**SMALL_ROW_GROUPS).partitionBy("partition").parquet(path)
+        names = Folder(self.spark, path).names()
+        return [f"{segment}/{name}" for name in names if name.startswith("partition=")]
 
 
 class TableStore:
@@ -187,16 +240,28 @@ class TableStore:
         return version, json.loads(self._commits.read(_commit_name(version)))
 
 
+def _stored(rows: DataFrame, table: Table) -> DataFrame:
+    return rows.select(*table.columns, table.partition())
+
+
 def _newest(rows: DataFrame, table: Table) -> DataFrame:
-    values = F.struct(*(name for name in rows.columns if name not in table.key))
-    newest = rows.groupBy(*table.key).agg(F.max_by(values, table.precedence).alias("newest"))
-    return newest.select(*table.key, "newest.*")
+    """Each column is its own aggregate, which lets Spark drop those that nobody reads."""
+    place = [*table.key, "partition"]
+    values = (name for name in rows.columns if name not in place)
+    newest = (F.max_by(name, F.struct(*table.precedence, "segment")).alias(name) for name in values)
+    return rows.groupBy(*place).agg(*newest)
+
+
+def _partition_of(folder: str) -> int:
+    return int(folder.partition("/partition=")[2] or 0)
+
+
+def _is_small(folder: str) -> bool:
+    return _MERGED not in folder
 
 
-def _on_days_of(wanted: DataFrame, rows: DataFrame, day: str) -> DataFrame:
-    """Keep the rows of the days that occur in ``wanted``, a list that the calendar keeps short."""
-    days = wanted.select(F.unix_date(day)).distinct().collect()
-    return rows.where(F.unix_date(day).isin([number for (number,) in days]))
+def _small_segments(folders: list[str]) -> int:
+    return len({folder.partition("/")[0] for folder in folders if _is_small(folder)})
 
 
 def _commit_name(version: int) -> str:

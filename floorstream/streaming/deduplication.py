@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from floorstream import schema
-from floorstream.functions.times import utc_date
 from floorstream.operators.frames import (
     COPY_KEY,
     check_messages,
@@ -14,13 +13,13 @@ from floorstream.operators.frames import (
 )
 from floorstream.operators.parsing import accepted
 from floorstream.storage.scratch import cached
-from floorstream.storage.store import Table, TableStore, Transaction
+from floorstream.storage.store import Table, TableStore, Transaction, by_day
 from floorstream.streaming.runner import commit_each_batch
 
 UNIQUE_FRAMES = Table(
     "unique_frames",
-    f"{schema.FRAME}, location_id string, floor_id string, camera_id string, frame_day date",
-    day="frame_day",
+    f"{schema.FRAME}, location_id string, floor_id string, camera_id string",
+    partitioning=by_day("frame_time"),
 )
 SET_ASIDE = Table("set_aside", schema.QUARANTINE)
 
@@ -39,8 +38,8 @@ def start_deduplication(
 
 def _update(messages: DataFrame, changes: Transaction) -> None:
     with cached(require_identity(check_messages(messages)).drop("value")) as checked:
-        frames = accepted(checked).withColumn("frame_day", utc_date("frame_time"))
-        keys = frames.select("frame_day", *COPY_KEY).distinct()
+        frames = accepted(checked)
+        keys = frames.select(*COPY_KEY).distinct()
         passed = changes.read(UNIQUE_FRAMES, matching=keys)
         changes.append(UNIQUE_FRAMES, first_copies(frames).join(passed, keys.columns, "left_anti"))
         changes.append(SET_ASIDE, quarantine(checked))

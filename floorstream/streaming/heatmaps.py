@@ -10,7 +10,7 @@ from floorstream.functions.times import DAY, HOUR, micros_between, period_start
 from floorstream.operators.frames import points, valid_messages
 from floorstream.operators.heatmaps import CELL, cell_counts
 from floorstream.storage.scratch import materialize
-from floorstream.storage.store import Table, TableStore, Transaction
+from floorstream.storage.store import Table, TableStore, Transaction, by_hash
 from floorstream.streaming.runner import commit_each_batch
 
 HALF_LIFE = HOUR
@@ -22,12 +22,14 @@ LIVE_HEATMAP = Table(
     """floor_id string, cell_x bigint, cell_y bigint,
        points bigint, last_seen timestamp, heat double""",
     key=CELL,
+    partitioning=by_hash("floor_id"),
 )
 CELL_COUNTERS = Table(
     "cell_counters",
     """floor_id string, floor_points bigint,
        counters array<struct<cell_x: bigint, cell_y: bigint, points: bigint>>""",
     key=("floor_id",),
+    partitioning=by_hash("floor_id"),
 )
 
 

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from floorstream.distributed.intervals import merge_intervals
-from floorstream.functions.times import HOUR, MINUTE, period_start
+from floorstream.functions.times import DAY, HOUR, MINUTE, period_start
 from floorstream.operators.frames import arrival_delay, check_messages, valid_frames, valid_messages
 from floorstream.operators.parsing import CORRUPT, EMPTY
 from floorstream.operators.stored import registry_findings
 from floorstream.storage.scratch import materialize
-from floorstream.storage.store import Table, TableStore, Transaction
-from floorstream.streaming.runner import commit_each_batch, upsert_each_batch
+from floorstream.storage.store import UNTIMED, Table, TableStore, Transaction, by_day
+from floorstream.streaming.runner import commit_each_batch
 
 MAX_SILENCE = 6 * HOUR
 MAX_DELAY = MINUTE
@@ -24,10 +24,12 @@ FEED_HEALTH = Table(
        empty_messages bigint, corrupt_messages bigint, invalid_frames bigint, valid_frames bigint,
        untimed_frames bigint, late_frames bigint, future_frames bigint""",
     key=("topic", "hour_start"),
+    partitioning=by_day("hour_start"),
 )
+# A broker numbers messages within each topic, so both together name one.
 FINDINGS = Table(
     "registry_findings",
-    """message_id bigint, camera_id string, floor_id string, frame_time timestamp,
+    """topic string, message_id bigint, camera_id string, floor_id string, frame_time timestamp,
        finding string, stored_floor_id string""",
 )
 ALERTS = Table(
@@ -35,12 +37,14 @@ ALERTS = Table(
     """camera_id string, silent_since timestamp, resumed_at timestamp,
        silence_us bigint, status string""",
     key=("camera_id", "silent_since"),
+    partitioning=by_day("resumed_at"),
 )
 # The spells in which a camera was heard without a long pause; the alerts are the gaps between them.
 SPELLS = Table(
     "heard_spells",
     "camera_id string, started_at timestamp, ended_at timestamp, resumed_at timestamp",
     key=("camera_id", "started_at"),
+    partitioning=by_day("resumed_at"),
 )
 CLOCK = Table("arrival_clock", "newest_micros bigint")
 
@@ -48,28 +52,8 @@ CLOCK = Table("arrival_clock", "newest_micros bigint")
 def start_feed_health(
     messages: DataFrame, store: TableStore, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Maintain :data:`FEED_HEALTH`: volume, bad messages and lateness per server and arrival hour.
-
-    The state is a few counters per server and hour, so Spark's own streaming aggregation keeps it.
-    """
-    reason, is_valid = F.col("reason"), F.isnull("reason")
-    delay = arrival_delay()
-    metrics = (
-        check_messages(messages)
-        .groupBy("topic", period_start("received_at", HOUR).alias("hour_start"))
-        .agg(
-            F.count("*").alias("messages"),
-            F.sum("payload_bytes").alias("payload_bytes"),
-            F.count_if(reason == EMPTY).alias("empty_messages"),
-            F.count_if(reason == CORRUPT).alias("corrupt_messages"),
-            F.count_if(~reason.isin(EMPTY, CORRUPT)).alias("invalid_frames"),
-            F.count_if(is_valid).alias("valid_frames"),
-            F.count_if(is_valid & F.isnull("frame_time")).alias("untimed_frames"),
-            F.count_if(is_valid & (delay > MAX_DELAY)).alias("late_frames"),
-            F.count_if(is_valid & (delay < -MAX_DELAY)).alias("future_frames"),
-        )
-    )
-    return upsert_each_batch(metrics, FEED_HEALTH, store, checkpoint, interval)
+    """Maintain :data:`FEED_HEALTH`: volume, bad messages and lateness by server and hour."""
+    return commit_each_batch(messages, _update_health, store, checkpoint, interval)
 
 
 def start_registry_check(
@@ -97,6 +81,29 @@ def start_silence_alerts(
     return commit_each_batch(frames, _update_alerts, store, checkpoint, interval)
 
 
+def _update_health(messages: DataFrame, changes: Transaction) -> None:
+    reason, is_valid, delay = F.col("reason"), F.isnull("reason"), arrival_delay()
+    metrics = {
+        "messages": F.count("*"),
+        "payload_bytes": F.sum("payload_bytes"),
+        "empty_messages": F.count_if(reason == EMPTY),
+        "corrupt_messages": F.count_if(reason == CORRUPT),
+        "invalid_frames": F.count_if(~reason.isin(EMPTY, CORRUPT)),
+        "valid_frames": F.count_if(is_valid),
+        "untimed_frames": F.count_if(is_valid & F.isnull("frame_time")),
+        "late_frames": F.count_if(is_valid & (delay > MAX_DELAY)),
+        "future_frames": F.count_if(is_valid & (delay < -MAX_DELAY)),
+    }
+    arrived = materialize(
+        check_messages(messages)
+        .groupBy("topic", period_start("received_at", HOUR).alias("hour_start"))
+        .agg(*(metric.alias(name) for name, metric in metrics.items()))
+    )
+    known = changes.read(FEED_HEALTH, matching=arrived.select(*FEED_HEALTH.key))
+    hours = arrived.unionByName(known).groupBy(*FEED_HEALTH.key)
+    changes.upsert(FEED_HEALTH, hours.agg(*(F.sum(name).alias(name) for name in metrics)))
+
+
 def _update_findings(
     floors: DataFrame, cameras: DataFrame, messages: DataFrame, changes: Transaction
 ) -> None:
@@ -114,7 +121,8 @@ def _update_alerts(frames: DataFrame, changes: Transaction) -> None:
         return
     # A silence that had ended before everything in this batch is final.
     silent_until = F.coalesce(F.unix_micros("resumed_at"), F.lit(now))
-    reopened = materialize(changes.read(SPELLS).where(silent_until >= oldest))
+    recent = changes.read(SPELLS, partitions=range(oldest // DAY, UNTIMED + 1))
+    reopened = materialize(recent.where(silent_until >= oldest))
     heard = valid_frames(frames).selectExpr(
         "camera_id", "received_at AS started_at", "received_at AS ended_at"
     )

@@ -1,53 +1,56 @@
-"""Each floor's load and periods of use, which late frames correct, and alerts about crowds."""
+"""Each floor's load and periods of use, which late frames correct."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from floorstream.distributed.intervals import merge_intervals, slot_of
-from floorstream.functions.times import HOUR, MINUTE, SECOND, period_number, shifted, utc_date
-from floorstream.operators.frames import VIEW, arrival_delay, timed_frames
-from floorstream.operators.occupancy import CROWD, MIN_CROWDED_FRAMES
+from floorstream.functions.times import DAY, HOUR, SECOND, micros_between, period_number, shifted
+from floorstream.operators.frames import VIEW, timed_frames
 from floorstream.storage.scratch import materialize
-from floorstream.storage.store import Table, TableStore, Transaction
-from floorstream.streaming.runner import commit_each_batch, upsert_each_batch
+from floorstream.storage.store import UNTIMED, Table, TableStore, Transaction, by_day
+from floorstream.streaming.runner import commit_each_batch
 
 WINDOW_LENGTH = "15 minutes"
 WINDOW_SLIDE = "5 minutes"
 MAX_SESSION_PAUSE = 30 * SECOND
-# A frame that took longer than this to arrive no longer shows the present.
-MAX_ALERT_DELAY = MINUTE
 
-_WINDOW = ("day", "floor_id", "window_start", "window_end")
-_WINDOW_COLUMNS = "day date, floor_id string, window_start timestamp, window_end timestamp"
+_WINDOW = ("floor_id", "window_start", "window_end")
+_WINDOW_COLUMNS = "floor_id string, window_start timestamp, window_end timestamp"
+_SESSION = ("floor_id", "started_at", "ended_at")
+_SESSION_COLUMNS = """
+    floor_id string, started_at timestamp, ended_at timestamp, frames bigint, detections bigint"""
+
+
+def _session_partition() -> Column:
+    """Sessions are filed by their first day, except the rare ones that outlast a day."""
+    is_long = micros_between("started_at", "ended_at") > DAY
+    return F.when(is_long, UNTIMED).otherwise(period_number("started_at", DAY))
+
 
 WINDOWS = Table(
     "windows",
     f"""{_WINDOW_COLUMNS},
         frames bigint, cameras bigint, detections bigint, peak_count int, mean_count double""",
     key=_WINDOW,
-    day="day",
+    partitioning=by_day("window_start"),
 )
 # The cameras that each window has counted already.
-WINDOW_CAMERAS = Table("window_cameras", f"{_WINDOW_COLUMNS}, camera_id string", day="day")
-
-_SESSION_COLUMNS = """
-    floor_id string, started_at timestamp, ended_at timestamp, frames bigint, detections bigint"""
-
-SESSIONS = Table("sessions", f"{_SESSION_COLUMNS}, cameras bigint", key=("floor_id", "started_at"))
+WINDOW_CAMERAS = Table(
+    "window_cameras", f"{_WINDOW_COLUMNS}, camera_id string", partitioning=by_day("window_start")
+)
+SESSIONS = Table(
+    "sessions",
+    f"{_SESSION_COLUMNS}, cameras bigint",
+    key=("floor_id", "started_at"),
+    partitioning=_session_partition,
+)
 # Each camera's part in each session, from which merged sessions are counted anew.
 SESSION_PARTS = Table(
     "session_parts",
-    f"{_SESSION_COLUMNS}, camera_id string, day date",
-    key=("day", "floor_id", "started_at", "camera_id"),
-    day="day",
-)
-
-CROWD_ALERTS = Table(
-    "crowd_alerts",
-    """floor_id string, camera_id string, minute_start timestamp,
-       crowded_frames bigint, peak_count int""",
-    key=(*VIEW, "minute_start"),
+    f"{_SESSION_COLUMNS}, camera_id string",
+    key=(*_SESSION, "camera_id"),
+    partitioning=_session_partition,
 )
 
 
@@ -68,27 +71,6 @@ def start_activity_sessions(
     return commit_each_batch(frames, _update_sessions, store, checkpoint, interval)
 
 
-def start_crowd_alerts(
-    frames: DataFrame, store: TableStore, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
-    """Maintain :data:`CROWD_ALERTS`: the minutes in which several fresh frames show a crowd.
-
-    Minutes go by the broker's clock, which can be trusted with a watermark. Spark therefore keeps
-    only the last hour in its state, and the stream must come roughly in order of arrival.
-    """
-    alerts = (
-        timed_frames(frames)
-        .where((F.col("object_count") >= CROWD) & (arrival_delay() <= MAX_ALERT_DELAY))
-        .select(*VIEW, "received_at", "object_count")
-        .withWatermark("received_at", "1 hour")
-        .groupBy(*VIEW, F.window("received_at", "1 minute"))
-        .agg(F.count("*").alias("crowded_frames"), F.max("object_count").alias("peak_count"))
-        .where(F.col("crowded_frames") >= MIN_CROWDED_FRAMES)
-        .withColumn("minute_start", F.col("window.start"))
-    )
-    return upsert_each_batch(alerts, CROWD_ALERTS, store, checkpoint, interval)
-
-
 def _update_windows(frames: DataFrame, changes: Transaction) -> None:
     key = [*_WINDOW, "camera_id"]
     arrived = materialize(
@@ -100,7 +82,6 @@ def _update_windows(frames: DataFrame, changes: Transaction) -> None:
             F.max("object_count").alias("peak_count"),
         )
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-        .withColumn("day", utc_date("window_start"))
         .drop("window")
     )
     counted = changes.read(WINDOW_CAMERAS, matching=arrived.select(*key))
@@ -123,7 +104,6 @@ def _update_windows(frames: DataFrame, changes: Transaction) -> None:
 
 
 def _update_sessions(frames: DataFrame, changes: Transaction) -> None:
-    start_day = utc_date("started_at").alias("day")
     totals = (F.sum("frames").alias("frames"), F.sum("detections").alias("detections"))
     bursts = materialize(
         timed_frames(frames)
@@ -137,19 +117,18 @@ def _update_sessions(frames: DataFrame, changes: Transaction) -> None:
         )
         .drop("slot")
     )
-    nearby = _sessions_near(bursts, changes).select("floor_id", "started_at", start_day)
+    nearby = materialize(_sessions_near(bursts, changes).select(*_SESSION).distinct())
     reopened = materialize(changes.read(SESSION_PARTS, matching=nearby))
-    pieces = bursts.unionByName(reopened.drop("day"))
-    session = ("floor_id", "started_at", "ended_at")
+    pieces = bursts.unionByName(reopened)
     parts = materialize(
         pieces.select(*VIEW, slot_of("started_at", MAX_SESSION_PAUSE), "frames", "detections")
         .join(merge_intervals(pieces, "floor_id", MAX_SESSION_PAUSE), ["floor_id", "slot"])
-        .groupBy(*session, start_day, "camera_id")
+        .groupBy(*_SESSION, "camera_id")
         .agg(*totals)
     )
-    sessions = parts.groupBy(*session).agg(*totals, F.count("*").alias("cameras"))
+    sessions = parts.groupBy(*_SESSION).agg(*totals, F.count("*").alias("cameras"))
     changes.upsert(SESSION_PARTS, parts, replacing=reopened)
-    changes.upsert(SESSIONS, sessions, replacing=reopened.select(*SESSIONS.key).distinct())
+    changes.upsert(SESSIONS, sessions, replacing=nearby)
 
 
 def _sessions_near(bursts: DataFrame, changes: Transaction) -> DataFrame:
@@ -157,8 +136,12 @@ def _sessions_near(bursts: DataFrame, changes: Transaction) -> DataFrame:
     first_hour = period_number(shifted("started_at", -MAX_SESSION_PAUSE), HOUR)
     last_hour = period_number(shifted("ended_at", MAX_SESSION_PAUSE), HOUR)
     news = bursts.select("floor_id", period_number("started_at", HOUR).alias("hour")).distinct()
+    first_day = period_number(shifted("started_at", -DAY - MAX_SESSION_PAUSE), DAY)
+    last_day = period_number(shifted("ended_at", MAX_SESSION_PAUSE), DAY)
+    days = bursts.select(F.explode(F.sequence(first_day, last_day)))
+    in_reach = changes.partitions_among(SESSIONS, days) | {UNTIMED}
     return (
-        changes.read(SESSIONS, matching=bursts.select("floor_id").distinct())
+        changes.read(SESSIONS, bursts.select("floor_id").distinct(), in_reach)
         .withColumn("hour", F.explode(F.sequence(first_hour, last_hour)))
         .join(news, ["floor_id", "hour"], "left_semi")
     )

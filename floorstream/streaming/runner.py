@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from floorstream.storage.files import Folder
-from floorstream.storage.store import Table, TableStore, Transaction
+from floorstream.storage.store import TableStore, Transaction
 
 Update = Callable[[DataFrame, Transaction], None]
 
@@ -24,7 +24,6 @@ def commit_each_batch(
     store: TableStore,
     checkpoint: str,
     interval: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Run ``update`` on every batch, in a transaction that also records the batch's number.
 
@@ -39,23 +38,9 @@ def commit_each_batch(
         if done["stream_id"] != stream_id:
             raise ValueError(f"{store.root} was filled from another checkpoint than {checkpoint}.")
         if batch_id <= done["batch_id"]:
-            # Stateful operators save their state only when their output is consumed.
-            batch.write.format("noop").mode("append").save()
             return
         with store.transaction() as changes:
             update(batch, changes)
             changes.progress = {"stream_id": stream_id, "batch_id": batch_id}
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
-    return start(writer, checkpoint, interval)
-
-
-def upsert_each_batch(
-    aggregate: DataFrame, table: Table, store: TableStore, checkpoint: str, interval: str | None
-) -> StreamingQuery:
-    """Keep a keyed table equal to a streaming aggregate, by writing the rows that change."""
-
-    def update(changed: DataFrame, changes: Transaction) -> None:
-        changes.upsert(table, changed)
-
-    return commit_each_batch(aggregate, update, store, checkpoint, interval, output_mode="update")
+    return start(stream.writeStream.foreachBatch(apply), checkpoint, interval)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from floorstream.distributed.proximity import near_pairs
-from floorstream.functions.times import MILLISECOND, MINUTE, utc_date
+from floorstream.functions.times import DAY, MILLISECOND, MINUTE, floor_div
 from floorstream.operators.frames import timed_frames
 from floorstream.storage.scratch import materialize
 from floorstream.storage.store import Table, TableStore, Transaction
@@ -25,8 +25,9 @@ FRAME_PAIRS = Table(
 ARRIVALS = Table(
     "arrivals",
     """floor_id string, camera_id string, record_id bigint, object_count int,
-       taken bigint, arrived bigint, day date""",
-    day="day",
+       taken bigint, arrived bigint""",
+    partitioning=lambda: floor_div(F.col("arrived"), DAY),
+    order=("arrived",),
 )
 
 
@@ -50,17 +51,15 @@ def _update(frames: DataFrame, changes: Transaction) -> None:
             "object_count",
             F.unix_micros("frame_time").alias("taken"),
             F.unix_micros("received_at").alias("arrived"),
-            utc_date("received_at").alias("day"),
             F.lit(True).alias("is_fresh"),
         )
     )
     span = fresh.agg(F.min("arrived") - MAX_WAIT, F.max("arrived") + MAX_WAIT).first()
     if None in span:
         return
-    days = (utc_date(F.timestamp_micros(F.lit(micros))) for micros in span)
     waiting = (
-        changes.read(ARRIVALS)
-        .where(F.col("day").between(*days) & F.col("arrived").between(*span))
+        changes.read(ARRIVALS, partitions=range(span[0] // DAY, span[1] // DAY + 1))
+        .where(F.col("arrived").between(*span))
         .withColumn("is_fresh", F.lit(False))
     )
     reach, other_cameras = {"taken": MAX_OFFSET, "arrived": MAX_WAIT}, ("camera_id", operator.ne)

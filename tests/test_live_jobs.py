@@ -1,14 +1,28 @@
 """What the live tables show between batches. Each batch is a new run from the checkpoint."""
 
 from collections import Counter
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
+
+import pytest
+from pyspark.sql import functions as F
 
 from floorstream.plans.live import queries
-from floorstream.streaming import deduplication, heatmaps, monitoring, occupancy, synchronisation
+from floorstream.storage import store as store_module
+from floorstream.streaming import (
+    crowds,
+    deduplication,
+    heatmaps,
+    monitoring,
+    occupancy,
+    synchronisation,
+)
 from tests.support.builders import (
     at,
     camera_id,
     detection,
+    floor_id,
     frame,
     frames_table,
     messages_table,
@@ -17,7 +31,8 @@ from tests.support.builders import (
 from tests.support.comparison import assert_same_rows, grouped, term_rows
 
 HOUR = 3_600
-YEAR = 365 * 24 * HOUR
+DAY = 24 * HOUR
+YEAR = 365 * DAY
 
 
 def test_each_recorded_frame_is_passed_on_as_one_of_its_copies(spark, data_dir, database):
@@ -113,3 +128,65 @@ def test_frames_of_different_batches_pair_once(spark, store, feed):
     job.send(frames_table(spark, later, first_id=2))
     pairs = store.read(synchronisation.FRAME_PAIRS)
     assert_same_rows(pairs.select("record_id_a", "record_id_b", "offset_us"), [(2, 0, 50_000)])
+
+
+def test_crowd_alerts_go_by_each_cameras_usual_delay(spark, store, feed):
+    def seen(camera, arrival, delay, people=5):
+        objects, arrivals = [detection()] * people, range(arrival, arrival + 3)
+        return [frame(time - delay, objects, camera, received_at=at(time)) for time in arrivals]
+
+    job, ahead = feed(crowds.start_crowd_alerts), -21 * DAY
+    slow_clock, fast_clock = seen(1, 0, 90), seen(2, 0, ahead, people=0)
+    job.send(frames_table(spark, [*slow_clock, *fast_clock, *seen(3, 0, 1)[:2]]))
+    late_clip, live = seen(2, 120, ahead + 2 * DAY), seen(2, 5 * HOUR, ahead + 5)
+    job.send(frames_table(spark, [*late_clip, *live, *seen(1, 5 * HOUR, DAY)], first_id=10))
+    job.send(frames_table(spark, seen(3, 0, 1)[2:], first_id=20))
+    alerts = store.read(crowds.CROWD_ALERTS).select("camera_id", "minute_start", "crowded_frames")
+    expected = [(1, 0), (2, 5 * HOUR), (3, 0)]
+    assert_same_rows(alerts, [(camera_id(camera), at(minute), 3) for camera, minute in expected])
+
+
+def test_a_session_that_outlasts_a_day_is_still_extended(spark, store, feed):
+    job, seen = feed(occupancy.start_activity_sessions), [detection()]
+    job.send(frames_table(spark, [frame(seconds, seen) for seconds in range(0, 3 * DAY, 30)]))
+    job.send(frames_table(spark, [frame(3 * DAY, seen)], first_id=10_000))
+    sessions = store.read(occupancy.SESSIONS).select("started_at", "ended_at")
+    assert_same_rows(sessions, [(at(0), at(3 * DAY))])
+
+
+@pytest.mark.parametrize(
+    "start_job, table",
+    [
+        (heatmaps.start_live_heatmap, heatmaps.LIVE_HEATMAP),
+        (occupancy.start_activity_sessions, occupancy.SESSIONS),
+        (monitoring.start_silence_alerts, monitoring.SPELLS),
+    ],
+)
+def test_a_batch_spares_unrelated_partitions(spark, store, feed, monkeypatch, start_job, table):
+    def send(frames: list[dict], first_id: int) -> None:
+        if table is heatmaps.LIVE_HEATMAP:
+            job.send(messages_table(spark, map(payload, frames), first_id))
+        else:
+            job.send(frames_table(spark, frames, first_id))
+
+    job, seen = feed(start_job), [detection()]
+    send([frame(day * DAY, seen, n, n) for day in range(0, 40, 4) for n in range(12)], 0)
+    with store.transaction() as changes:
+        changes.replace(table, changes.read(table))
+    on_floor, on_last_day = F.col("floor_id") == floor_id(0), F.col("started_at") >= at(36 * DAY)
+    is_related = on_floor if table is heatmaps.LIVE_HEATMAP else on_last_day
+    (related,) = store.read(table).where(is_related).select(table.partition()).first()
+    files = [Path(urlparse(name).path) for name in store.read(table).inputFiles()]
+    unrelated = {file: file.read_bytes() for file in files if f"={related}/" not in str(file)}
+    rows = store.read(table).count()
+    for file in unrelated:
+        file.write_text("made unreadable for the test")
+
+    monkeypatch.setattr(store_module, "MAX_KEYED_SEGMENTS", 1)
+    for day in (37, 38):
+        send([frame(day * DAY, [detection(day)], 0, 0)], 1_000 + day)
+    for file, content in unrelated.items():
+        file.write_bytes(content)
+    still_listed = {Path(urlparse(name).path) for name in store.read(table).inputFiles()}
+    assert len(unrelated) > 5 and unrelated.keys() <= still_listed
+    assert store.read(table).count() == rows + 2

@@ -1,17 +1,36 @@
 """Tables that change together or not at all, and the folder for intermediate results."""
 
+from pathlib import Path
+from types import SimpleNamespace
+
 import pytest
 
 from floorstream.storage import store as store_module
-from floorstream.storage.scratch import CHECKPOINT_SETTING, new_folder, write_table
-from floorstream.storage.store import Table
-from tests.support.builders import START, table
+from floorstream.storage.scratch import (
+    CHECKPOINT_SETTING,
+    Workspace,
+    new_folder,
+    shared_folder,
+    write_table,
+)
+from floorstream.storage.store import Table, by_day
+from tests.support.builders import at, table
 from tests.support.comparison import assert_same_rows
 
+DAY = 86_400
 COLUMNS = "name string, value int"
 LOG = Table("log", COLUMNS)
 LATEST = Table("latest", COLUMNS, key=("name",))
-DAILY = Table("daily", f"{COLUMNS}, day date", day="day")
+DAILY = Table("daily", f"{COLUMNS}, time timestamp", key=("name",), partitioning=by_day("time"))
+
+
+@pytest.fixture
+def on_days(spark):
+    def build(**days):
+        dated = ({"name": k, "value": n, "time": at(n and n * DAY)} for k, n in days.items())
+        return table(spark, dated, DAILY.schema)
+
+    return build
 
 
 @pytest.fixture
@@ -64,12 +83,42 @@ def test_the_slower_of_two_writers_fails(store, rows):
     assert_same_rows(store.read(LOG), [("fast", 1)])
 
 
-def test_matching_rows_are_looked_up_by_day(spark, store):
-    days = [{"name": "a", "value": n, "day": START.date().replace(day=n)} for n in (1, 2, 3)]
+def test_matching_rows_are_looked_up_in_their_days_alone(store, on_days):
+    with store.transaction() as changes:
+        changes.append(DAILY, on_days(a=1, b=2, c=-30_000, d=None))
+    found = store.snapshot().read(DAILY, matching=on_days(c=-30_000, e=9).drop("value"))
+    assert_same_rows(found.select("name"), [("c",)])
+    assert len(found.inputFiles()) == 1
+
+
+def test_a_row_moves_between_partitions_and_merging_spares_the_others(store, on_days):
+    with store.transaction() as changes:
+        changes.replace(DAILY, on_days(a=1, b=2, c=None))
+    untouched = store.snapshot().segments[DAILY.name][0]
     with store.transaction() as changes:
-        changes.append(DAILY, table(spark, days, DAILY.schema))
-    wanted = table(spark, days[1:2], "name string, day date")
-    assert_same_rows(store.snapshot().read(DAILY, matching=wanted).select("value"), [(2,)])
+        changes.upsert(DAILY, on_days(c=2), replacing=on_days(c=None))
+        changes.upsert(DAILY, on_days(d=2))
+        assert_same_rows(changes.read(DAILY), on_days(a=1, b=2, c=2, d=2))
+        changes.compact(DAILY)
+    assert_same_rows(store.read(DAILY), on_days(a=1, b=2, c=2, d=2))
+    kept, _ = store.snapshot().segments[DAILY.name]
+    assert kept == untouched
+
+
+@pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_workspace_removes_its_own_tables_and_nothing_else(spark, rows):
+    other = write_table(rows(a=1), new_folder(spark, "phases"))
+    with Workspace(spark, "phases") as workspace:
+        written = workspace.table(rows(b=2))
+        assert_same_rows(written, [("b", 2)])
+    assert len(list(Path(shared_folder(spark)).glob("phases-*"))) == 1
+    assert_same_rows(other, [("a", 1)])
 
 
 def test_intermediate_tables_lie_in_the_shared_folder_and_overwrite_nothing(spark, rows):
