@@ -1,6 +1,7 @@
 """Folders of uploaded camera files, each a JSON text of the form ``{"cameras": [frame, ...]}``."""
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Spark lists a folder with a task per subfolder, so uploads are filed on shelves of many each.
@@ -10,15 +11,19 @@ _MIN_SHELVES = 64
 def camera_batch_scan(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file: ``file_id``, ``file_name`` and the whole ``file_text``.
 
-    Files are read in parallel. One under ``file_id=<number>/`` has that id; any other is
-    numbered by a hash of its path. Spark doesn't list files of zero bytes.
+    Files at any depth are read in parallel. One under ``file_id=<number>/`` has that id; any other
+    is numbered by a hash of its path.
     """
-    files = spark.read.schema("value string").text(folder, wholetext=True)
-    path = F.col("_metadata.file_path")
-    file_id = F.col("file_id") if "file_id" in files.columns else F.xxhash64(path)
+    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    # Spark lists files of zero bytes, but gives no row for them. This scan opens no file.
+    sized = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    listed = spark.createDataFrame(pa.table({"path": pa.array(texts.inputFiles(), pa.string())}))
+    empty = listed.select(_name("path")).subtract(sized.select(_name("_metadata.file_path")))
+    files = texts.select(_name("_metadata.file_path"), "value").union(empty.select("*", F.lit("")))
+    number = F.regexp_extract("file_name", r"/file_id=(-?\d+)/", 1).try_cast("bigint")
     return files.select(
-        file_id.cast("bigint").alias("file_id"),
-        path.alias("file_name"),
+        F.coalesce(number, F.xxhash64("file_name")).alias("file_id"),
+        "file_name",
         F.col("value").alias("file_text"),
     )
 
@@ -32,3 +37,8 @@ def unpack_uploads(uploads: DataFrame, folder: str) -> None:
     shelf = F.pmod(F.xxhash64("file_id"), max(tasks, _MIN_SHELVES)).alias("shelf")
     texts = uploads.select(shelf, "file_id", "file_text").repartition(tasks, "shelf")
     texts.write.partitionBy("shelf", "file_id").text(folder)
+
+
+def _name(uri: str) -> Column:
+    """One spelling for an address without a host, which Spark writes with one slash or three."""
+    return F.regexp_replace(uri, r"\A(\w+):///", "$1:/").alias("file_name")
