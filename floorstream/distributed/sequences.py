@@ -1,10 +1,10 @@
 """Look back along ordered sequences without giving any sequence to a single task.
 
 A window partitioned by camera sorts that camera's whole history in one task, and splitting it by
-time fails as soon as a clock freezes. Here the rows are range-partitioned on key *and* order into
-slices of even size, whichever keys or instants are hot. An ordinary window runs within each
-slice. Then the first and last rows of the slices tell each slice what came before it, which is at
-most one row per shuffle partition and therefore safe to broadcast.
+time fails as soon as a clock freezes. Here the rows are cut on key *and* order into many
+slices, whichever keys or instants are hot. An ordinary window runs within each slice, and its
+shuffle is the only one. Then the first and last rows of the slices tell each slice what came before
+it, which is one row for each of a bounded number of slices and therefore safe to broadcast.
 
 Keys must not be null, and the order must be unique within a key. Nulls sort first.
 """
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from floorstream.distributed.lookups import attach
+from floorstream.distributed.slices import with_slice
 from floorstream.functions import ColumnOrName, as_column, is_true, struct_of
 from floorstream.functions.times import floor_div
 from floorstream.storage.scratch import materialize
@@ -136,7 +137,7 @@ def _fold_within_slices(
     """Fold within each slice, and mark each key's first and last row there."""
     in_slice = _along([*keys, "_slice"], order)
     earlier = in_slice.rowsBetween(Window.unboundedPreceding, -1)
-    sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    sliced = with_slice(rows, F.struct(*keys, *order))
     return sliced.withColumns(
         {
             **{name: fold.aggregate(fold.value).over(earlier) for name, fold in folds.items()},

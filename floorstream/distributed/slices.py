@@ -1,24 +1,46 @@
 """Cut rows into consecutive slices of an order, without moving them."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Every task is sent the boundaries, of which there are fewer than two to this power.
-_SEARCH_STEPS = 16
+from floorstream.storage.scratch import materialize
+
+MIN_SLICE_ROWS = 32
+# Slices vary in size, so each task gets many.
+SLICES_PER_TASK = 16
+# Every task is sent the boundaries.
+MAX_BOUNDARIES = 65_535
 
 
-def with_slice(rows: DataFrame, place: Column, slice_rows: int) -> DataFrame:
+def with_slice(rows: DataFrame, place: Column) -> DataFrame:
     """Add ``_slice``, a number that never falls as ``place`` rises.
 
-    About one place in ``slice_rows`` starts a slice, and fewer once that would give more than
-    65,536 slices. They are chosen by hash, so the slices don't depend on the order of the rows.
+    Boundaries are drawn by a hash of the place, so they don't depend on the order of the rows, and
+    a task that runs again cuts the same slices.
     """
+    drawn = rows.select(place.alias("place")).where(F.xxhash64("place") % MIN_SLICE_ROWS == 0)
+    return cut_at(rows, place, drawn).drop("_boundary")
+
+
+def cut_at(rows: DataFrame, place: Column, candidates: DataFrame) -> DataFrame:
+    """Like :func:`with_slice`, with boundaries drawn from rows whose first column is a ``place``.
+
+    Also adds ``_boundary``: the candidate at which the slice starts, null in the first slice.
+    """
+    candidates = materialize(candidates)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    offered, wanted = candidates.count(), min(SLICES_PER_TASK * tasks, MAX_BOUNDARIES // 2)
+    lot = F.xxhash64("place", F.lit("boundary"))
+    drawn = candidates.where(lot % max(math.ceil(offered / wanted), 1) == 0)
+    most = min(offered, 2 * wanted - 1)
+    listed = F.sort_array(F.collect_list(F.struct("*")))
+    boundaries = materialize(drawn.orderBy(lot).limit(most).agg(listed)).scalar()
+
     placed = rows.withColumns({"_place": place, "_slice": F.lit(0)})
-    lot = F.xxhash64("_place")
-    drawn = placed.select("_place").where(lot % slice_rows == 0).orderBy(lot)
-    boundaries = drawn.limit(2**_SEARCH_STEPS - 1).agg(F.sort_array(F.collect_list("_place")))
-    for step in reversed(range(_SEARCH_STEPS)):
+    for step in reversed(range(most.bit_length())):
         further = F.col("_slice") + 2**step
-        reached = F.get(boundaries.scalar(), further - 1) <= F.col("_place")
+        reached = F.get(boundaries, further - 1)["place"] <= F.col("_place")
         placed = placed.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-    return placed.drop("_place")
+    return placed.withColumn("_boundary", F.get(boundaries, F.col("_slice") - 1)).drop("_place")

@@ -7,10 +7,11 @@ of bounded size, because a busy floor's history would outgrow any single row.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorstream.distributed.sequences import Order, rows_before, scan
+from floorstream.distributed.slices import cut_at
 from floorstream.functions import struct_of
 from floorstream.functions.times import utc_date, utc_hour
 from floorstream.operators.frames import FRAME_ORDER
@@ -18,6 +19,8 @@ from floorstream.operators.frames import FRAME_ORDER
 EVENTS_PER_PAGE = 500
 ENTRIES_PER_PART = 100_000
 
+_ORDERED_BY = ("stored_index", *FRAME_ORDER)
+
 
 def heatmap_points(frames: DataFrame) -> DataFrame:
     """Add ``coordinates``: the world position of every detection, in order and of any class."""
@@ -70,30 +73,28 @@ def number_history(history: DataFrame, *keys: str) -> DataFrame:
     return scan(history, keys, _history_order(), position=rows_before())
 
 
-def floor_heatmap_history(entries: DataFrame, part_size: int = ENTRIES_PER_PART) -> DataFrame:
+def floor_heatmap_history(entries: DataFrame, part_size: int | None = None) -> DataFrame:
     """Nest floor entries as ``heatmap_datapoints``, one document per floor and ``bucket``.
 
     The bucket is the UTC hour, like ``2024-03-04T09``, or ``untimed``. A frozen or missing clock
-    can put any number of frames in one bucket, so a document that outgrows ``part_size`` entries
-    goes on in further rows, numbered by ``part``.
+    can put any number of frames in one bucket. For a sink that limits the size of documents, give
+    a ``part_size``: after so many entries, a document then goes on in a further ``part``.
     """
     day, hour = utc_date("frame_time").cast("string"), utc_hour("frame_time").cast("string")
     bucket = F.coalesce(F.concat(day, F.lit("T"), F.lpad(hour, 2, "0")), F.lit("untimed"))
     key, bucketed = ["floor_id", "bucket"], entries.withColumn("bucket", bucket)
-    # Counting reads only the keys, and nearly always spares the sort that cutting needs.
-    if bucketed.groupBy(*key).count().where(F.col("count") > part_size).isEmpty():
-        parts = bucketed.withColumn("part", F.lit(0))
-    else:
-        parts = _cut(bucketed, key, "part", part_size)
     entry = struct_of(coordinates="coordinates", timestamp="frame_time")
-    return parts.groupBy(*key, "part").agg(_listed_in_order(entry).alias("heatmap_datapoints"))
+    listed = _listed_in_order(entry).alias("heatmap_datapoints")
+    if part_size is None:
+        return bucketed.groupBy(*key).agg(listed)
+    return _nest_in_pieces(bucketed, key, "part", part_size, listed)
 
 
 def camera_event_history(events: DataFrame, page_size: int = EVENTS_PER_PAGE) -> DataFrame:
     """Nest camera events as ``events``, one document per camera and ``page``, across its floors."""
     event = F.struct("frame_id", "version", F.col("frame_time").alias("timestamp"), "objects")
-    pages = _cut(events, ["camera_id"], "page", page_size)
-    return pages.groupBy("camera_id", "page").agg(_listed_in_order(event).alias("events"))
+    listed = _listed_in_order(event).alias("events")
+    return _nest_in_pieces(events, ["camera_id"], "page", page_size, listed)
 
 
 def _not_imported() -> list[Column]:
@@ -106,13 +107,31 @@ def _of_last_frame(*attributes: str) -> Column:
 
 
 def _history_order() -> Order:
-    return (F.isnull("stored_index"), "stored_index", *FRAME_ORDER)
+    return (F.isnull("stored_index"), *_ORDERED_BY)
+
 
+def _nest_in_pieces(
+    history: DataFrame, keys: Sequence[str], piece: str, size: int, listed: Column
+) -> DataFrame:
+    """Aggregate each key's stretches of ``size`` entries, numbered in the column ``piece``.
 
-def _cut(history: DataFrame, keys: Sequence[str], piece: str, size: int) -> DataFrame:
-    """Add a column that numbers each key's stretches of ``size`` entries."""
-    numbered = number_history(history, *keys)
-    return numbered.withColumn(piece, F.floor(F.col("position") / size).cast("int"))
+    Where pieces start is found from the keys alone. The history is then sliced at some of those
+    starts, so that one shuffle serves both to number and to nest its entries.
+    """
+    key, position = F.struct(*keys), F.col("position")
+    place = F.struct(key.alias("key"), *_history_order())
+    numbered = number_history(history.select(*dict.fromkeys([*keys, *_ORDERED_BY])), *keys)
+    starts = numbered.where((position > 0) & (position % size == 0))
+    sliced = cut_at(history, place, starts.select(place.alias("place"), position))
+    continues = F.col("_boundary.place.key") == key
+    in_slice = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*_history_order()))
+    return (
+        sliced.withColumn("before", F.when(continues, F.col("_boundary.position")).otherwise(0))
+        .withColumn(piece, F.floor((F.col("before") + in_slice - 1) / size).cast("int"))
+        .groupBy(*keys, "_slice", piece)
+        .agg(listed)
+        .drop("_slice")
+    )
 
 
 def _listed_in_order(entry: Column) -> Column:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from floorstream.distributed import slices
 from floorstream.session import session_builder
 from floorstream.sources.tables import SCHEMAS, frame_archive
 from floorstream.storage.store import TableStore
@@ -48,8 +49,9 @@ def configure(spark):
 
 
 @pytest.fixture
-def many_tasks(configure):
+def many_tasks(configure, monkeypatch):
     """Keep small tables spread over several tasks, as large ones would be."""
+    monkeypatch.setattr(slices, "MIN_SLICE_ROWS", 2)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
@@ -61,6 +63,8 @@ def store(spark, tmp_path):
 @pytest.fixture(scope="session")
 def recordings():
     """The folder that holds the recorded tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

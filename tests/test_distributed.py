@@ -8,7 +8,7 @@ from statistics import median_low
 import pytest
 from pyspark.sql import functions as F
 
-from floorstream.distributed import components, lookups, sequences
+from floorstream.distributed import components, lookups, matching, proximity, sequences
 from floorstream.distributed.proximity import near_pairs
 from tests.support import brute_force
 from tests.support.builders import table
@@ -83,9 +83,9 @@ def test_the_lower_median_is_exact(skewed):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("min_hot_rows", [100, 1_000])
-def test_a_large_lookup_joins_like_a_small_one(spark, skewed, monkeypatch, how, min_hot_rows):
-    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
+@pytest.mark.parametrize("min_hot_rows, limit", [(100, 30), (100, 0), (1_000, 0)])
+def test_a_large_lookup_joins_like_any_other(spark, skewed, monkeypatch, how, min_hot_rows, limit):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", limit)
     monkeypatch.setattr(lookups, "MIN_HOT_ROWS", min_hot_rows)
     names = spark.range(2, 5).selectExpr("int(id) AS value", "string(id) AS name")
     joined = lookups.attach(skewed, names, ["value"], how)
@@ -93,7 +93,9 @@ def test_a_large_lookup_joins_like_a_small_one(spark, skewed, monkeypatch, how,
 
 
 @pytest.mark.parametrize("comparison", [None, operator.ne, operator.lt])
-def test_near_pairs_are_all_pairs_within_reach(spark, comparison):
+@pytest.mark.parametrize("rows_per_salt", [proximity.ROWS_PER_SALT, 3])
+def test_near_pairs_are_all_pairs_within_reach(spark, monkeypatch, comparison, rows_per_salt):
+    monkeypatch.setattr(proximity, "ROWS_PER_SALT", rows_per_salt)
     random = Random(1)
     lattice = [step / 4 for step in range(-24, 25)]
     rows = [
@@ -125,3 +127,15 @@ def test_components_span_many_blocks(spark, monkeypatch):
     found = grouped(components.with_components(nodes, edges).collect(), "component").values()
     least = {row.node.n: min(other.node.n for other in rows) for rows in found for row in rows}
     assert least == brute_force.components(range(300), chain + star)
+
+
+@pytest.mark.parametrize("options_per_task", [matching.OPTIONS_PER_TASK, 4])
+def test_matching_goes_on_until_no_option_is_left(spark, monkeypatch, options_per_task):
+    monkeypatch.setattr(matching, "OPTIONS_PER_TASK", options_per_task)
+    # Costs rise along this path, so that only one option at a time is the best of both its ends.
+    path = [(0, (step + 1) // 2, step // 2, step) for step in range(9)]
+    tied = [(1, a, b, 7) for a in (11, 10) for b in (10, 11)]
+    options = [{"group": g, "a": {"n": a}, "b": {"n": b}, "cost": c} for g, a, b, c in path + tied]
+    columns = "group int, a struct<n: int>, b struct<n: int>, cost int"
+    chosen = matching.match_greedily(table(spark, options, columns))
+    assert_same_rows(chosen.select("a.n", "b.n"), [(n, n) for n in (*range(5), 10, 11)])

@@ -4,10 +4,13 @@ import operator
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from floorstream.distributed import sequences
 from floorstream.distributed.proximity import near_pairs
 from floorstream.models.motion import motion_samples
-from floorstream.operators.frames import check_messages, valid_messages
+from floorstream.operators.documents import camera_event_history, camera_events
+from floorstream.operators.frames import check_messages, valid_frames, valid_messages
 from floorstream.operators.tracks import track_points
 from floorstream.plans import catalog
 from floorstream.sources.tables import SCHEMAS
@@ -87,12 +90,27 @@ def test_latest_attributes_are_reduced_before_their_only_shuffle(explain, report
     assert plan.index("partial_max_by") < plan.index("hashpartitioning(")
 
 
-def test_a_crowded_bucket_of_a_neighbour_join_is_split(spark, joins_run):
-    rows = spark.range(20_000).selectExpr(
-        "id", "'floor' AS floor_id", "id = 0 AS camera_id", "if(id < 19000, 0, 100 * id) AS micros"
-    )
-    pairs = near_pairs(rows, rows, ["floor_id"], {"micros": 10}, across=("camera_id", operator.ne))
-    assert joins_run(pairs) == 2 * [SPLIT_JOIN]
+@pytest.mark.parametrize("across", [None, ("camera_id", operator.ne)])
+def test_a_crowded_bucket_spreads_over_tasks_at_default_thresholds(spark, across):
+    rows = spark.range(6_000).selectExpr("id", "id % 2 AS camera_id", "0 AS micros").coalesce(1)
+    pairs = near_pairs(rows, rows, [], {"micros": 10}, across)
+    sizes = [task["count"] for task in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 6_000 * (3_000 if across else 6_000)
+    assert max(sizes) < sum(sizes) / 3
+
+
+def test_an_ordered_scan_shuffles_its_rows_once(spark, explain, monkeypatch):
+    plans = []
+    monkeypatch.setattr(sequences, "materialize", lambda rows: plans.append(explain(rows)) or rows)
+    rows = spark.range(1_000).selectExpr("id % 3 AS key", "id")
+    sequences.scan(rows, ["key"], ["id"], place=sequences.rows_before())
+    assert [len(re.findall(r"(hash|range)partitioning\(", plan)) for plan in plans] == [1]
+
+
+def test_camera_pages_shuffle_the_detections_once(explain, archive):
+    plan = explain(camera_event_history(camera_events(valid_frames(archive))))
+    assert "Scan parquet" in plan and "bbox" in plan
+    assert len(re.findall(r"(hash|range)partitioning\(", plan)) == 1
 
 
 def test_a_frozen_instant_of_a_track_is_split(spark, joins_run):
