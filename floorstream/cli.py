@@ -9,13 +9,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from floorstream import schema
+from floorstream.operators.parsing import JSON_WRITE_OPTIONS
 from floorstream.plans import catalog
 from floorstream.session import session_builder
-from floorstream.sinks import backfill, documents
+from floorstream.sinks import backfill, documents, publishing, reprocessing
 from floorstream.sources.batch_files import camera_batch_scan
 from floorstream.sources.streams import floor_stream, frame_stream, raw_stream
 from floorstream.storage.store import TableStore
-from floorstream.streaming import deduplication, heatmaps, monitoring, occupancy, synchronisation
+from floorstream.streaming import (
+    crowds,
+    deduplication,
+    heatmaps,
+    monitoring,
+    occupancy,
+    synchronisation,
+)
 from floorstream.streaming.analytics import start_analytics
 from floorstream.streaming.router import start_router
 
@@ -28,7 +36,7 @@ LIVE_JOBS = {
     "heavy-cells": (frame_stream, heatmaps.start_heavy_cells),
     "sliding-occupancy": (frame_stream, occupancy.start_sliding_occupancy),
     "activity-sessions": (frame_stream, occupancy.start_activity_sessions),
-    "crowd-alerts": (frame_stream, occupancy.start_crowd_alerts),
+    "crowd-alerts": (frame_stream, crowds.start_crowd_alerts),
     "silence-alerts": (frame_stream, monitoring.start_silence_alerts),
     "synchronise": (frame_stream, synchronisation.start_synchronisation),
 }
@@ -76,6 +84,16 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("kind", choices=["floors", "cameras"])
     export.add_argument("--format", default="parquet", help="any Spark sink, such as mongodb")
     export.add_argument("--option", **pairs, help="an option of that sink, such as path=FOLDER")
+    publish = add("publish-documents", _publish_documents, store)
+    publish.add_argument("--target", required=True, help="the folder of the published tables")
+    read = add("read-document", _read_document, store)
+    read.add_argument("kind", choices=documents.TABLES_OF)
+    read.add_argument("id", help="the document's UUID, in any spelling")
+    read.add_argument("--since", type=datetime.fromisoformat, help="UTC unless it names a zone")
+    read.add_argument("--until", type=datetime.fromisoformat, help="the first time left out")
+    read.add_argument("--output", help="a new folder for JSON lines; default: show some entries")
+    reprocess = add("reprocess-quarantine", _reprocess_quarantine, store, registry)
+    reprocess.add_argument("--messages", required=True, help="a Parquet table of the messages")
     add("compact-documents", _compact_documents, store)
     add("list", _list)
     run = add("run", _run)
@@ -125,10 +143,35 @@ def _import_documents(args: argparse.Namespace) -> None:
 
 
 def _export_documents(args: argparse.Namespace) -> None:
-    """Write a document store's floors or cameras as nested documents of bounded size."""
+    """Write a store's floors or cameras as nested records, to new files or by their id."""
     nest = documents.floor_documents if args.kind == "floors" else documents.camera_documents
-    writer = nest(_store(args).snapshot()).write.format(args.format)
-    writer.options(**dict(args.option)).mode("append").save()
+    options = dict(args.option)
+    # A document database replaces a record by its ``_id``. A folder would get it a second time.
+    mode = "errorifexists" if "path" in options else "append"
+    nest(_store(args).snapshot()).write.save(format=args.format, mode=mode, **options)
+
+
+def _publish_documents(args: argparse.Namespace) -> None:
+    """Bring a folder of nested documents up to date with a store, writing only what changed."""
+    publishing.publish(_store(args).snapshot(), TableStore(_spark(), args.target))
+
+
+def _read_document(args: argparse.Namespace) -> None:
+    """Read one floor's or camera's document, with the history of a time range."""
+    snapshot = _store(args).snapshot()
+    entries = documents.read_document(snapshot, args.kind, args.id, args.since, args.until)
+    if args.output:
+        entries.orderBy("position").write.options(**JSON_WRITE_OPTIONS).json(args.output)
+    else:
+        entries.orderBy("position").show(truncate=40)
+
+
+def _reprocess_quarantine(args: argparse.Namespace) -> None:
+    """Store the quarantined frames that known documents complete. Stop the analytics job first."""
+    if not (args.floors and args.cameras):
+        raise SystemExit("reprocess-quarantine needs --floors and --cameras.")
+    messages = _spark().read.schema(schema.MESSAGE).parquet(args.messages)
+    reprocessing.reprocess_quarantine(messages, _floors(args), _cameras(args), _store(args))
 
 
 def _compact_documents(args: argparse.Namespace) -> None:

@@ -6,7 +6,6 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorstream.distributed.lookups import attach
 from floorstream.functions.times import instant
 from floorstream.operators import documents
 from floorstream.operators.frames import list_items, valid_frames
@@ -15,10 +14,12 @@ from floorstream.sinks.documents import (
     CAMERAS,
     FLOOR_HISTORY,
     FLOORS,
+    TABLES_OF,
     camera_upsert,
     floor_upsert,
     import_cameras,
     import_floors,
+    read_document,
 )
 from floorstream.sources.replay import Replay
 from floorstream.sources.streams import floor_stream, subscribe
@@ -29,6 +30,8 @@ from floorstream.streaming.analytics import start_analytics
 from floorstream.streaming.router import start_router
 
 FAILURE_AT = datetime(2024, 3, 21, tzinfo=UTC)
+READ_SINCE = datetime(2024, 3, 6, 12, tzinfo=UTC)
+READ_UNTIL = datetime(2024, 3, 13, 12, tzinfo=UTC)
 _STAGED_FAILURE = "Recovery drill: stopping between the floor write and the camera write."
 
 
@@ -42,18 +45,41 @@ def heatmap_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def floor_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entry that each valid archived frame adds to its floor's history."""
+    """The entry that each valid archived frame adds to its floor's history.
+
+    There is one row per entry and position, and one with index -1 for an empty entry.
+    """
     entries = documents.floor_entries(valid_frames(frame_archive(spark, data_dir)))
-    return entries.selectExpr(
-        "record_id", "floor_id", "frame_time AS entry_time", "size(coordinates) AS coordinates"
+    return list_items(entries, "coordinates").selectExpr(
+        "record_id", "floor_id", "frame_time AS entry_time", "object_index", "item.*"
     )
 
 
 def camera_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event that each valid archived frame adds to its camera's history."""
-    valid = valid_frames(frame_archive(spark, data_dir), "world_coordinates")
-    header = ("record_id", "camera_id", "frame_id", "version", "frame_time")
-    return documents.camera_events(valid).select(*header, F.size("objects").alias("object_count"))
+    """The event that each valid archived frame adds to its camera's history.
+
+    There is one row per event and detection, and one with index -1 for an event without any.
+    """
+    events = documents.camera_events(valid_frames(frame_archive(spark, data_dir)))
+    return list_items(events, "objects").selectExpr(
+        "record_id",
+        "camera_id",
+        "frame_id",
+        "version",
+        "frame_time",
+        "object_index",
+        "item.id AS object_id",
+        "item.type AS object_type",
+        "item.direction",
+        "item.orientation",
+        "item.local_coordinates.x AS local_x",
+        "item.local_coordinates.y AS local_y",
+        "item.world_coordinates.x AS world_x",
+        "item.world_coordinates.y AS world_y",
+        "item.event_type.id AS event_id",
+        "item.event_type.type AS event_type",
+        "item.bbox.*",
+    )
 
 
 def floor_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,14 +120,13 @@ def floor_heatmap_history(
     entries = documents.floor_entries(valid_frames(frame_archive(spark, data_dir)))
     hours = documents.floor_heatmap_history(entries)
     written = write_table(hours, f"{output_dir}/floor_hours", **SMALL_ROW_GROUPS)
-    key = ["floor_id", "bucket"]
-    size = F.sum(F.size("heatmap_datapoints.timestamp")).cast("int").alias("entries")
-    sized = attach(written, written.groupBy(*key).agg(size), key)
+    sized = written.withColumn("entries", F.size("heatmap_datapoints"))
     listed = sized.select("*", F.posexplode("heatmap_datapoints").alias("place", "entry"))
-    return list_items(listed, "entry.coordinates").select(
-        *key,
-        (F.col("part") * documents.ENTRIES_PER_PART + F.col("place")).alias("entry_index"),
-        F.col("entry.timestamp").alias("entry_time"),
+    return list_items(listed, "entry.coordinates").selectExpr(
+        "floor_id",
+        "bucket",
+        "place AS entry_index",
+        "entry.timestamp AS entry_time",
         "entries",
         "object_index",
         "item.*",
@@ -129,6 +154,45 @@ def camera_event_history(
     )
 
 
+def read_document_by_id(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    since: datetime = READ_SINCE,
+    until: datetime = READ_UNTIL,
+) -> DataFrame:
+    """Store the archive as documents, and read the busiest floor and camera as a dashboard would.
+
+    There is one row per entry in the time range and detection; a missing index is -1.
+    """
+    store = _store(spark, output_dir or new_folder(spark, "dashboard"))
+    valid = valid_frames(frame_archive(spark, data_dir))
+    with store.transaction() as changes:
+        floor_upsert(valid, changes)
+        camera_upsert(valid, changes)
+
+    def busiest(kind: str, parent: str, label: str, frame_id: str, items: str) -> DataFrame:
+        key, (_, history) = f"{kind}_id", TABLES_OF[kind]
+        sizes = store.read(history).groupBy(key).count()
+        (chosen,) = sizes.agg(F.min_by(key, F.struct(-F.col("count"), key))).first()
+        document = read_document(store.snapshot(), kind, chosen or "", since, until)
+        return list_items(document, items).select(
+            F.lit(kind).alias("kind"),
+            F.col(key).alias("document_id"),
+            F.col(parent).alias("parent_id"),
+            F.col(label).alias("label"),
+            F.coalesce("position", F.lit(-1)).alias("entry_index"),
+            F.col("frame_time").alias("entry_time"),
+            F.expr(frame_id).alias("frame_id"),
+            "object_index",
+            "item.*",
+        )
+
+    floor = busiest("floor", "location_id", "level", "int(NULL)", "coordinates")
+    camera = busiest("camera", "floor_id", "description", "frame_id", "objects.world_coordinates")
+    return floor.union(camera)
+
+
 def maintain_floor_and_camera_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -323,12 +387,12 @@ def _history_totals(snapshot: Snapshot) -> DataFrame:
 def _apply_floor_streams(
     spark: SparkSession, data_dir: str, output_dir: str, kind: str
 ) -> DataFrame:
-    """Replay the floor streams into the store; return one kind's attributes, totals and action."""
+    """Stream the floor messages into the store; return one kind's attributes, totals and action."""
     table, upsert = {"floor": (FLOORS, floor_upsert), "camera": (CAMERAS, camera_upsert)}[kind]
     store, checkpoint = _store(spark, output_dir), f"{output_dir}/checkpoint"
     before = store.read(table).select(*table.key, F.lit(True)).toDF("document_id", "existed")
-    replay = Replay(read_table(spark, data_dir, "floor_messages"), f"{output_dir}/arrivals")
-    replay.run(lambda stream: start_analytics(stream, store, checkpoint, writers=[upsert]))
+    messages = stream_table(spark, data_dir, "floor_messages")
+    start_analytics(messages, store, checkpoint, writers=[upsert]).awaitTermination()
     action = (
         F.when(F.isnull("existed"), "inserted")
         .when(F.col("new_entries") > 0, "updated")

@@ -1,4 +1,4 @@
-"""Audit, migrate and trim the floor and camera documents that a database already holds."""
+"""Audit, migrate, trim and publish the floor and camera documents that a database already holds."""
 
 from datetime import UTC, datetime
 
@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorstream.functions.times import utc_date
-from floorstream.operators import stored
+from floorstream.operators import stored, zones
 from floorstream.operators.stored import CAMERA, FLOOR, KINDS, DocumentKind
+from floorstream.sinks.documents import import_cameras, import_floors
+from floorstream.sinks.publishing import PUBLISHED_CAMERAS, PUBLISHED_FLOORS, publish
+from floorstream.sinks.reprocessing import reprocess_quarantine
 from floorstream.sinks.retention import cold_table, document_table, expire_history
-from floorstream.sources.tables import frame_archive, read_table
-from floorstream.storage.scratch import new_folder, write_parquet, write_table
-from floorstream.storage.store import TableStore
+from floorstream.sources.tables import frame_archive, read_table, stream_table
+from floorstream.storage.scratch import SMALL_ROW_GROUPS, new_folder, write_parquet, write_table
+from floorstream.storage.store import Snapshot, TableStore
+from floorstream.streaming.analytics import start_analytics
 
 EXPIRE_BEFORE = datetime(2024, 3, 1, tzinfo=UTC)
 
@@ -75,6 +79,113 @@ def expire_stored_history(
     return _expiry_report(store, FLOOR).unionByName(_expiry_report(store, CAMERA))
 
 
+def publish_documents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """A publishing drill: show that repeating an import or a publication duplicates nothing.
+
+    The documents are imported into ``store`` twice and published to ``target``. The floor streams
+    are applied, and they are published twice more. Returns each document's entries in the target
+    after each publication.
+    """
+    output_dir = output_dir or new_folder(spark, "publication")
+    store, target = (TableStore(spark, f"{output_dir}/{name}") for name in ("store", "target"))
+
+    def published() -> DataFrame:
+        publish(store.snapshot(), target)
+        return _published_totals(target.snapshot())
+
+    for _ in range(2):
+        with store.transaction() as changes:
+            import_floors(_documents(spark, data_dir, FLOOR), changes)
+            import_cameras(_documents(spark, data_dir, CAMERA), changes)
+    key = ["kind", "document_id"]
+    first = published().selectExpr(*key, "entries AS entries_first")
+    messages = stream_table(spark, data_dir, "floor_messages")
+    start_analytics(messages, store, f"{output_dir}/checkpoint").awaitTermination()
+    second = published().selectExpr(*key, "entries AS entries_second")
+    counts = ("entries_first", "entries_second", "entries AS entries_third", "items")
+    third = published().join(first, key, "left").join(second, key, "left")
+    return third.selectExpr(*key, "label", "parent_id", *counts)
+
+
+def reprocess_quarantined_frames(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the raw messages, then win back the frames whose gaps the existing documents can fill.
+
+    Returns each readable frame that was quarantined, as it is after filling.
+    """
+    output_dir = output_dir or new_folder(spark, "reprocessing")
+    store = TableStore(spark, f"{output_dir}/store")
+    stream = stream_table(spark, data_dir, "camera_messages")
+    start_analytics(stream, store, f"{output_dir}/checkpoint").awaitTermination()
+    floors, cameras = (_documents(spark, data_dir, kind) for kind in KINDS)
+    messages = read_table(spark, data_dir, "camera_messages")
+    return reprocess_quarantine(messages, floors, cameras, store).selectExpr(
+        "record_id AS message_id",
+        "if(reason IS NULL, 'recovered', 'rejected') AS status",
+        "camera_id",
+        "floor_id",
+        "location_id",
+        "frame_time",
+        "location.world_coordinates.x AS origin_x",
+        "location.world_coordinates.y AS origin_y",
+        "sensor.local_coordinates.x AS camera_x",
+        "sensor.local_coordinates.y AS camera_y",
+        "analytics_module.version AS module_version",
+        "object_count",
+    )
+
+
+def erase_private_zones(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Erase from a copy of the documents all that was seen in private areas, like fitting rooms.
+
+    Writes ``stored_floors.parquet`` and ``stored_cameras.parquet`` in their original layouts.
+    Returns how much each document kept and lost.
+    """
+    output_dir = output_dir or new_folder(spark, "erasure")
+    areas = read_table(spark, data_dir, "floor_zones")
+
+    def erase(kind: DocumentKind) -> DataFrame:
+        documents = _documents(spark, data_dir, kind)
+        path = f"{output_dir}/stored_{kind.name}s.parquet"
+        cleaned = write_table(zones.erase_private(documents, kind, areas), path, **SMALL_ROW_GROUPS)
+        sizes = F.transform(kind.history, lambda entry: F.array_size(entry[kind.items]))
+        had, kept = F.col("had"), F.col("kept")
+        return (
+            documents.select(kind.key, sizes.alias("had"))
+            .join(cleaned.select(kind.key, sizes.alias("kept")), kind.key)
+            .select(kind.key, F.posexplode_outer(F.arrays_zip("had", "kept")))
+            .select(F.col(kind.key).alias("document_id"), "pos", "col.*")
+            .groupBy(F.lit(kind.name).alias("kind"), "document_id")
+            .agg(
+                F.count("pos").alias("entries"),
+                F.count_if(kept < had).alias("changed_entries"),
+                F.zeroifnull(F.sum(kept)).alias("kept_items"),
+                F.zeroifnull(F.sum(had - kept)).alias("erased_items"),
+            )
+        )
+
+    return erase(FLOOR).unionByName(erase(CAMERA))
+
+
+def _published_totals(target: Snapshot) -> DataFrame:
+    def totals(records: DataFrame, kind: DocumentKind, label: str, parent: str) -> DataFrame:
+        sizes = F.transform(kind.history, lambda entry: F.array_size(entry[kind.items]))
+        return (
+            records.select(F.lit(kind.name), kind.key, label, parent, F.posexplode_outer(sizes))
+            .toDF("kind", "document_id", "label", "parent_id", "place", "items")
+            .groupBy("kind", "document_id", "label", "parent_id")
+            .agg(F.count("place").alias("entries"), F.zeroifnull(F.sum("items")).alias("items"))
+        )
+
+    floors = totals(target.read(PUBLISHED_FLOORS), FLOOR, "level", "location_id")
+    return floors.union(totals(target.read(PUBLISHED_CAMERAS), CAMERA, "description", "floor_id"))
+
+
 def _documents(spark: SparkSession, data_dir: str, kind: DocumentKind) -> DataFrame:
     return read_table(spark, data_dir, f"stored_{kind.name}s")
 

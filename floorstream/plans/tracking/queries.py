@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floorstream.operators import floor_graphs, identity, overlap, tracks
+from floorstream.operators import floor_graphs, identity, overlap, tracks, zones
 from floorstream.operators.frames import distinct_frames
-from floorstream.sources.tables import frame_archive
+from floorstream.sources.tables import frame_archive, read_table
 
 
 def track_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +22,13 @@ def dwell_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.dwell_heatmap(_track_points(spark, data_dir))
 
 
+def zone_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visit to a named area of a floor, such as a till or a department, and its length."""
+    return zones.zone_visits(
+        frame_archive(spark, data_dir), read_table(spark, data_dir, "floor_zones")
+    )
+
+
 def cell_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moves between the spots of a floor, and where traffic goes next from each."""
     return tracks.cell_transitions(_track_points(spark, data_dir))

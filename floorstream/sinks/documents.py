@@ -2,17 +2,22 @@
 
 Attributes carry the place of their frame in frame order, and the greatest wins on reading. A batch
 is therefore written without reading anything, and neither batch boundaries nor arrival order
-affect the result.
+affect the result. Histories are divided by day and sorted by document and time, so one document's
+time range is a small part of a few files.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorstream import schema
 from floorstream.distributed.lookups import attach
 from floorstream.functions import struct_of
+from floorstream.functions.text import canonical_id
+from floorstream.functions.times import day_number, instant
 from floorstream.operators import documents, stored
-from floorstream.storage.store import Snapshot, Table, Transaction
+from floorstream.storage.store import UNTIMED, Snapshot, Table, Transaction, by_day
 
 _PLACE = "frame_time timestamp, frame_id int, camera_id string, record_id bigint"
 # An imported entry's place in its document, null for all others, and whether it was itself null.
@@ -22,24 +27,30 @@ FLOORS = Table(
     "floors",
     f"{schema.FLOOR_ATTRIBUTES}, last_frame struct<{_PLACE}>",
     key=("floor_id",),
-    precedence="last_frame",
+    precedence=("last_frame",),
 )
 CAMERAS = Table(
     "cameras",
     f"{schema.CAMERA_ATTRIBUTES}, last_frame struct<{_PLACE}>",
     key=("camera_id",),
-    precedence="last_frame",
+    precedence=("last_frame",),
 )
 FLOOR_HISTORY = Table(
     "floor_history",
     f"floor_id string, {_IMPORT}, {_PLACE}, coordinates array<{schema.XY}>",
+    partitioning=by_day("frame_time"),
+    order=("floor_id", "frame_time"),
 )
 CAMERA_HISTORY = Table(
     "camera_history",
     f"{_IMPORT}, {_PLACE}, version string, objects array<{schema.DETECTION}>",
+    partitioning=by_day("frame_time"),
+    order=("camera_id", "frame_time"),
 )
 QUARANTINE = Table("quarantine", schema.QUARANTINE)
 TABLES = (FLOORS, CAMERAS, FLOOR_HISTORY, CAMERA_HISTORY, QUARANTINE)
+# The attributes and the history of each kind of document.
+TABLES_OF = {"floor": (FLOORS, FLOOR_HISTORY), "camera": (CAMERAS, CAMERA_HISTORY)}
 
 
 def floor_upsert(valid: DataFrame, changes: Transaction) -> None:
@@ -55,8 +66,7 @@ def camera_upsert(valid: DataFrame, changes: Transaction) -> None:
 
 
 def import_floors(floors: DataFrame, changes: Transaction) -> None:
-    """Add whole floor documents from another store."""
-    changes.upsert(FLOORS, _as_of_newest_entry(floors, stored.FLOOR))
+    """Add whole floor documents from another store. Entries imported before are not repeated."""
     history = stored.history_rows(floors, stored.FLOOR).selectExpr(
         "floor_id",
         "entry_index AS stored_index",
@@ -67,12 +77,11 @@ def import_floors(floors: DataFrame, changes: Transaction) -> None:
         "bigint(NULL) AS record_id",
         "entry.coordinates",
     )
-    changes.append(FLOOR_HISTORY, history)
+    _import(floors, history, stored.FLOOR, changes)
 
 
 def import_cameras(cameras: DataFrame, changes: Transaction) -> None:
-    """Add whole camera documents from another store."""
-    changes.upsert(CAMERAS, _as_of_newest_entry(cameras, stored.CAMERA))
+    """Add whole camera documents from another store. Entries imported before are not repeated."""
     history = stored.history_rows(cameras, stored.CAMERA).selectExpr(
         "camera_id",
         "entry_index AS stored_index",
@@ -81,19 +90,62 @@ def import_cameras(cameras: DataFrame, changes: Transaction) -> None:
         "bigint(NULL) AS record_id",
         "entry.*",
     )
-    changes.append(CAMERA_HISTORY, history)
-
-
-def floor_documents(snapshot: Snapshot) -> DataFrame:
-    """The floors as nested documents: their attributes with one hour of history per row."""
-    hours = documents.floor_heatmap_history(snapshot.read(FLOOR_HISTORY))
-    return _with_attributes(hours, snapshot.read(FLOORS), "floor_id")
+    _import(cameras, history, stored.CAMERA, changes)
+
+
+def read_document(
+    snapshot: Snapshot,
+    kind: str,
+    document_id: str,
+    since: datetime | None = None,
+    until: datetime | None = None,
+) -> DataFrame:
+    """One ``floor`` or ``camera``: its attributes, once for each history entry in a time range.
+
+    The id may have any spelling, and an unknown one gives no row. Entries are numbered by
+    ``position``; without any there is a single row. The range excludes ``until`` and, unless it is
+    open at both ends, the untimed entries. Only the folders of its days are opened.
+    """
+    attributes, history = TABLES_OF[kind]
+    (key,) = attributes.key
+    is_wanted = F.col(key) == F.coalesce(canonical_id(F.lit(document_id)), F.lit(document_id))
+    first_day = day_number(since) if since else -UNTIMED
+    last_day = day_number(until) if until else UNTIMED
+    entries = snapshot.read(history, partitions=range(first_day, last_day + 1)).where(is_wanted)
+    if since:
+        entries = entries.where(F.col("frame_time") >= instant(since))
+    if until:
+        entries = entries.where(F.col("frame_time") < instant(until))
+    document = snapshot.read(attributes).where(is_wanted)
+    return _with_attributes(documents.number_history(entries, key), document, key)
+
+
+def floor_documents(snapshot: Snapshot, part_size: int = documents.ENTRIES_PER_PART) -> DataFrame:
+    """The floors as nested records: their attributes with one part of an hour of history each.
+
+    A record keeps its ``_id`` as the store changes, so a sink can replace it.
+    """
+    hours = documents.floor_heatmap_history(snapshot.read(FLOOR_HISTORY), part_size)
+    records = _with_attributes(hours, snapshot.read(FLOORS), "floor_id")
+    piece = (F.coalesce("bucket", F.lit("")), F.zeroifnull("part"))
+    return records.withColumn("_id", F.concat_ws("/", "floor_id", *piece))
 
 
 def camera_documents(snapshot: Snapshot) -> DataFrame:
-    """The cameras as nested documents: their attributes with one page of events per row."""
+    """The cameras as nested records: their attributes with one page of events, and an ``_id``."""
     pages = documents.camera_event_history(snapshot.read(CAMERA_HISTORY))
-    return _with_attributes(pages, snapshot.read(CAMERAS), "camera_id")
+    records = _with_attributes(pages, snapshot.read(CAMERAS), "camera_id")
+    return records.withColumn("_id", F.concat_ws("/", "camera_id", F.zeroifnull("page")))
+
+
+def _import(
+    imported: DataFrame, entries: DataFrame, kind: stored.DocumentKind, changes: Transaction
+) -> None:
+    attributes, history = TABLES_OF[kind.name]
+    place = [kind.key, "stored_index"]
+    known = changes.read(history).where("stored_index IS NOT NULL").select(*place)
+    changes.upsert(attributes, _as_of_newest_entry(imported, kind))
+    changes.append(history, entries.join(known, place, "left_anti"))
 
 
 def _as_of_newest_entry(imported: DataFrame, kind: stored.DocumentKind) -> DataFrame:

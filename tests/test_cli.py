@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from floorstream.cli import main
 from floorstream.plans import catalog
 from floorstream.sinks.documents import FLOOR_HISTORY
+from floorstream.sinks.publishing import PUBLISHED_FLOORS
 from floorstream.sources.tables import read_table
+from floorstream.storage.store import TableStore
 from floorstream.streaming.occupancy import WINDOWS
 from tests.support.builders import (
     SITE,
@@ -56,6 +58,18 @@ def test_imported_documents_come_out_whole_and_in_order(spark, data_dir, store,
     )
 
 
+def test_documents_are_published_once_and_read_by_id(spark, data_dir, store, tmp_path):
+    for _ in range(2):
+        run("import-documents", store=store.root, floors=f"{data_dir}/stored_floors.parquet")
+        run("publish-documents", store=store.root, target=tmp_path / "site")
+    entries = ("floor_id", F.explode("heatmap_datapoints"))
+    published = TableStore(spark, str(tmp_path / "site")).read(PUBLISHED_FLOORS)
+    stored = read_table(spark, data_dir, "stored_floors")
+    assert_same_rows(published.select(*entries), stored.select(*entries))
+    run("read-document", "floor", floor_id(0), store=store.root, output=tmp_path / "one")
+    assert spark.read.json(str(tmp_path / "one")).count() == 40
+
+
 def test_a_live_job_reads_raw_messages(spark, store, tmp_path):
     raw = str(tmp_path / "raw")
     messages_table(spark, [payload(frame(0, [detection()])), payload(id="7")]).write.parquet(raw)
@@ -66,14 +80,18 @@ def test_a_live_job_reads_raw_messages(spark, store, tmp_path):
 
 def test_a_folder_of_files_is_loaded_and_bad_ones_are_listed(spark, tmp_path):
     text = json.dumps({"cameras": [as_sent(frame(0)), None, as_sent(frame(1))]}, indent=2)
-    (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "whole.json").write_text(text)
+    (tmp_path / "in" / "late").mkdir(parents=True)
+    (tmp_path / "in" / "late" / "no bytes.json").touch()
+    (tmp_path / "in" / "whole é.json").write_text(text)
     (tmp_path / "in" / "cut.json").write_text(text[:-5])
     run("load-files", source=tmp_path / "in", output=tmp_path / "out")
     frames = spark.read.parquet(f"{tmp_path}/out/frames")
     assert_same_rows(frames.select("frame_index", "frame_time"), [(0, at(0)), (2, at(1))])
-    (bad,) = spark.read.parquet(f"{tmp_path}/out/unreadable_files").collect()
-    assert bad.file_name.endswith("cut.json") and bad.reason == "corrupt"
+    bad = spark.read.parquet(f"{tmp_path}/out/unreadable_files")
+    assert_same_rows(
+        bad.select(F.substring_index("file_name", "/in/", -1), "reason"),
+        [("cut.json", "corrupt"), ("late/no%20bytes.json", "empty")],
+    )
 
 
 def test_a_report_takes_settings_and_writes_its_tables(spark, data_dir, tmp_path):

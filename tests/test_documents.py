@@ -1,29 +1,53 @@
 """The analytics job across batches, restarts and replays, and the nested documents."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from floorstream import schema
 from floorstream.operators import documents
 from floorstream.operators.frames import valid_frames
+from floorstream.plans import catalog
 from floorstream.sinks.documents import (
     CAMERA_HISTORY,
     CAMERAS,
     FLOOR_HISTORY,
     FLOORS,
     QUARANTINE,
+    floor_upsert,
+    import_floors,
+    read_document,
 )
+from floorstream.sinks.publishing import PUBLISHED_FLOORS, publish
+from floorstream.sinks.reprocessing import reprocess_quarantine
+from floorstream.storage.store import TableStore
 from floorstream.streaming.analytics import start_analytics
 from tests.support.builders import (
+    SITE,
     at,
     camera_id,
+    detection,
     floor_id,
     frame,
     frames_table,
     messages_table,
     payload,
+    table,
+    xy,
 )
 from tests.support.comparison import assert_same_rows
 
+DAY = 86_400
+
+
+def stored_floor(number: int, *seconds: float | None) -> dict:
+    history = [{"coordinates": [], "timestamp": at(second)} for second in seconds]
+    attributes = {"location_id": SITE, "level": "stored", "world_coordinates": xy(7.0, 8.0)}
+    return {"floor_id": floor_id(number), **attributes, "heatmap_datapoints": history}
+
 
 def test_a_late_frame_joins_the_history_but_overwrites_nothing(spark, store, feed):
     job = feed(start_analytics)
@@ -82,3 +106,89 @@ def test_camera_pages_follow_frame_order_across_floors(spark, many_tasks):
         documents.camera_event_history(events, page_size=2).select("page", "events.frame_id"),
         [(0, [9, None]), (1, [1, 2]), (2, [3])],
     )
+
+
+def test_an_hour_is_one_document_however_full(spark):
+    numbers = F.explode(F.sequence(F.lit(0), F.lit(100_000)))
+    frozen = frames_table(spark, [frame(0)]).withColumn("record_id", numbers)
+    nested = documents.floor_heatmap_history(documents.floor_entries(valid_frames(frozen)))
+    assert_same_rows(nested.select(F.size("heatmap_datapoints")), [(100_001,)])
+
+
+def test_entries_and_events_list_their_detections_in_order(spark, tmp_path):
+    sent = [frame(0, [detection(9.0, 8.0, "b"), detection(1.0, 2.0, "a")]), frame(1)]
+    frames_table(spark, sent).write.parquet(f"{tmp_path}/camera_frames.parquet")
+    entries = catalog()["floor_entries"](spark, str(tmp_path))
+    events = catalog()["camera_events"](spark, str(tmp_path))
+    positions = [(0, 0, 9.0, 8.0), (0, 1, 1.0, 2.0), (1, -1, None, None)]
+    assert_same_rows(entries.select("record_id", "object_index", "x", "y"), positions)
+    detections = [(0, "b", 9.0, 320), (1, "a", 1.0, 320), (-1, None, None, None)]
+    assert_same_rows(events.select("object_index", "object_id", "world_x", "bry"), detections)
+
+
+def test_a_frame_wins_a_tie_with_a_stored_entry_and_a_second_import_is_idle(spark, store):
+    stored = table(spark, [stored_floor(1, 5), stored_floor(2, 5, None)], schema.FLOOR_DOCUMENT)
+    sent = frames_table(spark, [frame(5, floor=1), frame(4.999999, floor=2)])
+    with store.transaction() as changes:
+        import_floors(stored, changes)
+        floor_upsert(valid_frames(sent), changes)
+    with store.transaction() as changes:
+        import_floors(stored, changes)
+    levels = [(floor_id(1), "1"), (floor_id(2), "stored")]
+    assert_same_rows(store.read(FLOORS).select("floor_id", "level"), levels)
+    assert store.read(FLOOR_HISTORY).count() == 5
+
+
+def test_one_document_is_read_by_id_from_the_files_of_its_days(spark, store, capsys):
+    sent = [frame(day and day * DAY, floor=floor) for day in (None, 0, 1, 2, 3) for floor in (1, 2)]
+    with store.transaction() as changes:
+        floor_upsert(valid_frames(frames_table(spark, sent)), changes)
+
+    def read(document_id: str, *days: float | None):
+        bounds = (at(day and day * DAY) for day in days)
+        document = read_document(store.snapshot(), "floor", document_id, *bounds)
+        return document.select("position", "frame_time")
+
+    assert read(floor_id(2)).count() == 5
+    assert read(floor_id(3)).isEmpty() and read("no uuid").isEmpty()
+    assert_same_rows(read(floor_id(2), 8, 9), [(None, None)])
+    assert_same_rows(read(floor_id(2), None, 1), [(0, at(0))])
+
+    store.read(FLOOR_HISTORY).where(F.col("floor_id") == floor_id(2)).explain("formatted")
+    assert f"EqualTo(floor_id,{floor_id(2)})" in capsys.readouterr().out
+    first_day, *_, untimed = sorted(store.read(FLOOR_HISTORY).inputFiles())
+    for unrelated in (first_day, untimed):
+        Path(urlparse(unrelated).path).write_text("made unreadable for the test")
+    in_range = read(f"urn:uuid:{floor_id(2).upper()}", 1, 3)
+    assert_same_rows(in_range, [(0, at(DAY)), (1, at(2 * DAY))])
+
+
+def test_publishing_replaces_records_and_repeats_nothing(spark, store, tmp_path):
+    target = TableStore(spark, str(tmp_path / "target"))
+    with store.transaction() as changes:
+        stored = [stored_floor(1), stored_floor(2, 0), stored_floor(3, 0)]
+        import_floors(table(spark, stored, schema.FLOOR_DOCUMENT), changes)
+    publish(store.snapshot(), target)
+    with store.transaction() as changes:
+        floor_upsert(valid_frames(frames_table(spark, [frame(1), frame(1, floor=2)])), changes)
+    publish(store.snapshot(), target)
+    publish(store.snapshot(), target)
+    assert target.snapshot().version == 2
+    records = target.read(PUBLISHED_FLOORS).select("_id", "level", F.size("heatmap_datapoints"))
+    expected = [(1, "1", 1), (2, "1", 2), (3, "stored", 1)]
+    assert_same_rows(records, [(f"{floor_id(n)}/2024-03-04T09/0", *rest) for n, *rest in expected])
+
+
+def test_a_recovered_frame_is_stored_once_and_leaves_the_quarantine(spark, store, feed):
+    sent = [payload(), payload(location=None), payload(frame(camera=2), location=None), b"{"]
+    messages = messages_table(spark, sent)
+    feed(start_analytics).send(messages)
+    floors = table(spark, [stored_floor(4)], schema.FLOOR_DOCUMENT)
+    known = [{"camera_id": camera_id(1), "floor_id": floor_id(4)}]
+    for _ in range(2):
+        reprocess_quarantine(messages, floors, table(spark, known, schema.CAMERA_DOCUMENT), store)
+    assert store.snapshot().version == 2
+    assert_same_rows(store.read(QUARANTINE).select("message_id"), [(2,), (3,)])
+    entries = store.read(FLOOR_HISTORY).select("record_id", "floor_id")
+    assert_same_rows(entries, [(0, floor_id(1)), (1, floor_id(4))])
+    assert store.read(CAMERA_HISTORY).count() == 2
