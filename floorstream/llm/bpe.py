@@ -13,7 +13,6 @@ import heapq
 import json
 import re
 from collections import defaultdict
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +28,7 @@ from floorstream.llm.tokenizing import (
     CachingEncoder,
     has_plain_added_tokens,
     read_definition,
+    split_ids,
 )
 
 MAX_SHORT_WORD = 128
@@ -178,8 +178,7 @@ class RankArrayEncoder(CachingEncoder):
         symbols, offsets = self._symbols(words)
         symbols[offsets[list(added)]] = list(added.values())
         ids, offsets = self._merges.apply(*_without_gaps(symbols, offsets))
-        data, cuts = ids.astype(ID_TYPE).tobytes(), offsets[first_words] * ID_TYPE.itemsize
-        return [data[start:stop] for start, stop in pairwise(cuts.tolist())]
+        return split_ids(ids, offsets[first_words])
 
     def _words(self, text: str) -> list[str]:
         if normalizer := self.tokenizer.normalizer:

@@ -10,6 +10,7 @@ import json
 import os
 import string
 import unicodedata
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -36,10 +37,14 @@ _WORD_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
-_KNOWN_PRE_TOKENIZERS = (
-    {**_BYTE_LEVEL, "use_regex": True},
-    {"type": "Sequence", "pretokenizers": [_WORD_SPLIT, {**_BYTE_LEVEL, "use_regex": False}]},
-)
+_KEEPING_SPACES = {**_BYTE_LEVEL, "use_regex": True}
+_DROPPING_SPACES = {
+    "type": "Sequence",
+    "pretokenizers": [_WORD_SPLIT, {**_BYTE_LEVEL, "use_regex": False}],
+}
+# Where white space is dropped, this rare word can stand between pieces that are encoded together.
+_DIVIDER = " \x01 "
+_PIECES_PER_TEXT = 256
 # Kinds of characters, ordered by how much may follow them only in a new pre-token.
 _SPACE, _VISIBLE, _ALPHANUMERIC = range(3)
 
@@ -94,7 +99,10 @@ class CachingEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.cutter = Cutter(json.loads(definition))
+        settings = json.loads(definition)
+        self.cutter = Cutter(settings)
+        drops_spaces = _has_known_steps(settings) and settings["pre_tokenizer"] == _DROPPING_SPACES
+        self._divider_ids = self._library_ids([_DIVIDER])[0] if drops_spaces else ()
         self._cache: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -110,16 +118,30 @@ class CachingEncoder:
         """The ids of each piece as a binary value."""
         coded = pieces.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids = np.array(list(map(self._cache.get, distinct)), object)
+        ids = np.fromiter(map(self._cache.get, distinct), object, len(distinct))
         is_new = np.equal(ids, None)
-        ids[is_new] = np.array(self.encode_new(distinct[is_new].tolist()), object)
+        ids[is_new] = np.fromiter(self.encode_new(distinct[is_new].tolist()), object)
         self._remember(distinct[is_new], ids[is_new])
         return pa.array(ids, pa.large_binary()).take(coded.indices)
 
     def encode_new(self, pieces: list[str]) -> list[bytes]:
-        """The ids of pieces that the cache lacks."""
-        encodings = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+        """The ids of pieces that the cache lacks.
+
+        The library spends more on starting a text than on a word, so pieces are joined if they can
+        be told apart again.
+        """
+        if pieces and len(self._divider_ids) == 1:
+            texts = [_DIVIDER.join((*some, "")) for some in batched(pieces, _PIECES_PER_TEXT)]
+            ids = np.concatenate(self._library_ids(texts))
+            dividers = np.flatnonzero(ids == self._divider_ids)
+            if len(dividers) == len(pieces):
+                offsets = np.append(0, dividers - np.arange(len(pieces)))
+                return split_ids(np.delete(ids, dividers), offsets)
+        return [ids.tobytes() for ids in self._library_ids(pieces)]
+
+    def _library_ids(self, texts: list[str]) -> list[np.ndarray]:
+        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
 
     def _remember(self, pieces: np.ndarray, ids: np.ndarray) -> None:
         """A full cache drops its newer half, because frequent pieces are met first."""
@@ -130,6 +152,12 @@ class CachingEncoder:
                 self._cache.popitem()
 
 
+def split_ids(ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """The ids between each two offsets as a binary value."""
+    data = ids.astype(ID_TYPE).tobytes()
+    return [data[start:stop] for start, stop in pairwise((offsets * ID_TYPE.itemsize).tolist())]
+
+
 def has_plain_added_tokens(definition: dict) -> bool:
     """Whether added tokens match their exact text, whatever stands around it."""
     options = ("single_word", "lstrip", "rstrip", "normalized")
@@ -141,7 +169,7 @@ def _has_known_steps(definition: dict) -> bool:
     normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
     return (
         all(step in _KNOWN_NORMALIZERS for step in normalizers)
-        and definition["pre_tokenizer"] in _KNOWN_PRE_TOKENIZERS
+        and definition["pre_tokenizer"] in (_KEEPING_SPACES, _DROPPING_SPACES)
         and has_plain_added_tokens(definition)
     )
 

@@ -21,7 +21,7 @@ from tests.llm.support import (
     unpacked,
 )
 
-FRAGMENTS = [*" \n\t'.|<=_sé1İΣ̸́  漢😀", "re", "The", "  ", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\x01'.|<=_sé1İΣ̸́  漢😀", "re", "The", "  ", "<|endoftext|>"]
 TEXTS = st.lists(st.one_of(st.sampled_from(FRAGMENTS), st.text(max_size=2))).map("".join)
 
 
