@@ -18,12 +18,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorstream.distributed.components import with_components
 from floorstream.distributed.lookups import attach, with_totals
-from floorstream.distributed.slices import with_slice
+from floorstream.distributed.sequences import scan, sum_before
 from floorstream.functions import struct_of
 from floorstream.llm.arrays import mix, offsets_of, owners_of, sorted_distinct
 from floorstream.llm.selection import apply_verdicts, text_hash
@@ -36,7 +36,6 @@ from floorstream.storage.scratch import Workspace, materialize
 TILE_SHINGLES = 1 << 19
 # What a node counts for besides its shingles.
 _NODE_SHINGLES = 256
-_SLICE_NODES = 1024
 # The lowest third of all signed 64-bit hashes lies below this.
 _SCREENED_HASHES = -(2**63) // 3
 
@@ -73,8 +72,9 @@ def _verdicts(documents: DataFrame, percent: int, words: int) -> DataFrame:
     own_shingles = shingles(F.col("text"), words).alias("shingles")
     with Workspace(documents.sparkSession, "jaccard-join") as workspace:
         loners = workspace.table(_loners(texts.select("doc_id", own_shingles), percent))
+        # Hashing the few bytes of each loner spares sorting the texts.
         suspects = workspace.table(
-            texts.join(loners, "doc_id", "left_anti")
+            texts.join(loners.hint("shuffle_hash"), "doc_id", "left_anti")
             .select("doc_id", "text_hash", own_shingles)
             .withColumns({"size": _length("shingles"), "digest": _digest("shingles")})
         )
@@ -144,14 +144,15 @@ def _link_sets(sets: DataFrame, percent: int, workspace: Workspace) -> DataFrame
 
 def _profiles(sets: DataFrame, percent: int, workspace: Workspace) -> DataFrame:
     """The sets that share enough shingles for a link, with those as ``shared``, rarest first."""
-    postings = sets.select("set", "size", "copies", F.explode("shingles").alias("shingle"))
+    postings = sets.select("set", F.explode("shingles").alias("shingle"))
     frequencies = workspace.table(postings.groupBy("shingle").count().where("count > 1"))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))
     # Both sides come straight from a shuffle, so Spark splits the partitions of common shingles.
     return (
         postings.join(frequencies, "shingle")
-        .groupBy("set", "size", "copies")
+        .groupBy("set")
         .agg(by_rarity["shingle"].alias("shared"), F.count("*").alias("n_shared"))
+        .join(sets.select("set", "size", "copies"), "set")
         .where(100 * F.col("n_shared") >= percent * F.col("size"))
         .withColumns({"profile": _digest("size", "shared"), "minhash": F.array_min("shared")})
     )
@@ -163,11 +164,8 @@ def _tiled_nodes(profiles: DataFrame) -> DataFrame:
         F.min("set").alias("number"), F.sum("copies").alias("weight"), _any("shared")
     )
     # Similar sets mostly have the same least hash.
-    place = F.struct("minhash", "size", "number")
-    in_slice = Window.partitionBy("_slice").orderBy(place)
-    before = F.sum(_cost()).over(in_slice) - _cost()
-    tile = F.shiftleft(F.col("_slice").cast("bigint"), 32) + F.floor(before / TILE_SHINGLES)
-    return with_slice(nodes, place, _SLICE_NODES).withColumn("tile", tile).drop("_slice")
+    placed = scan(nodes, [], ["minhash", "size", "number"], before=sum_before(_cost()))
+    return placed.withColumn("tile", F.floor(F.col("before") / TILE_SHINGLES)).drop("before")
 
 
 def _routes(nodes: DataFrame, percent: int) -> DataFrame:
