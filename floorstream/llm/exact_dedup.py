@@ -5,12 +5,12 @@ open-addressing table of bounded size that compares whole contents. What doesn't
 files in the shared folder and is partitioned again, with another seed, until nothing is left. A
 hash thus never decides that two texts are equal.
 
-Copies that are read together are merged before the first shuffle, so a text that fills a third of
-the corpus reaches its bucket once per block of input.
+The reading tasks merge copies in such a table too, before the first shuffle. A text that fills a
+third of the corpus thus reaches its bucket only about once per task.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from itertools import count
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from floorstream.functions import struct_of
 from floorstream.llm.selection import apply_verdicts, text_hash
-from floorstream.llm.texts import ids_and_texts, map_blocks
+from floorstream.llm.texts import blocks, ids_and_texts
 from floorstream.llm.words import ASCII_WHITE_SPACE
 from floorstream.storage.scratch import Workspace, materialize
 
@@ -57,7 +57,9 @@ def _verdicts(documents: DataFrame, table_bytes: int) -> DataFrame:
     record = F.monotonically_increasing_id().alias("record")
     numbered = ids_and_texts(documents, text_hash(), record)
     with Workspace(documents.sparkSession, "exact-dedup") as workspace:
-        records = workspace.table(map_blocks(numbered, _records, _RECORD))
+        records = workspace.table(
+            numbered.mapInArrow(partial(_read_records, table_bytes=table_bytes), _RECORD)
+        )
         leaders = records.where("record = leader").select("leader", "hash", "size", "content")
         rank = struct_of(
             shorter=-F.col("n_chars"), unnamed=F.isnull("doc_id"), doc_id="doc_id", record="record"
@@ -83,7 +85,7 @@ def _verdicts(documents: DataFrame, table_bytes: int) -> DataFrame:
 class ContentTable:
     """An open-addressing table with linear probing, from contents to the first record with each."""
 
-    def __init__(self, max_bytes: float = float("inf")):
+    def __init__(self, max_bytes: int = TABLE_BYTES):
         self._free_bytes = max_bytes
         self._slots: list[tuple[int, bytes, int] | None] = [None] * 16
         self._entries = 0
@@ -114,12 +116,25 @@ class ContentTable:
         return slot
 
 
-def _records(block: pa.RecordBatch) -> pa.RecordBatch:
-    """Only the ``leader``, the block's first record with some content, carries that content."""
+def _read_records(batches: Iterator[pa.RecordBatch], table_bytes: int) -> Iterator[pa.RecordBatch]:
+    """A record's ``leader`` is the first with its content since the task's table was last full."""
+    table = ContentTable(table_bytes)
+
+    def leader_of(hashed: int, content: bytes, record: int) -> int:
+        nonlocal table
+        while (leader := table.first_with(hashed, content, record)) is None:
+            table = ContentTable(table_bytes)
+        return leader
+
+    return (_records(block, leader_of) for block in blocks(batches))
+
+
+def _records(block: pa.RecordBatch, leader_of: Callable[[int, bytes, int], int]) -> pa.RecordBatch:
+    """Only leaders carry their content."""
     texts = block["text"].cast(pa.large_binary()).to_pylist()
     contents = [text.translate(None, ASCII_WHITE_SPACE) for text in texts]
     hashes = [xxhash.xxh3_64_intdigest(content) >> 1 for content in contents]
-    leaders = pa.array(map(ContentTable().first_with, hashes, contents, block["record"].tolist()))
+    leaders = pa.array(map(leader_of, hashes, contents, block["record"].tolist()))
     columns = {
         **{name: block[name] for name in ("doc_id", "text_hash", "record")},
         "n_chars": pc.utf8_length(block["text"]).cast(pa.int64()),
