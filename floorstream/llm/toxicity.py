@@ -99,20 +99,17 @@ def train_toxicity_model(
     """Learn from the texts of the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
     At most ``max_examples`` labels are used, drawn by a hash of the id. Null ids and labels are
-    ignored, and of several labels for one id the highest counts. ``prior`` is the Dirichlet
-    pseudo-count of each term. Without examples of both kinds, no text is found toxic.
+    ignored. An id or a text that occurs several times is one example, toxic if any of its labels
+    is. ``prior`` is the Dirichlet pseudo-count of each term. Without examples of both kinds, no
+    text is found toxic.
     """
-    examples = ids_and_texts(documents).join(F.broadcast(_drawn(labels, max_examples)), "doc_id")
-    term_scores = documents.sparkSession.sparkContext.broadcast(_term_scores(examples, prior))
-
-    def scan_left_out(block: pa.RecordBatch) -> pa.RecordBatch:
-        variants = np.where(block["toxic"], _WITHOUT_TOXIC, _WITHOUT_CLEAN)
-        n_terms, _, _, scores = zip(*_segments(terms(block["text"]), term_scores.value, variants))
-        columns = [block["toxic"], pa.array(n_terms), pa.array(scores, pa.list_(pa.float64()))]
-        return pa.record_batch(columns, ["toxic", "n_terms", "scores"])
-
-    schema = "toxic boolean, n_terms bigint, scores array<double>"
-    scanned = map_blocks(examples, scan_left_out, schema).toArrow()
+    spark, is_ever_toxic = documents.sparkSession, F.max("toxic").alias("toxic")
+    labelled = ids_and_texts(documents).join(F.broadcast(_drawn(labels, max_examples)), "doc_id")
+    one_per_id = labelled.groupBy("doc_id").agg(F.max("text").alias("text"), is_ever_toxic)
+    with Workspace(spark, "toxicity") as workspace:
+        examples = workspace.table(one_per_id.groupBy("text").agg(is_ever_toxic))
+        term_scores = spark.sparkContext.broadcast(_term_scores(examples, prior, workspace))
+        scanned = _scan_left_out(examples, term_scores)
     is_toxic, n_terms = scanned["toxic"].to_numpy(), scanned["n_terms"].to_numpy()
     scores = pc.list_flatten(scanned["scores"]).to_numpy()
     owners = owners_of(offsets_of(pc.list_value_length(scanned["scores"]).to_numpy()))
@@ -164,31 +161,44 @@ def _drawn(labels: DataFrame, limit: int) -> DataFrame:
     return thinned.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(lot).limit(limit)
 
 
-def _term_scores(examples: DataFrame, prior: float) -> tuple[np.ndarray, np.ndarray]:
+def _scan_left_out(examples: DataFrame, term_scores: Broadcast) -> pa.Table:
+    """Each example's label, length and segment scores, without its own part in the term scores."""
+
+    def scan(block: pa.RecordBatch) -> pa.RecordBatch:
+        variants = np.where(block["toxic"], _WITHOUT_TOXIC, _WITHOUT_CLEAN)
+        n_terms, _, _, scores = zip(*_segments(terms(block["text"]), term_scores.value, variants))
+        columns = [block["toxic"], pa.array(n_terms), pa.array(scores, pa.list_(pa.float64()))]
+        return pa.record_batch(columns, ["toxic", "n_terms", "scores"])
+
+    schema = "toxic boolean, n_terms bigint, scores array<double>"
+    return map_blocks(examples, scan, schema).toArrow()
+
+
+def _term_scores(
+    examples: DataFrame, prior: float, workspace: Workspace
+) -> tuple[np.ndarray, np.ndarray]:
     """The sorted terms that have scores of their own, and a column of scores for each of them.
 
     One more column, the last, is for all other terms.
     """
     counted = map_blocks(examples, _count_terms, "term bigint, toxic bigint, clean bigint")
     sums = [F.zeroifnull(F.sum(kind)).alias(kind) for kind in ("toxic", "clean")]
-    with Workspace(examples.sparkSession, "toxicity") as workspace:
-        counts = workspace.table(counted.groupBy("term").agg(*sums))
-        totals = counts.agg(*sums).first()
-        if not all(totals):
-            return np.zeros(0, np.int64), np.zeros((3, 1))
-        share = totals.toxic / sum(totals)
-        toxic, clean = F.col("toxic"), F.col("clean")
-        variants = [(toxic, clean - 1), (toxic - 1, clean), (toxic, clean)]
-        scores = [_log_odds(*variant, share, prior) for variant in variants]
-        chosen = (
-            _with_rivals(counts.withColumn("texts", toxic + clean))
-            .where(F.isnotnull(F.coalesce(*scores)))
-            .orderBy(F.desc("texts"), "term")
-            .limit(MAX_TERMS)
-            .select("*", F.array(*scores).alias("scores"))
-            .toArrow()
-            .sort_by("term")
-        )
+    counts = workspace.table(counted.groupBy("term").agg(*sums))
+    totals = counts.agg(*sums).first()
+    if not all(totals):
+        return np.zeros(0, np.int64), np.zeros((3, 1))
+    toxic, clean = F.col("toxic"), F.col("clean")
+    variants = [(toxic, clean - 1), (toxic - 1, clean), (toxic, clean)]
+    scores = [_log_odds(*variant, totals.toxic / sum(totals), prior) for variant in variants]
+    chosen = (
+        _with_rivals(counts.withColumn("texts", toxic + clean))
+        .where(F.isnotnull(F.coalesce(*scores)))
+        .orderBy(F.desc("texts"), "term")
+        .limit(MAX_TERMS)
+        .select("*", F.array(*scores).alias("scores"))
+        .toArrow()
+        .sort_by("term")
+    )
     own = pc.list_flatten(chosen["scores"]).to_numpy().reshape(-1, 3).T
     markers = chosen.filter(own[_WITH_ALL] > 0)
     rest = [1 - markers[kind].to_numpy().sum() / (totals[kind] + 1) for kind in ("toxic", "clean")]
