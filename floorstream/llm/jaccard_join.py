@@ -9,6 +9,10 @@
    A large group of near copies thus spreads over many tiles and tasks.
 4. Tasks report link counts and a spanning forest, never all pairs. Components follow from that.
 
+Counting the links among near copies that all differ takes a comparison for each of their pairs.
+Deduplication needs no counts, so it first ties such a *crowd* to its centre, and then never
+compares two of its members.
+
 A shingle is represented by a 64-bit hash, and a whole set by a 128-bit one.
 """
 
@@ -24,7 +28,7 @@ from pyspark.sql import functions as F
 from floorstream.distributed.components import with_components
 from floorstream.distributed.lookups import attach, with_totals
 from floorstream.distributed.sequences import scan, sum_before
-from floorstream.functions import struct_of
+from floorstream.functions import ColumnOrName, struct_of
 from floorstream.llm.arrays import mix, offsets_of, owners_of, sorted_distinct
 from floorstream.llm.selection import apply_verdicts, text_hash
 from floorstream.llm.set_index import SetIndex, is_similar
@@ -36,6 +40,9 @@ from floorstream.storage.scratch import Workspace, materialize
 TILE_SHINGLES = 1 << 19
 # What a node counts for besides its shingles.
 _NODE_SHINGLES = 256
+# So many nodes that can be found by the same shingle are a crowd.
+CROWD_NODES = 1_000
+_NO_CROWD = -1
 # The lowest third of all signed 64-bit hashes lies below this.
 _SCREENED_HASHES = -(2**63) // 3
 
@@ -49,12 +56,12 @@ def near_duplicates(documents: DataFrame, percent: int = 75, words: int = 5) ->
     the largest. A text that is null or has no word links with nothing, and a long one is compared
     whole. Other columns are ignored, and no rows give no rows.
     """
-    return _verdicts(documents, percent, words).drop("text_hash", "kept")
+    return _verdicts(documents, percent, words, count_links=True).drop("text_hash", "kept")
 
 
 def drop_near_duplicates(documents: DataFrame, percent: int = 75, words: int = 5) -> DataFrame:
     """Of each component, the row with the smallest id, unchanged. A repeated row stays once."""
-    return apply_verdicts(documents, _verdicts(documents, percent, words))
+    return apply_verdicts(documents, _verdicts(documents, percent, words, count_links=False))
 
 
 def shingles(text: Column, words: int) -> Column:
@@ -65,7 +72,7 @@ def shingles(text: Column, words: int) -> Column:
     return blockwise(partial(_shingle_sets, width=words), text, "array<bigint>")
 
 
-def _verdicts(documents: DataFrame, percent: int, words: int) -> DataFrame:
+def _verdicts(documents: DataFrame, percent: int, words: int, count_links: bool) -> DataFrame:
     if not 0 < percent <= 100:
         raise ValueError("The similarity is a percentage above 0.")
     texts = ids_and_texts(documents, text_hash())
@@ -85,7 +92,7 @@ def _verdicts(documents: DataFrame, percent: int, words: int) -> DataFrame:
             .agg(F.count("*").alias("copies"), F.min(row).alias("row"), _any("shingles"))
             .withColumn("set", F.monotonically_increasing_id())
         )
-        linked = _link_sets(sets, percent, workspace)
+        linked = _link_sets(sets, percent, count_links, workspace)
         classes = with_totals(linked, ["component"], F.min("row").alias("first"))
         outcomes = classes.select("digest", "first", "n_links")
         first = F.coalesce("first", row)
@@ -116,19 +123,24 @@ def _loners(sets: DataFrame, percent: int) -> DataFrame:
     return hopeless.join(unique_ids, "doc_id", "left_semi").select("doc_id", "size")
 
 
-def _link_sets(sets: DataFrame, percent: int, workspace: Workspace) -> DataFrame:
+def _link_sets(sets: DataFrame, percent: int, count_links: bool, workspace: Workspace) -> DataFrame:
     """Each set's ``digest``, ``row``, ``component``, and the ``n_links`` of each of its copies."""
     profiles = workspace.table(_profiles(sets, percent, workspace))
-    nodes = workspace.table(_tiled_nodes(profiles))
+    distinct = profiles.groupBy("minhash", "profile", "size", "n_shared").agg(
+        F.min("set").alias("number"), F.sum("copies").alias("weight"), _any("shared")
+    )
+    nodes = distinct.withColumn("crowd", F.lit(_NO_CROWD))
+    if not count_links:
+        nodes = _with_crowds(workspace.table(nodes), percent)
+    nodes = workspace.table(_tiled(nodes))
     found = workspace.table(_probe_tiles(nodes, workspace.table(_routes(nodes, percent)), percent))
+    in_crowds = nodes.where(F.col("crowd") != _NO_CROWD).select("number", F.lit(0), "crowd")
+    found = found.union(in_crowds)
     links = found.groupBy("number").agg(F.sum("links").alias("links"))
-    edges = found.where(F.isnotnull("other")).select(
-        struct_of(number="number").alias("a"), struct_of(number="other").alias("b")
-    )
     # The sets of a node have their shared shingles in common, and no others.
     cohesive = is_similar(F.col("n_shared"), F.col("size"), F.col("size"), percent)
     connected = (
-        with_components(nodes.withColumn("node", F.struct("number")), edges)
+        _with_components(nodes, found.where(F.isnotnull("other")))
         .join(links, "number", "left")
         .where(cohesive | F.isnotnull("links"))
         .select("profile", "component", "links", F.when(cohesive, F.col("weight")).alias("alike"))
@@ -137,7 +149,7 @@ def _link_sets(sets: DataFrame, percent: int, workspace: Workspace) -> DataFrame
     return sets.join(linked, "set", "left").select(
         "digest",
         "row",
-        F.coalesce("component.number", "set").alias("component"),
+        F.coalesce("component", "set").alias("component"),
         (F.zeroifnull("links") + F.coalesce("alike", "copies") - 1).alias("n_links"),
     )
 
@@ -158,41 +170,79 @@ def _profiles(sets: DataFrame, percent: int, workspace: Workspace) -> DataFrame:
     )
 
 
-def _tiled_nodes(profiles: DataFrame) -> DataFrame:
-    """One numbered node per profile, with its documents' ``weight`` and its ``tile``."""
-    nodes = profiles.groupBy("minhash", "profile", "size", "n_shared").agg(
-        F.min("set").alias("number"), F.sum("copies").alias("weight"), _any("shared")
+def _with_crowds(nodes: DataFrame, percent: int) -> DataFrame:
+    """Set ``crowd`` for the nodes that link with the centre of a crowd: its most typical node."""
+    indexed = _indexed(_prefixes(nodes, percent), percent)
+    typical = F.max_by("number", F.struct(F.col("remaining") / F.col("size"), "number"))
+    lists = indexed.groupBy("shingle").agg(F.count("*").alias("nodes"), typical.alias("other"))
+    centres = materialize(lists.where(F.col("nodes") >= CROWD_NODES))
+    if centres.isEmpty():
+        return nodes
+    offered = attach(indexed, centres, ["shingle"]).select("number", "other").distinct()
+    described = nodes.select(F.col("number").alias("other"), F.struct("*").alias("centre"))
+    overlap = _length(F.array_intersect("shared", "centre.shared"))
+    spokes = materialize(
+        attach(nodes.join(offered, "number"), described.join(centres, "other", "semi"), ["other"])
+        .where(F.col("number") != F.col("other"))
+        .where(is_similar(overlap, F.col("size"), F.col("centre.size"), percent))
+        .select("number", "other")
     )
-    # Similar sets mostly have the same least hash.
-    placed = scan(nodes, [], ["minhash", "size", "number"], before=sum_before(_cost()))
+    members = spokes.select(F.explode(F.array("number", "other")).alias("number")).distinct()
+    marked = nodes.join(_with_components(members, spokes), "number", "left")
+    return marked.withColumn("crowd", F.coalesce("component", "crowd")).drop("component")
+
+
+def _tiled(nodes: DataFrame) -> DataFrame:
+    """Add each node's ``tile``. Similar sets mostly have the same least hash."""
+    placed = scan(nodes, [], ["crowd", "minhash", "size", "number"], before=sum_before(_cost()))
     return placed.withColumn("tile", F.floor(F.col("before") / TILE_SHINGLES)).drop("before")
 
 
 def _routes(nodes: DataFrame, percent: int) -> DataFrame:
     """For each node, the ``target`` tiles that may hold a partner that comes before it.
 
-    Nodes are ordered by size, tile and number. From the first shingle that two partners have in
-    common, enough must remain in both; a partner that comes later is at least as large.
+    Nodes are ordered by size, tile and number. A node first learns which crowds a shingle leads to,
+    so that it passes over its own without meeting each of its tiles.
     """
-    size, smallest = F.col("size"), F.col("smallest")
-    postings = nodes.select("number", "size", "n_shared", "tile", F.posexplode("shared"))
-    remaining = F.col("n_shared") - F.col("pos")
+    size, smallest, prefixes = F.col("size"), F.col("smallest"), _prefixes(nodes, percent)
     directory = (
-        postings.where(is_similar(remaining, size, size, percent))
-        .groupBy("col", F.col("tile").alias("target"))
+        _indexed(prefixes, percent)
+        .groupBy("shingle", F.col("crowd").alias("met"), F.col("tile").alias("target"))
         .agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
     )
+    crowds = directory.groupBy("shingle", "met").agg(F.min("smallest").alias("least"))
     return (
-        postings.where(100 * remaining >= percent * size)
-        .join(directory, "col")
+        prefixes.join(crowds, "shingle")
+        .where((F.col("met") != F.col("crowd")) | (F.col("met") == _NO_CROWD))
+        .where(is_similar(F.col("remaining"), size, F.col("least"), percent))
+        .join(directory, ["shingle", "met"])
         .where((smallest < size) | (smallest == size) & (F.col("target") <= F.col("tile")))
         .where(100 * F.col("largest") >= percent * size)
-        .where(is_similar(remaining, size, smallest, percent))
+        .where(is_similar(F.col("remaining"), size, smallest, percent))
         .select("number", "n_shared", "target")
         .distinct()
     )
 
 
+def _prefixes(nodes: DataFrame, percent: int) -> DataFrame:
+    """The shingles that can be the first in common with a partner, as enough are ``remaining``."""
+    listed = nodes.select("*", F.posexplode("shared").alias("position", "shingle")).drop("shared")
+    placed = listed.withColumn("remaining", F.col("n_shared") - F.col("position"))
+    return placed.where(100 * F.col("remaining") >= percent * F.col("size"))
+
+
+def _indexed(prefixes: DataFrame, percent: int) -> DataFrame:
+    """The shorter prefixes by which nodes are found, because their partners are no smaller."""
+    return prefixes.where(is_similar(F.col("remaining"), F.col("size"), F.col("size"), percent))
+
+
+def _with_components(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add the ``component`` that pairs of ``number`` and ``other`` give each numbered node."""
+    edges = pairs.select(struct_of(number="number"), struct_of(number="other")).toDF("a", "b")
+    connected = with_components(nodes.withColumn("node", F.struct("number")), edges)
+    return connected.withColumn("component", F.col("component.number")).drop("node")
+
+
 def _probe_tiles(nodes: DataFrame, routes: DataFrame, percent: int) -> DataFrame:
     """A tile with many probes is indexed several times, each time for a ``part`` of them."""
     parts = routes.groupBy("target").agg(F.ceil(F.sum(_cost()) / TILE_SHINGLES).alias("parts"))
@@ -261,7 +311,7 @@ def _digest(*columns: str) -> Column:
     return F.struct(*(F.xxhash64(F.lit(half), *columns).alias(half) for half in ("high", "low")))
 
 
-def _length(array: str) -> Column:
+def _length(array: ColumnOrName) -> Column:
     return F.size(array).cast("bigint")
 
 

@@ -19,6 +19,9 @@ import numpy as np
 
 from floorstream.llm.arrays import offsets_of, owners_of, ranges, sorted_distinct, sums_of
 
+# A list is long if it has one in so many of all sets.
+_LONG_LIST_SHARE = 8
+
 
 class _Member(NamedTuple):
     """A probe as its size and its differences from the pivot."""
@@ -49,6 +52,12 @@ class SetIndex:
         self._block_starts = offsets_of(block_lengths)
         self._entry_keys = (owners_of(self._block_starts) << 32) - remaining[order]
         self._list_starts = offsets_of(np.bincount(self._codes))
+        # Long lists are also kept as rows of flags, which add up far faster than their entries.
+        self._is_long = np.diff(self._list_starts) * _LONG_LIST_SHARE >= len(sizes)
+        self._flag_rows = np.cumsum(self._is_long) - 1
+        self._flags = np.zeros((self._is_long.sum(), len(sizes)), np.uint8)
+        in_long_list = self._is_long[self._codes]
+        self._flags[self._flag_rows[self._codes[in_long_list]], owners[in_long_list]] = 1
 
     def answers(self, probes: Iterable[tuple[int, np.ndarray]]) -> Iterator[np.ndarray]:
         """For each size and tokens, the similar sets that are no larger. Keep like probes close."""
@@ -103,8 +112,10 @@ class SetIndex:
     def _holders(self, tokens: np.ndarray) -> np.ndarray:
         """For every set, how many of the tokens it has."""
         codes = self._known(tokens)[1]
-        entries = self._entries[ranges(self._list_starts[codes], self._list_starts[codes + 1])]
-        return np.bincount(entries, minlength=len(self._sizes))
+        long, short = codes[self._is_long[codes]], codes[~self._is_long[codes]]
+        entries = self._entries[ranges(self._list_starts[short], self._list_starts[short + 1])]
+        flagged = self._flags[self._flag_rows[long]].sum(axis=0, dtype=np.int32)
+        return flagged + np.bincount(entries, minlength=len(self._sizes))
 
     def _known(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions of the tokens that the index has, and their codes."""

@@ -101,6 +101,14 @@ def test_groups_that_span_many_tiles(spark, many_tasks, monkeypatch, percent, wi
     assert Counter(map(tuple, found)) == plain_join(corpus, percent, width)
 
 
+def test_tying_crowds_to_their_centres_loses_no_link(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE_SHINGLES", 2000)
+    monkeypatch.setattr(jaccard_join, "CROWD_NODES", 3)
+    corpus = families(3)
+    kept = jaccard_join.drop_near_duplicates(documents(spark, corpus)).collect()
+    assert sorted(row.doc_id for row in kept) == sorted({row[2] for row in plain_join(corpus)})
+
+
 def test_the_smallest_id_of_each_component_stays(spark):
     text, other, alone = prose(1, 60), prose(2, 60), prose(3, 600)
     staying = [(3, f"{text} more"), (5, other), (6, None), (7, ""), (8, alone), (None, prose(4, 9))]
