@@ -6,10 +6,13 @@ any name, and null ids, languages or sources do no harm. Texts of any length are
 no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from floorstream.llm import exact_dedup, jaccard_join, language, queries, toxicity
-from floorstream.storage.scratch import Workspace, new_folder, write_table
+from floorstream.session import session_builder
+from floorstream.storage.scratch import SMALL_ROW_GROUPS, Workspace, new_folder, write_table
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +48,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence of at most 4,096 tokens.
+    """One row per piece of a document, with its ids and its place in a sequence of 4,096.
 
     Every row is packed; a null or empty text is just the end token.
     """
@@ -61,11 +64,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, through Parquet tables in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, through Parquet tables in the shared folder.
+
+    The result is written to ``output_dir``, which must be new, or else to the shared folder too.
+    """
     *cleaning, (_, last_stage) = STAGES
     docs = queries.read_documents(spark, sf_dir)
+    output_dir = output_dir or new_folder(spark, "packed")
     with Workspace(spark, "corpus") as workspace:
         for _, stage in cleaning:
             docs = workspace.table(stage(spark, docs, sf_dir))
-        return write_table(last_stage(spark, docs, sf_dir), new_folder(spark, "packed"))
+        return write_table(last_stage(spark, docs, sf_dir), output_dir, **SMALL_ROW_GROUPS)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(session_builder("corpus pipeline").getOrCreate(), arguments.data, arguments.output)

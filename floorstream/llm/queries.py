@@ -52,7 +52,7 @@ def stored_token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return piece_layout(training_sequences(read_documents(spark, data_dir)))
+    return piece_layout(training_sequences(read_documents(spark, data_dir))).drop("ids")
 
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,9 +122,9 @@ def training_sequences(documents: DataFrame) -> DataFrame:
 
 
 def piece_layout(sequences: DataFrame) -> DataFrame:
-    """Each piece of the sequences with its place, and a checksum of the ids that lie there."""
+    """Each piece of the sequences with its place, and the ids that lie there with their checksum."""
     checksum = F.crc32("ids").alias("ids_crc32")
-    columns = ["doc_id", "piece", "start", "length", checksum, "sequence_id", "offset"]
+    columns = ["doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids"]
     return packing.unpack_pieces(sequences).select(*columns)
 
 
