@@ -132,13 +132,12 @@ def _link_sets(sets: DataFrame, percent: int, count_links: bool, workspace: Work
     nodes = distinct.withColumn("crowd", F.lit(_NO_CROWD))
     if not count_links:
         nodes = _with_crowds(workspace.table(nodes), percent)
-    nodes = workspace.table(_tiled(nodes))
+    nodes = workspace.table(_tiled(nodes, percent))
     found = workspace.table(_probe_tiles(nodes, workspace.table(_routes(nodes, percent)), percent))
     in_crowds = nodes.where(F.col("crowd") != _NO_CROWD).select("number", F.lit(0), "crowd")
     found = found.union(in_crowds)
     links = found.groupBy("number").agg(F.sum("links").alias("links"))
-    # The sets of a node have their shared shingles in common, and no others.
-    cohesive = is_similar(F.col("n_shared"), F.col("size"), F.col("size"), percent)
+    cohesive = _is_cohesive(percent)
     connected = (
         _with_components(nodes, found.where(F.isnotnull("other")))
         .join(links, "number", "left")
@@ -192,9 +191,14 @@ def _with_crowds(nodes: DataFrame, percent: int) -> DataFrame:
     return marked.withColumn("crowd", F.coalesce("component", "crowd")).drop("component")
 
 
-def _tiled(nodes: DataFrame) -> DataFrame:
-    """Add each node's ``tile``. Similar sets mostly have the same least hash."""
-    placed = scan(nodes, [], ["crowd", "minhash", "size", "number"], before=sum_before(_cost()))
+def _tiled(nodes: DataFrame, percent: int) -> DataFrame:
+    """Add each node's ``tile``.
+
+    Similar sets mostly have the same least hash. Only cohesive nodes can be found by a probe, so
+    the others get tiles of their own, which are never indexed.
+    """
+    order = [_is_cohesive(percent), "crowd", "minhash", "size", "number"]
+    placed = scan(nodes, [], order, before=sum_before(_cost()))
     return placed.withColumn("tile", F.floor(F.col("before") / TILE_SHINGLES)).drop("before")
 
 
@@ -236,6 +240,11 @@ def _indexed(prefixes: DataFrame, percent: int) -> DataFrame:
     return prefixes.where(is_similar(F.col("remaining"), F.col("size"), F.col("size"), percent))
 
 
+def _is_cohesive(percent: int) -> Column:
+    """Whether the sets of a node link: they have its shared shingles in common, and no others."""
+    return is_similar(F.col("n_shared"), F.col("size"), F.col("size"), percent)
+
+
 def _with_components(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add the ``component`` that pairs of ``number`` and ``other`` give each numbered node."""
     edges = pairs.select(struct_of(number="number"), struct_of(number="other")).toDF("a", "b")
