@@ -9,7 +9,6 @@ that texts of any length have some signatures that survive larger edits too.
 
 import math
 from collections.abc import Mapping
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from floorstream.functions import ColumnOrName
 from floorstream.llm.arrays import mix, offsets_of, owners_of, sorted_distinct, stretches, sums_of
-from floorstream.llm.texts import BLOCK_BYTES, blockwise, map_blocks, whole_text
+from floorstream.llm.texts import BLOCK_BYTES, blockwise, map_blocks, value_blocks, whole_text
 from floorstream.llm.words import terms
 from floorstream.storage.scratch import Workspace, materialize
 
@@ -81,7 +80,11 @@ def with_fingerprints(
             is_known = known.value.take(known.value.searchsorted(hashes), mode="clip") == hashes
         return _sign(hashes, is_known, offsets)
 
-    sign = partial(blockwise, sign_block, result_type="array<bigint>")
+    # Unlike functions of iterators, several of these share one Python worker.
+    @F.arrow_udf("array<bigint>")
+    def sign(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays([*map(sign_block, value_blocks(batch))])
+
     return rows.withColumns({name: sign(whole_text(text)) for name, text in texts.items()})
 
 

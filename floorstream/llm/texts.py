@@ -45,6 +45,11 @@ def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[stretch]
 
 
+def value_blocks(values: pa.Array) -> Iterator[pa.Array]:
+    """The same strings or binary values in arrays of bounded size."""
+    return (values[stretch] for stretch in _block_stretches(values))
+
+
 def map_blocks(
     rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
@@ -57,8 +62,7 @@ def blockwise(function: Callable[[pa.Array], pa.Array], value: Column, result_ty
 
     def by_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
-            for stretch in _block_stretches(values):
-                yield function(values[stretch])
+            yield from map(function, value_blocks(values))
 
     return F.arrow_udf(by_block, result_type)(value)
 
