@@ -2,7 +2,7 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return whole rows of their input, unchanged, so further columns pass through under
-any name, and null ids, languages or sources do no harm. Texts of any length are judged whole, and
+any name, and null ids, languages or sources do no harm. Texts of any length are read whole, and
 no rows give no rows.
 """
 

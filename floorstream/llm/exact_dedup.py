@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorstream.functions import struct_of
-from floorstream.llm.selection import apply_verdicts, text_hash
+from floorstream.llm.selection import apply_decisions, text_hash
 from floorstream.llm.texts import blocks, ids_and_texts
 from floorstream.llm.words import ASCII_WHITE_SPACE
 from floorstream.storage.scratch import Workspace, materialize
@@ -45,15 +45,15 @@ def exact_duplicates(documents: DataFrame, table_bytes: int = TABLE_BYTES) -> Da
     one row of a group is ``kept``, also if rows repeat: that with the most code points, then the
     smallest id, null last. Other columns are ignored, and no rows give no rows.
     """
-    return _verdicts(documents, table_bytes).drop("text_hash")
+    return _decisions(documents, table_bytes).drop("text_hash")
 
 
 def drop_exact_duplicates(documents: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
     """The rows that :func:`exact_duplicates` keeps, with all their columns unchanged."""
-    return apply_verdicts(documents, _verdicts(documents, table_bytes))
+    return apply_decisions(documents, _decisions(documents, table_bytes))
 
 
-def _verdicts(documents: DataFrame, table_bytes: int) -> DataFrame:
+def _decisions(documents: DataFrame, table_bytes: int) -> DataFrame:
     record = F.monotonically_increasing_id().alias("record")
     numbered = ids_and_texts(documents, text_hash(), record)
     with Workspace(documents.sparkSession, "exact-dedup") as workspace:
@@ -69,9 +69,9 @@ def _verdicts(documents: DataFrame, table_bytes: int) -> DataFrame:
         groups = grouped.groupBy("group").agg(
             F.sum("n").alias("group_size"), F.min("rank").alias("best")
         )
-        verdicts = grouped.select("leader", "group").join(groups, "group")
+        decisions = grouped.select("leader", "group").join(groups, "group")
         return materialize(
-            records.join(verdicts, "leader").select(
+            records.join(decisions, "leader").select(
                 "doc_id",
                 F.col("best.doc_id").alias("keep_id"),
                 "group_size",

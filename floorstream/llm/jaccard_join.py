@@ -30,7 +30,7 @@ from floorstream.distributed.lookups import attach, with_totals
 from floorstream.distributed.sequences import scan, sum_before
 from floorstream.functions import ColumnOrName, struct_of
 from floorstream.llm.arrays import mix, offsets_of, owners_of, sorted_distinct
-from floorstream.llm.selection import apply_verdicts, text_hash
+from floorstream.llm.selection import apply_decisions, text_hash
 from floorstream.llm.set_index import SetIndex, is_similar
 from floorstream.llm.texts import blockwise, ids_and_texts
 from floorstream.llm.words import spaced_words
@@ -56,12 +56,12 @@ def near_duplicates(documents: DataFrame, percent: int = 75, words: int = 5) ->
     the largest. A text that is null or has no word links with nothing, and a long one is compared
     whole. Other columns are ignored, and no rows give no rows.
     """
-    return _verdicts(documents, percent, words, count_links=True).drop("text_hash", "kept")
+    return _decisions(documents, percent, words, count_links=True).drop("text_hash", "kept")
 
 
 def drop_near_duplicates(documents: DataFrame, percent: int = 75, words: int = 5) -> DataFrame:
     """Of each component, the row with the smallest id, unchanged. A repeated row stays once."""
-    return apply_verdicts(documents, _verdicts(documents, percent, words, count_links=False))
+    return apply_decisions(documents, _decisions(documents, percent, words, count_links=False))
 
 
 def shingles(text: Column, words: int) -> Column:
@@ -72,7 +72,7 @@ def shingles(text: Column, words: int) -> Column:
     return blockwise(partial(_shingle_sets, width=words), text, "array<bigint>")
 
 
-def _verdicts(documents: DataFrame, percent: int, words: int, count_links: bool) -> DataFrame:
+def _decisions(documents: DataFrame, percent: int, words: int, count_links: bool) -> DataFrame:
     if not 0 < percent <= 100:
         raise ValueError("The similarity is a percentage above 0.")
     texts = ids_and_texts(documents, text_hash())
@@ -96,7 +96,7 @@ def _verdicts(documents: DataFrame, percent: int, words: int, count_links: bool)
         classes = with_totals(linked, ["component"], F.min("row").alias("first"))
         outcomes = classes.select("digest", "first", "n_links")
         first = F.coalesce("first", row)
-        judged = attach(suspects.drop("shingles"), outcomes, ["digest"], "left").select(
+        decided = attach(suspects.drop("shingles"), outcomes, ["digest"], "left").select(
             "doc_id",
             F.col("size").alias("n_shingles"),
             first["doc_id"].alias("component_id"),
@@ -105,7 +105,7 @@ def _verdicts(documents: DataFrame, percent: int, words: int, count_links: bool)
             (first == row).alias("kept"),
         )
         alone = loners.select("doc_id", "size", "doc_id", F.lit(0), F.lit(None), F.lit(True))
-        return materialize(judged.union(alone))
+        return materialize(decided.union(alone))
 
 
 def _loners(sets: DataFrame, percent: int) -> DataFrame:

@@ -11,7 +11,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorstream.functions import struct_of
 from floorstream.llm.texts import ids_and_texts
 
 

@@ -15,7 +15,8 @@ shingles AS (
     FROM placed
     QUALIFY place <= greatest(n_words - 4, 1)),
 sizes AS (
-    SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+    SELECT doc_id, count(shingle) AS n
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
 common AS (
     SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n
     FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id

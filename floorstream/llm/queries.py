@@ -122,7 +122,7 @@ def training_sequences(documents: DataFrame) -> DataFrame:
 
 
 def piece_layout(sequences: DataFrame) -> DataFrame:
-    """Each piece of the sequences with its place, and the ids that lie there with their checksum."""
+    """Each piece of the sequences with its place, the ids that lie there, and their checksum."""
     checksum = F.crc32("ids").alias("ids_crc32")
     columns = ["doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids"]
     return packing.unpack_pieces(sequences).select(*columns)

@@ -1,4 +1,4 @@
-"""Apply a deduplication's verdicts to the table that it was given."""
+"""Apply a deduplication's decisions to the table that it was given."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +12,13 @@ def text_hash() -> Column:
     return F.xxhash64(whole_text()).alias("text_hash")
 
 
-def apply_verdicts(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
+def apply_decisions(documents: DataFrame, decisions: DataFrame) -> DataFrame:
     """The documents' whole rows, without each ``doc_id`` and ``text_hash`` that is never ``kept``.
 
     Of rows that are equal in both, one stays, picked by a hash of all its columns.
     """
-    judged = verdicts.groupBy(F.struct("doc_id", "text_hash").alias("key"))
-    rejected = judged.agg(F.bool_or("kept").alias("kept")).where(~F.col("kept"))
+    decided = decisions.groupBy(F.struct("doc_id", "text_hash").alias("key"))
+    rejected = decided.agg(F.bool_or("kept").alias("kept")).where(~F.col("kept"))
     key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash()).alias("key")
     keyed = documents.select(key, F.struct("*").alias("row"))
     distinct = top_rows(keyed, ["key"], [F.xxhash64(F.col("row").cast("string"))], 1)
