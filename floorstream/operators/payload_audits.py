@@ -15,7 +15,7 @@ from floorstream.distributed.lookups import attach
 from floorstream.functions import evaluated_once
 from floorstream.functions.text import canonical_id, has_login
 from floorstream.operators.parsing import accepted, read_frames
-from floorstream.storage.scratch import materialize
+from floorstream.storage.scratch import Workspace, materialize
 
 _JSON_TYPES = {
     dict: "object",
@@ -84,31 +84,38 @@ def field_census(messages: DataFrame) -> DataFrame:
     Payloads are parsed into variants and unfolded level by level. Only the few that Spark's parser
     refuses, such as those with a repeated name, are tallied in Python.
     """
+    frame = StructType.fromDDL(schema.JSON_FRAME)
+    declared = [path for field in frame for path in _declared_paths(field.name, field.dataType)]
+    # The intermediate tables hold values, and so maybe logins. None outlives this call.
+    with Workspace(messages.sparkSession, "census") as workspace:
+        return materialize(
+            _tallies(messages, workspace)
+            .groupBy("topic", "path", "json_type")
+            .agg(
+                F.sum("found").alias("occurrences"),
+                F.sum("payloads").alias("messages"),
+                F.timestamp_micros(F.min("earliest")).alias("first_received_at"),
+            )
+            .withColumn("declared", F.col("path").isin(declared))
+        )
+
+
+def _tallies(messages: DataFrame, workspace: Workspace) -> DataFrame:
     root = evaluated_once(F.try_parse_json(F.try_validate_utf8(F.col("payload").cast("string"))))
     received = F.unix_micros("received_at").alias("received")
     rooted = messages.select("topic", "message_id", received, "payload", root.alias("value"))
-    parsed = materialize(rooted.withColumn("payload", F.when(F.isnull("value"), F.col("payload"))))
-    refused = parsed.where("payload IS NOT NULL").select("topic", "received", "payload")
+    if_refused = F.when(F.isnull("value"), F.col("payload"))
+    parsed = workspace.table(rooted.withColumn("payload", if_refused))
     counted = (
-        _unfolded(parsed.drop("payload").where(_json_type() == "object"))
+        _unfolded(parsed.drop("payload").where(_json_type() == "object"), workspace)
         .groupBy("topic", "path", "json_type")
         .agg(F.count("*"), F.count_distinct("message_id"), F.min("received"))
     )
-    tallies = refused.mapInPandas(_tally_paths, _TALLY).union(counted)
-    frame = StructType.fromDDL(schema.JSON_FRAME)
-    declared = [path for field in frame for path in _declared_paths(field.name, field.dataType)]
-    return (
-        tallies.groupBy("topic", "path", "json_type")
-        .agg(
-            F.sum("found").alias("occurrences"),
-            F.sum("payloads").alias("messages"),
-            F.timestamp_micros(F.min("earliest")).alias("first_received_at"),
-        )
-        .withColumn("declared", F.col("path").isin(declared))
-    )
+    refused = parsed.where("payload IS NOT NULL").select("topic", "received", "payload")
+    return refused.mapInPandas(_tally_paths, _TALLY).union(counted)
 
 
-def _unfolded(roots: DataFrame) -> DataFrame:
+def _unfolded(roots: DataFrame, workspace: Workspace) -> DataFrame:
     """The ``path`` and ``json_type`` of every ``value`` below the root objects."""
     containers, levels = roots.withColumn("path", F.lit(None).cast("string")), []
     members = roots.sparkSession.tvf.variant_explode(F.col("container").outer())
@@ -118,7 +125,7 @@ def _unfolded(roots: DataFrame) -> DataFrame:
         level = containers.withColumnRenamed("value", "container").lateralJoin(members)
         level = level.select(*roots.columns, path.alias("path"), _json_type().alias("json_type"))
         levels.append(level.drop("value"))
-        containers = materialize(level.where("json_type IN ('object', 'array')"))
+        containers = workspace.table(level.where("json_type IN ('object', 'array')"))
     return reduce(DataFrame.union, levels)
 
 

@@ -4,7 +4,8 @@ WITH entries AS (
         record_id, place, frame_time, NULL::INT AS frame_id
     FROM valid_frames
     UNION ALL
-    SELECT 'camera', camera_id, [floor_id, sensor.description], record_id, place, frame_time, frame_id
+    SELECT 'camera', camera_id, [floor_id, sensor.description],
+        record_id, place, frame_time, frame_id
     FROM valid_frames
 ),
 busiest AS (

@@ -2,7 +2,8 @@
 WITH timed AS (
     SELECT *, date_trunc('hour', received_at) AS hour_start,
         epoch_us(received_at) - epoch_us(frame_time) AS delay,
-        min(delay) OVER (PARTITION BY camera_id, hour_start ORDER BY received_at, record_id) AS so_far
+        min(delay) OVER (
+            PARTITION BY camera_id, hour_start ORDER BY received_at, record_id) AS so_far
     FROM valid_frames WHERE frame_time IS NOT NULL
 ),
 hours AS (
