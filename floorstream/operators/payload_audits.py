@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from floorstream import schema
 from floorstream.distributed.lookups import attach
-from floorstream.functions import evaluated_once
+from floorstream.functions import evaluated_once, struct_of
 from floorstream.functions.text import canonical_id, has_login
 from floorstream.operators.parsing import accepted, read_frames
 from floorstream.storage.scratch import Workspace, materialize
@@ -25,7 +25,9 @@ _JSON_TYPES = {
     bool: "boolean",
     type(None): "null",
 }
-_NUMBER_TYPE = "bigint|double|decimal.*"
+# Enough for the root and the four levels of a frame.
+_LEVELS_PER_PASS = 5
+_MESSAGE = ("topic", "message_id", "received")
 _TALLY = "topic string, path string, json_type string, found long, payloads long, earliest long"
 
 
@@ -81,8 +83,8 @@ def field_census(messages: DataFrame) -> DataFrame:
     with ``.`` and marks list elements with ``[]``. ``declared`` tells whether the frame schema
     knows the path. Values are never returned.
 
-    Payloads are parsed into variants and unfolded level by level. Only the few that Spark's parser
-    refuses, such as those with a repeated name, are tallied in Python.
+    Payloads are parsed into variants and unfolded, several levels in each pass. Only the few that
+    Spark's parser refuses, such as those with a repeated name, are tallied in Python.
     """
     frame = StructType.fromDDL(schema.JSON_FRAME)
     declared = [path for field in frame for path in _declared_paths(field.name, field.dataType)]
@@ -102,37 +104,58 @@ def field_census(messages: DataFrame) -> DataFrame:
 
 def _tallies(messages: DataFrame, workspace: Workspace) -> DataFrame:
     root = evaluated_once(F.try_parse_json(F.try_validate_utf8(F.col("payload").cast("string"))))
-    received = F.unix_micros("received_at").alias("received")
-    rooted = messages.select("topic", "message_id", received, "payload", root.alias("value"))
-    if_refused = F.when(F.isnull("value"), F.col("payload"))
-    parsed = workspace.table(rooted.withColumn("payload", if_refused))
+    parsed = messages.withColumn("received", F.unix_micros("received_at")).withColumn("value", root)
+    is_object = F.col("payload").cast("string").rlike(r"\A\s*\{")
+    roots = parsed.where(is_object).select(*_MESSAGE, "value", F.lit(None).cast("string"))
+    containers, found = roots.toDF(*_MESSAGE, "value", "path"), []
+    while not found or not containers.isEmpty():
+        values, deeper = _unfold(containers)
+        found.append(values)
+        containers = workspace.table(deeper)
     counted = (
-        _unfolded(parsed.drop("payload").where(_json_type() == "object"), workspace)
+        reduce(DataFrame.union, found)
         .groupBy("topic", "path", "json_type")
         .agg(F.count("*"), F.count_distinct("message_id"), F.min("received"))
     )
-    refused = parsed.where("payload IS NOT NULL").select("topic", "received", "payload")
+    refused = parsed.where(is_object & F.isnull("value")).select("topic", "received", "payload")
     return refused.mapInPandas(_tally_paths, _TALLY).union(counted)
 
 
-def _unfolded(roots: DataFrame, workspace: Workspace) -> DataFrame:
-    """The ``path`` and ``json_type`` of every ``value`` below the root objects."""
-    containers, levels = roots.withColumn("path", F.lit(None).cast("string")), []
-    members = roots.sparkSession.tvf.variant_explode(F.col("container").outer())
-    in_list = F.concat("path", F.lit("[]"))
-    path = F.when(F.isnull("key"), in_list).otherwise(F.concat_ws(".", "path", "key"))
-    while not levels or not containers.isEmpty():
-        level = containers.withColumnRenamed("value", "container").lateralJoin(members)
-        level = level.select(*roots.columns, path.alias("path"), _json_type().alias("json_type"))
-        levels.append(level.drop("value"))
-        containers = workspace.table(level.where("json_type IN ('object', 'array')"))
-    return reduce(DataFrame.union, levels)
-
-
-def _json_type() -> Column:
-    """The JSON type of a variant ``value``."""
-    name = F.lower(F.substring_index(F.schema_of_variant("value"), "<", 1))
-    return F.regexp_replace(F.replace(name, F.lit("void"), F.lit("null")), _NUMBER_TYPE, "number")
+def _unfold(containers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``path`` and ``json_type`` of values and what they hold, and the values deeper still.
+
+    Each row follows one branch down. It reports a value on its way only if it took the first member
+    at every level below, so that each value is reported once.
+    """
+    members = containers.sparkSession.tvf.variant_explode_outer(F.col("parent").outer())
+    in_list, in_object = F.concat("path", F.lit("[]")), F.concat_ws(".", "path", "key")
+    has_key, has_member = F.isnotnull("key"), F.isnotnull("pos")
+    path = F.when(has_key, in_object).when(has_member, in_list)
+    kind = F.when(has_key, "object").when(has_member, "array").otherwise(_json_type("parent"))
+    rows, levels = containers.withColumn("first_reported", F.lit(0)), []
+    for level in range(_LEVELS_PER_PASS):
+        first_reported = F.when(F.col("pos") > 0, level + 1).otherwise(F.col("first_reported"))
+        rows = rows.withColumnRenamed("value", "parent").lateralJoin(members)
+        rows = rows.select(
+            *_MESSAGE,
+            *levels,
+            struct_of(path="path", json_type=kind).alias(f"level_{level}"),
+            first_reported.alias("first_reported"),
+            path.alias("path"),
+            "value",
+        )
+        levels.append(f"level_{level}")
+    reported = F.slice(F.array(*levels), F.col("first_reported") + 1, _LEVELS_PER_PASS)
+    values = rows.select(*_MESSAGE, F.inline(reported)).where("path IS NOT NULL")
+    return values, rows.where("value IS NOT NULL").select(*containers.columns)
+
+
+def _json_type(variant: str) -> Column:
+    """The JSON type of a value without members, by the start of Spark's name for it."""
+    start = F.substring(F.schema_of_variant(variant), 1, 3)
+    names = {"STR": "string", "BOO": "boolean", "VOI": "null", "OBJ": "object", "ARR": "array"}
+    by_start = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+    return F.coalesce(by_start[start], F.lit("number"))
 
 
 def _declared_paths(path: str, data_type: DataType) -> Iterator[str]:
