@@ -64,9 +64,10 @@ def near_pairs(
 
 def _join_buckets(probes: DataFrame, targets: DataFrame, on: list[str]) -> DataFrame:
     salts = F.ceil(F.count("*") / ROWS_PER_SALT)
-    crowded = materialize(targets.groupBy(*on).agg(salts.alias("salts_b")).where("salts_b > 1"))
-    if crowded.isEmpty():
+    # Counting hashes is far cheaper than counting keys, and nearly always shows that all is well.
+    if targets.groupBy(F.xxhash64(*on)).count().where(F.col("count") > ROWS_PER_SALT).isEmpty():
         return probes.join(targets, on)
+    crowded = targets.groupBy(*on).agg(salts.alias("salts_b")).where("salts_b > 1")
     probed = attach(probes.select(*on), crowded, on)
     sizes = materialize(probed.groupBy(*on, "salts_b").agg(salts.alias("salts_a")))
     a, b = (attach(rows, sizes, on, "left") for rows in (probes, targets))

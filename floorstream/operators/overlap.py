@@ -54,21 +54,27 @@ def coinciding(spots: DataFrame, comparison: Comparison) -> DataFrame:
 def cross_camera_matches(frames: DataFrame) -> DataFrame:
     """The points that another camera reports too, with the number of candidates and the nearest.
 
-    A frozen camera repeats one point without end. So equal points form one spot, which is searched
-    for once, and only the rare spots of several points are joined back to their points.
+    A frozen camera repeats one point without end. So equal points form at most one spot per task,
+    which is searched for once and afterwards stands for all its points again.
     """
-    located = timed_points(frames).select(*SPOT, F.struct(*POINT_NAME).alias("name"))
-    spots = located.groupBy(*SPOT).agg(F.count("*").alias("weight"), F.min("name").alias("name"))
+    tasks = int(frames.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names, weight = F.col("names"), F.size("names")
+    spots = materialize(
+        timed_points(frames)
+        .groupBy(*SPOT, F.pmod(F.xxhash64("record_id"), tasks))
+        .agg(F.collect_list(F.struct(*POINT_NAME)).alias("names"))
+        .select(*SPOT, weight, F.array_min(names), F.when(weight > 1, names))
+        .toDF(*SPOT, "weight", "name", "names")
+    )
     nearest = F.min(F.struct("distance", "b.name", "b.camera_id"))
-    matched = materialize(
-        coinciding(materialize(spots), operator.ne)
-        .groupBy("a.micros", "floor_id", "a.camera_id", "a.x", "a.y", "a.weight", "a.name")
+    matched = (
+        coinciding(spots.drop("names"), operator.ne)
+        .groupBy("a.name", "floor_id")
         .agg(F.sum("b.weight").alias("candidates"), nearest.alias("nearest"))
+        .join(spots.where("weight > 1").select("name", "names"), "name", "left")
+        .withColumn("name", F.explode(F.coalesce("names", F.array("name"))))
     )
-    found, repeated = matched.where("weight = 1"), matched.where("weight > 1").drop("name")
-    if not repeated.isEmpty():
-        found = found.unionByName(attach(located, repeated, SPOT))
-    return found.selectExpr(
+    return matched.selectExpr(
         "name.*",
         "floor_id",
         "candidates",
