@@ -17,13 +17,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from floorstream.distributed.lookups import attach
-from floorstream.distributed.slices import with_slice
+from floorstream.distributed.slices import cut_at, draw_places
 from floorstream.functions import ColumnOrName, as_column, is_true, struct_of
 from floorstream.functions.times import floor_div
 from floorstream.storage.scratch import materialize
 
 Order = Sequence[ColumnOrName]
 
+# A sequence of which fewer places are drawn has under 10,000 rows, and needs no slices.
+MIN_DRAWN_PLACES = 300
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -64,10 +67,17 @@ def rows_before() -> Fold:
     return sum_before(F.lit(1))
 
 
-def scan(rows: DataFrame, keys: Sequence[str], order: Order, **folds: Fold) -> DataFrame:
-    """Add one column per fold, computed along each key's rows in the given order."""
-    slices = materialize(_fold_within_slices(rows, keys, order, folds))
-    return _apply_carry(slices, _fold_across_slices(slices, keys, order, folds), keys, folds)
+def scan(
+    rows: DataFrame, keys: Sequence[str], order: Order, sample: Column | None = None, **folds: Fold
+) -> DataFrame:
+    """Add one column per fold, computed along each key's rows in the given order.
+
+    ``sample`` is a cheaper way to draw slice boundaries; see ``slices.draw_places``.
+    """
+    sliced, is_cut = _sliced(rows, keys, order, sample)
+    slices = materialize(_fold_within_slices(sliced, keys, order, folds))
+    edges = _fold_across_slices(slices.where(F.lit(is_cut)), keys, order, folds)
+    return _apply_carry(slices, edges, keys, folds)
 
 
 def label_runs(
@@ -77,6 +87,7 @@ def label_runs(
     compared: Sequence[str],
     continues: Column,
     name: Column,
+    sample: Column | None = None,
     **folds: Fold,
 ) -> DataFrame:
     """Cut each key's rows into runs, and add the columns ``run`` and ``previous``.
@@ -89,13 +100,14 @@ def label_runs(
     folds = {"previous": previous_row(*compared), **folds}
     in_slice, across = _along([*keys, "_slice"], order), _along(keys, order)
     run, start = F.col("run"), F.when(F.isnull("previous") | ~is_true(continues), name)
+    sliced, is_cut = _sliced(rows, keys, order, sample)
     slices = materialize(
-        _fold_within_slices(rows, keys, order, folds).withColumn("run", _latest(start, in_slice))
+        _fold_within_slices(sliced, keys, order, folds).withColumn("run", _latest(start, in_slice))
     )
     # Each slice has assumed that its first row starts a run; the edge rows settle whether it does.
     later_start = F.nullif(run, F.lag(run).over(across))
     edges = (
-        _fold_across_slices(slices, keys, order, folds)
+        _fold_across_slices(slices.where(F.lit(is_cut)), keys, order, folds)
         .withColumn("previous", F.col("_carry.previous"))
         .withColumn("_start", F.when(F.col("_first"), start).otherwise(later_start))
         .withColumns({"_assumed": run, "_actual": _latest("_start", across)})
@@ -131,13 +143,34 @@ def in_chunks(
     return copies.withColumn("at_home", F.col("chunk") == floor_div(place, size))
 
 
+def place_in_sequence(keys: Sequence[str], order: Order) -> Column:
+    """A struct that sorts rows by their ``key`` and then in its order."""
+    return F.struct(F.struct(*keys).alias("key"), *order)
+
+
+def has_long_sequence(drawn: DataFrame) -> bool:
+    """Whether places drawn from :func:`place_in_sequence` show a key with many rows."""
+    per_key = drawn.groupBy("place.key").count()
+    return not per_key.where(F.col("count") >= MIN_DRAWN_PLACES).isEmpty()
+
+
+def _sliced(
+    rows: DataFrame, keys: Sequence[str], order: Order, sample: Column | None
+) -> tuple[DataFrame, bool]:
+    """The rows with their ``_slice``, and whether that may cut a sequence."""
+    place = place_in_sequence(keys, order)
+    drawn = draw_places(rows, place, sample)
+    if keys and not has_long_sequence(drawn):
+        return rows.withColumn("_slice", F.lit(0)), False
+    return cut_at(rows, place, drawn).drop("_boundary"), True
+
+
 def _fold_within_slices(
-    rows: DataFrame, keys: Sequence[str], order: Order, folds: Mapping[str, Fold]
+    sliced: DataFrame, keys: Sequence[str], order: Order, folds: Mapping[str, Fold]
 ) -> DataFrame:
     """Fold within each slice, and mark each key's first and last row there."""
     in_slice = _along([*keys, "_slice"], order)
     earlier = in_slice.rowsBetween(Window.unboundedPreceding, -1)
-    sliced = with_slice(rows, F.struct(*keys, *order))
     return sliced.withColumns(
         {
             **{name: fold.aggregate(fold.value).over(earlier) for name, fold in folds.items()},

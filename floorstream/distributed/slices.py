@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floorstream.functions import ColumnOrName
 from floorstream.storage.scratch import materialize
 
 MIN_SLICE_ROWS = 32
@@ -15,21 +16,26 @@ MAX_BOUNDARIES = 65_535
 
 
 def with_slice(rows: DataFrame, place: Column) -> DataFrame:
-    """Add ``_slice``, a number that never falls as ``place`` rises.
+    """Add ``_slice``, a number that never falls as ``place`` rises."""
+    return cut_at(rows, place, draw_places(rows, place)).drop("_boundary")
 
-    Boundaries are drawn by a hash of the place, so they don't depend on the order of the rows, and
-    a task that runs again cuts the same slices.
-    """
-    drawn = rows.select(place.alias("place")).where(F.xxhash64("place") % MIN_SLICE_ROWS == 0)
-    return cut_at(rows, place, drawn).drop("_boundary")
+
+def is_drawn(*columns: ColumnOrName) -> Column:
+    """True for one value in :data:`MIN_SLICE_ROWS`, whatever the order of the rows."""
+    return F.xxhash64(*columns) % MIN_SLICE_ROWS == 0
+
+
+def draw_places(rows: DataFrame, place: Column, sample: Column | None = None) -> DataFrame:
+    """The ``place`` of some rows. A ``sample`` that Spark can test early spares most work."""
+    drawn = rows.where(is_drawn(place) if sample is None else sample)
+    return materialize(drawn.select(place.alias("place")))
 
 
 def cut_at(rows: DataFrame, place: Column, candidates: DataFrame) -> DataFrame:
-    """Like :func:`with_slice`, with boundaries drawn from rows whose first column is a ``place``.
+    """Like :func:`with_slice`, with boundaries among stored rows whose first column is a ``place``.
 
     Also adds ``_boundary``: the candidate at which the slice starts, null in the first slice.
     """
-    candidates = materialize(candidates)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     offered, wanted = candidates.count(), min(SLICES_PER_TASK * tasks, MAX_BOUNDARIES // 2)
     lot = F.xxhash64("place", F.lit("boundary"))

@@ -21,6 +21,7 @@ from floorstream.operators.frames import (
     arrival_delay,
     distinct_frames,
     first_copies,
+    frame_sample,
     timed_frames,
     valid_frames,
 )
@@ -54,6 +55,7 @@ def attribute_versions(frames: DataFrame) -> DataFrame:
         compared=["attributes"],
         continues=F.col("attributes") == F.col("previous.attributes"),
         name=F.struct(*ORDER_IN_CAMERA),
+        sample=frame_sample(),
     )
     moved = is_true(F.col("attributes.floor_id") != F.col("previous.attributes.floor_id"))
     versions = stretches.groupBy("camera_id", "run", "attributes").agg(
@@ -109,7 +111,7 @@ def frame_losses(frames: DataFrame) -> DataFrame:
     step = F.col("frame_id").cast("bigint") - F.col("previous.frame_id")
     is_gap = (step > 1) & (micros_between("previous.frame_time", "frame_time") <= MAX_FRAME_PAUSE)
     return (
-        scan(counted, ["camera_id"], ORDER_IN_CAMERA, previous=previous)
+        scan(counted, ["camera_id"], ORDER_IN_CAMERA, frame_sample(), previous=previous)
         .groupBy("camera_id", utc_date("frame_time").alias("frame_day"))
         .agg(
             F.count("*").alias("frames"),
@@ -136,6 +138,7 @@ def frozen_feeds(frames: DataFrame, min_frames: int = 3) -> DataFrame:
         compared=["picture"],
         continues=F.col("picture") == F.col("previous.picture"),
         name=F.col("record_id"),
+        sample=frame_sample(),
     )
     return (
         stretches.where("picture IS NOT NULL")

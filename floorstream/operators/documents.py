@@ -10,11 +10,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from floorstream.distributed.sequences import Order, rows_before, scan
-from floorstream.distributed.slices import cut_at
+from floorstream.distributed.sequences import (
+    Order,
+    has_long_sequence,
+    place_in_sequence,
+    rows_before,
+    scan,
+)
+from floorstream.distributed.slices import cut_at, draw_places, is_drawn
 from floorstream.functions import struct_of
 from floorstream.functions.times import utc_date, utc_hour
 from floorstream.operators.frames import FRAME_ORDER
+from floorstream.storage.scratch import materialize
 
 EVENTS_PER_PAGE = 500
 ENTRIES_PER_PART = 100_000
@@ -115,23 +122,21 @@ def _nest_in_pieces(
 ) -> DataFrame:
     """Aggregate each key's stretches of ``size`` entries, numbered in the column ``piece``.
 
-    Where pieces start is found from the keys alone. The history is then sliced at some of those
-    starts, so that one shuffle serves both to number and to nest its entries.
+    One shuffle serves both to number and to nest the entries. If some history is long, it is first
+    sliced at starts of pieces, which are found from the keys alone.
     """
-    key, position = F.struct(*keys), F.col("position")
-    place = F.struct(key.alias("key"), *_history_order())
-    numbered = number_history(history.select(*dict.fromkeys([*keys, *_ORDERED_BY])), *keys)
-    starts = numbered.where((position > 0) & (position % size == 0))
-    sliced = cut_at(history, place, starts.select(place.alias("place"), position))
-    continues = F.col("_boundary.place.key") == key
+    place, position = place_in_sequence(keys, _history_order()), F.col("position")
+    sliced = history.withColumns({"_slice": F.lit(0), "before": F.lit(0)})
+    if has_long_sequence(draw_places(history, place, is_drawn("stored_index", "record_id"))):
+        numbered = number_history(history.select(*dict.fromkeys([*keys, *_ORDERED_BY])), *keys)
+        starts = numbered.where((position > 0) & (position % size == 0))
+        sliced = cut_at(history, place, materialize(starts.select(place.alias("place"), position)))
+        before = F.when(F.col("_boundary.place.key") == place["key"], F.col("_boundary.position"))
+        sliced = sliced.withColumn("before", F.zeroifnull(before))
     in_slice = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*_history_order()))
-    return (
-        sliced.withColumn("before", F.when(continues, F.col("_boundary.position")).otherwise(0))
-        .withColumn(piece, F.floor((F.col("before") + in_slice - 1) / size).cast("int"))
-        .groupBy(*keys, "_slice", piece)
-        .agg(listed)
-        .drop("_slice")
-    )
+    number = F.floor((F.col("before") + in_slice - 1) / size).cast("int")
+    pieces = sliced.withColumn(piece, number).groupBy(*keys, "_slice", piece)
+    return pieces.agg(listed).drop("_slice")
 
 
 def _listed_in_order(entry: Column) -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorstream.distributed.lookups import attach
+from floorstream.distributed.slices import is_drawn
 from floorstream.functions import ColumnOrName, struct_of
 from floorstream.functions.geometry import is_usable
 from floorstream.functions.text import canonical_id, is_uuid
@@ -128,6 +129,11 @@ def first_copies(timed: DataFrame) -> DataFrame:
     return timed.groupBy(*COPY_KEY, alone).agg(*firsts, F.count("*").alias("copies")).drop("_alone")
 
 
+def frame_sample() -> Column:
+    """Draws all copies of a frame or none, so Spark applies it before it searches for copies."""
+    return F.isnull("frame_id") | is_drawn("frame_time", "frame_id")
+
+
 def curate(frames: DataFrame) -> DataFrame:
     """All valid frames with their keys, their number of ``copies`` and ``is_first_copy``.
 

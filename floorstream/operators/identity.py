@@ -11,7 +11,7 @@ from floorstream.distributed.sequences import previous_row, rows_before, scan
 from floorstream.functions import evaluated_once
 from floorstream.functions.sweep import nearest_point, sorted_points
 from floorstream.functions.times import SECOND, micros_between
-from floorstream.operators.frames import ORDER_IN_CAMERA, VIEW
+from floorstream.operators.frames import ORDER_IN_CAMERA, VIEW, frame_sample
 from floorstream.operators.overlap import coinciding
 from floorstream.operators.tracks import is_tracked
 from floorstream.storage.scratch import materialize
@@ -95,6 +95,7 @@ def _linked_points(distinct: DataFrame) -> DataFrame:
         distinct.select(*VIEW, *ORDER_IN_CAMERA, untracked.alias("points")),
         VIEW,
         ORDER_IN_CAMERA,
+        sample=frame_sample(),
         place=rows_before(),
         previous=previous_row("record_id", "frame_time", "points"),
     )

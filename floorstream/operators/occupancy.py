@@ -18,7 +18,7 @@ from floorstream.functions.times import (
     utc_date,
     utc_hour,
 )
-from floorstream.operators.frames import ORDER_IN_CAMERA, VIEW, distinct_frames
+from floorstream.operators.frames import ORDER_IN_CAMERA, VIEW, distinct_frames, frame_sample
 from floorstream.storage.scratch import materialize
 
 TRAILING_SPAN = 59 * MINUTE
@@ -176,6 +176,7 @@ def crowding_episodes(
         compared=("frame_time", "object_count"),
         continues=both_crowded & (micros_between("previous.frame_time", "frame_time") <= max_pause),
         name=F.col("record_id"),
+        sample=frame_sample(),
     )
     return (
         stretches.where(F.col("object_count") >= crowd)

@@ -29,7 +29,14 @@ from floorstream.functions.times import (
     shifted,
     utc_date,
 )
-from floorstream.operators.frames import ORDER_IN_CAMERA, POINT_NAME, VIEW, distinct_frames, points
+from floorstream.operators.frames import (
+    ORDER_IN_CAMERA,
+    POINT_NAME,
+    VIEW,
+    distinct_frames,
+    frame_sample,
+    points,
+)
 from floorstream.schema import IMAGE_WIDTH
 
 MAX_TRACK_PAUSE = 10 * SECOND
@@ -78,6 +85,7 @@ def tracks_in(distinct: DataFrame, *fields: str, **folds: Fold) -> DataFrame:
         compared=("record_id", "frame_time", "x", "y"),
         continues=continues,
         name=F.struct(*POINT_NAME, F.col("frame_time").alias("started_at")),
+        sample=frame_sample(),
         **folds,
     )
     within_track = F.when(continues, F.col("previous"))

@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from floorstream.distributed import slices
+from floorstream.distributed import sequences, slices
 from floorstream.session import session_builder
 from floorstream.sources.tables import SCHEMAS, frame_archive
 from floorstream.storage.store import TableStore
@@ -52,6 +52,7 @@ def configure(spark):
 def many_tasks(configure, monkeypatch):
     """Keep small tables spread over several tasks, as large ones would be."""
     monkeypatch.setattr(slices, "MIN_SLICE_ROWS", 2)
+    monkeypatch.setattr(sequences, "MIN_DRAWN_PLACES", 1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 

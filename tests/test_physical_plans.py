@@ -34,11 +34,10 @@ def explain(capsys, configure):
 
 
 @pytest.fixture
-def joins_run(capsys, configure):
+def joins_run(capsys, configure, many_tasks):
     """A function that runs a plan as if its tables were large, and returns the joins it used."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
 
@@ -99,7 +98,7 @@ def test_a_crowded_bucket_spreads_over_tasks_at_default_thresholds(spark, across
     assert max(sizes) < sum(sizes) / 3
 
 
-def test_an_ordered_scan_shuffles_its_rows_once(spark, explain, monkeypatch):
+def test_an_ordered_scan_shuffles_its_rows_once(spark, explain, monkeypatch, many_tasks):
     plans = []
     monkeypatch.setattr(sequences, "materialize", lambda rows: plans.append(explain(rows)) or rows)
     rows = spark.range(1_000).selectExpr("id % 3 AS key", "id")
@@ -107,7 +106,7 @@ def test_an_ordered_scan_shuffles_its_rows_once(spark, explain, monkeypatch):
     assert [len(re.findall(r"(hash|range)partitioning\(", plan)) for plan in plans] == [1]
 
 
-def test_camera_pages_shuffle_the_detections_once(explain, archive):
+def test_camera_pages_shuffle_the_detections_once(explain, archive, many_tasks):
     plan = explain(camera_event_history(camera_events(valid_frames(archive))))
     assert "Scan parquet" in plan and "bbox" in plan
     assert len(re.findall(r"(hash|range)partitioning\(", plan)) == 1

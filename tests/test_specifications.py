@@ -15,3 +15,9 @@ def test_report_equals_its_specification(spark, data_dir, database, name):
     expected = cursor.fetchall()
     assert expected, "the test tables should give every report something to find"
     assert_same_rows(report, expected)
+
+
+@pytest.mark.parametrize("name", ["camera_event_history", "frozen_feeds", "zone_visits"])
+def test_report_is_the_same_in_many_slices(spark, data_dir, database, many_tasks, name):
+    expected = database.execute(specification(name)).fetchall()
+    assert_same_rows(catalog()[name](spark, data_dir), expected)
