@@ -11,6 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from floorstream.llm import exact_dedup, jaccard_join, language, queries, toxicity
+from floorstream.llm.texts import use_small_batches
 from floorstream.session import session_builder
 from floorstream.storage.scratch import SMALL_ROW_GROUPS, Workspace, new_folder, write_table
 
@@ -20,6 +21,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Null and empty texts go, like all without a letter. Repeated rows share one fate.
     """
+    use_small_batches(spark)
     return language.keep_languages(docs, queries.language_model(docs))
 
 

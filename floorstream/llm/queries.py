@@ -20,6 +20,7 @@ from floorstream.llm import (
     token_files,
     toxicity,
 )
+from floorstream.llm.texts import use_small_batches
 from floorstream.llm.tokenizing import ID_TYPE, tokenizer_file
 from floorstream.storage.scratch import new_folder
 
@@ -38,7 +39,8 @@ NEAR_DUPLICATE_COMPONENTS_SQL = (
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus."""
+    """The corpus, in a session that is set up for whole texts."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 

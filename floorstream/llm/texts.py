@@ -11,6 +11,7 @@ from floorstream.functions import ColumnOrName, as_column
 from floorstream.llm.arrays import stretches
 
 BLOCK_BYTES = 2 * 1024 * 1024
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class PerWorker:
@@ -28,6 +29,15 @@ class PerWorker:
         return shared["built"]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python in small batches, unless it has a size of its own.
+
+    Spark's default batches are buffered several times over, all outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 4 * BLOCK_BYTES)
+
+
 def whole_text(text: ColumnOrName = "text") -> Column:
     """The text as all operators read it: valid UTF-8, and never null."""
     return F.coalesce(F.make_valid_utf8(as_column(text).cast("string")), F.lit(""))
