@@ -36,7 +36,7 @@ from floorstream.llm.texts import blockwise, ids_and_texts
 from floorstream.llm.words import spaced_words
 from floorstream.storage.scratch import Workspace, materialize
 
-# A tile holds this many shingles, and one more node, at most. So do the probes of one index.
+# A tile holds at most this many shingles and one node more. One index gets about as many in probes.
 TILE_SHINGLES = 1 << 19
 # What a node counts for besides its shingles.
 _NODE_SHINGLES = 256
@@ -129,10 +129,9 @@ def _link_sets(sets: DataFrame, percent: int, count_links: bool, workspace: Work
     distinct = profiles.groupBy("minhash", "profile", "size", "n_shared").agg(
         F.min("set").alias("number"), F.sum("copies").alias("weight"), _any("shared")
     )
-    nodes = distinct.withColumn("crowd", F.lit(_NO_CROWD))
-    if not count_links:
-        nodes = _with_crowds(workspace.table(nodes), percent)
-    nodes = workspace.table(_tiled(nodes, percent))
+    nodes = workspace.table(distinct.withColumn("crowd", F.lit(_NO_CROWD)))
+    places = _tiles(nodes if count_links else _with_crowds(nodes, percent), percent)
+    nodes = workspace.table(nodes.drop("crowd").join(places, "number"))
     found = workspace.table(_probe_tiles(nodes, workspace.table(_routes(nodes, percent)), percent))
     in_crowds = nodes.where(F.col("crowd") != _NO_CROWD).select("number", F.lit(0), "crowd")
     found = found.union(in_crowds)
@@ -191,15 +190,15 @@ def _with_crowds(nodes: DataFrame, percent: int) -> DataFrame:
     return marked.withColumn("crowd", F.coalesce("component", "crowd")).drop("component")
 
 
-def _tiled(nodes: DataFrame, percent: int) -> DataFrame:
-    """Add each node's ``tile``.
+def _tiles(nodes: DataFrame, percent: int) -> DataFrame:
+    """Each node's ``number``, ``crowd`` and ``tile``.
 
     Similar sets mostly have the same least hash. Only cohesive nodes can be found by a probe, so
     the others get tiles of their own, which are never indexed.
     """
     order = [_is_cohesive(percent), "crowd", "minhash", "size", "number"]
-    placed = scan(nodes, [], order, before=sum_before(_cost()))
-    return placed.withColumn("tile", F.floor(F.col("before") / TILE_SHINGLES)).drop("before")
+    placed = scan(nodes.drop("shared"), [], order, before=sum_before(_cost()))
+    return placed.select("number", "crowd", F.floor(F.col("before") / TILE_SHINGLES).alias("tile"))
 
 
 def _routes(nodes: DataFrame, percent: int) -> DataFrame:
