@@ -76,8 +76,8 @@ def test_flow_rank_equals_plain_page_rank(spark, data_dir, database):
 
 def test_floors_too_large_for_a_task_get_the_same_ranks(archive, database, monkeypatch):
     monkeypatch.setattr(floor_graphs, "MOVES_PER_TASK", 30)
-    ranked = floor_graphs.flow_rank(tracks.count_moves(tracks.track_points(archive)), iterations=3)
-    assert_same_rows(ranked, expected_ranks(database, iterations=3))
+    ranked = floor_graphs.flow_rank(tracks.count_moves(tracks.track_points(archive)))
+    assert_same_rows(ranked, expected_ranks(database, iterations=20))
 
 
 @pytest.mark.parametrize("positions_per_task", [overlap.POSITIONS_PER_TASK, 50])
