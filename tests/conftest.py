@@ -26,6 +26,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
+        .config("spark.stage.maxConsecutiveAttempts", "100")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
