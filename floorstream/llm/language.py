@@ -71,26 +71,30 @@ def train_language_model(
     buckets: int = 1 << 18,
     smoothing: float = 0.1,
 ) -> LanguageModel:
-    """Learn from the ``text`` of the rows that have a ``lang``. Repeated rows count again.
+    """Learn from the ``text`` of the rows that have a ``lang``.
 
-    Priors come from all rows. A language with more than ``examples_per_language`` rows is sampled
-    down to about that many, by a hash of the text. ``smoothing`` is added to every count.
+    Priors come from all rows, and n-grams from each language's distinct texts, so that a text with
+    very many copies neither swells the sample nor drowns the others. More texts than
+    ``examples_per_language`` are sampled down to about that many, by their hash. ``smoothing`` is
+    added to every count.
     """
     labelled = examples.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
     most = MAX_CELLS // MIN_BUCKETS
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(most + 1))
+    measures = F.count("*").alias("rows"), F.approx_count_distinct("text").alias("texts")
+    sizes = labelled.groupBy("lang").agg(*measures).orderBy("lang").take(most + 1)
     if len(sizes) > most:
         raise ValueError(f"The examples have more than {most} different languages.")
     shape = (len(sizes), min(buckets, MAX_CELLS // max(len(sizes), 1)))
-    counts = np.full(shape, smoothing)
+    languages, counts = [size.lang for size in sizes], np.full(shape, smoothing)
     if sizes:
-        shares = [examples_per_language / size for size in sizes.values()]
-        plan = pa.table({"lang": list(sizes), "language": range(len(sizes)), "share": shares})
+        shares = [examples_per_language / size.texts for size in sizes]
+        plan = pa.table({"lang": languages, "language": range(len(sizes)), "share": shares})
         lot = F.pmod(F.xxhash64("text"), 1 << 40) / (1 << 40)
         cells = (
             labelled.join(F.broadcast(examples.sparkSession.createDataFrame(plan)), "lang")
             .where(lot < F.col("share"))
             .select("language", "text")
+            .distinct()
             .mapInArrow(partial(_count_cells, shape=shape), "cell bigint, times bigint")
             .groupBy("cell")
             .agg(F.sum("times").alias("times"))
@@ -98,8 +102,8 @@ def train_language_model(
         )
         counts.flat[cells["cell"].to_numpy()] += cells["times"].to_numpy()
     counts /= counts.sum(axis=1, keepdims=True)
-    priors, matrix = np.log(list(sizes.values())), np.log(counts, dtype=np.float32)
-    return LanguageModel(examples.sparkSession, list(sizes), priors, matrix)
+    priors, matrix = np.log([size.rows for size in sizes]), np.log(counts, dtype=np.float32)
+    return LanguageModel(examples.sparkSession, languages, priors, matrix)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:

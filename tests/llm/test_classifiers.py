@@ -32,7 +32,7 @@ def test_scores_equal_naive_bayes_on_unhashed_ngrams(spark):
     examples = [("x", "abba cab"), ("x", "Bab"), ("y", "ñaña cab"), (None, "ab"), ("y", None)]
     model = language.train_language_model(labelled(spark, [*examples, ("x", "Bab")]))
     joint = {}
-    for name, texts, rows in [("x", "abba cab bab bab", 3), ("y", "ñaña cab", 2)]:
+    for name, texts, rows in [("x", "abba cab bab", 3), ("y", "ñaña cab", 2)]:
         counts = plain_ngrams(texts)
         shares = [(counts[g] + 0.1) / (counts.total() + 0.1 * 2**18) for g in plain_ngrams("ñab")]
         joint[name] = rows * math.prod(shares) ** (1 / 4)
@@ -78,6 +78,12 @@ def test_a_rare_language_among_many_is_learned(spark):
     assert language.identify_languages(corpus, model).first().lang_pred == "l299"
 
 
+def test_the_copies_of_one_text_do_not_drown_its_language(spark):
+    examples = [("x", "aaa aaa aaa")] * 20_000 + [("x", "bcd bcd"), ("y", "bdc efg")]
+    model = language.train_language_model(labelled(spark, examples), 10, buckets=1024)
+    assert language.identify_languages(documents(spark, [(1, "bcd")]), model).first()[1] == "x"
+
+
 def test_languages_of_held_out_documents(spark, corpus_dir):
     found = queries.predicted_languages(spark, corpus_dir).where("held_out")
     joined = found.join(queries.read_documents(spark, corpus_dir), "doc_id")
