@@ -7,6 +7,7 @@ no rows give no rows.
 """
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,14 +70,17 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents, through Parquet tables in the shared folder.
 
+    A stage's table is removed once the next is written, so at most two of them exist at a time.
     The result is written to ``output_dir``, which must be new, or else to the shared folder too.
     """
     *cleaning, (_, last_stage) = STAGES
     docs = queries.read_documents(spark, sf_dir)
     output_dir = output_dir or new_folder(spark, "packed")
-    with Workspace(spark, "corpus") as workspace:
+    with ExitStack() as latest:
         for _, stage in cleaning:
-            docs = workspace.table(stage(spark, docs, sf_dir))
+            with latest.pop_all():
+                workspace = latest.enter_context(Workspace(spark, "corpus"))
+                docs = workspace.table(stage(spark, docs, sf_dir))
         return write_table(last_stage(spark, docs, sf_dir), output_dir, **SMALL_ROW_GROUPS)
 
 

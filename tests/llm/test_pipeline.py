@@ -1,12 +1,14 @@
 """The pipeline, and what all operators and stages promise about the shape of their input."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from floorstream.llm import imatch, queries
+from floorstream.storage.scratch import shared_folder
 from tests.llm.support import ODD_TEXTS, prose
 
 CLASHING = "score found key row place ids size set text_hash record chunk piece terms _slice a.b"
@@ -89,5 +91,18 @@ def test_run_packs_exactly_the_clean_documents(spark, planted_corpus):
     assert sorted(row.doc_id for row in pieces.collect()) == list(CLEAN)
 
 
+def test_run_stores_only_the_input_of_the_current_stage(spark, odd_corpus, monkeypatch):
+    stored = []
+
+    def count_tables(spark, docs, _):
+        stored.append(len(list(Path(shared_folder(spark)).glob("corpus-*/*"))))
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("count", count_tables)] * 5)
+    result = count_tables(spark, corpus_pipeline.run(spark, odd_corpus), odd_corpus)
+    assert stored == [0, 1, 1, 1, 1, 0]
+    assert result.count() == queries.read_documents(spark, odd_corpus).count() == len(ODD_TEXTS)
+
+
 def test_run_on_an_empty_corpus(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
