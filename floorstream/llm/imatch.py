@@ -4,7 +4,8 @@ The *lexicon* is the terms whose inverse document frequency lies within a band,
 both stop words and typing errors. A *signature* is the hash of a text's sorted, distinct terms in
 a random subset of the lexicon, and survives every edit that touches none of them. A *fingerprint*
 is a list of signatures: the first on the whole lexicon, the others on ever smaller subsets, so
-that texts of any length have some signatures that survive larger edits too.
+that some survive larger edits too. The smallest has about one term in 700, so an edit that changes
+thousands of lexicon terms leaves hardly any.
 """
 
 import math
