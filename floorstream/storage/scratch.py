@@ -79,7 +79,7 @@ class Workspace:
 
 
 def write_table(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: int
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: int | str
 ) -> DataFrame:
     """Write a new Parquet table and return what it holds."""
     write_parquet(rows, path, partition_by, **options)
@@ -88,7 +88,7 @@ def write_table(
 
 
 def write_parquet(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: int
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: int | str
 ) -> None:
     """Write a new Parquet folder; fails if the path exists.
 

@@ -5,6 +5,7 @@ import pytest
 from floorstream.plans import catalog
 from floorstream.plans.specifications import specification, specified_reports
 from tests.support.comparison import assert_same_rows
+from tests.support.failures import losing_shuffle_output
 
 
 @pytest.mark.parametrize("name", specified_reports())
@@ -21,3 +22,20 @@ def test_report_equals_its_specification(spark, data_dir, database, name):
 def test_report_is_the_same_in_many_slices(spark, data_dir, database, many_tasks, name):
     expected = database.execute(specification(name)).fetchall()
     assert_same_rows(catalog()[name](spark, data_dir), expected)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "camera_event_history",
+        "hot_regions",
+        "stitch_tracks_across_cameras",
+        "track_summaries",
+        "upsert_floor_documents",
+    ],
+)
+def test_report_survives_lost_shuffle_output(spark, data_dir, database, many_tasks, name):
+    expected = database.execute(specification(name)).fetchall()
+    with losing_shuffle_output(spark) as hit:
+        assert_same_rows(catalog()[name](spark, data_dir), expected)
+    assert hit
