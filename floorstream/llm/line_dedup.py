@@ -1,12 +1,11 @@
-"""Remove passages of several lines that a corpus repeats, by content-defined chunking.
+"""Remove passages of several lines that a corpus repeats, by overlapping chunks of lines.
 
-Each line is hashed, and a rolling hash over the last few line hashes decides whether a chunk ends
-there. Since that depends on nearby lines alone, a passage is cut at the same places wherever it
-stands, and its inner chunks are equal in all its occurrences. Only built-in functions are used.
+A chunk starts at every line that isn't blank, and is as long as the shortest passage. So a passage
+is cut alike wherever it stands, and its chunks cover it from its first line to its last. Chunks are
+compared by their hashes, and where those repeat, by their bytes. Only built-in functions are used.
 """
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,53 +14,47 @@ from floorstream.llm.texts import ids_and_texts
 
 
 def remove_repeated_chunks(
-    documents: DataFrame,
-    window: int = 2,
-    mean_lines: int = 3,
-    min_lines: int = 2,
-    keep_first: bool = True,
+    documents: DataFrame, *, min_lines: int = 2, keep_first: bool = True
 ) -> DataFrame:
     """Each document's ``doc_id``, cleaned ``text``, ``n_lines`` and ``removed_lines``.
 
-    Lines end at line feeds. The rolling hash covers ``window`` lines and ends a chunk after one
-    line in ``mean_lines``. A chunk with at least ``min_lines`` lines that aren't blank is removed
-    if another chunk, of any document, has the same bytes. With ``keep_first``, the occurrence with
-    the smallest id (null first), then text hash, then position stays.
+    Lines end at line feeds. A passage is ``min_lines`` or more lines in a row that aren't blank,
+    with any blank ones between them. It is removed whole if the same bytes stand as lines anywhere
+    else, in any document. With ``keep_first``, only earlier places count, by id (null first), then
+    text hash, then position, so the first occurrence of every line stays.
 
     A null or empty text gives '' and has one line; a long one is cleaned whole. Rows equal in id
     and text are one document, and each gets its result. Other columns are ignored, and no rows
     give no rows.
     """
     identity = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    texts = ids_and_texts(documents).withColumn("document", identity)
-    chunks = line_chunks(F.col("text"), window, mean_lines)
+    texts = ids_and_texts(documents).select(identity.alias("document"), "text")
+    place = F.struct("document", "chunk")
 
-    def is_passage(lines: Column) -> Column:
-        return F.size(F.filter(lines, lambda line: line.rlike(r"\S"))) >= min_lines
-
-    # The hash only makes sorting fast; chunks are grouped by their bytes. Partial aggregation
+    # Most chunks have a hash of their own, and their bytes need no shuffle. Partial aggregation
     # leaves one row per task of even the commonest chunk.
-    content = F.array_join("lines", "\n")
-    passages = (
-        texts.select("document", F.posexplode(chunks).alias("chunk", "lines"))
-        .where(is_passage(F.col("lines")))
-        .groupBy(F.xxhash64("lines"), content)
-        .agg(F.min(F.struct("document", "chunk")).alias("first"), F.count("*").alias("times"))
+    by_hash = (
+        _chunks(texts, min_lines, skipped=F.array())
+        .groupBy("hash")
+        .agg(F.min(place).alias("first"), F.count("*").alias("times"))
     )
-    staying = (
-        passages.where(F.lit(keep_first) | (F.col("times") == 1))
-        .groupBy("first.document")
-        .agg(F.collect_list("first.chunk").alias("staying"))
+    screened = _with_numbers(texts, by_hash.where(F.col("times") == 1), "unique")
+    by_bytes = (
+        _chunks(screened, min_lines, skipped=F.col("unique"))
+        .groupBy("hash", "content")
+        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
     )
+    staying = by_bytes.where(F.lit(keep_first) | (F.col("first") == F.col("last")))
 
-    def kept_lines(chunks: Column) -> Column:
-        too_short = F.transform(chunks, lambda lines, number: F.when(~is_passage(lines), number))
-        kept = F.concat(F.array_compact(too_short), F.coalesce("staying", F.array()))
-        return F.flatten(F.transform(F.sort_array(kept), lambda number: chunks[number]))
+    def kept_lines(lines: Column) -> Column:
+        repeats = _spans(lines, min_lines, skipped=F.concat("unique", "staying"))
+        removed = F.flatten(F.transform(repeats, lambda span: F.sequence(span.first, span.last)))
+        kept = F.array_except(_positions(lines), removed)
+        return F.transform(F.sort_array(kept), lambda number: lines[number])
 
-    cleaned = texts.join(staying, "document", "left").select(
-        "doc_id",
-        _bound(chunks, kept_lines).alias("kept"),
+    cleaned = _with_numbers(screened, staying, "staying").select(
+        "document.doc_id",
+        _bound(F.split("text", "\n"), kept_lines).alias("kept"),
         F.size(F.split("text", "\n")).cast("bigint").alias("n_lines"),
     )
     return cleaned.select(
@@ -72,34 +65,49 @@ def remove_repeated_chunks(
     )
 
 
-def line_chunks(text: Column, window: int, mean_lines: int) -> Column:
-    """A text's chunks in order, each as an array of lines."""
+def _chunks(texts: DataFrame, min_lines: int, skipped: Column) -> DataFrame:
+    """One row per chunk: its ``document``, its number ``chunk``, ``content`` and ``hash``."""
+
+    def chunks_of(lines: Column) -> Column:
+        def cut(span: Column) -> Column:
+            own = F.slice(lines, span.first + 1, span.last - span.first + 1)
+            return F.struct(span.chunk.alias("chunk"), F.array_join(own, "\n").alias("content"))
 
-    def inner_cuts(hashes: Column) -> Column:
-        def cut_after(_, line: Column) -> Column:
-            is_boundary = _rolling_hash(hashes, line, window) % mean_lines == 0
-            return F.when(is_boundary & (line + 1 < F.size(hashes)), line + 1)
+        return F.transform(_spans(lines, min_lines, skipped), cut)
 
-        return F.array_compact(F.transform(hashes, cut_after))
+    chunks = texts.select("document", F.inline(_bound(F.split("text", "\n"), chunks_of)))
+    return chunks.withColumn("hash", _chunk_hash(F.col("content")))
 
-    def chunks_of(lines: Column) -> Column:
-        def cut_at(ends: Column) -> Column:
-            starts = F.array_prepend(F.slice(ends, 1, F.size(ends) - 1), 0)
-            return F.zip_with(starts, ends, lambda at, end: F.slice(lines, at + 1, end - at))
 
-        cuts = _bound(F.transform(lines, lambda line: F.xxhash64(line)), inner_cuts)
-        return _bound(F.array_append(cuts, F.size(lines)), cut_at)
+def _spans(lines: Column, min_lines: int, skipped: Column) -> Column:
+    """Each ``chunk`` whose number isn't skipped, with the places of its first and last line."""
+
+    def between(filled: Column) -> Column:
+        def span(chunk: Column) -> Column:
+            first, last = filled[chunk], filled[chunk + min_lines - 1]
+            return F.struct(chunk.alias("chunk"), first.alias("first"), last.alias("last"))
+
+        chunks = _positions(F.slice(filled, min_lines, F.size(filled)))
+        return F.transform(F.array_except(chunks, skipped), span)
+
+    places = F.transform(lines, lambda line, place: F.when(line.rlike(r"\S"), place))
+    return _bound(F.array_compact(places), between)
+
+
+def _with_numbers(texts: DataFrame, chunks: DataFrame, name: str) -> DataFrame:
+    """Add to each text the numbers of those chunks that occur ``first`` in it."""
+    numbers = chunks.groupBy("first.document").agg(F.collect_list("first.chunk").alias(name))
+    # A hash join spares the texts a sort.
+    joined = texts.join(numbers.hint("shuffle_hash"), "document", "left")
+    return joined.withColumn(name, F.coalesce(name, F.array()))
+
 
-    return _bound(F.split(text, "\n"), chunks_of)
+def _chunk_hash(content: Column) -> Column:
+    return F.xxhash64(content)
 
 
-def _rolling_hash(hashes: Column, line: Column, window: int) -> Column:
-    """A cyclic polynomial hash: each line's hash is rotated by one bit per line that follows."""
-    rotated = [hashes[line]]
-    for age in range(1, window):
-        earlier = F.zeroifnull(F.get(hashes, line - age))
-        rotated.append(F.shiftleft(earlier, age).bitwiseOR(F.shiftrightunsigned(earlier, 64 - age)))
-    return reduce(lambda a, b: a.bitwiseXOR(b), rotated)
+def _positions(values: Column) -> Column:
+    return F.transform(values, lambda _, position: position)
 
 
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:

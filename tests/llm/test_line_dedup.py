@@ -1,11 +1,13 @@
-"""Content-defined line chunks, against a loop over lines."""
+"""Repeated passages of lines, against a loop over lines."""
 
 import random
 from collections import Counter
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
+from floorstream.llm import line_dedup
 from floorstream.llm.line_dedup import remove_repeated_chunks
 from tests.llm.support import documents, prose
 
@@ -16,34 +18,28 @@ def signed(value):
     return (value + 2**63) % 2**64 - 2**63
 
 
-def plain_chunks(text, window, mean_lines):
-    lines, chunks = text.split("\n"), [[]]
-    hashes = [xxhash.xxh64_intdigest(line.encode(), SPARK_HASH_SEED) for line in lines]
-    for number, line in enumerate(lines):
-        chunks[-1].append(line)
-        rolling = 0
-        for age in range(min(window, number + 1)):
-            rolling ^= hashes[number - age] << age | hashes[number - age] >> (64 - age)
-        if signed(rolling) % mean_lines == 0:
-            chunks.append([])
-    return [tuple(chunk) for chunk in chunks if chunk]
+def plain_chunks(text, min_lines):
+    lines = text.split("\n")
+    filled = [number for number, line in enumerate(lines) if line.strip(" \t\r\v\f")]
+    spans = zip(filled, filled[min_lines - 1 :])
+    return [(first, tuple(lines[first : last + 1])) for first, last in spans]
 
 
-def plain_dedup(rows, window=2, mean_lines=3, keep_first=True):
+def plain_dedup(rows, min_lines=2, keep_first=True):
     def order(row):
         text_hash = signed(xxhash.xxh64_intdigest(row[1].encode(), SPARK_HASH_SEED))
         return row[0] is not None, row[0] or 0, text_hash
 
     rows = [(key, text or "") for key, text in rows]
-    chunked = {row: plain_chunks(row[1], window, mean_lines) for row in sorted(rows, key=order)}
-    times, seen, results = Counter(c for own in chunked.values() for c in own), set(), {}
+    chunked = {row: plain_chunks(row[1], min_lines) for row in sorted(rows, key=order)}
+    times, seen, results = Counter(c for own in chunked.values() for _, c in own), set(), {}
     for (key, text), chunks in chunked.items():
-        kept = []
-        for chunk in chunks:
-            is_short = sum(bool(line.strip(" \t\r\v\f")) for line in chunk) < 2
-            if is_short or times[chunk] == 1 or keep_first and chunk not in seen:
-                kept += chunk
+        removed = set()
+        for first, chunk in chunks:
+            if chunk in seen or not keep_first and times[chunk] > 1:
+                removed.update(range(first, first + len(chunk)))
             seen.add(chunk)
+        kept = [line for number, line in enumerate(text.split("\n")) if number not in removed]
         n_lines = text.count("\n") + 1
         results[key, text] = (key, "\n".join(kept), n_lines, n_lines - len(kept))
     return Counter(results[row] for row in rows)
@@ -53,7 +49,7 @@ def lines(seed, count):
     return [prose(1000 * seed + number, 6) for number in range(count)]
 
 
-@pytest.mark.parametrize("options", [{}, {"window": 3, "mean_lines": 2, "keep_first": False}])
+@pytest.mark.parametrize("options", [{}, {"keep_first": False}, {"min_lines": 3}])
 def test_equals_a_loop_over_lines(spark, rows, options):
     chance, passages = random.Random(0), [lines(seed, 9) for seed in range(5)] + [["", " ", ""]]
     mixed = [
@@ -71,10 +67,28 @@ def test_a_passage_is_found_at_any_shift(spark):
     first, *later = remove_repeated_chunks(documents(spark, corpus)).orderBy("doc_id").collect()
     assert first.text == corpus[0][1]
     for row in later:
-        assert row.removed_lines >= 45
+        assert row.removed_lines == 60
         assert set(lines(10 + row.doc_id, row.doc_id)) <= set(row.text.split("\n"))
 
 
+def test_short_passages_go_whole_and_nothing_else_does(spark):
+    corpus, expected = [], {}
+    for key in range(90):
+        size, copy = 2 + key // 10, key % 10
+        before, after = lines(100 + key, key % 4), lines(200 + key, key % 3)
+        corpus.append((key, "\n".join(before + lines(size, size) + after)))
+        expected[key] = "\n".join(before + after) if copy else corpus[-1][1]
+    cleaned = remove_repeated_chunks(documents(spark, corpus))
+    assert dict(cleaned.select("doc_id", "text").collect()) == expected
+
+
+def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_chunk_hash", F.length)
+    corpus = documents(spark, [(1, "a\nb"), (2, "c\nd"), (3, "e\na\nb")])
+    cleaned = remove_repeated_chunks(corpus).select("doc_id", "text")
+    assert dict(cleaned.collect()) == {1: "a\nb", 2: "c\nd", 3: "e"}
+
+
 def test_a_text_of_very_many_lines_takes_linear_time(spark):
     corpus = [(1, "\n".join(f"line {number % 70_000}" for number in range(200_000)))]
     cleaned = remove_repeated_chunks(documents(spark, corpus)).collect()
