@@ -82,6 +82,13 @@ def test_short_passages_go_whole_and_nothing_else_does(spark):
     assert dict(cleaned.select("doc_id", "text").collect()) == expected
 
 
+def test_no_line_of_a_later_copy_stays(spark):
+    texts = [gap.join(lines(n, 2 + n % 5)) for n, gap in enumerate(["\n", "\n\n"] * 10)]
+    corpus = documents(spark, list(enumerate(texts * 3)))
+    cleaned = remove_repeated_chunks(corpus).orderBy("doc_id").collect()
+    assert [row.text for row in cleaned] == texts + [""] * 40
+
+
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_chunk_hash", F.length)
     corpus = documents(spark, [(1, "a\nb"), (2, "c\nd"), (3, "e\na\nb")])
