@@ -35,14 +35,17 @@ MIN_TERMS = 5
 def build_lexicon(
     documents: DataFrame, min_idf: float = math.log(10), max_idf: float = math.log(10_000)
 ) -> DataFrame:
-    """The hash of each ``term`` whose ``ln(rows / rows with the term)`` lies within the band.
+    """The hash of each ``term`` whose ``ln(texts / texts with the term)`` lies within the band.
 
-    All rows count, repeated and empty ones too. The defaults keep the terms of 0.01% to 10% of the
-    rows, which are at most 10,000 times as many as an average row has.
+    Each distinct text counts once, the empty one too, so that copies can't turn a text's terms into
+    stop words. The defaults keep the terms of 0.01% to 10% of the texts, which are at most 10,000
+    times as many as an average text has.
     """
     texts = documents.select(whole_text().alias("text"))
-    idf = F.log(F.lit(texts.count()) / F.sum("rows")).alias("idf")
-    rated = map_blocks(texts, _term_counts, "term bigint, rows bigint").groupBy("term").agg(idf)
+    # Counting digests spares the texts a second shuffle.
+    n_texts = texts.select(F.unhex(F.sha2("text", 256))).distinct().count()
+    counts = map_blocks(texts.distinct(), _term_counts, "term bigint, rows bigint")
+    rated = counts.groupBy("term").agg(F.log(F.lit(n_texts) / F.sum("rows")).alias("idf"))
     in_band = rated.where(F.col("idf").between(min_idf, max_idf)).select("term")
     with Workspace(documents.sparkSession, "lexicon") as workspace:
         return materialize(workspace.table(in_band))

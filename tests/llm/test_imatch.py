@@ -27,6 +27,13 @@ def test_the_lexicon_is_the_terms_within_the_band(spark):
     assert noticed == expected - set(base)
 
 
+def test_copies_do_not_change_the_lexicon(spark):
+    corpus = [(n, prose(n, 60)) for n in range(100)]
+    copies = [(100 + n, corpus[0][1]) for n in range(50)]
+    plain, crowded = (imatch.build_lexicon(documents(spark, r)) for r in (corpus, corpus + copies))
+    assert sorted(crowded.collect()) == sorted(plain.collect())
+
+
 def test_signatures_survive_edits_in_proportion(spark):
     words = [f"term{number}" for number in range(400)]
     texts = [
