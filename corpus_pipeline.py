@@ -20,10 +20,12 @@ from floorstream.storage.scratch import SMALL_ROW_GROUPS, Workspace, new_folder,
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what is recognisably in one of the languages that the documents' ``lang`` names.
 
-    Null and empty texts go, like all without a letter. Repeated rows share one fate.
+    Null and empty texts go, like all without a letter, and those that fit even their likeliest
+    language badly, such as gibberish. Repeated rows share one fate.
     """
     use_small_batches(spark)
-    return language.keep_languages(docs, queries.language_model(docs))
+    model = queries.language_model(docs)
+    return language.keep_languages(docs, model, max_misfit=language.MAX_MISFIT)
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,46 +23,70 @@ MAX_ORDER = 4
 # The broadcast matrix has at most this many 4-byte cells: more languages get fewer buckets.
 MAX_CELLS = 1 << 24
 MIN_BUCKETS = 1 << 10
+# Beyond this misfit, a text's n-grams are on average over 12 times rarer than is usual.
+MAX_MISFIT = 2.5
+# A misfit is averaged with this many usual n-grams, lest one odd word condemn a short text.
+_PRIOR_NGRAMS = 100
 _WINDOW = 32_768
 
 
 class LanguageModel:
-    """The languages in alphabetical order, with their log priors and n-gram log-probabilities."""
+    """The languages in alphabetical order, with their log priors and n-gram log-probabilities.
+
+    ``usual`` is the log-likelihood per n-gram that each language gives its own texts.
+    """
 
     def __init__(
-        self, spark: SparkSession, languages: list[str], priors: np.ndarray, matrix: np.ndarray
+        self,
+        spark: SparkSession,
+        languages: list[str],
+        priors: np.ndarray,
+        matrix: np.ndarray,
+        usual: np.ndarray,
     ):
         self.languages = languages
         self._priors = priors
+        self._usual = usual
         self._matrix = spark.sparkContext.broadcast(matrix)
 
     def identify(self, text: ColumnOrName = "text") -> Column:
-        """A struct of the likeliest language ``lang_pred`` and its posterior probability ``score``.
+        """A struct of the likeliest language ``lang_pred``, its posterior ``score`` and ``misfit``.
+
+        The score only compares the learned languages. The misfit reveals a text in none of them: it
+        is how far the log-likelihood per n-gram lies below what is usual for the language.
 
         The whole text counts, and ties go to the first language. A text that is null or has no
         letter is ``und`` with score 0, as is every text if no language was learned.
         """
-        return blockwise(self._identify, whole_text(text), "lang_pred string, score double")
+        fields = "lang_pred string, score double, misfit double"
+        return blockwise(self._identify, whole_text(text), fields)
 
     def _identify(self, texts: pa.Array) -> pa.Array:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        misfits = np.zeros(len(texts))
         if self.languages:
             has_letter = [any(map(str.isalpha, text)) for text in texts.to_pylist()]
+            totals, sizes = (values[has_letter] for values in self._log_likelihoods(texts))
             # Every character takes part in n-grams of all orders, but is evidence only once.
-            joint = self._priors + self._log_likelihoods(texts)[has_letter] / MAX_ORDER
-            names[has_letter] = np.array(self.languages, object)[joint.argmax(axis=1)]
+            joint = self._priors + totals / MAX_ORDER
+            best = joint.argmax(axis=1)
+            names[has_letter] = np.array(self.languages, object)[best]
             scores[has_letter] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        fields = [pa.array(names, pa.string()), scores]
-        return pa.StructArray.from_arrays(fields, ["lang_pred", "score"])
+            shortfalls = sizes * self._usual[best] - totals[np.arange(len(best)), best]
+            misfits[has_letter] = shortfalls / (sizes + _PRIOR_NGRAMS)
+        fields = [pa.array(names, pa.string()), scores, misfits]
+        return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "misfit"])
 
-    def _log_likelihoods(self, texts: pa.Array) -> np.ndarray:
+    def _log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's log-likelihood in each language, and its number of n-grams."""
         matrix = self._matrix.value
-        totals = np.zeros((len(texts), len(matrix)))
+        totals, sizes = np.zeros((len(texts), len(matrix))), np.zeros(len(texts))
         for rows, buckets, counts in ngram_counts(texts, matrix.shape[1]):
             firsts = np.flatnonzero(np.diff(rows, prepend=-1))
+            sizes[rows[firsts]] += np.add.reduceat(counts, firsts)
             for language, weights in enumerate(matrix):
                 totals[rows[firsts], language] += np.add.reduceat(weights[buckets] * counts, firsts)
-        return totals
+        return totals, sizes
 
 
 def train_language_model(
@@ -101,9 +125,10 @@ def train_language_model(
             .toArrow()
         )
         counts.flat[cells["cell"].to_numpy()] += cells["times"].to_numpy()
+    usual = np.array([_usual_log_likelihood(own, smoothing) for own in counts])
     counts /= counts.sum(axis=1, keepdims=True)
     priors, matrix = np.log([size.rows for size in sizes]), np.log(counts, dtype=np.float32)
-    return LanguageModel(examples.sparkSession, languages, priors, matrix)
+    return LanguageModel(examples.sparkSession, languages, priors, matrix, usual)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -112,7 +137,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     Only the text is an input, so null and repeated ids pass through, other columns are ignored,
     and no rows give no rows.
     """
-    return documents.select("doc_id", model.identify().alias("found")).select("doc_id", "found.*")
+    identified = documents.select("doc_id", model.identify().alias("found"))
+    return identified.select("doc_id", "found.lang_pred", "found.score")
 
 
 def keep_languages(
@@ -120,16 +146,19 @@ def keep_languages(
     model: LanguageModel,
     languages: Sequence[str] | None = None,
     min_score: float = 0.65,
+    max_misfit: float = np.inf,
 ) -> DataFrame:
     """The rows, unchanged, that are likely enough in one of the languages, by default in any.
 
+    Gibberish and unlearned languages go only with a ``max_misfit``, such as :data:`MAX_MISFIT`.
     A model that has learned no language rejects only the texts without a letter.
     """
     if not model.languages:
         return documents.where(whole_text().rlike(r"\p{L}"))
     found = model.identify()
     is_wanted = found["lang_pred"].isin(*(model.languages if languages is None else languages))
-    return documents.where(is_wanted & (found["score"] >= min_score))
+    is_likely = (found["score"] >= min_score) & (found["misfit"] <= max_misfit)
+    return documents.where(is_wanted & is_likely)
 
 
 def ngram_counts(texts: pa.Array, buckets: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -156,6 +185,14 @@ def ngram_counts(texts: pa.Array, buckets: int) -> Iterator[tuple[np.ndarray, ..
         yield *np.divmod(cells, buckets), counts
 
 
+def _usual_log_likelihood(smoothed: np.ndarray, smoothing: float) -> float:
+    """The mean over a language's n-grams, each left out of its own count as in an unseen text."""
+    seen = smoothed[smoothed > smoothing]
+    if not len(seen):
+        return 0.0
+    return np.average(np.log((seen - 1) / (smoothed.sum() - 1)), weights=seen - smoothing)
+
+
 def _count_cells(
     batches: Iterator[pa.RecordBatch], shape: tuple[int, int]
 ) -> Iterator[pa.RecordBatch]:

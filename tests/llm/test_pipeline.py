@@ -86,6 +86,16 @@ def test_each_stage_drops_what_was_planted_for_it(spark, planted_corpus, tmp_pat
         assert Counter(row.doc_id for row in (before - after).elements()) == Counter(dropped)
 
 
+def test_texts_in_no_learned_language_are_dropped(spark, tmp_path):
+    rows = [(n, prose(n, 80), "xx", None) for n in CLEAN] + [(500, prose(500, 2), None, None)]
+    # The gibberish and the foreign words are made up for the test.
+    strange = [prose(1, 80, list("abcdefghijklmnopqrstuvwxyz")), prose(2, 20, ["да", "ми", "ро"])]
+    rows += [(key, text, None, None) for key, text in enumerate(strange, 1000)]
+    folder = write_corpus(spark, tmp_path, rows, [])
+    kept = corpus_pipeline.filter_languages(spark, queries.read_documents(spark, folder), folder)
+    assert sorted(row.doc_id for row in kept.collect()) == [*CLEAN, 500]
+
+
 def test_run_packs_exactly_the_clean_documents(spark, planted_corpus):
     pieces = corpus_pipeline.run(spark, planted_corpus).where("piece = 0")
     assert sorted(row.doc_id for row in pieces.collect()) == list(CLEAN)
