@@ -47,6 +47,20 @@ def with_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFr
     return attach(rows, rows.groupBy(*keys).agg(*totals), keys)
 
 
+def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame]:
+    """Whole groups of at most ``limit`` rows, and all other groups. Reads the rows three times.
+
+    Only hashes are counted. Should two collide, a small group may end up among the others.
+    """
+    hashed = rows.withColumn("_group", F.xxhash64(*keys))
+    large = materialize(hashed.groupBy("_group").count().where(F.col("count") > limit))
+    if large.isEmpty():
+        return rows, rows.limit(0)
+    marked = attach(hashed, large.toDF("_group", "_size"), ["_group"], "left")
+    is_small = F.isnull("_size")
+    return marked.where(is_small).select(rows.columns), marked.where(~is_small).select(rows.columns)
+
+
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int
 ) -> DataFrame:

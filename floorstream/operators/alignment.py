@@ -10,22 +10,18 @@ import operator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorstream.distributed.lookups import top_rows
-from floorstream.distributed.proximity import near_pairs
+from floorstream.distributed.lookups import attach, top_rows
+from floorstream.distributed.moments import split_moments
 from floorstream.functions.geometry import cell
-from floorstream.operators.overlap import (
-    SAME_MOMENT,
-    SAME_PLACE,
-    SPOT,
-    footprint_overlap,
-    timed_points,
-)
+from floorstream.operators.frames import VIEW, timed_frames
+from floorstream.operators.overlap import SAME_MOMENT, SAME_PLACE, footprint_overlap, timed_points
 from floorstream.storage.scratch import materialize
 
 PLACE_SIZE = 0.5
 MIN_PLACES = 5
 
 _PAIR = ["floor_id", "camera_a", "camera_b"]
+_VIEWS = ["view_a", "view_b"]
 _BIN = ["bin_x", "bin_y"]
 # Bins overlap by half, so one pile reaches nine at most. The next fullest shows what chance does.
 _RIVAL_PLACE = 10
@@ -42,11 +38,14 @@ def camera_shifts(frames: DataFrame, max_shift: float = 10) -> DataFrame:
     order = [F.desc("places"), F.desc("pairs"), *_BIN]
     fullest = F.min_by(F.struct("places", "pairs", "shift_x", "shift_y"), "place")
     rival = F.max(F.when(F.col("place") == _RIVAL_PLACE, F.col("places")))
+    views = _numbered_views(frames)
     consistent = (
-        top_rows(_votes(frames, max_shift), _PAIR, order, _RIVAL_PLACE)
-        .groupBy(*_PAIR)
+        top_rows(_votes(frames, views, max_shift), _VIEWS, order, _RIVAL_PLACE)
+        .groupBy(*_VIEWS)
         .agg(fullest.alias("fullest"), rival.alias("rival"))
         .where(F.col("fullest.places") >= F.greatest(2 * F.col("rival"), F.lit(MIN_PLACES)))
+        .join(views.toDF("floor_id", "camera_a", "view_a"), "view_a")
+        .join(views.drop("floor_id").toDF("camera_b", "view_b"), "view_b")
         .select(*_PAIR, "fullest.*")
     )
     status = (
@@ -58,18 +57,39 @@ def camera_shifts(frames: DataFrame, max_shift: float = 10) -> DataFrame:
     return consistent.join(neighbours, _PAIR, "full").withColumn("status", status)
 
 
-def _votes(frames: DataFrame, max_shift: float) -> DataFrame:
-    spots = materialize(timed_points(frames).groupBy(*SPOT).agg(F.count("*").alias("weight")))
-    reach = {"micros": SAME_MOMENT, "x": max_shift, "y": max_shift}
+def _numbered_views(frames: DataFrame) -> DataFrame:
+    """A number for each ``view`` that sorts like its ids, which would be most of a vote's bytes."""
+    views = timed_frames(frames).select(*VIEW).distinct().orderBy(*VIEW)
+    return materialize(views.withColumn("view", F.monotonically_increasing_id()))
+
+
+def _votes(frames: DataFrame, views: DataFrame, max_shift: float) -> DataFrame:
+    """The ``places``, ``pairs`` and mean shift in each bin of each pair of views.
+
+    Votes are summed per quarter of a bin, and a quarter goes to its four bins only after the last
+    shuffle. ``max_shift`` bounds the quarters of two views, however long they were recorded.
+    """
+    spots = attach(timed_points(frames), views, VIEW).select("floor_id", "view", "micros", "x", "y")
+    moments = split_moments(spots, ["floor_id"], SAME_MOMENT)
+    votes = moments.pairs({"x": max_shift, "y": max_shift}, ("view", operator.lt))
     pairs = F.col("a.weight") * F.col("b.weight")
-    votes = near_pairs(spots, spots, ["floor_id"], reach, ("camera_id", operator.lt)).withColumns(
-        {"camera_a": F.col("a.camera_id"), "camera_b": F.col("b.camera_id")}
-    )
-    shifts = []
+    halves, sums, shifts = [], [], []
     for axis in "xy":
         displacement = F.col(f"b.{axis}") - F.col(f"a.{axis}")
-        half = F.floor(displacement / SAME_PLACE)
-        votes = votes.withColumn(f"bin_{axis}", F.explode(F.array(half, half + 1)))
-        shifts.append((F.sum(displacement * pairs) / F.sum(pairs)).alias(f"shift_{axis}"))
-    places = F.count_distinct(*cell(PLACE_SIZE, "a")).alias("places")
-    return votes.groupBy(*_PAIR, *_BIN).agg(places, F.sum(pairs).alias("pairs"), *shifts)
+        halves.append(F.floor(displacement / SAME_PLACE).alias(f"half_{axis}"))
+        sums.append(F.sum(displacement * pairs).alias(f"sum_{axis}"))
+        shifts.append((F.sum(f"sum_{axis}") / F.sum("pairs")).alias(f"shift_{axis}"))
+    # The cell numbers of a usable position have 32 bits each.
+    place_x, place_y = cell(PLACE_SIZE, "a")
+    seen_in = F.collect_set(F.shiftleft(place_x, 32) + place_y).alias("places")
+    quarters = (
+        votes.groupBy(F.col("a.view").alias("view_a"), F.col("b.view").alias("view_b"), *halves)
+        .agg(seen_in, F.sum(pairs).alias("pairs"), *sums)
+        .repartition(*_VIEWS)
+    )
+    for axis in "xy":
+        half = F.col(f"half_{axis}")
+        quarters = quarters.withColumn(f"bin_{axis}", F.explode(F.array(half, half + 1)))
+    places = F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("bigint")
+    bins = quarters.groupBy(*_VIEWS, *_BIN)
+    return bins.agg(places.alias("places"), F.sum("pairs").alias("pairs"), *shifts)

@@ -57,6 +57,12 @@ def many_tasks(configure, monkeypatch):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture
+def shuffled_joins(configure):
+    """Join small tables by shuffling them, as large ones would be."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path / "store"))
