@@ -12,7 +12,7 @@ from floorstream.functions import evaluated_once
 from floorstream.functions.sweep import nearest_point, sorted_points
 from floorstream.functions.times import SECOND, micros_between
 from floorstream.operators.frames import ORDER_IN_CAMERA, VIEW, frame_sample
-from floorstream.operators.overlap import coinciding
+from floorstream.operators.overlap import SPOT, coinciding, floor_moments
 from floorstream.operators.tracks import is_tracked
 from floorstream.storage.scratch import materialize
 
@@ -52,9 +52,8 @@ def group_simultaneous_tracks(tracks: DataFrame, *summaries: Column) -> DataFram
     everything that matches connect.
     """
     timed = tracks.withColumn("micros", F.unix_micros("frame_time"))
-    spots = timed.groupBy(*VIEW, "track", "micros", "x", "y").agg(F.count("*").alias("weight"))
     matches = (
-        coinciding(materialize(spots), operator.lt)
+        coinciding(floor_moments(timed.select(*SPOT, "track")), operator.lt)
         .groupBy(_track_node("a.track").alias("from"), _track_node("b.track").alias("to"))
         .agg(F.sum(F.col("a.weight").cast("double") * F.col("b.weight")).alias("coincidences"))
         .where(F.col("coincidences") >= MIN_MATCHING_POINTS)

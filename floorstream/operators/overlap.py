@@ -1,6 +1,7 @@
 """The ground that each camera watches, and what several cameras see twice."""
 
 import operator
+from dataclasses import replace
 from fractions import Fraction
 
 import numpy as np
@@ -9,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorstream.distributed.lookups import attach, with_totals
-from floorstream.distributed.proximity import Comparison, near_pairs
+from floorstream.distributed.moments import Moments, split_moments
+from floorstream.distributed.proximity import Comparison
 from floorstream.functions.geometry import cell, distance
 from floorstream.functions.times import MILLISECOND, floor_div
 from floorstream.operators.frames import POINT_NAME, VIEW, distinct_frames, points, valid_frames
@@ -37,15 +39,19 @@ def timed_points(frames: DataFrame) -> DataFrame:
     return located.withColumn("micros", F.unix_micros("frame_time"))
 
 
-def coinciding(spots: DataFrame, comparison: Comparison) -> DataFrame:
+def floor_moments(spots: DataFrame) -> Moments:
+    """Spots with a ``floor_id`` and ``micros``, ready to meet those of the same moment."""
+    return split_moments(spots, ["floor_id"], SAME_MOMENT)
+
+
+def coinciding(spots: Moments, comparison: Comparison) -> DataFrame:
     """The pairs ``a``, ``b`` of a floor's spots at the same place and moment, and their distance.
 
     A spot has ``camera_id``, ``micros``, ``x`` and ``y``. The cameras of a pair satisfy the
     comparison: ``operator.ne`` gives each pair in both orders, ``operator.lt`` in one.
     """
-    reach = {"micros": SAME_MOMENT, "x": SAME_PLACE, "y": SAME_PLACE}
     return (
-        near_pairs(spots, spots, ["floor_id"], reach, ("camera_id", comparison), bucket_width=10)
+        spots.pairs({"x": SAME_PLACE, "y": SAME_PLACE}, ("camera_id", comparison), bucket_width=10)
         .withColumn("distance", distance("a", "b"))
         .where(F.col("distance") <= SAME_PLACE)
     )
@@ -54,24 +60,25 @@ def coinciding(spots: DataFrame, comparison: Comparison) -> DataFrame:
 def cross_camera_matches(frames: DataFrame) -> DataFrame:
     """The points that another camera reports too, with the number of candidates and the nearest.
 
-    A frozen camera repeats one point without end. So equal points form at most one spot per task,
-    which is searched for once and afterwards stands for all its points again.
+    A frozen camera repeats one point without end. So the equal points of a crowded moment form at
+    most one spot per task, which is searched for once and afterwards stands for them all again.
     """
     tasks = int(frames.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     names, weight = F.col("names"), F.size("names")
+    moments = floor_moments(timed_points(frames).select(*SPOT, F.struct(*POINT_NAME).alias("name")))
+    spot = [*SPOT, "chunk", "at_home"]
     spots = materialize(
-        timed_points(frames)
-        .groupBy(*SPOT, F.pmod(F.xxhash64("record_id"), tasks))
-        .agg(F.collect_list(F.struct(*POINT_NAME)).alias("names"))
-        .select(*SPOT, weight, F.array_min(names), F.when(weight > 1, names))
-        .toDF(*SPOT, "weight", "name", "names")
+        moments.crowd.groupBy(*spot, F.pmod(F.xxhash64("name.record_id"), tasks))
+        .agg(F.collect_list("name").alias("names"))
+        .select(*spot, weight, F.array_min(names), F.when(weight > 1, names))
+        .toDF(*spot, "weight", "name", "names")
     )
     nearest = F.min(F.struct("distance", "b.name", "b.camera_id"))
     matched = (
-        coinciding(spots.drop("names"), operator.ne)
+        coinciding(replace(moments, crowd=spots.drop("names")), operator.ne)
         .groupBy("a.name", "floor_id")
         .agg(F.sum("b.weight").alias("candidates"), nearest.alias("nearest"))
-        .join(spots.where("weight > 1").select("name", "names"), "name", "left")
+        .join(spots.where("at_home AND weight > 1").select("name", "names"), "name", "left")
         .withColumn("name", F.explode(F.coalesce("names", F.array("name"))))
     )
     return matched.selectExpr(
