@@ -80,6 +80,20 @@ def scan(
     return _apply_carry(slices, edges, keys, folds)
 
 
+def scan_short(rows: DataFrame, keys: Sequence[str], order: Order, **folds: Fold) -> DataFrame:
+    """Like :func:`scan`, for sequences known to fit a task.
+
+    Rows that are already partitioned by some of the keys are not shuffled again.
+    """
+    earlier = _along(keys, order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns(
+        {
+            name: fold.merge(F.lit(None), fold.aggregate(fold.value).over(earlier))
+            for name, fold in folds.items()
+        }
+    )
+
+
 def label_runs(
     rows: DataFrame,
     keys: Sequence[str],

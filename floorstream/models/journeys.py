@@ -14,17 +14,20 @@ people who vanish and reappear together may be swapped, which changes neither th
 nor their total length, and one who stays unseen for too long counts twice.
 """
 
+from collections.abc import Callable, Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorstream.distributed.components import with_components
-from floorstream.distributed.lookups import attach
+from floorstream.distributed.lookups import attach, split_by_size
 from floorstream.distributed.matching import match_greedily
 from floorstream.distributed.proximity import near_pairs
-from floorstream.distributed.sequences import previous_row, scan, sum_before
+from floorstream.distributed.sequences import in_chunks, previous_row, scan, scan_short, sum_before
 from floorstream.functions import struct_of
 from floorstream.functions.geometry import cell, distance, here
-from floorstream.functions.times import MINUTE, SECOND
+from floorstream.functions.times import HOUR, MINUTE, SECOND
 from floorstream.operators.cleaning import people_frames
 from floorstream.operators.frames import FRAME_ORDER, VIEW
 from floorstream.operators.identity import chain_untracked, group_simultaneous_tracks
@@ -40,6 +43,11 @@ BRISK_WALK = 2.0
 # there. No side is a multiple of another, so that areas of different sizes rarely share a border.
 FLOOR_AREAS = {1.3: 0, 3: 0, 5: 0, 11: 1, 23: 3, 61: 8}
 SITE_AREAS = {29: 15, 101: 30}
+# An hour of a site with more entries and exits than this is spread over several tasks.
+ENDS_PER_TASK = 50_000
+
+_AREAS = FLOOR_AREAS | SITE_AREAS
+_SITE_HOUR = ("chunk", "location_id")
 
 
 def visitor_journeys(frames: DataFrame) -> DataFrame:
@@ -110,7 +118,7 @@ def _sightings(tracks: DataFrame, people: DataFrame) -> DataFrame:
 
 def _handovers(sightings: DataFrame) -> DataFrame:
     """Edges from the sightings that end to the ones that most plausibly continue them."""
-    proposed = materialize(match_greedily(_feasible(_proposals(_ends_by_area(sightings)))))
+    proposed = materialize(match_greedily(_feasible(_proposals(sightings))))
     return proposed.union(match_greedily(_feasible(_leftovers(sightings, proposed))))
 
 
@@ -141,12 +149,27 @@ def _leftovers(sightings: DataFrame, handovers: DataFrame) -> DataFrame:
     return pairs.select("location_id", F.col("a").alias("gone"), "b.*")
 
 
-def _ends_by_area(sightings: DataFrame) -> DataFrame:
-    """Each entry and exit in every ``area`` that holds it, with the ``moment`` it counts from."""
+def _proposals(sightings: DataFrame) -> DataFrame:
+    """Each entry once per area, with the exit of whoever went missing last there, as ``gone``.
+
+    Which exit an entry closes depends only on the ends between the two. So an hour of a site, with
+    the longest blind time before it, holds all that its feasible proposals rest on, and a single
+    shuffle serves the areas of all sizes. Each size is a branch of its own, to keep sorts small.
+    """
     ends = sightings.unpivot(["location_id", "node"], ["entry", "exit"], "side", "spot")
+    hours = in_chunks(ends, F.col("spot.micros"), HOUR, look_back=MAX_BLIND_TIME)
+    quiet, busy = split_by_size(hours, _SITE_HOUR, ENDS_PER_TASK)
+    gathered = quiet.repartition(ends.count() // ENDS_PER_TASK + 1, *_SITE_HOUR)
+    parts = [_last_missing(_in_areas(gathered, [size]), scan_short) for size in _AREAS]
+    if not busy.isEmpty():
+        parts.append(_last_missing(_in_areas(busy, _AREAS), scan))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _in_areas(ends: DataFrame, sides: Iterable[float]) -> DataFrame:
+    """Each entry and exit in its ``area`` of each size, with the ``moment`` it counts from."""
     sizes = (
-        struct_of(size=F.lit(size), wait=F.lit(seconds * SECOND))
-        for size, seconds in (FLOOR_AREAS | SITE_AREAS).items()
+        struct_of(size=F.lit(float(side)), wait=F.lit(_AREAS[side] * SECOND)) for side in sides
     )
     size, is_exit = F.col("size"), F.col("side") == "exit"
     floor = F.when(size.isin(*FLOOR_AREAS), F.col("floor_id")).otherwise("ALL").alias("floor")
@@ -154,13 +177,14 @@ def _ends_by_area(sightings: DataFrame) -> DataFrame:
         F.struct(*cell(size), size, "location_id", floor).alias("area"),
         (F.col("micros") + F.when(is_exit, F.col("wait")).otherwise(0)).alias("moment"),
         is_exit.alias("is_exit"),
-        "location_id",
+        *_SITE_HOUR,
+        "at_home",
         "node",
         "spot.*",
     )
 
 
-def _proposals(ends: DataFrame) -> DataFrame:
+def _last_missing(ends: DataFrame, scanner: Callable[..., DataFrame]) -> DataFrame:
     """The entries, each with the exit of whoever went missing last in its area, as ``gone``.
 
     Exits and entries pair up like brackets: an entry closes the latest exit at the same depth of
@@ -170,7 +194,8 @@ def _proposals(ends: DataFrame) -> DataFrame:
     step = F.when(is_exit, 1).otherwise(-1)
     # Mirroring the order of simultaneous entries pairs each member of a party with their own exit.
     order = ("moment", "is_exit", step * F.col("x"), step * F.col("y"), "node")
-    counted = scan(ends, ["area"], order, missing=sum_before(step))
+    counted = scanner(ends, [*_SITE_HOUR, "area"], order, missing=sum_before(step))
     nested = counted.withColumn("depth", F.col("missing") + is_exit.cast("int"))
     gone = previous_row("node", "micros", "floor_id", "x", "y")
-    return scan(nested, ["area", "depth"], order, gone=gone).where(~is_exit)
+    closed = scanner(nested, [*_SITE_HOUR, "area", "depth"], order, gone=gone)
+    return closed.where(~is_exit & F.col("at_home"))

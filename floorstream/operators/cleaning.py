@@ -38,8 +38,8 @@ def screen_detections(frames: DataFrame) -> DataFrame:
     wrong more often.
     """
     timed = timed_frames(frames, "id", "type", "bbox", "local_coordinates", "world_coordinates")
-    located = timed.withColumn("origin", F.col("location.world_coordinates"))
-    distinct = materialize(first_copies(located).select(*_FRAME, "origin", "objects"))
+    located = timed.withColumn("objects", F.transform("objects", _located_detection))
+    distinct = materialize(first_copies(located).select(*_FRAME, "objects"))
     # A view has at most four static boxes for each detection of its fullest frame.
     dummies = F.collect_list(F.struct(*CORNERS)).alias("dummies")
     marked = attach(distinct, static_boxes_in(distinct).groupBy(*VIEW).agg(dummies), VIEW, "left")
@@ -89,15 +89,26 @@ def repair_times(frames: DataFrame) -> DataFrame:
     )
 
 
-def _screened_detection(detection: Column, place: Column) -> Column:
-    origin, local = F.col("origin"), detection["local_coordinates"]
+def _located_detection(detection: Column) -> Column:
+    """A detection with one position and the category of its class, which is less to shuffle."""
+    origin, local = F.col("location.world_coordinates"), detection["local_coordinates"]
     placed = struct_of(x=origin["x"] + local["x"], y=origin["y"] + local["y"])
     position = F.when(is_usable(placed), placed).otherwise(detection["world_coordinates"])
     category = (
-        F.when(F.array_contains("dummies", detection["bbox"]), "static")
-        .when(F.array_contains("duplicates.object_index", place), "doubled")
-        .when(class_label(detection["type"]).isNull(), "unknown")
+        F.when(class_label(detection["type"]).isNull(), "unknown")
         .when(class_label(detection["type"]) != PERSON, "other_class")
         .otherwise(PERSON)
     )
+    return struct_of(
+        id=detection["id"], bbox=detection["bbox"], world_coordinates=position, category=category
+    )
+
+
+def _screened_detection(detection: Column, place: Column) -> Column:
+    category = (
+        F.when(F.array_contains("dummies", detection["bbox"]), "static")
+        .when(F.array_contains("duplicates.object_index", place), "doubled")
+        .otherwise(detection["category"])
+    )
+    position = detection["world_coordinates"]
     return struct_of(id=detection["id"], world_coordinates=position, category=category)

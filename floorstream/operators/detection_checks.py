@@ -23,6 +23,7 @@ from floorstream.operators.frames import (
     valid_frames,
 )
 from floorstream.schema import IMAGE_HEIGHT, IMAGE_WIDTH
+from floorstream.storage.scratch import materialize
 
 _DUPLICATES = "array<struct<object_index: int, kept_index: int, overlap: double>>"
 
@@ -103,15 +104,30 @@ def with_duplicate_boxes(frames: DataFrame, min_overlap: float = 0.5) -> DataFra
 
 def static_boxes(frames: DataFrame) -> DataFrame:
     """The boxes that a camera keeps reporting to the pixel, such as dummies and posters."""
-    return static_boxes_in(distinct_frames(frames, "bbox"))
+    distinct = distinct_frames(frames, "bbox").select(*VIEW, "frame_time", "objects")
+    return static_boxes_in(materialize(distinct))
 
 
 def static_boxes_in(distinct: DataFrame, min_share: float = 0.25, min_hours: int = 2) -> DataFrame:
-    """The boxes in ``min_share`` of a view's distinct frames, and in several different hours."""
-    recurring = (
-        distinct.withColumn("box", F.explode(F.array_distinct("objects.bbox")))
+    """The boxes in ``min_share`` of a view's distinct frames, and in several different hours.
+
+    Nearly all boxes are rare, so their hashes are counted first. A hash is at least as frequent as
+    any of its boxes, and only the boxes of frequent hashes are shuffled and counted exactly.
+    """
+    boxes = (
+        attach(distinct, distinct.groupBy(*VIEW).agg(F.count("*").alias("total")), VIEW)
+        .withColumn("box", F.explode(F.array_distinct("objects.bbox")))
         .where(has_corners("box"))
-        .groupBy(*VIEW, *(f"box.{corner}" for corner in CORNERS))
+        .withColumn("hash", F.xxhash64(*VIEW, "box"))
+    )
+    frequent = (
+        boxes.groupBy("hash")
+        .agg(F.count("*").alias("frames"), F.min("total").alias("total"))
+        .where((F.col("frames") >= min_hours) & (F.col("frames") / F.col("total") >= min_share))
+    )
+    recurring = (
+        attach(boxes, frequent.select("hash"), ["hash"])
+        .groupBy(*VIEW, "total", *(f"box.{corner}" for corner in CORNERS))
         .agg(
             F.count("*").alias("frames"),
             F.count_distinct(period_number("frame_time", HOUR)).alias("hours_seen"),
@@ -121,8 +137,7 @@ def static_boxes_in(distinct: DataFrame, min_share: float = 0.25, min_hours: int
         .where(F.col("hours_seen") >= min_hours)
     )
     return (
-        attach(recurring, distinct.groupBy(*VIEW).agg(F.count("*").alias("total")), VIEW)
-        .withColumn("frame_share", F.col("frames") / F.col("total"))
+        recurring.withColumn("frame_share", F.col("frames") / F.col("total"))
         .where(F.col("frame_share") >= min_share)
         .select(*VIEW, *CORNERS, "frames", "frame_share", "hours_seen", "first_seen", "last_seen")
     )
