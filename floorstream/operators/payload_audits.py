@@ -27,7 +27,7 @@ _JSON_TYPES = {
 }
 # Enough for the root and the four levels of a frame.
 _LEVELS_PER_PASS = 5
-_MESSAGE = ("topic", "message_id", "received")
+_MESSAGE = ("topic", "received")
 _TALLY = "topic string, path string, json_type string, found long, payloads long, earliest long"
 
 
@@ -83,8 +83,10 @@ def field_census(messages: DataFrame) -> DataFrame:
     with ``.`` and marks list elements with ``[]``. ``declared`` tells whether the frame schema
     knows the path. Values are never returned.
 
-    Payloads are parsed into variants and unfolded, several levels in each pass. Only the few that
-    Spark's parser refuses, such as those with a repeated name, are tallied in Python.
+    Payloads are parsed into variants and unfolded, several levels in each pass. A payload stays in
+    one row until its distinct fields are known, so a task keeps a tally per field and none per
+    message. Only the few payloads that Spark's parser refuses, such as those with a repeated name,
+    are tallied in Python.
     """
     frame = StructType.fromDDL(schema.JSON_FRAME)
     declared = [path for field in frame for path in _declared_paths(field.name, field.dataType)]
@@ -106,51 +108,80 @@ def _tallies(messages: DataFrame, workspace: Workspace) -> DataFrame:
     root = evaluated_once(F.try_parse_json(F.try_validate_utf8(F.col("payload").cast("string"))))
     parsed = messages.withColumn("received", F.unix_micros("received_at")).withColumn("value", root)
     is_object = F.col("payload").cast("string").rlike(r"\A\s*\{")
-    roots = parsed.where(is_object).select(*_MESSAGE, "value", F.lit(None).cast("string"))
-    containers, found = roots.toDF(*_MESSAGE, "value", "path"), []
-    while not found or not containers.isEmpty():
-        values, deeper = _unfold(containers)
-        found.append(values)
-        containers = workspace.table(deeper)
-    counted = (
-        reduce(DataFrame.union, found)
-        .groupBy("topic", "path", "json_type")
-        .agg(F.count("*"), F.count_distinct("message_id"), F.min("received"))
+    unfinished = parsed.where(is_object & F.isnotnull("value")).select(
+        *_MESSAGE,
+        F.array().cast("array<string>").alias("fields"),
+        F.array(struct_of(path=F.lit(None).cast("string"), value="value")).alias("pending"),
     )
+    counted = []
+    while True:
+        unfolded = _unfold(unfinished)
+        counted.append(workspace.table(_count_fields(unfolded)))
+        if counted[-1].where("path IS NULL").isEmpty():
+            break
+        unfinished = workspace.table(unfolded.where("size(pending) > 0"))
     refused = parsed.where(is_object & F.isnull("value")).select("topic", "received", "payload")
-    return refused.mapInPandas(_tally_paths, _TALLY).union(counted)
+    finished = reduce(DataFrame.union, counted).where("path IS NOT NULL")
+    return refused.mapInPandas(_tally_paths, _TALLY).union(finished)
 
 
-def _unfold(containers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``path`` and ``json_type`` of values and what they hold, and the values deeper still.
+def _unfold(payloads: DataFrame) -> DataFrame:
+    """Add some levels of ``pending`` values to ``fields``, and leave the deeper ones pending.
 
-    Each row follows one branch down. It reports a value on its way only if it took the first member
-    at every level below, so that each value is reported once.
+    A field is a JSON type, a space and a path. The root has no path, so its field is null.
     """
-    members = containers.sparkSession.tvf.variant_explode_outer(F.col("parent").outer())
-    in_list, in_object = F.concat("path", F.lit("[]")), F.concat_ws(".", "path", "key")
-    has_key, has_member = F.isnotnull("key"), F.isnotnull("pos")
-    path = F.when(has_key, in_object).when(has_member, in_list)
-    kind = F.when(has_key, "object").when(has_member, "array").otherwise(_json_type("parent"))
-    rows, levels = containers.withColumn("first_reported", F.lit(0)), []
-    for level in range(_LEVELS_PER_PASS):
-        first_reported = F.when(F.col("pos") > 0, level + 1).otherwise(F.col("first_reported"))
-        rows = rows.withColumnRenamed("value", "parent").lateralJoin(members)
-        rows = rows.select(
+    for _ in range(_LEVELS_PER_PASS):
+        opened = evaluated_once(F.transform("pending", _opened)).alias("opened")
+        payloads = payloads.select(*_MESSAGE, "fields", opened).select(
             *_MESSAGE,
-            *levels,
-            struct_of(path="path", json_type=kind).alias(f"level_{level}"),
-            first_reported.alias("first_reported"),
-            path.alias("path"),
-            "value",
+            F.concat("fields", "opened.field").alias("fields"),
+            F.flatten(F.array_compact("opened.members")).alias("pending"),
         )
-        levels.append(f"level_{level}")
-    reported = F.slice(F.array(*levels), F.col("first_reported") + 1, _LEVELS_PER_PASS)
-    values = rows.select(*_MESSAGE, F.inline(reported)).where("path IS NOT NULL")
-    return values, rows.where("value IS NOT NULL").select(*containers.columns)
+    return payloads
 
 
-def _json_type(variant: str) -> Column:
+def _opened(pending: Column) -> Column:
+    """The ``field`` of a value and, if it is an object or a list, its ``members``."""
+    path, value = pending["path"], pending["value"]
+    in_object = F.transform(
+        F.map_entries(value.try_cast("map<string, variant>")),
+        lambda entry: struct_of(path=F.concat_ws(".", path, entry["key"]), value=entry["value"]),
+    )
+    in_list = F.transform(
+        value.try_cast("array<variant>"),
+        lambda element: struct_of(path=F.concat(path, F.lit("[]")), value=element),
+    )
+
+    def describe(named: Column, listed: Column) -> Column:
+        container = F.when(named.isNotNull(), "object").when(listed.isNotNull(), "array")
+        field = F.concat(container.otherwise(_json_type(value)), F.lit(" "), path)
+        return struct_of(field=field, members=F.coalesce(named, listed))
+
+    # As arguments of a function, the members are built once although they are used twice.
+    return F.zip_with(F.array(in_object), F.array(in_list), describe)[0]
+
+
+def _count_fields(payloads: DataFrame) -> DataFrame:
+    """Tally all ``fields`` of each finished payload as values, and its distinct ones as payloads.
+
+    The payloads that still have ``pending`` values are tallied without a path.
+    """
+    fields = F.when(F.size("pending") == 0, F.col("fields")).otherwise(F.lit(["unfinished"]))
+    lists = F.posexplode(F.array(fields, F.array_distinct(fields))).alias("list", "listed")
+    is_distinct, parts = F.col("list") == 1, F.split("field", " ", 2)
+    return (
+        payloads.select(*_MESSAGE, lists)
+        .select(*_MESSAGE, "list", F.explode("listed").alias("field"))
+        .where("field IS NOT NULL")
+        .groupBy("topic", "field")
+        .agg(F.count_if(~is_distinct), F.count_if(is_distinct), F.min("received"))
+        .toDF("topic", "field", "found", "payloads", "earliest")
+        .withColumns({"json_type": parts[0], "path": F.get(parts, 1)})
+        .select("topic", "path", "json_type", "found", "payloads", "earliest")
+    )
+
+
+def _json_type(variant: Column) -> Column:
     """The JSON type of a value without members, by the start of Spark's name for it."""
     start = F.substring(F.schema_of_variant(variant), 1, 3)
     names = {"STR": "string", "BOO": "boolean", "VOI": "null", "OBJ": "object", "ARR": "array"}
