zone_visits: shuffle only the steps into and out of a zone

Symptom: zone_visits shuffled 459 MB for 0.07 GB of input, and more with every zone that overlaps another.
Evidence: Each point was shuffled twice for every zone around it, 2,496,751 rows each time, before a third shuffle grouped them into 316,388 visits: 263 MB in all.
Fix: Test both ends of a step in one zone lookup, keep only the steps that enter or leave, and pair them in one ordered pass. The lookup lists each corner once and is still broadcast only while it measures small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1447 -> 1197 s, shuffle 7.74 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 839 -> 370 MB; at 6 GB of input CPU 6415 -> 5736 s, shuffle 51.14 -> 29.91 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 4.88 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 604 -> 336 MB; with hot keys, at 1 GB of input CPU 1325 -> 1197 s, shuffle 7.73 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 839 -> 370 MB.

@@ -8,14 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorstream.distributed.lookups import attach
-from floorstream.distributed.sequences import last_before, scan, sum_before
+from floorstream.distributed.sequences import last_before, previous_row, scan, sum_before
 from floorstream.functions import is_true, struct_of
 from floorstream.functions.geometry import cell, here, is_usable
 from floorstream.functions.text import canonical_id
 from floorstream.functions.times import SECOND, micros_between
-from floorstream.operators.frames import ORDER_IN_CAMERA, VIEW
+from floorstream.operators.frames import POINT_NAME, VIEW
 from floorstream.operators.stored import FLOOR, DocumentKind
 from floorstream.operators.tracks import track_points
+from floorstream.schema import XY
 from floorstream.storage.scratch import materialize
 
 PRIVATE = "private"
@@ -29,10 +30,12 @@ _GRID_CELL = ("floor_id", "cell_size", "cell_x", "cell_y")
 
 def usable_zones(zones: DataFrame) -> DataFrame:
     """The usable zones with their ``floor_id``, and a ``shape`` for :func:`holds`."""
+    closed = F.concat("outline", F.slice("outline", 1, 1))
     shape = struct_of(
         low=struct_of(x=F.array_min("outline.x"), y=F.array_min("outline.y")),
         high=struct_of(x=F.array_max("outline.x"), y=F.array_max("outline.y")),
-        edges=F.transform("outline", _edge_from),
+        xs=closed["x"],
+        ys=closed["y"],
     )
     is_polygon = (F.size("outline") >= 3) & F.forall("outline", lambda corner: is_usable(corner))
     floor_id = canonical_id("floor_text").alias("floor_id")
@@ -42,46 +45,68 @@ def usable_zones(zones: DataFrame) -> DataFrame:
 
 def holds(shape: Column, position: Column) -> Column:
     """Whether a zone's shape holds a position; never null, and false for an unusable position."""
-    x, y = position["x"], position["y"]
+    x, y, xs, ys = position["x"], position["y"], shape["xs"], shape["ys"]
 
-    def is_between(a: Column, b: Column) -> Column:
-        across = x.between(F.least(a["x"], b["x"]), F.greatest(a["x"], b["x"]))
-        return across & y.between(F.least(a["y"], b["y"]), F.greatest(a["y"], b["y"]))
+    def is_within(value: Column, low: Column, high: Column) -> Column:
+        return (low <= value) & (value <= high)
 
-    def turn(edge: Column) -> Column:
-        a, b = edge["a"], edge["b"]
-        return (b["x"] - a["x"]) * (y - a["y"]) - (b["y"] - a["y"]) * (x - a["x"])
+    def is_between(value: Column, a: Column, b: Column) -> Column:
+        return is_within(value, F.least(a, b), F.greatest(a, b))
 
-    def is_on(edge: Column) -> Column:
-        return is_between(edge["a"], edge["b"]) & (turn(edge) == 0)
+    def turn(a: Column, b: Column) -> Column:
+        return (xs[b] - xs[a]) * (y - ys[a]) - (ys[b] - ys[a]) * (x - xs[a])
 
-    def crosses_ray(edge: Column) -> Column:
-        rises = edge["b"]["y"] > y
-        return ((edge["a"]["y"] > y) != rises) & ((turn(edge) > 0) == rises)
+    # Each edge leads to the corner at place ``b``, whose height is given, from the one before it.
+    def is_on(height: Column, b: Column) -> Column:
+        is_beside = is_between(y, ys[b - 1], height) & is_between(x, xs[b - 1], xs[b])
+        return F.when(b > 0, is_beside & (turn(b - 1, b) == 0)).otherwise(False)
 
-    is_inside = F.size(F.filter(shape["edges"], crosses_ray)) % 2 == 1
-    in_extent = is_true(is_between(shape["low"], shape["high"]))
-    return in_extent & (is_inside | F.exists(shape["edges"], is_on))
+    def crosses_ray(height: Column, b: Column) -> Column:
+        rises = height > y
+        return F.when(b > 0, ((ys[b - 1] > y) != rises) & ((turn(b - 1, b) > 0) == rises))
 
+    low, high = shape["low"], shape["high"]
+    is_inside = F.size(F.filter(ys, crosses_ray)) % 2 == 1
+    in_extent = is_true(is_within(x, low["x"], high["x"]) & is_within(y, low["y"], high["y"]))
+    return in_extent & (is_inside | (F.size(F.filter(ys, is_on)) > 0))
 
-def in_zones(rows: DataFrame, zones: DataFrame) -> DataFrame:
+
+def in_zones(rows: DataFrame, zones: DataFrame, came_from: str | None = None) -> DataFrame:
     """Rows with a ``floor_id`` and a local ``x`` and ``y``, once for each zone that holds them.
 
-    A row meets only the zones filed in its own cell of each of its floor's grids.
+    Given the column of a position that it ``came_from``, a row comes instead for each zone that
+    holds just one of its two positions; ``enters`` is true if that is the new one.
+
+    A row meets only the zones filed in its own cells of each of its floor's grids.
     """
-    low, high = F.col("shape.low"), F.col("shape.high")
-    width = F.greatest(high["x"] - low["x"], high["y"] - low["y"], F.lit(1))
-    size = F.pow(_GRID_STEP, F.ceil(F.log(float(_GRID_STEP), width)))
-    filed = materialize(usable_zones(zones).withColumn("cell_size", size))
-    grids = filed.groupBy("floor_id").agg(F.collect_set("cell_size").alias("cell_size"))
-    for axis in "xy":
-        first, last = (F.floor(end[axis] / F.col("cell_size")) for end in (low, high))
-        filed = filed.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
-    cells = filed.groupBy(*_GRID_CELL).agg(F.collect_list(F.struct(*_ZONE, "shape")).alias("zones"))
+    start = F.col(came_from) if came_from else F.lit(None).cast(XY)
+
+    def cell_of(position: Column) -> Column:
+        return F.struct(*cell(F.col("cell_size"), position))
+
+    def tested(zone: Column) -> Column:
+        return struct_of(
+            **{name: zone[name] for name in _ZONE},
+            was_inside=F.exists(zone["shapes"], lambda shape: holds(shape, start)),
+            is_inside=F.exists(zone["shapes"], lambda shape: holds(shape, here())),
+        )
+
+    grids, cells = _filed_in_grids(usable_zones(zones))
     gridded = attach(rows, grids, ["floor_id"]).withColumn("cell_size", F.explode("cell_size"))
-    nearby = attach(gridded.select("*", *cell(F.col("cell_size"))), cells, _GRID_CELL)
-    holding = F.filter("zones", lambda zone: holds(zone["shape"], here()))
-    return nearby.select(*rows.columns, F.inline(holding)).drop("shape")
+    own_cells = F.array_distinct(F.array(cell_of(start), cell_of(here())))
+    placed = gridded.select("*", F.inline(own_cells)).where("cell_x IS NOT NULL")
+    crossed = F.filter(
+        F.transform("zones", tested), lambda zone: zone["was_inside"] != zone["is_inside"]
+    )
+    # A zone may be filed in the cells of both positions; the cell of the one that it holds counts.
+    held = F.when(F.col("is_inside"), here()).otherwise(start)
+    direction = [F.col("is_inside").alias("enters")] if came_from else []
+    return (
+        attach(placed, cells, _GRID_CELL)
+        .select("*", F.inline(crossed))
+        .where(F.struct("cell_x", "cell_y") == cell_of(held))
+        .select(*rows.columns, *_ZONE, *direction)
+    )
 
 
 def zone_visits(frames: DataFrame, zones: DataFrame) -> DataFrame:
@@ -89,46 +114,27 @@ def zone_visits(frames: DataFrame, zones: DataFrame) -> DataFrame:
 
     Points without a local position are passed over. A visit lasts until the track's next point
     outside the zone, or else until its last. ``visit_number`` counts the track's visits there.
+
+    Only the steps into and out of a zone are kept, so a visit of any length shuffles two rows.
     """
-    is_located = is_usable("local_coordinates")
-    located = F.when(is_located, F.struct("frame_time", "local_coordinates.*"))
-    before = F.when(F.col("before.frame_time") >= F.col("track.started_at"), F.col("before"))
-    # Looking the position before up as well tells at each point which zones it enters and leaves.
-    ends = F.array(
-        struct_of(x="local_coordinates.x", y="local_coordinates.y", is_now=F.lit(True)),
-        struct_of(x=before["x"], y=before["y"], is_now=F.lit(False)),
+    named = (*POINT_NAME, *VIEW, "zone_name", "zone_kind")
+    entry = F.when(F.col("enters"), F.struct(*named)).alias("entry")
+    crossings = in_zones(_steps(frames), zones, came_from="before")
+    paired = scan(
+        materialize(crossings.select("track", "zone_id", "number", "enters", "frame_time", entry)),
+        ["track", "zone_id"],
+        ["number", "enters"],
+        first=previous_row("number", "frame_time", "entry"),
+        visit_number=sum_before(F.col("enters").cast("int")),
     )
-    point = ("track", *VIEW, *ORDER_IN_CAMERA, "object_index")
-    tracks = track_points(frames, "local_coordinates", before=last_before(located))
-    positions = tracks.where(is_located).select(*point, F.inline(ends)).where("x IS NOT NULL")
-    is_now = F.col("is_now")
-    steps = materialize(
-        in_zones(positions, zones)
-        .groupBy(*point, *_ZONE)
-        .agg(F.bool_or(is_now).alias("is_inside"), F.bool_and(is_now).cast("int").alias("enters"))
-    )
-    first = F.min(F.struct(*ORDER_IN_CAMERA, "object_index"))
-    return (
-        scan(steps, ["track", "zone_id"], ORDER_IN_CAMERA, earlier=sum_before("enters"))
-        .groupBy("track", *VIEW, *_ZONE, (F.col("earlier") + F.col("enters")).alias("visit_number"))
-        .agg(
-            first.alias("first"),
-            F.count_if("is_inside").alias("points"),
-            F.max("frame_time").alias("left_at"),
-        )
-        .select(
-            "zone_id",
-            "first.record_id",
-            "first.object_index",
-            *VIEW,
-            "zone_name",
-            "zone_kind",
-            "visit_number",
-            "points",
-            F.col("first.frame_time").alias("entered_at"),
-            "left_at",
-            (micros_between("first.frame_time", "left_at") / SECOND).alias("dwell_seconds"),
-        )
+    return paired.where("NOT enters").select(
+        "zone_id",
+        "first.entry.*",
+        "visit_number",
+        (F.col("number") - F.col("first.number")).alias("points"),
+        F.col("first.frame_time").alias("entered_at"),
+        F.col("frame_time").alias("left_at"),
+        (micros_between("first.frame_time", "frame_time") / SECOND).alias("dwell_seconds"),
     )
 
 
@@ -157,5 +163,46 @@ def erase_private(documents: DataFrame, kind: DocumentKind, zones: DataFrame) ->
     return erased.select(*documents.columns)
 
 
-def _edge_from(corner: Column, place: Column) -> Column:
-    return struct_of(a=corner, b=F.get("outline", (place + 1) % F.size("outline")))
+def _steps(frames: DataFrame) -> DataFrame:
+    """Each track's local positions with a rising ``number`` and the position ``before``.
+
+    A track's first step comes from nowhere. One more, at the time of its last, leads nowhere and
+    so ends the visits that are still open.
+    """
+    is_located = is_usable("local_coordinates")
+    tracks = track_points(
+        frames,
+        "local_coordinates",
+        before=last_before(F.when(is_located, F.struct("frame_time", "local_coordinates.*"))),
+        number=sum_before(is_located.cast("int")),
+    )
+    in_track = F.col("before.frame_time") >= F.col("track.started_at")
+    before = F.when(in_track, F.struct("before.x", "before.y")).alias("before")
+    steps = tracks.where(is_located).select(
+        "track", *VIEW, *POINT_NAME, "number", "frame_time", "local_coordinates.*", before
+    )
+    last_steps = steps.groupBy("track", *VIEW).agg(
+        (F.max("number") + 1).alias("number"),
+        F.max("frame_time").alias("frame_time"),
+        struct_of(x=F.max_by("x", "number"), y=F.max_by("y", "number")).alias("before"),
+    )
+    return steps.unionByName(materialize(last_steps), allowMissingColumns=True)
+
+
+def _filed_in_grids(usable: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cell sizes of each floor's grids, and the ``zones`` that reach into each of their cells.
+
+    A zone that is listed several times is filed once, with all of its ``shapes``.
+    """
+    merged = usable.groupBy("floor_id", *_ZONE).agg(F.collect_set("shape").alias("shapes"))
+    low = {axis: F.array_min(f"shapes.low.{axis}") for axis in "xy"}
+    high = {axis: F.array_max(f"shapes.high.{axis}") for axis in "xy"}
+    width = F.greatest(high["x"] - low["x"], high["y"] - low["y"], F.lit(1))
+    size = F.pow(_GRID_STEP, F.ceil(F.log(float(_GRID_STEP), width)))
+    filed = materialize(merged.withColumn("cell_size", size))
+    grids = filed.groupBy("floor_id").agg(F.collect_set("cell_size").alias("cell_size"))
+    for axis in "xy":
+        first, last = (F.floor(end[axis] / F.col("cell_size")) for end in (low, high))
+        filed = filed.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
+    listed = F.collect_list(F.struct(*_ZONE, "shapes"))
+    return grids, filed.groupBy(*_GRID_CELL).agg(listed.alias("zones"))
