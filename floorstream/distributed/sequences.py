publish_documents: compute each published record once

Symptom: publish_documents read 3,338,530 rows in 65 Parquet scans to publish 9,839 documents.
Evidence: The histories were scanned 22 times: an unchanged store was nested again, long histories were sampled twice, and a further scan found the documents without history. Attributes and the comparison with the target were computed twice.
Fix: Keep and reuse these results within the run. publish() also takes the nested_records() of a snapshot and compares all of them with the target in one pass. Totals are read back from just the fields that they count.
Effect: at 1 GB of input CPU 1131 -> 900 s, shuffle 2.08 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 6.53 -> 5.74 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 3256 -> 2539 s, shuffle 20.46 -> 13.17 GB, spill 0.00 -> 0.00 GB, read 40.18 -> 34.91 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 541 -> 438 MB; with hot keys, at 1 GB of input CPU 1053 -> 895 s, shuffle 2.05 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 6.53 -> 5.74 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -23,6 +23,7 @@ from floorstream.functions.times import floor_div
 from floorstream.storage.scratch import materialize
 
 Order = Sequence[ColumnOrName]
+Sample = Column | DataFrame | None
 
 # A sequence of which fewer places are drawn has under 10,000 rows, and needs no slices.
 MIN_DRAWN_PLACES = 300
@@ -68,11 +69,12 @@ def rows_before() -> Fold:
 
 
 def scan(
-    rows: DataFrame, keys: Sequence[str], order: Order, sample: Column | None = None, **folds: Fold
+    rows: DataFrame, keys: Sequence[str], order: Order, sample: Sample = None, **folds: Fold
 ) -> DataFrame:
     """Add one column per fold, computed along each key's rows in the given order.
 
-    ``sample`` is a cheaper way to draw slice boundaries; see ``slices.draw_places``.
+    ``sample`` is a cheaper way to draw slice boundaries, or the places that a caller has drawn
+    already; see ``slices.draw_places``.
     """
     sliced, is_cut = _sliced(rows, keys, order, sample)
     slices = materialize(_fold_within_slices(sliced, keys, order, folds))
@@ -169,11 +171,11 @@ def has_long_sequence(drawn: DataFrame) -> bool:
 
 
 def _sliced(
-    rows: DataFrame, keys: Sequence[str], order: Order, sample: Column | None
+    rows: DataFrame, keys: Sequence[str], order: Order, sample: Sample
 ) -> tuple[DataFrame, bool]:
     """The rows with their ``_slice``, and whether that may cut a sequence."""
     place = place_in_sequence(keys, order)
-    drawn = draw_places(rows, place, sample)
+    drawn = sample if isinstance(sample, DataFrame) else draw_places(rows, place, sample)
     if keys and not has_long_sequence(drawn):
         return rows.withColumn("_slice", F.lit(0)), False
     return cut_at(rows, place, drawn).drop("_boundary"), True

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from floorstream.distributed.sequences import (
     Order,
+    Sample,
     has_long_sequence,
     place_in_sequence,
     rows_before,
@@ -72,12 +73,12 @@ def camera_latest(valid: DataFrame) -> DataFrame:
     )
 
 
-def number_history(history: DataFrame, *keys: str) -> DataFrame:
+def number_history(history: DataFrame, *keys: str, sample: Sample = None) -> DataFrame:
     """Add each entry's ``position`` among the entries with the same keys, from 0.
 
     Entries imported from an older store keep their order and precede those made from frames.
     """
-    return scan(history, keys, _history_order(), position=rows_before())
+    return scan(history, keys, _history_order(), sample, position=rows_before())
 
 
 def floor_heatmap_history(entries: DataFrame, part_size: int | None = None) -> DataFrame:
@@ -127,8 +128,10 @@ def _nest_in_pieces(
     """
     place, position = place_in_sequence(keys, _history_order()), F.col("position")
     sliced = history.withColumns({"_slice": F.lit(0), "before": F.lit(0)})
-    if has_long_sequence(draw_places(history, place, is_drawn("stored_index", "record_id"))):
-        numbered = number_history(history.select(*dict.fromkeys([*keys, *_ORDERED_BY])), *keys)
+    drawn = draw_places(history, place, is_drawn("stored_index", "record_id"))
+    if has_long_sequence(drawn):
+        places = history.select(*dict.fromkeys([*keys, *_ORDERED_BY]))
+        numbered = number_history(places, *keys, sample=drawn)
         starts = numbered.where((position > 0) & (position % size == 0))
         sliced = cut_at(history, place, materialize(starts.select(place.alias("place"), position)))
         before = F.when(F.col("_boundary.place.key") == place["key"], F.col("_boundary.position"))

@@ -1,5 +1,6 @@
 """Audit, migrate, trim and publish the floor and camera documents that a database already holds."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,13 @@ from floorstream.functions.times import utc_date
 from floorstream.operators import stored, zones
 from floorstream.operators.stored import CAMERA, FLOOR, KINDS, DocumentKind
 from floorstream.sinks.documents import import_cameras, import_floors
-from floorstream.sinks.publishing import PUBLISHED_CAMERAS, PUBLISHED_FLOORS, publish
+from floorstream.sinks.publishing import (
+    PUBLISHED_CAMERAS,
+    PUBLISHED_FLOORS,
+    Records,
+    nested_records,
+    publish,
+)
 from floorstream.sinks.reprocessing import reprocess_quarantine
 from floorstream.sinks.retention import cold_table, document_table, expire_history
 from floorstream.sources.tables import frame_archive, read_table, stream_table
@@ -19,6 +26,18 @@ from floorstream.streaming.analytics import start_analytics
 
 EXPIRE_BEFORE = datetime(2024, 3, 1, tzinfo=UTC)
 
+# The published tables as far as totals need them: one field of an item is enough to count it.
+_COUNTED_FLOORS = replace(
+    PUBLISHED_FLOORS,
+    schema="""_id string, floor_id string, level string, location_id string,
+        heatmap_datapoints array<struct<coordinates: array<struct<x: double>>>>""",
+)
+_COUNTED_CAMERAS = replace(
+    PUBLISHED_CAMERAS,
+    schema="""_id string, camera_id string, description string, floor_id string,
+        events array<struct<objects: array<struct<direction: double>>>>""",
+)
+
 
 def camera_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every known camera with its floor and site, as new, moved, active or silent."""
@@ -91,8 +110,8 @@ def publish_documents(
     output_dir = output_dir or new_folder(spark, "publication")
     store, target = (TableStore(spark, f"{output_dir}/{name}") for name in ("store", "target"))
 
-    def published() -> DataFrame:
-        publish(store.snapshot(), target)
+    def published(records: Records) -> DataFrame:
+        publish(records, target)
         return _published_totals(target.snapshot())
 
     for _ in range(2):
@@ -100,12 +119,13 @@ def publish_documents(
             import_floors(_documents(spark, data_dir, FLOOR), changes)
             import_cameras(_documents(spark, data_dir, CAMERA), changes)
     key = ["kind", "document_id"]
-    first = published().selectExpr(*key, "entries AS entries_first")
+    first = published(nested_records(store.snapshot())).selectExpr(*key, "entries AS entries_first")
     messages = stream_table(spark, data_dir, "floor_messages")
     start_analytics(messages, store, f"{output_dir}/checkpoint").awaitTermination()
-    second = published().selectExpr(*key, "entries AS entries_second")
+    updated = nested_records(store.snapshot())
+    second = published(updated).selectExpr(*key, "entries AS entries_second")
     counts = ("entries_first", "entries_second", "entries AS entries_third", "items")
-    third = published().join(first, key, "left").join(second, key, "left")
+    third = published(updated).join(first, key, "left").join(second, key, "left")
     return third.selectExpr(*key, "label", "parent_id", *counts)
 
 
@@ -182,8 +202,8 @@ def _published_totals(target: Snapshot) -> DataFrame:
             .agg(F.count("place").alias("entries"), F.zeroifnull(F.sum("items")).alias("items"))
         )
 
-    floors = totals(target.read(PUBLISHED_FLOORS), FLOOR, "level", "location_id")
-    return floors.union(totals(target.read(PUBLISHED_CAMERAS), CAMERA, "description", "floor_id"))
+    floors = totals(target.read(_COUNTED_FLOORS), FLOOR, "level", "location_id")
+    return floors.union(totals(target.read(_COUNTED_CAMERAS), CAMERA, "description", "floor_id"))
 
 
 def _documents(spark: SparkSession, data_dir: str, kind: DocumentKind) -> DataFrame:

@@ -6,6 +6,7 @@ affect the result. Histories are divided by day and sorted by document and time,
 time range is a small part of a few files.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from floorstream.functions import struct_of
 from floorstream.functions.text import canonical_id
 from floorstream.functions.times import day_number, instant
 from floorstream.operators import documents, stored
+from floorstream.storage.scratch import materialize
 from floorstream.storage.store import UNTIMED, Snapshot, Table, Transaction, by_day
 
 _PLACE = "frame_time timestamp, frame_id int, camera_id string, record_id bigint"
@@ -52,6 +54,12 @@ TABLES = (FLOORS, CAMERAS, FLOOR_HISTORY, CAMERA_HISTORY, QUARANTINE)
 # The attributes and the history of each kind of document.
 TABLES_OF = {"floor": (FLOORS, FLOOR_HISTORY), "camera": (CAMERAS, CAMERA_HISTORY)}
 
+Finish = Callable[[DataFrame], DataFrame]
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 def floor_upsert(valid: DataFrame, changes: Transaction) -> None:
     """Create or update the floors of valid frames, and append to their heatmap histories."""
@@ -120,22 +128,28 @@ def read_document(
     return _with_attributes(documents.number_history(entries, key), document, key)
 
 
-def floor_documents(snapshot: Snapshot, part_size: int = documents.ENTRIES_PER_PART) -> DataFrame:
+def floor_documents(
+    snapshot: Snapshot, part_size: int = documents.ENTRIES_PER_PART, finish: Finish = _unchanged
+) -> DataFrame:
     """The floors as nested records: their attributes with one part of an hour of history each.
 
-    A record keeps its ``_id`` as the store changes, so a sink can replace it.
+    A record keeps its ``_id`` as the store changes, so a sink can replace it. ``finish`` may add
+    columns to the records and store them, which spares a second look at the history.
     """
     hours = documents.floor_heatmap_history(snapshot.read(FLOOR_HISTORY), part_size)
-    records = _with_attributes(hours, snapshot.read(FLOORS), "floor_id")
-    piece = (F.coalesce("bucket", F.lit("")), F.zeroifnull("part"))
-    return records.withColumn("_id", F.concat_ws("/", "floor_id", *piece))
+    name = F.concat_ws("/", "floor_id", F.coalesce("bucket", F.lit("")), F.zeroifnull("part"))
+    return _with_attributes(
+        hours, snapshot.read(FLOORS), "floor_id", lambda rows: finish(rows.withColumn("_id", name))
+    )
 
 
-def camera_documents(snapshot: Snapshot) -> DataFrame:
+def camera_documents(snapshot: Snapshot, finish: Finish = _unchanged) -> DataFrame:
     """The cameras as nested records: their attributes with one page of events, and an ``_id``."""
     pages = documents.camera_event_history(snapshot.read(CAMERA_HISTORY))
-    records = _with_attributes(pages, snapshot.read(CAMERAS), "camera_id")
-    return records.withColumn("_id", F.concat_ws("/", "camera_id", F.zeroifnull("page")))
+    cameras, name = snapshot.read(CAMERAS), F.concat_ws("/", "camera_id", F.zeroifnull("page"))
+    return _with_attributes(
+        pages, cameras, "camera_id", lambda rows: finish(rows.withColumn("_id", name))
+    )
 
 
 def _import(
@@ -155,8 +169,11 @@ def _as_of_newest_entry(imported: DataFrame, kind: stored.DocumentKind) -> DataF
     return imported.withColumn("last_frame", place.cast(f"struct<{_PLACE}>"))
 
 
-def _with_attributes(pieces: DataFrame, attributes: DataFrame, key: str) -> DataFrame:
-    """A document without any history still gets one row."""
-    attributes = attributes.drop("last_frame")
-    bare = attributes.join(pieces.select(key).distinct(), key, "left_anti")
-    return attach(pieces, attributes, [key]).unionByName(bare, allowMissingColumns=True)
+def _with_attributes(
+    pieces: DataFrame, attributes: DataFrame, key: str, finish: Finish = _unchanged
+) -> DataFrame:
+    """A document without any history still gets one row; the finished others tell which it is."""
+    attributes = materialize(attributes.drop("last_frame"))
+    filled = finish(attach(pieces, attributes, [key]))
+    bare = attributes.join(filled.select(key).distinct(), key, "left_anti")
+    return filled.unionByName(finish(pieces.limit(0).unionByName(bare, allowMissingColumns=True)))

@@ -1,12 +1,13 @@
 """Publish a store's documents, in nested form, to a second store that readers use."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorstream import schema
 from floorstream.operators.parsing import JSON_WRITE_OPTIONS
 from floorstream.sinks.documents import camera_documents, floor_documents
 from floorstream.storage.scratch import materialize
-from floorstream.storage.store import Snapshot, Table, TableStore
+from floorstream.storage.store import Snapshot, Table, TableStore, Transaction
 
 _RECORD = "_id string, digest string"
 
@@ -23,20 +24,52 @@ PUBLISHED_CAMERAS = Table(
     order=("_id",),
 )
 
+Records = dict[Table, DataFrame]
 
-def publish(snapshot: Snapshot, target: TableStore) -> None:
+
+def nested_records(snapshot: Snapshot) -> Records:
+    """What each published table should hold, computed once for any number of publications."""
+
+    def with_digests(records: DataFrame) -> DataFrame:
+        content = F.to_json(F.struct("*"), JSON_WRITE_OPTIONS)
+        return materialize(records.withColumn("digest", F.sha2(content, 256)))
+
+    return {
+        PUBLISHED_FLOORS: floor_documents(snapshot, finish=with_digests),
+        PUBLISHED_CAMERAS: camera_documents(snapshot, finish=with_digests),
+    }
+
+
+def publish(snapshot: Snapshot | Records, target: TableStore) -> None:
     """Make the target hold exactly the snapshot's documents, as records under stable ids.
 
     Digests tell which records are new or changed, and only those are written, in one commit.
-    Publishing the same documents again therefore writes nothing.
+    Publishing the same documents again therefore writes nothing. To publish one snapshot several
+    times, or to several targets, pass its :func:`nested_records`.
     """
-    nested = {PUBLISHED_FLOORS: floor_documents, PUBLISHED_CAMERAS: camera_documents}
+    nested = nested_records(snapshot) if isinstance(snapshot, Snapshot) else snapshot
     with target.transaction() as changes:
-        for table, nest in nested.items():
-            content = F.to_json(F.struct("*"), JSON_WRITE_OPTIONS)
-            records = materialize(nest(snapshot).withColumn("digest", F.sha2(content, 256)))
-            published = changes.read(table).select("_id", "digest")
-            changed = records.join(published, ["_id", "digest"], "left_anti")
-            withdrawn = published.join(records, "_id", "left_anti")
-            if not changed.select("_id").union(withdrawn.select("_id")).isEmpty():
-                changes.upsert(table, changed, replacing=withdrawn)
+        for table, records in nested.items():
+            if table.name in changes.segments:
+                _write_differences(records, table, changes)
+            elif not records.isEmpty():
+                changes.upsert(table, records)
+
+
+def _write_differences(records: DataFrame, table: Table, changes: Transaction) -> None:
+    """One comparison of ids and digests finds the new, the changed and the withdrawn records."""
+    published = changes.read(table).selectExpr("_id", "digest AS published")
+    differences = materialize(
+        records.select("_id", "digest")
+        .unionByName(published, allowMissingColumns=True)
+        .groupBy("_id")
+        .agg(
+            F.array_except(F.collect_set("digest"), F.collect_set("published")).alias("missing"),
+            (F.count("digest") == 0).alias("is_withdrawn"),
+        )
+        .where("is_withdrawn OR size(missing) > 0")
+    )
+    if not differences.isEmpty():
+        wanted = differences.select("_id", F.explode("missing").alias("digest"))
+        changed = records.join(wanted, ["_id", "digest"], "left_semi")
+        changes.upsert(table, changed, replacing=differences.where("is_withdrawn"))
